@@ -1,0 +1,79 @@
+"""Connected components, for grouping ids that are linked through chains of any length.
+
+The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of the
+longest chain, and no step gathers a node's neighbours in one place.
+"""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from filinglake.operators.joins import lookup
+from filinglake.scratch import materialize
+
+
+def link_sharers(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame:
+    """Links that connect all nodes with the same ``shared`` values: one per node, not one per pair."""
+    smallest = rows.groupBy(*shared).agg(F.min(node).alias("root"))
+    return lookup(rows, smallest, shared).select(F.col(node).alias("node"), "root")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Resolve links between two text columns into ``node`` and ``root``, the smallest id it can reach.
+
+    Roots themselves, which includes all unlinked nodes, get no row.
+    """
+    edges = (
+        links.toDF("one", "other")
+        .where("one != other")
+        .selectExpr("greatest(one, other) AS node", "least(one, other) AS root")
+        .distinct()
+    )
+    edges = materialize(_shorten_within_batches(edges))
+    while not _is_resolved(edges):
+        edges = materialize(_shorten_within_batches(_small_star(materialize(_large_star(edges)))))
+    return edges
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Point every node's larger neighbours at the smallest id around it."""
+    smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smallest"))
+    return lookup(edges, smallest, "root", "left").selectExpr("node", "coalesce(smallest, root) AS root").distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Point every node and its smaller neighbours at the smallest of them."""
+    smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
+    moved = lookup(edges, smallest, "node").selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+    return moved.distinct()
+
+
+def _is_resolved(edges: DataFrame) -> bool:
+    """Whether every node points at one root, and no root points any further."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
+    return ends.groupBy("id").agg(F.expr("bool_or(points) AND count(*) > 1 AS open")).where("open").isEmpty()
+
+
+def _shorten_within_batches(edges: DataFrame) -> DataFrame:
+    """Collapse the chains inside each Arrow batch. It changes no component and saves whole passes."""
+
+    def shorten(batches):
+        for batch in batches:
+            parents = {}
+            for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
+                low, high = sorted(find(parents, end) for end in ends)
+                if low != high:
+                    parents[high] = low
+            nodes = list(parents)
+            yield pa.record_batch([nodes, [find(parents, node) for node in nodes]], schema=batch.schema)
+
+    def find(parents, node):
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    return edges.mapInArrow(shorten, edges.schema)

@@ -1,0 +1,55 @@
+"""Joins that hold up when one key has a large share of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Session setting for the most rows of ids or tickers that a job may broadcast.
+BROADCAST_ROWS_SETTING = "spark.filinglake.maxBroadcastRows"
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+SALTS = 64
+
+
+def fits_broadcast(narrow_rows: DataFrame) -> bool:
+    """Count a table of a few short columns to see whether it may be broadcast."""
+    limit = narrow_rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
+    return narrow_rows.count() <= int(limit)
+
+
+def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` to an aggregate that has one row per key.
+
+    Adaptive execution splits a hot key only when both sides come straight from a shuffle, and an
+    aggregate on the join key does not. Rebalancing the aggregate, the small side, restores that.
+    """
+    return rows.join(summary.hint("rebalance"), on if isinstance(on, str) else list(on), how)
+
+
+def fan_out(rows: DataFrame, recipients: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
+    """Copy each row to every recipient of its key, such as every ticker of its company.
+
+    Few recipients are broadcast. Otherwise the key is salted by ``spread_by``, which also works in
+    streams, where adaptive execution cannot split a hot key.
+    """
+    if fits_broadcast(recipients):
+        return rows.join(F.broadcast(recipients), list(on))
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
+    replicated = recipients.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
+    return salted.join(replicated, [*on, "salt"]).drop("salt")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop rows whose ``key`` is not in ``wanted``, but only if that takes no shuffle.
+
+    It is purely a saving: the caller must cope with rows that were not dropped.
+    """
+    keys = wanted.select(key).distinct()
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables by column name; a column that a table lacks is null in its rows."""
+    return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)

@@ -1,0 +1,62 @@
+"""Exact ranks and quantiles for groups too large for one task, such as a whole market."""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from filinglake.scratch import materialize
+
+
+def rank_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+    """Each distinct ``value`` of each group with its ``ties``, the rows ``below`` it and the group's ``total``.
+
+    Ties are counted before the shuffle and the distinct values are cut into ranges of even size, so
+    neither a huge group nor a very common value lands in one task. A value's rank is its rank within
+    its range plus the sizes of the ranges before it.
+    """
+    counted = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
+    sliced = materialize(counted.repartitionByRange(*group, value).withColumn("slice", F.spark_partition_id()))
+
+    slices = Window.partitionBy(*group)
+    offsets = (
+        sliced.groupBy(*group, "slice")
+        .agg(F.sum("ties").alias("size"))
+        .select(
+            *group,
+            "slice",
+            (F.sum("size").over(slices.orderBy("slice")) - F.col("size")).alias("before"),
+            F.sum("size").over(slices).alias("total"),
+        )
+    )
+    so_far = Window.partitionBy(*group, "slice").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        sliced.withColumn("running", F.sum("ties").over(so_far))
+        .join(offsets, [*group, "slice"])
+        .selectExpr(*group, value, "ties", "before + running - ties AS below", "total")
+    )
+
+
+def value_at(value: str, position: str) -> Column:
+    """Aggregate over :func:`rank_values`: the value at a position, counted from 0, of the sorted group."""
+    return F.expr(f"max(IF(below <= {position}, {value}, NULL))")
+
+
+def quantile(value: str, fraction: float) -> Column:
+    """Aggregate over :func:`rank_values`: the exact quantile, interpolated linearly."""
+    position = f"({fraction}D * (total - 1))"
+    low, high = value_at(value, f"floor({position})"), value_at(value, f"ceil({position})")
+    return low + (high - low) * F.expr(f"max({position} - floor({position}))")
+
+
+def even_ranges(rows: DataFrame, key: str, parts: int) -> list[Column]:
+    """Ascending conditions on ``key`` that cut ``rows`` into about equal parts. Each value meets exactly one."""
+    if parts < 1:
+        raise ValueError("There must be at least one part.")
+    fractions = [part / parts for part in range(1, parts)]
+    cuts = rows.agg(F.percentile_approx(key, fractions)).first()[0] if fractions else None
+    if not cuts:
+        return [F.lit(part == 0) for part in range(parts)]
+    value = F.col(key)
+    return [value <= cuts[0], *((value > low) & (value <= high) for low, high in pairwise(cuts)), value > cuts[-1]]
