@@ -13,3 +13,13 @@ TOTAL = "decimal(38,6)"
 def column(expression: Expression) -> Column:
     """A column as it is, or the column that a name or SQL expression stands for."""
     return F.expr(expression) if isinstance(expression, str) else expression
+
+
+def sql_text(text: str) -> str:
+    """``text`` as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_name(name: str) -> str:
+    """``name`` as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"

@@ -1,6 +1,7 @@
 """Financial styles: k-means clusters of factor profiles."""
 
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +13,12 @@ SETTLED = 0.01
 
 def assign_styles(profiles: DataFrame, styles: int) -> DataFrame:
     """Add each profile's ``cluster``, a number below ``styles``."""
-    if profiles.isEmpty():
+    # K-means needs at least two different points.
+    if not profiles.selectExpr("min(profile) < max(profile)").first()[0]:
         return profiles.withColumn("cluster", F.lit(0))
-    kmeans = KMeans(k=styles, featuresCol="profile", predictionCol="cluster", seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED)
-    return kmeans.fit(profiles).transform(profiles)
+    points = profiles.withColumn("features", array_to_vector("profile"))
+    kmeans = KMeans(k=styles, predictionCol="cluster", seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED)
+    return kmeans.fit(points).transform(points).drop("features")
 
 
 def describe_styles(assigned: DataFrame, dimensions: int) -> DataFrame:

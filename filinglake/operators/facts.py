@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.defaults import AS_OF, YEARS_BACK
+from filinglake.functions.columns import sql_name, sql_text
 from filinglake.functions.dates import parse_date, within_lookback
 from filinglake.operators.screening import company_key
 from filinglake.sources.dictionary import MetricDictionary
-from filinglake.sources.payloads import quoted
 
 # A figure is reported several times: in its own report, as a comparative and in amendments.
 # Each way of picking one version is the greatest of these orderings.
@@ -25,19 +25,15 @@ def map_metrics(company_facts: DataFrame, dictionary: MetricDictionary) -> DataF
 
     An unreadable payload gives a single row without a tag.
     """
-    concepts = [
-        F.named_struct(
-            *(F.lit(item) for field in entry._asdict().items() for item in field),
-            F.lit("units"),
-            F.expr(f"payload.facts.`us-gaap`.{quoted(entry.tag)}.units"),
-        )
-        for entry in dictionary.entries
-    ]
-    readable = F.isnotnull("payload")
-    return (
-        company_facts.select("*", readable.alias("readable"), F.inline_outer(F.when(readable, F.array(*concepts))))
-        .withColumnRenamed("tag", "metric_name")
-        .drop("payload")
+    concepts = ", ".join(
+        f"struct({sql_text(tag)} AS metric_name, {sql_text(metric)} AS metric, {metric_pos} AS metric_pos,"
+        f" {priority} AS priority, payload.facts.`us-gaap`.{sql_name(tag)}.units AS units)"
+        for tag, metric, metric_pos, priority in dictionary.entries
+    )
+    return company_facts.selectExpr(
+        "* EXCEPT (payload)",
+        "payload IS NOT NULL AS readable",
+        f"inline_outer(IF(payload IS NULL, NULL, array({concepts})))",
     )
 
 

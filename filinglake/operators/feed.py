@@ -40,7 +40,7 @@ def standard_records(feed: DataFrame, dictionary: MetricDictionary, metrics: Seq
     dictionary = dictionary if metrics is None else dictionary.only(metrics)
     return (
         valid_records(feed)
-        .where(F.expr("taxonomy = 'us-gaap'") & F.col("tag").isin(dictionary.tags))
+        .where(F.expr("taxonomy = 'us-gaap'") & dictionary.has("tag"))
         .withColumns({"metric": dictionary.metric_of("tag"), "priority": dictionary.priority_of("tag")})
     )
 

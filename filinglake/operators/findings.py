@@ -47,7 +47,7 @@ def merge_quality_findings(years: DataFrame, rules: QualityRules = STANDARD_RULE
         *columns, F.lit(rules.cash_rule).alias("rule"), _cash_message(flows).alias("message")
     )
     finding_type = """CASE WHEN status IN ('passed', 'both_zero') THEN 'check'
-                           WHEN status = 'missing_metrics' THEN 'error'
+                           WHEN status IN ('missing_metrics', 'missing_capex') THEN 'error'
                            ELSE 'warning' END"""
     return balance.unionByName(cash).withColumn("type", F.expr(finding_type))
 

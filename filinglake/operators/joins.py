@@ -14,9 +14,15 @@ SALTS = 64
 
 
 def fits_broadcast(narrow_rows: DataFrame) -> bool:
-    """Count a table of a few short columns to see whether it may be broadcast."""
-    limit = narrow_rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS))
-    return narrow_rows.count() <= int(limit)
+    """Whether a table of a few short columns may be broadcast.
+
+    It may if Spark, going by the sizes of its files, would do so anyway. Otherwise its rows are counted.
+    """
+    spark = narrow_rows.sparkSession
+    estimate = narrow_rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return True
+    return narrow_rows.count() <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -22,6 +22,10 @@ REGION_SYNONYMS = {
 
 # Signs that a new name continues a vanished one, strongest first.
 RENAME_SIGNS = ("same_figure", "similar_spelling", "same_place")
+# One letter changes a shorter name into another word, and longer texts are not names.
+SPELLED_LENGTHS = (5, 200)
+# A line that takes another's place continues it only if it is of about the same size.
+MAX_SIZE_RATIO = 1.5
 
 
 def match_names(lines: DataFrame) -> DataFrame:
@@ -29,8 +33,8 @@ def match_names(lines: DataFrame) -> DataFrame:
 
     Names are equal if they differ only in case, punctuation or accents, or are synonyms for a region.
     Beyond that, a name that is never used again continues in one that first appears in the company's
-    next report if that report repeats its figure for an earlier year, spells it almost alike, or puts
-    it in the same place between the same neighbours.
+    next report if that report repeats its figure for an earlier year, spells it almost alike, or, for
+    a segment, puts a line of about its size between the same neighbours.
 
     Gives one row per series and year, from the latest report with a figure: ``series_key``, the newest
     ``series_name``, the ``printed_name``, the ``revenue`` in dollars, and what it was ``matched_by``.
@@ -87,6 +91,7 @@ def _mentions(lines: DataFrame) -> DataFrame:
             "printed.name",
             "printed.spelling",
             "figures",
+            "array_max(figures).revenue AS size",
             f"IF(count(*) OVER ({table}) > 1, concat_ws('/', count(*) OVER ({table}), {neighbours}), NULL) AS place",
             "dense_rank() OVER (PARTITION BY cik, kind ORDER BY filing_date, filing_url) AS report_no",
         )
@@ -100,26 +105,28 @@ def _find_renames(mentions: DataFrame) -> DataFrame:
     and one arriving name share it. Two spellings are close if deleting a letter makes them equal.
     """
     life = "OVER (PARTITION BY cik, kind, name_id)"
-    clues = """array(
+    ends = f"array(IF(report_no = max(report_no) {life}, true, NULL), IF(report_no = min(report_no) {life}, false, NULL))"
+    clues = f"""array(
         transform(filter(figures, f -> f.revenue != 0), f -> concat_ws('/', f.year, f.revenue)),
-        IF(length(name_key) BETWEEN 5 AND 200,
+        IF(length(name_key) BETWEEN {SPELLED_LENGTHS[0]} AND {SPELLED_LENGTHS[1]},
            transform(sequence(0, length(name_key)), i -> left(name_key, i) || substr(name_key, i + 2)), NULL),
-        array(place))"""
+        IF(kind = 'segment', array(place), NULL))"""
     candidates = (
-        mentions.selectExpr("*", f"report_no = max(report_no) {life} AS last", f"report_no = min(report_no) {life} AS first")
-        .selectExpr("*", "explode(array_compact(array(IF(last, true, NULL), IF(first, false, NULL)))) AS vanishes")
-        .selectExpr("cik", "kind", "name_id", "vanishes", "report_no + int(vanishes) AS turn", f"posexplode({clues})")
-        .selectExpr("cik", "kind", "name_id", "vanishes", "turn", "pos AS weakness", "explode(array_distinct(col)) AS clue")
-        .where("clue IS NOT NULL AND turn > 1")
-        .groupBy("cik", "kind", "turn", "weakness", "clue")
+        mentions.withColumn("ends", F.expr(ends))
+        .withColumn("vanishes", F.expr("explode(array_compact(ends))"))
+        .selectExpr("*", f"posexplode({clues}) AS (weakness, clues)")
+        .withColumn("clue", F.expr("explode(array_distinct(array_compact(clues)))"))
+        .groupBy("cik", "kind", F.expr("report_no + int(vanishes) AS turn"), "weakness", "clue")
         .agg(
-            F.count("*").alias("names"),
+            F.expr("count_if(vanishes) = 1 AND count_if(NOT vanishes) = 1 AS unique"),
             F.expr("max(IF(vanishes, name_id, NULL)) AS name_id"),
             F.expr("max(IF(vanishes, NULL, name_id)) AS new_id"),
+            F.expr(f"max(size) <= {MAX_SIZE_RATIO} * min(size) AS alike"),
         )
-        .where("names = 2 AND name_id IS NOT NULL AND new_id IS NOT NULL")
+        .withColumn("sign", F.get(F.lit(list(RENAME_SIGNS)), "weakness"))
+        .where("unique AND (alike OR sign != 'same_place')")
     )
     for end in ("name_id", "new_id"):
         strongest = Window.partitionBy("cik", "kind", end).orderBy("weakness", "name_id", "new_id")
         candidates = candidates.withColumn("choice", F.row_number().over(strongest)).where("choice = 1")
-    return candidates.select("name_id", "new_id", F.get(F.lit(list(RENAME_SIGNS)), "weakness").alias("sign"))
+    return candidates.select("name_id", "new_id", "sign")

@@ -28,7 +28,7 @@ def estimate_tag_usage(feed: DataFrame, dictionary: MetricDictionary) -> DataFra
         .groupBy("taxonomy", "tag", F.year("filed").alias("year"))
         .agg(*(F.hll_sketch_agg(F.expr(item), SKETCH_BITS).alias(name) for name, item in counted.items()))
         .withColumn("period", F.expr("explode(array(string(year), 'all'))"))
-        .withColumn("mapped", F.expr("taxonomy = 'us-gaap'") & F.col("tag").isin(dictionary.tags))
+        .withColumn("mapped", F.expr("taxonomy = 'us-gaap'") & dictionary.has("tag"))
         .groupBy("taxonomy", "tag", "period", "mapped")
         .agg(*(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in counted))
     )

@@ -10,8 +10,8 @@ from filinglake.functions.identifiers import export_prefix, normalize_cik
 from filinglake.operators.joins import fan_out, union_all
 from filinglake.operators.screening import company_key
 
-DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-WRITE_OPTIONS = {**DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+DIALECT = {"header": "true", "escape": '"'}
+WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 # An empty cell is always null. Naming a null marker that never occurs keeps "" an empty string.
 READ_OPTIONS = {**DIALECT, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"}
 

@@ -7,6 +7,8 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filinglake.functions.columns import sql_text
+
 # The twelve standard metrics in output order, each with its preferred tag and then its alternates.
 # ocf, icf and fcf are operating, investing and financing cash flow.
 STANDARD_METRICS = {
@@ -50,6 +52,10 @@ class MetricDictionary:
 
     entries: tuple[MetricTag, ...]
 
+    def __post_init__(self):
+        if not 0 < len(self.entries) <= MAX_TAGS:
+            raise ValueError(f"A metric dictionary must hold between 1 and {MAX_TAGS} tags for the metrics in use.")
+
     @classmethod
     def of(cls, metrics: Mapping[str, Sequence[str]] = STANDARD_METRICS) -> Self:
         """A dictionary from metric names to their tags, preferred tag first."""
@@ -64,10 +70,7 @@ class MetricDictionary:
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:
         """The dictionary in a ``metric_tags`` table; a table too large to be one is refused."""
-        rows = table.select(*MetricTag._fields).take(MAX_TAGS + 1)
-        if not 0 < len(rows) <= MAX_TAGS:
-            raise ValueError(f"A metric dictionary must hold between 1 and {MAX_TAGS} tags.")
-        entries = (MetricTag(*row) for row in rows)
+        entries = (MetricTag(*row) for row in table.select(*MetricTag._fields).take(MAX_TAGS + 1))
         return cls(tuple(sorted(entries, key=lambda entry: (entry.metric_pos, entry.priority))))
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -94,14 +97,16 @@ class MetricDictionary:
         wanted = set(metrics)
         return type(self)(tuple(entry for entry in self.entries if entry.metric in wanted))
 
+    def has(self, tag: str) -> Column:
+        """Whether the tag in column ``tag`` is in the dictionary."""
+        return F.expr(f"{tag} IN ({', '.join(map(sql_text, self.tags))})")
+
     def metric_of(self, tag: str) -> Column:
         """The metric of the tag in column ``tag``; null for other tags."""
-        return self._look_up(tag, "metric", "string")
+        cases = (f"WHEN {sql_text(entry.tag)} THEN {sql_text(entry.metric)}" for entry in self.entries)
+        return F.expr(f"CASE {tag} {' '.join(cases)} END")
 
     def priority_of(self, tag: str) -> Column:
         """The priority of the tag in column ``tag``; null for other tags."""
-        return self._look_up(tag, "priority", "int")
-
-    def _look_up(self, tag: str, field: str, data_type: str) -> Column:
-        pairs = [F.lit(item) for entry in self.entries for item in (entry.tag, getattr(entry, field))]
-        return F.try_element_at(F.create_map(*pairs).cast(f"map<string, {data_type}>"), tag)
+        cases = (f"WHEN {sql_text(entry.tag)} THEN {entry.priority}" for entry in self.entries)
+        return F.expr(f"CASE {tag} {' '.join(cases)} END")

@@ -23,12 +23,14 @@ from pyspark.sql.types import StructType
 # The scanner travels with its tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 TOKEN = re.compile(
     rf"""<(?: (script|style)(?=[\s/>]) {ATTRIBUTES} (?: (?<=/)> | .*?(?:</\1\s*>|\Z) )
-            | (/?[a-z][^\s/>]*+) {ATTRIBUTES} (?: (?<=/)(>) | > | \Z )
+            | (/?[a-z][^\s/>]*+) {ATTRIBUTES} (?: (?<=/)(>) | > )   # a tag, perhaps self-closing
             | !-- .*? (?:-->|\Z)
-            | [!?] [^>]*+ >? )""",
+            | [!?] [^>]*+ >?                                        # a declaration
+            | /?[a-z] .*+ )                                         # a tag that is cut off
+    """,
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())

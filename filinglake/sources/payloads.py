@@ -7,6 +7,7 @@ JSON object. The schemas name only the fields a job needs; the parser skips the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.functions.columns import sql_name
 from filinglake.sources.dictionary import MetricDictionary
 
 REGISTRY = "map<string, struct<cik_str: bigint, ticker: string, title: string>>"
@@ -54,15 +55,10 @@ def parse_headers(fetches: DataFrame) -> DataFrame:
 def parse_metric_facts(fetches: DataFrame, dictionary: MetricDictionary) -> DataFrame:
     """Parse the dictionary's ``us-gaap`` tags, one struct field each, and skip all other tags."""
     concept = f"struct<units: map<string, array<{METRIC_RECORD}>>>"
-    fields = ", ".join(f"{quoted(tag)}: {concept}" for tag in dictionary.tags)
+    fields = ", ".join(f"{sql_name(tag)}: {concept}" for tag in dictionary.tags)
     return parse_bodies(fetches, f"struct<facts: struct<`us-gaap`: struct<{fields}>>>")
 
 
 def parse_all_facts(fetches: DataFrame) -> DataFrame:
     """Parse the records of every taxonomy, tag and unit."""
     return parse_bodies(fetches, ALL_FACTS)
-
-
-def quoted(name: str) -> str:
-    """``name`` as a SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"

@@ -1,5 +1,6 @@
 """A slow and obvious reading of documents as a tree, built on the standard library's HTML parser."""
 
+import re
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -40,7 +41,9 @@ class Document(HTMLParser):
         self.root = self.current = Element("")
         self.in_text = False
         self.feed(html)
-        self.close()
+        # What is left unread is either the last text or a tag that was cut off.
+        if not re.match("</?[a-zA-Z]", self.rawdata):
+            self.close()
         self.tables = self.root.beneath("table")
 
     def handle_starttag(self, tag, attrs):
