@@ -13,11 +13,11 @@ SETTLED = 0.01
 
 def assign_styles(profiles: DataFrame, styles: int) -> DataFrame:
     """Add each profile's ``cluster``, a number below ``styles``."""
-    # K-means needs at least two different points.
-    if not profiles.selectExpr("min(profile) < max(profile)").first()[0]:
+    if profiles.isEmpty():
         return profiles.withColumn("cluster", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
-    kmeans = KMeans(k=styles, predictionCol="cluster", seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED)
+    # The block solver fails when there are fewer distinct points than clusters.
+    kmeans = KMeans(k=styles, predictionCol="cluster", solver="row", seed=SEED, maxIter=MAX_ITERATIONS, tol=SETTLED)
     return kmeans.fit(points).transform(points).drop("features")
 
 

@@ -39,8 +39,9 @@ def map_metrics(company_facts: DataFrame, dictionary: MetricDictionary) -> DataF
 
 def select_unit(concepts: DataFrame) -> DataFrame:
     """Keep one ``unit`` and its ``records`` per tag: USD if listed, even empty, else the first listed."""
+    first_listed = "get(map_keys(map_filter(units, (unit, records) -> records IS NOT NULL)), 0)"
     return (
-        concepts.withColumn("unit", F.expr("IF(map_contains_key(units, 'USD'), 'USD', get(map_keys(units), 0))"))
+        concepts.withColumn("unit", F.expr(f"IF(units['USD'] IS NULL, {first_listed}, 'USD')"))
         .withColumn("records", F.expr("units[unit]"))
         .drop("units")
     )

@@ -14,15 +14,13 @@ SALTS = 64
 
 
 def fits_broadcast(narrow_rows: DataFrame) -> bool:
-    """Whether a table of a few short columns may be broadcast.
+    """Whether a table of a few short columns has few enough rows to be broadcast.
 
-    It may if Spark, going by the sizes of its files, would do so anyway. Otherwise its rows are counted.
+    They are counted, unless its files are so small that it has fewer bytes than the limit has rows.
     """
-    spark = narrow_rows.sparkSession
-    estimate = narrow_rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if int(str(estimate)) <= spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
-        return True
-    return narrow_rows.count() <= int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = int(narrow_rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    size = narrow_rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= limit or narrow_rows.count() <= limit
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:

@@ -32,7 +32,7 @@ def count_records(screened_filings: DataFrame, screened_facts: DataFrame) -> Dat
 
 
 def judge_companies(resolved: DataFrame, counts: DataFrame) -> DataFrame:
-    """Add ``status``, the first ``error`` that applies, and on success the record counts.
+    """Set ``status``, the first ``error`` that applies, and on success the record counts.
 
     Only missing or bad input fails a company; failed quality checks and an empty filing list do not.
     """
@@ -44,7 +44,7 @@ def judge_companies(resolved: DataFrame, counts: DataFrame) -> DataFrame:
         lookup(resolved, counts, company_key(counts), "left")
         .withColumn("error", F.expr(error))
         .selectExpr(
-            *resolved.columns,
+            *resolved.drop("status").columns,
             "IF(error IS NULL, 'success', 'failed') AS status",
             "error",
             *(f"IF(error IS NULL, {name}, NULL) AS {name}" for name in RECORD_COUNTS),

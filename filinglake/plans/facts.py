@@ -95,8 +95,7 @@ def unit_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         select_unit(map_metrics(payloads, dictionary).selectExpr("*", listed))
         .where("unit IS NOT NULL")
-        .selectExpr("cik", "metric_name", "metric", "unit", "coalesce(array_size(records), 0) AS records", "listed")
-        .selectExpr("* EXCEPT (listed)", "listed - records AS passed_over")
+        .selectExpr("cik", "metric_name", "metric", "unit", "size(records) AS records", "listed - size(records) AS passed_over")
     )
 
 

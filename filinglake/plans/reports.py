@@ -22,7 +22,7 @@ from filinglake.operators.disclosures import (
     sum_disclosures,
 )
 from filinglake.operators.filings import order_filings
-from filinglake.operators.findings import QualityRules, count_findings
+from filinglake.operators.findings import STANDARD_RULES, QualityRules, count_findings
 from filinglake.operators.joins import fan_out, lookup, union_all
 from filinglake.operators.registry import resolve_tickers, unresolved_tickers
 from filinglake.plans.companies import CompanyRun
@@ -71,12 +71,10 @@ def company_report(
     With ``save``, each successful report is written as ``filings``, ``financial`` and ``quality_report`` CSV
     below ``years_back=N/company=TICKER_CIK``.
     """
-    archive = Archive(spark, data_dir)
-    requests = resolve_requests(archive, tickers, years_back)
-    run = CompanyRun(archive, requests.drop("status"), as_of, rules=QualityRules(cash_rule=cash_rule))
+    run = process_tickers(Archive(spark, data_dir), tickers, as_of, years_back, QualityRules(cash_rule=cash_rule))
     if save:
         with publish(spark, output_dir, "company_report") as output:
-            output.write("unknown_tickers", unresolved_tickers(requests))
+            output.write("unknown_tickers", unresolved_tickers(run.resolved))
             export_company_tables(run.tables, run.successes, output.folder)
     return lookup(run.ledger, count_findings(run.tables["quality_report"]), REPORT_KEY, "left").selectExpr(
         *("ticker", "years_back", "cik", "company_name"),
@@ -127,6 +125,17 @@ def company_disclosure_report(
     return lookup(served, counts, REPORT_KEY, "left").select(*served.columns, *counted).fillna(0, list(counted))
 
 
+def process_tickers(
+    archive: Archive,
+    tickers: Sequence[str] | None,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    rules: QualityRules = STANDARD_RULES,
+) -> CompanyRun:
+    """The tickers' filings, facts, quality report and cash flows as DataFrames, for interactive use."""
+    return CompanyRun(archive, resolve_requests(archive, tickers, years_back), as_of, rules=rules)
+
+
 def resolve_requests(archive: Archive, tickers: Sequence[str] | None, years_back: int = YEARS_BACK) -> DataFrame:
     """The distinct pairs of ``ticker`` and ``years_back`` to serve, with their number of ``requests`` and company."""
     if tickers is None:

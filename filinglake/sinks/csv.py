@@ -9,6 +9,7 @@ from filinglake import files
 from filinglake.functions.identifiers import export_prefix, normalize_cik
 from filinglake.operators.joins import fan_out, union_all
 from filinglake.operators.screening import company_key
+from filinglake.session import fixed_partitions
 
 DIALECT = {"header": "true", "escape": '"'}
 WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -67,7 +68,7 @@ def export_per_company(
     folders = [*key[1:], "company"]
     addressed = recipients.select(*key, export_prefix("ticker", "cik").alias("company"))
     # Creating many small files is slow, so the tasks must not be coalesced by their size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = fixed_partitions(rows.sparkSession)
     ordered = fan_out(rows, addressed, key, order[-1]).repartition(tasks, *folders).sortWithinPartitions(*folders, *order)
     write_csv(ordered.withColumn("cik", normalize_cik("cik")).select(*folders, *columns), path, folders)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from filinglake import files
 from filinglake.operators.ranking import even_ranges
-from filinglake.session import session_settings
+from filinglake.session import fixed_partitions, session_settings
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import SCHEMAS, Archive
 
@@ -64,6 +64,8 @@ class StreamRun:
         return self.archive.spark.read.schema(rows.schema).parquet(path)
 
     def _run(self, writer: DataStreamWriter) -> None:
+        spark = self.archive.spark
+        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
         writer = writer.option("checkpointLocation", f"{self.store.folder}/checkpoint").trigger(availableNow=True)
         deliveries = {
             table: even_ranges(self.archive.table(table), ARRIVAL_COLUMNS[table], self.replay_parts) for table in self._tables
@@ -71,7 +73,7 @@ class StreamRun:
         for part in range(max(self.replay_parts, 1)):
             for table, parts in deliveries.items():
                 self.archive.table(table).where(parts[part]).write.mode("append").parquet(self._inbox(table))
-            with session_settings(self.archive.spark, STATE_SETTINGS):
+            with session_settings(spark, settings):
                 query = writer.start()
             try:
                 query.awaitTermination()

@@ -105,7 +105,7 @@ class Draw(Random):
 
     def concept(self, flaws):
         units = self.choice([["USD"], ["USD"], ["JPY", "EUR"], ["EUR", "USD"]])
-        return {"units": {unit: [self.figure(flaws) for _ in range(self.mostly(12, [0], 0.03))] for unit in units}}
+        return {"units": {unit: self.mostly([self.figure(flaws) for _ in range(12)], [[], None], 0.04) for unit in units}}
 
     def figure(self, flaws):
         return {

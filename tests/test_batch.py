@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from filinglake.plans import batch
-from filinglake.plans.reports import company_disclosure_report, company_report
+from filinglake.plans.reports import company_disclosure_report, company_report, process_tickers
 from filinglake.sinks.csv import read_csv, write_csv
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import Archive
@@ -129,6 +129,12 @@ def test_a_company_alone_gives_what_it_gives_in_the_batch(spark, folder, tmp_pat
     assert len(store.commits()) == 1
 
 
+def test_one_ticker_as_dataframes(spark, folder):
+    run = process_tickers(Archive(spark, folder), ["A"])
+    assert {name: table.count() for name, table in run.tables.items()} == {"filings": 3, "financial": 6, "quality_report": 3}
+    assert run.annual_cash.isEmpty()
+
+
 def test_disclosure_report_saves_only_the_tables_with_rows(spark, folder, tmp_path):
     report = company_disclosure_report(spark, folder, tickers=["A"], years_back=2, output_dir=str(tmp_path))
     assert tuples(report) == [("A", 2, 1, 1, 0, 2, 0, 0)]

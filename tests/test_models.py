@@ -86,9 +86,11 @@ def test_clusters_are_tight_and_settled(spark, data, tmp_path):
     assert dict(sizes) == result.cluster.value_counts().to_dict()
 
 
-def test_identical_profiles_form_one_cluster(spark):
-    profiles = spark.range(3).selectExpr("id AS cik", "array(1D, 2D) AS profile")
-    assert tuples(assign_styles(profiles, 8), "cluster") == [(0,)] * 3
+@pytest.mark.parametrize("distinct", [1, 3])
+def test_fewer_distinct_profiles_than_clusters(spark, distinct):
+    profiles = spark.range(9).selectExpr("id AS cik", f"array(1D, double(id % {distinct})) AS profile")
+    pairs = set(tuples(assign_styles(profiles, 8), "profile[1]", "cluster"))
+    assert len(pairs) == len({cluster for _, cluster in pairs}) == distinct
 
 
 def test_firm_year_effects_match_a_regression_on_dummies(spark, data):
