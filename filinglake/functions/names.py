@@ -9,7 +9,9 @@ from filinglake.functions.columns import Expression, column
 
 # Lower-case Latin letters that carry an accent, and the same letters without it.
 ACCENTED = "".join(
-    letter for letter in map(chr, range(0xC0, 0x180)) if letter.islower() and not unicodedata.is_normalized("NFD", letter)
+    letter
+    for letter in map(chr, range(0xC0, 0x180))
+    if letter.islower() and not unicodedata.is_normalized("NFD", letter)
 )
 UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in ACCENTED)
 

@@ -91,7 +91,11 @@ def fit_accrual_model(sample: DataFrame) -> DataFrame:
     return (
         moments.withColumn("determinant", F.expr("gg * rr - gr * gr"))
         .where(f"observations >= {MIN_OBSERVATIONS} AND varies AND determinant > {COLLINEARITY} * gg * rr")
-        .selectExpr("*", "(ga * rr - ra * gr) / determinant AS growth_slope", "(ra * gg - ga * gr) / determinant AS return_slope")
+        .selectExpr(
+            "*",
+            "(ga * rr - ra * gr) / determinant AS growth_slope",
+            "(ra * gg - ga * gr) / determinant AS return_slope",
+        )
         .selectExpr(
             "fiscal_year",
             "observations",

@@ -29,5 +29,8 @@ def describe_styles(assigned: DataFrame, dimensions: int) -> DataFrame:
 
 def distances_to_style(assigned: DataFrame, described: DataFrame) -> DataFrame:
     """Each profile's Euclidean ``distance`` to its cluster's mean. There is one mean per style to broadcast."""
-    distance = "sqrt(aggregate(zip_with(profile, mean, (x, m) -> pow(x - m, 2)), 0D, (total, square) -> total + square))"
-    return assigned.join(F.broadcast(described), "cluster").selectExpr("cik", "fiscal_year", "cluster", f"{distance} AS distance")
+    squares = "zip_with(profile, mean, (x, m) -> pow(x - m, 2))"
+    distance = f"sqrt(aggregate({squares}, 0D, (total, square) -> total + square))"
+    return assigned.join(F.broadcast(described), "cluster").selectExpr(
+        "cik", "fiscal_year", "cluster", f"{distance} AS distance"
+    )

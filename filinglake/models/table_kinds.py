@@ -29,7 +29,11 @@ def describe_tables(scanned: DataFrame) -> DataFrame:
 
 def latest_labels(labels: DataFrame) -> DataFrame:
     """Each labelled table's last decided ``label``."""
-    return labels.where("kind IS NOT NULL").groupBy("fetch_id", "table_pos").agg(F.expr("max_by(kind, label_id) AS label"))
+    return (
+        labels.where("kind IS NOT NULL")
+        .groupBy("fetch_id", "table_pos")
+        .agg(F.expr("max_by(kind, label_id) AS label"))
+    )
 
 
 def train_table_model(labelled: DataFrame) -> LogisticRegressionModel:

@@ -31,8 +31,9 @@ def company_years(facts: DataFrame, balance_pick: str = "first") -> DataFrame:
     """
     key = company_key(facts)
     picks = dict.fromkeys(BALANCE_METRICS, balance_pick) | dict.fromkeys(CASH_METRICS, "latest")
+    if_annual = {name: F.expr(f"IF(fiscal_period = 'FY', {name}, NULL)") for name in ("fiscal_year", "metric")}
     years = (
-        facts.withColumns({name: F.expr(f"IF(fiscal_period = 'FY', {name}, NULL)") for name in ("fiscal_year", "metric")})
+        facts.withColumns(if_annual)
         .groupBy(*key, "fiscal_year")
         .agg(*(pick_version("value", pick, f"metric = '{metric}'").alias(metric) for metric, pick in picks.items()))
     )

@@ -123,4 +123,8 @@ def unpivot_revenue_years(wide: DataFrame) -> DataFrame:
     if not years:
         return wide.limit(0).selectExpr("*", "int(NULL) AS year", f"CAST(NULL AS {AMOUNT}) AS value")
     cells = [F.col(name).cast(AMOUNT).alias(str(year)) for name, year in years.items()]
-    return wide.unpivot(carried, cells, "year", "value").where("value IS NOT NULL").withColumn("year", F.expr("int(year)"))
+    return (
+        wide.unpivot(carried, cells, "year", "value")
+        .where("value IS NOT NULL")
+        .withColumn("year", F.expr("int(year)"))
+    )

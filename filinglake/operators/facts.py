@@ -142,7 +142,11 @@ def compare_versions(facts: DataFrame) -> DataFrame:
 def keep_best_tags(facts: DataFrame) -> DataFrame:
     """Per company, metric and fiscal period, keep the facts of the most preferred tag that was reported."""
     period = Window.partitionBy(*company_key(facts), "metric", "fiscal_year", "fiscal_period")
-    return facts.withColumn("tag_rank", F.rank().over(period.orderBy("priority"))).where("tag_rank = 1").drop("tag_rank")
+    return (
+        facts.withColumn("tag_rank", F.rank().over(period.orderBy("priority")))
+        .where("tag_rank = 1")
+        .drop("tag_rank")
+    )
 
 
 def measure_coverage(facts: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -57,4 +57,5 @@ def classify_records(feed: DataFrame, dictionary: MetricDictionary) -> DataFrame
 
 def days_before(partition: str, most: int, least: int) -> str:
     """A SQL window over the rows of ``partition`` that end ``least`` to ``most`` days before the current one."""
-    return f"(PARTITION BY {partition} ORDER BY unix_date(end_date) RANGE BETWEEN {most} PRECEDING AND {least} PRECEDING)"
+    frame = f"RANGE BETWEEN {most} PRECEDING AND {least} PRECEDING"
+    return f"(PARTITION BY {partition} ORDER BY unix_date(end_date) {frame})"

@@ -63,7 +63,9 @@ def flatten_quality_report(findings: DataFrame) -> DataFrame:
         F.expr("rule != 'balance_sheet'"),
         F.expr("IF(rule = 'balance_sheet', -1L, 1L) * fiscal_year"),
     )
-    return findings.select(*key, F.row_number().over(order).alias("seq"), "rule", "fiscal_year", "status", "type", "message")
+    return findings.select(
+        *key, F.row_number().over(order).alias("seq"), "rule", "fiscal_year", "status", "type", "message"
+    )
 
 
 def build_quality_report(years: DataFrame, rules: QualityRules = STANDARD_RULES) -> DataFrame:
@@ -113,7 +115,14 @@ def roll_up_by_industry(findings: DataFrame, industries: DataFrame) -> DataFrame
             F.expr("count(DISTINCT cik) AS companies"),
         )
         .selectExpr(
-            "rule", level, "industry", "fiscal_year", "checked", "failed", "companies", "failed / checked AS failure_rate"
+            "rule",
+            level,
+            "industry",
+            "fiscal_year",
+            "checked",
+            "failed",
+            "companies",
+            "failed / checked AS failure_rate",
         )
     )
 
@@ -142,6 +151,7 @@ def _cash_message(flows: str) -> Column:
         .otherwise(comparison)
     )
     listed = F.replace("missing", F.lit(","), F.lit("', '"))
-    return F.when(F.isnotnull("missing"), F.format_string("Missing required cashflow metrics: ['%s']", listed)).otherwise(
-        F.format_string("FY%s: Cashflow balance check %s", "fiscal_year", result)
+    return F.coalesce(
+        F.concat(F.lit("Missing required cashflow metrics: ['"), listed, F.lit("']")),
+        F.format_string("FY%s: Cashflow balance check %s", "fiscal_year", result),
     )

@@ -86,7 +86,9 @@ def find_scale_errors(feed: DataFrame, min_ratio: int, min_records: int) -> Data
         .where("possible")
     )
     candidates = materialize(
-        lookup(records, wide_ranging, SERIES, "left_semi").select("record_id", *SERIES, "accn", "end_date", "val", "size").distinct()
+        lookup(records, wide_ranging, SERIES, "left_semi")
+        .select("record_id", *SERIES, "accn", "end_date", "val", "size")
+        .distinct()
     )
     middle_two = value_at("size", "(total - 1) DIV 2") + value_at("size", "total DIV 2")
     medians = (
@@ -164,7 +166,9 @@ def rank_anomalies(statements: DataFrame) -> DataFrame:
     scores = materialize(
         lookup(measures, quartiles, ["fiscal_year", "measure"])
         .withColumns(distances)
-        .withColumn("oddness", F.expr("(pow(level_distance, 2) + pow(coalesce(shift_distance, level_distance), 2)) / 2"))
+        .withColumn(
+            "oddness", F.expr("(pow(level_distance, 2) + pow(coalesce(shift_distance, level_distance), 2)) / 2")
+        )
         .groupBy("cik", "fiscal_year")
         .agg(
             F.expr("round(sqrt(avg(oddness)), 9) AS anomaly_score"),

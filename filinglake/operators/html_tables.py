@@ -84,7 +84,9 @@ def extract_revenue_rows(located: DataFrame) -> DataFrame:
         .where("row_pos > header_row AND size(cells) > array_max(year_columns.col_pos)")
         .where(f"length(get(cells, 0)) >= {MIN_NAME_LENGTH}")
         .withColumn("year", F.expr("explode(array_distinct(year_columns.year))"))
-        .select(*carried, "row_pos", "year", F.expr("cells[0] AS name"), F.explode(F.slice(amounts, -1, 1)).alias("value"))
+        .select(
+            *carried, "row_pos", "year", F.expr("cells[0] AS name"), F.explode(F.slice(amounts, -1, 1)).alias("value")
+        )
     )
 
 

@@ -73,8 +73,14 @@ def keep_misread_tables(chosen: DataFrame, disclosures: DataFrame) -> DataFrame:
     the year's lines sum to the printed total, to within one printed unit each; it is null without one.
     """
     line = ["filing_url", "kind", "year", "name_key"]
-    standard = disclosures.withColumn("name_key", name_key("name")).groupBy(*line).agg(F.collect_set("value").alias("read"))
-    status = "CASE WHEN read IS NULL THEN 'recovered' WHEN array_contains(read, value) THEN 'confirmed' ELSE 'corrected' END"
+    standard = (
+        disclosures.withColumn("name_key", name_key("name"))
+        .groupBy(*line)
+        .agg(F.collect_set("value").alias("read"))
+    )
+    status = """CASE WHEN read IS NULL THEN 'recovered'
+                     WHEN array_contains(read, value) THEN 'confirmed'
+                     ELSE 'corrected' END"""
     year = "OVER (PARTITION BY filing_url, kind, year)"
     adds_up = f"abs(sum(IF(is_total, 0, value)) {year} - max(IF(is_total, value, NULL)) {year}) <= count(*) {year}"
     return (
@@ -139,12 +145,13 @@ def _find_headers(tables: DataFrame) -> DataFrame:
     rows = F.transform(_after("markup", "<tr"), lambda row: F.flatten(F.transform(_after(row, "<t[dh]"), slots)))
     header_row = "int(array_position(transform(years, row -> exists(row, year -> year IS NOT NULL)), true)) - 1"
     # A label covers its own slot and the slots that its colspan leaves null.
-    slot_years = """aggregate(sequence(0, size(header) - 1), CAST(array() AS array<int>), (covered, slot) -> array_append(
-                        covered, IF(header[slot] IS NULL, get(covered, slot - 1), years[header_row][slot])))"""
+    slot_years = """aggregate(sequence(0, size(header) - 1), CAST(array() AS array<int>), (covered, slot) ->
+        array_append(covered, IF(header[slot] IS NULL, get(covered, slot - 1), years[header_row][slot])))"""
     layout = rf"""concat_ws(',',
         IF(plain_text, 'plain_text', NULL),
         IF(size(array_compact(slot_years)) > size(array_compact(years[header_row])), 'spanned_header', NULL),
-        IF(exists(zip_with(header, years[header_row], (text, year) -> text != string(year)), x -> x), 'labelled_years', NULL),
+        IF(exists(zip_with(header, years[header_row], (text, year) -> text != string(year)), x -> x),
+           'labelled_years', NULL),
         IF(array_contains(flatten(rows), '$'), 'currency_cells', NULL),
         IF(NOT plain_text AND markup NOT RLIKE '(?i)</t[dh]', 'unclosed_cells', NULL))"""
     return (

@@ -15,7 +15,9 @@ RECORD_COUNTS = ("financial_records", "filings_count")
 def resolve_entries(registry: DataFrame) -> DataFrame:
     """Every registry entry as it is listed, with the ``cik`` that its ticker resolves to."""
     entries = registry.select("entry_no", "ticker", normalize_cik("cik").alias("padded_cik"), "title")
-    return resolve_tickers(entries, registry).selectExpr("entry_no", "ticker", "padded_cik", "title AS company_name", "cik")
+    return resolve_tickers(entries, registry).selectExpr(
+        "entry_no", "ticker", "padded_cik", "title AS company_name", "cik"
+    )
 
 
 def count_records(screened_filings: DataFrame, screened_facts: DataFrame) -> DataFrame:

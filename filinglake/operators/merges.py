@@ -160,5 +160,7 @@ def replaced_payloads(stored: DataFrame, fetches: DataFrame) -> DataFrame:
 
 def pack_reports(replaced: DataFrame, report: DataFrame, run_no: int) -> DataFrame:
     """One store row per rechecked company, so that its findings, even none, replace all earlier ones at once."""
-    findings = report.groupBy("cik").agg(F.expr("collect_list(struct(seq, rule, fiscal_year, status, message)) AS findings"))
+    findings = report.groupBy("cik").agg(
+        F.expr("collect_list(struct(seq, rule, fiscal_year, status, message)) AS findings")
+    )
     return replaced.withColumn("run_no", F.lit(run_no)).join(findings, "cik", "left")

@@ -71,11 +71,15 @@ def match_names(lines: DataFrame) -> DataFrame:
 
 def _mentions(lines: DataFrame) -> DataFrame:
     """One row per report and name, with its ``figures``, its ``place`` and the report's ``report_no``."""
-    synonyms = [F.lit(name) for region, others in REGION_SYNONYMS.items() for other in others for name in (other, region)]
+    synonyms = [
+        F.lit(name) for region, others in REGION_SYNONYMS.items() for other in others for name in (other, region)
+    ]
     region = F.when(F.expr("kind = 'geographic'"), F.try_element_at(F.create_map(*synonyms), "spelling"))
     mention = ["cik", "kind", "filing_date", "filing_url", "name_key"]
     table = "PARTITION BY cik, kind, filing_url"
-    neighbours = ", ".join(f"{side}(name_key, 1, '') OVER ({table} ORDER BY printed.row_pos)" for side in ("lag", "lead"))
+    neighbours = ", ".join(
+        f"{side}(name_key, 1, '') OVER ({table} ORDER BY printed.row_pos)" for side in ("lag", "lead")
+    )
     return (
         lines.where("NOT is_total AND name NOT RLIKE '(?i)elimination'")
         .withColumn("spelling", loose_name_key("name"))
@@ -105,7 +109,8 @@ def _find_renames(mentions: DataFrame) -> DataFrame:
     and one arriving name share it. Two spellings are close if deleting a letter makes them equal.
     """
     life = "OVER (PARTITION BY cik, kind, name_id)"
-    ends = f"array(IF(report_no = max(report_no) {life}, true, NULL), IF(report_no = min(report_no) {life}, false, NULL))"
+    ends = f"""array(IF(report_no = max(report_no) {life}, true, NULL),
+                     IF(report_no = min(report_no) {life}, false, NULL))"""
     clues = f"""array(
         transform(filter(figures, f -> f.revenue != 0), f -> concat_ws('/', f.year, f.revenue)),
         IF(length(name_key) BETWEEN {SPELLED_LENGTHS[0]} AND {SPELLED_LENGTHS[1]},

@@ -48,25 +48,26 @@ def derive_quarters(feed: DataFrame, dictionary: MetricDictionary, metrics: Sequ
     )
     same_start = days_before("cik, metric, start_date", longest, shortest)
     past_year = days_before("cik, metric", YEAR_DAYS[1] - shortest, 0)
-    quarter = f"""CASE
-        WHEN {SPANS_QUARTER} THEN struct(3 AS merit, start_date, CAST(val AS {TOTAL}) AS value, 'reported' AS basis)
-        WHEN earlier IS NOT NULL
-            THEN struct(2 AS merit, start_date, CAST(val - earlier AS {TOTAL}) AS value, 'difference' AS basis)
-        WHEN size(inside) = 3 THEN struct(
-            1 AS merit, start_date, CAST(val - inside[0] - inside[1] - inside[2] AS {TOTAL}) AS value, 'remainder' AS basis)
-        END"""
+    recent_quarters = f"collect_list(IF({SPANS_QUARTER}, struct(start_date, val), NULL)) OVER {past_year}"
+    inside = f"IF({SPANS_YEAR}, filter(recent_quarters, quarter -> quarter.start_date >= start_date).val, NULL)"
+    bases = {
+        "reported": f"IF({SPANS_QUARTER}, val, NULL)",
+        "difference": "val - earlier",
+        "remainder": "IF(size(inside) = 3, val - inside[0] - inside[1] - inside[2], NULL)",
+    }
+    candidates = (
+        F.expr(f"CAST(max_by({value}, IF({value} IS NULL, NULL, start_date)) AS {TOTAL}) AS {basis}")
+        for basis, value in bases.items()
+    )
+    first_basis = " ".join(f"WHEN {basis} IS NOT NULL THEN '{basis}'" for basis in bases)
     return (
-        periods.selectExpr(
-            "*", f"collect_list(IF({SPANS_QUARTER}, struct(start_date, val), NULL)) OVER {past_year} AS recent"
-        )
-        .selectExpr(
-            *periods.columns, f"IF({SPANS_YEAR}, filter(recent, q -> q.start_date >= start_date).val, NULL) AS inside"
-        )
-        .selectExpr("*", f"last(val) OVER {same_start} AS earlier")
+        periods.withColumn("recent_quarters", F.expr(recent_quarters))
+        .withColumn("inside", F.expr(inside))
+        .withColumn("earlier", F.expr(f"last(val) OVER {same_start}"))
         .groupBy("cik", "metric", "end_date")
-        .agg(F.expr(f"max({quarter}) AS quarter"))
-        .where("quarter IS NOT NULL")
-        .select("cik", "metric", "end_date", "quarter.value", "quarter.basis")
+        .agg(*candidates)
+        .select("cik", "metric", "end_date", F.coalesce(*bases).alias("value"), F.expr(f"CASE {first_basis} END basis"))
+        .where("value IS NOT NULL")
     )
 
 
@@ -119,6 +120,7 @@ def score_surprises(earnings: DataFrame) -> DataFrame:
     """Each quarter's change on the year-ago quarter, in standard deviations of the company's earlier changes."""
     year_ago = days_before("cik, metric", YEAR_AGO_DAYS[1], YEAR_AGO_DAYS[0])
     history = days_before("cik, metric", HISTORY_DAYS, 1)
+    scorable = f"varies AND history_quarters >= {MIN_HISTORY_QUARTERS}"
     return (
         earnings.withColumn("change", F.expr(f"CAST(value - last(value) OVER {year_ago} AS {TOTAL})"))
         .where("change IS NOT NULL")
@@ -130,8 +132,6 @@ def score_surprises(earnings: DataFrame) -> DataFrame:
             f"min(change) OVER {history} < max(change) OVER {history} AS varies",
             f"stddev_samp(double(change)) OVER {history} AS spread",
         )
-        .selectExpr(
-            "* EXCEPT (varies, spread)",
-            f"IF(varies AND history_quarters >= {MIN_HISTORY_QUARTERS}, try_divide(double(change), spread), NULL) AS surprise",
-        )
+        .withColumn("surprise", F.when(F.expr(scorable), F.expr("try_divide(double(change), spread)")))
+        .drop("varies", "spread")
     )

@@ -106,7 +106,9 @@ def build_report_features(feed: DataFrame, dictionary: MetricDictionary) -> Data
             F.expr("max(filed) AS filed"),
         )
     )
-    reports = _spread_metrics(best, ["cik", "accn"], ["assets", "liabilities", "net_income", "ocf"], "fiscal_year", "filed")
+    reports = _spread_metrics(
+        best, ["cik", "accn"], ["assets", "liabilities", "net_income", "ocf"], "fiscal_year", "filed"
+    )
     return lookup(reports, _amendments_before(feed), ["cik", "filed"]).select(
         *("cik", "accn", "fiscal_year", "filed", "period_end"),
         F.expr("datediff(filed, period_end) AS delay_days"),
@@ -122,7 +124,9 @@ def _amendments_before(feed: DataFrame) -> DataFrame:
     return (
         valid_records(feed)
         .where("form = '10-K' OR endswith(form, '/A')")
-        .groupBy("cik", F.expr("IF(form = '10-K', NULL, accn) AS amendment"), F.expr("IF(form = '10-K', filed, NULL) AS day"))
+        .groupBy(
+            "cik", F.expr("IF(form = '10-K', NULL, accn) AS amendment"), F.expr("IF(form = '10-K', filed, NULL) AS day")
+        )
         .agg(F.min("filed").alias("filed"))
         .groupBy("cik", "filed")
         .agg(F.count("amendment").alias("amendments"))

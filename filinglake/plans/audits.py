@@ -16,7 +16,9 @@ def restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_restatements(archive.table("fact_feed"), archive.dictionary)
 
 
-def scale_error_suspects(spark: SparkSession, data_dir: str, *, min_ratio: int = 300, min_records: int = 8) -> DataFrame:
+def scale_error_suspects(
+    spark: SparkSession, data_dir: str, *, min_ratio: int = 300, min_records: int = 8
+) -> DataFrame:
     """Flag the values that look a thousand times too large against the company's own history."""
     return find_scale_errors(Archive(spark, data_dir).table("fact_feed"), min_ratio, min_records)
 

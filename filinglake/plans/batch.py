@@ -18,12 +18,18 @@ from filinglake.sources.archive import Archive
 
 ENTRY_COLUMNS = ("entry_no", "ticker", "padded_cik", "company_name")
 STORED_LEDGER = (
-    "entry_no bigint, ticker string, status string, error string, financial_records bigint, filings_count bigint, run_no int"
+    "entry_no bigint, ticker string, status string, error string,"
+    " financial_records bigint, filings_count bigint, run_no int"
 )
 
 
 def batch_ledger(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Process every registry entry and record it as a success or, with the cause, as a failure.
 
@@ -92,17 +98,25 @@ def resume_batch(
 def batch_totals(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
     """Count the batch's entries, successes and failures by cause, in one pass and without saving anything."""
     entries = resolve_entries(Archive(spark, data_dir).table("company_tickers"))
-    return total_ledger(judge_companies(entries, company_record_counts(spark, data_dir, as_of=as_of, years_back=years_back)))
+    counts = company_record_counts(spark, data_dir, as_of=as_of, years_back=years_back)
+    return total_ledger(judge_companies(entries, counts))
 
 
-def company_record_counts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def company_record_counts(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Count the facts, filings and rejected inputs of each company that has both payloads."""
     extraction = Extraction(Archive(spark, data_dir), as_of, years_back)
     return count_records(extraction.screened_filings(), extraction.screened_facts())
 
 
 def company_csv_export(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Export each successful ticker's filings, facts and quality report as CSV, and verify them by reading back.
 
@@ -116,7 +130,12 @@ def company_csv_export(
 
 
 def rejected_inputs(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """List the failed downloads, unreadable payloads and bad records of every company. Writes ``quarantine``."""
     archive = Archive(spark, data_dir)

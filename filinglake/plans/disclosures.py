@@ -35,7 +35,12 @@ def annual_report_documents(
 
 
 def revenue_disclosures(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Extract segment and geographic revenue, as printed, from every company's recent annual reports.
 
@@ -138,27 +143,37 @@ def irregular_table_revenue(
     return keep_misread_tables(_forgiving_reading(extraction), extraction.disclosures())
 
 
-def segment_name_matching(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def segment_name_matching(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Follow each segment and region through renamings, spellings and synonyms, giving continuous revenue series."""
     return match_names(_forgiving_reading(Extraction(Archive(spark, data_dir), as_of, years_back)))
 
 
-def revenue_concentration(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def revenue_concentration(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Measure how far each company's revenue depends on a few segments or regions."""
     return measure_concentration(_disclosures(spark, data_dir, as_of, years_back))
 
 
-def regional_exposure(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def regional_exposure(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Show, market-wide, how many companies sell into each region and what share of their revenue it brings."""
     return measure_regional_exposure(_disclosures(spark, data_dir, as_of, years_back))
 
 
-def segment_changes(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def segment_changes(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Detect reorganisations: segments that appear or vanish between a company's successive annual reports."""
     return find_segment_changes(_disclosures(spark, data_dir, as_of, years_back))
 
 
-def disclosure_recasts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def disclosure_recasts(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Find the segment and regional figures that a later annual report shows differently for the same year."""
     return find_recasts(_disclosures(spark, data_dir, as_of, years_back))
 

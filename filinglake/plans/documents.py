@@ -20,7 +20,7 @@ from filinglake.sources.markup import scan_documents
 
 
 def document_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue every table in the corpus: its size, the tables nested in it and the first heading that points to it."""
+    """Catalogue every table in the corpus: its size, the tables nested in it and its first heading."""
     return extract_tables(_scanned(spark, data_dir)).selectExpr(
         "fetch_id",
         "table_pos",

@@ -37,7 +37,9 @@ class Extraction:
     companies: DataFrame | None = None
 
     @classmethod
-    def of_companies(cls, archive: Archive, resolved: DataFrame, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> Self:
+    def of_companies(
+        cls, archive: Archive, resolved: DataFrame, as_of: date = AS_OF, years_back: int = YEARS_BACK
+    ) -> Self:
         """An extraction for the companies, and look-back periods if any, that the stored table ``resolved`` names."""
         return cls(archive, as_of, years_back, resolved.select(*company_key(resolved)).dropna().distinct())
 
@@ -52,7 +54,11 @@ class Extraction:
 
     def industries(self) -> DataFrame:
         """The ``industry`` code of each company that states one."""
-        return self.payloads("submissions", parse_headers).selectExpr("cik", "payload.sic AS industry").where("industry != ''")
+        return (
+            self.payloads("submissions", parse_headers)
+            .selectExpr("cik", "payload.sic AS industry")
+            .where("industry != ''")
+        )
 
     def screened_filings(self) -> DataFrame:
         """Every listed filing with its ``outcome``."""
@@ -76,13 +82,15 @@ class Extraction:
     @cached_property
     def annual_reports(self) -> DataFrame:
         """The annual reports of the look-back period, each with the ``fetch_id`` of its document."""
-        return materialize(join_filing_documents(filter_annual_reports(self.filings()), self.archive.table("filing_documents")))
+        reports = filter_annual_reports(self.filings())
+        return materialize(join_filing_documents(reports, self.archive.table("filing_documents")))
 
     def read_documents(self, read: Parser) -> DataFrame:
         """Apply ``read`` to the ``fetch_id`` and ``html`` of the annual reports' documents."""
         wanted = self.annual_reports.select("fetch_id").dropna()
         wanted = wanted.distinct() if "years_back" in self.annual_reports.columns else wanted
-        return parse_fetches(self.archive.table("filing_documents").select("fetch_id", "http_status", "html"), read, wanted)
+        documents = self.archive.table("filing_documents").select("fetch_id", "http_status", "html")
+        return parse_fetches(documents, read, wanted)
 
     def report_tables(self, keywords: Mapping[str, Sequence[str]] = TABLE_KEYWORDS) -> DataFrame:
         """The segment and the geographic table of each annual report, found or not."""

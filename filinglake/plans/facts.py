@@ -75,7 +75,9 @@ def annual_facts(
 ) -> DataFrame:
     """List the facts from annual reports, which are what the checks look at; optionally only some metrics."""
     facts = Extraction(Archive(spark, data_dir), as_of, years_back).facts(metrics)
-    return filter_annual_facts(facts).select(*RECORD, "metric", "value", "unit", "fiscal_year", "form", "filed_date", "end_date")
+    return filter_annual_facts(facts).select(
+        *RECORD, "metric", "value", "unit", "fiscal_year", "form", "filed_date", "end_date"
+    )
 
 
 def usd_only_facts(
@@ -95,23 +97,31 @@ def unit_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         select_unit(map_metrics(payloads, dictionary).selectExpr("*", listed))
         .where("unit IS NOT NULL")
-        .selectExpr("cik", "metric_name", "metric", "unit", "size(records) AS records", "listed - size(records) AS passed_over")
+        .selectExpr(
+            "cik", "metric_name", "metric", "unit", "size(records) AS records", "listed - size(records) AS passed_over"
+        )
     )
 
 
-def annual_fact_versions(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def annual_fact_versions(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Set the first listed and the latest filed annual value side by side, to show where the choice matters."""
     return compare_versions(Extraction(Archive(spark, data_dir), as_of, years_back).facts())
 
 
-def fallback_tag_facts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def fallback_tag_facts(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Extract the standard metrics, using alternate tags for the periods that lack the preferred one."""
     archive = Archive(spark, data_dir)
     facts = accepted(Extraction(archive, as_of, years_back).screened_facts(archive.dictionary))
     return keep_best_tags(facts).select(*RECORD, "metric", "priority", "value", "unit", *PERIOD)
 
 
-def metric_coverage(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def metric_coverage(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Show, per year and metric, how many companies the preferred tags cover and how many the alternates add."""
     archive = Archive(spark, data_dir)
     facts = accepted(Extraction(archive, as_of, years_back).screened_facts(archive.dictionary))

@@ -23,20 +23,34 @@ FILING_COLUMNS = ("form", "filing_date", "accession_number", "primary_document",
 
 
 def filing_index(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Index every company's recent annual and quarterly reports, newest first, with document links.
 
     Writes ``filings``, and ``quarantine`` for the payloads and entries that could not be used.
     """
     archive = Archive(spark, data_dir)
-    screened = Extraction(archive, as_of, years_back).screened_filings().where("outcome != 'ignored'").drop("report_date")
+    screened = (
+        Extraction(archive, as_of, years_back)
+        .screened_filings()
+        .where("outcome != 'ignored'")
+        .drop("report_date")
+    )
     with publish(spark, output_dir, "filing_index") as output, cached(screened):
         output.write("quarantine", rejected_filings(screened, archive.table("submissions")))
-        return output.write("filings", order_filings(accepted(screened)).select("cik", "source_pos", "seq", *FILING_COLUMNS))
+        return output.write(
+            "filings", order_filings(accepted(screened)).select("cik", "source_pos", "seq", *FILING_COLUMNS)
+        )
 
 
-def listed_filings(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def listed_filings(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """List every filing of any form in the current filing lists, and whether the index accepts it."""
     screened = Extraction(Archive(spark, data_dir), as_of, years_back).screened_filings()
     return screened.where("form IS NOT NULL").select("cik", "source_pos", *FILING_COLUMNS, "report_date", "outcome")
@@ -50,7 +64,9 @@ def newest_filings(
     return top_rows(filings.select("cik", "seq", "form", "filing_date", "filing_url"), rows, "filings_count")
 
 
-def filing_fiscal_years(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def filing_fiscal_years(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Fill in each indexed filing's fiscal year from the facts reported in it."""
     extraction = Extraction(Archive(spark, data_dir), as_of, years_back)
     return fill_filing_fiscal_year(extraction.filings(), extraction.facts()).select(
@@ -58,7 +74,9 @@ def filing_fiscal_years(spark: SparkSession, data_dir: str, *, as_of: date = AS_
     )
 
 
-def amendment_links(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def amendment_links(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Link each amended report to the original it amends."""
     return link_amendments(Extraction(Archive(spark, data_dir), as_of, years_back).filings())
 
@@ -70,6 +88,8 @@ def filing_gaps(
     return find_filing_gaps(Extraction(Archive(spark, data_dir), as_of, years_back).filings(), as_of, max_gap_days)
 
 
-def filing_delays(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def filing_delays(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Measure how long after period end companies file, and how many file late, by form and year."""
     return summarize_filing_delays(Extraction(Archive(spark, data_dir), as_of, years_back).filings())

@@ -109,7 +109,9 @@ class QualityReportStore:
         return self._table.read().selectExpr("cik", "inline(findings)", "fetch_id", "run_no")
 
 
-def filing_index_upsert(spark: SparkSession, data_dir: str, *, loads: int = 3, output_dir: str | None = None) -> DataFrame:
+def filing_index_upsert(
+    spark: SparkSession, data_dir: str, *, loads: int = 3, output_dir: str | None = None
+) -> DataFrame:
     """Build a permanent filing index from all downloads, in several loads, keeping filings no longer listed.
 
     A last load offers the whole table again. It picks up fetches that landed meanwhile and skips all others.
@@ -131,7 +133,9 @@ def fact_store_merge(spark: SparkSession, data_dir: str, *, output_dir: str | No
     return facts.read()
 
 
-def fact_value_history(spark: SparkSession, data_dir: str, *, loads: int = 2, output_dir: str | None = None) -> DataFrame:
+def fact_value_history(
+    spark: SparkSession, data_dir: str, *, loads: int = 2, output_dir: str | None = None
+) -> DataFrame:
     """Maintain the history of every standard figure, loading the feed in several parts by time of receipt."""
     archive = Archive(spark, data_dir)
     feed = archive.table("fact_feed")
@@ -153,7 +157,9 @@ def quality_report_refresh(
     """Store the quality report as it stood before ``refresh_from``, then refresh it from the later downloads."""
     archive = Archive(spark, data_dir)
     fetches = archive.table("company_facts")
-    report = QualityReportStore(Store.for_job(spark, output_dir, "quality_report_refresh"), archive.dictionary, as_of, years_back)
+    report = QualityReportStore(
+        Store.for_job(spark, output_dir, "quality_report_refresh"), archive.dictionary, as_of, years_back
+    )
     is_new = utc_date("fetched_at") >= refresh_from
     report.apply(fetches.where(~is_new), run_no=1)
     report.apply(fetches.where(is_new), run_no=2)

@@ -48,7 +48,9 @@ def landed_files_load(spark: SparkSession, landing_dir: str, *, output_dir: str
     with publish(spark, output_dir, "landed_files_load") as output, session_settings(spark, SMALL_FILES):
         output.write("company_tickers.parquet", entries)
         output.write("metric_tags.parquet", MetricDictionary.of().to_table(spark))
-        loaded = {table: output.write(f"{table}.parquet", scan.where("cik IS NOT NULL")) for table, scan in scans.items()}
+        loaded = {
+            table: output.write(f"{table}.parquet", scan.where("cik IS NOT NULL")) for table, scan in scans.items()
+        }
         inventory = output.write("inventory", union_all(_describe_files(table, rows) for table, rows in loaded.items()))
         unreadable = inventory.where("NOT readable").selectExpr("path", "cik", "'unreadable' AS reason")
         misnamed = (scan.where("cik IS NULL").selectExpr("path", "'misnamed' AS reason") for scan in scans.values())
@@ -67,7 +69,8 @@ def registry_load(spark: SparkSession, landing_dir: str, *, output_dir: str | No
         output.write("quarantine", parsed.where(f"NOT ({usable})").drop("payload"))
         entries = unnest_registry(parsed.where(usable))
         return output.write(
-            "companies", entries.select("file_id", "source_pos", "snapshot_date", "company_name", "ticker", "padded_cik")
+            "companies",
+            entries.select("file_id", "source_pos", "snapshot_date", "company_name", "ticker", "padded_cik"),
         )
 
 
@@ -79,7 +82,9 @@ def disclosures_reload(spark: SparkSession, exports_dir: str) -> DataFrame:
     names = [name for name in files.list_names(spark, exports_dir) if not name.startswith(("_", "."))]
     line = empty(spark, "filing_url string, kind string, row_pos string, name string")
     wide = union_all([line, *(read_csv(spark, f"{exports_dir}/{name}") for name in names)])
-    return unpivot_revenue_years(wide).selectExpr("filing_url", "kind", "int(row_pos) AS row_pos", "year", "name", "value")
+    return unpivot_revenue_years(wide).selectExpr(
+        "filing_url", "kind", "int(row_pos) AS row_pos", "year", "name", "value"
+    )
 
 
 def _describe_files(table: str, loaded: DataFrame) -> DataFrame:

@@ -78,12 +78,16 @@ def listed_years(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, yea
     return years.where("fiscal_year IS NOT NULL").select("cik", "fiscal_year", "prior_year", "complete")
 
 
-def annual_cash_flows(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def annual_cash_flows(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Build each company's yearly cash-flow table from the latest filed values, with the change in cash."""
     return annual_cash(_company_years(spark, data_dir, as_of, years_back))
 
 
-def missing_cash_metrics(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def missing_cash_metrics(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """List the companies whose annual facts lack a metric that the cash checks need."""
     return missing_required_metrics(_company_years(spark, data_dir, as_of, years_back))
 
@@ -112,7 +116,9 @@ def cash_after_capex_check(
     return check_cash_after_capex(_company_years(spark, data_dir, as_of, years_back), tolerance_pct).drop("prior_year")
 
 
-def quality_counts(spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK) -> DataFrame:
+def quality_counts(
+    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+) -> DataFrame:
     """Count each company's passed checks, warnings and errors."""
     return count_findings(_findings(spark, data_dir, as_of, years_back))
 

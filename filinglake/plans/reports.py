@@ -107,7 +107,9 @@ def company_disclosure_report(
         with cached(extraction.report_tables()) as tables:
             missing = output.write("missing_reports", find_missing_reports(tables))
             lines = materialize(read_disclosures(tables))
-        findings = output.write("findings", check_disclosed_revenue(sum_disclosures(lines), extraction.facts(["revenue"])))
+        findings = output.write(
+            "findings", check_disclosed_revenue(sum_disclosures(lines), extraction.facts(["revenue"]))
+        )
         wide = materialize(pivot_revenue_years(lines, disclosed_years(lines)))
         columns = ["name", *filter(YEAR_COLUMN.fullmatch, wide.columns), "filing_date", "filing_url", "source_section"]
         for kind in TABLE_KEYWORDS:
@@ -142,6 +144,8 @@ def resolve_requests(archive: Archive, tickers: Sequence[str] | None, years_back
         requests = archive.table("report_requests").where("ticker IS NOT NULL").fillna({"years_back": years_back})
     else:
         listed = [tickers] if isinstance(tickers, str) else tickers
-        requests = archive.spark.createDataFrame([(ticker, years_back) for ticker in listed], "ticker string, years_back int")
+        requests = archive.spark.createDataFrame(
+            [(ticker, years_back) for ticker in listed], "ticker string, years_back int"
+        )
     distinct = requests.groupBy("ticker", "years_back").agg(F.count("*").alias("requests"))
     return materialize(resolve_tickers(distinct, archive.table("company_tickers")))

@@ -20,7 +20,7 @@ from filinglake.sources.markup import scan_documents
 
 
 def factor_scores(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Build a factor dataset: clipped, standardised scores and deciles across each year's companies. Writes ``factors``."""
+    """Give each year's companies clipped, standardised factor scores and deciles. Writes ``factors``."""
     with publish(spark, output_dir, "factor_scores") as output:
         return output.write("factors", score_factors(statement_panel(Archive(spark, data_dir))))
 
@@ -34,7 +34,8 @@ def peer_clusters(spark: SparkSession, data_dir: str, *, clusters: int = 8, outp
     """Group all company-years into financial styles by factor profile. Writes their means and sizes as ``clusters``."""
     assigned = styles.assign_styles(_profiles(Archive(spark, data_dir)), clusters)
     with publish(spark, output_dir, "peer_clusters") as output:
-        return styles.distances_to_style(assigned, output.write("clusters", styles.describe_styles(assigned, len(FACTORS))))
+        described = output.write("clusters", styles.describe_styles(assigned, len(FACTORS)))
+    return styles.distances_to_style(assigned, described)
 
 
 def firm_year_effects(spark: SparkSession, data_dir: str) -> DataFrame:

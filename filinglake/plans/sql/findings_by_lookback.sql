@@ -2,7 +2,8 @@
 WITH findings AS (
     SELECT years_back, cik, 'balance_sheet' AS rule, fiscal_year, status, -fiscal_year AS place,
            'FY' || fiscal_year || ': Assets balance check ' || IF(
-               status = 'passed', status, format('failed. Difference: ${:,.0f} ({:.2f}%)', diff::DOUBLE, diff_pct)) AS message
+               status = 'passed', status,
+               format('failed. Difference: ${:,.0f} ({:.2f}%)', diff::DOUBLE, diff_pct)) AS message
     FROM balances_by_lookback
     UNION ALL
     SELECT years_back, cik, 'cash_rollforward', fiscal_year, status, fiscal_year, coalesce(

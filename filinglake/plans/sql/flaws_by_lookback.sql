@@ -6,7 +6,8 @@ WITH flaws AS (
     SELECT 'company_facts', cik, NULL, NULL, 'not_fetched', NULL
     FROM (SELECT cik FROM company_facts EXCEPT SELECT cik FROM facts_payloads)
     UNION ALL
-    SELECT 'submissions', cik, NULL, NULL, 'unreadable', NULL FROM submission_payloads WHERE is_current AND payload IS NULL
+    SELECT 'submissions', cik, NULL, NULL, 'unreadable', NULL FROM submission_payloads
+    WHERE is_current AND payload IS NULL
     UNION ALL
     SELECT 'company_facts', cik, NULL, NULL, 'unreadable', NULL FROM facts_payloads WHERE is_current AND payload IS NULL
     UNION ALL

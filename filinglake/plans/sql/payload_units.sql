@@ -5,7 +5,8 @@ WITH taxonomies AS (
            unnest(json_extract(payload, '$.facts.*')) AS tags
     FROM facts_payloads
 ), tags AS (
-    SELECT * EXCLUDE (tags), unnest(json_keys(tags)) AS tag, unnest(json_extract(tags, '$.*')) AS concept FROM taxonomies
+    SELECT * EXCLUDE (tags), unnest(json_keys(tags)) AS tag, unnest(json_extract(tags, '$.*')) AS concept
+    FROM taxonomies
 )
 SELECT * EXCLUDE (concept), generate_subscripts(json_keys(concept, '$.units'), 1) AS unit_pos,
        unnest(json_keys(concept, '$.units')) AS unit, unnest(json_extract(concept, '$.units.*')) AS records

@@ -5,7 +5,8 @@ WITH filings AS (
 ), figures AS (
     SELECT cik, tag, start_date, end_date, metric, count(*) AS versions,
            first(val ORDER BY filed, accn) AS original_value, last(val ORDER BY filed, accn) AS latest_value,
-           min(filed) AS original_filed, max(filed) AS latest_filed, list(val) FILTER (form LIKE '%/A') AS amended_values
+           min(filed) AS original_filed, max(filed) AS latest_filed,
+           list(val) FILTER (form LIKE '%/A') AS amended_values
     FROM filings GROUP BY ALL
 )
 SELECT * EXCLUDE (amended_values), 100 * (latest_value - original_value) / nullif(abs(original_value), 0) AS change_pct,

@@ -1,6 +1,7 @@
 -- uses: cash_years_by_lookback, unreported_by_lookback
 WITH lacking AS (
-    SELECT years_back, cik, 'missing_metrics' AS status, array_to_string([m FOR m IN unreported IF m != 'capex'], ',') AS missing
+    SELECT years_back, cik, 'missing_metrics' AS status,
+           array_to_string([m FOR m IN unreported IF m != 'capex'], ',') AS missing
     FROM unreported_by_lookback WHERE unreported NOT IN ([], ['capex'])
 ), compared AS (
     SELECT years_back, cik, fiscal_year, prior_year, cash_delta, (ocf + icf + fcf)::DECIMAL(38, 6) AS flow_sum,

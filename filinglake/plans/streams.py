@@ -25,7 +25,9 @@ def stream_fact_ingest(
     run = _open(spark, data_dir, output_dir, "stream_fact_ingest", replay_parts)
     classified = classify_records(run.read("fact_feed"), run.archive.dictionary)
     run.for_each_batch(classified, lambda batch: batch_merges.ingest_batch(run.store, batch))
-    return run.store.appended("records", "record_id bigint, cik bigint, tag string, val decimal(28,6), outcome string, metric string")
+    return run.store.appended(
+        "records", "record_id bigint, cik bigint, tag string, val decimal(28,6), outcome string, metric string"
+    )
 
 
 def stream_latest_annual_facts(

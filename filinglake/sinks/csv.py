@@ -69,7 +69,11 @@ def export_per_company(
     addressed = recipients.select(*key, export_prefix("ticker", "cik").alias("company"))
     # Creating many small files is slow, so the tasks must not be coalesced by their size.
     tasks = fixed_partitions(rows.sparkSession)
-    ordered = fan_out(rows, addressed, key, order[-1]).repartition(tasks, *folders).sortWithinPartitions(*folders, *order)
+    ordered = (
+        fan_out(rows, addressed, key, order[-1])
+        .repartition(tasks, *folders)
+        .sortWithinPartitions(*folders, *order)
+    )
     write_csv(ordered.withColumn("cik", normalize_cik("cik")).select(*folders, *columns), path, folders)
 
 

@@ -75,7 +75,9 @@ class MetricDictionary:
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """The dictionary as a ``metric_tags`` table."""
-        rows = (F.struct(*(F.lit(value).alias(name) for name, value in entry._asdict().items())) for entry in self.entries)
+        rows = (
+            F.struct(*(F.lit(value).alias(name) for name, value in entry._asdict().items())) for entry in self.entries
+        )
         return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
 
     @property

@@ -33,7 +33,8 @@ def ingest_batch(store: Store, classified: DataFrame) -> None:
     batch = classified.withColumns({"received_day": utc_date("received_at"), "shelf": shelf})
     days = _days_of(batch)
     seen = union_all(
-        _stored_on(store, f"records/shelf={name}", "record_id bigint, received_day date", days) for name in INGEST_SHELVES
+        _stored_on(store, f"records/shelf={name}", "record_id bigint, received_day date", days)
+        for name in INGEST_SHELVES
     )
     with store.commit("batch") as commit:
         _append_by_day(commit, batch.distinct().join(seen, "record_id", "left_anti"), "shelf")
@@ -59,7 +60,11 @@ def count_arrivals(table: KeyedTable, arrivals: DataFrame) -> None:
         .groupBy(*DAILY_KEY, "accn")
         .agg(F.expr("count(*) AS records"), F.expr("count_if(late) AS late_records"))
         .groupBy(*DAILY_KEY)
-        .agg(F.expr("sum(records) AS records"), F.expr("count(accn) AS filings"), F.expr("sum(late_records) AS late_records"))
+        .agg(
+            F.expr("sum(records) AS records"),
+            F.expr("count(accn) AS filings"),
+            F.expr("sum(late_records) AS late_records"),
+        )
     )
     with table.upserting(counts) as commit:
         _append_by_day(commit, arrivals)
@@ -71,7 +76,9 @@ def filing_arrivals(feed: DataFrame, documents: DataFrame) -> DataFrame:
     downloads = succeeded(documents).where("html != ''")
     return union_all(
         [
-            facts.select("cik", accession_folder("accn").alias("accession_folder"), "accn", F.expr("received_at AS facts_at")),
+            facts.select(
+                "cik", accession_folder("accn").alias("accession_folder"), "accn", F.expr("received_at AS facts_at")
+            ),
             downloads.selectExpr("cik", "accession_folder", "fetched_at AS document_at"),
         ]
     )
@@ -82,7 +89,9 @@ def match_arrivals(table: KeyedTable, arrivals: DataFrame, max_wait_hours: int)
 
     A document that precedes its facts waits in a row without an ``accn``, for any length of time.
     """
-    known = prefilter(table.read(), arrivals, "accession_folder").withColumn("stored", F.struct("facts_at", "document_at"))
+    known = prefilter(table.read(), arrivals, "accession_folder").withColumn(
+        "stored", F.struct("facts_at", "document_at")
+    )
     status = f"""CASE WHEN accn IS NULL THEN NULL
                       WHEN document_at IS NULL THEN 'missing'
                       WHEN unix_micros(document_at) - unix_micros(facts_at) > {max_wait_hours} * 3600000000L THEN 'late'

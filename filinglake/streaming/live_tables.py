@@ -38,7 +38,14 @@ def latest_annual_facts(feed: DataFrame, dictionary: MetricDictionary) -> DataFr
         .withColumnRenamed("fy", "fiscal_year")
         .groupBy(*ANNUAL_FACT_KEY)
         .agg(F.expr("max(struct(filed, end_date, record_id, val, accn)) AS latest"))
-        .selectExpr(*ANNUAL_FACT_KEY, "latest.val AS value", "latest.filed", "latest.end_date", "latest.accn", "latest.record_id")
+        .selectExpr(
+            *ANNUAL_FACT_KEY,
+            "latest.val AS value",
+            "latest.filed",
+            "latest.end_date",
+            "latest.accn",
+            "latest.record_id",
+        )
     )
 
 
@@ -48,7 +55,8 @@ def balance_verdicts(feed: DataFrame, dictionary: MetricDictionary, tolerance_pc
         F.expr(f"max_by(val, IF(metric = '{metric}', struct(-priority AS preference, record_id), NULL)) AS {metric}")
         for metric in BALANCE_METRICS
     )
-    return judge_balance(standard_records(feed, dictionary, BALANCE_METRICS).groupBy(*SHEET_KEY).agg(*totals), tolerance_pct)
+    sheets = standard_records(feed, dictionary, BALANCE_METRICS).groupBy(*SHEET_KEY).agg(*totals)
+    return judge_balance(sheets, tolerance_pct)
 
 
 def current_tables(documents: DataFrame) -> DataFrame:

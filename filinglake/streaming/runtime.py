@@ -68,7 +68,8 @@ class StreamRun:
         settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
         writer = writer.option("checkpointLocation", f"{self.store.folder}/checkpoint").trigger(availableNow=True)
         deliveries = {
-            table: even_ranges(self.archive.table(table), ARRIVAL_COLUMNS[table], self.replay_parts) for table in self._tables
+            table: even_ranges(self.archive.table(table), ARRIVAL_COLUMNS[table], self.replay_parts)
+            for table in self._tables
         }
         for part in range(max(self.replay_parts, 1)):
             for table, parts in deliveries.items():

@@ -61,11 +61,21 @@ def fetch(cik, body, at="2024-12-01", status=200):
 
 
 def document(cik, accession, html, at="2024-12-01", status=200, name="k.htm"):
-    return fetch(cik, None, at, status) | {"accession_folder": accession.replace("-", ""), "document_name": name, "html": html}
+    return fetch(cik, None, at, status) | {
+        "accession_folder": accession.replace("-", ""),
+        "document_name": name,
+        "html": html,
+    }
 
 
 def filing(form, filed, accession, period=None, name="k.htm"):
-    return {"form": form, "filingDate": filed, "accessionNumber": accession, "reportDate": period, "primaryDocument": name}
+    return {
+        "form": form,
+        "filingDate": filed,
+        "accessionNumber": accession,
+        "reportDate": period,
+        "primaryDocument": name,
+    }
 
 
 def filing_list(*filings):
@@ -75,7 +85,14 @@ def filing_list(*filings):
 
 def figure(metric, year, val, **fields):
     """An annual record of a metric's preferred tag, for :func:`facts_body`."""
-    record = {"end": f"{year}-12-31", "filed": f"{year + 1}-02-15", "val": val, "fy": year, "fp": "FY", "accn": f"a-{year}"}
+    record = {
+        "end": f"{year}-12-31",
+        "filed": f"{year + 1}-02-15",
+        "val": val,
+        "fy": year,
+        "fp": "FY",
+        "accn": f"a-{year}",
+    }
     return STANDARD_METRICS[metric][0], record | fields
 
 

@@ -19,7 +19,9 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
         # The tests plan many small queries, which the quick compiler tier serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
+        ),
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")

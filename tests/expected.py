@@ -12,8 +12,19 @@ from filinglake.sources.archive import SCHEMAS
 from tests.html_tree import Document
 
 SCANNED_SCHEMAS = {
-    "html_table_cells": {"fetch_id": "int64", "table_pos": "int32", "row_pos": "int32", "col_pos": "int32", "cell_text": "string"},
-    "revenue_table_locations": {"fetch_id": "int64", "kind": "string", "table_pos": "int32", "source_section": "string"},
+    "html_table_cells": {
+        "fetch_id": "int64",
+        "table_pos": "int32",
+        "row_pos": "int32",
+        "col_pos": "int32",
+        "cell_text": "string",
+    },
+    "revenue_table_locations": {
+        "fetch_id": "int64",
+        "kind": "string",
+        "table_pos": "int32",
+        "source_section": "string",
+    },
     "document_tables": {
         "fetch_id": "int64",
         "table_pos": "int32",
@@ -35,7 +46,9 @@ class Expected:
             self.connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
         for name, rows in self._scan_documents().items():
             schema = SCANNED_SCHEMAS[name]
-            self.connection.register(name, pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(schema)))
+            self.connection.register(
+                name, pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(schema))
+            )
 
     def query(self, sql):
         return self.connection.sql(sql).to_arrow_table()
@@ -45,7 +58,9 @@ class Expected:
 
     def _scan_documents(self):
         cells, locations, tables = [], [], []
-        documents = self.connection.execute("SELECT fetch_id, html FROM filing_documents WHERE http_status = 200").fetchall()
+        documents = self.connection.execute(
+            "SELECT fetch_id, html FROM filing_documents WHERE http_status = 200"
+        ).fetchall()
         for fetch_id, html in documents:
             document = Document(html or "")
             headings = {position: text for text, position in reversed(document.headings())}

@@ -72,7 +72,10 @@ class Document(HTMLParser):
 
     def grids(self):
         return [
-            [["".join(text.strip() for text in cell.texts()) for cell in row.beneath("td", "th")] for row in table.beneath("tr")]
+            [
+                ["".join(text.strip() for text in cell.texts()) for cell in row.beneath("td", "th")]
+                for row in table.beneath("tr")
+            ]
             for table in self.tables
         ]
 

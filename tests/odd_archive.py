@@ -20,9 +20,43 @@ FILED = ["2020-01-03", "2020-01-04", "2021-3-5", "2022-03-05", "2023-03-05", "20
 BAD_DATES = [None, "", "2023-02-29", "2023-03", " 2023-03-05", "2023-03-05\n", "03/05/2023", "2023-03-05T00:00"]
 ACCESSIONS = [f"9-{number}" for number in range(10, 17)] + ["91-0"]
 INSTANTS = ["2022-06-01T12:00", "2022-12-31T23:59", "2024-09-30T23:59", "2024-10-01T00:00", "2024-10-01T09:00"]
-NAMES = ["Tools", "tools!", "Café", "North <b>America</b>", "X", "Total", "TotalCare", 'a,"b"\nc', "--", "\U0001f600", "d\r\ne"]
-CELLS = ["$100", "97", "(3)", "1,234(1)", "$", "", "n.a.", "1.2.3", "12.", "&minus;5", "0", "2023", "&nbsp;60&nbsp;", "9" * 30]
-TITLES = ["Segment Information", "Reportable segments", "Revenue by&#32;Region", "GEOGRAPHIC REVENUE", "Taxes", "Segment\ndata"]
+NAMES = [
+    "Tools",
+    "tools!",
+    "Café",
+    "North <b>America</b>",
+    "X",
+    "Total",
+    "TotalCare",
+    'a,"b"\nc',
+    "--",
+    "\U0001f600",
+    "d\r\ne",
+]
+CELLS = [
+    "$100",
+    "97",
+    "(3)",
+    "1,234(1)",
+    "$",
+    "",
+    "n.a.",
+    "1.2.3",
+    "12.",
+    "&minus;5",
+    "0",
+    "2023",
+    "&nbsp;60&nbsp;",
+    "9" * 30,
+]
+TITLES = [
+    "Segment Information",
+    "Reportable segments",
+    "Revenue by&#32;Region",
+    "GEOGRAPHIC REVENUE",
+    "Taxes",
+    "Segment\ndata",
+]
 
 
 def odd_tables(seed):
@@ -48,7 +82,18 @@ class Draw(Random):
 
     def body(self, payload):
         text = json.dumps(payload, indent=self.choice([None, 1]))
-        broken = [None, "", "{}", "null", text[:-1], text[: len(text) // 2], text + "}", text + text, f"[{text}]", "<html>"]
+        broken = [
+            None,
+            "",
+            "{}",
+            "null",
+            text[:-1],
+            text[: len(text) // 2],
+            text + "}",
+            text + text,
+            f"[{text}]",
+            "<html>",
+        ]
         return self.mostly(text, broken)
 
     def fetches(self, rows, content):
@@ -105,7 +150,9 @@ class Draw(Random):
 
     def concept(self, flaws):
         units = self.choice([["USD"], ["USD"], ["JPY", "EUR"], ["EUR", "USD"]])
-        return {"units": {unit: self.mostly([self.figure(flaws) for _ in range(12)], [[], None], 0.04) for unit in units}}
+        return {
+            "units": {unit: self.mostly([self.figure(flaws) for _ in range(12)], [[], None], 0.04) for unit in units}
+        }
 
     def figure(self, flaws):
         return {
@@ -133,7 +180,9 @@ class Draw(Random):
         years = self.choices(["2020", "2021", "2022", "2024", "0999", "FY2022"], k=self.randrange(1, 4))
         rows = [[self.choice(["(In Millions)", "in thousands", ""])] for _ in range(self.choice([0, 0, 0, 1, 1, 4, 5]))]
         rows.append([self.choice(["", "", title, "2021"]), *years])
-        rows += [[self.choice(NAMES), *self.choices(CELLS, k=self.mostly(len(years), [0]))] for _ in range(self.randrange(8))]
+        rows += [
+            [self.choice(NAMES), *self.choices(CELLS, k=self.mostly(len(years), [0]))] for _ in range(self.randrange(8))
+        ]
         closing = self.mostly("</td>", ["", "</font></TD>"])
         table = "".join("<tr>" + "".join(f"<td title='>'>{cell}{closing}" for cell in row) + "</tr>" for row in rows)
         table = self.mostly(f"<table>{table}</table>", [f"<table><tr><td><table>{table}</table></td></tr></table>"])

@@ -8,11 +8,24 @@ from filinglake.plans.reports import company_disclosure_report, company_report,
 from filinglake.sinks.csv import read_csv, write_csv
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import Archive
-from tests.archives import document, entry, facts_body, fetch, figure, filing, filing_list, tuples, write_archive, year_of
+from tests.archives import (
+    document,
+    entry,
+    facts_body,
+    fetch,
+    figure,
+    filing,
+    filing_list,
+    tuples,
+    write_archive,
+    year_of,
+)
 
 LISTED = filing_list(*(filing("10-K", f"{year}-03-01", f"1-{year}") for year in (2022, 2024, 2023)))
-FIGURES = facts_body(*year_of(2022, assets=9, liabilities=1, equity=1), *year_of(2023, assets=2, liabilities=1, equity=1))
-REPORT = "<h2>Operating segments</h2><table><tr><td></td><td>2023</td></tr><tr><td>Tools, \"big\"</td><td>5</td></tr></table>"
+FIGURES = facts_body(
+    *year_of(2022, assets=9, liabilities=1, equity=1), *year_of(2023, assets=2, liabilities=1, equity=1)
+)
+REPORT = '<h2>Operating segments</h2><table><tr><td></td><td>2023</td></tr><tr><td>Tools, "big"</td><td>5</table>'
 
 LEDGER = [
     (1, "success", None, 6, 3),
@@ -32,9 +45,13 @@ def folder(tmp_path_factory):
     owners = [("A", 1), ("A/WS", 1), ("A", 2), (None, 1), ("B", 2), ("C", 3), ("D", 4), ("007.É", 5)]
     return write_archive(
         tmp_path_factory.mktemp("batch"),
-        company_tickers=[entry(number + 1, ticker, cik, 'Acme, "The"\nFirm ') for number, (ticker, cik) in enumerate(owners)],
+        company_tickers=[
+            entry(number + 1, ticker, cik, 'Acme, "The"\nFirm ') for number, (ticker, cik) in enumerate(owners)
+        ],
         submissions=[fetch(cik, LISTED) for cik in (1, 2, 3, 4)] + [fetch(5, "{}")],
-        company_facts=[fetch(1, FIGURES), fetch(3, facts_body(figure("cash", 2023, None))), fetch(4, "{}"), fetch(5, FIGURES)],
+        company_facts=[
+            fetch(1, FIGURES), fetch(3, facts_body(figure("cash", 2023, None))), fetch(4, "{}"), fetch(5, FIGURES)
+        ],
         filing_documents=[document(1, "1-2024", REPORT)],
     )
 
@@ -131,7 +148,11 @@ def test_a_company_alone_gives_what_it_gives_in_the_batch(spark, folder, tmp_pat
 
 def test_one_ticker_as_dataframes(spark, folder):
     run = process_tickers(Archive(spark, folder), ["A"])
-    assert {name: table.count() for name, table in run.tables.items()} == {"filings": 3, "financial": 6, "quality_report": 3}
+    assert {name: table.count() for name, table in run.tables.items()} == {
+        "filings": 3,
+        "financial": 6,
+        "quality_report": 3,
+    }
     assert run.annual_cash.isEmpty()
 
 

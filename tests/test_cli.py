@@ -17,13 +17,20 @@ def test_every_job_has_a_command_and_its_help_renders():
 def test_options_follow_the_job_signature():
     arguments = "company_report archive --tickers A B --as-of 2024-06-30 --years-back 2 --no-save".split()
     options = cli.build_parser().parse_args(arguments)
-    assert (options.tickers, options.as_of, options.years_back, options.save) == (["A", "B"], date(2024, 6, 30), 2, False)
+    assert (options.tickers, options.as_of, options.years_back, options.save) == (
+        ["A", "B"],
+        date(2024, 6, 30),
+        2,
+        False,
+    )
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args("filing_index archive --as-of soon".split())
 
 
 def test_a_job_runs_from_the_command_line(spark, archive, tmp_path, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
-    folder = archive(submissions=[fetch(1, filing_list(filing("10-K", "2023-03-01", "a"), filing("10-Q", "2024-05-01", "b")))])
+    folder = archive(
+        submissions=[fetch(1, filing_list(filing("10-K", "2023-03-01", "a"), filing("10-Q", "2024-05-01", "b")))]
+    )
     cli.main(["newest_filings", folder, "--rows", "1", "--result", f"{tmp_path}/result"])
     assert tuples(spark.read.parquet(f"{tmp_path}/result"), "form", "filings_count") == [("10-Q", 2)]

@@ -10,7 +10,9 @@ from tests.archives import document, facts_body, fetch, figure, filing, filing_l
 
 
 def table(*rows):
-    return "<table>" + "".join("<tr>" + "".join(f"<td>{cell}</td>" for cell in row.split("|")) + "</tr>" for row in rows) + "</table>"
+    return "<table>" + "".join(
+        "<tr>" + "".join(f"<td>{cell}</td>" for cell in row.split("|")) + "</tr>" for row in rows
+    ) + "</table>"
 
 
 def section(title, *rows):
@@ -34,7 +36,9 @@ def reports(archive):
         listed = [filing("10-K", f"2024-03-{number + 1}", f"{number}") for number in range(len(documents))]
         return archive(
             submissions=[fetch(1, filing_list(*listed))],
-            filing_documents=[document(1, f"{number}", html) for number, html in enumerate(documents) if html is not None],
+            filing_documents=[
+                document(1, f"{number}", html) for number, html in enumerate(documents) if html is not None
+            ],
             company_facts=[fetch(1, facts_body(figure("revenue", 2023, revenue)))],
         )
 
@@ -58,7 +62,9 @@ def test_revenue_is_extracted_and_gaps_are_reported(spark, reports, tmp_path):
 
 
 def test_keyword_order_beats_document_order(spark, reports):
-    folder = reports(table("operating segments") + section("Reportable segments", "a") + segments("b") + section("Divisions", "c"))
+    folder = reports(
+        table("operating segments") + section("Reportable segments", "a") + segments("b") + section("Divisions", "c")
+    )
     assert tuples(revenue_table_locations(spark, folder), "table_pos", "source_section") == [(2, "segment information")]
     located = revenue_table_locations(spark, folder, segment_keywords=["DIVISIONS"], geographic_keywords=[])
     assert tuples(located, "kind", "table_pos") == [("segment", 3)]
@@ -66,7 +72,10 @@ def test_keyword_order_beats_document_order(spark, reports):
 
 def test_row_rules(spark, reports):
     rows = ["|2023|2023", "Rightmost|5|7", "Left|5|n.a.", "Short|5", "X|1|1", "Sign alone|$|$|9"]
-    assert tuples(jobs.revenue_disclosures(spark, reports(segments(*rows))), "name", "value") == [("Left", 5), ("Rightmost", 7)]
+    assert tuples(jobs.revenue_disclosures(spark, reports(segments(*rows))), "name", "value") == [
+        ("Left", 5),
+        ("Rightmost", 7),
+    ]
 
 
 def test_reconciliation(spark, reports):
@@ -82,7 +91,9 @@ def test_reconciliation(spark, reports):
 
 def test_scaled_reconciliation_drops_totals_and_applies_the_caption(spark, reports):
     folder = reports(segments("(In Millions)", "|2023", "Tools|600", "Toys|400", "TOTAL|1000"), revenue=10**9)
-    assert tuples(jobs.scaled_revenue_reconciliation(spark, folder), "scale", "diff_pct", "status") == [(10**6, 0, "passed")]
+    assert tuples(jobs.scaled_revenue_reconciliation(spark, folder), "scale", "diff_pct", "status") == [
+        (10**6, 0, "passed")
+    ]
 
 
 def test_wide_form_has_every_year_and_loses_nothing(spark, reports, tmp_path):
@@ -98,17 +109,23 @@ def test_wide_form_has_every_year_and_loses_nothing(spark, reports, tmp_path):
 
 def test_irregular_tables_are_recovered(spark, reports):
     irregular = {
-        "spanned_header,currency_cells": segments("|2023|2022", "Tools|$|12|$|(11)").replace("<td>20", "<td colspan=2>20"),
+        "spanned_header,currency_cells": segments("|2023|2022", "Tools|$|12|$|(11)").replace(
+            "<td>20", "<td colspan=2>20"
+        ),
         "currency_cells": segments("|2023|2022", "Tools|$|12|$|(11|)"),
         "labelled_years": section("Lines of Business", "|FY2023|Year ended June 30, 2022", "Tools|12|-11"),
         "": segments("|2023|2023|2022", "Tools (a)|12<sup>1</sup>|40%|&minus;11 (2)"),
         "unclosed_cells": segments("|2023|2022", "Tools|12|-11").replace("</td>", ""),
-        "plain_text,currency_cells": "REPORT\n\nSEGMENT INFORMATION\n        2023   2022\n\n  Tools  $  12   (11)\n\nWe sell.\nPage  7\n",
+        "plain_text,currency_cells": (
+            "REPORT\n\nSEGMENT INFORMATION\n        2023   2022\n\n  Tools  $  12   (11)\n\nWe sell.\nPage  7\n"
+        ),
     }
     regular = segments("|2023", "Tools|12") + section("Assets by Region", "|2023", "Europe|3")
     recovered = jobs.irregular_table_revenue(spark, reports(*irregular.values(), regular))
     assert tuples(recovered, "day(filing_date)", "layout", "name", "year", "value") == [
-        (number + 1, layout, "Tools", year, value) for number, layout in enumerate(irregular) for year, value in [(2022, -11), (2023, 12)]
+        (number + 1, layout, "Tools", year, value)
+        for number, layout in enumerate(irregular)
+        for year, value in [(2022, -11), (2023, 12)]
     ]
     shifted = recovered.where("layout = 'currency_cells'")
     assert tuples(shifted, "year", "status", "standard_value") == [(2022, "corrected", 12), (2023, "recovered", None)]
@@ -126,8 +143,12 @@ def test_names_are_followed_through_renamings(spark, reports):
         return section("Geographic Information", *rows)
 
     folder = reports(
-        segments("|2020", "Caf&eacute; &amp; Bar|10", "Boats|20", "Leasng|30", "Sold Unit|40") + regions("|2020", "U.S.|1", "Japan|2"),
-        segments("|2021|2020", "Leasing|31|", "CAFE AND BAR|11|", "Marine|21|20") + regions("|2021", "United States|3", "Peru|2"),
+        segments("|2020", "Caf&eacute; &amp; Bar|10", "Boats|20", "Leasng|30", "Sold Unit|40") + regions(
+            "|2020", "U.S.|1", "Japan|2"
+        ),
+        segments("|2021|2020", "Leasing|31|", "CAFE AND BAR|11|", "Marine|21|20") + regions(
+            "|2021", "United States|3", "Peru|2"
+        ),
         segments("|2022", "Leasing|32", "Cafe and Bar|12", "Ocean|22", "Total|66"),
     )
     series = jobs.segment_name_matching(spark, folder)

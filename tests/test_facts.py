@@ -19,7 +19,12 @@ def test_dollars_win_even_when_empty_and_otherwise_the_first_listed_unit(spark,
 
 def test_facts_are_ordered_by_year_and_period_text_with_nulls_last(spark, archive, tmp_path):
     figures = [figure("assets", 2023, 1, fp=period) for period in ("FY", "Q1", None, "Q3")]
-    figures += [figure("revenue", 2023, 1, fy=None), figure("cash", 2024, 1), figure("cash", 2024, None), figure("cash", 2001, 1, end="")]
+    figures += [
+        figure("revenue", 2023, 1, fy=None),
+        figure("cash", 2024, 1),
+        figure("cash", 2024, None),
+        figure("cash", 2001, 1, end=""),
+    ]
     facts = financial_facts(spark, archive(company_facts=[fetch(1, facts_body(*figures))]), output_dir=str(tmp_path))
     periods = [(2024, "FY"), (2023, "Q3"), (2023, "Q1"), (2023, "FY"), (2023, None), (None, "FY")]
     assert [row[1:] for row in tuples(facts, "seq", "fiscal_year", "fiscal_period")] == periods
@@ -34,18 +39,25 @@ def test_the_first_listed_version_can_be_a_comparative(spark, archive):
         figure("assets", 2023, 1000),
     )
     versions = annual_fact_versions(spark, archive(company_facts=[fetch(1, body)]))
-    assert tuples(versions, "versions", "first_listed_value", "latest_value", "latest_form") == [(3, 900, 1010, "10-K/A")]
+    assert tuples(versions, "versions", "first_listed_value", "latest_value", "latest_form") == [
+        (3, 900, 1010, "10-K/A")
+    ]
 
 
 def test_alternate_tags_fill_only_the_periods_without_the_preferred_one(spark, archive):
     alternates = [("SalesRevenueNet", figure("revenue", year, 9)[1]) for year in (2022, 2023)]
     folder = archive(company_facts=[fetch(1, facts_body(figure("revenue", 2023, 10), *alternates))])
-    assert tuples(fallback_tag_facts(spark, folder), "fiscal_year", "priority", "value") == [(2022, 1, 9), (2023, 0, 10)]
+    assert tuples(fallback_tag_facts(spark, folder), "fiscal_year", "priority", "value") == [
+        (2022, 1, 9),
+        (2023, 0, 10),
+    ]
     own = MetricDictionary.of({"sales": ["SalesRevenueNet", "Revenues"]})
     assert tuples(financial_facts(spark, folder, dictionary=own), "metric", "value") == [("sales", 9), ("sales", 9)]
 
 
 def test_a_table_too_large_to_be_a_dictionary_is_refused(spark):
-    table = spark.range(MAX_TAGS + 1).selectExpr("string(id) AS tag", "'m' AS metric", "0 AS metric_pos", "id AS priority")
+    table = spark.range(MAX_TAGS + 1).selectExpr(
+        "string(id) AS tag", "'m' AS metric", "0 AS metric_pos", "id AS priority"
+    )
     with pytest.raises(ValueError, match="metric dictionary"):
         MetricDictionary.from_table(table)

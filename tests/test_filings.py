@@ -24,7 +24,9 @@ def test_index_keeps_recent_periodic_forms_newest_first(spark, archive):
 
 def test_bad_input_is_quarantined_and_spares_the_rest(spark, archive, tmp_path):
     # Bodies corrupted on purpose.
-    flawed = filing_list(filing("10-K", "2024-02-30", "a"), filing("10-K", "2024-02-01", None), filing("10-Q", "2024-5-1", ""))
+    flawed = filing_list(
+        filing("10-K", "2024-02-30", "a"), filing("10-K", "2024-02-01", None), filing("10-Q", "2024-5-1", "")
+    )
     submissions = [
         fetch(1, flawed),
         fetch(2, LISTED, at="2024-01-01"),
@@ -45,15 +47,38 @@ def test_bad_input_is_quarantined_and_spares_the_rest(spark, archive, tmp_path):
 
 def test_only_one_complete_json_object_is_readable(spark, archive):
     # Bodies corrupted on purpose.
-    unreadable = [None, "", " ", "null", "5", "[{}]", "{}{}", "{},{}", "{} x", "{}}", "{'a': 1}", '{"a": NaN}', '{"a": [1', '{"a": 1,}']
+    unreadable = [
+        None,
+        "",
+        " ",
+        "null",
+        "5",
+        "[{}]",
+        "{}{}",
+        "{},{}",
+        "{} x",
+        "{}}",
+        "{'a': 1}",
+        '{"a": NaN}',
+        '{"a": [1',
+        '{"a": 1,}',
+    ]
     readable = ["{}", ' {"a": "]}"}\n', '{"filings": null}']
     folder = archive(submissions=[fetch(cik, body) for cik, body in enumerate(unreadable + readable)])
     assert tuples(rejected_inputs(spark, folder), "cik") == [(cik,) for cik in range(len(unreadable))]
 
 
 def test_the_first_registry_entry_with_the_exact_ticker_wins(spark, archive):
-    registry = [entry(5, "ACME", 2), entry(1, "ACME", 1), entry(2, "GONE", None), entry(3, "GONE", 3), entry(4, None, 4)]
-    folder = archive(company_tickers=registry, report_requests=[request(ticker) for ticker in ("ACME", "acme", "GONE", None)])
+    registry = [
+        entry(5, "ACME", 2),
+        entry(1, "ACME", 1),
+        entry(2, "GONE", None),
+        entry(3, "GONE", 3),
+        entry(4, None, 4),
+    ]
+    folder = archive(
+        company_tickers=registry, report_requests=[request(ticker) for ticker in ("ACME", "acme", "GONE", None)]
+    )
     assert tuples(ticker_resolution(spark, folder), "ticker", "status", "padded_cik", "candidates") == [
         (None, "unknown", None, 0),
         ("ACME", "resolved", "0000000001", 2),
@@ -64,9 +89,13 @@ def test_the_first_registry_entry_with_the_exact_ticker_wins(spark, archive):
 
 def test_an_unknown_ticker_is_reported_and_the_others_are_served(spark, archive, tmp_path):
     folder = archive(company_tickers=[entry(1, "ACME", 1)], submissions=[fetch(1, LISTED)])
-    index = ticker_filing_index(spark, folder, tickers=["ACME", "NOPE", "NOPE"], years_back=10, output_dir=str(tmp_path))
+    index = ticker_filing_index(
+        spark, folder, tickers=["ACME", "NOPE", "NOPE"], years_back=10, output_dir=str(tmp_path)
+    )
     assert tuples(index, "ticker", "seq") == [("ACME", 1), ("ACME", 2), ("ACME", 3)]
-    assert tuples(Store(spark, f"{tmp_path}/ticker_filing_index").latest().read("unknown_tickers")) == [("NOPE", "unknown", 2)]
+    assert tuples(Store(spark, f"{tmp_path}/ticker_filing_index").latest().read("unknown_tickers")) == [
+        ("NOPE", "unknown", 2)
+    ]
 
 
 def test_amendments_gaps_and_delays(spark, archive):
@@ -88,7 +117,12 @@ def test_amendments_gaps_and_delays(spark, archive):
 
 
 def test_tickers_are_followed_across_snapshots(spark, archive):
-    held = {2020: [("A", 1), ("Z", 9)], 2021: [("A", 2), ("B", 2)], 2022: [("A", 1), ("B", 3)], 2023: [("A", 1), (None, 4)]}
+    held = {
+        2020: [("A", 1), ("Z", 9)],
+        2021: [("A", 2), ("B", 2)],
+        2022: [("A", 1), ("B", 3)],
+        2023: [("A", 1), (None, 4)],
+    }
     files = [
         {
             "file_id": year,

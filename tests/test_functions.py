@@ -29,11 +29,26 @@ def test_company_ids_are_padded_but_never_cut(check):
 
 def test_filing_url_has_the_bare_id_and_no_hyphens(check):
     url = "https://www.sec.gov/Archives/edgar/data/1001/000000100124000002/k-1.htm"
-    check(lambda accession: filing_url("1001", accession, "'k-1.htm'"), "string", {"0000001001-24-000002": url, None: None})
+    check(
+        lambda accession: filing_url("1001", accession, "'k-1.htm'"),
+        "string",
+        {"0000001001-24-000002": url, None: None},
+    )
 
 
 def test_only_whole_real_dates_parse(check):
-    bad = ["2023-02-29", "2023-03", "2023", " 2023-03-05", "2023-03-05\n", "2023-03-05T01", "0000-01-01", "２０２３-1-1", "", None]
+    bad = [
+        "2023-02-29",
+        "2023-03",
+        "2023",
+        " 2023-03-05",
+        "2023-03-05\n",
+        "2023-03-05T01",
+        "0000-01-01",
+        "２０２３-1-1",
+        "",
+        None,
+    ]
     check(parse_date, "string", {"2024-02-29": date(2024, 2, 29), "2024-2-5": date(2024, 2, 5)} | dict.fromkeys(bad))
 
 
@@ -44,23 +59,41 @@ def test_lookback_excludes_the_cutoff_day_and_has_no_upper_bound(check):
 
 
 def test_utc_date_ignores_the_session_time_zone(check):
-    cases = {instant("2024-03-01T23:59:59.999999"): date(2024, 3, 1), instant("1969-12-31T23:59:59.5"): date(1969, 12, 31)}
+    cases = {
+        instant("2024-03-01T23:59:59.999999"): date(2024, 3, 1),
+        instant("1969-12-31T23:59:59.5"): date(1969, 12, 31),
+    }
     check(utc_date, "timestamp", cases)
 
 
 def test_accounting_amounts(check):
     cases = {"$1,234": 1234, "(56)": -56, "(56": -56, "-7.5": -7.5, "$-5": -5, "$ -5": 5, "−5": 5, "12%": 12, "12.": 12}
     cases |= {".75": 0.75, "1,234 (1)": -1234, "1,234(1)": -12341, "0.0000005": Decimal("0.000001"), "0" * 50 + "7": 7}
-    check(parse_accounting_amount, "string", cases | dict.fromkeys(["—", "n.a. 5", "1.2.3", "1..", "$", "", "9" * 23, None]))
+    check(
+        parse_accounting_amount,
+        "string",
+        cases | dict.fromkeys(["—", "n.a. 5", "1.2.3", "1..", "$", "", "9" * 23, None]),
+    )
 
 
 def test_money_ignores_footnotes_and_refuses_other_numbers(check):
-    cases = {"1,234(1)": 1234, "1,234 (1)": 1234, "(56)(a)": -56, "(5)": -5, "$ -5": -5, "−5": -5, "4.638.125": 4638125, "€ 7*": 7}
+    cases = {
+        "1,234(1)": 1234,
+        "1,234 (1)": 1234,
+        "(56)(a)": -56,
+        "(5)": -5,
+        "$ -5": -5,
+        "−5": -5,
+        "4.638.125": 4638125,
+        "€ 7*": 7,
+    }
     check(parse_money, "string", cases | dict.fromkeys(["12%", "—", "n.a.", "$", "Note 5", "", None]))
 
 
 def test_printed_scale_prefers_millions(check):
-    check(printed_scale, "string", {"IN THOUSANDS": 1000, "in thousands|In Millions": 10**6, "in  millions": 1, None: 1})
+    check(
+        printed_scale, "string", {"IN THOUSANDS": 1000, "in thousands|In Millions": 10**6, "in  millions": 1, None: 1}
+    )
 
 
 def test_halves_are_formatted_to_the_even_neighbour(check):

@@ -8,7 +8,9 @@ from filinglake.sinks.store import Store
 from filinglake.sources.archive import Archive
 from tests.archives import day, facts_body, filing, filing_list, tuples, year_of
 
-REGISTRY = json.dumps({"9": {"cik_str": 1, "ticker": "B", "title": " Bé "}, "0": {"cik_str": 12345678901}, "5": {}}, indent=1)
+REGISTRY = json.dumps(
+    {"9": {"cik_str": 1, "ticker": "B", "title": " Bé "}, "0": {"cik_str": 12345678901}, "5": {}}, indent=1
+)
 
 
 def land(folder, files):
@@ -42,12 +44,20 @@ def test_a_landing_folder_becomes_an_archive(spark, tmp_path):
     output = Store(spark, f"{tmp_path}/landed_files_load").latest()
     assert tuples(output.read("quarantine"), "cik", "reason") == [(None, "misnamed"), (2, "unreadable")]
     documents = Archive(spark, output.folder).table("filing_documents")
-    assert tuples(documents, "accession_folder", "document_name", "html") == [("124", "a b%20+.htm.gz", "\U0001f600\r\né")]
-    assert tuples(batch_totals(spark, output.folder), "entries", "successes", "financial_records", "filings_count") == [(3, 1, 3, 1)]
+    assert tuples(documents, "accession_folder", "document_name", "html") == [
+        ("124", "a b%20+.htm.gz", "\U0001f600\r\né")
+    ]
+    assert tuples(
+        batch_totals(spark, output.folder), "entries", "successes", "financial_records", "filings_count"
+    ) == [(3, 1, 3, 1)]
 
 
 def test_registry_files_are_loaded_in_written_order_or_not_at_all(spark, tmp_path):
-    files = {"registry/2023-12-31/1.json": REGISTRY, "registry/2023-12-31/2.json": REGISTRY[:-1], "registry/2022-12-31/3.json": "{}"}
+    files = {
+        "registry/2023-12-31/1.json": REGISTRY,
+        "registry/2023-12-31/2.json": REGISTRY[:-1],
+        "registry/2022-12-31/3.json": "{}",
+    }
     companies = registry_load(spark, land(tmp_path / "landing", files), output_dir=str(tmp_path))
     assert tuples(companies) == [
         (1, 0, day("2023-12-31"), " Bé ", "B", "0000000001"),

@@ -46,7 +46,8 @@ def test_cells(html, expected):
 
 
 def test_a_heading_holds_one_text_and_points_to_the_first_table_of_its_parent():
-    html = "<div><table></table><p><b>One</b></p><p>Not <b>one</b></p><table></table></div><div><h2>No table</h2> </div>"
+    html = "<div><table></table><p><b>One</b></p><p>Not <b>one</b></p><table></table></div>"
+    html += "<div><h2>No table</h2> </div>"
     assert outline_document(html.encode())["headings"] == [("one", 0)]
 
 

@@ -41,7 +41,9 @@ def test_tag_usage_is_within_five_percent(spark, data):
     folder, stated = data
     feed = stated("valid_feed")
     periods = pd.concat([feed.assign(period=[str(filed.year) for filed in feed.filed]), feed.assign(period="all")])
-    exact = periods.groupby(["taxonomy", "tag", "period"]).agg(companies=("cik", "nunique"), filings=("accn", "nunique"), mapped=("metric", "any"))
+    exact = periods.groupby(["taxonomy", "tag", "period"]).agg(
+        companies=("cik", "nunique"), filings=("accn", "nunique"), mapped=("metric", "any")
+    )
     estimated = frame(audits.approx_tag_usage(spark, folder)).set_index(exact.index.names).sort_index()
     assert estimated.mapped.to_dict() == exact.mapped.to_dict()
     for count in ("companies", "filings"):
@@ -51,13 +53,18 @@ def test_tag_usage_is_within_five_percent(spark, data):
 def test_quantiles_are_within_one_percent_of_rank(spark, data):
     folder, stated = data
     feed = stated("valid_feed")
-    groups = dict(list(feed[feed.unit == np.where(feed.metric == "eps", "USD/shares", "USD")].groupby(["metric", "fy", "fp"]).val))
+    groups = dict(
+        list(feed[feed.unit == np.where(feed.metric == "eps", "USD/shares", "USD")].groupby(["metric", "fy", "fp"]).val)
+    )
     estimates = audits.approx_metric_quantiles(spark, folder).collect()
     assert len(estimates) == 5 * len(groups)
     for *group, percentile, records, estimate in estimates:
         values = sorted(groups[tuple(group)])
         assert records == len(values)
-        assert any(value == estimate and abs(at - percentile / 100 * records) <= 0.01 * records + 1 for at, value in enumerate(values, 1))
+        assert any(
+            value == estimate and abs(at - percentile / 100 * records) <= 0.01 * records + 1
+            for at, value in enumerate(values, 1)
+        )
 
 
 def test_peers_are_the_exact_nearest(spark, data):
@@ -103,7 +110,11 @@ def test_firm_year_effects_match_a_regression_on_dummies(spark, data):
 
 def test_firm_year_effects_on_a_panel_in_separate_pieces(spark, archive):
     returns = {(1, 2018): 10, (1, 2019): 20, (2, 2018): 10, (2, 2019): 40, (3, 2022): 5, (3, 2023): 900, (4, 2020): 7}
-    feed = [record(metric, val, fy=year, cik=cik) for (cik, year), income in returns.items() for metric, val in [("assets", 100), ("net_income", income)]]
+    feed = [
+        record(metric, val, fy=year, cik=cik)
+        for (cik, year), income in returns.items()
+        for metric, val in [("assets", 100), ("net_income", income)]
+    ]
     residuals = tuples(research.firm_year_effects(spark, archive(fact_feed=feed)), *KEY, "residual")
     assert [row[-1] for row in residuals] == pytest.approx([0.05, -0.05, -0.05, 0.05, 0, 0, 0], abs=1e-9)
 
@@ -117,14 +128,18 @@ def test_abnormal_accruals_match_least_squares(spark, data):
         inputs = year[terms[1:]].assign(intercept=1)
         if len(year) >= 4 and np.linalg.matrix_rank(inputs) == 3:
             exact |= dict(zip(year.index, year.accruals - fitted(inputs, year.accruals)))
-    assert frame(research.abnormal_accruals(spark, folder)).set_index(KEY).abnormal.to_dict() == pytest.approx(exact, abs=1e-9)
+    assert frame(research.abnormal_accruals(spark, folder)).set_index(KEY).abnormal.to_dict() == pytest.approx(
+        exact, abs=1e-9
+    )
 
 
 def test_a_year_with_collinear_regressors_is_left_out(spark, archive):
     feed = []
     for cik in range(1, 8):
         values = {"assets": 100, "net_income": cik, "ocf": cik % 3, "revenue": 110 + 3 * cik}
-        feed += [record(metric, val, cik=cik) for metric, val in values.items()] + [record("revenue", 100, cik=cik, fy=2022)]
+        feed += [record(metric, val, cik=cik) for metric, val in values.items()] + [
+            record("revenue", 100, cik=cik, fy=2022)
+        ]
     assert research.abnormal_accruals(spark, archive(fact_feed=feed)).isEmpty()
 
 
@@ -132,12 +147,19 @@ def test_a_planted_anomaly_heads_the_queue(spark, archive):
     noise = np.random.default_rng(0)
     usual = {"assets": 1000, "liabilities": 600, "revenue": 800, "net_income": 50, "ocf": 70, "cash": 100}
     feed = [
-        record(metric, round(val * noise.normal(1, 0.05) * (8 if (cik, year, metric) == (3, 2022, "cash") else 1)), cik=cik, fy=year)
+        record(
+            metric,
+            round(val * noise.normal(1, 0.05) * (8 if (cik, year, metric) == (3, 2022, "cash") else 1)),
+            cik=cik,
+            fy=year,
+        )
         for cik in range(30)
         for year in range(2019, 2024)
         for metric, val in usual.items()
     ]
-    queue = tuples(audits.statement_anomalies(spark, archive(fact_feed=feed)), "queue_rank", *KEY, "top_measure", "anomaly_score")
+    queue = tuples(
+        audits.statement_anomalies(spark, archive(fact_feed=feed)), "queue_rank", *KEY, "top_measure", "anomaly_score"
+    )
     assert queue[0][:4] == (1, 3, 2022, "cash_share")
     assert [row[0] for row in queue] == list(range(1, 151))
     assert [row[-1] for row in queue] == sorted((row[-1] for row in queue), reverse=True)
@@ -172,7 +194,9 @@ def test_forecasts_beat_no_change_on_held_out_years(spark, large_dir, tmp_path):
 )
 def test_predictions_do_not_look_ahead(spark, sample_dir, archive, job, known, predictions):
     earlier = archive(fact_feed=Archive(spark, sample_dir).table("fact_feed").where(known).toArrow().to_pylist())
-    then, now = (job(spark, folder).withColumnRenamed("fiscal_year", "fy").where(known) for folder in (earlier, sample_dir))
+    then, now = (
+        job(spark, folder).withColumnRenamed("fiscal_year", "fy").where(known) for folder in (earlier, sample_dir)
+    )
     assert not then.isEmpty()
     assert_same_rows(then.select(predictions).toArrow(), now.select(predictions).toArrow())
 

@@ -17,7 +17,9 @@ def test_a_comparative_never_stands_in_for_a_missing_value(spark, archive):
         record("revenue", 7, start="2023-10-01"),
     ]
     panel = statements.annual_statements(spark, archive(fact_feed=feed))
-    assert tuples(panel, "period_end", "assets", "equity", "cash", "revenue") == [(day("2023-12-31"), 110, 40, None, None)]
+    assert tuples(panel, "period_end", "assets", "equity", "cash", "revenue") == [
+        (day("2023-12-31"), 110, 40, None, None)
+    ]
 
 
 def test_quarters_are_reported_differenced_or_what_remains_of_the_year(spark, archive):
@@ -35,11 +37,18 @@ def test_quarters_are_reported_differenced_or_what_remains_of_the_year(spark, ar
         ("revenue", 3, 3, "reported"),
         ("revenue", 4, 4, "remainder"),
     ]
-    assert tuples(statements.trailing_twelve_months(spark, folder), "metric", "trailing_value", "derived_quarters") == [("revenue", 10, 1)]
+    assert tuples(statements.trailing_twelve_months(spark, folder), "metric", "trailing_value", "derived_quarters") == [
+        ("revenue", 10, 1)
+    ]
 
 
 def test_later_filings_never_change_the_past(spark, archive):
-    folder = archive(fact_feed=[record("assets", 1, "2020-12-31", "2021-03-31"), record("assets", 2, "2020-12-31", "2021-10-01", form="10-K/A")])
+    folder = archive(
+        fact_feed=[
+            record("assets", 1, "2020-12-31", "2021-03-31"),
+            record("assets", 2, "2020-12-31", "2021-10-01", form="10-K/A"),
+        ]
+    )
     known = statements.point_in_time_fundamentals(spark, folder)
     assert tuples(known, "string(as_of)", "value") == [
         ("2021-03-31", 1),
@@ -59,7 +68,9 @@ def test_the_implied_rate_inverts_the_valuation(spark, archive):
         feed += [record("ocf", 130, cik=cik), record("capex", -30, cik=cik)]
         feed += [record("cash", market_value, cik=cik, taxonomy="dei", tag="EntityPublicFloat")]
     folder = archive(fact_feed=feed)
-    assert statements.dcf_valuation(spark, folder, discount_pcts=[10]).first().present_value == pytest.approx(at_ten_percent)
+    assert statements.dcf_valuation(spark, folder, discount_pcts=[10]).first().present_value == pytest.approx(
+        at_ten_percent
+    )
     assert tuples(statements.implied_discount_rate(spark, folder), "cik", "status", "implied_rate") == [
         (0, "solved", pytest.approx(0.1)),
         (1, "below_range", None),
@@ -69,10 +80,17 @@ def test_the_implied_rate_inverts_the_valuation(spark, archive):
 
 def test_a_change_that_was_undone_is_no_restatement(spark, archive):
     def versions(cik, *values):
-        return [record("revenue", val, start="2023-01-01", filed=f"2024-0{n + 1}-01", cik=cik, form=form) for n, (val, form) in enumerate(values)]
-
-    feed = versions(1, (10, "10-K"), (12, "10-K/A"), (10, "10-K")) + versions(2, (-10, "10-K"), (5, "10-K/A"), (5, None))
-    assert tuples(audits.restatements(spark, archive(fact_feed=feed)), "cik", "versions", "change_pct", "amended") == [(2, 3, 150, True)]
+        return [
+            record("revenue", val, start="2023-01-01", filed=f"2024-0{n + 1}-01", cik=cik, form=form)
+            for n, (val, form) in enumerate(values)
+        ]
+
+    feed = versions(1, (10, "10-K"), (12, "10-K/A"), (10, "10-K")) + versions(
+        2, (-10, "10-K"), (5, "10-K/A"), (5, None)
+    )
+    assert tuples(audits.restatements(spark, archive(fact_feed=feed)), "cik", "versions", "change_pct", "amended") == [
+        (2, 3, 150, True)
+    ]
 
 
 def test_scale_errors_are_judged_against_the_exact_median(spark, archive):
@@ -84,5 +102,7 @@ def test_scale_errors_are_judged_against_the_exact_median(spark, archive):
 
 def test_quantile_estimates_are_reported_values_however_long(spark, archive):
     value = Decimal("1234567890123456789.123456")
-    estimates = audits.approx_metric_quantiles(spark, archive(fact_feed=[record("assets", value)] * 2), percentiles=[50])
+    estimates = audits.approx_metric_quantiles(
+        spark, archive(fact_feed=[record("assets", value)] * 2), percentiles=[50]
+    )
     assert tuples(estimates, "records", "estimate") == [(1, value)]

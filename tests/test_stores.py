@@ -22,7 +22,9 @@ def expected(odd_dir):
 
 def overlapping_loads(table, key):
     """Loads in no order of time that overlap, and of which one comes twice."""
-    return [table.where(condition) for condition in (f"{key} % 3 = 0", f"{key} % 2 = 0", f"{key} % 3 = 0", f"{key} % 2 = 1")]
+    return [
+        table.where(condition) for condition in (f"{key} % 3 = 0", f"{key} % 2 = 0", f"{key} % 3 = 0", f"{key} % 2 = 1")
+    ]
 
 
 def test_upserts_replace_by_key_before_and_after_compaction(spark, store):
@@ -49,7 +51,9 @@ def test_an_interrupted_commit_changes_nothing(spark, store):
 
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        )
 
     assert shared_root(session({"spark.checkpoint.dir": "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -85,8 +89,14 @@ def test_value_history_ignores_how_it_was_loaded(spark, store, odd_dir, expected
 
 
 def test_a_late_record_splits_a_stored_interval(spark, archive):
-    feed = [record("cash", 1, filed="2024-02-01"), record("cash", 1, filed="2024-04-01"), record("cash", 2, filed="2024-03-01", received="2024-09-01")]
-    assert tuples(incremental.fact_value_history(spark, archive(fact_feed=feed)), "version", "val", "valid_from", "valid_to") == [
+    feed = [
+        record("cash", 1, filed="2024-02-01"),
+        record("cash", 1, filed="2024-04-01"),
+        record("cash", 2, filed="2024-03-01", received="2024-09-01"),
+    ]
+    assert tuples(
+        incremental.fact_value_history(spark, archive(fact_feed=feed)), "version", "val", "valid_from", "valid_to"
+    ) == [
         (1, 1, day("2024-02-01"), day("2024-03-01")),
         (2, 2, day("2024-03-01"), day("2024-04-01")),
         (3, 1, day("2024-04-01"), None),
@@ -107,9 +117,17 @@ def test_a_refresh_rechecks_only_replaced_payloads(spark, store, archive):
 
 def test_changed_records_are_written_with_both_values(spark, archive, tmp_path):
     before = facts_body(figure("cash", 2021, 1), figure("cash", 2022, 2), figure("assets", 2022, 7))
-    after = facts_body(figure("assets", 2022, 7.0), figure("cash", 2022, 2), figure("cash", 2022, 3), figure("cash", 2023, 4))
-    folder = archive(company_facts=[fetch(1, after, "2024-03-01"), fetch(1, "", "2024-02-01"), fetch(1, before, "2024-01-01")])
+    after = facts_body(
+        figure("assets", 2022, 7.0), figure("cash", 2022, 2), figure("cash", 2022, 3), figure("cash", 2023, 4)
+    )
+    folder = archive(
+        company_facts=[fetch(1, after, "2024-03-01"), fetch(1, "", "2024-02-01"), fetch(1, before, "2024-01-01")]
+    )
     counts = incremental.fact_payload_changes(spark, folder, output_dir=str(tmp_path))
     assert tuples(counts, "added", "removed", "changed", "unchanged") == [(1, 1, 1, 1)]
     changes = Store(spark, f"{tmp_path}/fact_payload_changes").latest().read("changes")
-    assert tuples(changes, "change", "old_val", "new_val") == [("added", None, 4), ("changed", 2, 3), ("removed", 1, None)]
+    assert tuples(changes, "change", "old_val", "new_val") == [
+        ("added", None, 4),
+        ("changed", 2, 3),
+        ("removed", 1, None),
+    ]

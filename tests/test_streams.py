@@ -82,7 +82,12 @@ def test_each_alert_is_raised_once(spark, growing, odd_dir, expected, tmp_path,
 
 
 def test_bad_records_are_stored_apart(spark, archive, tmp_path):
-    feed = [record("cash", 1), record("cash", 2, tag="Other"), record("cash", 3, unit=None), record("cash", 4, end="2030-01-01")]
+    feed = [
+        record("cash", 1),
+        record("cash", 2, tag="Other"),
+        record("cash", 3, unit=None),
+        record("cash", 4, end="2030-01-01"),
+    ]
     streams.stream_fact_ingest(spark, archive(fact_feed=feed), replay_parts=0, output_dir=str(tmp_path))
     stored = Store(spark, f"{tmp_path}/stream_fact_ingest").latest().read("records")
     assert tuples(stored, "val", "shelf", "outcome") == [
