@@ -30,7 +30,8 @@ def join_filing_documents(reports: DataFrame, documents: DataFrame) -> DataFrame
 def attach_tables(reports: DataFrame, located: DataFrame) -> DataFrame:
     """One row per annual report and kind of table, or a single row with an ``error`` if it has no document."""
     error = F.expr("IF(fetch_id IS NULL, 'The document was never downloaded successfully.', error)")
-    return reports.join(located, "fetch_id", "left").withColumn("error", error)
+    # Judging by compressed files, the planner would take the tables for small enough to broadcast.
+    return reports.join(located.hint("merge"), "fetch_id", "left").withColumn("error", error)
 
 
 def read_disclosures(report_tables: DataFrame) -> DataFrame:

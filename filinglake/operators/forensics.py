@@ -80,13 +80,13 @@ def find_scale_errors(feed: DataFrame, min_ratio: int, min_records: int) -> Data
     by one cheap aggregation and only the rest are ranked.
     """
     records = valid_records(feed).where("val != 0").withColumn("size", F.abs("val"))
-    wide_ranging = (
+    wide_ranging = materialize(
         records.groupBy(*SERIES)
         .agg(F.expr(f"count(*) >= {min_records} AND max(size) >= {min_ratio} * min(size) AS possible"))
         .where("possible")
     )
     candidates = materialize(
-        lookup(records, wide_ranging, SERIES, "left_semi")
+        records.join(wide_ranging, list(SERIES), "left_semi")
         .select("record_id", *SERIES, "accn", "end_date", "val", "size")
         .distinct()
     )

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from filinglake.operators.joins import lookup
 from filinglake.scratch import materialize
+from filinglake.session import fixed_partitions
 
 CELL_SIZE = 2_048
 MAX_SLABS = 6
@@ -112,7 +113,7 @@ def _search_cells(sites: DataFrame, points: DataFrame, wanted: int) -> DataFrame
 
     def search(sites: pa.Table, points: pa.Table) -> pa.Table:
         points = points.sort_by("cik")
-        ids, coordinates = points["cik"].to_numpy(), np.array(points["point"].to_pylist()).T
+        ids, coordinates = points["cik"].to_numpy(), np.array(points["point"].to_pylist(), order="F").T
         distances, ciks = [], []
         for profile in sites["profile"].to_pylist():
             gaps = np.sqrt(((coordinates - np.array(profile)[:, None]) ** 2).sum(axis=0))
@@ -126,9 +127,12 @@ def _search_cells(sites: DataFrame, points: DataFrame, wanted: int) -> DataFrame
 
     schema = "fiscal_year int, profile array<double>, cell string, distance array<double>, cik array<bigint>"
     members = points.selectExpr("cell AS point_cell", "cik", "profile AS point")
+    # The rows are small but slow to search, so the tasks must not be coalesced by their size.
+    tasks = fixed_partitions(sites.sparkSession)
     return (
-        sites.groupBy("cell")
-        .cogroup(members.groupBy("point_cell"))
+        sites.repartition(tasks, "cell")
+        .groupBy("cell")
+        .cogroup(members.repartition(tasks, "point_cell").groupBy("point_cell"))
         .applyInArrow(search, schema)
         .selectExpr("fiscal_year", "profile", "cell", "arrays_zip(distance, cik) AS nearest")
     )

@@ -1,6 +1,6 @@
 """The steps from raw tables to filings, facts and disclosures that many jobs start with."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property, partial
@@ -9,7 +9,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.defaults import AS_OF, TABLE_KEYWORDS, YEARS_BACK
+from filinglake.defaults import AS_OF, YEARS_BACK
 from filinglake.operators.disclosures import attach_tables, join_filing_documents, read_disclosures
 from filinglake.operators.facts import screen_facts
 from filinglake.operators.filings import filter_annual_reports, screen_filings
@@ -92,14 +92,16 @@ class Extraction:
         documents = self.archive.table("filing_documents").select("fetch_id", "http_status", "html")
         return parse_fetches(documents, read, wanted)
 
-    def report_tables(self, keywords: Mapping[str, Sequence[str]] = TABLE_KEYWORDS) -> DataFrame:
+    def report_tables(self) -> DataFrame:
         """The segment and the geographic table of each annual report, found or not."""
-        located = self.read_documents(lambda documents: locate_tables(scan_documents(documents), keywords))
-        return attach_tables(self.annual_reports, located)
+        return attach_tables(self.annual_reports, self._located_tables())
 
     def disclosures(self) -> DataFrame:
-        """The revenue lines of those tables."""
-        return read_disclosures(self.report_tables())
+        """The revenue lines of the tables that were found."""
+        return read_disclosures(self.annual_reports.join(self._located_tables(), "fetch_id"))
+
+    def _located_tables(self) -> DataFrame:
+        return self.read_documents(lambda documents: locate_tables(scan_documents(documents)))
 
     @property
     def _years_back(self) -> int | Column:

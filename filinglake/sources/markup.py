@@ -12,7 +12,6 @@ import sys
 from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
-from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -25,15 +24,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+"""
 TOKEN = re.compile(
-    rf"""<(?: (script|style)(?=[\s/>]) {ATTRIBUTES} (?: (?<=/)> | .*?(?:</\1\s*>|\Z) )
-            | (/?[a-z][^\s/>]*+) {ATTRIBUTES} (?: (?<=/)(>) | > )   # a tag, perhaps self-closing
+    rf"""<(?: (t[dh])(?=[\s>]) {ATTRIBUTES} (?<!/)> ([^<]*+) </\1>      # a plain cell, by far the commonest
+            | (script|style)(?=[\s/>]) {ATTRIBUTES} (?: (?<=/)> | .*?(?:</\3\s*>|\Z) )
+            | (/?[a-z][^\s/>]*+) {ATTRIBUTES} (?: (?<=/)(>) | > )      # any other tag, perhaps self-closing
             | !-- .*? (?:-->|\Z)
-            | [!?] [^>]*+ >?                                        # a declaration
-            | /?[a-z] .*+ )                                         # a tag that is cut off
+            | [!?] [^>]*+ >?                                           # a declaration
+            | /?[a-z] .*+ )                                            # a tag that is cut off
     """,
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+CELL_TAGS = frozenset("td th".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p div".split())
 
 TABLE = pa.struct(
@@ -73,44 +74,65 @@ def outline_document(content: bytes | None) -> dict:
     if content is None:
         return {"error": "The download holds no document."}
     outline = _Outline()
-    parts = TOKEN.split(content.decode(errors="replace"))
+    *parts, last_text = TOKEN.split(content.decode(errors="replace"))
     try:
-        for text, tag, self_closing in zip_longest(parts[0::4], parts[2::4], parts[3::4], fillvalue=""):
+        for text, _, cell, _, tag, self_closing in zip(*[iter(parts)] * (TOKEN.groups + 1)):
             if text:
-                outline.add_text(unescape(text))
-            if tag is None:
-                outline.nodes += 1
-            elif tag.startswith("/"):
+                outline.add_text(text)
+            if cell is not None:
+                outline.add_plain_cell(cell)
+            elif tag is None:
+                outline.add_invisible()
+            elif tag[0] == "/":
                 outline.end(tag[1:].lower())
-            elif tag:
+            else:
                 outline.start(tag.lower(), self_closing)
+        if last_text:
+            outline.add_text(last_text)
     except ValueError as error:
         return {"error": f"The document cannot be decoded: {error}"}
     return outline.finish()
 
 
 class _Outline:
-    """Texts, cells, rows and tables in start-tag order; an element owns those added while it is open."""
+    """Flat lists of texts, cells, rows and tables in start-tag order, instead of a tree.
+
+    An open element remembers how long each list was when it started; when it closes, it holds all
+    that has been added since. Nodes, meaning elements, texts and comments, are numbered as they come.
+    """
 
     def __init__(self):
         self.texts, self.cells, self.rows, self.tables, self.headings = [], [], [], [], []
-        self.stack, self.open_counts, self.table_holders = [], defaultdict(int), set()
-        self.nodes, self.last_text_node, self.last_text_depth, self.lead = 0, 0, 0, ""
+        self.stack, self.open_counts = [], defaultdict(int)
+        self.nodes_with_tables = set()
+        self.nodes = self.last_text_node = self.last_text_depth = 0
+        self.lead = ""
         self.start("#document", False)
 
     def add_text(self, text):
         self.nodes += 1
         self.last_text_node, self.last_text_depth = self.nodes, len(self.stack)
-        self.texts.append(text)
+        self.texts.append(text := unescape(text))
         if not text.isspace():
             self.lead = text
 
+    def add_invisible(self):
+        self.nodes += 1
+
+    def add_plain_cell(self, text):
+        """The same as starting a cell, adding its text and ending it."""
+        self.nodes += 1
+        if text:
+            self.add_text(text)
+            self.last_text_depth += 1
+        self.cells.append(text and self.texts[-1].strip())
+
     def start(self, name, self_closing):
         self.nodes += 1
-        if name == "td" or name == "th":
-            self.cells.append(None)
-        elif name == "tr":
+        if name == "tr":
             self.rows.append(None)
+        elif name in CELL_TAGS:
+            self.cells.append(None)
         elif name == "table":
             self.tables.append({"lead": self.lead})
         self.stack.append((name, self.nodes, len(self.texts), len(self.cells), len(self.rows), len(self.tables)))
@@ -119,29 +141,32 @@ class _Outline:
             self.end(name)
 
     def end(self, name):
-        while self.open_counts[name] and self._close_innermost() != name:
-            pass
+        while self.open_counts[name]:
+            if self._close_innermost() == name:
+                break
 
     def finish(self):
         self.end("#document")
-        headings = [(text, table) for _, text, parent, table in sorted(self.headings) if parent in self.table_holders]
+        headings = [
+            (text, table) for _, text, parent, table in sorted(self.headings) if parent in self.nodes_with_tables
+        ]
         return {"tables": self.tables, "headings": headings}
 
     def _close_innermost(self):
-        name, node, texts, cells, rows, tables = self.stack.pop()
+        name, node, first_text, first_cell, first_row, first_table = self.stack.pop()
         self.open_counts[name] -= 1
-        if len(self.tables) > tables:
-            self.table_holders.add(node)
-        if name == "td" or name == "th":
-            self.cells[cells - 1] = "".join(map(str.strip, self.texts[texts:]))
-        elif name == "tr":
-            self.rows[rows - 1] = self.cells[cells:]
+        if nested := len(self.tables) - first_table:
+            self.nodes_with_tables.add(node)
+        if name == "tr":
+            self.rows[first_row - 1] = self.cells[first_cell:]
+        elif name in CELL_TAGS:
+            self.cells[first_cell - 1] = "".join(map(str.strip, self.texts[first_text:]))
         elif name == "table":
-            text = "".join(self.texts[texts:]).lower()
-            self.tables[tables - 1].update(rows=self.rows[rows:], text=text, nested=len(self.tables) - tables)
+            text = "".join(self.texts[first_text:]).lower()
+            self.tables[first_table - 1].update(rows=self.rows[first_row:], text=text, nested=nested)
         elif name in HEADING_TAGS and self._holds_single_text(node):
-            _, parent, *_, first_table = self.stack[-1]
-            self.headings.append((node, self.texts[-1].lower(), parent, first_table))
+            _, parent, *_, parents_first_table = self.stack[-1]
+            self.headings.append((node, self.texts[-1].lower(), parent, parents_first_table))
         return name
 
     def _holds_single_text(self, node):

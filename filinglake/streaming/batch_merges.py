@@ -37,7 +37,7 @@ def ingest_batch(store: Store, classified: DataFrame) -> None:
         for name in INGEST_SHELVES
     )
     with store.commit("batch") as commit:
-        _append_by_day(commit, batch.distinct().join(seen, "record_id", "left_anti"), "shelf")
+        _append_by_day(commit, batch.join(seen, "record_id", "left_anti"), "shelf")
 
 
 def record_arrivals(feed: DataFrame, late_after_days: int) -> DataFrame:
@@ -118,6 +118,8 @@ def _stored_on(store: Store, dataset: str, schema: str, days: list[date]) -> Dat
 
 
 def _append_by_day(commit: Commit, records: DataFrame, *folders: str) -> None:
+    """Write the distinct records in yearly folders, sorted by day. One shuffle serves both, and splits a busy day."""
     folders = (*folders, "received_year")
-    dated = records.withColumn("received_year", F.year("received_day")).hint("rebalance", *folders)
-    dated.sortWithinPartitions(*folders, "received_day").write.partitionBy(*folders).parquet(commit.path("records"))
+    order = (*folders, "received_day", "record_id")
+    dated = records.withColumn("received_year", F.year("received_day")).repartitionByRange(*order).distinct()
+    dated.sortWithinPartitions(*order).write.partitionBy(*folders).parquet(commit.path("records"))

@@ -14,7 +14,7 @@ PIECES = [
     *(f"<{tag}>" for tag in TAGS * 2),
     *(f"</{tag}>" for tag in TAGS),
     *("<table><tr><td>", "<td title='a > b' nowrap>", "<td/>", "<br>", "</font>", "<!-- <table> -->"),
-    *("<script>'<table>'</script>", "Text", " \n", "&nbsp;A&amp;B ", "1 < 2 "),
+    *("<script>'<table>'</script>", "<td>x</TD>", "<th></th>", "Text", " \n", "&nbsp;A&amp;B ", "1 < 2 "),
 ]
 
 
