@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.session import fixed_partitions
+
 # Session setting for the most rows of ids or tickers that a job may broadcast.
 BROADCAST_ROWS_SETTING = "spark.filinglake.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
@@ -18,7 +20,7 @@ def fits_broadcast(narrow_rows: DataFrame) -> bool:
 
     They are counted, unless its files are so small that it has fewer bytes than the limit has rows.
     """
-    limit = int(narrow_rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    limit = _broadcast_limit(narrow_rows)
     size = narrow_rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(str(size)) <= limit or narrow_rows.count() <= limit
 
@@ -35,14 +37,18 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
 def fan_out(rows: DataFrame, recipients: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """Copy each row to every recipient of its key, such as every ticker of its company.
 
-    Few recipients are broadcast. Otherwise the key is salted by ``spread_by``, which also works in
-    streams, where adaptive execution cannot split a hot key.
+    The recipients are broadcast if they are few, in all and for each key. Otherwise the key is salted by
+    ``spread_by``, so that many tasks share the copying. Adaptive execution cannot do that: it does not run
+    in stateful streams, and it judges a key by the size of the join's input, not of its output.
     """
-    if fits_broadcast(recipients):
+    recipients = recipients.dropna(subset=on)
+    total, most = recipients.groupBy(*on).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    if total <= _broadcast_limit(recipients) and most <= SALTS:
         return rows.join(F.broadcast(recipients), list(on))
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
     replicated = recipients.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
-    return salted.join(replicated, [*on, "salt"]).drop("salt")
+    spread = salted.repartition(fixed_partitions(rows.sparkSession), *on, "salt")
+    return spread.join(replicated, [*on, "salt"]).drop("salt")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -57,3 +63,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a table lacks is null in its rows."""
     return reduce(lambda stacked, table: stacked.unionByName(table, allowMissingColumns=True), tables)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))

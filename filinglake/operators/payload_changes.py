@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from filinglake.operators.facts import unnest_all_records
 from filinglake.operators.joins import lookup
+from filinglake.operators.ranking import rank_values
 from filinglake.sources.fetches import succeeded
 
 PAIR = ("fetch_id", "cik", "previous_fetch_id")
@@ -21,21 +22,11 @@ def repeated_fetches(fetches: DataFrame) -> DataFrame:
 def link_fetches(fetches: DataFrame) -> DataFrame:
     """Each fetch but a company's first, with the ``previous_fetch_id``.
 
-    A company's fetches are ordered day by day, and the days among themselves, so that one company
-    with a large share of all fetches is still spread over many tasks.
+    One company can have a large share of all fetches, so they are ranked in slices, not by a window.
     """
-    dated = fetches.selectExpr("cik", "fetch_id", "fetched_at", "date(fetched_at) AS day")
-    day_before = (
-        dated.groupBy("cik", "day")
-        .agg(F.expr("max_by(fetch_id, struct(fetched_at, fetch_id)) AS closing_id"))
-        .selectExpr("cik", "day", "lag(closing_id) OVER (PARTITION BY cik ORDER BY day) AS day_before")
-    )
-    return (
-        dated.withColumn("same_day", F.expr("lag(fetch_id) OVER (PARTITION BY cik, day ORDER BY fetched_at, fetch_id)"))
-        .join(day_before, ["cik", "day"])
-        .selectExpr("fetch_id", "cik", "coalesce(same_day, day_before) AS previous_fetch_id")
-        .where("previous_fetch_id IS NOT NULL")
-    )
+    ranked = rank_values(fetches.selectExpr("cik", "struct(fetched_at, fetch_id) AS fetched"), ["cik"], "fetched")
+    previous = ranked.selectExpr("cik", "below + 1 AS below", "fetched.fetch_id AS previous_fetch_id")
+    return ranked.join(previous, ["cik", "below"]).select("fetched.fetch_id", "cik", "previous_fetch_id")
 
 
 def compare_payloads(payloads: DataFrame, pairs: DataFrame) -> DataFrame:

@@ -1,4 +1,5 @@
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -9,6 +10,15 @@ from tests.odd_archive import odd_tables
 
 pytest.register_assert_rewrite("tests.expected")
 
+# The tests plan many small queries and write many small files; these options suit that.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Xmn512m",
+    *(["-Djdk.lang.Process.launchMechanism=VFORK"] if sys.platform == "linux" else []),
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,10 +28,7 @@ def spark():
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "3g",
-        # The tests plan many small queries, which the quick compiler tier serves best.
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn512m"
-        ),
+        "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
     }
     session = build_session("local[4]", settings)
     session.sparkContext.setLogLevel("ERROR")
