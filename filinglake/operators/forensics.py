@@ -175,9 +175,10 @@ def rank_anomalies(statements: DataFrame) -> DataFrame:
             F.expr("sqrt(avg(pow(level_distance, 2))) AS peer_score"),
             F.expr("sqrt(avg(pow(shift_distance, 2))) AS history_score"),
             F.expr("max(struct(oddness, measure, level, level_q[1] AS peers, level - shift AS own)) AS top"),
+            F.lit("all").alias("queue"),
         )
     )
-    return lookup(scores, rank_values(scores, [], "anomaly_score"), "anomaly_score").selectExpr(
+    return lookup(scores, rank_values(scores, ["queue"], "anomaly_score"), "anomaly_score").selectExpr(
         "cik",
         "fiscal_year",
         "total - below - ties + 1 AS queue_rank",

@@ -16,12 +16,9 @@ MIN_NAME_LENGTH = 2
 
 
 def extract_tables(scanned: DataFrame) -> DataFrame:
-    """One row per table, with its ``table_pos``, its scanned fields and the ``anchors`` that point to it."""
+    """One row per table, with its ``table_pos`` and the fields that the scanner gave it."""
     carried = _except(scanned, "tables", "headings", "error")
-    tables = """inline(transform(tables, (t, i) -> struct(
-                    i AS table_pos, t.rows AS rows, t.lead AS lead, t.nested AS nested,
-                    filter(headings, h -> h.table_pos = i).text AS anchors)))"""
-    return scanned.selectExpr(*carried, tables)
+    return scanned.selectExpr(*carried, "posexplode(tables) AS (table_pos, t)").select(*carried, "table_pos", "t.*")
 
 
 def table_cells(scanned: DataFrame) -> DataFrame:

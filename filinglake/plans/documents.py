@@ -27,7 +27,7 @@ def document_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "size(rows) AS row_count",
         "size(flatten(rows)) AS cell_count",
         "nested AS nested_tables",
-        "get(anchors, 0) AS heading",
+        "heading",
     )
 
 

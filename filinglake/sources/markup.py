@@ -38,10 +38,16 @@ CELL_TAGS = frozenset("td th".split())
 HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6 p div".split())
 
 TABLE = pa.struct(
-    [("rows", pa.list_(pa.list_(pa.string()))), ("text", pa.string()), ("lead", pa.string()), ("nested", pa.int32())]
+    {
+        "rows": pa.list_(pa.list_(pa.string())),
+        "text": pa.string(),
+        "lead": pa.string(),
+        "heading": pa.string(),
+        "nested": pa.int32(),
+    }
 )
-HEADING = pa.struct([("text", pa.string()), ("table_pos", pa.int32())])
-OUTLINE = pa.schema([("tables", pa.list_(TABLE)), ("headings", pa.list_(HEADING)), ("error", pa.string())])
+HEADING = pa.struct({"text": pa.string(), "table_pos": pa.int32()})
+OUTLINE = pa.schema({"tables": pa.list_(TABLE), "headings": pa.list_(HEADING), "error": pa.string()})
 
 DOCUMENTS_PER_CHUNK = 128
 
@@ -49,11 +55,11 @@ DOCUMENTS_PER_CHUNK = 128
 def scan_documents(documents: DataFrame) -> DataFrame:
     """Replace the ``html`` column with each document's ``tables``, ``headings`` and ``error``.
 
-    ``tables`` are in start-tag order. Each has ``rows`` of cell texts, taken from any depth beneath it,
-    its whole ``text``, the ``lead`` text just before it and the number of tables ``nested`` in it.
     ``headings`` are the h1-h6, p and div elements that hold a single text, each with the ``table_pos``
-    of the first table beneath its parent. Both kinds of ``text`` are in lower case, for searching.
-    ``error`` says why a document has no outline.
+    of the first table beneath its parent. ``tables`` are in start-tag order. Each has ``rows`` of cell
+    texts, taken from any depth beneath it, its whole ``text``, the ``lead`` text just before it, the first
+    ``heading`` that points to it and the number of tables ``nested`` in it. Headings and a table's whole
+    text are in lower case, for searching. ``error`` says why a document has no outline.
     """
     carried = [field for field in documents.schema if field.name != "html"]
     return documents.mapInArrow(_scan_batches, StructType([*carried, *from_arrow_schema(OUTLINE)]))
@@ -150,6 +156,8 @@ class _Outline:
         headings = [
             (text, table) for _, text, parent, table in sorted(self.headings) if parent in self.nodes_with_tables
         ]
+        for text, table in headings:
+            self.tables[table].setdefault("heading", text)
         return {"tables": self.tables, "headings": headings}
 
     def _close_innermost(self):

@@ -37,7 +37,7 @@ def ingest_batch(store: Store, classified: DataFrame) -> None:
         for name in INGEST_SHELVES
     )
     with store.commit("batch") as commit:
-        _append_by_day(commit, batch.join(seen, "record_id", "left_anti"), "shelf")
+        _append_by_day(commit, batch.distinct().join(seen, "record_id", "left_anti"), "shelf")
 
 
 def record_arrivals(feed: DataFrame, late_after_days: int) -> DataFrame:
@@ -67,7 +67,7 @@ def count_arrivals(table: KeyedTable, arrivals: DataFrame) -> None:
         )
     )
     with table.upserting(counts) as commit:
-        _append_by_day(commit, arrivals)
+        _append_by_day(commit, arrivals.distinct())
 
 
 def filing_arrivals(feed: DataFrame, documents: DataFrame) -> DataFrame:
@@ -118,8 +118,7 @@ def _stored_on(store: Store, dataset: str, schema: str, days: list[date]) -> Dat
 
 
 def _append_by_day(commit: Commit, records: DataFrame, *folders: str) -> None:
-    """Write the distinct records in yearly folders, sorted by day. One shuffle serves both, and splits a busy day."""
+    """Write records in yearly folders and sorted by day, the layout that :func:`_stored_on` relies on."""
     folders = (*folders, "received_year")
-    order = (*folders, "received_day", "record_id")
-    dated = records.withColumn("received_year", F.year("received_day")).repartitionByRange(*order).distinct()
-    dated.sortWithinPartitions(*order).write.partitionBy(*folders).parquet(commit.path("records"))
+    dated = records.withColumn("received_year", F.year("received_day")).sortWithinPartitions(*folders, "received_day")
+    dated.write.partitionBy(*folders).parquet(commit.path("records"))
