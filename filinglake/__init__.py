@@ -2,5 +2,5 @@
 
 ``plans`` holds the runnable jobs; ``operators``, ``models`` and ``streaming`` the DataFrame
 transformations they are made of; ``functions`` the column expressions; ``sources`` and ``sinks``
-the readers and writers.
+the readers and writers; ``scaling`` the general joins and ranks underneath.
 """

@@ -10,7 +10,7 @@ from filinglake.functions.ratios import clip
 from filinglake.models.training import with_prior
 from filinglake.operators.feed import valid_records
 from filinglake.operators.filings import DUE_DAYS
-from filinglake.operators.joins import lookup
+from filinglake.scaling.joins import lookup
 
 HORIZON_DAYS = 365
 

@@ -36,7 +36,8 @@ def forecast_panel(statements: DataFrame) -> DataFrame:
 def train_forecast_model(panel: DataFrame) -> LinearRegressionModel:
     """Fit a linear model: earnings revert to the company's usual level, and faster when they are accruals."""
     examples = _with_features(panel.where(f"abs(next_roa) <= {PLAUSIBLE}")).selectExpr("features", "next_roa AS label")
-    return LinearRegression(solver="normal", weightCol="weight").fit(with_prior(examples, len(INPUTS), [0.0]))
+    learner = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
+    return learner.fit(with_prior(examples, len(INPUTS), [0.0]))
 
 
 def forecast_returns(panel: DataFrame, model: LinearRegressionModel) -> DataFrame:

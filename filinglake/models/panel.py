@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.ratios import clip
-from filinglake.operators.joins import lookup
 from filinglake.operators.statements import with_growth, with_ratios
+from filinglake.scaling.joins import lookup
 from filinglake.scratch import materialize
 
 MAX_YEARS = 1_000

@@ -1,15 +1,15 @@
 """Placing each company among all companies of a year, or those of its industry.
 
-A peer group can be the whole market, so ranks and quantiles come from :mod:`ranking`, not from windows.
+A peer group can be the whole market, so ranks and quantiles come from ``rank_values``, not from windows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.ratios import clip, ratio
-from filinglake.operators.joins import lookup
-from filinglake.operators.ranking import quantile, rank_values
 from filinglake.operators.statements import with_growth, with_ratios
+from filinglake.scaling.joins import lookup
+from filinglake.scaling.ranking import quantile, rank_values
 from filinglake.scratch import materialize
 
 FACTORS = ("return_on_assets", "leverage", "accruals", "asset_growth")

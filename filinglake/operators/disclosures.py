@@ -13,8 +13,8 @@ from filinglake.functions.names import starts_with_total
 from filinglake.functions.ratios import deviation_pct, exceeds_tolerance
 from filinglake.operators.facts import filter_annual_facts, pick_version
 from filinglake.operators.html_tables import extract_revenue_rows
-from filinglake.operators.joins import lookup
 from filinglake.operators.screening import company_key
+from filinglake.scaling.joins import lookup
 from filinglake.sources.fetches import DOCUMENT_KEY, current_fetches
 
 YEAR_COLUMN = re.compile(r"year_([0-9]+)")
@@ -38,9 +38,16 @@ def read_disclosures(report_tables: DataFrame) -> DataFrame:
     """The revenue rows of every report, as printed, with the ``scale`` that their table announces."""
     scaled = report_tables.withColumn("scale", printed_scale("array_join(flatten(rows), '|')"))
     return extract_revenue_rows(scaled).select(
-        *("filing_url", "kind", "row_pos", "year"),
+        "filing_url",
+        "kind",
+        "row_pos",
+        "year",
         *company_key(report_tables),
-        *("filing_date", "source_section", "name", "value", "scale"),
+        "filing_date",
+        "source_section",
+        "name",
+        "value",
+        "scale",
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.ratios import change_pct, ratio
 from filinglake.operators.feed import SPANS_YEAR, standard_records, valid_records
-from filinglake.operators.joins import lookup
-from filinglake.operators.ranking import rank_values, value_at
 from filinglake.operators.statements import with_growth, with_ratios
+from filinglake.scaling.joins import lookup
+from filinglake.scaling.ranking import rank_values, value_at
 from filinglake.scratch import materialize
 from filinglake.sources.dictionary import MetricDictionary
 
@@ -101,7 +101,13 @@ def find_scale_errors(feed: DataFrame, min_ratio: int, min_records: int) -> Data
         lookup(candidates, medians, SERIES)
         .where(f"2 * size >= {min_ratio} * middle_two")
         .selectExpr(
-            *("record_id", "cik", "accn", "tag", "unit", "end_date", "val"),
+            "record_id",
+            "cik",
+            "accn",
+            "tag",
+            "unit",
+            "end_date",
+            "val",
             "double(middle_two) / 2 AS typical",
             "2 * double(size) / double(middle_two) AS ratio",
         )

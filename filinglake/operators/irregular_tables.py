@@ -59,7 +59,16 @@ def choose_tables(reports: DataFrame, lines: DataFrame) -> DataFrame:
         .withColumn("choice", F.rank().over(best_first))
         .where("choice = 1")
         .select(
-            *("filing_url", "kind", "row_pos", "year", "cik", "filing_date", "name", "value", "scale", "layout"),
+            "filing_url",
+            "kind",
+            "row_pos",
+            "year",
+            "cik",
+            "filing_date",
+            "name",
+            "value",
+            "scale",
+            "layout",
             F.expr(f"CAST(value * scale AS {TOTAL}) AS revenue"),
             is_total_line("name").alias("is_total"),
         )
@@ -162,7 +171,13 @@ def _find_headers(tables: DataFrame) -> DataFrame:
         .withColumn("header", F.expr("rows[header_row]"))
         .withColumn("slot_years", _once(F.expr(slot_years)))
         .select(
-            *("fetch_id", "table_no", "kind", "titled", "rows", "header_row", "slot_years"),
+            "fetch_id",
+            "table_no",
+            "kind",
+            "titled",
+            "rows",
+            "header_row",
+            "slot_years",
             printed_scale("concat_ws('|', title, flatten(rows))").alias("scale"),
             F.expr(layout).alias("layout"),
         )

@@ -1,12 +1,14 @@
 """Deciding which companies were processed successfully, and why the others were not."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.identifiers import normalize_cik
-from filinglake.operators.joins import lookup
 from filinglake.operators.registry import resolve_tickers
 from filinglake.operators.screening import IS_ACCEPTED, IS_REJECTED, company_key
+from filinglake.scaling.joins import lookup, union_all
 
 FAILURE_CAUSES = ("unresolved", "missing_input", "bad_input", "no_facts")
 RECORD_COUNTS = ("financial_records", "filings_count")
@@ -54,6 +56,14 @@ def judge_companies(resolved: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def with_row_counts(companies: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Add, under each table's name, the number of rows that it has for the company."""
+    key = company_key(companies)
+    marks = union_all(rows.select(*key, F.lit(True).alias(name)) for name, rows in tables.items())
+    counts = marks.groupBy(*key).agg(*(F.count(name).alias(name) for name in tables))
+    return lookup(companies, counts, key, "left").select(*companies.columns, *tables).fillna(0, list(tables))
+
+
 def total_ledger(ledger: DataFrame) -> DataFrame:
     """One row with the numbers of entries, successes, failures by cause, and records."""
     return ledger.selectExpr(

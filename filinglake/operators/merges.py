@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filinglake.functions.dates import parse_date
 from filinglake.operators.facts import unnest_all_records
 from filinglake.operators.feed import valid_records
-from filinglake.operators.joins import prefilter, union_all
+from filinglake.scaling.joins import prefilter, union_all
 from filinglake.sources.fetches import succeeded
 
 FILING_KEY = ("cik", "accession_number")
@@ -67,7 +67,9 @@ def merge_filings(stored: DataFrame, filings: DataFrame, companies: DataFrame) -
         .where("relisted")
         .selectExpr(
             *FILING_KEY,
-            *("listing.form", "listing.filing_date", "listing.primary_document"),
+            "listing.form",
+            "listing.filing_date",
+            "listing.primary_document",
             "first_seen_at",
             "listing.fetched_at AS last_seen_at",
             "fetches",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.columns import TOTAL
 from filinglake.functions.names import loose_name_key
-from filinglake.operators.components import connected_components
+from filinglake.scaling.components import connected_components
 from filinglake.scratch import materialize
 
 # Regions and their other names, as loose name keys. Filers are domestic to the United States.

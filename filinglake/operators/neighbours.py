@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinglake.operators.joins import lookup
+from filinglake.scaling.joins import lookup
 from filinglake.scratch import materialize
 from filinglake.session import fixed_partitions
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.operators.facts import unnest_all_records
-from filinglake.operators.joins import lookup
-from filinglake.operators.ranking import rank_values
+from filinglake.scaling.joins import lookup
+from filinglake.scaling.ranking import rank_values
 from filinglake.sources.fetches import succeeded
 
 PAIR = ("fetch_id", "cik", "previous_fetch_id")

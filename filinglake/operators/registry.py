@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.identifiers import FACTS_URL, SUBMISSIONS_URL, export_prefix, normalize_cik, payload_address
-from filinglake.operators.components import connected_components, link_sharers
-from filinglake.operators.joins import lookup
+from filinglake.scaling.components import connected_components, link_sharers
+from filinglake.scaling.joins import lookup
 
 
 def unnest_registry(files: DataFrame) -> DataFrame:

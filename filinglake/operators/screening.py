@@ -28,6 +28,11 @@ def accepted(screened: DataFrame) -> DataFrame:
     return screened.where(IS_ACCEPTED).drop("outcome")
 
 
+def drop_ignored(screened: DataFrame, position: str) -> DataFrame:
+    """Drop the ignored entries, except the first of each list, which shows that its payload was there."""
+    return screened.where(f"outcome != 'ignored' OR coalesce({position}, 0) = 0")
+
+
 def rejected_filings(screened: DataFrame, fetches: DataFrame) -> DataFrame:
     """The quarantine rows for filing lists: failed downloads, unreadable payloads and bad entries."""
     flaws = screened.where(IS_REJECTED).selectExpr("cik", "string(NULL) AS tag", "source_pos AS pos", "outcome")

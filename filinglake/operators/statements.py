@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from filinglake.functions.columns import TOTAL
 from filinglake.functions.ratios import ratio
 from filinglake.operators.feed import IN_DOLLARS, IS_BALANCE_OR_YEAR, PRECEDENCE, standard_records, valid_records
-from filinglake.operators.joins import lookup
+from filinglake.scaling.joins import lookup
 from filinglake.sources.dictionary import STANDARD_METRICS, MetricDictionary
 
 # Each ratio's numerator and denominator.
@@ -110,7 +110,11 @@ def build_report_features(feed: DataFrame, dictionary: MetricDictionary) -> Data
         best, ["cik", "accn"], ["assets", "liabilities", "net_income", "ocf"], "fiscal_year", "filed"
     )
     return lookup(reports, _amendments_before(feed), ["cik", "filed"]).select(
-        *("cik", "accn", "fiscal_year", "filed", "period_end"),
+        "cik",
+        "accn",
+        "fiscal_year",
+        "filed",
+        "period_end",
         F.expr("datediff(filed, period_end) AS delay_days"),
         F.expr("ln(double(assets)) AS log_assets"),
         *(ratio(*RATIOS[name]).alias(name) for name in ("return_on_assets", "leverage", "accruals")),

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from filinglake.defaults import AS_OF, YEARS_BACK
 from filinglake.operators.ledger import RECORD_COUNTS, count_records, judge_companies, resolve_entries, total_ledger
-from filinglake.operators.ranking import even_ranges
 from filinglake.operators.screening import rejected_facts, rejected_filings
 from filinglake.plans.companies import CompanyRun
 from filinglake.plans.extraction import Extraction
+from filinglake.scaling.ranking import even_ranges
 from filinglake.scratch import materialize
 from filinglake.sinks.csv import audit_company_tables, export_company_tables, write_csv
 from filinglake.sinks.store import Commit, Store, publish
@@ -55,11 +55,11 @@ def batch_resume(
 ) -> DataFrame:
     """Run the batch in durable waves, stopping and restarting until a run finds nothing left to do.
 
-    Given the ``output_dir`` of an interrupted batch, it carries on from there. Returns the stored ledger,
-    with the ``run_no`` that recorded each entry.
+    Given the ``output_dir`` and look-back period of an interrupted batch, it carries on from there. Returns
+    the stored ledger, with the ``run_no`` that recorded each entry.
     """
     archive = Archive(spark, data_dir)
-    store = Store.for_job(spark, output_dir, "batch_resume")
+    store = Store.for_job(spark, output_dir, f"batch_resume/{as_of}_{years_back}y")
     while resume_batch(archive, store, as_of, years_back, waves, waves_per_run):
         pass
     return store.appended("ledger", STORED_LEDGER)

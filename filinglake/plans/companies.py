@@ -12,7 +12,7 @@ from filinglake.operators.facts import order_facts
 from filinglake.operators.filings import order_filings
 from filinglake.operators.findings import STANDARD_RULES, QualityRules, build_quality_report
 from filinglake.operators.ledger import count_records, judge_companies
-from filinglake.operators.screening import accepted, company_key
+from filinglake.operators.screening import accepted, company_key, drop_ignored
 from filinglake.plans.extraction import Extraction
 from filinglake.scratch import materialize
 from filinglake.sources.archive import Archive
@@ -62,11 +62,11 @@ class CompanyRun:
 
     @cached_property
     def _screened_filings(self) -> DataFrame:
-        return materialize(self._extraction.screened_filings())
+        return materialize(drop_ignored(self._extraction.screened_filings(), "source_pos"))
 
     @cached_property
     def _screened_facts(self) -> DataFrame:
-        return materialize(self._extraction.screened_facts())
+        return materialize(drop_ignored(self._extraction.screened_facts(), "record_pos"))
 
     @cached_property
     def _years(self) -> DataFrame:

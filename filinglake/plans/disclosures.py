@@ -1,5 +1,6 @@
 """Jobs on the segment and geographic revenue that annual reports disclose."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ def revenue_disclosures(
     spark: SparkSession,
     data_dir: str,
     *,
+    ciks: Sequence[int] | None = None,
     as_of: date = AS_OF,
     years_back: int = YEARS_BACK,
     output_dir: str | None = None,
@@ -45,8 +47,9 @@ def revenue_disclosures(
     """Extract segment and geographic revenue, as printed, from every company's recent annual reports.
 
     Writes ``revenue/kind=segment``, ``revenue/kind=geographic`` and ``missing_reports``.
+    ``ciks`` limits the job to some companies.
     """
-    tables = Extraction(Archive(spark, data_dir), as_of, years_back).report_tables()
+    tables = Extraction(Archive(spark, data_dir).only(ciks), as_of, years_back).report_tables()
     with publish(spark, output_dir, "revenue_disclosures") as output, cached(tables):
         output.write("missing_reports", find_missing_reports(tables))
         return output.write("revenue", read_disclosures(tables).drop("scale"), partition_by=["kind"])
@@ -102,6 +105,7 @@ def revenue_reconciliation(
     spark: SparkSession,
     data_dir: str,
     *,
+    ciks: Sequence[int] | None = None,
     as_of: date = AS_OF,
     years_back: int = YEARS_BACK,
     tolerance_pct: float = REVENUE_TOLERANCE_PCT,
@@ -110,8 +114,9 @@ def revenue_reconciliation(
     """Check that each report's segment and geographic lines add up to the company's reported revenue.
 
     The lines are summed as printed, total rows included and unscaled. Writes ``findings``.
+    ``ciks`` limits the job to some companies.
     """
-    extraction = Extraction(Archive(spark, data_dir), as_of, years_back)
+    extraction = Extraction(Archive(spark, data_dir).only(ciks), as_of, years_back)
     totals = sum_disclosures(extraction.disclosures()).drop("scale")
     with publish(spark, output_dir, "revenue_reconciliation") as output:
         return output.write("findings", check_disclosed_revenue(totals, extraction.facts(["revenue"]), tolerance_pct))

@@ -18,7 +18,7 @@ from filinglake.operators.facts import (
     select_unit,
 )
 from filinglake.operators.filings import top_rows
-from filinglake.operators.screening import accepted, rejected_facts
+from filinglake.operators.screening import accepted, drop_ignored, rejected_facts
 from filinglake.plans.extraction import Extraction
 from filinglake.scratch import cached
 from filinglake.sinks.store import publish
@@ -30,8 +30,17 @@ RECORD = ("cik", "metric_name", "record_pos")
 PERIOD = ("fiscal_year", "fiscal_period", "filed_date", "end_date")
 FACT_COLUMNS = (
     *RECORD,
-    *("seq", "metric", "value", "unit", "fiscal_year", "fiscal_period"),
-    *("form", "filed_date", "end_date", "frame", "accession_number"),
+    "seq",
+    "metric",
+    "value",
+    "unit",
+    "fiscal_year",
+    "fiscal_period",
+    "form",
+    "filed_date",
+    "end_date",
+    "frame",
+    "accession_number",
 )
 
 
@@ -39,6 +48,7 @@ def financial_facts(
     spark: SparkSession,
     data_dir: str,
     *,
+    ciks: Sequence[int] | None = None,
     as_of: date = AS_OF,
     years_back: int = YEARS_BACK,
     dictionary: MetricDictionary | None = None,
@@ -48,10 +58,11 @@ def financial_facts(
 
     Uses the preferred tags of ``dictionary``, by default the archive's. Writes ``facts``, and ``quarantine``
     for the payloads and records that could not be used.
+    ``ciks`` limits the job to some companies.
     """
-    archive = Archive(spark, data_dir)
+    archive = Archive(spark, data_dir).only(ciks)
     tags = (dictionary or archive.dictionary).preferred()
-    screened = Extraction(archive, as_of, years_back).screened_facts(tags).where("outcome != 'ignored'")
+    screened = drop_ignored(Extraction(archive, as_of, years_back).screened_facts(tags), "record_pos")
     with publish(spark, output_dir, "financial_facts") as output, cached(screened):
         output.write("quarantine", rejected_facts(screened, archive.table("company_facts")))
         return output.write("facts", order_facts(accepted(screened)).select(*FACT_COLUMNS))

@@ -1,5 +1,6 @@
 """Jobs on the companies' filing lists."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from filinglake.operators.filings import (
     summarize_filing_delays,
     top_rows,
 )
-from filinglake.operators.screening import accepted, rejected_filings
+from filinglake.operators.screening import accepted, drop_ignored, rejected_filings
 from filinglake.plans.extraction import Extraction
 from filinglake.scratch import cached
 from filinglake.sinks.store import publish
@@ -26,6 +27,7 @@ def filing_index(
     spark: SparkSession,
     data_dir: str,
     *,
+    ciks: Sequence[int] | None = None,
     as_of: date = AS_OF,
     years_back: int = YEARS_BACK,
     output_dir: str | None = None,
@@ -33,19 +35,14 @@ def filing_index(
     """Index every company's recent annual and quarterly reports, newest first, with document links.
 
     Writes ``filings``, and ``quarantine`` for the payloads and entries that could not be used.
+    ``ciks`` limits the job to some companies.
     """
-    archive = Archive(spark, data_dir)
-    screened = (
-        Extraction(archive, as_of, years_back)
-        .screened_filings()
-        .where("outcome != 'ignored'")
-        .drop("report_date")
-    )
+    archive = Archive(spark, data_dir).only(ciks)
+    screened = drop_ignored(Extraction(archive, as_of, years_back).screened_filings(), "source_pos")
     with publish(spark, output_dir, "filing_index") as output, cached(screened):
         output.write("quarantine", rejected_filings(screened, archive.table("submissions")))
-        return output.write(
-            "filings", order_filings(accepted(screened)).select("cik", "source_pos", "seq", *FILING_COLUMNS)
-        )
+        filings = order_filings(accepted(screened))
+        return output.write("filings", filings.select("cik", "source_pos", "seq", *FILING_COLUMNS))
 
 
 def listed_filings(

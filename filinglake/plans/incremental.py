@@ -18,9 +18,9 @@ from filinglake.operators.feed import invalid_records, standard_records
 from filinglake.operators.filings import screen_filings
 from filinglake.operators.findings import build_quality_report
 from filinglake.operators.payload_changes import compare_payloads, count_changes, link_fetches, repeated_fetches
-from filinglake.operators.ranking import even_ranges
 from filinglake.operators.screening import accepted
 from filinglake.plans.extraction import Extraction
+from filinglake.scaling.ranking import even_ranges
 from filinglake.scratch import cached, materialize
 from filinglake.sinks.store import KeyedTable, Store, publish
 from filinglake.sources.archive import Archive

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from filinglake import files
 from filinglake.operators.disclosures import unpivot_revenue_years
-from filinglake.operators.joins import union_all
 from filinglake.operators.registry import unnest_registry
+from filinglake.scaling.joins import union_all
 from filinglake.scratch import cached, empty
 from filinglake.session import session_settings
 from filinglake.sinks.csv import read_csv

@@ -1,5 +1,6 @@
 """Jobs that check the extracted facts for consistency."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,7 @@ def quality_report(
     spark: SparkSession,
     data_dir: str,
     *,
+    ciks: Sequence[int] | None = None,
     as_of: date = AS_OF,
     years_back: int = YEARS_BACK,
     balance_tolerance_pct: float = BALANCE_TOLERANCE_PCT,
@@ -44,9 +46,10 @@ def quality_report(
     """Go from raw facts payloads to each company's ordered report of checks, warnings and errors.
 
     ``cash_rule`` may also be ``cash_after_capex``. Writes ``facts``, ``annual_cash`` and ``findings``.
+    ``ciks`` limits the job to some companies.
     """
     rules = QualityRules(balance_tolerance_pct, cash_tolerance_pct, cash_rule)
-    extraction = Extraction(Archive(spark, data_dir), as_of, years_back)
+    extraction = Extraction(Archive(spark, data_dir).only(ciks), as_of, years_back)
     with publish(spark, output_dir, "quality_report") as output:
         facts = output.write("facts", order_facts(extraction.facts()).select(*FACT_COLUMNS))
         with cached(company_years(facts)) as years:

@@ -11,9 +11,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake.defaults import AS_OF, TABLE_KEYWORDS, YEARS_BACK
+from filinglake.defaults import AS_OF, YEARS_BACK
 from filinglake.operators.disclosures import (
-    YEAR_COLUMN,
     check_disclosed_revenue,
     disclosed_years,
     find_missing_reports,
@@ -23,12 +22,13 @@ from filinglake.operators.disclosures import (
 )
 from filinglake.operators.filings import order_filings
 from filinglake.operators.findings import STANDARD_RULES, QualityRules, count_findings
-from filinglake.operators.joins import fan_out, lookup, union_all
+from filinglake.operators.ledger import with_row_counts
 from filinglake.operators.registry import resolve_tickers, unresolved_tickers
 from filinglake.plans.companies import CompanyRun
 from filinglake.plans.extraction import Extraction
+from filinglake.scaling.joins import fan_out, lookup
 from filinglake.scratch import cached, materialize
-from filinglake.sinks.csv import export_company_tables, export_per_company
+from filinglake.sinks.csv import export_company_tables, export_revenue_tables
 from filinglake.sinks.store import publish
 from filinglake.sources.archive import Archive
 
@@ -45,8 +45,7 @@ def ticker_filing_index(
     output_dir: str | None = None,
 ) -> DataFrame:
     """List the recent annual and quarterly reports for each requested ticker and look-back period."""
-    archive = Archive(spark, data_dir)
-    requests = resolve_requests(archive, tickers, years_back)
+    archive, requests = _resolve_requests(Archive(spark, data_dir), tickers, years_back)
     with publish(spark, output_dir, "ticker_filing_index") as output:
         output.write("unknown_tickers", unresolved_tickers(requests))
     filings = order_filings(Extraction.of_companies(archive, requests, as_of).filings())
@@ -77,9 +76,13 @@ def company_report(
             output.write("unknown_tickers", unresolved_tickers(run.resolved))
             export_company_tables(run.tables, run.successes, output.folder)
     return lookup(run.ledger, count_findings(run.tables["quality_report"]), REPORT_KEY, "left").selectExpr(
-        *("ticker", "years_back", "cik", "company_name"),
+        "ticker",
+        "years_back",
+        "cik",
+        "company_name",
         "IF(cik IS NULL, 'unresolved', status) AS status",
-        *("filings_count", "financial_records"),
+        "filings_count",
+        "financial_records",
         *(f"IF(status = 'success', coalesce({name}, 0), NULL) AS {name}" for name in ("checks", "warnings", "errors")),
     )
 
@@ -98,8 +101,7 @@ def company_disclosure_report(
     Writes ``segment`` and ``geographic`` CSV with a column per year below ``years_back=N/company=TICKER_CIK``,
     and the ``findings`` and ``missing_reports`` of all companies.
     """
-    archive = Archive(spark, data_dir)
-    requests = resolve_requests(archive, tickers, years_back)
+    archive, requests = _resolve_requests(Archive(spark, data_dir), tickers, years_back)
     served = requests.where("cik IS NOT NULL").select("ticker", "years_back", "cik")
     extraction = Extraction.of_companies(archive, requests, as_of)
     with publish(spark, output_dir, "company_disclosure_report") as output:
@@ -107,14 +109,10 @@ def company_disclosure_report(
         with cached(extraction.report_tables()) as tables:
             missing = output.write("missing_reports", find_missing_reports(tables))
             lines = materialize(read_disclosures(tables))
-        findings = output.write(
-            "findings", check_disclosed_revenue(sum_disclosures(lines), extraction.facts(["revenue"]))
-        )
+        revenue = extraction.facts(["revenue"])
+        findings = output.write("findings", check_disclosed_revenue(sum_disclosures(lines), revenue))
         wide = materialize(pivot_revenue_years(lines, disclosed_years(lines)))
-        columns = ["name", *filter(YEAR_COLUMN.fullmatch, wide.columns), "filing_date", "filing_url", "source_section"]
-        for kind in TABLE_KEYWORDS:
-            rows = wide.where(F.col("kind") == kind)
-            export_per_company(rows, served, output.path(kind), columns, ["filing_date", "filing_url", "row_pos"])
+        export_revenue_tables(wide, served, output.folder)
     counted = {
         "segment_records": wide.where("kind = 'segment'"),
         "geographic_records": wide.where("kind = 'geographic'"),
@@ -122,9 +120,7 @@ def company_disclosure_report(
         "checks": findings.where("status = 'passed'"),
         "warnings": findings.where("status = 'failed'"),
     }
-    marks = union_all(rows.select(*REPORT_KEY, F.lit(True).alias(name)) for name, rows in counted.items())
-    counts = marks.groupBy(*REPORT_KEY).agg(*(F.count(name).alias(name) for name in counted))
-    return lookup(served, counts, REPORT_KEY, "left").select(*served.columns, *counted).fillna(0, list(counted))
+    return with_row_counts(served, counted)
 
 
 def process_tickers(
@@ -135,17 +131,21 @@ def process_tickers(
     rules: QualityRules = STANDARD_RULES,
 ) -> CompanyRun:
     """The tickers' filings, facts, quality report and cash flows as DataFrames, for interactive use."""
-    return CompanyRun(archive, resolve_requests(archive, tickers, years_back), as_of, rules=rules)
+    archive, requests = _resolve_requests(archive, tickers, years_back)
+    return CompanyRun(archive, requests, as_of, rules=rules)
 
 
-def resolve_requests(archive: Archive, tickers: Sequence[str] | None, years_back: int = YEARS_BACK) -> DataFrame:
-    """The distinct pairs of ``ticker`` and ``years_back`` to serve, with their number of ``requests`` and company."""
+def _resolve_requests(archive: Archive, tickers: Sequence[str] | None, years_back: int) -> tuple[Archive, DataFrame]:
+    """The archive to read, and the distinct pairs of ``ticker`` and ``years_back`` with their company.
+
+    A list of tickers names a bounded number of companies, so their ids are pushed into the archive's scans.
+    """
     if tickers is None:
-        requests = archive.table("report_requests").where("ticker IS NOT NULL").fillna({"years_back": years_back})
+        asked = archive.table("report_requests").where("ticker IS NOT NULL").fillna({"years_back": years_back})
     else:
-        listed = [tickers] if isinstance(tickers, str) else tickers
-        requests = archive.spark.createDataFrame(
-            [(ticker, years_back) for ticker in listed], "ticker string, years_back int"
-        )
-    distinct = requests.groupBy("ticker", "years_back").agg(F.count("*").alias("requests"))
-    return materialize(resolve_tickers(distinct, archive.table("company_tickers")))
+        pairs = [(ticker, years_back) for ticker in ([tickers] if isinstance(tickers, str) else tickers)]
+        asked = archive.spark.createDataFrame(pairs, "ticker string, years_back int")
+    distinct = asked.groupBy("ticker", "years_back").agg(F.count("*").alias("requests"))
+    requests = materialize(resolve_tickers(distinct, archive.table("company_tickers")))
+    ciks = None if tickers is None else [row.cik for row in requests.select("cik").dropna().collect()]
+    return archive.only(ciks), requests

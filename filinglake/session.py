@@ -13,7 +13,8 @@ RECOMMENDED_SETTINGS = {
     # One row can be a document of several megabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Both cost seconds while plans are built and change no result.
+    # These save seconds while plans are built and compiled, and change no result.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.icu.caseMappings.enabled": "false",
 }

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake import files
+from filinglake.defaults import TABLE_KEYWORDS
 from filinglake.functions.identifiers import export_prefix, normalize_cik
-from filinglake.operators.joins import fan_out, union_all
 from filinglake.operators.screening import company_key
+from filinglake.scaling.joins import fan_out, union_all
 from filinglake.session import fixed_partitions
 
 DIALECT = {"header": "true", "escape": '"'}
@@ -88,6 +89,15 @@ def export_company_tables(tables: Mapping[str, DataFrame], recipients: DataFrame
         export_per_company(rows, recipients, f"{folder}/{dataset}", list(EXPORT_COLUMNS[dataset]))
 
 
+def export_revenue_tables(wide: DataFrame, recipients: DataFrame, folder: str) -> None:
+    """Export revenue lines with a column per year to the subfolders ``segment`` and ``geographic``."""
+    years = [name for name in wide.columns if name.startswith("year_")]
+    columns = ["name", *years, "filing_date", "filing_url", "source_section"]
+    for kind in TABLE_KEYWORDS:
+        lines = wide.where(F.col("kind") == kind)
+        export_per_company(lines, recipients, f"{folder}/{kind}", columns, ["filing_date", "filing_url", "row_pos"])
+
+
 def audit_company_tables(recipients: DataFrame, folder: str) -> DataFrame:
     """Read the exports back: per ticker and dataset, the ``row_count`` and the facts' ``value_sum``."""
     spark = recipients.sparkSession

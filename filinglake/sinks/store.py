@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filinglake import files
-from filinglake.operators.joins import union_all
+from filinglake.scaling.joins import union_all
 from filinglake.scratch import empty, new_folder
 
 log = logging.getLogger(__name__)

@@ -1,10 +1,12 @@
 """The raw tables: everything that was downloaded or delivered, exactly as it came."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filinglake.sources.dictionary import MetricDictionary
 
@@ -42,6 +44,10 @@ class Archive:
         """The archive with a condition on ``cik`` pushed into the scan of every table that has that column."""
         return replace(self, company_filter=company_filter)
 
+    def only(self, ciks: Sequence[int | str] | None) -> Self:
+        """The archive narrowed to some company ids, padded or not; all of it if ``ciks`` is None."""
+        return self if ciks is None else self.narrowed(F.col("cik").isin([int(cik) for cik in ciks]))
+
     def table(self, name: str) -> DataFrame:
         """One of the tables in :data:`SCHEMAS`, read with its declared schema."""
         table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.operators.joins import fits_broadcast
+from filinglake.scaling.joins import fits_broadcast
 
 COMPANY_KEY = ("cik",)
 DOCUMENT_KEY = ("cik", "accession_folder", "document_name")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from filinglake.functions.dates import utc_date
 from filinglake.functions.identifiers import accession_folder
 from filinglake.operators.feed import valid_records
-from filinglake.operators.joins import prefilter, union_all
+from filinglake.scaling.joins import prefilter, union_all
 from filinglake.sinks.store import Commit, KeyedTable, Store
 from filinglake.sources.fetches import succeeded
 

@@ -13,9 +13,9 @@ from filinglake.operators.checks import BALANCE_METRICS, judge_balance
 from filinglake.operators.feed import standard_records
 from filinglake.operators.filings import screen_filings
 from filinglake.operators.html_tables import extract_revenue_rows, locate_tables
-from filinglake.operators.joins import fan_out, union_all
 from filinglake.operators.registry import resolve_tickers
 from filinglake.operators.screening import accepted
+from filinglake.scaling.joins import fan_out, union_all
 from filinglake.sources.dictionary import MetricDictionary
 from filinglake.sources.fetches import DOCUMENT_KEY, succeeded
 from filinglake.sources.markup import scan_documents

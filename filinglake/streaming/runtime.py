@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from filinglake import files
-from filinglake.operators.ranking import even_ranges
+from filinglake.scaling.ranking import even_ranges
 from filinglake.session import fixed_partitions, session_settings
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import SCHEMAS, Archive

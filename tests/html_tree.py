@@ -41,8 +41,8 @@ class Document(HTMLParser):
         self.root = self.current = Element("")
         self.in_text = False
         self.feed(html)
-        # What is left unread is either the last text or a tag that was cut off.
-        if not re.match("</?[a-zA-Z]", self.rawdata):
+        # What is left unread is either the last text or a tag or comment that was cut off.
+        if not re.match("</?[a-zA-Z]|<!--", self.rawdata):
             self.close()
         self.tables = self.root.beneath("table")
 

@@ -2,10 +2,18 @@
 
 import pytest
 
-from filinglake.operators.disclosures import pivot_revenue_years, unpivot_revenue_years
+from filinglake.operators.disclosures import (
+    check_disclosed_revenue,
+    pivot_revenue_years,
+    sum_disclosures,
+    unpivot_revenue_years,
+)
 from filinglake.plans import disclosures as jobs
 from filinglake.plans.documents import revenue_table_locations
+from filinglake.plans.extraction import Extraction
+from filinglake.scratch import materialize
 from filinglake.sinks.store import Store
+from filinglake.sources.archive import Archive
 from tests.archives import document, facts_body, fetch, figure, filing, filing_list, tuples
 
 
@@ -138,6 +146,21 @@ def test_recovered_lines_mostly_add_up_to_their_printed_totals(spark, sample_dir
     assert share > 0.8
 
 
+def test_recovered_tables_reconcile_with_reported_revenue(spark, sample_dir):
+    def passing(checked):
+        return set(tuples(checked.where("status = 'passed'"), "filing_url", "kind", "year"))
+
+    lines = materialize(jobs.irregular_table_revenue(spark, sample_dir))
+    revenue = Extraction(Archive(spark, sample_dir)).facts(["revenue"])
+    by_parts, by_total = (
+        passing(check_disclosed_revenue(sum_disclosures(lines.where(which), apply_scale=True), revenue, pick="latest"))
+        for which in ("NOT is_total", "is_total")
+    )
+    # A report whose own printed total is off cannot reconcile however well it is read.
+    assert len(by_parts & by_total) > 0.7 * len(by_total)
+    assert len(by_parts) > 2 * len(by_parts & passing(jobs.scaled_revenue_reconciliation(spark, sample_dir)))
+
+
 def test_names_are_followed_through_renamings(spark, reports):
     def regions(*rows):
         return section("Geographic Information", *rows)

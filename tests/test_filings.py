@@ -18,6 +18,7 @@ LISTED = filing_list(
 
 def test_index_keeps_recent_periodic_forms_newest_first(spark, archive):
     folder = archive(submissions=[fetch(1, LISTED)])
+    assert filing_index(spark, folder, ciks=[2]).isEmpty()
     assert tuples(filing_index(spark, folder), "seq", "source_pos", "form") == [(1, 1, "10-K"), (2, 0, "10-Q/A")]
     assert tuples(filing_index(spark, folder, as_of=date(2024, 6, 1), years_back=1), "form") == [("10-K",)]
 
