@@ -15,6 +15,11 @@ def column(expression: Expression) -> Column:
     return F.expr(expression) if isinstance(expression, str) else expression
 
 
+def evaluate_once(costly: Column) -> Column:
+    """The same value, as a generator. The optimizer would copy a plain expression into every later filter on it."""
+    return F.explode(F.array(costly))
+
+
 def sql_text(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,20 +1,16 @@
-"""A forgiving second reader for revenue tables, for reports that the standard rules misread.
+"""A forgiving second reading of revenue tables, for reports that the standard rules misread.
 
-It reads a table the way a browser shows it: a new cell ends the one before, ``colspan`` counts, a
-table used only as a frame is looked through, and footnote marks are not digits. It also accepts year
-labels like ``FY2023``, reworded titles, and tables typed in plain text. Without nesting to track, it
-needs no Python; it is regular expressions and array functions within each document's row.
+It starts from tables as a browser shows them, and accepts reworded titles, year labels like ``FY2023``,
+labels that span several cells, currency signs in cells of their own, and footnote marks.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.amounts import parse_money, printed_scale
-from filinglake.functions.columns import TOTAL
+from filinglake.functions.columns import TOTAL, evaluate_once
 from filinglake.functions.names import is_total_line, name_key
-from filinglake.sources.markup import ATTRIBUTES
+from filinglake.sources.loose_markup import YEAR_LABEL, split_tables, table_grid, table_text
 
 # Wording that gives a table's kind, and wording that shows it breaks down something other than revenue.
 KIND_WORDING = {
@@ -23,23 +19,15 @@ KIND_WORDING = {
 }
 OTHER_MEASURES = r"(?i)\b(assets|goodwill|staff|employees|depreciation|expenditures)\b"
 
-YEAR_LABEL = r"(?i:(?:FY|fiscal(?: year)?|(?:years? ended )?[a-z]{3,9}\.? [0-9]{1,2},) ?)?((?:19|20)[0-9]{2})"
-MAX_COLSPAN = 1000
-
-TAG = rf"</?[a-zA-Z!]{ATTRIBUTES}>?"
-BLOCK_TAG = rf"(?i)</?(?:h[1-6]|p|div|tr|li)\b{ATTRIBUTES}>"
-NOT_CONTENT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|sup)\b.*?</\1\s*>"
-FRAME_TABLE = rf"(?i)<table\b{ATTRIBUTES}>(?:\s*+<(?:tbody|tr|td)\b{ATTRIBUTES}>)++\s*+(?=<table\b)"
-
-# Rewrites that turn plain text into markup: a line of years opens a table, a blank line before
-# prose ends it, every line is a row, and wide gaps separate its cells.
-TEXT_TO_MARKUP = (
-    (rf"{TAG}|\r", ""),
-    (rf"(?m)^\h*+(?={YEAR_LABEL}(?:\h++{YEAR_LABEL})*+\h*+$)", "<table><tr><td><td>"),
-    (r"\n\h*+\n(?!.*\S(?:\h{2,}+|\t)[-$(0-9])", "</table><p>"),
-    (r"\n\h*+", "<tr><td>"),
-    (r"\h{2,}+|\t", "<td>"),
-)
+# The irregularities that ``layout`` reports, each with the condition that shows it.
+LAYOUTS = {
+    "plain_text": "plain_text",
+    "spanned_header": "size(array_compact(slot_years)) > size(array_compact(labels))",
+    "labelled_years": "array_contains(zip_with(header, labels, (text, year) -> text != string(year)), true)",
+    "currency_cells": "array_contains(flatten(rows), '$')",
+    "unclosed_cells": "NOT plain_text AND markup NOT RLIKE '(?i)</t[dh]'",
+}
+TABLE_COLUMNS = ("fetch_id", "table_no", "kind", "titled", "scale", "layout")
 
 
 def read_irregular_tables(documents: DataFrame) -> DataFrame:
@@ -48,7 +36,7 @@ def read_irregular_tables(documents: DataFrame) -> DataFrame:
     Each has its ``kind``, ``row_pos``, ``year``, ``name``, printed ``value`` and ``scale``. ``titled`` says
     that the kind came from the table's title, and ``layout`` names what was irregular about it.
     """
-    return _read_lines(_find_headers(_candidate_tables(documents)))
+    return _read_lines(_find_headers(_keep_breakdowns(split_tables(documents))))
 
 
 def choose_tables(reports: DataFrame, lines: DataFrame) -> DataFrame:
@@ -108,79 +96,42 @@ def keep_misread_tables(chosen: DataFrame, disclosures: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_tables(documents: DataFrame) -> DataFrame:
-    """The markup of each table whose title or own text gives it a kind."""
-    content = documents.select("fetch_id", _once(F.regexp_replace("html", NOT_CONTENT, "")).alias("content"))
-    typed_out = reduce(lambda text, rule: F.regexp_replace(text, *rule), TEXT_TO_MARKUP, F.col("content"))
-    markup = F.when(F.col("plain_text"), typed_out).otherwise(F.regexp_replace("content", FRAME_TABLE, ""))
-    pieces = F.transform(F.split(markup, r"(?i)<table\b"), lambda piece: F.split(piece, r"(?i)</table\s*>"))
-    tables = (
-        content.withColumn("plain_text", ~F.col("content").rlike(r"(?i)<t[dh]\b"))
-        .select("fetch_id", "plain_text", _once(pieces).alias("pieces"))
-        .selectExpr(
-            "fetch_id",
-            "plain_text",
-            """inline(transform(slice(pieces, 2, size(pieces)), (piece, i) -> struct(
-                   i AS table_no, element_at(pieces[i], -1) AS lead, '<table' || piece[0] AS markup)))""",
-        )
-    )
-    # The title is the last block before the table that is not a sentence.
-    blocks = F.filter(F.split("lead", BLOCK_TAG), lambda block: (block != "") & ~block.endswith("."))
-    titles = F.filter(F.transform(blocks, _visible_text), lambda text: (text != "") & ~text.endswith("."))
-    own_text = _visible_text(F.regexp_replace("markup", r"(?i)<t[dh]\b", " <td"))
+def _keep_breakdowns(tables: DataFrame) -> DataFrame:
+    """The tables to which their title, or else their own text, gives a ``kind``."""
+    wording = F.when(F.col("titled"), F.col("title")).otherwise(table_text("markup"))
     return (
-        tables.withColumn("title", _once(F.coalesce(F.try_element_at(titles, F.lit(-1)), F.lit(""))))
-        .where(~F.col("title").rlike(OTHER_MEASURES))
-        .withColumn("titled", _once(_kind_of("title").isNotNull()))
-        .withColumn("wording", _once(F.when(F.col("titled"), F.col("title")).otherwise(own_text)))
-        .select("fetch_id", "table_no", _kind_of("wording").alias("kind"), "titled", "plain_text", "title", "markup")
+        tables.where(~F.col("title").rlike(OTHER_MEASURES))
+        .withColumn("titled", _kind_of("title").isNotNull())
+        .withColumn("wording", evaluate_once(wording))
+        .withColumn("kind", _kind_of("wording"))
         .where("kind IS NOT NULL")
     )
 
 
-def _find_headers(tables: DataFrame) -> DataFrame:
-    """Lay each table out as ``rows`` of column slots and find the first row that labels years."""
+def _kind_of(wording: str) -> Column:
+    return F.coalesce(*(F.when(F.col(wording).rlike(pattern), kind) for kind, pattern in KIND_WORDING.items()))
 
-    def slots(cell: Column) -> Column:
-        span = F.regexp_extract(cell, r"""(?i)\A[^<]*?\bcolspan\s*=\s*["']?([0-9]{1,9})""", 1)
-        covered = F.least(F.concat(F.lit("0"), span).cast("int"), F.lit(MAX_COLSPAN)) - 1
-        text = _visible_text(F.concat(F.lit("<td"), cell))
-        return F.concat(F.array(text), F.array_repeat(F.lit(None).cast("string"), covered))
 
-    def year(text: Column, slot: Column) -> Column:
+def _find_headers(tables: DataFrame) -> DataFrame:
+    """The tables with a row that labels years, with the first such ``header_row`` and the year of each column slot."""
+
+    def label(text: Column, slot: Column) -> Column:
         digits = F.regexp_extract(text, rf"\A{YEAR_LABEL}\z", 1)
         return F.when((slot > 0) & (digits != ""), digits.cast("int"))
 
-    rows = F.transform(_after("markup", "<tr"), lambda row: F.flatten(F.transform(_after(row, "<t[dh]"), slots)))
-    header_row = "int(array_position(transform(years, row -> exists(row, year -> year IS NOT NULL)), true)) - 1"
+    def labelled(row: Column, row_pos: Column) -> Column:
+        return F.struct(row_pos.alias("header_row"), row.alias("header"), F.transform(row, label).alias("labels"))
+
+    headers = F.filter(F.transform("rows", labelled), lambda row: F.exists(row["labels"], F.isnotnull))
     # A label covers its own slot and the slots that its colspan leaves null.
     slot_years = """aggregate(sequence(0, size(header) - 1), CAST(array() AS array<int>), (covered, slot) ->
-        array_append(covered, IF(header[slot] IS NULL, get(covered, slot - 1), years[header_row][slot])))"""
-    layout = rf"""concat_ws(',',
-        IF(plain_text, 'plain_text', NULL),
-        IF(size(array_compact(slot_years)) > size(array_compact(years[header_row])), 'spanned_header', NULL),
-        IF(exists(zip_with(header, years[header_row], (text, year) -> text != string(year)), x -> x),
-           'labelled_years', NULL),
-        IF(array_contains(flatten(rows), '$'), 'currency_cells', NULL),
-        IF(NOT plain_text AND markup NOT RLIKE '(?i)</t[dh]', 'unclosed_cells', NULL))"""
+                        array_append(covered, IF(header[slot] IS NULL, get(covered, slot - 1), labels[slot])))"""
     return (
-        tables.withColumn("rows", _once(rows))
-        .withColumn("years", _once(F.transform("rows", lambda row: F.transform(row, year))))
-        .withColumn("header_row", _once(F.expr(header_row)))
-        .where("header_row >= 0")
-        .withColumn("header", F.expr("rows[header_row]"))
-        .withColumn("slot_years", _once(F.expr(slot_years)))
-        .select(
-            "fetch_id",
-            "table_no",
-            "kind",
-            "titled",
-            "rows",
-            "header_row",
-            "slot_years",
-            printed_scale("concat_ws('|', title, flatten(rows))").alias("scale"),
-            F.expr(layout).alias("layout"),
-        )
+        tables.withColumn("rows", evaluate_once(table_grid("markup")))
+        .select("*", F.inline(F.slice(headers, 1, 1)))
+        .withColumn("slot_years", F.expr(slot_years))
+        .withColumn("scale", printed_scale("concat_ws('|', title, flatten(rows))"))
+        .withColumn("layout", F.concat_ws(",", *(F.when(F.expr(shown), name) for name, shown in LAYOUTS.items())))
     )
 
 
@@ -189,37 +140,16 @@ def _read_lines(tables: DataFrame) -> DataFrame:
     # A row wider than the header has currency signs or brackets in cells that the header does not span.
     aligned = r"IF(size(slots) > size(slot_years), filter(slots, s -> (s RLIKE r'\A[\p{Sc})]\z') IS NOT TRUE), slots)"
     amounts = F.transform(F.expr("filter(slots, (text, slot) -> get(slot_years, slot) = year)"), parse_money)
-    carried = ["fetch_id", "table_no", "kind", "titled", "scale", "layout"]
     return (
-        tables.selectExpr(*carried, "header_row", "slot_years", "posexplode(rows) AS (row_pos, slots)")
+        tables.selectExpr(*TABLE_COLUMNS, "header_row", "slot_years", "posexplode(rows) AS (row_pos, slots)")
         .where(r"row_pos > header_row AND get(slots, 0) RLIKE r'\p{L}'")
         .withColumn("slots", F.expr(aligned))
         .withColumn("year", F.expr("explode(array_distinct(array_compact(slot_years)))"))
         .select(
-            *carried,
+            *TABLE_COLUMNS,
             "row_pos",
             "year",
             F.expr(r"regexp_replace(slots[0], r'\s*(\([0-9a-z]\)|\*+)\z', '') AS name"),
             F.explode(F.slice(F.array_compact(amounts), 1, 1)).alias("value"),
         )
     )
-
-
-def _once(costly: Column) -> Column:
-    """Evaluate an expression once per row: the optimizer does not copy a generator into later steps."""
-    return F.explode(F.array(costly))
-
-
-def _after(markup: Column | str, tag: str) -> Column:
-    """The stretches of ``markup`` that follow each opening of ``tag``."""
-    return F.filter(F.split(markup, rf"(?i){tag}\b"), lambda _, place: place > 0)
-
-
-def _visible_text(markup: Column) -> Column:
-    """The text without tags, with entities decoded by a library that ships with Spark, and single blanks."""
-    decoder = (F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"))
-    return F.trim(F.regexp_replace(F.reflect(*decoder, F.regexp_replace(markup, TAG, "")), r"[\s\p{Z}]+", " "))
-
-
-def _kind_of(wording: str) -> Column:
-    return F.coalesce(*(F.when(F.col(wording).rlike(pattern), kind) for kind, pattern in KIND_WORDING.items()))

@@ -17,7 +17,8 @@ from filinglake.sources.archive import SCHEMAS, Archive
 
 ARRIVAL_COLUMNS = {"fact_feed": "received_at", "submissions": "fetched_at", "filing_documents": "fetched_at"}
 
-MAX_BATCH_BYTES = 64 * 2**30
+# A backlog is worked off in bounded batches, and no file is skipped for being older than those seen before.
+SOURCE_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30), "maxFileAge": "36500d"}
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,7 +46,7 @@ class StreamRun:
     def read(self, table: str) -> DataFrame:
         """A raw table as a stream, with its declared schema."""
         spark = self.archive.spark
-        reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        reader = spark.readStream.schema(SCHEMAS[table]).options(**SOURCE_OPTIONS)
         if not self.replay_parts:
             # As a pattern, the path may name a single file as well as a folder.
             return reader.parquet(f"{self.archive.folder}/{{{table}}}.parquet")

@@ -23,7 +23,10 @@ JVM_OPTIONS = (
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "2",
+        # Re-planning a few rows only costs time. The end-to-end and scale tests switch it on.
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, so that a job that depended on the session's time zone would fail.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.ui.showConsoleProgress": "false",

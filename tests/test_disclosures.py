@@ -128,7 +128,9 @@ def test_irregular_tables_are_recovered(spark, reports):
             "REPORT\n\nSEGMENT INFORMATION\n        2023   2022\n\n  Tools  $  12   (11)\n\nWe sell.\nPage  7\n"
         ),
     }
-    regular = segments("|2023", "Tools|12") + section("Assets by Region", "|2023", "Europe|3")
+    regular = segments("|2023", "Tools|12", "Bad &#99999999; entity|") + section(
+        "Assets by Region", "|2023", "Europe|3"
+    )
     recovered = jobs.irregular_table_revenue(spark, reports(*irregular.values(), regular))
     assert tuples(recovered, "day(filing_date)", "layout", "name", "year", "value") == [
         (number + 1, layout, "Tools", year, value)

@@ -13,7 +13,10 @@ JOBS = all_jobs()
 STATED_JOBS = [name for name in JOBS if name in statement_names() or name in SCANNED_SCHEMAS]
 
 # The odd archive is run as a huge one would be: nothing is small enough to broadcast.
-SETTINGS = {"odd_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.filinglake.maxBroadcastRows": "-1"}}
+SETTINGS = {
+    "sample_dir": {"spark.sql.adaptive.enabled": "true"},
+    "odd_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.filinglake.maxBroadcastRows": "-1"},
+}
 
 expected_in = cache(Expected)
 
