@@ -96,9 +96,8 @@ def merge_facts(stored: DataFrame, feed: DataFrame) -> DataFrame:
 
     The store remembers its base value and the last record applied, so a repeated load changes nothing.
     """
-    records = valid_records(feed)
-    incoming = records.selectExpr(*FACT_KEY, "val", "filed", "record_id")
-    known = prefilter(stored, records, "accn").selectExpr(*FACT_KEY, "base_val", "record_id AS applied_id")
+    incoming = valid_records(feed).select(*FACT_KEY, "val", "filed", "record_id")
+    known = prefilter(stored, feed, "accn").selectExpr(*FACT_KEY, "base_val", "record_id AS applied_id")
     action = "CASE WHEN base_val IS NULL THEN 'inserted' WHEN base_val = val THEN 'confirmed' ELSE 'updated' END"
     return (
         union_all([incoming, known])

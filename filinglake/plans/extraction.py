@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from filinglake.defaults import AS_OF, YEARS_BACK
 from filinglake.operators.disclosures import attach_tables, join_filing_documents, read_disclosures
-from filinglake.operators.facts import screen_facts
+from filinglake.operators.facts import keep_best_tags, screen_facts
 from filinglake.operators.filings import filter_annual_reports, screen_filings
 from filinglake.operators.html_tables import locate_tables
 from filinglake.operators.screening import accepted, company_key
@@ -47,10 +47,10 @@ class Extraction:
         """The ``cik`` and parsed ``payload`` of each company's current fetch."""
         fetches = self.archive.table(table)
         wanted = current_fetches(fetches)
-        if self.companies is None:
-            return parse_fetches(fetches, parse, wanted).select("cik", "payload")
-        parsed = parse_fetches(fetches, parse, wanted.join(self.companies, "cik", "left_semi"))
-        return parsed.select("cik", "payload").join(self.companies, "cik")
+        if self.companies is not None:
+            wanted = wanted.join(self.companies, "cik", "left_semi")
+        parsed = parse_fetches(fetches, parse, wanted, unique_key="cik").select("cik", "payload")
+        return parsed if self.companies is None else parsed.join(self.companies, "cik")
 
     def industries(self) -> DataFrame:
         """The ``industry`` code of each company that states one."""
@@ -79,6 +79,10 @@ class Extraction:
         dictionary = self.archive.dictionary.preferred()
         return accepted(self.screened_facts(dictionary.only(metrics) if metrics else dictionary))
 
+    def facts_with_alternates(self) -> DataFrame:
+        """The facts of the look-back period, from an alternate tag in periods that lack the preferred one."""
+        return keep_best_tags(accepted(self.screened_facts(self.archive.dictionary)))
+
     @cached_property
     def annual_reports(self) -> DataFrame:
         """The annual reports of the look-back period, each with the ``fetch_id`` of its document."""

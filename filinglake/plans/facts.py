@@ -11,7 +11,6 @@ from filinglake.operators.facts import (
     compare_versions,
     filter_annual_facts,
     filter_unit,
-    keep_best_tags,
     map_metrics,
     measure_coverage,
     order_facts,
@@ -125,9 +124,8 @@ def fallback_tag_facts(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
 ) -> DataFrame:
     """Extract the standard metrics, using alternate tags for the periods that lack the preferred one."""
-    archive = Archive(spark, data_dir)
-    facts = accepted(Extraction(archive, as_of, years_back).screened_facts(archive.dictionary))
-    return keep_best_tags(facts).select(*RECORD, "metric", "priority", "value", "unit", *PERIOD)
+    facts = Extraction(Archive(spark, data_dir), as_of, years_back).facts_with_alternates()
+    return facts.select(*RECORD, "metric", "priority", "value", "unit", *PERIOD)
 
 
 def metric_coverage(

@@ -41,17 +41,20 @@ def quality_report(
     balance_tolerance_pct: float = BALANCE_TOLERANCE_PCT,
     cash_tolerance_pct: float = CASH_TOLERANCE_PCT,
     cash_rule: str = "cash_rollforward",
+    alternate_tags: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Go from raw facts payloads to each company's ordered report of checks, warnings and errors.
 
-    ``cash_rule`` may also be ``cash_after_capex``. Writes ``facts``, ``annual_cash`` and ``findings``.
-    ``ciks`` limits the job to some companies.
+    ``cash_rule`` may also be ``cash_after_capex``. ``alternate_tags`` lets companies that do not use the preferred
+    tags be checked too, and ``ciks`` limits the job to some companies. Writes ``facts``, ``annual_cash`` and
+    ``findings``.
     """
     rules = QualityRules(balance_tolerance_pct, cash_tolerance_pct, cash_rule)
     extraction = Extraction(Archive(spark, data_dir).only(ciks), as_of, years_back)
+    extracted = extraction.facts_with_alternates() if alternate_tags else extraction.facts()
     with publish(spark, output_dir, "quality_report") as output:
-        facts = output.write("facts", order_facts(extraction.facts()).select(*FACT_COLUMNS))
+        facts = output.write("facts", order_facts(extracted).select(*FACT_COLUMNS))
         with cached(company_years(facts)) as years:
             output.write("annual_cash", annual_cash(years))
             return output.write("findings", build_quality_report(years, rules))

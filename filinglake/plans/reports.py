@@ -68,12 +68,13 @@ def company_report(
     """Build each requested ticker's filings, facts and quality report, and summarise them.
 
     With ``save``, each successful report is written as ``filings``, ``financial`` and ``quality_report`` CSV
-    below ``years_back=N/company=TICKER_CIK``.
+    below ``years_back=N/company=TICKER_CIK``, and ``failures`` says why each of the others failed.
     """
     run = process_tickers(Archive(spark, data_dir), tickers, as_of, years_back, QualityRules(cash_rule=cash_rule))
     if save:
         with publish(spark, output_dir, "company_report") as output:
             output.write("unknown_tickers", unresolved_tickers(run.resolved))
+            output.write("failures", run.ledger.where("status = 'failed'").select("ticker", *REPORT_KEY, "error"))
             export_company_tables(run.tables, run.successes, output.folder)
     return lookup(run.ledger, count_findings(run.tables["quality_report"]), REPORT_KEY, "left").selectExpr(
         "ticker",

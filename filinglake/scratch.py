@@ -9,6 +9,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from filinglake.session import session_settings
+
+# Without this, a small cached table keeps all its shuffle partitions and is written as that many files.
+COALESCE_CACHED_PLANS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that all executors share, from ``spark.checkpoint.dir``.
@@ -44,8 +49,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the writes inside a ``with`` block. Lost blocks are recomputed."""
+    with session_settings(rows.sparkSession, COALESCE_CACHED_PLANS):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()
 

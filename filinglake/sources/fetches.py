@@ -33,23 +33,24 @@ def current_fetches(fetches: DataFrame, key: Sequence[str] = COMPANY_KEY) -> Dat
     return succeeded(fetches).groupBy(*key).agg(F.expr("max_by(fetch_id, struct(fetched_at, fetch_id)) AS fetch_id"))
 
 
-def parse_fetches(fetches: DataFrame, parse: Parser, wanted: DataFrame | None = None) -> DataFrame:
+def parse_fetches(
+    fetches: DataFrame, parse: Parser, wanted: DataFrame | None = None, unique_key: str = "fetch_id"
+) -> DataFrame:
     """Apply ``parse`` to the successful fetches, or to those whose distinct ids ``wanted`` lists.
 
     Few enough ids are broadcast, which saves parsing the other bodies. Beyond that bound every body
     is parsed in place and the results are joined, which is cheaper than shuffling the bodies.
+
+    Only a table so small that its scan would leave most cores idle is first spread over them, by a
+    ``unique_key`` of the chosen fetches that later steps can reuse.
     """
     bodies = succeeded(fetches)
-    if wanted is None:
-        return parse(_use_idle_cores(bodies, fetches))
-    ids = wanted.select("fetch_id")
-    if fits_broadcast(ids):
-        return parse(_use_idle_cores(bodies.join(F.broadcast(ids), "fetch_id", "left_semi"), fetches))
-    # An inner join, because the optimizer would move a semi-join back below the parser.
-    return parse(bodies).join(ids, "fetch_id")
-
-
-def _use_idle_cores(bodies: DataFrame, scan: DataFrame) -> DataFrame:
-    """Spread the bodies of a table so small that its scan would leave most cores without work."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return bodies.repartition(cores, "fetch_id") if 2 * scan.rdd.getNumPartitions() < cores else bodies
+    if wanted is not None:
+        ids = wanted.select("fetch_id")
+        if not fits_broadcast(ids):
+            # An inner join, because the optimizer would move a semi-join back below the parser.
+            return parse(bodies).join(ids, "fetch_id")
+        bodies = bodies.join(F.broadcast(ids), "fetch_id", "left_semi")
+    cores = fetches.sparkSession.sparkContext.defaultParallelism
+    leaves_cores_idle = 2 * fetches.rdd.getNumPartitions() < cores
+    return parse(bodies.repartition(cores, unique_key) if leaves_cores_idle else bodies)

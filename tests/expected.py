@@ -1,6 +1,7 @@
 """Expected results from DuckDB, and comparing Spark's results with them."""
 
 import math
+from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -74,6 +75,11 @@ class Expected:
         return {"html_table_cells": cells, "revenue_table_locations": locations, "document_tables": tables}
 
 
+@cache
+def expected_in(folder):
+    return Expected(folder)
+
+
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns and rows in any order; doubles may differ in their last digits."""
     assert actual.column_names == expected.column_names

@@ -138,6 +138,7 @@ def test_a_company_alone_gives_what_it_gives_in_the_batch(spark, folder, tmp_pat
         ("NOPE", "unresolved", None, None, None, None, None),
     ]
     store = Store(spark, f"{tmp_path}/company_report")
+    assert tuples(store.latest().read("failures"), "ticker", "error") == [("C", "bad_input"), ("NOPE", "unresolved")]
     saved = Path(store.latest().path("quality_report/years_back=5"))
     assert [path.name for path in saved.iterdir()] == ["company=A_0000000001"]
     assert [row["type"] for row in csv_rows(saved / "company=A_0000000001")] == ["check", "warning", "error"]

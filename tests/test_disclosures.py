@@ -8,6 +8,7 @@ from filinglake.operators.disclosures import (
     sum_disclosures,
     unpivot_revenue_years,
 )
+from filinglake.operators.revenue_mix import measure_concentration
 from filinglake.plans import disclosures as jobs
 from filinglake.plans.documents import revenue_table_locations
 from filinglake.plans.extraction import Extraction
@@ -63,8 +64,9 @@ def test_revenue_is_extracted_and_gaps_are_reported(spark, reports, tmp_path):
         ("segment information", "Products", 2022, 1000),
         ("segment information", "Products", 2023, 1200),
     ]
-    missing = Store(spark, f"{tmp_path}/revenue_disclosures").latest().read("missing_reports")
-    assert tuples(missing, "day(filing_date)", "type") == [(2, "error"), (3, "geographic")]
+    output = Store(spark, f"{tmp_path}/revenue_disclosures").latest()
+    assert tuples(measure_concentration(output.read("revenue")), "top_name") == [("Americas",), *[("Products",)] * 2]
+    assert tuples(output.read("missing_reports"), "day(filing_date)", "type") == [(2, "error"), (3, "geographic")]
     with_unparsed = jobs.missing_disclosures(spark, folder, report_unparsed=True)
     assert tuples(with_unparsed, "day(filing_date)", "type") == [(2, "error"), (3, "geographic"), (3, "unparsed")]
 
@@ -193,3 +195,15 @@ def test_names_are_followed_through_renamings(spark, reports):
         ("United States", 2020, "U.S.", "synonym", 1),
         ("United States", 2021, "United States", "same_name", 3),
     ]
+
+
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (jobs.irregular_table_revenue, ["filing_url", "kind", "row_pos", "year"]),
+        (jobs.segment_name_matching, ["cik", "kind", "series_key", "year"]),
+    ],
+)
+def test_broken_documents_give_one_row_per_key(spark, odd_dir, job, key):
+    keys = tuples(job(spark, odd_dir), *key)
+    assert len(set(keys)) == len(keys) > 0

@@ -1,13 +1,12 @@
 """Every job, end to end: against its SQL statement where it has one, and on an archive without rows."""
 
 from concurrent.futures import ThreadPoolExecutor
-from functools import cache
 
 import pytest
 
 from filinglake.plans import all_jobs
 from filinglake.plans.sql import statement_names
-from tests.expected import SCANNED_SCHEMAS, Expected, assert_same_rows
+from tests.expected import SCANNED_SCHEMAS, assert_same_rows, expected_in
 
 JOBS = all_jobs()
 STATED_JOBS = [name for name in JOBS if name in statement_names() or name in SCANNED_SCHEMAS]
@@ -18,8 +17,6 @@ SETTINGS = {
     "odd_dir": {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.filinglake.maxBroadcastRows": "-1"},
 }
 
-expected_in = cache(Expected)
-
 
 @pytest.fixture(scope="module")
 def results(spark, request):

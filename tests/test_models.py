@@ -11,7 +11,7 @@ from filinglake.plans import audits, research
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import Archive
 from tests.archives import day, record, tuples
-from tests.expected import Expected, assert_same_rows
+from tests.expected import assert_same_rows, expected_in
 
 KEY = ["cik", "fiscal_year"]
 
@@ -20,7 +20,7 @@ KEY = ["cik", "fiscal_year"]
 def data(request):
     """An archive's folder, and a function that gives the result of a SQL statement on it."""
     folder = request.getfixturevalue(request.param)
-    expected = Expected(folder)
+    expected = expected_in(folder)
     return folder, lambda name: expected.result(name).to_pandas()
 
 
@@ -211,3 +211,21 @@ def test_table_kinds_are_recognised_in_held_out_documents(spark, large_dir, tmp_
     output = Store(spark, f"{tmp_path}/table_kind_classifier").latest()
     assert dict(tuples(output.read("evaluation"), "kind", "f1")) == pytest.approx(f1.to_dict())
     assert LogisticRegressionModel.load(output.path("model")).numClasses == 3
+
+
+def test_every_odd_report_is_labelled_and_scored(spark, odd_dir):
+    scored = research.amendment_risk(spark, odd_dir).toArrow()
+    assert all(0 <= risk <= 1 for risk in scored["risk"].to_pylist())
+    assert_same_rows(scored.drop_columns("risk"), expected_in(odd_dir).result("scored_reports"))
+
+
+def test_every_odd_year_is_forecast(spark, odd_dir):
+    forecasts = research.earnings_forecast(spark, odd_dir).toArrow()
+    assert all(-1 <= forecast <= 1 for forecast in forecasts["forecast"].to_pylist())
+    assert_same_rows(forecasts.drop_columns("forecast"), expected_in(odd_dir).result("forecast_years"))
+
+
+def test_every_odd_table_is_labelled_and_classified(spark, odd_dir):
+    tables = research.table_kind_classifier(spark, odd_dir).toArrow()
+    assert set(tables["predicted"].to_pylist()) <= {"segment", "geographic", "other"}
+    assert_same_rows(tables.drop_columns("predicted"), expected_in(odd_dir).result("labelled_tables"))

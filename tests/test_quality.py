@@ -86,3 +86,10 @@ def test_report_with_the_other_cash_rule(spark, folder):
     ]
     with pytest.raises(ValueError, match="cash_rule"):
         quality_report(spark, folder, cash_rule="other")
+
+
+def test_alternate_tags_let_more_companies_be_checked(spark, archive):
+    equity = ("StockholdersEquity", figure("equity", 2023, 4)[1])
+    folder = archive(company_facts=[fetch(1, facts_body(*year_of(2023, assets=10, liabilities=6), equity))])
+    assert tuples(quality_report(spark, folder), "status") == [("missing_metrics",)]
+    assert tuples(quality_report(spark, folder, alternate_tags=True), "status") == [("missing_metrics",), ("passed",)]

@@ -7,7 +7,7 @@ from filinglake.scratch import shared_root
 from filinglake.sinks.store import KeyedTable, Store
 from filinglake.sources.archive import Archive
 from tests.archives import day, facts_body, fetch, figure, record, tuples, year_of
-from tests.expected import Expected, assert_same_rows
+from tests.expected import assert_same_rows, expected_in
 
 
 @pytest.fixture
@@ -17,7 +17,7 @@ def store(spark, tmp_path):
 
 @pytest.fixture(scope="module")
 def expected(odd_dir):
-    return Expected(odd_dir)
+    return expected_in(odd_dir)
 
 
 def overlapping_loads(table, key):

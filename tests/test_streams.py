@@ -10,7 +10,7 @@ from filinglake.plans import streams
 from filinglake.sinks.store import Store
 from filinglake.streaming.runtime import ARRIVAL_COLUMNS
 from tests.archives import add_rows, document, record, tuples
-from tests.expected import Expected, assert_same_rows
+from tests.expected import assert_same_rows, expected_in
 from tests.odd_archive import odd_tables
 
 TABLES = odd_tables(seed=1)
@@ -18,7 +18,7 @@ TABLES = odd_tables(seed=1)
 
 @pytest.fixture(scope="module")
 def expected(odd_dir):
-    return Expected(odd_dir)
+    return expected_in(odd_dir)
 
 
 @pytest.fixture
