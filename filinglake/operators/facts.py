@@ -151,25 +151,22 @@ def keep_best_tags(facts: DataFrame) -> DataFrame:
 
 def measure_coverage(facts: DataFrame, metrics: Sequence[str]) -> DataFrame:
     """Per year and metric, the companies reporting it under its preferred tag or only under an alternate."""
-    slots = [f"priority_{at}" for at in range(len(metrics))]
-    best_priorities = (
+    return (
         filter_annual_facts(facts)
         .groupBy("cik", "fiscal_year")
-        .agg(*(F.min(F.when(F.col("metric") == m, F.col("priority"))).alias(slot) for m, slot in zip(metrics, slots)))
-    )
-    counts = ", ".join(f"named_struct('preferred', count_if({s} = 0), 'alternate', count_if({s} != 0))" for s in slots)
-    return (
-        best_priorities.groupBy("fiscal_year")
-        .agg(F.count("*").alias("companies"), F.expr(f"array({counts}) AS counts"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(metrics)), "counts")).alias("metric", "using"))
-        .selectExpr(
-            "fiscal_year",
-            "metric",
-            "companies",
-            "using.preferred AS with_preferred",
-            "using.alternate AS with_alternate",
-            "(using.preferred + using.alternate) / companies AS coverage",
+        .agg(
+            F.expr("collect_set(metric) AS reported"),
+            F.expr("collect_set(metric) FILTER (WHERE priority = 0) AS preferred"),
+        )
+        .withColumn("alternate", F.array_except("reported", "preferred"))
+        .withColumn("metric", F.explode(F.lit(list(metrics))))
+        .groupBy("fiscal_year", "metric")
+        .agg(
+            F.expr("count(*) AS companies"),
+            F.expr("count_if(array_contains(preferred, metric)) AS with_preferred"),
+            F.expr("count_if(array_contains(alternate, metric)) AS with_alternate"),
         )
+        .withColumn("coverage", F.expr("(with_preferred + with_alternate) / companies"))
     )
 
 

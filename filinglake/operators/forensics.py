@@ -1,13 +1,10 @@
 """Screens for figures that were changed, mis-scaled or look unnatural."""
 
-from math import log10
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.ratios import change_pct, ratio
+from filinglake.functions.ratios import change_pct
 from filinglake.operators.feed import SPANS_YEAR, standard_records, valid_records
-from filinglake.operators.statements import with_growth, with_ratios
 from filinglake.scaling.joins import lookup
 from filinglake.scaling.ranking import rank_values, value_at
 from filinglake.scratch import materialize
@@ -15,26 +12,6 @@ from filinglake.sources.dictionary import MetricDictionary
 
 SERIES = ("cik", "taxonomy", "tag", "unit")
 
-# The share of naturally occurring amounts that start with each digit (Benford's law).
-LEADING_DIGIT_SHARES = {digit: log10(1 + 1 / digit) for digit in range(1, 10)}
-
-ANOMALY_MEASURES = (
-    "operating_margin",
-    "net_margin",
-    "return_on_assets",
-    "leverage",
-    "accruals",
-    "revenue_growth",
-    "asset_growth",
-    "log_asset_turnover",
-    "cash_share",
-    "balance_gap",
-)
-# The interquartile range of a normal distribution in standard deviations, and the least spread
-# assumed for a measure that nearly all companies agree on.
-QUARTILE_SPAN = 1.349
-MIN_SPREAD = 0.01
-
 
 def find_restatements(feed: DataFrame, dictionary: MetricDictionary) -> DataFrame:
     """Annual dollar figures whose latest filing gives another value than their first.
@@ -115,9 +92,8 @@ def find_scale_errors(feed: DataFrame, min_ratio: int, min_records: int) -> Data
 
 
 def measure_leading_digits(feed: DataFrame, min_amounts: int) -> DataFrame:
-    """How far the leading digits of each company's distinct dollar amounts stray from their natural shares."""
-    gaps = {f"(starts_{digit} / amounts - {share}D)": f"{share}D" for digit, share in LEADING_DIGIT_SHARES.items()}
-    return (
+    """How far the leading digits of each company's distinct dollar amounts stray from Benford's law."""
+    histograms = (
         valid_records(feed)
         .where("taxonomy = 'us-gaap' AND unit = 'USD' AND abs(val) >= 10")
         .select("cik", "tag", "start_date", "end_date", "val")
@@ -125,74 +101,13 @@ def measure_leading_digits(feed: DataFrame, min_amounts: int) -> DataFrame:
         .groupBy("cik", F.expr("int(left(string(abs(val)), 1)) AS digit"))
         .count()
         .groupBy("cik")
-        .agg(
-            F.expr("sum(count) AS amounts"),
-            *(F.expr(f"sum(IF(digit = {digit}, count, 0)) AS starts_{digit}") for digit in LEADING_DIGIT_SHARES),
-        )
+        .agg(F.expr("sum(count) AS amounts"), F.expr("map_from_entries(collect_list(struct(digit, count))) AS counts"))
         .where(F.col("amounts") >= min_amounts)
-        .selectExpr(
-            "cik",
-            "amounts",
-            f"({' + '.join(f'abs{gap}' for gap in gaps)}) / 9 AS mean_abs_deviation",
-            f"amounts * ({' + '.join(f'pow({gap}, 2) / {share}' for gap, share in gaps.items())}) AS chi_square",
-        )
     )
-
-
-def rank_anomalies(statements: DataFrame) -> DataFrame:
-    """A queue of company-years, the most unusual first, each with the measure that stands out most.
-
-    Every measure is scored twice against all companies of the year: its level, and its shift from the
-    company's own earlier median. Scores are distances from the median in robust standard deviations,
-    so the outliers being sought do not mask one another. They are damped by a logarithm before being
-    averaged, so that several odd measures outrank one extreme one.
-    """
-    further = {
-        "log_asset_turnover": F.log(ratio("revenue", "assets")),
-        "cash_share": ratio("cash", "assets"),
-        "balance_gap": ratio("assets - liabilities - equity", "assets"),
-    }
-    earlier_years = "PARTITION BY cik, measure ORDER BY fiscal_year ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    measures = materialize(
-        with_growth(with_ratios(statements))
-        .withColumns(further)
-        .unpivot(["cik", "fiscal_year"], list(ANOMALY_MEASURES), "measure", "level")
-        .where("level IS NOT NULL")
-        .selectExpr("*", f"level - percentile(level, 0.5) OVER ({earlier_years}) AS shift")
-    )
-    quartiles = measures.groupBy("fiscal_year", "measure").agg(
-        *(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(f"{name}_q") for name in ("level", "shift"))
-    )
-    distances = {
-        f"{name}_distance": F.expr(
-            f"log1p(abs({name} - {name}_q[1]) / greatest(({name}_q[2] - {name}_q[0]) / {QUARTILE_SPAN}, {MIN_SPREAD}))"
-        )
-        for name in ("level", "shift")
-    }
-    scores = materialize(
-        lookup(measures, quartiles, ["fiscal_year", "measure"])
-        .withColumns(distances)
-        .withColumn(
-            "oddness", F.expr("(pow(level_distance, 2) + pow(coalesce(shift_distance, level_distance), 2)) / 2")
-        )
-        .groupBy("cik", "fiscal_year")
-        .agg(
-            F.expr("round(sqrt(avg(oddness)), 9) AS anomaly_score"),
-            F.expr("sqrt(avg(pow(level_distance, 2))) AS peer_score"),
-            F.expr("sqrt(avg(pow(shift_distance, 2))) AS history_score"),
-            F.expr("max(struct(oddness, measure, level, level_q[1] AS peers, level - shift AS own)) AS top"),
-            F.lit("all").alias("queue"),
-        )
-    )
-    return lookup(scores, rank_values(scores, ["queue"], "anomaly_score"), "anomaly_score").selectExpr(
-        "cik",
-        "fiscal_year",
-        "total - below - ties + 1 AS queue_rank",
-        "anomaly_score",
-        "peer_score",
-        "history_score",
-        "top.measure AS top_measure",
-        "top.level AS top_value",
-        "top.peers AS peer_median",
-        "top.own AS own_median",
+    return (
+        histograms.withColumn("digit", F.expr("explode(sequence(1, 9))"))
+        .withColumn("expected", F.expr("log10(1 + 1 / digit)"))
+        .withColumn("gap", F.expr("coalesce(counts[digit], 0) / amounts - expected"))
+        .groupBy("cik", "amounts")
+        .agg(F.expr("avg(abs(gap)) AS mean_abs_deviation"), F.expr("amounts * sum(gap * gap / expected) AS chi_square"))
     )

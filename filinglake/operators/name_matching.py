@@ -39,7 +39,7 @@ def match_names(lines: DataFrame) -> DataFrame:
     Gives one row per series and year, from the latest report with a figure: ``series_key``, the newest
     ``series_name``, the ``printed_name``, the ``revenue`` in dollars, and what it was ``matched_by``.
     """
-    mentions = materialize(_mentions(lines))
+    mentions = _number_reports(materialize(_mentions(lines)))
     renames = materialize(_find_renames(mentions))
     roots = connected_components(renames.select("name_id", "new_id")).withColumnRenamed("node", "name_id")
     series = Window.partitionBy("cik", "kind", "series_id")
@@ -70,7 +70,7 @@ def match_names(lines: DataFrame) -> DataFrame:
 
 
 def _mentions(lines: DataFrame) -> DataFrame:
-    """One row per report and name, with its ``figures``, its ``place`` and the report's ``report_no``."""
+    """One row per report and name, with its ``figures``, its newest ``size`` and its ``place`` in the table."""
     synonyms = [
         F.lit(name) for region, others in REGION_SYNONYMS.items() for other in others for name in (other, region)
     ]
@@ -84,7 +84,6 @@ def _mentions(lines: DataFrame) -> DataFrame:
         lines.where("NOT is_total AND name NOT RLIKE '(?i)elimination'")
         .withColumn("spelling", loose_name_key("name"))
         .withColumn("name_key", F.coalesce(region, "spelling"))
-        .repartition("cik", "kind")
         .groupBy(*mention, "year")
         .agg(F.sum("revenue").cast(TOTAL).alias("revenue"), F.expr("min(struct(row_pos, name, spelling)) AS printed"))
         .groupBy(*mention)
@@ -97,11 +96,18 @@ def _mentions(lines: DataFrame) -> DataFrame:
             "figures",
             "array_max(figures).revenue AS size",
             f"IF(count(*) OVER ({table}) > 1, concat_ws('/', count(*) OVER ({table}), {neighbours}), NULL) AS place",
-            "dense_rank() OVER (PARTITION BY cik, kind ORDER BY filing_date, filing_url) AS report_no",
         )
     )
 
 
+def _number_reports(mentions: DataFrame) -> DataFrame:
+    """Add ``report_no``, the report's place among those of its company. Only one row per report is sorted."""
+    reports = mentions.select("cik", "kind", "filing_date", "filing_url").distinct()
+    in_order = Window.partitionBy("cik", "kind").orderBy("filing_date", "filing_url")
+    numbers = reports.select("filing_url", "kind", F.row_number().over(in_order).alias("report_no"))
+    return mentions.join(numbers, ["filing_url", "kind"])
+
+
 def _find_renames(mentions: DataFrame) -> DataFrame:
     """One-to-one links from a vanished ``name_id`` to the ``new_id`` that continues it, with the ``sign``.
 
@@ -111,6 +117,7 @@ def _find_renames(mentions: DataFrame) -> DataFrame:
     life = "OVER (PARTITION BY cik, kind, name_id)"
     ends = f"""array(IF(report_no = max(report_no) {life}, true, NULL),
                      IF(report_no = min(report_no) {life}, false, NULL))"""
+    # One list of clues for each of RENAME_SIGNS, in that order.
     clues = f"""array(
         transform(filter(figures, f -> f.revenue != 0), f -> concat_ws('/', f.year, f.revenue)),
         IF(length(name_key) BETWEEN {SPELLED_LENGTHS[0]} AND {SPELLED_LENGTHS[1]},

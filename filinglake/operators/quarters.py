@@ -59,14 +59,14 @@ def derive_quarters(feed: DataFrame, dictionary: MetricDictionary, metrics: Sequ
         F.expr(f"CAST(max_by({value}, IF({value} IS NULL, NULL, start_date)) AS {TOTAL}) AS {basis}")
         for basis, value in bases.items()
     )
-    first_basis = " ".join(f"WHEN {basis} IS NOT NULL THEN '{basis}'" for basis in bases)
+    first_basis = F.coalesce(*(F.when(F.isnotnull(basis), basis) for basis in bases))
     return (
         periods.withColumn("recent_quarters", F.expr(recent_quarters))
         .withColumn("inside", F.expr(inside))
         .withColumn("earlier", F.expr(f"last(val) OVER {same_start}"))
         .groupBy("cik", "metric", "end_date")
         .agg(*candidates)
-        .select("cik", "metric", "end_date", F.coalesce(*bases).alias("value"), F.expr(f"CASE {first_basis} END basis"))
+        .select("cik", "metric", "end_date", F.coalesce(*bases).alias("value"), first_basis.alias("basis"))
         .where("value IS NOT NULL")
     )
 

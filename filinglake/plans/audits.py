@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from filinglake.operators.forensics import find_restatements, find_scale_errors, measure_leading_digits, rank_anomalies
+from filinglake.operators.anomalies import rank_anomalies
+from filinglake.operators.forensics import find_restatements, find_scale_errors, measure_leading_digits
 from filinglake.operators.profiling import estimate_metric_quantiles, estimate_tag_usage
 from filinglake.plans.statements import statement_panel
 from filinglake.sources.archive import Archive

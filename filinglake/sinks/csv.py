@@ -90,12 +90,12 @@ def export_company_tables(tables: Mapping[str, DataFrame], recipients: DataFrame
 
 
 def export_revenue_tables(wide: DataFrame, recipients: DataFrame, folder: str) -> None:
-    """Export revenue lines with a column per year to the subfolders ``segment`` and ``geographic``."""
+    """Export revenue lines with a column per year, newest report first, to ``segment`` and ``geographic``."""
     years = [name for name in wide.columns if name.startswith("year_")]
     columns = ["name", *years, "filing_date", "filing_url", "source_section"]
     for kind in TABLE_KEYWORDS:
-        lines = wide.where(F.col("kind") == kind)
-        export_per_company(lines, recipients, f"{folder}/{kind}", columns, ["filing_date", "filing_url", "row_pos"])
+        lines = wide.where(F.col("kind") == kind).withColumn("age", -F.unix_date("filing_date"))
+        export_per_company(lines, recipients, f"{folder}/{kind}", columns, ["age", "filing_url", "row_pos"])
 
 
 def audit_company_tables(recipients: DataFrame, folder: str) -> DataFrame:
