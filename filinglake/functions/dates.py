@@ -18,6 +18,11 @@ def parse_date(text: Expression) -> Column:
     return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
+def parse_dates(**texts: Expression) -> Column:
+    """A date column for each keyword, as one generator, so that later filters do not parse them again."""
+    return F.inline(F.array(F.struct(*(parse_date(text).alias(name) for name, text in texts.items()))))
+
+
 def within_lookback(day: Expression, as_of: date, years_back: int | Column) -> Column:
     """Whether ``day`` is strictly after ``as_of`` less ``years_back`` years of 365 days. Future days are."""
     return F.datediff(F.lit(as_of), column(day)) < F.lit(years_back).cast("bigint") * DAYS_PER_YEAR

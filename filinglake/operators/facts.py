@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from filinglake.defaults import AS_OF, YEARS_BACK
 from filinglake.functions.columns import sql_name, sql_text
-from filinglake.functions.dates import parse_date, within_lookback
+from filinglake.functions.dates import parse_dates, within_lookback
 from filinglake.operators.screening import company_key
 from filinglake.sources.dictionary import MetricDictionary
 
@@ -52,7 +52,7 @@ def unnest_facts(concepts: DataFrame) -> DataFrame:
     carried = [name for name in concepts.columns if name != "records"]
     return (
         concepts.select(*carried, F.posexplode_outer("records").alias("record_pos", "record"))
-        .withColumns({"filed_date": parse_date("record.filed"), "end_date": parse_date("record.end")})
+        .select("*", parse_dates(filed_date="record.filed", end_date="record.end"))
         .selectExpr(
             *carried,
             "record_pos",

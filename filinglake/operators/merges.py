@@ -7,7 +7,7 @@ any order. The stored side is first narrowed to what the load can touch.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.dates import parse_date
+from filinglake.functions.dates import parse_dates
 from filinglake.operators.facts import unnest_all_records
 from filinglake.operators.feed import valid_records
 from filinglake.scaling.joins import prefilter, union_all
@@ -80,10 +80,10 @@ def merge_filings(stored: DataFrame, filings: DataFrame, companies: DataFrame) -
 
 def base_facts(company_facts: DataFrame) -> DataFrame:
     """The first contents of the fact store, from fully parsed payloads. Of equal records the last listed wins."""
-    dates = {"start_date": parse_date("start"), "end_date": parse_date("`end`"), "filed": parse_date("filed")}
+    dates = parse_dates(start_date="start", end_date="`end`", filed="filed")
     return (
         unnest_all_records(company_facts)
-        .withColumns(dates)
+        .select("cik", "accn", "taxonomy", "tag", "unit", "record_pos", "val", dates)
         .dropna(subset=["accn", "val", "end_date", "filed"])
         .groupBy(*FACT_KEY)
         .agg(F.expr("max_by(val, record_pos) AS val"), F.expr("max_by(filed, record_pos) AS filed"))
