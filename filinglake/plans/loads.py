@@ -43,18 +43,21 @@ def landed_files_load(spark: SparkSession, landing_dir: str, *, output_dir: str
         "company_facts": landing.scan_company_facts(spark, landing_dir),
         "filing_documents": landing.scan_filing_documents(spark, landing_dir),
     }
-    registry = unnest_registry(parse_bodies(landing.scan_files(spark, landing_dir, "company_tickers.json"), REGISTRY))
-    entries = registry.selectExpr("bigint(source_pos) AS entry_no", "cik", "ticker", "company_name AS title")
+    registry = parse_bodies(landing.scan_files(spark, landing_dir, "company_tickers.json"), REGISTRY)
     with publish(spark, output_dir, "landed_files_load") as output, session_settings(spark, SMALL_FILES):
-        output.write("company_tickers.parquet", entries)
+        output.write("company_tickers.parquet", _as_company_tickers(registry))
         output.write("metric_tags.parquet", MetricDictionary.of().to_table(spark))
-        loaded = {
-            table: output.write(f"{table}.parquet", scan.where("cik IS NOT NULL")) for table, scan in scans.items()
-        }
-        inventory = output.write("inventory", union_all(_describe_files(table, rows) for table, rows in loaded.items()))
-        unreadable = inventory.where("NOT readable").selectExpr("path", "cik", "'unreadable' AS reason")
-        misnamed = (scan.where("cik IS NULL").selectExpr("path", "'misnamed' AS reason") for scan in scans.values())
-        output.write("quarantine", union_all([unreadable, *misnamed]))
+        described = [
+            _describe_files(table, output.write(f"{table}.parquet", scan.where("cik IS NOT NULL")))
+            for table, scan in scans.items()
+        ]
+        inventory = output.write("inventory", union_all(described))
+        quarantined = [
+            inventory.where("NOT readable").selectExpr("path", "cik", "'unreadable' AS reason"),
+            registry.where("payload IS NULL").selectExpr("path", "'unreadable' AS reason"),
+            *(scan.where("cik IS NULL").selectExpr("path", "'misnamed' AS reason") for scan in scans.values()),
+        ]
+        output.write("quarantine", union_all(quarantined))
     return inventory
 
 
@@ -87,6 +90,11 @@ def disclosures_reload(spark: SparkSession, exports_dir: str) -> DataFrame:
     )
 
 
+def _as_company_tickers(registry: DataFrame) -> DataFrame:
+    entries = unnest_registry(registry)
+    return entries.selectExpr("bigint(source_pos) AS entry_no", "cik", "ticker", "company_name AS title")
+
+
 def _describe_files(table: str, loaded: DataFrame) -> DataFrame:
     described = ["path", "substring_index(path, '/', 1) AS source", "cik", "characters"]
     if table not in ENTRY_COUNTS:

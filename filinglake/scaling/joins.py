@@ -13,6 +13,8 @@ BROADCAST_ROWS_SETTING = "spark.filinglake.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 SALTS = 64
+# A key is hot if it has more than one part in this many, so there cannot be more hot keys than this.
+MAX_HOT_KEYS = 10_000
 
 
 def fits_broadcast(narrow_rows: DataFrame) -> bool:
@@ -37,18 +39,28 @@ def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: st
 def fan_out(rows: DataFrame, recipients: DataFrame, on: Sequence[str], spread_by: str) -> DataFrame:
     """Copy each row to every recipient of its key, such as every ticker of its company.
 
-    The recipients are broadcast if they are few, in all and for each key. Otherwise the key is salted by
-    ``spread_by``, so that many tasks share the copying. Adaptive execution cannot do that: it does not run
-    in stateful streams, and it judges a key by the size of the join's input, not of its output.
+    The recipients are broadcast if they are few, in all and for each key. Otherwise the keys with a large
+    share of them are salted by ``spread_by``, so that many tasks share the copying; adaptive execution would
+    not notice, since it judges a key by the join's input. It does not run in a stateful stream at all, so
+    there every key is salted.
     """
     recipients = recipients.dropna(subset=on)
-    total, most = recipients.groupBy(*on).count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    counts = recipients.groupBy(*on).count()
+    total, most = counts.agg(F.sum("count"), F.max("count")).fillna(0).first()
     if total <= _broadcast_limit(recipients) and most <= SALTS:
         return rows.join(F.broadcast(recipients), list(on))
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    replicated = recipients.withColumn("salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
-    spread = salted.repartition(fixed_partitions(rows.sparkSession), *on, "salt")
-    return spread.join(replicated, [*on, "salt"]).drop("salt")
+    hot_keys = counts.where(F.col("count") > total / MAX_HOT_KEYS).select(*on, F.lit(SALTS).alias("salts"))
+
+    def with_salt(table: DataFrame, salt: str) -> DataFrame:
+        sized = table.join(F.broadcast(hot_keys), list(on), "left").fillna({"salts": SALTS if rows.isStreaming else 1})
+        return sized.withColumn("salt", F.expr(salt)).drop("salts")
+
+    return (
+        with_salt(rows, f"int(pmod(xxhash64({spread_by}), salts))")
+        .repartition(fixed_partitions(rows.sparkSession), *on, "salt")
+        .join(with_salt(recipients, "explode(sequence(0, salts - 1))"), [*on, "salt"])
+        .drop("salt")
+    )
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -62,8 +62,9 @@ def scan_filing_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def _as_fetches(landed: DataFrame, pattern: str) -> DataFrame:
+    """The id is a hash, so that a file keeps it when loaded again and separate loads can be combined."""
     return landed.select(
-        F.monotonically_increasing_id().alias("fetch_id"),
+        F.xxhash64("path", "landed_at").alias("fetch_id"),
         _path_part(pattern, 1).try_cast("bigint").alias("cik"),
         F.col("landed_at").alias("fetched_at"),
         F.lit(200).alias("http_status"),

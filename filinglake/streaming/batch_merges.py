@@ -89,9 +89,8 @@ def match_arrivals(table: KeyedTable, arrivals: DataFrame, max_wait_hours: int)
 
     A document that precedes its facts waits in a row without an ``accn``, for any length of time.
     """
-    known = prefilter(table.read(), arrivals, "accession_folder").withColumn(
-        "stored", F.struct("facts_at", "document_at")
-    )
+    stored = table.read().withColumn("stored", F.struct("facts_at", "document_at"))
+    known = prefilter(stored, arrivals, "accession_folder")
     status = f"""CASE WHEN accn IS NULL THEN NULL
                       WHEN document_at IS NULL THEN 'missing'
                       WHEN unix_micros(document_at) - unix_micros(facts_at) > {max_wait_hours} * 3600000000L THEN 'late'

@@ -3,6 +3,7 @@
 import json
 
 from filinglake.plans.batch import batch_totals
+from filinglake.plans.incremental import FilingIndexStore
 from filinglake.plans.loads import disclosures_reload, landed_files_load, registry_load
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import Archive
@@ -52,6 +53,20 @@ def test_a_landing_folder_becomes_an_archive(spark, tmp_path):
     ) == [(3, 1, 3, 1)]
 
 
+def test_separate_loads_can_feed_one_index(spark, tmp_path):
+    index = FilingIndexStore(Store(spark, f"{tmp_path}/index"))
+    for cik in (1, 2):
+        files = {
+            f"submissions/CIK{cik}.json": filing_list(filing("10-K", "2024-03-01", "a")),
+            "company_tickers.json": "{",
+        }
+        landed_files_load(spark, land(tmp_path / str(cik), files), output_dir=str(tmp_path))
+        output = Store(spark, f"{tmp_path}/landed_files_load").latest()
+        assert tuples(output.read("quarantine"), "path") == [("company_tickers.json",)]
+        index.apply(Archive(spark, output.folder).table("submissions"))
+    assert tuples(index.read(), "cik") == [(1,), (2,)]
+
+
 def test_registry_files_are_loaded_in_written_order_or_not_at_all(spark, tmp_path):
     files = {
         "registry/2023-12-31/1.json": REGISTRY,

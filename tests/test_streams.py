@@ -7,6 +7,8 @@ from pyspark.errors import StreamingQueryException
 
 from filinglake import files
 from filinglake.plans import streams
+from filinglake.scaling.joins import BROADCAST_ROWS_SETTING
+from filinglake.session import session_settings
 from filinglake.sinks.store import Store
 from filinglake.streaming.runtime import ARRIVAL_COLUMNS
 from tests.archives import add_rows, document, record, tuples
@@ -70,7 +72,9 @@ def test_stream_resumes_without_loss_or_duplicates(spark, growing, expected, tmp
 def test_each_alert_is_raised_once(spark, growing, odd_dir, expected, tmp_path, replayed):
     folder, deliver = growing
     if replayed:
-        result = streams.stream_new_filing_alerts(spark, odd_dir)
+        # As if the watchlist were too large to broadcast.
+        with session_settings(spark, {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+            result = streams.stream_new_filing_alerts(spark, odd_dir)
     else:
         for part in range(3):
             deliver(part)
