@@ -28,10 +28,13 @@ def join_filing_documents(reports: DataFrame, documents: DataFrame) -> DataFrame
 
 
 def attach_tables(reports: DataFrame, located: DataFrame) -> DataFrame:
-    """One row per annual report and kind of table, or a single row with an ``error`` if it has no document."""
-    error = F.expr("IF(fetch_id IS NULL, 'The document was never downloaded successfully.', error)")
-    # Judging by compressed files, the planner would take the tables for small enough to broadcast.
-    return reports.join(located.hint("merge"), "fetch_id", "left").withColumn("error", error)
+    """One row per annual report and kind of table, or a single row with an ``error`` if it has no document.
+
+    Reports that were never downloaded bypass the join, where their null keys would all meet in one task.
+    """
+    error = F.lit("The document was never downloaded successfully.")
+    never_downloaded = reports.where("fetch_id IS NULL").withColumn("error", error)
+    return reports.join(located, "fetch_id").unionByName(never_downloaded, allowMissingColumns=True)
 
 
 def read_disclosures(report_tables: DataFrame) -> DataFrame:

@@ -98,14 +98,12 @@ class Extraction:
 
     def report_tables(self) -> DataFrame:
         """The segment and the geographic table of each annual report, found or not."""
-        return attach_tables(self.annual_reports, self._located_tables())
+        located = self.read_documents(lambda documents: locate_tables(scan_documents(documents)))
+        return attach_tables(self.annual_reports, located)
 
     def disclosures(self) -> DataFrame:
         """The revenue lines of the tables that were found."""
-        return read_disclosures(self.annual_reports.join(self._located_tables(), "fetch_id"))
-
-    def _located_tables(self) -> DataFrame:
-        return self.read_documents(lambda documents: locate_tables(scan_documents(documents)))
+        return read_disclosures(self.report_tables())
 
     @property
     def _years_back(self) -> int | Column:
