@@ -1,8 +1,8 @@
 """Connected components, for grouping ids that are linked through chains of any length.
 
 The method is the alternation of large-star and small-star steps from Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014). The number of passes grows with the logarithm of the
-longest chain, and no step gathers a node's neighbours in one place.
+Components in MapReduce and Beyond" (2014). In practice the number of passes grows with the logarithm
+of the longest chain, and no step gathers a node's neighbours in one place.
 """
 
 from collections.abc import Sequence
