@@ -50,16 +50,14 @@ def train_amendment_model(labelled: DataFrame) -> LogisticRegressionModel:
 
 def score_amendment_risk(reports: DataFrame, model: LogisticRegressionModel) -> DataFrame:
     """Add each report's ``risk``, its probability of being amended."""
-    return model.transform(_with_features(reports)).select(
-        *reports.columns, vector_to_array("probability")[1].alias("risk")
-    )
+    risk = vector_to_array("probability")[1].alias("risk")
+    return model.transform(_with_features(reports)).select(*reports.columns, risk)
 
 
 def evaluate_amendment_risk(scored: DataFrame) -> DataFrame:
     """One row with the numbers of ``reports`` and ``amended`` ones, and the ``area_under_roc`` if both kinds occur."""
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(
-        scored.selectExpr("risk", "double(amended) AS label")
-    )
+    outcomes = scored.selectExpr("risk", "double(amended) AS label")
+    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(outcomes)
     counts = scored.selectExpr("count(*) AS reports", "count_if(amended) AS amended")
     return counts.withColumn("area_under_roc", F.when(F.expr("amended BETWEEN 1 AND reports - 1"), area))
 

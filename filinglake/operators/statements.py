@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from filinglake.functions.columns import TOTAL
 from filinglake.functions.ratios import ratio
 from filinglake.operators.feed import IN_DOLLARS, IS_BALANCE_OR_YEAR, PRECEDENCE, standard_records, valid_records
-from filinglake.scaling.joins import lookup
+from filinglake.scaling.joins import lookup, union_all
 from filinglake.sources.dictionary import STANDARD_METRICS, MetricDictionary
 
 # Each ratio's numerator and denominator.
@@ -106,9 +106,8 @@ def build_report_features(feed: DataFrame, dictionary: MetricDictionary) -> Data
             F.expr("max(filed) AS filed"),
         )
     )
-    reports = _spread_metrics(
-        best, ["cik", "accn"], ["assets", "liabilities", "net_income", "ocf"], "fiscal_year", "filed"
-    )
+    metrics = ["assets", "liabilities", "net_income", "ocf"]
+    reports = _spread_metrics(best, ["cik", "accn"], metrics, greatest=["fiscal_year", "filed"])
     return lookup(reports, _amendments_before(feed), ["cik", "filed"]).select(
         "cik",
         "accn",
@@ -124,22 +123,25 @@ def build_report_features(feed: DataFrame, dictionary: MetricDictionary) -> Data
 
 def _amendments_before(feed: DataFrame) -> DataFrame:
     """For each day on which a company filed an annual report or amendment, its amendments before that day."""
-    running = "sum(amendments) OVER (PARTITION BY cik ORDER BY filed) - amendments AS prior_amendments"
+    records = valid_records(feed)
+    amendments = records.where("endswith(form, '/A')").groupBy("cik", "accn").agg(F.min("filed").alias("filed"))
+    report_days = records.where("form = '10-K'").select("cik", "filed")
+    running = "sum(amendments) OVER (PARTITION BY cik ORDER BY filed)"
     return (
-        valid_records(feed)
-        .where("form = '10-K' OR endswith(form, '/A')")
-        .groupBy(
-            "cik", F.expr("IF(form = '10-K', NULL, accn) AS amendment"), F.expr("IF(form = '10-K', filed, NULL) AS day")
-        )
-        .agg(F.min("filed").alias("filed"))
+        union_all([amendments, report_days])
         .groupBy("cik", "filed")
-        .agg(F.count("amendment").alias("amendments"))
-        .selectExpr("cik", "filed", running)
+        .agg(F.count("accn").alias("amendments"))
+        .selectExpr("cik", "filed", f"{running} - amendments AS prior_amendments")
     )
 
 
-def _spread_metrics(best: DataFrame, key: Sequence[str], metrics: Sequence[str], *greatest: str) -> DataFrame:
-    """From each metric's ``best`` record to a column per metric, keeping those that end on ``period_end``."""
+def _spread_metrics(
+    best: DataFrame, key: Sequence[str], metrics: Sequence[str], greatest: Sequence[str] = ()
+) -> DataFrame:
+    """From each metric's ``best`` record to a column per metric, keeping those that end on ``period_end``.
+
+    The columns named in ``greatest`` are carried along with their greatest value.
+    """
     return (
         best.groupBy(*key)
         .agg(

@@ -19,9 +19,8 @@ from tests.archives import document, facts_body, fetch, figure, filing, filing_l
 
 
 def table(*rows):
-    return "<table>" + "".join(
-        "<tr>" + "".join(f"<td>{cell}</td>" for cell in row.split("|")) + "</tr>" for row in rows
-    ) + "</table>"
+    cells = ("".join(f"<td>{cell}</td>" for cell in row.split("|")) for row in rows)
+    return "<table>" + "".join(f"<tr>{row}</tr>" for row in cells) + "</table>"
 
 
 def section(title, *rows):

@@ -48,9 +48,8 @@ def test_a_landing_folder_becomes_an_archive(spark, tmp_path):
     assert tuples(documents, "accession_folder", "document_name", "html") == [
         ("124", "a b%20+.htm.gz", "\U0001f600\r\né")
     ]
-    assert tuples(
-        batch_totals(spark, output.folder), "entries", "successes", "financial_records", "filings_count"
-    ) == [(3, 1, 3, 1)]
+    totals = batch_totals(spark, output.folder)
+    assert tuples(totals, "entries", "successes", "financial_records", "filings_count") == [(3, 1, 3, 1)]
 
 
 def test_separate_loads_can_feed_one_index(spark, tmp_path):

@@ -94,9 +94,8 @@ def test_a_late_record_splits_a_stored_interval(spark, archive):
         record("cash", 1, filed="2024-04-01"),
         record("cash", 2, filed="2024-03-01", received="2024-09-01"),
     ]
-    assert tuples(
-        incremental.fact_value_history(spark, archive(fact_feed=feed)), "version", "val", "valid_from", "valid_to"
-    ) == [
+    history = incremental.fact_value_history(spark, archive(fact_feed=feed))
+    assert tuples(history, "version", "val", "valid_from", "valid_to") == [
         (1, 1, day("2024-02-01"), day("2024-03-01")),
         (2, 2, day("2024-03-01"), day("2024-04-01")),
         (3, 1, day("2024-04-01"), None),
@@ -106,6 +105,7 @@ def test_a_late_record_splits_a_stored_interval(spark, archive):
 def test_a_refresh_rechecks_only_replaced_payloads(spark, store, archive):
     body = facts_body(*year_of(2023, assets=2, liabilities=1, equity=1))
     first = Archive(spark, archive(company_facts=[fetch(cik, body, "2024-06-01") for cik in (1, 2, 3, 4)]))
+    # The second body is cut off on purpose.
     later = [fetch(1, body), fetch(2, body[:-1]), fetch(3, body, status=500), fetch(4, "{}", "2024-01-01")]
     second = Archive(spark, archive(company_facts=later))
     report = incremental.QualityReportStore(store, first.dictionary)
