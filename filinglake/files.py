@@ -1,6 +1,6 @@
 """Folder operations through the session's Hadoop file systems, so any cluster storage works."""
 
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, closing
 
 from pyspark.sql import SparkSession
 
@@ -38,10 +38,16 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, failing if it is already there."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, failing if it is already there."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    write_bytes(spark, path, b"")
 
 
 def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,6 +1,6 @@
 """What the column functions share."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Expression = Column | str
@@ -28,3 +28,11 @@ def sql_text(text: str) -> str:
 def sql_name(name: str) -> str:
     """``name`` as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any case."""
+    taken = {existing.lower() for existing in rows.columns}
+    while name in taken:
+        name += "_"
+    return name

@@ -22,7 +22,7 @@ def link_sharers(rows: DataFrame, node: str, shared: Sequence[str]) -> DataFrame
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Resolve links between two text columns into ``node`` and ``root``, the smallest id it can reach.
+    """Resolve links between two columns of ids into ``node`` and ``root``, the smallest id it can reach.
 
     Roots themselves, which includes all unlinked nodes, get no row.
     """

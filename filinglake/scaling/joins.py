@@ -27,6 +27,11 @@ def fits_broadcast(narrow_rows: DataFrame) -> bool:
     return int(str(size)) <= limit or narrow_rows.count() <= limit
 
 
+def broadcast_if_small(narrow_rows: DataFrame) -> DataFrame:
+    """The table, marked for broadcasting if :func:`fits_broadcast` allows it; a larger one is joined by shuffling."""
+    return F.broadcast(narrow_rows) if fits_broadcast(narrow_rows) else narrow_rows
+
+
 def lookup(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to an aggregate that has one row per key.
 
