@@ -29,13 +29,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    if not paths:
+        return []
+    # Joined in the JVM, as "{parent/a,parent/b}", the names take one call to fetch instead of several each.
+    joined = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    parent = paths[0].getParent().toString().rstrip("/")
+    return sorted(f",{joined[1:-1]}".split(f",{parent}/")[1:])
 
 
-def make_folder(spark: SparkSession, folder: str) -> None:
-    """Create ``folder`` and its parents, unless they exist."""
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

@@ -8,16 +8,12 @@ from filinglake.operators.disclosures import unpivot_revenue_years
 from filinglake.operators.registry import unnest_registry
 from filinglake.scaling.joins import union_all
 from filinglake.scratch import cached, empty
-from filinglake.session import session_settings
 from filinglake.sinks.csv import read_csv
 from filinglake.sinks.store import publish
-from filinglake.sources import landing
 from filinglake.sources.dictionary import MetricDictionary
+from filinglake.sources.landing import Landing
 from filinglake.sources.payloads import REGISTRY, parse_bodies
 
-# Landed files are small. At the default cost per file, a task would get only a few dozen.
-SMALL_FILES = {"spark.sql.files.openCostInBytes": str(64 * 1024)}
-
 # For each JSON table, the least schema that shows how many entries a file has, and that number.
 ENTRY_COUNTS = {
     "submissions": (
@@ -36,29 +32,28 @@ def landed_files_load(spark: SparkSession, landing_dir: str, *, output_dir: str
     """Load a landing folder of per-company JSON files and filing documents into raw tables, and list the files.
 
     The output is an archive on which the other jobs can run, with the standard metric dictionary and today's
-    registry if that has landed. Unreadable and misnamed files are also listed in ``quarantine``.
+    registry if that has landed. Unreadable and misnamed files are also listed in ``quarantine``. Empty files are
+    loaded like any other, but left out of the returned list.
     """
+    landing = Landing.of(spark, landing_dir, ["company_tickers.json", "submissions", "companyfacts", "documents"])
     scans = {
-        "submissions": landing.scan_submissions(spark, landing_dir),
-        "company_facts": landing.scan_company_facts(spark, landing_dir),
-        "filing_documents": landing.scan_filing_documents(spark, landing_dir),
+        "submissions": landing.scan_submissions(),
+        "company_facts": landing.scan_company_facts(),
+        "filing_documents": landing.scan_filing_documents(),
     }
-    registry = parse_bodies(landing.scan_files(spark, landing_dir, "company_tickers.json"), REGISTRY)
-    with publish(spark, output_dir, "landed_files_load") as output, session_settings(spark, SMALL_FILES):
+    registry = parse_bodies(landing.scan_current_registry(), REGISTRY)
+    with publish(spark, output_dir, "landed_files_load") as output, cached(registry):
         output.write("company_tickers.parquet", _as_company_tickers(registry))
         output.write("metric_tags.parquet", MetricDictionary.of().to_table(spark))
-        described = [
-            _describe_files(table, output.write(f"{table}.parquet", scan.where("cik IS NOT NULL")))
-            for table, scan in scans.items()
-        ]
+        described = [_describe_files(table, output.write(f"{table}.parquet", scan)) for table, scan in scans.items()]
         inventory = output.write("inventory", union_all(described))
         quarantined = [
-            inventory.where("NOT readable").selectExpr("path", "cik", "'unreadable' AS reason"),
+            inventory.where("NOT readable OR characters IS NULL").selectExpr("path", "cik", "'unreadable' AS reason"),
             registry.where("payload IS NULL").selectExpr("path", "'unreadable' AS reason"),
-            *(scan.where("cik IS NULL").selectExpr("path", "'misnamed' AS reason") for scan in scans.values()),
+            landing.misnamed().selectExpr("path", "'misnamed' AS reason"),
         ]
         output.write("quarantine", union_all(quarantined))
-    return inventory
+    return inventory.where("characters > 0")
 
 
 def registry_load(spark: SparkSession, landing_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -67,8 +62,8 @@ def registry_load(spark: SparkSession, landing_dir: str, *, output_dir: str | No
     Writes ``companies``, and ``quarantine`` for the files that are misnamed or not one complete JSON object.
     """
     usable = "payload IS NOT NULL AND file_id IS NOT NULL AND snapshot_date IS NOT NULL"
-    parsed = parse_bodies(landing.scan_company_registry(spark, landing_dir), REGISTRY)
-    with publish(spark, output_dir, "registry_load") as output, session_settings(spark, SMALL_FILES), cached(parsed):
+    parsed = parse_bodies(Landing.of(spark, landing_dir, ["registry"]).scan_company_registry(), REGISTRY)
+    with publish(spark, output_dir, "registry_load") as output, cached(parsed):
         output.write("quarantine", parsed.where(f"NOT ({usable})").drop("payload"))
         entries = unnest_registry(parsed.where(usable))
         return output.write(

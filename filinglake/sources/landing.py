@@ -6,71 +6,89 @@
     companyfacts/CIK0000001234.json
     documents/1234/900000001221000024/report.htm
 
-Every file is read whole, as UTF-8, and its company is taken from its path. As with any Spark file
-source, empty files and names that start with a dot or an underscore are not seen.
+The executors list the files and read each one whole, as UTF-8, whatever its name or size. A file's company is
+taken from its path.
 """
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake import files
+from filinglake import task_files
 from filinglake.functions.dates import parse_date
-from filinglake.scratch import empty
 
 PAYLOAD_PATH = r"\A[a-z]+/CIK(-?[0-9]+)\.json\z"
 DOCUMENT_PATH = r"(?s)\Adocuments/(-?[0-9]+)/([^/]+)/(.+)\z"
 REGISTRY_PATH = r"\Aregistry/([^/]+)/(-?[0-9]+)\.json\z"
-
-
-def scan_files(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """The relative ``path``, the ``landed_at`` time and the ``body`` of each file at or below ``name``."""
-    if not files.exists(spark, f"{landing_dir}/{name}"):
-        return empty(spark, "path string, landed_at timestamp, body string")
-    root = files.qualified(spark, landing_dir)
-    with files.batched_listing(spark):
-        landed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(f"{root}/{name}")
-    return landed.selectExpr(
-        f"substr(path, {len(root) + 2}) AS path", "modificationTime AS landed_at", "string(content) AS body"
-    )
-
-
-def scan_company_registry(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The earlier registries, shaped like the ``registry_files`` table."""
-    return scan_files(spark, landing_dir, "registry").select(
-        _path_part(REGISTRY_PATH, 2).try_cast("bigint").alias("file_id"),
-        parse_date(_path_part(REGISTRY_PATH, 1)).alias("snapshot_date"),
-        "body",
-        "path",
-    )
-
-
-def scan_submissions(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The filing lists, shaped like the ``submissions`` table. A misnamed file has a null ``cik``."""
-    return _as_fetches(scan_files(spark, landing_dir, "submissions"), PAYLOAD_PATH)
-
-
-def scan_company_facts(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The reported figures, shaped like the ``company_facts`` table. A misnamed file has a null ``cik``."""
-    return _as_fetches(scan_files(spark, landing_dir, "companyfacts"), PAYLOAD_PATH)
-
-
-def scan_filing_documents(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """The documents, shaped like the ``filing_documents`` table. A misplaced file has a null ``cik``."""
-    named = {"accession_folder": _path_part(DOCUMENT_PATH, 2), "document_name": _path_part(DOCUMENT_PATH, 3)}
-    fetches = _as_fetches(scan_files(spark, landing_dir, "documents"), DOCUMENT_PATH)
-    return fetches.withColumns(named).withColumnRenamed("body", "html")
-
-
-def _as_fetches(landed: DataFrame, pattern: str) -> DataFrame:
-    """The id is a hash, so that a file keeps it when loaded again and separate loads can be combined."""
-    return landed.select(
-        F.xxhash64("path", "landed_at").alias("fetch_id"),
-        _path_part(pattern, 1).try_cast("bigint").alias("cik"),
-        F.col("landed_at").alias("fetched_at"),
-        F.lit(200).alias("http_status"),
-        "body",
-        "path",
-    )
+COMPANY_PATHS = {"submissions": PAYLOAD_PATH, "companyfacts": PAYLOAD_PATH, "documents": DOCUMENT_PATH}
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A landing folder with the ``listed`` files that it held at one time."""
+
+    folder: str
+    listed: DataFrame
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, names: Sequence[str]) -> Self:
+        """List the files and folders with the given ``names`` at the top of ``folder``."""
+        return cls(folder, task_files.list_files(spark, folder, names))
+
+    def scan_current_registry(self) -> DataFrame:
+        """The ``path`` and ``body`` of today's registry, if it has landed."""
+        return self._read(self.listed.where("path = 'company_tickers.json'")).select("path", "body")
+
+    def scan_company_registry(self) -> DataFrame:
+        """The earlier registries, shaped like the ``registry_files`` table. A misnamed file has null ids."""
+        return self._read(self._below("registry")).select(
+            _path_part(REGISTRY_PATH, 2).try_cast("bigint").alias("file_id"),
+            parse_date(_path_part(REGISTRY_PATH, 1)).alias("snapshot_date"),
+            "body",
+            "path",
+        )
+
+    def scan_submissions(self) -> DataFrame:
+        """The filing lists, shaped like the ``submissions`` table."""
+        return self._as_fetches("submissions")
+
+    def scan_company_facts(self) -> DataFrame:
+        """The reported figures, shaped like the ``company_facts`` table."""
+        return self._as_fetches("companyfacts")
+
+    def scan_filing_documents(self) -> DataFrame:
+        """The documents, shaped like the ``filing_documents`` table."""
+        named = {"accession_folder": _path_part(DOCUMENT_PATH, 2), "document_name": _path_part(DOCUMENT_PATH, 3)}
+        return self._as_fetches("documents").withColumns(named).withColumnRenamed("body", "html")
+
+    def misnamed(self) -> DataFrame:
+        """The payloads and documents that the scans leave out, because their ``path`` names no company."""
+        nameless = (F.col("path").startswith(f"{name}/") & _company(name).isNull() for name in COMPANY_PATHS)
+        return self.listed.where(F.greatest(*nameless))
+
+    def _as_fetches(self, name: str) -> DataFrame:
+        """The id is a hash, so that a file keeps it when loaded again and separate loads can be combined."""
+        return self._read(self._below(name).where(_company(name).isNotNull())).select(
+            F.xxhash64("path", "modified_at").alias("fetch_id"),
+            _company(name).alias("cik"),
+            F.col("modified_at").alias("fetched_at"),
+            F.lit(200).alias("http_status"),
+            "body",
+            "path",
+        )
+
+    def _below(self, name: str) -> DataFrame:
+        return self.listed.where(F.col("path").startswith(f"{name}/"))
+
+    def _read(self, listed: DataFrame) -> DataFrame:
+        return task_files.read_texts(listed, self.folder)
+
+
+def _company(name: str) -> Column:
+    return _path_part(COMPANY_PATHS[name], 1).try_cast("bigint")
 
 
 def _path_part(pattern: str, group: int) -> Column:

@@ -7,6 +7,7 @@ from filinglake.plans.incremental import FilingIndexStore
 from filinglake.plans.loads import disclosures_reload, landed_files_load, registry_load
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import Archive
+from filinglake.sources.landing import Landing
 from tests.archives import day, facts_body, filing, filing_list, tuples, year_of
 
 REGISTRY = json.dumps(
@@ -43,7 +44,11 @@ def test_a_landing_folder_becomes_an_archive(spark, tmp_path):
         ("submissions/CIK12345678901.json", "submissions", 12345678901, 10, True, 0),
     ]
     output = Store(spark, f"{tmp_path}/landed_files_load").latest()
-    assert tuples(output.read("quarantine"), "cik", "reason") == [(None, "misnamed"), (2, "unreadable")]
+    assert tuples(output.read("quarantine"), "cik", "reason") == [
+        (None, "misnamed"),
+        (2, "unreadable"),
+        (3, "unreadable"),
+    ]
     documents = Archive(spark, output.folder).table("filing_documents")
     assert tuples(documents, "accession_folder", "document_name", "html") == [
         ("124", "a b%20+.htm.gz", "\U0001f600\r\né")
@@ -52,6 +57,16 @@ def test_a_landing_folder_becomes_an_archive(spark, tmp_path):
     assert tuples(totals, "entries", "successes", "financial_records", "filings_count") == [(3, 1, 3, 1)]
 
 
+def test_documents_of_any_name_are_loaded_without_a_central_file_list(spark, tmp_path):
+    names = [".c.htm", "[a]*?.htm", "_b.htm", "a=b#é.htm", "h._COPYING_", "x:y.htm"]
+    folder = land(tmp_path / "landing", {f"documents/1/_2/{name}": name for name in names})
+    assert tuples(landed_files_load(spark, folder), "path", "characters") == [
+        (f"documents/1/_2/{name}", len(name)) for name in names
+    ]
+    scanned = Landing.of(spark, folder, ["documents"]).scan_filing_documents()
+    assert not any(folder in path for path in scanned.inputFiles())
+
+
 def test_separate_loads_can_feed_one_index(spark, tmp_path):
     index = FilingIndexStore(Store(spark, f"{tmp_path}/index"))
     for cik in (1, 2):
@@ -71,6 +86,7 @@ def test_registry_files_are_loaded_in_written_order_or_not_at_all(spark, tmp_pat
         "registry/2023-12-31/1.json": REGISTRY,
         "registry/2023-12-31/2.json": REGISTRY[:-1],
         "registry/2022-12-31/3.json": "{}",
+        "registry/2022-12-31/4.json": "",
     }
     companies = registry_load(spark, land(tmp_path / "landing", files), output_dir=str(tmp_path))
     assert tuples(companies) == [
@@ -78,7 +94,7 @@ def test_registry_files_are_loaded_in_written_order_or_not_at_all(spark, tmp_pat
         (1, 1, day("2023-12-31"), None, None, "12345678901"),
         (1, 2, day("2023-12-31"), None, None, None),
     ]
-    assert tuples(Store(spark, f"{tmp_path}/registry_load").latest().read("quarantine"), "file_id") == [(2,)]
+    assert tuples(Store(spark, f"{tmp_path}/registry_load").latest().read("quarantine"), "file_id") == [(2,), (4,)]
 
 
 def test_exports_are_stacked_by_column_name(spark, tmp_path):
