@@ -9,7 +9,7 @@ from filinglake.functions.ratios import clip
 from filinglake.models.training import with_prior
 from filinglake.operators.statements import with_ratios, years_apart
 
-# Inputs and target are limited to this size for training: beyond it a ratio is nearly always a scale error.
+# Beyond this size a ratio is nearly always a scale error. It is then not used as an input, and is clipped as a target.
 PLAUSIBLE = 0.4
 INPUTS = ("recent_roa", "usual_roa", "accruals")
 
@@ -34,8 +34,12 @@ def forecast_panel(statements: DataFrame) -> DataFrame:
 
 
 def train_forecast_model(panel: DataFrame) -> LinearRegressionModel:
-    """Fit a linear model: earnings revert to the company's usual level, and faster when they are accruals."""
-    examples = _with_features(panel.where(f"abs(next_roa) <= {PLAUSIBLE}")).selectExpr("features", "next_roa AS label")
+    """Fit a linear model: earnings revert to the company's usual level, and faster when they are accruals.
+
+    Every row with a ``next_roa`` takes part.
+    """
+    label = clip("next_roa", -PLAUSIBLE, PLAUSIBLE).alias("label")
+    examples = _with_features(panel.where("next_roa IS NOT NULL")).select("features", label)
     learner = LinearRegression(solver="normal", regParam=1e-6, weightCol="weight")
     return learner.fit(with_prior(examples, len(INPUTS), [0.0]))
 

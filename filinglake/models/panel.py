@@ -1,15 +1,14 @@
-"""Least-squares models of the company-year panel, solved exactly from aggregated moments."""
+"""Least-squares models of the company-year panel, solved from aggregates."""
 
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.ratios import clip
+from filinglake.models.year_effects import solve_year_effects
 from filinglake.operators.statements import with_growth, with_ratios
-from filinglake.scaling.joins import lookup
+from filinglake.scaling.joins import broadcast_if_small, lookup
 from filinglake.scratch import materialize
 
-MAX_YEARS = 1_000
 MIN_OBSERVATIONS = 4
 # Regressors whose squared correlation is this close to 1 count as collinear.
 COLLINEARITY = 1e-12
@@ -19,7 +18,7 @@ def fit_firm_year_effects(statements: DataFrame) -> DataFrame:
     """Split return on assets, limited to [-1, 1], into a company effect, a year effect and a ``residual``.
 
     Subtracting company means removes the company effects and leaves one equation per year, so the
-    system to solve does not grow with the number of companies and needs no iteration over the data.
+    system to solve does not grow with the number of companies.
     """
     company = Window.partitionBy("cik")
     panel = materialize(
@@ -28,43 +27,13 @@ def fit_firm_year_effects(statements: DataFrame) -> DataFrame:
         .select("cik", "fiscal_year", clip("return_on_assets", -1.0, 1.0).alias("observed"))
         .withColumn("company_mean", F.avg("observed").over(company))
     )
-    effects = _solve_year_effects(panel)
-    year_effect = F.create_map(*(F.lit(item) for pair in effects.items() for item in pair)).cast("map<int, double>")
     return (
-        panel.withColumn("year_effect", F.try_element_at(year_effect, "fiscal_year"))
+        panel.join(broadcast_if_small(solve_year_effects(panel)), "fiscal_year")
         .withColumn("fitted", F.expr("company_mean + year_effect") - F.avg("year_effect").over(company))
         .selectExpr("cik", "fiscal_year", "observed", "fitted", "observed - fitted AS residual")
     )
 
 
-def _solve_year_effects(panel: DataFrame) -> dict[int, float]:
-    years = (
-        panel.groupBy("fiscal_year")
-        .agg(F.count("*").alias("companies"), F.expr("sum(observed - company_mean) AS deviation"))
-        .take(MAX_YEARS + 1)
-    )
-    if len(years) > MAX_YEARS:
-        raise ValueError(f"The panel has more than {MAX_YEARS} distinct fiscal years; its years are corrupt.")
-    # Companies that report the same years weigh on the system alike, so they are counted together.
-    overlaps = (
-        panel.groupBy("cik")
-        .agg(F.expr("sort_array(collect_list(fiscal_year)) AS years"))
-        .groupBy("years")
-        .agg(F.expr("count(*) / size(years) AS weight"))
-        .withColumn("one", F.explode("years"))
-        .withColumn("other", F.explode("years"))
-        .groupBy("one", "other")
-        .sum("weight")
-    )
-    position = {year.fiscal_year: at for at, year in enumerate(years)}
-    system = np.diag([float(year.companies) for year in years])
-    for one, other, weight in overlaps.collect():
-        system[position[one], position[other]] -= weight
-    # The effects are only determined up to a constant; any solution gives the same fitted values.
-    solution = np.linalg.lstsq(system, [year.deviation for year in years], rcond=1e-12)[0]
-    return dict(zip(position, solution.tolist()))
-
-
 def accrual_sample(statements: DataFrame) -> DataFrame:
     """The company-years with accruals, revenue growth and return on assets, each limited to [-1, 1]."""
     limited = (clip(name, -1.0, 1.0).alias(name) for name in ("accruals", "revenue_growth", "return_on_assets"))

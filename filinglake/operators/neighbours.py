@@ -7,6 +7,7 @@ can be, and it is then sent only to the other cells within that distance.
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from filinglake.scratch import materialize
 from filinglake.session import fixed_partitions
 
 CELL_SIZE = 2_048
+SITES_PER_BLOCK = 128
 MAX_SLABS = 6
 # Divisible by every number of slabs up to MAX_SLABS, so that any of them can be cut evenly.
 QUANTILE_STEPS = 60
@@ -113,17 +115,27 @@ def _search_cells(sites: DataFrame, points: DataFrame, wanted: int) -> DataFrame
 
     def search(sites: pa.Table, points: pa.Table) -> pa.Table:
         points = points.sort_by("cik")
-        ids, coordinates = points["cik"].to_numpy(), np.array(points["point"].to_pylist(), order="F").T
-        distances, ciks = [], []
-        for profile in sites["profile"].to_pylist():
-            gaps = np.sqrt(((coordinates - np.array(profile)[:, None]) ** 2).sum(axis=0))
-            limit = np.partition(gaps, wanted - 1)[wanted - 1] if len(gaps) > wanted else np.inf
-            close = np.flatnonzero(gaps <= limit)
-            close = close[np.argsort(gaps[close], kind="stable")[:wanted]]
-            distances.append(gaps[close])
-            ciks.append(ids[close])
-        found = sites.append_column("distance", pa.array(distances, pa.list_(pa.float64())))
-        return found.append_column("cik", pa.array(ciks, pa.list_(pa.int64())))
+        ids, kept = points["cik"].to_numpy(), min(wanted, len(points))
+        distances, places = np.empty((len(sites), kept)), np.empty((len(sites), kept), np.int64)
+        if distances.size:
+            profiles, coordinates = (
+                pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
+                for vectors in (sites["profile"], points["point"])
+            )
+            for first in range(0, len(sites), SITES_PER_BLOCK):
+                block = slice(first, first + SITES_PER_BLOCK)
+                distances[block], places[block] = nearest(profiles[block], coordinates, kept)
+        offsets = np.arange(len(sites) + 1, dtype=np.int32) * kept
+        found = sites.append_column("distance", pa.ListArray.from_arrays(offsets, distances.ravel()))
+        return found.append_column("cik", pa.ListArray.from_arrays(offsets, ids[places.ravel()]))
+
+    def nearest(profiles: np.ndarray, coordinates: np.ndarray, kept: int) -> tuple[np.ndarray, np.ndarray]:
+        gaps = np.sqrt(sum(np.subtract.outer(own, theirs) ** 2 for own, theirs in zip(profiles.T, coordinates.T)))
+        # All points as close as the last one wanted are sorted, so that ties go to the earliest.
+        rows, columns = np.nonzero(gaps <= np.partition(gaps, kept - 1)[:, [kept - 1]])
+        ranked = columns[np.lexsort((gaps[rows, columns], rows))]
+        places = ranked[np.searchsorted(rows, np.arange(len(gaps)))[:, None] + np.arange(kept)]
+        return np.take_along_axis(gaps, places, axis=1), places
 
     schema = "fiscal_year int, profile array<double>, cell string, distance array<double>, cik array<bigint>"
     members = points.selectExpr("cell AS point_cell", "cik", "profile AS point")

@@ -119,6 +119,32 @@ def test_firm_year_effects_on_a_panel_in_separate_pieces(spark, archive):
     assert [row[-1] for row in residuals] == pytest.approx([0.05, -0.05, -0.05, 0.05, 0, 0, 0], abs=1e-9)
 
 
+def test_firm_year_effects_on_a_panel_of_over_a_thousand_years(spark, archive):
+    """One company reports every year, a chain of others two years each, and a few any five."""
+    noise, years = np.random.default_rng(1), range(1000, 2002)
+    cells = [(0, year) for year in years] + [(year, year + step) for year in years[:300] for step in (0, 1)]
+    cells += [(cik, int(year)) for cik in range(1, 9) for year in noise.choice(years, 5, replace=False)]
+    panel = pd.DataFrame(sorted(cells), columns=KEY).assign(income=noise.integers(-50, 50, len(cells)))
+    feed = [
+        record(metric, val, fy=year, cik=cik)
+        for cik, year, income in panel.itertuples(index=False)
+        for metric, val in [("assets", 100), ("net_income", income)]
+    ]
+    result = frame(research.firm_year_effects(spark, archive(fact_feed=feed))).sort_values(KEY)
+    exact = fitted(pd.get_dummies(panel[KEY].astype(str)), panel.income / 100)
+    assert list(result.fitted) == pytest.approx(exact, abs=1e-7)
+
+
+def test_forecasts_learn_from_extreme_outcomes_too(spark, archive):
+    feed = [
+        record(metric, val, fy=year)
+        for year in range(2017, 2023)
+        for metric, val in [("assets", 100), ("net_income", 90)]
+    ]
+    ((forecast,),) = tuples(research.earnings_forecast(spark, archive(fact_feed=feed)), "forecast")
+    assert forecast > 0.35
+
+
 def test_abnormal_accruals_match_least_squares(spark, data):
     folder, stated = data
     terms = ["accruals", "revenue_growth", "return_on_assets"]
