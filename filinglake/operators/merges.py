@@ -2,6 +2,9 @@
 
 Each function takes the stored rows and a load and returns just the rows to upsert. Loads may come in
 any order. The stored side is first narrowed to what the load can touch.
+
+A table's ``SPREAD`` decides which of its rows are stored together. It keeps the rows of one merge in one part, and is
+finer than the company, so that a huge company is in many parts.
 """
 
 from pyspark.sql import DataFrame
@@ -14,12 +17,15 @@ from filinglake.scaling.joins import prefilter, union_all
 from filinglake.sources.fetches import succeeded
 
 FILING_KEY = ("cik", "accession_number")
+# An accession number begins with the filer's id and the year.
+FILING_SPREAD = ("cik", "substring_index(accession_number, '-', 2)")
 FILING_STORE = (
     "cik bigint, accession_number string, form string, filing_date date, primary_document string,"
     " first_seen_at timestamp, last_seen_at timestamp, fetches bigint, last_fetch_id bigint"
 )
 
 FACT_KEY = ("cik", "accn", "taxonomy", "tag", "unit", "start_date", "end_date")
+FACT_SPREAD = ("cik", "accn")
 FACT_STORE = (
     "cik bigint, accn string, taxonomy string, tag string, unit string, start_date date, end_date date,"
     " val decimal(28,6), filed date, action string, base_val decimal(28,6), record_id bigint"
@@ -27,6 +33,7 @@ FACT_STORE = (
 
 FIGURE = ("cik", "tag", "unit", "start_date", "end_date")
 HISTORY_KEY = (*FIGURE, "filed")
+HISTORY_SPREAD = ("cik", "end_date")
 HISTORY_STORE = (
     "cik bigint, tag string, unit string, start_date date, end_date date, filed date, record_id bigint,"
     " val decimal(28,6), version int, valid_to date"

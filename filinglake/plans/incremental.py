@@ -22,7 +22,8 @@ from filinglake.operators.screening import accepted
 from filinglake.plans.extraction import Extraction
 from filinglake.scaling.ranking import even_ranges
 from filinglake.scratch import cached, materialize
-from filinglake.sinks.store import KeyedTable, Store, publish
+from filinglake.sinks.store import Store, publish
+from filinglake.sinks.tables import KeyedTable, load
 from filinglake.sources.archive import Archive
 from filinglake.sources.dictionary import MetricDictionary
 from filinglake.sources.fetches import parse_fetches, succeeded
@@ -33,17 +34,19 @@ class FilingIndexStore:
     """Every periodic report ever listed, including those that have dropped off the recent lists."""
 
     def __init__(self, store: Store):
-        self._table = KeyedTable(store, "filings", merges.FILING_KEY, merges.FILING_STORE)
+        self._table = KeyedTable(store, "filings", merges.FILING_STORE, merges.FILING_KEY, merges.FILING_SPREAD)
+        self._applied = KeyedTable(store, "applied_fetches", "fetch_id bigint, cik bigint", ["fetch_id"])
 
     def apply(self, submissions: DataFrame) -> None:
         """Upsert a load of fetches. The ids applied are committed with it, so no fetch is counted twice."""
-        applied = self._table.store.appended("applied_fetches", "fetch_id bigint")
+        applied = self._applied.read(near=submissions)
         with cached(succeeded(submissions).select("fetch_id", "cik").join(applied, "fetch_id", "left_anti")) as new:
             if new.isEmpty():
                 return
             filings = accepted(screen_filings(parse_fetches(submissions, parse_submissions, new), years_back=None))
-            with self._table.upserting(merges.merge_filings(self._table.read(), filings, new)) as commit:
-                commit.write("applied_fetches", new)
+            with cached(filings):
+                merged = merges.merge_filings(self._table.read(near=filings), filings, new)
+                load({self._table: merged, self._applied: new})
 
     def read(self) -> DataFrame:
         """The index."""
@@ -54,7 +57,7 @@ class FactStore:
     """Every reported fact of every taxonomy: started from the payloads, then corrected and extended by the feed."""
 
     def __init__(self, store: Store):
-        self._table = KeyedTable(store, "facts", merges.FACT_KEY, merges.FACT_STORE)
+        self._table = KeyedTable(store, "facts", merges.FACT_STORE, merges.FACT_KEY, merges.FACT_SPREAD)
 
     def start(self, archive: Archive) -> None:
         """Load the base from the companies' current payloads, unless the store already has one."""
@@ -63,8 +66,7 @@ class FactStore:
 
     def apply(self, feed: DataFrame) -> None:
         """Merge a load of the feed; its invalid records go to ``quarantine`` in the same commit."""
-        with self._table.upserting(merges.merge_facts(self._table.read(), feed)) as commit:
-            commit.write("quarantine", invalid_records(feed))
+        load({self._table: merges.merge_facts(self._table.read(near=feed), feed)}, quarantine=invalid_records(feed))
 
     def read(self) -> DataFrame:
         """The facts, each with the ``action`` that the feed took on it."""
@@ -75,12 +77,13 @@ class ValueHistoryStore:
     """For each standard figure, the days between which each of its values was the published one."""
 
     def __init__(self, store: Store, dictionary: MetricDictionary):
-        self._table = KeyedTable(store, "history", merges.HISTORY_KEY, merges.HISTORY_STORE)
+        self._table = KeyedTable(store, "history", merges.HISTORY_STORE, merges.HISTORY_KEY, merges.HISTORY_SPREAD)
         self._dictionary = dictionary
 
     def apply(self, feed: DataFrame) -> None:
         """Merge a load of the feed; late records correct the intervals already stored."""
-        self._table.upsert(merges.merge_history(self._table.read(), standard_records(feed, self._dictionary)))
+        records = standard_records(feed, self._dictionary)
+        self._table.upsert(merges.merge_history(self._table.read(near=records), records))
 
     def read(self) -> DataFrame:
         """The intervals."""
@@ -91,13 +94,13 @@ class QualityReportStore:
     """Each company's quality report, made from its current facts payload."""
 
     def __init__(self, store: Store, dictionary: MetricDictionary, as_of: date = AS_OF, years_back: int = YEARS_BACK):
-        self._table = KeyedTable(store, "reports", ["cik"], merges.REPORT_STORE)
+        self._table = KeyedTable(store, "reports", merges.REPORT_STORE, ["cik"])
         self._parse = partial(parse_metric_facts, dictionary=dictionary.preferred())
         self._screen = partial(screen_facts, dictionary=dictionary.preferred(), as_of=as_of, years_back=years_back)
 
     def apply(self, company_facts: DataFrame, run_no: int) -> None:
         """Recheck the companies, and only those, whose current fetch a load of fetches replaces."""
-        with cached(merges.replaced_payloads(self._table.read(), company_facts)) as replaced:
+        with cached(merges.replaced_payloads(self._table.read(near=company_facts), company_facts)) as replaced:
             if replaced.isEmpty():
                 return
             facts = accepted(self._screen(parse_fetches(company_facts, self._parse, replaced)))

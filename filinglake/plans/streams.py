@@ -1,42 +1,41 @@
 """Streaming jobs. Each returns its stored result once it has caught up.
 
-By default a job replays the archive in ``replay_parts`` deliveries, stopping after each and resuming from
-its checkpoint. In production, schedule it with ``replay_parts=0`` and a fixed ``output_dir``: every call then
-processes the files that were added to the archive's tables since the last one.
+Schedule a job with a fixed ``output_dir``: every call then resumes from its checkpoint and processes the files that
+were added to the archive's tables since the last one. Nothing is copied. A job with streaming state takes
+``state_partitions``; see :class:`StreamRun`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.defaults import BALANCE_TOLERANCE_PCT
+from filinglake.functions.dates import utc_date
 from filinglake.operators.feed import classify_records
+from filinglake.scaling.joins import union_all
 from filinglake.scratch import cached, materialize
-from filinglake.sinks.store import KeyedTable, Store
+from filinglake.sinks.store import Store
+from filinglake.sinks.tables import DailyLog, KeyedTable
 from filinglake.sources.archive import Archive
 from filinglake.streaming import batch_merges, live_tables
 from filinglake.streaming.runtime import StreamRun
 
-REPLAY_PARTS = 3
 
-
-def stream_fact_ingest(
-    spark: SparkSession, data_dir: str, *, replay_parts: int = REPLAY_PARTS, output_dir: str | None = None
-) -> DataFrame:
+def stream_fact_ingest(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Ingest the record feed exactly once: validate each record, name its metric and quarantine the bad ones."""
-    run = _open(spark, data_dir, output_dir, "stream_fact_ingest", replay_parts)
+    run = _open(spark, data_dir, output_dir, "stream_fact_ingest")
     classified = classify_records(run.read("fact_feed"), run.archive.dictionary)
-    run.for_each_batch(classified, lambda batch: batch_merges.ingest_batch(run.store, batch))
-    return run.store.appended(
-        "records", "record_id bigint, cik bigint, tag string, val decimal(28,6), outcome string, metric string"
-    )
+    classified = classified.withColumn("received_day", utc_date("received_at"))
+    logs = [DailyLog(run.store, name, classified.schema, "received_day") for name in ("loaded", "quarantined")]
+    run.for_each_batch(classified, lambda batch: batch_merges.ingest_batch(*logs, batch))
+    return union_all(log.read() for log in logs).select("record_id", "cik", "tag", "val", "outcome", "metric")
 
 
 def stream_latest_annual_facts(
-    spark: SparkSession, data_dir: str, *, replay_parts: int = REPLAY_PARTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, state_partitions: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a live table of the latest filed annual value per company, year and metric."""
-    run = _open(spark, data_dir, output_dir, "stream_latest_annual_facts", replay_parts)
+    run = _open(spark, data_dir, output_dir, "stream_latest_annual_facts", state_partitions)
     latest = live_tables.latest_annual_facts(run.read("fact_feed"), run.archive.dictionary)
-    table = KeyedTable(run.store, "latest", live_tables.ANNUAL_FACT_KEY, latest.schema)
+    table = KeyedTable(run.store, "latest", latest.schema, live_tables.ANNUAL_FACT_KEY, ["cik", "fiscal_year"])
     run.for_each_batch(latest, table.upsert)
     return table.read()
 
@@ -46,48 +45,44 @@ def stream_balance_check(
     data_dir: str,
     *,
     tolerance_pct: float = BALANCE_TOLERANCE_PCT,
-    replay_parts: int = REPLAY_PARTS,
+    state_partitions: int | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Check each balance sheet as soon as its three totals have arrived, and again after corrections."""
-    run = _open(spark, data_dir, output_dir, "stream_balance_check", replay_parts)
+    run = _open(spark, data_dir, output_dir, "stream_balance_check", state_partitions)
     verdicts = live_tables.balance_verdicts(run.read("fact_feed"), run.archive.dictionary, tolerance_pct)
-    table = KeyedTable(run.store, "verdicts", live_tables.SHEET_KEY, verdicts.schema)
+    table = KeyedTable(run.store, "verdicts", verdicts.schema, live_tables.SHEET_KEY, ["cik", "accn"])
     run.for_each_batch(verdicts, table.upsert)
     return table.read()
 
 
 def stream_daily_arrivals(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    late_after_days: int = 2,
-    replay_parts: int = REPLAY_PARTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, late_after_days: int = 2, output_dir: str | None = None
 ) -> DataFrame:
     """Monitor the daily inflow of records and filings by form, and how much of it comes late."""
-    run = _open(spark, data_dir, output_dir, "stream_daily_arrivals", replay_parts)
-    table = KeyedTable(run.store, "counts", batch_merges.DAILY_KEY, batch_merges.DAILY_COUNTS)
+    run = _open(spark, data_dir, output_dir, "stream_daily_arrivals")
+    table = KeyedTable(run.store, "counts", batch_merges.DAILY_COUNTS, batch_merges.DAILY_KEY, ["received_day"])
     arrivals = batch_merges.record_arrivals(run.read("fact_feed"), late_after_days)
-    run.for_each_batch(arrivals, lambda batch: batch_merges.count_arrivals(table, batch))
+    log = DailyLog(run.store, "records", arrivals.schema, "received_day")
+    run.for_each_batch(arrivals, lambda batch: batch_merges.count_arrivals(table, log, batch))
     return table.read()
 
 
 def stream_new_filing_alerts(
-    spark: SparkSession, data_dir: str, *, replay_parts: int = REPLAY_PARTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, state_partitions: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Alert once for every new periodic report of a company whose ticker someone has asked about."""
-    run = _open(spark, data_dir, output_dir, "stream_new_filing_alerts", replay_parts)
+    run = _open(spark, data_dir, output_dir, "stream_new_filing_alerts", state_partitions)
     watchlist = live_tables.build_watchlist(run.archive.table("report_requests"), run.archive.table("company_tickers"))
     return run.append(live_tables.new_filing_alerts(run.read("submissions"), materialize(watchlist)), "alerts")
 
 
 def stream_revenue_extraction(
-    spark: SparkSession, data_dir: str, *, replay_parts: int = REPLAY_PARTS, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, state_partitions: int | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Extract revenue from documents as they land, replacing earlier results when one is downloaded again."""
-    run = _open(spark, data_dir, output_dir, "stream_revenue_extraction", replay_parts)
-    table = KeyedTable(run.store, "revenue", live_tables.TABLE_KEY, live_tables.REVENUE_LINES)
+    run = _open(spark, data_dir, output_dir, "stream_revenue_extraction", state_partitions)
+    table = KeyedTable(run.store, "revenue", live_tables.REVENUE_LINES, live_tables.TABLE_KEY)
 
     def store_lines(changed_tables: DataFrame) -> None:
         with cached(changed_tables):
@@ -99,20 +94,17 @@ def stream_revenue_extraction(
 
 
 def stream_document_matching(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    max_wait_hours: int = 168,
-    replay_parts: int = REPLAY_PARTS,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, *, max_wait_hours: int = 168, output_dir: str | None = None
 ) -> DataFrame:
     """Match annual filings on the feed with their downloaded documents, flagging those that come late or never."""
-    run = _open(spark, data_dir, output_dir, "stream_document_matching", replay_parts)
-    table = KeyedTable(run.store, "matches", batch_merges.MATCH_KEY, batch_merges.MATCHES)
+    run = _open(spark, data_dir, output_dir, "stream_document_matching")
+    table = KeyedTable(run.store, "matches", batch_merges.MATCHES, batch_merges.MATCH_KEY, batch_merges.MATCH_SPREAD)
     arrivals = batch_merges.filing_arrivals(run.read("fact_feed"), run.read("filing_documents"))
     run.for_each_batch(arrivals, lambda batch: batch_merges.match_arrivals(table, batch, max_wait_hours))
     return table.read().where("accn IS NOT NULL").drop("accession_folder")
 
 
-def _open(spark: SparkSession, data_dir: str, output_dir: str | None, job: str, replay_parts: int) -> StreamRun:
-    return StreamRun(Archive(spark, data_dir), Store.for_job(spark, output_dir, job), replay_parts)
+def _open(
+    spark: SparkSession, data_dir: str, output_dir: str | None, job: str, state_partitions: int | None = None
+) -> StreamRun:
+    return StreamRun(Archive(spark, data_dir), Store.for_job(spark, output_dir, job), state_partitions)

@@ -10,31 +10,42 @@ together. A rerun replaces earlier output by superseding it; nothing is deleted.
 writer at a time.
 """
 
+import json
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from filinglake import files
-from filinglake.scaling.joins import union_all
 from filinglake.scratch import empty, new_folder
 
 log = logging.getLogger(__name__)
 
+NOTES_FILE = "_notes.json"
+
 
 @dataclass(frozen=True)
 class Commit:
-    """The datasets that one run or load wrote."""
+    """The datasets that one run or load wrote. While it is open, it may change the store's ``notes``."""
 
     spark: SparkSession
     folder: str
-    label: str
+    notes: dict = field(default_factory=dict)
+
+    @property
+    def name(self) -> str:
+        """The folder's name: the commit's number, its label and a random part."""
+        return self.folder.rpartition("/")[2]
+
+    @property
+    def number(self) -> int:
+        """The commit's place in its store, from 1."""
+        return int(self.name.partition("-")[0])
 
     def path(self, dataset: str) -> str:
         """The folder of one dataset."""
@@ -45,9 +56,10 @@ class Commit:
         rows.write.partitionBy(*partition_by).parquet(self.path(dataset))
         return self.spark.read.schema(rows.schema).parquet(self.path(dataset)).select(*rows.columns)
 
-    def read(self, dataset: str) -> DataFrame:
-        """Read one of the commit's Parquet datasets."""
-        return self.spark.read.parquet(self.path(dataset))
+    def read(self, dataset: str, schema: StructType | str | None = None) -> DataFrame:
+        """Read one of the commit's Parquet datasets. One that is partitioned and empty needs a ``schema``."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(self.path(dataset))
 
 
 @dataclass(frozen=True)
@@ -65,8 +77,7 @@ class Store:
     def commits(self) -> list[Commit]:
         """The finished commits, oldest first."""
         names = files.list_names(self.spark, f"{self.folder}/_commits")
-        names.sort(key=lambda name: int(name.split("-")[0]))
-        return [Commit(self.spark, f"{self.folder}/{name}", name.split("-")[1]) for name in names]
+        return sorted((Commit(self.spark, f"{self.folder}/{name}") for name in names), key=lambda commit: commit.number)
 
     def latest(self) -> Commit:
         """The output of the last finished run."""
@@ -75,20 +86,27 @@ class Store:
             raise FileNotFoundError(f"Nothing has been published in {self.folder}.")
         return commits[-1]
 
+    def notes(self) -> dict:
+        """The small JSON record that each commit hands on to the next."""
+        paths = [commit.path(NOTES_FILE) for commit in self.commits()[-1:]]
+        if not paths or not files.exists(self.spark, paths[0]):
+            return {}
+        return json.loads(files.read_bytes(self.spark, paths[0]))
+
     @contextmanager
     def commit(self, label: str = "run") -> Iterator[Commit]:
         """Open a commit that is published if the ``with`` block ends without an error."""
         name = f"{len(self.commits()) + 1:06d}-{label}-{uuid.uuid4().hex[:8]}"
-        yield Commit(self.spark, f"{self.folder}/{name}", label)
+        commit = Commit(self.spark, f"{self.folder}/{name}", self.notes())
+        yield commit
+        if commit.notes:
+            files.write_bytes(self.spark, commit.path(NOTES_FILE), json.dumps(commit.notes).encode())
         files.touch(self.spark, f"{self.folder}/_commits/{name}")
         log.info("Published %s/%s", self.folder, name)
 
-    def appended(self, dataset: str, schema: str, partitions: Sequence[str] | None = None) -> DataFrame:
-        """A dataset that commits add to, or only some partition folders of it, like ``year=2024``."""
-        paths = [commit.path(dataset) for commit in self.commits()]
-        if partitions is not None:
-            paths = [f"{path}/{partition}" for path in paths for partition in partitions]
-        return _read_parquet(self.spark, schema, [path for path in paths if files.exists(self.spark, path)])
+    def appended(self, dataset: str, schema: str) -> DataFrame:
+        """A dataset that every commit adds to. For many commits, see :mod:`filinglake.sinks.tables`."""
+        return read_folders(self.spark, schema, [commit.path(dataset) for commit in self.commits()])
 
 
 def publish(spark: SparkSession, output_dir: str | None, job: str) -> AbstractContextManager[Commit]:
@@ -96,61 +114,8 @@ def publish(spark: SparkSession, output_dir: str | None, job: str) -> AbstractCo
     return Store.for_job(spark, output_dir, job).commit()
 
 
-@dataclass(frozen=True)
-class KeyedTable:
-    """A stored table that is updated by key. Null keys are equal.
-
-    An upsert writes only the rows that change, so its cost follows the load and not the table. After
-    ``compact_after`` upserts they are folded into a new snapshot, which keeps reads cheap.
-    """
-
-    store: Store
-    dataset: str
-    key: Sequence[str]
-    schema: StructType | str
-    compact_after: int = 16
-
-    def read(self) -> DataFrame:
-        """The table as of the last finished commit."""
-        spark = self.store.spark
-        layers = [_read_parquet(spark, self.schema, [commit.path(self.dataset)]) for commit in self._live_commits()]
-        if len(layers) <= 1:
-            return layers[0] if layers else empty(spark, self.schema)
-        base, *upserts = layers
-        replaced = union_all(upsert.select(*self.key) for upsert in upserts).alias("replaced")
-        same_key = F.expr(" AND ".join(f"base.{name} <=> replaced.{name}" for name in self.key))
-        return base.alias("base").join(replaced, same_key, "left_anti").unionByName(self._newest(upserts))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows``, replacing stored rows with the same key."""
-        with self.upserting(rows):
-            pass
-
-    @contextmanager
-    def upserting(self, rows: DataFrame) -> Iterator[Commit]:
-        """Like :meth:`upsert`, but the ``with`` block can add datasets to the same commit."""
-        with self.store.commit("upsert") as commit:
-            rows.write.parquet(commit.path(self.dataset))
-            yield commit
-        if len(self._live_commits()) > self.compact_after:
-            with self.store.commit("snapshot") as snapshot:
-                self.read().write.parquet(snapshot.path(self.dataset))
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self.store.commits()
-        last_snapshot = max((at for at, commit in enumerate(commits) if commit.label == "snapshot"), default=0)
-        return commits[last_snapshot:]
-
-    def _newest(self, upserts: Sequence[DataFrame]) -> DataFrame:
-        if len(upserts) == 1:
-            return upserts[0]
-        values = [name for name in upserts[0].columns if name not in self.key]
-        layered = union_all(upsert.withColumn("layer", F.lit(layer)) for layer, upsert in enumerate(upserts))
-        newest = layered.groupBy(*self.key).agg(F.max_by(F.struct(*values), "layer").alias("newest"))
-        return newest.select(*self.key, "newest.*")
-
-
-def _read_parquet(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+def read_folders(spark: SparkSession, schema: StructType | str, paths: Sequence[str]) -> DataFrame:
+    """The Parquet files at any depth below ``paths``, of which there may be none."""
     if not paths:
         return empty(spark, schema)
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)

@@ -6,8 +6,6 @@ record of the same day, and each batch consults just the days it touches. Every
 given a batch twice.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,29 +13,24 @@ from filinglake.functions.dates import utc_date
 from filinglake.functions.identifiers import accession_folder
 from filinglake.operators.feed import valid_records
 from filinglake.scaling.joins import prefilter, union_all
-from filinglake.sinks.store import Commit, KeyedTable, Store
+from filinglake.scratch import cached
+from filinglake.sinks.tables import DailyLog, KeyedTable, load
 from filinglake.sources.fetches import succeeded
 
-INGEST_SHELVES = ("loaded", "quarantined")
-
 DAILY_KEY = ("received_day", "form")
 DAILY_COUNTS = "received_day date, form string, records bigint, filings bigint, late_records bigint"
 
 MATCH_KEY = ("cik", "accession_folder", "accn")
+MATCH_SPREAD = ("cik", "accession_folder")
 MATCHES = "cik bigint, accession_folder string, accn string, facts_at timestamp, document_at timestamp, status string"
 
 
-def ingest_batch(store: Store, classified: DataFrame) -> None:
-    """Append the batch's unseen records to ``records/shelf=loaded`` or ``records/shelf=quarantined``."""
-    shelf = F.expr("IF(outcome IN ('accepted', 'unmapped'), 'loaded', 'quarantined')")
-    batch = classified.withColumns({"received_day": utc_date("received_at"), "shelf": shelf})
-    days = _days_of(batch)
-    seen = union_all(
-        _stored_on(store, f"records/shelf={name}", "record_id bigint, received_day date", days)
-        for name in INGEST_SHELVES
-    )
-    with store.commit("batch") as commit:
-        _append_by_day(commit, batch.distinct().join(seen, "record_id", "left_anti"), "shelf")
+def ingest_batch(loaded: DailyLog, quarantined: DailyLog, classified: DataFrame) -> None:
+    """Append each of the batch's unseen records to one of the two logs."""
+    seen = union_all(log.read(near=classified) for log in (loaded, quarantined))
+    usable = F.col("outcome").isin("accepted", "unmapped")
+    with cached(classified.distinct().join(seen, "record_id", "left_anti")) as unseen:
+        load({loaded: unseen.where(usable), quarantined: unseen.where(~usable)})
 
 
 def record_arrivals(feed: DataFrame, late_after_days: int) -> DataFrame:
@@ -51,10 +44,10 @@ def record_arrivals(feed: DataFrame, late_after_days: int) -> DataFrame:
     )
 
 
-def count_arrivals(table: KeyedTable, arrivals: DataFrame) -> None:
+def count_arrivals(table: KeyedTable, log: DailyLog, arrivals: DataFrame) -> None:
     """Log a batch of :func:`record_arrivals` and recount, exactly, the days on which they fall."""
     counts = (
-        _stored_on(table.store, "records", arrivals.schema.toDDL(), _days_of(arrivals))
+        log.read(near=arrivals)
         .unionByName(arrivals)
         .distinct()
         .groupBy(*DAILY_KEY, "accn")
@@ -66,8 +59,7 @@ def count_arrivals(table: KeyedTable, arrivals: DataFrame) -> None:
             F.expr("sum(late_records) AS late_records"),
         )
     )
-    with table.upserting(counts) as commit:
-        _append_by_day(commit, arrivals.distinct())
+    load({table: counts, log: arrivals.distinct()})
 
 
 def filing_arrivals(feed: DataFrame, documents: DataFrame) -> DataFrame:
@@ -89,7 +81,7 @@ def match_arrivals(table: KeyedTable, arrivals: DataFrame, max_wait_hours: int)
 
     A document that precedes its facts waits in a row without an ``accn``, for any length of time.
     """
-    stored = table.read().withColumn("stored", F.struct("facts_at", "document_at"))
+    stored = table.read(near=arrivals).withColumn("stored", F.struct("facts_at", "document_at"))
     known = prefilter(stored, arrivals, "accession_folder")
     status = f"""CASE WHEN accn IS NULL THEN NULL
                       WHEN document_at IS NULL THEN 'missing'
@@ -103,21 +95,3 @@ def match_arrivals(table: KeyedTable, arrivals: DataFrame, max_wait_hours: int)
         .where("NOT stored <=> struct(facts_at, document_at)")
         .selectExpr(*MATCH_KEY, "facts_at", "document_at", status)
     )
-
-
-def _days_of(batch: DataFrame) -> list[date]:
-    return [row.received_day for row in batch.select("received_day").distinct().collect()]
-
-
-def _stored_on(store: Store, dataset: str, schema: str, days: list[date]) -> DataFrame:
-    """The stored records of some days: other years' folders are not opened, other days' row groups not read."""
-    years = [f"received_year={year}" for year in sorted({day.year for day in days})]
-    listed = ", ".join(f"DATE'{day}'" for day in days) or "NULL"
-    return store.appended(dataset, schema, years).where(f"received_day IN ({listed})")
-
-
-def _append_by_day(commit: Commit, records: DataFrame, *folders: str) -> None:
-    """Write records in yearly folders and sorted by day, the layout that :func:`_stored_on` relies on."""
-    folders = (*folders, "received_year")
-    dated = records.withColumn("received_year", F.year("received_day")).sortWithinPartitions(*folders, "received_day")
-    dated.write.partitionBy(*folders).parquet(commit.path("records"))

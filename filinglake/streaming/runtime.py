@@ -5,18 +5,15 @@ a watermark, because no record may be dropped for being late; state is therefore
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from filinglake import files
-from filinglake.scaling.ranking import even_ranges
-from filinglake.session import fixed_partitions, session_settings
+from filinglake.session import session_settings
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import SCHEMAS, Archive
 
-ARRIVAL_COLUMNS = {"fact_feed": "received_at", "submissions": "fetched_at", "filing_documents": "fetched_at"}
-
 # A backlog is worked off in bounded batches, and no file is skipped for being older than those seen before.
 SOURCE_OPTIONS = {"maxBytesPerTrigger": str(64 * 2**30), "maxFileAge": "36500d"}
 
@@ -29,30 +26,24 @@ STATE_SETTINGS = {
 }
 
 
+@dataclass(frozen=True)
 class StreamRun:
     """One run of a streaming job, whose checkpoint and results live in ``store``.
 
-    With ``replay_parts=0`` it follows the archive's own tables and takes the files added since the last
-    run. Otherwise it replays the archive: the tables are delivered to an inbox in that many parts, in
-    order of arrival, and the query is resumed after each.
+    It reads the archive's tables in place and takes the files added since the last run. The first run fixes
+    ``state_partitions`` for good, so choose them for the state that the job will grow to. By default they are
+    the session's shuffle partitions.
     """
 
-    def __init__(self, archive: Archive, store: Store, replay_parts: int):
-        self.archive = archive
-        self.store = store
-        self.replay_parts = replay_parts
-        self._tables: list[str] = []
+    archive: Archive
+    store: Store
+    state_partitions: int | None = None
 
     def read(self, table: str) -> DataFrame:
         """A raw table as a stream, with its declared schema."""
-        spark = self.archive.spark
-        reader = spark.readStream.schema(SCHEMAS[table]).options(**SOURCE_OPTIONS)
-        if not self.replay_parts:
-            # As a pattern, the path may name a single file as well as a folder.
-            return reader.parquet(f"{self.archive.folder}/{{{table}}}.parquet")
-        self._tables.append(table)
-        files.make_folder(spark, self._inbox(table))
-        return reader.parquet(self._inbox(table))
+        reader = self.archive.spark.readStream.schema(SCHEMAS[table]).options(**SOURCE_OPTIONS)
+        # As a pattern, the path may name a single file as well as a folder.
+        return reader.parquet(f"{self.archive.folder}/{{{table}}}.parquet")
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame], None]) -> None:
         """Pass each batch of new or changed rows to ``handle``, which after a failure may see it twice."""
@@ -66,21 +57,11 @@ class StreamRun:
 
     def _run(self, writer: DataStreamWriter) -> None:
         spark = self.archive.spark
-        settings = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(fixed_partitions(spark))}
+        partitions = self.state_partitions or spark.conf.get("spark.sql.shuffle.partitions")
         writer = writer.option("checkpointLocation", f"{self.store.folder}/checkpoint").trigger(availableNow=True)
-        deliveries = {
-            table: even_ranges(self.archive.table(table), ARRIVAL_COLUMNS[table], self.replay_parts)
-            for table in self._tables
-        }
-        for part in range(max(self.replay_parts, 1)):
-            for table, parts in deliveries.items():
-                self.archive.table(table).where(parts[part]).write.mode("append").parquet(self._inbox(table))
-            with session_settings(spark, settings):
-                query = writer.start()
-            try:
-                query.awaitTermination()
-            finally:
-                query.stop()
-
-    def _inbox(self, table: str) -> str:
-        return f"{self.store.folder}/inbox/{table}"
+        with session_settings(spark, {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}):
+            query = writer.start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

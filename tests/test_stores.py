@@ -1,10 +1,13 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
+from filinglake import files
 from filinglake.plans import incremental
 from filinglake.scratch import shared_root
-from filinglake.sinks.store import KeyedTable, Store
+from filinglake.sinks.store import Store
+from filinglake.sinks.tables import DailyLog, KeyedTable, load
 from filinglake.sources.archive import Archive
 from tests.archives import day, facts_body, fetch, figure, record, tuples, year_of
 from tests.expected import assert_same_rows, expected_in
@@ -28,27 +31,81 @@ def overlapping_loads(table, key):
 
 
 def test_upserts_replace_by_key_before_and_after_compaction(spark, store):
-    table = KeyedTable(store, "rows", ["key"], "key int, value int", compact_after=3)
+    table = KeyedTable(store, "rows", "key int, value int", ["key"], max_layers=3)
     current = {}
-    for load in [{1: 1, None: 1, 9: 1}, {1: 2, 2: 2}, {None: None, 2: 3}, {}, {1: 5}]:
-        table.upsert(spark.createDataFrame(list(load.items()), table.schema))
-        current |= load
+    for rows in [{1: 1, None: 1, 9: 1}, {1: 2, 2: 2}, {None: None, 2: 3}, {}, {1: 5}, {9: 6}]:
+        table.upsert(spark.createDataFrame(list(rows.items()), table.schema))
+        current |= rows
         assert sorted(tuples(table.read()), key=str) == sorted(current.items(), key=str)
-    assert [commit.label for commit in store.commits()].count("snapshot") == 1
+    assert sum("compaction" in commit.name for commit in store.commits()) == 1
 
 
 def test_an_interrupted_commit_changes_nothing(spark, store):
-    table = KeyedTable(store, "rows", ["key"], "key int, value int")
+    table = KeyedTable(store, "rows", "key int, value int", ["key"])
     with pytest.raises(FileNotFoundError):
         store.latest()
     table.upsert(spark.sql("SELECT 1 AS key, 1 AS value"))
-    with pytest.raises(KeyboardInterrupt), table.upserting(spark.sql("SELECT 1 AS key, 2 AS value")):
+    with pytest.raises(KeyboardInterrupt), store.commit() as commit:
+        table.add_layer(commit, spark.sql("SELECT 1 AS key, 2 AS value"))
         raise KeyboardInterrupt
     assert tuples(table.read()) == [(1, 1)]
     table.upsert(spark.sql("SELECT 2 AS key, 3 AS value"))
     assert tuples(table.read()) == [(1, 1), (2, 3)]
 
 
+def parts_read(rows):
+    return {Path(name).parent.name for name in rows.inputFiles()}
+
+
+def test_small_loads_neither_read_nor_rewrite_the_rest_of_a_large_table(spark, store):
+    table = KeyedTable(store, "rows", "key bigint, value bigint", ["key"], bucket_rows=1000, max_layers=2)
+    table.upsert(spark.range(8000).selectExpr("id AS key", "0L AS value"))
+    assert len(parts_read(table.read())) == 16
+    settled = len(store.commits())
+
+    for value in range(1, 4):
+        row = spark.range(7, 8).selectExpr("id AS key", f"{value}L AS value")
+        nearby = table.read(near=row)
+        assert len(parts_read(nearby)) == 1 and tuples(nearby.where("key = 7")) == [(7, value - 1)]
+        table.upsert(row)
+    later = store.commits()[settled:]
+    assert any("compaction" in commit.name for commit in later)
+    assert [commit.read("rows").count() for commit in later] == [1] * len(later)
+    assert tuples(table.read(), "count(*)", "sum(value)") == [(8000, 3)]
+
+
+def test_a_merge_reads_only_the_parts_of_one_company_that_it_touches(spark, store, archive, monkeypatch):
+    scanned, merge = [], incremental.merges.merge_history
+    monkeypatch.setattr(incremental, "KeyedTable", lambda *arguments: KeyedTable(*arguments, bucket_rows=10))
+    monkeypatch.setattr(incremental.merges, "merge_history", lambda *sides: scanned.append(sides[0]) or merge(*sides))
+    first = Archive(spark, archive(fact_feed=[record("cash", 1, end=f"{year}-12-31") for year in range(1960, 2020)]))
+    second = Archive(spark, archive(fact_feed=[record("cash", 2, end="1999-12-31", filed="2024-03-01")]))
+    history = incremental.ValueHistoryStore(store, first.dictionary)
+    history.apply(first.table("fact_feed"))
+    history.apply(second.table("fact_feed"))
+    assert len(parts_read(history.read())) > 8 and len(parts_read(scanned[1])) == 1
+    corrected = history.read().where("year(end_date) = 1999")
+    assert tuples(corrected, "val", "valid_to") == [(1, day("2024-03-01")), (2, None)]
+
+
+def test_a_log_takes_no_more_storage_calls_as_it_grows(spark, store, monkeypatch):
+    log, calls, locate = DailyLog(store, "rows", "day date, number int", "day", max_layers=3), [], files._locate
+
+    def counted(*arguments):
+        calls[-1] += 1
+        return locate(*arguments)
+
+    monkeypatch.setattr(files, "_locate", counted)
+    for number in range(12):
+        calls.append(0)
+        batch = spark.sql(f"SELECT make_date(2024, {1 + number // 6}, {1 + number % 2}) AS day, {number} AS number")
+        nearby = log.read(near=batch)
+        assert nearby.count() == number % 6 // 2 and len(nearby.inputFiles()) <= 3
+        load({log: batch})
+    assert max(calls[6:]) <= max(calls[:6])
+    assert tuples(log.read(), "number") == [(number,) for number in range(12)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def session(settings):
         return SimpleNamespace(
@@ -62,8 +119,8 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_filing_index_ignores_how_it_was_loaded(spark, store, odd_dir, expected):
     index = incremental.FilingIndexStore(store)
-    for load in overlapping_loads(Archive(spark, odd_dir).table("submissions"), "fetch_id"):
-        index.apply(load)
+    for rows in overlapping_loads(Archive(spark, odd_dir).table("submissions"), "fetch_id"):
+        index.apply(rows)
     assert len(store.commits()) == 3
     assert_same_rows(index.read().toArrow(), expected.result("filing_index_upsert"))
 
@@ -71,10 +128,10 @@ def test_filing_index_ignores_how_it_was_loaded(spark, store, odd_dir, expected)
 def test_fact_store_ignores_how_it_was_loaded(spark, store, odd_dir, expected):
     archive, facts = Archive(spark, odd_dir), incremental.FactStore(store)
     facts.start(archive)
-    for load in overlapping_loads(archive.table("fact_feed"), "record_id"):
-        facts.apply(load)
+    for rows in overlapping_loads(archive.table("fact_feed"), "record_id"):
+        facts.apply(rows)
     facts.start(archive)
-    assert store.commits()[3].read("facts").isEmpty()
+    assert store.commits()[3].read("facts", "cik bigint").isEmpty()
     assert set(tuples(store.latest().read("quarantine"), "reason")) == {("future_period",), ("missing_field",)}
     assert_same_rows(facts.read().toArrow(), expected.result("fact_store_merge"))
 
@@ -82,9 +139,9 @@ def test_fact_store_ignores_how_it_was_loaded(spark, store, odd_dir, expected):
 def test_value_history_ignores_how_it_was_loaded(spark, store, odd_dir, expected):
     archive = Archive(spark, odd_dir)
     history = incremental.ValueHistoryStore(store, archive.dictionary)
-    for load in overlapping_loads(archive.table("fact_feed"), "record_id"):
-        history.apply(load)
-    assert store.commits()[2].read("history").isEmpty()
+    for rows in overlapping_loads(archive.table("fact_feed"), "record_id"):
+        history.apply(rows)
+    assert store.commits()[2].read("history", "cik bigint").isEmpty()
     assert_same_rows(history.read().toArrow(), expected.result("fact_value_history"))
 
 
@@ -109,8 +166,8 @@ def test_a_refresh_rechecks_only_replaced_payloads(spark, store, archive):
     later = [fetch(1, body), fetch(2, body[:-1]), fetch(3, body, status=500), fetch(4, "{}", "2024-01-01")]
     second = Archive(spark, archive(company_facts=later))
     report = incremental.QualityReportStore(store, first.dictionary)
-    for run_no, load in enumerate([first, second, second], start=1):
-        report.apply(load.table("company_facts"), run_no)
+    for run_no, delivered in enumerate([first, second, second], start=1):
+        report.apply(delivered.table("company_facts"), run_no)
     assert tuples(report.read().where("seq = 1"), "cik", "run_no") == [(1, 2), (3, 1), (4, 1)]
     assert tuples(store.latest().read("reports"), "cik", "run_no") == [(1, 2), (2, 2)]
 

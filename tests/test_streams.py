@@ -10,12 +10,12 @@ from filinglake.plans import streams
 from filinglake.scaling.joins import BROADCAST_ROWS_SETTING
 from filinglake.session import session_settings
 from filinglake.sinks.store import Store
-from filinglake.streaming.runtime import ARRIVAL_COLUMNS
 from tests.archives import add_rows, document, record, tuples
 from tests.expected import assert_same_rows, expected_in
 from tests.odd_archive import odd_tables
 
 TABLES = odd_tables(seed=1)
+STREAMED = ("fact_feed", "submissions", "filing_documents")
 
 
 @pytest.fixture(scope="module")
@@ -26,10 +26,10 @@ def expected(odd_dir):
 @pytest.fixture
 def growing(archive):
     """An archive without streamed rows, and a function that delivers one of three overlapping parts of them."""
-    folder = archive(**{name: rows for name, rows in TABLES.items() if name not in ARRIVAL_COLUMNS})
+    folder = archive(**{name: rows for name, rows in TABLES.items() if name not in STREAMED})
 
     def deliver(part):
-        for name in ARRIVAL_COLUMNS:
+        for name in STREAMED:
             shuffled = Random(0).sample(TABLES[name], len(TABLES[name]))
             add_rows(folder, name, shuffled[part::3] + shuffled[:20])
 
@@ -52,7 +52,7 @@ def test_stream_resumes_without_loss_or_duplicates(spark, growing, expected, tmp
     touch = files.touch
 
     def run():
-        return job(spark, folder, replay_parts=0, output_dir=str(tmp_path))
+        return job(spark, folder, output_dir=str(tmp_path))
 
     def publish_then_crash(*arguments):
         touch(*arguments)
@@ -68,17 +68,17 @@ def test_stream_resumes_without_loss_or_duplicates(spark, growing, expected, tmp
     assert_same_rows(run().toArrow(), expected.result(job.__name__))
 
 
-@pytest.mark.parametrize("replayed", [False, True])
-def test_each_alert_is_raised_once(spark, growing, odd_dir, expected, tmp_path, replayed):
+@pytest.mark.parametrize("at_once", [False, True])
+def test_each_alert_is_raised_once(spark, growing, odd_dir, expected, tmp_path, at_once):
     folder, deliver = growing
-    if replayed:
+    if at_once:
         # As if the watchlist were too large to broadcast.
         with session_settings(spark, {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
             result = streams.stream_new_filing_alerts(spark, odd_dir)
     else:
         for part in range(3):
             deliver(part)
-            result = streams.stream_new_filing_alerts(spark, folder, replay_parts=0, output_dir=str(tmp_path))
+            result = streams.stream_new_filing_alerts(spark, folder, output_dir=str(tmp_path))
     alerts = tuples(result)
     listings = {tuple(row.values()) for row in expected.result("watched_listings").to_pylist()}
     assert alerts and set(alerts) <= listings
@@ -92,14 +92,19 @@ def test_bad_records_are_stored_apart(spark, archive, tmp_path):
         record("cash", 3, unit=None),
         record("cash", 4, end="2030-01-01"),
     ]
-    streams.stream_fact_ingest(spark, archive(fact_feed=feed), replay_parts=0, output_dir=str(tmp_path))
-    stored = Store(spark, f"{tmp_path}/stream_fact_ingest").latest().read("records")
-    assert tuples(stored, "val", "shelf", "outcome") == [
-        (1, "loaded", "accepted"),
-        (2, "loaded", "unmapped"),
-        (3, "quarantined", "missing_field"),
-        (4, "quarantined", "future_period"),
-    ]
+    streams.stream_fact_ingest(spark, archive(fact_feed=feed), output_dir=str(tmp_path))
+    stored = Store(spark, f"{tmp_path}/stream_fact_ingest").latest()
+    assert tuples(stored.read("loaded"), "val", "outcome") == [(1, "accepted"), (2, "unmapped")]
+    assert tuples(stored.read("quarantined"), "val", "outcome") == [(3, "missing_field"), (4, "future_period")]
+
+
+def test_a_stream_copies_nothing_and_sizes_its_state_as_asked(spark, archive, tmp_path):
+    folder = archive(fact_feed=[record("cash", 1)])
+    for _ in range(2):
+        streams.stream_latest_annual_facts(spark, folder, state_partitions=3, output_dir=str(tmp_path))
+    output = tmp_path / "stream_latest_annual_facts"
+    assert [path.parent.parent.name for path in output.rglob("*.parquet")] == ["latest"]
+    assert sorted(path.name for path in (output / "checkpoint/state/0").glob("[0-9]*")) == ["0", "1", "2"]
 
 
 def test_a_document_is_late_only_after_the_full_wait(spark, archive):
@@ -108,5 +113,5 @@ def test_a_document_is_late_only_after_the_full_wait(spark, archive):
         fact_feed=[record("cash", 1, accn=accn) for accn in [*arrivals, "1-4"]],
         filing_documents=[document(1, accn, "x", at) for accn, at in arrivals.items()] + [document(1, "1-4", "")],
     )
-    statuses = tuples(streams.stream_document_matching(spark, folder, replay_parts=0), "accn", "status")
+    statuses = tuples(streams.stream_document_matching(spark, folder), "accn", "status")
     assert statuses == [("1-1", "on_time"), ("1-2", "late"), ("1-3", "on_time"), ("1-4", "missing")]
