@@ -11,6 +11,9 @@ BALANCE_TOLERANCE_PCT = 1.0
 CASH_TOLERANCE_PCT = 1.0
 REVENUE_TOLERANCE_PCT = 3.0
 
+# The most that the filing service allows one client.
+REQUESTS_PER_SECOND = 10.0
+
 # Annual and quarterly report forms, with their amendments.
 PERIODIC_FORMS = ("10-K", "10-K/A", "10-Q", "10-Q/A")
 ANNUAL_FORMS = ("10-K", "10-K/A")

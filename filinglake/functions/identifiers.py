@@ -7,7 +7,8 @@ from filinglake.functions.columns import Expression, column
 
 CIK_WIDTH = 10
 
-# Where the filing service publishes documents, filing lists and reported figures.
+# Where the filing service publishes its registry, documents, filing lists and reported figures.
+REGISTRY_URL = "https://www.sec.gov/files/company_tickers.json"
 DOCUMENTS_URL = "https://www.sec.gov/Archives/edgar/data/"
 SUBMISSIONS_URL = "https://data.sec.gov/submissions/"
 FACTS_URL = "https://data.sec.gov/api/xbrl/companyfacts/"

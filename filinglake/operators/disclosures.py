@@ -118,10 +118,15 @@ def disclosed_years(disclosures: DataFrame) -> list[int]:
     return sorted(row.year for row in disclosures.select("year").distinct().collect())
 
 
+def gather_revenue_years(disclosures: DataFrame) -> DataFrame:
+    """One row per table row, with its ``amounts`` as a map by year."""
+    amounts = F.map_from_entries(F.collect_list(F.struct("year", "value"))).alias("amounts")
+    return disclosures.groupBy(*_line_columns(disclosures)).agg(amounts)
+
+
 def pivot_revenue_years(disclosures: DataFrame, years: Sequence[int]) -> DataFrame:
     """One row per table row, with a ``year_YYYY`` column for each of ``years`` and the number of ``other_years``."""
-    line = ["filing_url", "kind", "row_pos", *company_key(disclosures), "name", "filing_date", "source_section"]
-    return disclosures.groupBy(*line).agg(
+    return disclosures.groupBy(*_line_columns(disclosures)).agg(
         *(F.expr(f"max(IF(year = {year}, value, NULL)) AS year_{year:04d}") for year in years),
         F.count_if(~F.col("year").isin(*years)).cast("int").alias("other_years"),
     )
@@ -139,3 +144,7 @@ def unpivot_revenue_years(wide: DataFrame) -> DataFrame:
         .where("value IS NOT NULL")
         .withColumn("year", F.expr("int(year)"))
     )
+
+
+def _line_columns(disclosures: DataFrame) -> list[str]:
+    return ["filing_url", "kind", "row_pos", *company_key(disclosures), "name", "filing_date", "source_section"]

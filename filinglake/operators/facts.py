@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from filinglake.defaults import AS_OF, YEARS_BACK
 from filinglake.functions.columns import sql_name, sql_text
 from filinglake.functions.dates import parse_dates, within_lookback
-from filinglake.operators.screening import company_key
+from filinglake.operators.screening import IS_ACCEPTED, company_key
 from filinglake.sources.dictionary import MetricDictionary
 
 # A figure is reported several times: in its own report, as a comparative and in amendments.
@@ -69,17 +69,19 @@ def unnest_facts(concepts: DataFrame) -> DataFrame:
 
 
 def screen_facts(
-    company_facts: DataFrame, dictionary: MetricDictionary, as_of: date = AS_OF, years_back: int | Column = YEARS_BACK
+    company_facts: DataFrame, dictionary: MetricDictionary, as_of: date = AS_OF, years_back: int | None = YEARS_BACK
 ) -> DataFrame:
     """Flatten parsed payloads and give each record its ``outcome``.
 
-    A record is accepted if it has a value and valid dates and was filed within the look-back period.
+    A record is accepted if it has a value and valid dates and was filed within the look-back period,
+    or at any time if ``years_back`` is None.
     """
+    recent = F.lit(True) if years_back is None else within_lookback("filed_date", as_of, years_back)
     outcome = (
         F.when(F.expr("NOT readable"), "unreadable")
         .when(F.isnull("record_pos"), "ignored")
         .when(F.expr("filed_date IS NULL OR end_date IS NULL"), "bad_date")
-        .when(~within_lookback("filed_date", as_of, years_back), "ignored")
+        .when(~recent, "ignored")
         .when(F.isnull("value"), "missing_field")
         .otherwise("accepted")
     )
@@ -139,14 +141,12 @@ def compare_versions(facts: DataFrame) -> DataFrame:
     )
 
 
-def keep_best_tags(facts: DataFrame) -> DataFrame:
-    """Per company, metric and fiscal period, keep the facts of the most preferred tag that was reported."""
-    period = Window.partitionBy(*company_key(facts), "metric", "fiscal_year", "fiscal_period")
-    return (
-        facts.withColumn("tag_rank", F.rank().over(period.orderBy("priority")))
-        .where("tag_rank = 1")
-        .drop("tag_rank")
-    )
+def prefer_best_tags(screened: DataFrame) -> DataFrame:
+    """Per company, metric and fiscal period, ignore the accepted records of all but the most preferred tag."""
+    period = Window.partitionBy(*company_key(screened), "metric", "fiscal_year", "fiscal_period")
+    priority = F.expr(f"IF({IS_ACCEPTED}, priority, NULL)")
+    outranked = priority > F.min(priority).over(period)
+    return screened.withColumn("outcome", F.when(outranked, "ignored").otherwise(F.col("outcome")))
 
 
 def measure_coverage(facts: DataFrame, metrics: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.defaults import ANNUAL_FORMS, AS_OF, PERIODIC_FORMS, YEARS_BACK
@@ -44,7 +44,7 @@ def unnest_filings(submissions: DataFrame) -> DataFrame:
 def screen_filings(
     submissions: DataFrame,
     as_of: date = AS_OF,
-    years_back: int | Column | None = YEARS_BACK,
+    years_back: int | None = YEARS_BACK,
     forms: Sequence[str] = PERIODIC_FORMS,
 ) -> DataFrame:
     """Unnest parsed submissions and give each position its ``outcome``.

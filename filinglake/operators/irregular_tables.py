@@ -4,6 +4,8 @@ It starts from tables as a browser shows them, and accepts reworded titles, year
 labels that span several cells, currency signs in cells of their own, and footnote marks.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,12 +14,19 @@ from filinglake.functions.columns import TOTAL, evaluate_once
 from filinglake.functions.names import is_total_line, name_key
 from filinglake.sources.loose_markup import YEAR_LABEL, split_tables, table_grid, table_text
 
-# Wording that gives a table's kind, and wording that shows it breaks down something other than revenue.
+# Wording that gives a table's kind.
 KIND_WORDING = {
     "geographic": r"(?i)geograph|by (region|country|destination)|markets served",
     "segment": r"(?i)segment|lines? of business|by (division|business)",
 }
-OTHER_MEASURES = r"(?i)\b(assets|goodwill|staff|employees|depreciation|expenditures)\b"
+# Wording that says what is measured.
+REVENUE = r"(?i)(?<!cost of |costs of |deferred |unearned )\b(revenues?|sales|turnover)\b"
+OTHER_MEASURES = (
+    r"(?i)\b(assets|backlog|costs?|deferred|depreciation|earnings|ebitda?|employees|expenditures|expenses|goodwill"
+    r"|income|liabilities|loss|margins?|profits?|property|staff|taxes|unearned)\b"
+)
+# Wording of a caption that leaves open what the table is about.
+MERE_CAPTION = r"(?i)\A\(.*\)\z|:\z|\bin (thousands|millions)\b|\b(years?|months) ended\b|\bunaudited\b"
 
 # The irregularities that ``layout`` reports, each with the condition that shows it.
 LAYOUTS = {
@@ -27,21 +36,23 @@ LAYOUTS = {
     "currency_cells": "array_contains(flatten(rows), '$')",
     "unclosed_cells": "NOT plain_text AND markup NOT RLIKE '(?i)</t[dh]'",
 }
-TABLE_COLUMNS = ("fetch_id", "table_no", "kind", "titled", "scale", "layout")
+TABLE_COLUMNS = ("fetch_id", "table_no", "kind", "titled", "says_revenue", "scale", "layout")
 
 
 def read_irregular_tables(documents: DataFrame) -> DataFrame:
     """The lines of every table that looks like a revenue breakdown, by ``fetch_id`` and ``table_no``.
 
     Each has its ``kind``, ``row_pos``, ``year``, ``name``, printed ``value`` and ``scale``. ``titled`` says
-    that the kind came from the table's title, and ``layout`` names what was irregular about it.
+    that the kind came from the table's titles, ``says_revenue`` that they name revenue, and ``layout`` names what
+    was irregular about it. Tables, sections and columns that are headed as another measure are left out.
     """
     return _read_lines(_find_headers(_keep_breakdowns(split_tables(documents))))
 
 
 def choose_tables(reports: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines of one table per annual report and kind: the first titled one, else the first."""
-    best_first = Window.partitionBy("filing_url", "kind").orderBy(F.desc("titled"), "table_no")
+    """The lines of one table per annual report and kind: titled as revenue, else titled, else the first."""
+    preference = (F.desc("titled"), F.desc("says_revenue"), "table_no")
+    best_first = Window.partitionBy("filing_url", "kind").orderBy(*preference)
     return (
         reports.join(lines, "fetch_id")
         .withColumn("choice", F.rank().over(best_first))
@@ -97,19 +108,50 @@ def keep_misread_tables(chosen: DataFrame, disclosures: DataFrame) -> DataFrame:
 
 
 def _keep_breakdowns(tables: DataFrame) -> DataFrame:
-    """The tables to which their title, or else their own text, gives a ``kind``."""
-    wording = F.when(F.col("titled"), F.col("title")).otherwise(table_text("markup"))
+    """The tables to which their ``context``, or else their own text, gives a ``kind``.
+
+    The context is the titles back to the nearest one that names a topic; a table that has only captions continues the
+    topic of the one before. The nearest title that names a measure says what the table measures.
+    """
+
+    def names_topic(title: Column) -> Column:
+        return _kind_of(title).isNotNull() | ~(title.rlike(MERE_CAPTION) | title.rlike(REVENUE))
+
+    titles = F.when(F.size("titles") > 0, F.concat("titles", "earlier_titles")).otherwise(F.col("titles"))
+    topic = F.array_position(F.array_append(F.transform(titles, names_topic), True), True).cast("int")
     return (
-        tables.where(~F.col("title").rlike(OTHER_MEASURES))
-        .withColumn("titled", _kind_of("title").isNotNull())
-        .withColumn("wording", evaluate_once(wording))
-        .withColumn("kind", _kind_of("wording"))
+        tables.withColumn("context", evaluate_once(F.slice(titles, 1, topic)))
+        .withColumn("says_revenue", _nearest(F.col("context"), _is_revenue))
+        .where("says_revenue IS NOT FALSE")
+        .withColumn("kind", evaluate_once(_nearest(F.col("context"), _kind_of)))
+        .withColumn("titled", F.col("kind").isNotNull())
+        .withColumn("kind", evaluate_once(F.coalesce("kind", _nearest(F.array(table_text("markup")), _kind_of))))
         .where("kind IS NOT NULL")
     )
 
 
-def _kind_of(wording: str) -> Column:
-    return F.coalesce(*(F.when(F.col(wording).rlike(pattern), kind) for kind, pattern in KIND_WORDING.items()))
+def _nearest(texts: Column, read: Callable[[Column], Column]) -> Column:
+    """What the first of ``texts`` that says anything says."""
+    return F.get(F.array_compact(F.transform(texts, read)), 0)
+
+
+def _kind_of(wording: Column) -> Column:
+    return F.coalesce(*(F.when(wording.rlike(pattern), kind) for kind, pattern in KIND_WORDING.items()))
+
+
+def _is_revenue(wording: Column) -> Column:
+    """True if revenue is among the measures named, false if only others are, and null if none is."""
+    return F.when(wording.rlike(REVENUE), True).when(wording.rlike(OTHER_MEASURES), False)
+
+
+def _carried_forward(flags: Column) -> Column:
+    """``flags`` with each null replaced by the flag before it, or at the start by true."""
+    filled = F.aggregate(
+        flags,
+        F.array(F.lit(True)).cast("array<boolean>"),
+        lambda so_far, flag: F.array_append(so_far, F.coalesce(flag, F.element_at(so_far, -1))),
+    )
+    return F.slice(filled, 2, F.size(flags))
 
 
 def _find_headers(tables: DataFrame) -> DataFrame:
@@ -126,11 +168,14 @@ def _find_headers(tables: DataFrame) -> DataFrame:
     # A label covers its own slot and the slots that its colspan leaves null.
     slot_years = """aggregate(sequence(0, size(header) - 1), CAST(array() AS array<int>), (covered, slot) ->
                         array_append(covered, IF(header[slot] IS NULL, get(covered, slot - 1), labels[slot])))"""
+    # The row above the years may name a measure for each group of columns.
+    by_column = _carried_forward(F.transform(F.expr("coalesce(get(rows, header_row - 1), array())"), _is_revenue))
+    revenue_years = F.zip_with(F.expr(slot_years), by_column, lambda year, flag: F.when(~flag.eqNullSafe(False), year))
     return (
         tables.withColumn("rows", evaluate_once(table_grid("markup")))
         .select("*", F.inline(F.slice(headers, 1, 1)))
-        .withColumn("slot_years", F.expr(slot_years))
-        .withColumn("scale", printed_scale("concat_ws('|', title, flatten(rows))"))
+        .withColumn("slot_years", F.slice(revenue_years, 1, F.size("header")))
+        .withColumn("scale", printed_scale("concat_ws('|', context, flatten(rows))"))
         .withColumn("layout", F.concat_ws(",", *(F.when(F.expr(shown), name) for name, shown in LAYOUTS.items())))
     )
 
@@ -140,8 +185,17 @@ def _read_lines(tables: DataFrame) -> DataFrame:
     # A row wider than the header has currency signs or brackets in cells that the header does not span.
     aligned = r"IF(size(slots) > size(slot_years), filter(slots, s -> (s RLIKE r'\A[\p{Sc})]\z') IS NOT TRUE), slots)"
     amounts = F.transform(F.expr("filter(slots, (text, slot) -> get(slot_years, slot) = year)"), parse_money)
+
+    def section(slots: Column, row_pos: Column) -> Column:
+        """A row without amounts that names a measure heads the rows below it."""
+        has_amounts = (row_pos > F.col("header_row")) & F.array_join(F.slice(slots, 2, F.size(slots)), "").rlike(r"\S")
+        is_revenue = F.when(~has_amounts, _is_revenue(F.get(slots, 0)))
+        return F.when(is_revenue.isNotNull(), F.struct(row_pos.alias("start"), is_revenue.alias("is_revenue")))
+
     return (
-        tables.selectExpr(*TABLE_COLUMNS, "header_row", "slot_years", "posexplode(rows) AS (row_pos, slots)")
+        tables.withColumn("sections", F.array_compact(F.transform("rows", section)))
+        .selectExpr(*TABLE_COLUMNS, "header_row", "slot_years", "sections", "posexplode(rows) AS (row_pos, slots)")
+        .where("try_element_at(filter(sections, section -> section.start < row_pos), -1).is_revenue IS NOT FALSE")
         .where(r"row_pos > header_row AND get(slots, 0) RLIKE r'\p{L}'")
         .withColumn("slots", F.expr(aligned))
         .withColumn("year", F.expr("explode(array_distinct(array_compact(slot_years)))"))

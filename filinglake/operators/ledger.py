@@ -56,6 +56,15 @@ def judge_companies(resolved: DataFrame, counts: DataFrame) -> DataFrame:
     )
 
 
+def with_first_flaw(ledger: DataFrame, rejected: DataFrame) -> DataFrame:
+    """Add the number of the company's ``flaws``, and the source, tag, position and reason of the first."""
+    parts = ("source", "tag", "pos", "reason")
+    flaws = rejected.groupBy("cik").agg(F.count("*").alias("flaws"), F.min(F.struct(*parts)).alias("flaw"))
+    return lookup(ledger, flaws, "cik", "left").selectExpr(
+        *ledger.columns, "coalesce(flaws, 0) AS flaws", *(f"flaw.{part} AS flaw_{part}" for part in parts)
+    )
+
+
 def with_row_counts(companies: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Add, under each table's name, the number of rows that it has for the company."""
     key = company_key(companies)

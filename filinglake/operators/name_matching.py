@@ -1,11 +1,16 @@
-"""Following segments and regions through respellings, synonyms and renamings."""
+"""Following segments and regions through respellings, synonyms and renamings.
+
+A *breakdown* is what successive reports keep up: one kind of table of one company, or of one series of a trust.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.columns import TOTAL
-from filinglake.functions.names import loose_name_key
+from filinglake.functions.identifiers import DOCUMENTS_URL
+from filinglake.functions.names import is_total_line, loose_name_key, name_key
 from filinglake.scaling.components import connected_components
+from filinglake.scaling.joins import broadcast_if_small, lookup, union_all
 from filinglake.scratch import materialize
 
 # Regions and their other names, as loose name keys. Filers are domestic to the United States.
@@ -22,41 +27,69 @@ REGION_SYNONYMS = {
 
 # Signs that a new name continues a vanished one, strongest first.
 RENAME_SIGNS = ("same_figure", "similar_spelling", "same_place")
-# One letter changes a shorter name into another word, and longer texts are not names.
-SPELLED_LENGTHS = (5, 200)
-# A line that takes another's place continues it only if it is of about the same size.
-MAX_SIZE_RATIO = 1.5
+# Two figures for one year are the same up to the first ratio, and disagree beyond the second.
+SAME_FIGURE, OTHER_FIGURE = 1.002, 1.05
+# Without a year in common, a line continues another only if their nearest figures are within this ratio.
+LIKE_SIZE = 1.5
+
+
+def with_series_ids(lines: DataFrame, notices: DataFrame) -> DataFrame:
+    """Add the ``series_id`` of each line's filing, from its latest notice; null for a company without series."""
+    latest = notices.groupBy("cik", "accession_folder").agg(F.max_by("series_id", "entry_id").alias("series_id"))
+    folder = F.split_part(F.substr("filing_url", F.lit(len(DOCUMENTS_URL) + 1)), F.lit("/"), F.lit(2))
+    return lines.withColumn("accession_folder", folder).join(latest, ["cik", "accession_folder"], "left")
+
+
+def with_archived_lines(lines: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add the lines of older reports, whose ``filing_url`` is ``archived/`` and their id.
+
+    Their scale was not kept. It is taken to be that of the breakdown's earliest document, or 1 without one.
+    """
+    key = ["cik", "series", "kind"]
+    series = F.expr("coalesce(string(series_id), '')")
+    scales = lines.withColumn("series", series).groupBy(*key)
+    scales = scales.agg(F.expr("min_by(scale, struct(filing_date, filing_url)) AS scale"))
+    older = reports.selectExpr(
+        "cik", "series_id", "filing_date", "'archived/' || report_id AS filing_url", "inline(array_distinct(lines))"
+    ).dropna(subset=["kind", "name", "year", "value"])
+    older = lookup(older.withColumn("series", series), scales, key, "left").withColumns(
+        {"revenue": F.expr(f"CAST(value * coalesce(scale, 1) AS {TOTAL})"), "is_total": is_total_line("trim(name)")}
+    )
+    return union_all([lines, older])
 
 
-def match_names(lines: DataFrame) -> DataFrame:
+def match_names(lines: DataFrame, glossary: DataFrame) -> DataFrame:
     """Turn revenue lines into one continuous series per business segment or region.
 
-    Names are equal if they differ only in case, punctuation or accents, or are synonyms for a region.
-    Beyond that, a name that is never used again continues in one that first appears in the company's
-    next report if that report repeats its figure for an earlier year, spells it almost alike, or, for
-    a segment, puts a line of about its size between the same neighbours.
+    Names are equal if they differ only in case, punctuation or accents, have the same ``meaning`` in the glossary,
+    or are synonyms for a region. Beyond that, a name that is never used again continues in one that first appears in
+    the next report if that report repeats its figure for an earlier year, spells it almost alike, or, for a segment,
+    puts it between the same neighbours. But never if the two give different figures for a year, after allowing for a
+    recast of the whole table, or, without a common year, if they differ much in size.
 
-    Gives one row per series and year, from the latest report with a figure: ``series_key``, the newest
-    ``series_name``, the ``printed_name``, the ``revenue`` in dollars, and what it was ``matched_by``.
+    Gives one row per series and year, from the latest report with a figure: the trust's ``series_id`` if any,
+    ``series_key``, the newest ``series_name``, the ``printed_name``, the ``revenue`` in dollars, and what it was
+    ``matched_by``.
     """
-    mentions = _number_reports(materialize(_mentions(lines)))
-    renames = materialize(_find_renames(mentions))
+    mentions = materialize(_mentions(lines, glossary))
+    renames = materialize(_find_renames(materialize(_turnovers(mentions))))
     roots = connected_components(renames.select("name_id", "new_id")).withColumnRenamed("node", "name_id")
-    series = Window.partitionBy("cik", "kind", "series_id")
     matched_by = """CASE WHEN name_id != newest.name_id THEN sign
                          WHEN spelling != newest.spelling THEN 'synonym'
                          WHEN name != newest.name THEN 'respelling'
                          ELSE 'same_name' END AS matched_by"""
+    newest = "max_by(struct(name_id, name_key, spelling, name), report_no) OVER (PARTITION BY chain) AS newest"
     return (
         mentions.join(roots, "name_id", "left")
         .join(renames, "name_id", "left")
-        .withColumn("series_id", F.coalesce("root", "name_id"))
-        .withColumn("newest", F.expr("max_by(struct(name_id, name_key, spelling, name), report_no)").over(series))
-        .selectExpr("*", "inline(figures)")
-        .withColumn("age", F.expr("rank() OVER (PARTITION BY cik, kind, series_id, year ORDER BY report_no DESC)"))
+        .withColumn("chain", F.coalesce("root", "name_id"))
+        .selectExpr("*", newest)
+        .selectExpr("*", "explode(figures) AS (year, revenue)")
+        .withColumn("age", F.expr("rank() OVER (PARTITION BY chain, year ORDER BY report_no DESC)"))
         .where("age = 1")
         .selectExpr(
             "cik",
+            "series_id",
             "kind",
             "newest.name_key AS series_key",
             "year",
@@ -69,76 +102,119 @@ def match_names(lines: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(lines: DataFrame) -> DataFrame:
-    """One row per report and name, with its ``figures``, its newest ``size`` and its ``place`` in the table."""
+def _mentions(lines: DataFrame, glossary: DataFrame) -> DataFrame:
+    """One row per report and name, with its ``figures`` by year, its ``place`` in the table and the ``report_no``."""
+    meanings = glossary.groupBy(F.col("name_key").alias("glossary_key")).agg(F.min("meaning").alias("meaning"))
     synonyms = [
         F.lit(name) for region, others in REGION_SYNONYMS.items() for other in others for name in (other, region)
     ]
-    region = F.when(F.expr("kind = 'geographic'"), F.try_element_at(F.create_map(*synonyms), "spelling"))
-    mention = ["cik", "kind", "filing_date", "filing_url", "name_key"]
-    table = "PARTITION BY cik, kind, filing_url"
-    neighbours = ", ".join(
-        f"{side}(name_key, 1, '') OVER ({table} ORDER BY printed.row_pos)" for side in ("lag", "lead")
-    )
+    region = F.when(F.expr("kind = 'geographic'"), F.try_element_at(F.create_map(*synonyms), "name_key"))
+    mention = ["cik", "series_id", "kind", "filing_date", "filing_url", "name_key"]
+    table = "PARTITION BY breakdown, filing_url"
+    neighbours = ", ".join(f"{side}(name_key, 1, '') OVER ({table} ORDER BY row_pos)" for side in ("lag", "lead"))
+    place = f"concat_ws('/', count(*) OVER ({table}), {neighbours})"
     return (
         lines.where("NOT is_total AND name NOT RLIKE '(?i)elimination'")
-        .withColumn("spelling", loose_name_key("name"))
-        .withColumn("name_key", F.coalesce(region, "spelling"))
+        .withColumns({"spelling": loose_name_key("name"), "glossary_key": name_key("name")})
+        .join(broadcast_if_small(meanings), "glossary_key", "left")
+        .withColumn("name_key", F.coalesce(loose_name_key("meaning"), "spelling"))
+        .withColumn("name_key", F.coalesce(region, "name_key"))
         .groupBy(*mention, "year")
         .agg(F.sum("revenue").cast(TOTAL).alias("revenue"), F.expr("min(struct(row_pos, name, spelling)) AS printed"))
         .groupBy(*mention)
-        .agg(F.expr("collect_list(struct(year, revenue)) AS figures"), F.expr("min(printed) AS printed"))
+        .agg(
+            F.expr("map_from_entries(collect_list(struct(year, revenue))) AS figures"),
+            F.expr("min(printed) AS printed"),
+        )
+        .selectExpr(*mention, "concat_ws('/', cik, series_id, kind) AS breakdown", "printed.*", "figures")
         .selectExpr(
-            *mention,
-            "concat_ws('/', cik, kind, name_key) AS name_id",
-            "printed.name",
-            "printed.spelling",
-            "figures",
-            "array_max(figures).revenue AS size",
-            f"IF(count(*) OVER ({table}) > 1, concat_ws('/', count(*) OVER ({table}), {neighbours}), NULL) AS place",
+            "*",
+            "breakdown || '/' || name_key AS name_id",
+            "dense_rank() OVER (PARTITION BY breakdown ORDER BY filing_date, filing_url) AS report_no",
+            f"IF(count(row_pos) OVER ({table}) > 1, {place}, NULL) AS place",
         )
     )
 
 
-def _number_reports(mentions: DataFrame) -> DataFrame:
-    """Add ``report_no``, the report's place among those of its company. Only one row per report is sorted."""
-    reports = mentions.select("cik", "kind", "filing_date", "filing_url").distinct()
-    in_order = Window.partitionBy("cik", "kind").orderBy("filing_date", "filing_url")
-    numbers = reports.select("filing_url", "kind", F.row_number().over(in_order).alias("report_no"))
-    return mentions.join(numbers, ["filing_url", "kind"])
+def _turnovers(mentions: DataFrame) -> DataFrame:
+    """The last mention of each name, which ``vanishes``, and the first, at the ``turn`` between two reports.
+
+    A report may recast all of last year's lines by one factor, which shows in the names that it keeps. The
+    ``amounts`` of a vanishing name are its figures times the median factor of that turn and year.
+    """
+    earlier = "OVER (PARTITION BY breakdown, name_id, year ORDER BY report_no)"
+    factor = f"IF(lag(report_no) {earlier} = report_no - 1, try_divide(double(revenue), lag(revenue) {earlier}), NULL)"
+    recasts = (
+        mentions.selectExpr("breakdown", "name_id", "report_no", "explode(figures) AS (year, revenue)")
+        .withColumn("factor", F.expr(factor))
+        .where("factor > 0")
+        .groupBy("breakdown", F.col("report_no").alias("turn"), "year")
+        .agg(F.median("factor").alias("factor"))
+        .groupBy("breakdown", "turn")
+        .agg(F.expr("map_from_entries(collect_list(struct(year, factor))) AS factors"))
+    )
+    life = "OVER (PARTITION BY name_id)"
+    ends = f"""array(IF(report_no = max(report_no) {life}, true, NULL),
+                     IF(report_no = min(report_no) {life}, false, NULL))"""
+    return (
+        mentions.withColumn("ends", F.expr(ends))
+        .withColumn("vanishes", F.expr("explode(array_compact(ends))"))
+        .withColumn("turn", F.expr("report_no + int(vanishes)"))
+        .join(recasts, ["breakdown", "turn"], "left")
+        .selectExpr(
+            "breakdown",
+            "turn",
+            "vanishes",
+            "name_id",
+            "name_key",
+            "IF(kind = 'segment', place, NULL) AS place",
+            """sort_array(transform(map_entries(figures), f -> struct(
+                   f.key AS year, double(f.value) AS printed,
+                   double(f.value) * IF(vanishes, coalesce(factors[f.key], 1), 1) AS recast))) AS amounts""",
+        )
+    )
 
 
-def _find_renames(mentions: DataFrame) -> DataFrame:
+def _find_renames(turnovers: DataFrame) -> DataFrame:
     """One-to-one links from a vanished ``name_id`` to the ``new_id`` that continues it, with the ``sign``.
 
     Names are never compared pairwise. Each emits its clues, and a clue counts if exactly one vanishing
-    and one arriving name share it. Two spellings are close if deleting a letter makes them equal.
+    and one arriving name share it. Two spellings are close if deleting a letter makes them equal, and two
+    figures if they lie in the same or adjoining steps of a logarithmic scale.
     """
-    life = "OVER (PARTITION BY cik, kind, name_id)"
-    ends = f"""array(IF(report_no = max(report_no) {life}, true, NULL),
-                     IF(report_no = min(report_no) {life}, false, NULL))"""
+    steps = f"transform(array(a.printed, a.recast), amount -> floor(log({SAME_FIGURE}, abs(amount))))"
     # One list of clues for each of RENAME_SIGNS, in that order.
     clues = f"""array(
-        transform(filter(figures, f -> f.revenue != 0), f -> concat_ws('/', f.year, f.revenue)),
-        IF(length(name_key) BETWEEN {SPELLED_LENGTHS[0]} AND {SPELLED_LENGTHS[1]},
-           transform(sequence(0, length(name_key)), i -> left(name_key, i) || substr(name_key, i + 2)), NULL),
-        IF(kind = 'segment', array(place), NULL))"""
+        flatten(transform(filter(amounts, a -> a.printed != 0), a -> flatten(
+            transform({steps}, step -> array(xxhash64(a.year, step), xxhash64(a.year, step + 1)))))),
+        transform(sequence(0, length(name_key)), i -> xxhash64(left(name_key, i) || substr(name_key, i + 2))),
+        IF(place IS NULL, NULL, array(xxhash64(place))))"""
+
+    def apart(one: str, other: str) -> str:
+        """The ratio of the larger to the smaller; infinite if their signs differ."""
+        ratio = f"greatest({one} / {other}, {other} / {one})"
+        return f"CASE WHEN {one} = {other} THEN 1 WHEN {one} * {other} > 0 THEN {ratio} ELSE double('inf') END"
+
+    gaps = f"""flatten(transform(old, o -> transform(filter(new, n -> n.year = o.year),
+                   n -> least({apart("o.printed", "n.printed")}, {apart("o.recast", "n.printed")}))))"""
+    fits = f"""CASE WHEN size(gaps) = 0 THEN {apart("element_at(old, -1).printed", "new[0].printed")} <= {LIKE_SIZE}
+                    ELSE array_max(gaps) <= IF(sign = 'same_figure', {SAME_FIGURE}, {OTHER_FIGURE}) END"""
     candidates = (
-        mentions.withColumn("ends", F.expr(ends))
-        .withColumn("vanishes", F.expr("explode(array_compact(ends))"))
-        .selectExpr("*", f"posexplode({clues}) AS (weakness, clues)")
-        .withColumn("clue", F.expr("explode(array_distinct(array_compact(clues)))"))
-        .groupBy("cik", "kind", F.expr("report_no + int(vanishes) AS turn"), "weakness", "clue")
+        turnovers.selectExpr("*", f"posexplode({clues}) AS (weakness, clues)")
+        .withColumn("clue", F.explode(F.array_distinct("clues")))
+        .groupBy("breakdown", "turn", "weakness", "clue")
         .agg(
             F.expr("count_if(vanishes) = 1 AND count_if(NOT vanishes) = 1 AS unique"),
             F.expr("max(IF(vanishes, name_id, NULL)) AS name_id"),
             F.expr("max(IF(vanishes, NULL, name_id)) AS new_id"),
-            F.expr(f"max(size) <= {MAX_SIZE_RATIO} * min(size) AS alike"),
+            F.expr("max(IF(vanishes, amounts, NULL)) AS old"),
+            F.expr("max(IF(vanishes, NULL, amounts)) AS new"),
         )
-        .withColumn("sign", F.get(F.lit(list(RENAME_SIGNS)), "weakness"))
-        .where("unique AND (alike OR sign != 'same_place')")
+        .where("unique")
+        .withColumns({"sign": F.get(F.lit(list(RENAME_SIGNS)), "weakness"), "gaps": F.expr(gaps)})
+        .where(fits)
     )
     for end in ("name_id", "new_id"):
-        strongest = Window.partitionBy("cik", "kind", end).orderBy("weakness", "name_id", "new_id")
+        strongest = Window.partitionBy(end).orderBy("weakness", F.array_max("gaps"), "name_id", "new_id")
         candidates = candidates.withColumn("choice", F.row_number().over(strongest)).where("choice = 1")
     return candidates.select("name_id", "new_id", "sign")

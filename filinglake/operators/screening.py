@@ -4,9 +4,12 @@ Screening labels every entry with an ``outcome`` instead of raising, so that one
 never stops the others. Every payload keeps at least one row, however empty or broken it is.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.functions.dates import within_lookback
 from filinglake.sources.fetches import never_fetched
 
 IS_ACCEPTED = "outcome = 'accepted'"
@@ -33,6 +36,12 @@ def drop_ignored(screened: DataFrame, position: str) -> DataFrame:
     return screened.where(f"outcome != 'ignored' OR coalesce({position}, 0) = 0")
 
 
+def apply_own_lookback(screened: DataFrame, filed: str, as_of: date) -> DataFrame:
+    """Ignore the dated entries that were ``filed`` before the period that their ``years_back`` column gives."""
+    too_old = F.col("outcome").isin("accepted", "missing_field") & ~within_lookback(filed, as_of, F.col("years_back"))
+    return screened.withColumn("outcome", F.when(too_old, "ignored").otherwise(F.col("outcome")))
+
+
 def rejected_filings(screened: DataFrame, fetches: DataFrame) -> DataFrame:
     """The quarantine rows for filing lists: failed downloads, unreadable payloads and bad entries."""
     flaws = screened.where(IS_REJECTED).selectExpr("cik", "string(NULL) AS tag", "source_pos AS pos", "outcome")

@@ -6,9 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.defaults import AS_OF, YEARS_BACK
-from filinglake.operators.ledger import RECORD_COUNTS, count_records, judge_companies, resolve_entries, total_ledger
+from filinglake.operators.ledger import (
+    RECORD_COUNTS,
+    count_records,
+    judge_companies,
+    resolve_entries,
+    total_ledger,
+    with_first_flaw,
+    with_row_counts,
+)
 from filinglake.operators.screening import rejected_facts, rejected_filings
-from filinglake.plans.companies import CompanyRun
+from filinglake.plans.companies import CompanyRun, save_disclosures
 from filinglake.plans.extraction import Extraction
 from filinglake.scaling.ranking import even_ranges
 from filinglake.scratch import materialize
@@ -29,20 +37,48 @@ def batch_ledger(
     *,
     as_of: date = AS_OF,
     years_back: int = YEARS_BACK,
+    alternate_tags: bool = False,
+    company_csv: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Process every registry entry and record it as a success or, with the cause, as a failure.
 
-    Writes the ``filings``, ``financial`` and ``quality_report`` tables of the successful companies, and the
-    ``successes`` and ``failures`` ledgers as CSV.
+    Writes the ``filings``, ``financial`` and ``quality_report`` tables of the successful companies, the
+    ``successes`` and ``failures`` ledgers as CSV, and the rejected inputs behind the failures as ``quarantine``.
+    With ``company_csv`` the three tables are CSV files per ticker instead of Parquet. ``alternate_tags`` fills in
+    the periods in which a company does not use a metric's preferred tag.
     """
-    archive = Archive(spark, data_dir)
-    run = CompanyRun(archive, materialize(resolve_entries(archive.table("company_tickers"))), as_of, years_back)
+    run = _whole_registry(Archive(spark, data_dir), as_of, years_back, alternate_tags)
     with publish(spark, output_dir, "batch_ledger") as output:
-        _save(run, output)
+        _save(run, output, company_csv)
     return run.ledger.drop("cik")
 
 
+def full_market_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Build the whole dataset in one run, with alternate tags and revenue disclosures, and summarise each entry.
+
+    Writes all that ``batch_ledger`` does with CSV files per ticker. For the successes it adds ``segment`` and
+    ``geographic`` CSV, the revenue ``findings`` and the ``missing_reports``. Every payload and document is parsed
+    once. A failed entry shows its company's first flaw; missing documents and failed checks fail no company.
+    """
+    run = _whole_registry(Archive(spark, data_dir), as_of, years_back, alternate_tags=True)
+    with publish(spark, output_dir, "full_market_run") as output:
+        _save(run, output, company_csv=True)
+        disclosed = save_disclosures(run.annual_reports, run.facts, run.successes, output)
+    report = run.tables["quality_report"]
+    counted = {f"{kind}s": report.where(F.col("type") == kind) for kind in ("check", "warning", "error")} | disclosed
+    entries = run.ledger.select("entry_no", "ticker", "cik", "status", "error", *RECORD_COUNTS)
+    summary = with_row_counts(with_first_flaw(entries, run.rejected), counted)
+    return summary.withColumns({name: F.when(F.col("status") == "success", F.col(name)) for name in counted})
+
+
 def batch_resume(
     spark: SparkSession,
     data_dir: str,
@@ -116,14 +152,14 @@ def company_csv_export(
     *,
     as_of: date = AS_OF,
     years_back: int = YEARS_BACK,
+    alternate_tags: bool = False,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export each successful ticker's filings, facts and quality report as CSV, and verify them by reading back.
 
     The files go to ``DATASET/company=TICKER_CIK``. A rerun replaces the earlier export as a whole.
     """
-    archive = Archive(spark, data_dir)
-    run = CompanyRun(archive, materialize(resolve_entries(archive.table("company_tickers"))), as_of, years_back)
+    run = _whole_registry(Archive(spark, data_dir), as_of, years_back, alternate_tags)
     with publish(spark, output_dir, "company_csv_export") as output:
         export_company_tables(run.tables, run.successes, output.folder)
     return audit_company_tables(run.successes, output.folder)
@@ -146,10 +182,19 @@ def rejected_inputs(
         return output.write("quarantine", filings.unionByName(facts))
 
 
-def _save(run: CompanyRun, output: Commit) -> None:
-    """Save the successful companies' tables, as a few large files rather than one per company, and both ledgers."""
+def _whole_registry(archive: Archive, as_of: date, years_back: int, alternate_tags: bool) -> CompanyRun:
+    entries = materialize(resolve_entries(archive.table("company_tickers")))
+    return CompanyRun(archive, entries, as_of, years_back, alternate_tags=alternate_tags, every_company=True)
+
+
+def _save(run: CompanyRun, output: Commit, company_csv: bool = False) -> None:
+    """Save the successful companies' tables, by default as a few large files, the quarantine and both ledgers."""
     successes = run.ledger.where("status = 'success'")
-    for dataset, rows in run.tables.items():
-        output.write(dataset, rows.join(successes, "cik", "left_semi"))
+    if company_csv:
+        export_company_tables(run.tables, run.successes, output.folder)
+    else:
+        for dataset, rows in run.tables.items():
+            output.write(dataset, rows.join(successes, "cik", "left_semi"))
+    output.write("quarantine", run.rejected)
     write_csv(successes.select(*ENTRY_COLUMNS, "status", *RECORD_COUNTS, "cik"), output.path("successes"))
     write_csv(run.ledger.where("status = 'failed'").select(*ENTRY_COLUMNS, "error"), output.path("failures"))

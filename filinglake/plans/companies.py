@@ -1,4 +1,4 @@
-"""Processing a set of companies completely: filings, facts, quality report and verdict."""
+"""Processing a set of companies completely: filings, facts, quality report, disclosures and verdict."""
 
 from dataclasses import dataclass
 from datetime import date
@@ -8,13 +8,22 @@ from pyspark.sql import DataFrame
 
 from filinglake.defaults import AS_OF, YEARS_BACK
 from filinglake.operators.checks import annual_cash, company_years
-from filinglake.operators.facts import order_facts
+from filinglake.operators.disclosures import (
+    check_disclosed_revenue,
+    find_missing_reports,
+    gather_revenue_years,
+    read_disclosures,
+    sum_disclosures,
+)
+from filinglake.operators.facts import order_facts, prefer_best_tags
 from filinglake.operators.filings import order_filings
 from filinglake.operators.findings import STANDARD_RULES, QualityRules, build_quality_report
 from filinglake.operators.ledger import count_records, judge_companies
-from filinglake.operators.screening import accepted, company_key, drop_ignored
-from filinglake.plans.extraction import Extraction
-from filinglake.scratch import materialize
+from filinglake.operators.screening import accepted, company_key, drop_ignored, rejected_facts, rejected_filings
+from filinglake.plans.extraction import AnnualReports, Extraction
+from filinglake.scratch import cached, materialize
+from filinglake.sinks.csv import export_revenue_tables
+from filinglake.sinks.store import Commit
 from filinglake.sources.archive import Archive
 
 
@@ -23,7 +32,8 @@ class CompanyRun:
     """The tables of the companies that ``resolved`` names in its ``cik`` column.
 
     ``resolved`` may repeat a company, have null ids and carry its own ``years_back``. Each payload is parsed
-    once however many rows ask for it, and each table is built when it is first used.
+    once however many rows ask for it, and each table is built when it is first used. ``every_company`` also
+    takes in the archive's other companies, which saves a join when nearly all are named anyway.
     """
 
     archive: Archive
@@ -31,6 +41,8 @@ class CompanyRun:
     as_of: date = AS_OF
     years_back: int = YEARS_BACK
     rules: QualityRules = STANDARD_RULES
+    alternate_tags: bool = False
+    every_company: bool = False
 
     @cached_property
     def ledger(self) -> DataFrame:
@@ -42,22 +54,47 @@ class CompanyRun:
         """The distinct tickers that succeeded, with their company."""
         return self.ledger.where("status = 'success'").select("ticker", *company_key(self.ledger)).distinct()
 
+    @property
+    def rejected(self) -> DataFrame:
+        """The companies' failed downloads, unreadable payloads and bad records."""
+        filings = rejected_filings(self._screened_filings, self.archive.table("submissions"))
+        flaws = filings.unionByName(rejected_facts(self._screened_facts, self.archive.table("company_facts")))
+        return flaws if self.every_company else flaws.join(self.resolved, "cik", "left_semi").distinct()
+
+    @property
+    def facts(self) -> DataFrame:
+        """The companies' facts, in no order."""
+        return accepted(self._screened_facts)
+
     @property
     def annual_cash(self) -> DataFrame:
         """The companies' yearly cash-flow table."""
         return annual_cash(self._years)
 
+    @cached_property
+    def annual_reports(self) -> AnnualReports:
+        """The annual reports of the companies that succeeded."""
+        filings = accepted(self._screened_filings)
+        return AnnualReports(self.archive, filings.join(self.successes, company_key(filings), "left_semi"))
+
+    @property
+    def disclosures(self) -> DataFrame:
+        """The segment and geographic revenue in those reports."""
+        return read_disclosures(self.annual_reports.tables())
+
     @cached_property
     def tables(self) -> dict[str, DataFrame]:
         """The ordered ``filings``, ``financial`` and ``quality_report`` tables, of failed companies too."""
         return {
             "filings": order_filings(accepted(self._screened_filings)),
-            "financial": order_facts(accepted(self._screened_facts)),
+            "financial": order_facts(self.facts),
             "quality_report": build_quality_report(self._years, self.rules),
         }
 
     @cached_property
     def _extraction(self) -> Extraction:
+        if self.every_company:
+            return Extraction(self.archive, self.as_of, self.years_back)
         return Extraction.of_companies(self.archive, self.resolved, self.as_of, self.years_back)
 
     @cached_property
@@ -66,8 +103,34 @@ class CompanyRun:
 
     @cached_property
     def _screened_facts(self) -> DataFrame:
-        return materialize(drop_ignored(self._extraction.screened_facts(), "record_pos"))
+        if self.alternate_tags:
+            screened = prefer_best_tags(self._extraction.screened_facts(self.archive.dictionary))
+        else:
+            screened = self._extraction.screened_facts()
+        return materialize(drop_ignored(screened, "record_pos"))
 
     @cached_property
     def _years(self) -> DataFrame:
-        return materialize(company_years(accepted(self._screened_facts)))
+        return materialize(company_years(self.facts))
+
+
+def save_disclosures(
+    reports: AnnualReports, facts: DataFrame, recipients: DataFrame, output: Commit
+) -> dict[str, DataFrame]:
+    """Write each recipient's revenue tables as CSV, their ``findings`` against ``facts``, and ``missing_reports``.
+
+    Returns the tables whose rows a summary counts, by the name of the count.
+    """
+    with cached(reports.tables()) as tables:
+        missing = output.write("missing_reports", find_missing_reports(tables))
+        disclosures = materialize(read_disclosures(tables))
+    findings = output.write("findings", check_disclosed_revenue(sum_disclosures(disclosures), facts))
+    lines = materialize(gather_revenue_years(disclosures))
+    export_revenue_tables(lines, recipients, output.folder)
+    return {
+        "segment_records": lines.where("kind = 'segment'"),
+        "geographic_records": lines.where("kind = 'geographic'"),
+        "missing_reports": missing,
+        "revenue_checks": findings.where("status = 'passed'"),
+        "revenue_warnings": findings.where("status = 'failed'"),
+    }

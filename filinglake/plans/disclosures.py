@@ -15,7 +15,7 @@ from filinglake.operators.disclosures import (
     sum_disclosures,
 )
 from filinglake.operators.irregular_tables import choose_tables, keep_misread_tables, read_irregular_tables
-from filinglake.operators.name_matching import match_names
+from filinglake.operators.name_matching import match_names, with_archived_lines, with_series_ids
 from filinglake.operators.revenue_mix import (
     find_recasts,
     find_segment_changes,
@@ -32,7 +32,7 @@ def annual_report_documents(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
 ) -> DataFrame:
     """Pair each recent annual report with the current download of its document, if there is one."""
-    return Extraction(Archive(spark, data_dir), as_of, years_back).annual_reports
+    return Extraction(Archive(spark, data_dir), as_of, years_back).annual_reports.listed
 
 
 def revenue_disclosures(
@@ -49,7 +49,7 @@ def revenue_disclosures(
     Writes ``revenue/kind=segment``, ``revenue/kind=geographic`` and ``missing_reports``.
     ``ciks`` limits the job to some companies.
     """
-    tables = Extraction(Archive(spark, data_dir).only(ciks), as_of, years_back).report_tables()
+    tables = Extraction(Archive(spark, data_dir).only(ciks), as_of, years_back).annual_reports.tables()
     with publish(spark, output_dir, "revenue_disclosures") as output, cached(tables):
         output.write("missing_reports", find_missing_reports(tables))
         return output.write("revenue", read_disclosures(tables).drop("scale"), partition_by=["kind"])
@@ -68,7 +68,7 @@ def missing_disclosures(
 
     With ``report_unparsed``, tables that were found but gave no revenue are listed too. Writes ``missing_reports``.
     """
-    tables = Extraction(Archive(spark, data_dir), as_of, years_back).report_tables()
+    tables = Extraction(Archive(spark, data_dir), as_of, years_back).annual_reports.tables()
     missing = find_missing_reports(materialize(tables) if report_unparsed else tables, report_unparsed)
     with publish(spark, output_dir, "missing_disclosures") as output:
         return output.write("missing_reports", missing)
@@ -149,10 +149,24 @@ def irregular_table_revenue(
 
 
 def segment_name_matching(
-    spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    with_archived: bool = False,
 ) -> DataFrame:
-    """Follow each segment and region through renamings, spellings and synonyms, giving continuous revenue series."""
-    return match_names(_forgiving_reading(Extraction(Archive(spark, data_dir), as_of, years_back)))
+    """Follow each segment and region through renamings, spellings and synonyms, giving continuous revenue series.
+
+    Where the archive has ``filing_series``, each series of a trust is followed by itself, and ``name_synonyms``
+    extends the built-in synonyms. ``with_archived`` carries the series back through the ``archived_reports``.
+    """
+    archive = Archive(spark, data_dir)
+    lines = _forgiving_reading(Extraction(archive, as_of, years_back))
+    lines = with_series_ids(lines, archive.optional_table("filing_series"))
+    if with_archived:
+        lines = with_archived_lines(materialize(lines), archive.optional_table("archived_reports"))
+    return match_names(lines, archive.optional_table("name_synonyms"))
 
 
 def revenue_concentration(
@@ -188,4 +202,5 @@ def _disclosures(spark: SparkSession, data_dir: str, as_of: date, years_back: in
 
 
 def _forgiving_reading(extraction: Extraction) -> DataFrame:
-    return choose_tables(extraction.annual_reports, extraction.read_documents(read_irregular_tables))
+    reports = extraction.annual_reports
+    return choose_tables(reports.listed, reports.read_documents(read_irregular_tables))

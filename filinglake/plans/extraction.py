@@ -3,18 +3,17 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import cached_property, partial
+from functools import cached_property
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from filinglake.defaults import AS_OF, YEARS_BACK
 from filinglake.operators.disclosures import attach_tables, join_filing_documents, read_disclosures
-from filinglake.operators.facts import keep_best_tags, screen_facts
+from filinglake.operators.facts import prefer_best_tags, screen_facts
 from filinglake.operators.filings import filter_annual_reports, screen_filings
 from filinglake.operators.html_tables import locate_tables
-from filinglake.operators.screening import accepted, company_key
+from filinglake.operators.screening import accepted, apply_own_lookback, company_key, drop_ignored
 from filinglake.scratch import materialize
 from filinglake.sources.archive import Archive
 from filinglake.sources.dictionary import MetricDictionary
@@ -23,6 +22,32 @@ from filinglake.sources.markup import scan_documents
 from filinglake.sources.payloads import parse_headers, parse_metric_facts, parse_submissions
 
 
+@dataclass(frozen=True)
+class AnnualReports:
+    """The annual reports among ``filings``, and what their documents in the archive say."""
+
+    archive: Archive
+    filings: DataFrame
+
+    @cached_property
+    def listed(self) -> DataFrame:
+        """The reports, each with the ``fetch_id`` of its document."""
+        reports = filter_annual_reports(self.filings)
+        return materialize(join_filing_documents(reports, self.archive.table("filing_documents")))
+
+    def read_documents(self, read: Parser) -> DataFrame:
+        """Apply ``read`` to the ``fetch_id`` and ``html`` of the reports' documents."""
+        wanted = self.listed.select("fetch_id").dropna()
+        wanted = wanted.distinct() if "years_back" in self.listed.columns else wanted
+        documents = self.archive.table("filing_documents").select("fetch_id", "http_status", "html")
+        return parse_fetches(documents, read, wanted)
+
+    def tables(self) -> DataFrame:
+        """The segment and the geographic table of each report, found or not."""
+        located = self.read_documents(lambda documents: locate_tables(scan_documents(documents)))
+        return attach_tables(self.listed, located)
+
+
 @dataclass(frozen=True)
 class Extraction:
     """What the companies' current fetches hold for the ``years_back`` years before ``as_of``.
@@ -44,13 +69,13 @@ class Extraction:
         return cls(archive, as_of, years_back, resolved.select(*company_key(resolved)).dropna().distinct())
 
     def payloads(self, table: str, parse: Parser) -> DataFrame:
-        """The ``cik`` and parsed ``payload`` of each company's current fetch."""
+        """What ``parse`` makes of each company's current fetch, once for each of its own look-back periods."""
         fetches = self.archive.table(table)
         wanted = current_fetches(fetches)
         if self.companies is not None:
-            wanted = wanted.join(self.companies, "cik", "left_semi")
-        parsed = parse_fetches(fetches, parse, wanted, unique_key="cik").select("cik", "payload")
-        return parsed if self.companies is None else parsed.join(self.companies, "cik")
+            wanted = wanted.join(self.companies, "cik")
+        carry = ["years_back"] if self._has_own_lookbacks else []
+        return parse_fetches(fetches.drop("fetched_at"), parse, wanted, carry).drop("fetch_id")
 
     def industries(self) -> DataFrame:
         """The ``industry`` code of each company that states one."""
@@ -60,19 +85,28 @@ class Extraction:
             .where("industry != ''")
         )
 
-    def screened_filings(self) -> DataFrame:
-        """Every listed filing with its ``outcome``."""
-        return screen_filings(self.payloads("submissions", parse_submissions), self.as_of, self._years_back)
+    def screened_filings(self, keep_ignored: bool = False) -> DataFrame:
+        """The listed filings with their ``outcome``; see :func:`drop_ignored` for those left out by default."""
+
+        def screen(fetches: DataFrame) -> DataFrame:
+            screened = screen_filings(parse_submissions(fetches), self.as_of, self._common_years_back)
+            return screened if keep_ignored else drop_ignored(screened, "source_pos")
+
+        return self._within_own_lookbacks(self.payloads("submissions", screen), "filing_date")
 
     def filings(self) -> DataFrame:
         """The periodic reports of the look-back period."""
         return accepted(self.screened_filings())
 
     def screened_facts(self, dictionary: MetricDictionary | None = None) -> DataFrame:
-        """Every record of the dictionary's tags with its ``outcome``; by default the archive's preferred tags."""
-        dictionary = dictionary or self.archive.dictionary.preferred()
-        payloads = self.payloads("company_facts", partial(parse_metric_facts, dictionary=dictionary))
-        return screen_facts(payloads, dictionary, self.as_of, self._years_back)
+        """The records of the dictionary's tags with their ``outcome``; by default the archive's preferred tags."""
+        tags = dictionary or self.archive.dictionary.preferred()
+
+        def screen(fetches: DataFrame) -> DataFrame:
+            screened = screen_facts(parse_metric_facts(fetches, tags), tags, self.as_of, self._common_years_back)
+            return drop_ignored(screened, "record_pos")
+
+        return self._within_own_lookbacks(self.payloads("company_facts", screen), "filed_date")
 
     def facts(self, metrics: Sequence[str] | None = None) -> DataFrame:
         """The facts of the look-back period. Naming ``metrics`` saves parsing the others."""
@@ -81,31 +115,24 @@ class Extraction:
 
     def facts_with_alternates(self) -> DataFrame:
         """The facts of the look-back period, from an alternate tag in periods that lack the preferred one."""
-        return keep_best_tags(accepted(self.screened_facts(self.archive.dictionary)))
+        return accepted(prefer_best_tags(self.screened_facts(self.archive.dictionary)))
 
     @cached_property
-    def annual_reports(self) -> DataFrame:
-        """The annual reports of the look-back period, each with the ``fetch_id`` of its document."""
-        reports = filter_annual_reports(self.filings())
-        return materialize(join_filing_documents(reports, self.archive.table("filing_documents")))
-
-    def read_documents(self, read: Parser) -> DataFrame:
-        """Apply ``read`` to the ``fetch_id`` and ``html`` of the annual reports' documents."""
-        wanted = self.annual_reports.select("fetch_id").dropna()
-        wanted = wanted.distinct() if "years_back" in self.annual_reports.columns else wanted
-        documents = self.archive.table("filing_documents").select("fetch_id", "http_status", "html")
-        return parse_fetches(documents, read, wanted)
-
-    def report_tables(self) -> DataFrame:
-        """The segment and the geographic table of each annual report, found or not."""
-        located = self.read_documents(lambda documents: locate_tables(scan_documents(documents)))
-        return attach_tables(self.annual_reports, located)
+    def annual_reports(self) -> AnnualReports:
+        """The annual reports of the look-back period."""
+        return AnnualReports(self.archive, self.filings())
 
     def disclosures(self) -> DataFrame:
-        """The revenue lines of the tables that were found."""
-        return read_disclosures(self.report_tables())
+        """The revenue lines of the annual reports' tables."""
+        return read_disclosures(self.annual_reports.tables())
 
     @property
-    def _years_back(self) -> int | Column:
-        per_company = self.companies is not None and "years_back" in self.companies.columns
-        return F.col("years_back") if per_company else self.years_back
+    def _has_own_lookbacks(self) -> bool:
+        return self.companies is not None and "years_back" in self.companies.columns
+
+    @property
+    def _common_years_back(self) -> int | None:
+        return None if self._has_own_lookbacks else self.years_back
+
+    def _within_own_lookbacks(self, screened: DataFrame, filed: str) -> DataFrame:
+        return apply_own_lookback(screened, filed, self.as_of) if self._has_own_lookbacks else screened

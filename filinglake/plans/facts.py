@@ -2,9 +2,9 @@
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filinglake.defaults import AS_OF, YEARS_BACK
 from filinglake.operators.facts import (
@@ -17,7 +17,7 @@ from filinglake.operators.facts import (
     select_unit,
 )
 from filinglake.operators.filings import top_rows
-from filinglake.operators.screening import accepted, drop_ignored, rejected_facts
+from filinglake.operators.screening import accepted, rejected_facts
 from filinglake.plans.extraction import Extraction
 from filinglake.scratch import cached
 from filinglake.sinks.store import publish
@@ -61,7 +61,7 @@ def financial_facts(
     """
     archive = Archive(spark, data_dir).only(ciks)
     tags = (dictionary or archive.dictionary).preferred()
-    screened = drop_ignored(Extraction(archive, as_of, years_back).screened_facts(tags), "record_pos")
+    screened = Extraction(archive, as_of, years_back).screened_facts(tags)
     with publish(spark, output_dir, "financial_facts") as output, cached(screened):
         output.write("quarantine", rejected_facts(screened, archive.table("company_facts")))
         return output.write("facts", order_facts(accepted(screened)).select(*FACT_COLUMNS))
@@ -102,15 +102,14 @@ def unit_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which unit is used for each company and metric, and how many records in other units that passes over."""
     archive = Archive(spark, data_dir)
     dictionary = archive.dictionary.preferred()
-    payloads = Extraction(archive).payloads("company_facts", partial(parse_metric_facts, dictionary=dictionary))
     listed = "aggregate(map_values(units), 0, (total, records) -> total + coalesce(array_size(records), 0)) AS listed"
-    return (
-        select_unit(map_metrics(payloads, dictionary).selectExpr("*", listed))
-        .where("unit IS NOT NULL")
-        .selectExpr(
-            "cik", "metric_name", "metric", "unit", "size(records) AS records", "listed - size(records) AS passed_over"
-        )
-    )
+
+    def choose(fetches: DataFrame) -> DataFrame:
+        chosen = select_unit(map_metrics(parse_metric_facts(fetches, dictionary), dictionary).selectExpr("*", listed))
+        return chosen.where("unit IS NOT NULL").withColumn("records", F.size("records"))
+
+    choices = Extraction(archive).payloads("company_facts", choose)
+    return choices.selectExpr("cik", "metric_name", "metric", "unit", "records", "listed - records AS passed_over")
 
 
 def annual_fact_versions(

@@ -14,7 +14,7 @@ from filinglake.operators.filings import (
     summarize_filing_delays,
     top_rows,
 )
-from filinglake.operators.screening import accepted, drop_ignored, rejected_filings
+from filinglake.operators.screening import accepted, rejected_filings
 from filinglake.plans.extraction import Extraction
 from filinglake.scratch import cached
 from filinglake.sinks.store import publish
@@ -38,7 +38,7 @@ def filing_index(
     ``ciks`` limits the job to some companies.
     """
     archive = Archive(spark, data_dir).only(ciks)
-    screened = drop_ignored(Extraction(archive, as_of, years_back).screened_filings(), "source_pos")
+    screened = Extraction(archive, as_of, years_back).screened_filings()
     with publish(spark, output_dir, "filing_index") as output, cached(screened):
         output.write("quarantine", rejected_filings(screened, archive.table("submissions")))
         filings = order_filings(accepted(screened))
@@ -49,7 +49,7 @@ def listed_filings(
     spark: SparkSession, data_dir: str, *, as_of: date = AS_OF, years_back: int = YEARS_BACK
 ) -> DataFrame:
     """List every filing of any form in the current filing lists, and whether the index accepts it."""
-    screened = Extraction(Archive(spark, data_dir), as_of, years_back).screened_filings()
+    screened = Extraction(Archive(spark, data_dir), as_of, years_back).screened_filings(keep_ignored=True)
     return screened.where("form IS NOT NULL").select("cik", "source_pos", *FILING_COLUMNS, "report_date", "outcome")
 
 

@@ -1,8 +1,12 @@
 """Jobs on the company registry."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from filinglake.defaults import AS_OF, REQUESTS_PER_SECOND, YEARS_BACK
 from filinglake.functions.identifiers import normalize_cik
+from filinglake.operators.downloads import PAYLOAD_URLS, due_documents, due_payloads, pace_downloads
 from filinglake.operators.registry import (
     company_manifest,
     group_lineages,
@@ -12,6 +16,7 @@ from filinglake.operators.registry import (
     unresolved_tickers,
 )
 from filinglake.plans.extraction import Extraction
+from filinglake.scaling.joins import union_all
 from filinglake.scratch import cached, materialize
 from filinglake.sinks.store import publish
 from filinglake.sources.archive import Archive
@@ -36,14 +41,36 @@ def fetch_manifest(spark: SparkSession, data_dir: str, *, output_dir: str | None
     A payload is due if there is no successful fetch or the latest is unreadable. Writes ``manifest``.
     """
     archive = Archive(spark, data_dir)
-    submissions, facts = (
-        Extraction(archive).payloads(table, parse_headers).where("payload IS NOT NULL")
-        for table in ("submissions", "company_facts")
-    )
+    submissions, facts = (_with_readable_payload(archive, table) for table in ("submissions", "company_facts"))
     with publish(spark, output_dir, "fetch_manifest") as output:
         return output.write("manifest", company_manifest(archive.table("company_tickers"), submissions, facts))
 
 
+def download_queue(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    requests_per_second: float = REQUESTS_PER_SECOND,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """List everything a downloader has to fetch, in order: the registry, due payloads and missing annual reports.
+
+    Each address comes with its past ``attempts``, the ``last_status`` and the ``start_second`` at which the
+    request rate allows it. Addresses that keep failing sink to the end. Writes ``queue``.
+    """
+    archive = Archive(spark, data_dir)
+    companies = archive.table("company_tickers").select("cik").dropna().distinct()
+    due = [
+        due_payloads(table, companies, _with_readable_payload(archive, table), archive.table(table))
+        for table in PAYLOAD_URLS
+    ]
+    due.append(due_documents(Extraction(archive, as_of, years_back).filings(), archive.table("filing_documents")))
+    with publish(spark, output_dir, "download_queue") as output:
+        return output.write("queue", pace_downloads(union_all(due), requests_per_second))
+
+
 def ticker_history(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Derive from the registry snapshots when each ticker belonged to each company. Writes ``history``."""
     holdings = _snapshot_entries(Archive(spark, data_dir)).select("ticker", "padded_cik", "snapshot_date").dropna()
@@ -57,6 +84,10 @@ def issuer_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_lineages(materialize(entries.select("padded_cik", "ticker").distinct()))
 
 
+def _with_readable_payload(archive: Archive, table: str) -> DataFrame:
+    return Extraction(archive).payloads(table, parse_headers).where("payload IS NOT NULL").select("cik")
+
+
 def _resolved_requests(archive: Archive) -> DataFrame:
     return resolve_tickers(archive.table("report_requests"), archive.table("company_tickers"))
 

@@ -12,23 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.defaults import AS_OF, YEARS_BACK
-from filinglake.operators.disclosures import (
-    check_disclosed_revenue,
-    disclosed_years,
-    find_missing_reports,
-    pivot_revenue_years,
-    read_disclosures,
-    sum_disclosures,
-)
 from filinglake.operators.filings import order_filings
 from filinglake.operators.findings import STANDARD_RULES, QualityRules, count_findings
 from filinglake.operators.ledger import with_row_counts
 from filinglake.operators.registry import resolve_tickers, unresolved_tickers
-from filinglake.plans.companies import CompanyRun
+from filinglake.plans.companies import CompanyRun, save_disclosures
 from filinglake.plans.extraction import Extraction
 from filinglake.scaling.joins import fan_out, lookup
-from filinglake.scratch import cached, materialize
-from filinglake.sinks.csv import export_company_tables, export_revenue_tables
+from filinglake.scratch import materialize
+from filinglake.sinks.csv import export_company_tables
 from filinglake.sinks.store import publish
 from filinglake.sources.archive import Archive
 
@@ -62,6 +54,7 @@ def company_report(
     as_of: date = AS_OF,
     years_back: int = YEARS_BACK,
     cash_rule: str = "cash_rollforward",
+    alternate_tags: bool = False,
     save: bool = True,
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -69,8 +62,10 @@ def company_report(
 
     With ``save``, each successful report is written as ``filings``, ``financial`` and ``quality_report`` CSV
     below ``years_back=N/company=TICKER_CIK``, and ``failures`` says why each of the others failed.
+    ``alternate_tags`` fills in the periods in which a company does not use a metric's preferred tag.
     """
-    run = process_tickers(Archive(spark, data_dir), tickers, as_of, years_back, QualityRules(cash_rule=cash_rule))
+    rules = QualityRules(cash_rule=cash_rule)
+    run = process_tickers(Archive(spark, data_dir), tickers, as_of, years_back, rules, alternate_tags)
     if save:
         with publish(spark, output_dir, "company_report") as output:
             output.write("unknown_tickers", unresolved_tickers(run.resolved))
@@ -107,21 +102,9 @@ def company_disclosure_report(
     extraction = Extraction.of_companies(archive, requests, as_of)
     with publish(spark, output_dir, "company_disclosure_report") as output:
         output.write("unknown_tickers", unresolved_tickers(requests))
-        with cached(extraction.report_tables()) as tables:
-            missing = output.write("missing_reports", find_missing_reports(tables))
-            lines = materialize(read_disclosures(tables))
-        revenue = extraction.facts(["revenue"])
-        findings = output.write("findings", check_disclosed_revenue(sum_disclosures(lines), revenue))
-        wide = materialize(pivot_revenue_years(lines, disclosed_years(lines)))
-        export_revenue_tables(wide, served, output.folder)
-    counted = {
-        "segment_records": wide.where("kind = 'segment'"),
-        "geographic_records": wide.where("kind = 'geographic'"),
-        "missing_reports": missing,
-        "checks": findings.where("status = 'passed'"),
-        "warnings": findings.where("status = 'failed'"),
-    }
-    return with_row_counts(served, counted)
+        counted = save_disclosures(extraction.annual_reports, extraction.facts(["revenue"]), served, output)
+    summary = with_row_counts(served, counted)
+    return summary.withColumnsRenamed({"revenue_checks": "checks", "revenue_warnings": "warnings"})
 
 
 def process_tickers(
@@ -130,10 +113,11 @@ def process_tickers(
     as_of: date = AS_OF,
     years_back: int = YEARS_BACK,
     rules: QualityRules = STANDARD_RULES,
+    alternate_tags: bool = False,
 ) -> CompanyRun:
-    """The tickers' filings, facts, quality report and cash flows as DataFrames, for interactive use."""
+    """The tickers' filings, facts, quality report, cash flows and disclosures as DataFrames, for interactive use."""
     archive, requests = _resolve_requests(archive, tickers, years_back)
-    return CompanyRun(archive, requests, as_of, rules=rules)
+    return CompanyRun(archive, requests, as_of, rules=rules, alternate_tags=alternate_tags)
 
 
 def _resolve_requests(archive: Archive, tickers: Sequence[str] | None, years_back: int) -> tuple[Archive, DataFrame]:

@@ -2,14 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake import files
-from filinglake.defaults import TABLE_KEYWORDS
+from filinglake import files, task_files
 from filinglake.functions.identifiers import export_prefix, normalize_cik
 from filinglake.operators.screening import company_key
-from filinglake.scaling.joins import fan_out, union_all
+from filinglake.scaling.joins import fan_out, lookup, union_all
 from filinglake.session import fixed_partitions
 
 DIALECT = {"header": "true", "escape": '"'}
@@ -17,6 +16,9 @@ WRITE_OPTIONS = {**DIALECT, "lineSep": "\n", "ignoreLeadingWhiteSpace": "false",
 # An empty cell is always null. Naming a null marker that never occurs keeps "" an empty string.
 READ_OPTIONS = {**DIALECT, "multiLine": "true", "nullValue": "\uffff", "mode": "FAILFAST"}
 
+# The characters that Spark writes as %XX in the name of a partition folder.
+ESCAPED_IN_FOLDERS = r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+
 # The columns of each per-company export.
 EXPORT_COLUMNS = {
     "filings": {
@@ -45,37 +47,40 @@ EXPORT_COLUMNS = {
 }
 
 
-def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Write a CSV dataset with headers, with a subfolder for each value of the ``folders`` columns."""
-    rows.write.options(**WRITE_OPTIONS).partitionBy(*folders).csv(path)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write a CSV dataset with headers."""
+    rows.write.options(**WRITE_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, columns: Mapping[str, str] | None = None, header: bool = True
+) -> DataFrame:
     """Read a CSV dataset with the given column types, or as text under the names in its header."""
     schema = columns and ", ".join(f"{name} {data_type}" for name, data_type in columns.items())
     with files.batched_listing(spark):
-        return spark.read.options(**READ_OPTIONS).csv(path, schema=schema)
+        return spark.read.options(**READ_OPTIONS).csv(path, schema=schema, header=header)
 
 
-def export_per_company(
-    rows: DataFrame, recipients: DataFrame, path: str, columns: Sequence[str], order: Sequence[str] = ("seq",)
-) -> None:
-    """Write each of the ``recipients`` its company's rows, in order, to ``path/company=TICKER_0000001234``.
+def export_per_company(rows: DataFrame, recipients: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Write each of the ``recipients`` its company's rows, in order of ``seq``, to ``path/company=TICKER_0000001234``.
 
     Rows for several look-back periods go one level deeper, below ``years_back=N``. The ``cik`` column,
-    if exported, has ten digits. A recipient without rows gets no folder.
+    if exported, has ten digits. The header is written as a row of its own, so a recipient without rows still
+    gets a file.
     """
     key = company_key(rows)
     folders = [*key[1:], "company"]
     addressed = recipients.select(*key, export_prefix("ticker", "cik").alias("company"))
+    headers = addressed.select(*folders, F.lit(0).alias("seq"), *(F.lit(name).alias(name) for name in columns))
+    cells = (
+        fan_out(rows, addressed, key, "seq")
+        .withColumn("cik", normalize_cik("cik"))
+        .select(*folders, "seq", *(F.col(name).cast("string") for name in columns))
+    )
     # Creating many small files is slow, so the tasks must not be coalesced by their size.
     tasks = fixed_partitions(rows.sparkSession)
-    ordered = (
-        fan_out(rows, addressed, key, order[-1])
-        .repartition(tasks, *folders)
-        .sortWithinPartitions(*folders, *order)
-    )
-    write_csv(ordered.withColumn("cik", normalize_cik("cik")).select(*folders, *columns), path, folders)
+    ordered = headers.union(cells).repartition(tasks, *folders).sortWithinPartitions(*folders, "seq")
+    ordered.drop("seq").write.options(**WRITE_OPTIONS).partitionBy(*folders).csv(path, header=False)
 
 
 def export_company_tables(tables: Mapping[str, DataFrame], recipients: DataFrame, folder: str) -> None:
@@ -89,29 +94,67 @@ def export_company_tables(tables: Mapping[str, DataFrame], recipients: DataFrame
         export_per_company(rows, recipients, f"{folder}/{dataset}", list(EXPORT_COLUMNS[dataset]))
 
 
-def export_revenue_tables(wide: DataFrame, recipients: DataFrame, folder: str) -> None:
-    """Export revenue lines with a column per year, newest report first, to ``segment`` and ``geographic``."""
-    years = [name for name in wide.columns if name.startswith("year_")]
-    columns = ["name", *years, "filing_date", "filing_url", "source_section"]
-    for kind in TABLE_KEYWORDS:
-        lines = wide.where(F.col("kind") == kind).withColumn("age", -F.unix_date("filing_date"))
-        export_per_company(lines, recipients, f"{folder}/{kind}", columns, ["age", "filing_url", "row_pos"])
+def export_revenue_tables(lines: DataFrame, recipients: DataFrame, folder: str) -> None:
+    """Export revenue lines, newest report first, to ``segment`` and ``geographic``, laid out as by company above.
+
+    ``lines`` have their ``amounts`` by year. A file has a column for each year that occurs in it, so files differ
+    in their columns, which Spark's CSV writer cannot do. A recipient without lines of a kind gets no file.
+    """
+    key = company_key(lines)
+    years = lines.select(*key, "kind", F.explode(F.map_keys("amounts")).alias("year"))
+    layouts = years.groupBy(*key, "kind").agg(F.sort_array(F.collect_set("year")).alias("years"))
+    origin = ("filing_date", "filing_url", "source_section")
+    labels = F.transform("years", lambda year: F.format_string("year_%04d", year))
+    amounts = F.transform("years", lambda year: F.coalesce(F.col("amounts")[year].cast("string"), F.lit("")))
+    name, source = (F.to_csv(F.struct(*part), WRITE_OPTIONS) for part in (["name"], origin))
+
+    headers = layouts.withColumn("text", F.concat_ws(",", F.lit("name"), labels, *map(F.lit, origin)))
+    rows = lookup(lines, layouts, [*key, "kind"]).withColumns(
+        {
+            "text": F.concat_ws(",", name, amounts, source),
+            "place": F.struct(-F.unix_date("filing_date"), "filing_url", "row_pos"),
+        }
+    )
+    company = _folder_name(export_prefix("ticker", "cik"))
+    levels = [*(F.concat(F.lit(f"{level}="), level) for level in key[1:]), F.concat(F.lit("company="), company)]
+    addressed = recipients.select(*key, F.concat_ws("/", *levels, F.lit("part-00000.csv")).alias("file"))
+    copies = fan_out(union_all([headers, rows]), addressed, key, "place")
+    task_files.write_texts(copies.selectExpr("kind || '/' || file AS path", "place", "text || '\\n' AS text"), folder)
 
 
 def audit_company_tables(recipients: DataFrame, folder: str) -> DataFrame:
-    """Read the exports back: per ticker and dataset, the ``row_count`` and the facts' ``value_sum``."""
+    """Read the exports back: per ticker and dataset, the ``row_count`` and the facts' ``value_sum``.
+
+    The ``row_count`` is null if the file is not there.
+    """
     spark = recipients.sparkSession
-    found = union_all(
-        read_csv(spark, f"{folder}/{dataset}", {**columns, "company": "string"}).withColumn("dataset", F.lit(dataset))
-        for dataset, columns in EXPORT_COLUMNS.items()
+
+    def read_back(dataset: str, columns: Mapping[str, str]) -> DataFrame:
+        # The header is read as a row, so that an empty dataset differs from a lost one.
+        texts = read_csv(spark, f"{folder}/{dataset}", dict.fromkeys([*columns, "company"], "string"), header=False)
+        is_data = F.concat_ws(",", *columns) != ",".join(columns)
+        typed = (F.when(is_data, F.col(name).cast(data_type)).alias(name) for name, data_type in columns.items())
+        return texts.select("company", F.lit(dataset).alias("dataset"), is_data.alias("is_data"), *typed)
+
+    totals = (
+        union_all(read_back(*export) for export in EXPORT_COLUMNS.items())
+        .groupBy("company", "dataset")
+        .agg(F.count_if("is_data").alias("row_count"), F.sum("value").alias("value_sum"))
     )
-    totals = found.groupBy("company", "dataset").agg(F.count("*").alias("row_count"), F.sum("value").alias("value_sum"))
     expected = recipients.select(
         "ticker",
         F.explode(F.lit(list(EXPORT_COLUMNS))).alias("dataset"),
         normalize_cik("cik").alias("padded_cik"),
         export_prefix("ticker", "cik").alias("company"),
     )
-    return expected.join(totals, ["company", "dataset"], "left").selectExpr(
-        "ticker", "dataset", "padded_cik", "coalesce(row_count, 0) AS row_count", "value_sum"
+    return expected.join(totals, ["company", "dataset"], "left").select(
+        "ticker", "dataset", "padded_cik", "row_count", "value_sum"
     )
+
+
+def _folder_name(value: Column) -> Column:
+    def escape(character: Column) -> Column:
+        code = F.format_string("%%%02X", F.ascii(character))
+        return F.when(character.rlike(ESCAPED_IN_FOLDERS), code).otherwise(character)
+
+    return F.array_join(F.transform(F.split(value, ""), escape), "")

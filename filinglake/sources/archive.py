@@ -8,6 +8,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filinglake import files
+from filinglake.scratch import empty
 from filinglake.sources.dictionary import MetricDictionary
 
 FETCH_SCHEMA = "fetch_id bigint, cik bigint, fetched_at timestamp, http_status int, body string"
@@ -30,6 +32,15 @@ SCHEMAS = {
     "table_labels": "label_id bigint, fetch_id bigint, table_pos int, kind string",
     "metric_tags": "tag string, metric string, metric_pos int, priority int",
 }
+# Tables that improve some results. An archive without one of them counts as having it empty.
+OPTIONAL_SCHEMAS = {
+    "filing_series": "entry_id bigint, cik bigint, accession_folder string, series_id bigint",
+    "archived_reports": (
+        "report_id bigint, cik bigint, series_id bigint, filing_date date,"
+        " lines array<struct<kind: string, name: string, year: int, value: decimal(28,6)>>"
+    ),
+    "name_synonyms": "name_key string, meaning string",
+}
 
 
 @dataclass(frozen=True)
@@ -53,6 +64,13 @@ class Archive:
         table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
         return table if self.company_filter is None or "cik" not in table.columns else table.where(self.company_filter)
 
+    def optional_table(self, name: str) -> DataFrame:
+        """One of the tables in :data:`OPTIONAL_SCHEMAS`, for all companies."""
+        path, schema = f"{self.folder}/{name}.parquet", OPTIONAL_SCHEMAS[name]
+        if not files.exists(self.spark, path):
+            return empty(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     @cached_property
     def dictionary(self) -> MetricDictionary:
         """The archive's metric dictionary."""

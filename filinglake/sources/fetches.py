@@ -1,7 +1,7 @@
 """Choosing among repeated downloads and parsing them where they lie.
 
 Bodies are nearly all of the archive's bytes. The choice of fetch is therefore made on the small
-columns alone, and only what parsing leaves of a body ever goes through a join.
+columns alone, and only the rows that a job keeps of a body ever go through a join.
 """
 
 from collections.abc import Callable, Sequence
@@ -34,23 +34,21 @@ def current_fetches(fetches: DataFrame, key: Sequence[str] = COMPANY_KEY) -> Dat
 
 
 def parse_fetches(
-    fetches: DataFrame, parse: Parser, wanted: DataFrame | None = None, unique_key: str = "fetch_id"
+    fetches: DataFrame, parse: Parser, wanted: DataFrame | None = None, carry: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply ``parse`` to the successful fetches, or to those whose distinct ids ``wanted`` lists.
+    """Apply ``parse`` to the successful fetches, or to those that the distinct rows of ``wanted`` list.
 
     Few enough ids are broadcast, which saves parsing the other bodies. Beyond that bound every body
-    is parsed in place and the results are joined, which is cheaper than shuffling the bodies.
-
-    Only a table so small that its scan would leave most cores idle is first spread over them, by a
-    ``unique_key`` of the chosen fetches that later steps can reuse.
+    is parsed in place and the results are joined, which is cheaper than shuffling the bodies; so ``parse``
+    should keep ``fetch_id`` and no more of a body than is needed. The ``carry`` columns of ``wanted`` are added
+    to the results, and a fetch that is listed with several values of them is still parsed once.
     """
     bodies = succeeded(fetches)
-    if wanted is not None:
-        ids = wanted.select("fetch_id")
-        if not fits_broadcast(ids):
-            # An inner join, because the optimizer would move a semi-join back below the parser.
-            return parse(bodies).join(ids, "fetch_id")
-        bodies = bodies.join(F.broadcast(ids), "fetch_id", "left_semi")
-    cores = fetches.sparkSession.sparkContext.defaultParallelism
-    leaves_cores_idle = 2 * fetches.rdd.getNumPartitions() < cores
-    return parse(bodies.repartition(cores, unique_key) if leaves_cores_idle else bodies)
+    if wanted is None:
+        return parse(bodies)
+    ids = wanted.select("fetch_id", *carry)
+    if not fits_broadcast(ids):
+        # An inner join, because the optimizer would move a semi-join back below the parser.
+        return parse(bodies).join(ids, "fetch_id")
+    parsed = parse(bodies.join(F.broadcast(ids), "fetch_id", "left_semi"))
+    return parsed.join(F.broadcast(ids), "fetch_id") if carry else parsed

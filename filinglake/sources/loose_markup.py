@@ -5,6 +5,7 @@ superscripts are not part of a number, and tables typed in plain text count too.
 track this needs no Python: it is regular expressions and array functions within each document's row.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -22,39 +23,54 @@ TAG = rf"</?[a-zA-Z!]{ATTRIBUTES}>?"
 BLOCK_TAG = rf"(?i)</?(?:h[1-6]|p|div|tr|li)\b{ATTRIBUTES}>"
 CELL_START = r"(?i)<t[dh]\b"
 COLSPAN = r"""(?i)\A[^<]*?\bcolspan\s*=\s*["']?([0-9]{1,9})"""
-NOT_CONTENT = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style|sup)\b.*?</\1\s*>)"
+# Comments, scripts and styles, which if unclosed run to the end; superscripts, which end with their cell or block.
+NOT_CONTENT = (
+    r"(?is)<(?:!--.*?(?:-->|\z)"
+    r"|(script|style)\b(?![^<>]*/>).*?(?:</\1\s*>|\z)"
+    r"|sup\b[^<]*+(?:<(?!/?(?:sup|t[dhr]|table|h[1-6]|p|div)\b)[^<]*+)*+(?:</sup\s*>)?)"
+)
 FRAME_TABLE = rf"(?i)<table\b{ATTRIBUTES}>(?:\s*+<(?:tbody|tr|td)\b{ATTRIBUTES}>)++\s*+(?=<table\b)"
 
-# Rewrites, in order, that turn plain text into markup.
+# Where a stretch that may be plain text starts or ends.
+STRETCH_EDGE = r"(?i)(?=</?(?:pre|table)\b)"
+LINE_OF_YEARS = rf"(?m)^\h*+(?={YEAR_LABEL}(?:\h++{YEAR_LABEL})*+\h*+\n)"
+TYPED_START, TYPED_END = "<table typed>", "</typed>"
+
+# Rewrites, in order, that turn a stretch into plain text, and plain text into markup.
+MARKUP_TO_TEXT = ((BLOCK_TAG, "\n"), (rf"{TAG}|\r", ""))
 TEXT_TO_MARKUP = (
-    (rf"{TAG}|\r", ""),
     # A line of years opens a table.
-    (rf"(?m)^\h*+(?={YEAR_LABEL}(?:\h++{YEAR_LABEL})*+\h*+$)", "<table><tr><td><td>"),
-    # A blank line ends it, unless a line with amounts follows.
-    (r"\n\h*+\n(?!.*\S(?:\h{2,}+|\t)[-$(0-9])", "</table><p>"),
+    (LINE_OF_YEARS, f"{TYPED_START}<tr><td><td>"),
+    # A blank line ends it, unless a line with amounts follows. So does the end of the stretch.
+    (r"\n\h*+\n(?!.*\S(?:\h{2,}+|\t)[-$(0-9])|\z", f"{TYPED_END}<p>"),
     # Every line is a row, and wide gaps separate its cells.
     (r"\n\h*+", "<tr><td>"),
     (r"\h{2,}+|\t", "<td>"),
 )
 
+HEADING_FULL_STOP = r"(?i)\.(?=\s*+(?:</\w++>\s*+){0,4}</h[1-6]>)"
+# A sentence ends in a word in lower case and a full stop, or goes on for longer than a title would.
+SENTENCE = r"(?s)\A(?=.*+(?<=\.))(?:.{120}|.*\b\p{Ll}\S*+\z)"
+
 
 def split_tables(documents: DataFrame) -> DataFrame:
-    """One row per table: ``fetch_id``, ``table_no``, its ``markup``, its ``title`` and whether it was ``plain_text``.
+    """One row per table: ``fetch_id``, ``table_no``, its ``markup`` and whether it was ``plain_text``.
 
-    The title is the last block of text since the previous table that is not a sentence.
+    Its ``titles`` are the blocks of text since the previous table that are not sentences, nearest first: headings
+    and captions. ``earlier_titles`` are those of the previous table.
     """
-    typed_out = reduce(lambda text, rule: F.regexp_replace(text, *rule), TEXT_TO_MARKUP, F.col("content"))
-    markup = F.when(F.col("plain_text"), typed_out).otherwise(F.regexp_replace("content", FRAME_TABLE, ""))
+    stretches = F.split(F.regexp_replace(F.regexp_replace("html", NOT_CONTENT, ""), FRAME_TABLE, ""), STRETCH_EDGE)
+    markup = F.array_join(F.transform(stretches, _mark_up_typed_tables), "")
     # Each piece starts with a table's content and ends with what precedes the next table.
     pieces = F.transform(F.split(markup, r"(?i)<table\b"), lambda piece: F.split(piece, r"(?i)</table\s*>"))
-    tables = """inline(transform(slice(pieces, 2, size(pieces)), (piece, i) -> struct(
-                    i AS table_no, element_at(pieces[i], -1) AS lead, '<table' || piece[0] AS markup)))"""
+    tables = f"""inline(transform(slice(pieces, 2, size(pieces)), (piece, i) -> struct(
+                     i AS table_no, '<table' || substring_index(piece[0], '{TYPED_END}', 1) AS markup,
+                     leads[i] AS titles, coalesce(get(leads, i - 1), array()) AS earlier_titles)))"""
     return (
-        documents.select("fetch_id", evaluate_once(F.regexp_replace("html", NOT_CONTENT, "")).alias("content"))
-        .withColumn("plain_text", ~F.col("content").rlike(CELL_START))
-        .select("fetch_id", "plain_text", evaluate_once(pieces).alias("pieces"))
-        .selectExpr("fetch_id", "plain_text", tables)
-        .select("fetch_id", "table_no", "markup", evaluate_once(_title("lead")).alias("title"), "plain_text")
+        documents.select("fetch_id", evaluate_once(pieces).alias("pieces"))
+        .withColumn("leads", evaluate_once(F.transform("pieces", _titles_after)))
+        .selectExpr("fetch_id", tables)
+        .withColumn("plain_text", F.col("markup").startswith(TYPED_START))
     )
 
 
@@ -75,13 +91,26 @@ def table_grid(markup: str) -> Column:
     return F.transform(rows, lambda row: F.flatten(F.transform(_after_each(row, CELL_START), slots)))
 
 
-def _title(lead: str) -> Column:
+def _mark_up_typed_tables(stretch: Column) -> Column:
+    """A stretch without cells that has a line of years is plain text, and gets the markup that it lacks."""
+
+    def rewrite(text: Column, rules: Sequence[tuple[str, str]]) -> Column:
+        return reduce(lambda so_far, rule: F.regexp_replace(so_far, *rule), rules, text)
+
+    text = rewrite(stretch, MARKUP_TO_TEXT)
+    typed = stretch.rlike(r"[0-9]\h*+\r?\n") & ~stretch.rlike(CELL_START) & text.rlike(LINE_OF_YEARS)
+    closing = F.regexp_extract(stretch, r"(?i)\A</table\s*>", 0)
+    return F.when(typed, F.concat(closing, rewrite(text, TEXT_TO_MARKUP))).otherwise(stretch)
+
+
+def _titles_after(piece: Column) -> Column:
     def may_be_title(text: Column) -> Column:
-        return (text != "") & ~text.endswith(".")
+        return (text != "") & ~text.rlike(SENTENCE)
 
+    lead = F.regexp_replace(F.element_at(piece, -1), rf"(?s)\A typed>.*?{TYPED_END}|{HEADING_FULL_STOP}", "")
     # Testing the raw blocks first saves decoding most paragraphs.
     blocks = F.transform(F.filter(F.split(lead, BLOCK_TAG), may_be_title), _visible_text)
-    return F.coalesce(F.try_element_at(F.filter(blocks, may_be_title), F.lit(-1)), F.lit(""))
+    return F.reverse(F.filter(blocks, may_be_title))
 
 
 def _after_each(markup: Column | str, pattern: str) -> Column:

@@ -81,25 +81,30 @@ def outline_document(content: bytes | None) -> dict:
         return {"error": "The download holds no document."}
     outline = _Outline()
     *parts, last_text = TOKEN.split(content.decode(errors="replace"))
-    try:
-        for text, _, cell, _, tag, self_closing in zip(*[iter(parts)] * (TOKEN.groups + 1)):
-            if text:
-                outline.add_text(text)
-            if cell is not None:
-                outline.add_plain_cell(cell)
-            elif tag is None:
-                outline.add_invisible()
-            elif tag[0] == "/":
-                outline.end(tag[1:].lower())
-            else:
-                outline.start(tag.lower(), self_closing)
-        if last_text:
-            outline.add_text(last_text)
-    except ValueError as error:
-        return {"error": f"The document cannot be decoded: {error}"}
+    for text, _, cell, _, tag, self_closing in zip(*[iter(parts)] * (TOKEN.groups + 1)):
+        if text:
+            outline.add_text(text)
+        if cell is not None:
+            outline.add_plain_cell(cell)
+        elif tag is None:
+            outline.add_invisible()
+        elif tag[0] == "/":
+            outline.end(tag[1:].lower())
+        else:
+            outline.start(tag.lower(), self_closing)
+    if last_text:
+        outline.add_text(last_text)
     return outline.finish()
 
 
+def _decode_entities(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:
+        # Python refuses numbers of thousands of digits. Eight already show that a number is no character.
+        return unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
+
+
 class _Outline:
     """Flat lists of texts, cells, rows and tables in start-tag order, instead of a tree.
 
@@ -118,7 +123,7 @@ class _Outline:
     def add_text(self, text):
         self.nodes += 1
         self.last_text_node, self.last_text_depth = self.nodes, len(self.stack)
-        self.texts.append(text := unescape(text))
+        self.texts.append(text := _decode_entities(text))
         if not text.isspace():
             self.lead = text
 

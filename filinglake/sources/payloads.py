@@ -7,7 +7,7 @@ JSON object. The schemas name only the fields a job needs; the parser skips the
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.columns import sql_name
+from filinglake.functions.columns import evaluate_once, sql_name
 from filinglake.sources.dictionary import MetricDictionary
 
 REGISTRY = "map<string, struct<cik_str: bigint, ticker: string, title: string>>"
@@ -31,14 +31,18 @@ def parse_bodies(rows: DataFrame, schema: str) -> DataFrame:
     """Parse the ``body`` column into ``payload``.
 
     ``from_json`` stops after the first value and salvages what it can of broken text, so the body is
-    wrapped in an envelope whose closing field is only reached if everything before it was well formed.
+    wrapped in an envelope whose closing key is only reached if everything before it was well formed. That
+    key is the body's own hash, which the body cannot hold, and no other key may come between.
     The generator keeps later filters from being pushed into, and so repeating, the parse.
     """
-    enveloped = F.expr("""concat('{"contents":[', body, '],"closed":true}')""")
-    envelope = F.from_json(enveloped, f"contents array<{schema}>, closed boolean", STRICT_JSON)
+    enveloped = F.expr("""concat('{"":[', body, '],"', seal, '":[]}')""")
+    envelope = F.from_json(enveloped, f"map<string, array<{schema}>>", STRICT_JSON)
     kept = [name for name in rows.columns if name != "body"]
-    return rows.select(*kept, F.inline(F.array(envelope))).selectExpr(
-        *kept, "IF(closed AND size(contents) = 1, contents[0], NULL) AS payload"
+    intact = "map_keys(envelope) = array('', seal) AND size(envelope['']) = 1"
+    return (
+        rows.withColumn("seal", F.xxhash64("body").cast("string"))
+        .select(*kept, "seal", evaluate_once(envelope).alias("envelope"))
+        .selectExpr(*kept, f"IF({intact}, envelope[''][0], NULL) AS payload")
     )
 
 

@@ -5,7 +5,7 @@ import pytest
 
 from filinglake.plans import batch
 from filinglake.plans.reports import company_disclosure_report, company_report, process_tickers
-from filinglake.sinks.csv import read_csv, write_csv
+from filinglake.sinks.csv import EXPORT_COLUMNS, read_csv, write_csv
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import Archive
 from tests.archives import (
@@ -76,6 +76,7 @@ def test_every_entry_lands_in_exactly_one_ledger(spark, folder, tmp_path):
     assert sorted(row["entry_no"] for row in failures) == ["4", "5", "6", "7"]
     assert {row["company_name"] for row in successes + failures} == {'Acme, "The"\nFirm '}
     assert tuples(output.read("financial").groupBy("cik").count()) == [(1, 6), (5, 6)]
+    assert tuples(output.read("quarantine"), "cik", "pos", "reason") == [(3, 0, "missing_field")]
 
 
 def test_the_batch_stops_and_restarts(spark, folder):
@@ -117,6 +118,8 @@ def test_csv_export_reads_back_and_a_rerun_replaces_it(spark, folder, tmp_path):
         ("A/WS", "quality_report", "0000000001", 3, None),
     ]
     store = Store(spark, f"{tmp_path}/company_csv_export")
+    (without_rows,) = Path(store.latest().path("filings")).glob("company=007.*/*.csv")
+    assert without_rows.read_text() == ",".join(EXPORT_COLUMNS["filings"]) + "\n"
     filings = csv_rows(store.latest().path("filings/company=A_0000000001"))
     assert [(row["cik"], row["filing_date"], row["fiscal_year"]) for row in filings] == [
         ("0000000001", f"{year}-03-01", "") for year in (2024, 2023, 2022)
@@ -155,6 +158,7 @@ def test_one_ticker_as_dataframes(spark, folder):
         "quality_report": 3,
     }
     assert run.annual_cash.isEmpty()
+    assert tuples(run.disclosures, "year", "value") == [(2023, 5)]
 
 
 def test_disclosure_report_saves_only_the_tables_with_rows(spark, folder, tmp_path):
@@ -166,6 +170,63 @@ def test_disclosure_report_saves_only_the_tables_with_rows(spark, folder, tmp_pa
     assert not list(Path(output.path("geographic")).glob("years_back=*"))
 
 
+@pytest.fixture(scope="module")
+def market(tmp_path_factory):
+    """Company 1 uses an alternate tag in 2023, 2 only alternates, 3 has bad alternate records, 4 no filing list."""
+
+    def sales(year, val, **fields):
+        return "SalesRevenueNet", figure("revenue", year, val, **fields)[1]
+
+    two_years = REPORT.replace("2023</td>", "2023</td><td>2022</td>").replace("5</table>", "5</td><td>9</table>")
+    owners = [("A/WS", 1), ("B", 2), ("C", 3), ("D", 4), ("E", None), ("B", 1)]
+    return write_archive(
+        tmp_path_factory.mktemp("market"),
+        company_tickers=[entry(number + 1, *owner) for number, owner in enumerate(owners)],
+        submissions=[fetch(1, LISTED), fetch(2, LISTED), fetch(3, LISTED), fetch(4, "", status=404)],
+        company_facts=[
+            fetch(1, facts_body(figure("revenue", 2022, 7), sales(2022, 9), sales(2023, 5))),
+            fetch(2, facts_body(sales(2021, 1))),
+            fetch(3, facts_body(figure("cash", 2022, 7), sales(2022, 1), sales(2023, None), sales(2023, 1, end="x"))),
+            fetch(4, FIGURES),
+        ],
+        filing_documents=[
+            document(1, "1-2024", two_years),
+            document(2, "1-2022", REPORT.replace("2023", "1999")),
+            document(3, "1-2024", REPORT),
+        ],
+    )
+
+
+def test_one_run_builds_everything(spark, market, tmp_path):
+    summary = batch.full_market_run(spark, market, output_dir=str(tmp_path))
+    no_flaw, no_counts = (0, None, None, None, None), (None,) * 8
+    assert tuples(summary) == [
+        (1, "A/WS", 1, "success", None, 2, 3, *no_flaw, 0, 0, 1, 1, 0, 3, 1, 1),
+        (2, "B", 2, "success", None, 1, 3, *no_flaw, 0, 0, 1, 1, 0, 3, 0, 0),
+        (3, "C", 3, "failed", "bad_input", None, None, 2, "company_facts", "SalesRevenueNet", 1, "missing_field")
+        + no_counts,
+        (4, "D", 4, "failed", "missing_input", None, None, 1, "submissions", None, None, "not_fetched", *no_counts),
+        (5, "E", None, "failed", "unresolved", None, None, *no_flaw, *no_counts),
+        (6, "B", 2, "success", None, 1, 3, *no_flaw, 0, 0, 1, 1, 0, 3, 0, 0),
+    ]
+    output = Store(spark, f"{tmp_path}/full_market_run").latest()
+    assert [len(csv_rows(output.path(name))) for name in ("successes", "failures")] == [3, 3]
+    assert [len(csv_rows(output.path(f"{name}/company=A%2FWS_0000000001"))) for name in EXPORT_COLUMNS] == [3, 2, 1]
+    assert [output.read(name).count() for name in ("quarantine", "findings", "missing_reports")] == [3, 2, 6]
+    for company, years in [("A%2FWS_0000000001", {"year_2022": 9, "year_2023": 5}), ("B_0000000002", {"year_1999": 5})]:
+        (line,) = csv_rows(output.path(f"segment/company={company}"))
+        assert {name: float(cell) for name, cell in line.items() if name.startswith("year_")} == years
+    assert len(list(Path(output.path("segment")).iterdir())) == 2 and not Path(output.path("geographic")).exists()
+
+
+def test_the_ledger_run_can_use_alternate_tags_and_write_csv(spark, market, tmp_path):
+    ledger = batch.batch_ledger(spark, market, alternate_tags=True, company_csv=True, output_dir=str(tmp_path))
+    assert tuples(ledger.where("status = 'success'"), "entry_no") == [(1,), (2,), (6,)]
+    output = Store(spark, f"{tmp_path}/batch_ledger").latest()
+    (fact,) = csv_rows(output.path("financial/company=B_0000000002"))
+    assert fact["metric_name"] == "SalesRevenueNet"
+
+
 def test_any_text_survives_csv(spark, tmp_path):
     texts = [None, "", " a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#a", "007", "控股", "null"]
     rows = spark.createDataFrame([(text, number) for number, text in enumerate(texts)], "text string, number int")

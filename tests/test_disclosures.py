@@ -1,5 +1,7 @@
 """Revenue tables. The reports are made up, some of them irregular on purpose."""
 
+import time
+
 import pytest
 
 from filinglake.operators.disclosures import (
@@ -8,6 +10,7 @@ from filinglake.operators.disclosures import (
     sum_disclosures,
     unpivot_revenue_years,
 )
+from filinglake.operators.irregular_tables import read_irregular_tables
 from filinglake.operators.revenue_mix import measure_concentration
 from filinglake.plans import disclosures as jobs
 from filinglake.plans.documents import revenue_table_locations
@@ -142,6 +145,49 @@ def test_irregular_tables_are_recovered(spark, reports):
     assert tuples(shifted, "year", "status", "standard_value") == [(2022, "corrected", 12), (2023, "recovered", None)]
 
 
+def test_titles_and_captions_decide_what_is_revenue(spark, reports):
+    tools, income = table("|FY2023", "Tools|12"), table("|FY2023", "Tools|3")
+    typed = "<pre>\n          2023\n  Tools     12\n</pre>"
+    both = "Revenue and long-lived assets by geographic area"
+    layouts = [
+        (f"<h3>Operating income by segment</h3>{income}<h3>Revenue by segment</h3>{tools}", "segment", 1),
+        (f"<h2>Segment Information</h2><p>We have two lines.</p><p>(in millions)</p>{tools}", "segment", 10**6),
+        (f"<h2>Note 12. Segment information.</h2>{tools}", "segment", 1),
+        (f"<p><b>Note 12. Segment Information.</b></p>{tools}", "segment", 1),
+        (f"<h2>{both}</h2>{tools}", "geographic", 1),
+        (section(both, "|FY2023", "Long-lived assets:|", "Tools|3", "Net sales:|", "Tools|12"), "geographic", 1),
+        (section(both, "|Long-lived assets|Revenue", "|FY2023|FY2023", "Tools|3|12"), "geographic", 1),
+        (f"{table('Contents|1')}<h2>Segments (in thousands)</h2>{typed}{table('Exhibits|9')}", "segment", 1000),
+        (f"{table('Contents|1')}<pre>SEGMENT DATA\n\n(in millions)\n\n{typed[5:]}", "segment", 10**6),
+        (f"<h2>Segments</h2><p>Operating profit:</p>{income}<p>Net sales</p>{tools}", "segment", 1),
+        (f"<h2>Segments</h2>{tools}<h2>Borrowings</h2><p>(in millions)</p>{income}", "segment", 1),
+    ]
+    others = [f"<h3>Cost of sales by segment</h3>{income}", segments("Operating income|FY2023", "Tools|3")]
+    recovered = jobs.irregular_table_revenue(spark, reports(*(html for html, _, _ in layouts), *others))
+    assert tuples(recovered, "day(filing_date)", "kind", "name", "year", "revenue") == [
+        (number + 1, kind, "Tools", 2023, 12 * scale) for number, (_, kind, scale) in enumerate(layouts)
+    ]
+
+
+def test_megabytes_of_unclosed_tags_are_read_in_linear_time(spark):
+    tools = segments("|FY2023", "Tools|12<sup>1")
+    htmls = ["note<sup>1 " * 100_000 + tools, tools + "<script>x " * 100_000, tools + "<!-- <style>" * 100_000]
+    documents = spark.createDataFrame(list(enumerate(htmls)), "fetch_id bigint, html string")
+    started = time.monotonic()
+    assert tuples(read_irregular_tables(documents), "fetch_id", "value") == [(0, 12), (1, 12), (2, 12)]
+    assert time.monotonic() - started < 30
+
+
+def test_labelled_revenue_tables_are_found(spark, sample_dir):
+    archive = Archive(spark, sample_dir)
+    labels = tuples(archive.table("table_labels"), "label_id", "fetch_id", "table_pos", "kind")
+    verdicts = {(fetch_id, place): kind for _, fetch_id, place, kind in labels}
+    labelled = {(fetch_id, kind) for (fetch_id, _), kind in verdicts.items() if kind in ("segment", "geographic")}
+    found = set(tuples(read_irregular_tables(archive.table("filing_documents")), "fetch_id", "kind"))
+    # A few percent of all verdicts are wrong, and most tables are no revenue tables.
+    assert len(labelled & found) >= 0.85 * len(labelled) > 50
+
+
 def test_recovered_lines_mostly_add_up_to_their_printed_totals(spark, sample_dir):
     totals = jobs.irregular_table_revenue(spark, sample_dir).where("is_total")
     checked, share = totals.selectExpr("count(*)", "avg(int(adds_up))").first()
@@ -200,7 +246,7 @@ def test_names_are_followed_through_renamings(spark, reports):
     ("job", "key"),
     [
         (jobs.irregular_table_revenue, ["filing_url", "kind", "row_pos", "year"]),
-        (jobs.segment_name_matching, ["cik", "kind", "series_key", "year"]),
+        (jobs.segment_name_matching, ["cik", "series_id", "kind", "series_key", "year"]),
     ],
 )
 def test_broken_documents_give_one_row_per_key(spark, odd_dir, job, key):

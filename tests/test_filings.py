@@ -55,6 +55,9 @@ def test_only_one_complete_json_object_is_readable(spark, archive):
         "null",
         "5",
         "[{}]",
+        '{}],"closed":true} junk',
+        '{}],"other":[',
+        '{}],"":[{}',
         "{}{}",
         "{},{}",
         "{} x",

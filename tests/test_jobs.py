@@ -52,4 +52,4 @@ def test_job_matches_its_statement(results, request, data, job):
 def test_job_runs_without_any_rows(results, data, job):
     result = results[job, data].result()
     assert result.num_columns > 0
-    assert result.num_rows == (1 if job == "batch_totals" else 0)
+    assert result.num_rows == (1 if job in ("batch_totals", "download_queue") else 0)

@@ -62,3 +62,8 @@ def test_hostile_markup_is_scanned_in_linear_time(piece):
     started = time.process_time()
     assert grids(piece * 200_000) == []
     assert time.process_time() - started < 20
+
+
+def test_an_absurdly_long_numeric_entity_spoils_only_itself():
+    html = f"<table><tr><td>&#{'9' * 5000};</td><td>&#{'0' * 5000}65; &amp; B</td></tr></table>"
+    assert outline_document(html.encode())["tables"][0]["rows"] == [["\ufffd", "A & B"]]
