@@ -1,6 +1,7 @@
 # Every name, address and number in this file is made up for the tests.
 import re
 from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -100,7 +101,7 @@ def test_the_key_decides(spark, new):
 
 
 def test_surrogates_stay_distinct_in_a_crowded_format(spark):
-    addresses = [f"{a}.{b}.{c}.{d}" for a in range(1, 4) for b in range(1, 10) for c in range(1, 10) for d in range(1, 10)]
+    addresses = [".".join(octets) for octets in product("123", *["123456789"] * 3)]
     surrogates = {row.text for row in rewrite(spark, addresses, "a key").values()}
     assert len(surrogates) == len(addresses) and not surrogates & set(addresses)
 

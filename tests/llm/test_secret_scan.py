@@ -14,7 +14,13 @@ from filinglake.llm.secret_scan import SecretScanner, common_identifiers, find_s
 from tests.llm.corpora import ODD_TEXTS, kept_their_values, with_columns
 
 SCANNER = SecretScanner([], 0.9)
-CODE = "import os\n\ndef connect(settings):\n    client = Client(settings.endpoint, timeout=30)\n    {}\n    return client\n"
+CODE = """import os
+
+def connect(settings):
+    client = Client(settings.endpoint, timeout=30)
+    {}
+    return client
+"""
 PLACES = [
     'signing_key = "{}"',
     "headers['X-Auth'] = '{}'",
