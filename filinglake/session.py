@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One row can be a document of several megabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Bodies compress about tenfold and are slow to parse, so even a small file is worth splitting by row group.
+    "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # These save seconds while plans are built and compiled, and change no result.
     "spark.sql.codegen.cache.maxEntries": "2000",

@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from filinglake.sinks.store import Commit, Store, read_folders
 
+ROWS_PER_TASK = 1_000_000
+
 # By part, as text: for each layer from the oldest, the name of its commit and its number of rows.
 Layers = dict[str, list[tuple[str, int]]]
 
@@ -60,7 +62,8 @@ class LayeredTable(ABC):
             for part, merged in layers.items():
                 del layout["layers"][part][-len(merged) :]
             layout.update(changes)
-            self.add_layer(commit, self._combine(layers))
+            rows = sum(count for merged in layers.values() for _, count in merged)
+            self.add_layer(commit, self._combine(layers).coalesce(1 + rows // ROWS_PER_TASK))
 
     def _layout(self, notes: dict) -> dict:
         return notes.setdefault(self.dataset, {"buckets": 1, "layers": {}})
