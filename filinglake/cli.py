@@ -8,7 +8,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from filinglake.plans import all_jobs
+from filinglake.plans import Jobs, all_jobs
 from filinglake.session import build_session
 
 CONVERTERS = {
@@ -19,11 +19,11 @@ CONVERTERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="filinglake", description="Run a job on an archive of company filings.")
+def build_parser(jobs: Jobs | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job; by default those on company filings."""
+    parser = argparse.ArgumentParser(prog="filinglake", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in all_jobs().items():
+    for name, job in (jobs or all_jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -33,9 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Jobs | None = None) -> None:
     """Run one job."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, folder, result_path = options.pop("job"), options.pop("folder"), options.pop("result")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("filinglake").setLevel(logging.INFO)

@@ -8,6 +8,7 @@ to a new folder below ``spark.checkpoint.dir``.
 import importlib
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -28,10 +29,16 @@ JOB_MODULES = (
     "streams",
 )
 
+Jobs = dict[str, Callable[..., DataFrame]]
 
-def all_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every job by name: the public functions of the job modules whose first parameter is the session."""
-    modules = (importlib.import_module(f"{__name__}.{name}") for name in JOB_MODULES)
+
+def all_jobs() -> Jobs:
+    """Every job on company filings, by name."""
+    return jobs_in(*(importlib.import_module(f"{__name__}.{name}") for name in JOB_MODULES))
+
+
+def jobs_in(*modules: ModuleType) -> Jobs:
+    """The public functions of ``modules`` whose first parameter is the session, by name."""
     return {
         name: function
         for module in modules
@@ -39,5 +46,5 @@ def all_jobs() -> dict[str, Callable[..., DataFrame]]:
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
         and not name.startswith("_")
-        and next(iter(inspect.signature(function).parameters)) == "spark"
+        and next(iter(inspect.signature(function).parameters), None) == "spark"
     }
