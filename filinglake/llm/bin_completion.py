@@ -7,9 +7,13 @@ which starts out as that of best-fit decreasing.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import islice
 
 Bin = tuple[int, ...]
 
+# So many equally full completions are put in order before the first is tried.
+LOOKAHEAD = 32
+
 
 def pack_sizes(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
     """Bins of sizes, each size from 1 to ``capacity``: never more than best-fit decreasing takes.
@@ -80,20 +84,29 @@ class _Search:
         largest = self.in_stock.bit_length() - 1
         room, committed = self.capacity - largest, len(self.filled) * self.capacity + self.unpacked
         self._move([largest], -1)
+        for completion in self._completions(room):
+            self.steps_left -= 1
+            waste = room - sum(completion)
+            if self.steps_left < 0 or committed + waste > (len(self.best) - 1) * self.capacity:
+                break
+            self._move(completion, -1)
+            if not self._is_dominated(completion, waste):
+                self.filled.append((largest, *completion))
+                yield self.filled[-1]
+                self.filled.pop()
+            self._move(completion, 1)
+        self._move([largest], 1)
+
+    def _completions(self, room: int) -> Iterator[Bin]:
+        """All choices that fit, fullest first. Among equally full ones, those that spare the small sizes come early."""
+        if self.stock[room]:
+            yield (room,)  # An exact fit dominates every other choice.
+            return
         sums_below, sums = self._reachable_sums(room)
         for total in _descending(sums):
-            for completion in self._adding_up_to(total, total, sums_below, sums):
-                self.steps_left -= 1
-                if self.steps_left < 0 or committed + room - total > (len(self.best) - 1) * self.capacity:
-                    self._move([largest], 1)
-                    return
-                self._move(completion, -1)
-                if not self._is_dominated(completion, room - total):
-                    self.filled.append((largest, *completion))
-                    yield self.filled[-1]
-                    self.filled.pop()
-                self._move(completion, 1)
-        self._move([largest], 1)
+            choices = self._adding_up_to(total, total, sums_below, sums)
+            while some := list(islice(choices, LOOKAHEAD)):
+                yield from sorted(some, key=lambda choice: choice[-1:], reverse=True)
 
     def _reachable_sums(self, room: int) -> tuple[dict[int, int], int]:
         """The sums up to ``room`` that the stock below each size can make, until they stop growing; and all of them."""

@@ -10,11 +10,11 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +56,16 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, pack
     pools = max(1, math.ceil(documents.count() / packing.pool_documents))
     dealt = (
         documents.select(F.col("doc_id").cast("long"), "text")
-        .repartition(pools, F.xxhash64("doc_id", "text"))
-        .sortWithinPartitions("doc_id", "text")
+        .withColumn("pool", F.pmod(F.xxhash64("doc_id", "text"), F.lit(pools)).cast("int"))
+        .repartitionById(pools, "pool")
+        .sortWithinPartitions("pool", "doc_id", "text")
     )
 
-    def pack_pool(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        pieces = _cut(batches, encoder_for(definition.value), packing)
-        return _lay_out(_fill_sequences(pieces, packing), first_id=TaskContext.get().partitionId() << 32)
+    def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        for pool, pieces in groupby(_cut(batches, encoder_for(definition.value), packing), itemgetter("pool")):
+            yield from _lay_out(_fill_sequences(pieces, packing), first_id=pool << 32)
 
-    return map_batches(dealt, pack_pool, PIECES)
+    return map_batches(dealt, pack_pools, PIECES)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -86,11 +87,11 @@ def _cut(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, packing: Packi
     width, end = ID_TYPE.itemsize, packing.end_id.to_bytes(ID_TYPE.itemsize, "little")
     for batch in batches:
         for rows, texts in portions(batch["text"]):
-            for doc_id, encoded in zip(batch["doc_id"][rows].to_pylist(), encoder.encode(texts)):
+            for origin, encoded in zip(batch.drop_columns("text")[rows].to_pylist(), encoder.encode(texts)):
                 closed = encoded + end
                 for piece, start in enumerate(range(0, len(closed) // width, packing.capacity)):
                     ids = closed[start * width : (start + packing.capacity) * width]
-                    yield {"doc_id": doc_id, "piece": piece, "start": start, "length": len(ids) // width, "ids": ids}
+                    yield {**origin, "piece": piece, "start": start, "length": len(ids) // width, "ids": ids}
 
 
 def _fill_sequences(pieces: Iterable[dict], packing: Packing) -> Iterator[list[dict]]:

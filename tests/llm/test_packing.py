@@ -92,7 +92,7 @@ def test_odd_rows_come_back_whole_however_they_are_partitioned(frame):
     pieces = packed.collect()
     assert sorted((piece[:5] for piece in pieces), key=str) == sorted(expected_pieces(rows, 64), key=str)
     assert max(sequence_lengths(pieces)) == 64
-    assert set(pack_documents(documents.repartition(7), packing=packing).collect()) == set(pieces)
+    assert set(pack_documents(documents.repartition(7), packing=packing).coalesce(1).collect()) == set(pieces)
 
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     assert all(sequences[piece.sequence_id][4 * piece.offset :].startswith(piece.ids) for piece in pieces)
