@@ -1,13 +1,13 @@
 """The corpus operators as jobs: functions of a session and a folder that report on every document.
 
-The folder holds ``documents.parquet`` (``doc_id``, ``text``, ``lang``) and, for decontamination,
-``benchmark.parquet`` (``item_id``, ``text``). Reports carry checksums in place of bulky or sensitive content.
+The folder's tables are described in ``inputs``. Reports carry checksums in place of bulky or sensitive content.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.llm.decontamination import Search, find_contamination
+from filinglake.llm.inputs import read_benchmark, read_documents
 from filinglake.llm.jaccard import Similarity, jaccard_join
 from filinglake.llm.language import LanguageModel, identify_languages, train_language_model
 from filinglake.llm.packing import Packing, pack_documents
@@ -138,16 +138,6 @@ def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's documents."""
-    return spark.read.parquet(f"{folder}/documents.parquet")
-
-
-def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's benchmark items."""
-    return spark.read.parquet(f"{folder}/benchmark.parquet")
-
-
 def ids_checksum() -> Column:
     """The CRC-32 of a packed piece's ids."""
     return F.crc32("ids").alias("ids_crc32")

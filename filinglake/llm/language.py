@@ -34,8 +34,12 @@ Vector = tuple[np.ndarray, np.ndarray]
 
 @dataclass(frozen=True)
 class Training:
-    """Up to ``centroids`` per language, fitted on about ``sample_documents`` or ``sample_bytes`` of it at most."""
+    """The bounds on a model: it learns the ``languages`` most common labels, with up to ``centroids`` each.
 
+    A language's centroids are fitted on about ``sample_documents`` or ``sample_bytes`` of it at most.
+    """
+
+    languages: int = 200
     centroids: int = 4
     sample_documents: int = 2000
     sample_bytes: int = 8 << 20
@@ -77,11 +81,11 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     draw = F.xxhash64("text").bitwiseAND((1 << 52) - 1) / (1 << 52)
     share = F.least(training.sample_documents / F.count("*"), training.sample_bytes / F.sum(F.octet_length("text")))
     sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.greatest(share, F.min(draw)).alias("share"))
-    sizes = sizes.collect()
+    sizes = sizes.orderBy(F.desc("rows"), "lang").limit(training.languages).collect()
     if not sizes:
         return LanguageModel(np.ones(FEATURES, np.float32), np.empty((FEATURES, 0), np.float32), [], {})
 
-    idf = _inverse_document_frequencies(labelled, sum(size.rows for size in sizes))
+    idf = _inverse_document_frequencies(labelled)
     shares = F.create_map(*(F.lit(value) for size in sizes for value in (size.lang, size.share)))
     fitted = map_groups(
         labelled.where(draw <= shares[F.col("lang")]).distinct(),
@@ -168,19 +172,21 @@ def _cosines(vector: Vector, centroids: np.ndarray) -> np.ndarray:
     return weights @ centroids.take(features, axis=0)
 
 
-def _inverse_document_frequencies(documents: DataFrame, total: int) -> np.ndarray:
+def _inverse_document_frequencies(documents: DataFrame) -> np.ndarray:
     partial_counts = map_batches(documents.select("text"), _count_documents, "feature int, documents long")
-    counts = partial_counts.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
-    shares = np.zeros(FEATURES, np.float32)
-    shares[counts["feature"].to_numpy()] = counts["documents"].to_numpy() / total
-    return 1 - np.log(np.maximum(shares, max(MIN_DOCUMENT_SHARE, 1 / total)))
+    summed = partial_counts.groupBy("feature").agg(F.sum("documents").alias("documents")).toArrow()
+    counts = np.zeros(FEATURES + 1, np.float32)
+    counts[summed["feature"].to_numpy()] = summed["documents"].to_numpy()
+    return 1 + np.log(counts[-1] / np.maximum(counts[:-1], max(MIN_DOCUMENT_SHARE * counts[-1], 1)))
 
 
 def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-    documents = np.zeros(FEATURES, np.int64)
+    """The documents with each feature. One more feature than there are stands for all documents."""
+    documents = np.zeros(FEATURES + 1, np.int64)
     for batch in batches:
+        documents[-1] += len(batch)
         for _, texts in portions(batch["text"]):
-            documents += np.bincount(count_ngrams(texts)[1], minlength=FEATURES)
+            documents[:-1] += np.bincount(count_ngrams(texts)[1], minlength=FEATURES)
     yield {"feature": np.flatnonzero(documents), "documents": documents[documents > 0]}
 
 

@@ -51,7 +51,8 @@ def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataF
     ids come last, and rows that share that id all keep it.
 
     ``text`` is what remains. The added struct ``removed`` has the removed ``spans`` in code points of the original,
-    end exclusive, and their ``sentences`` and ``chars``. A null text stays null, and a full copy becomes empty.
+    end exclusive, and their ``sentences`` and ``chars``. A null text stays null, and a text too short for a span
+    stays as it is. Any longer copy of an earlier text becomes empty.
     """
     keyed = documents.select(*_document_key(documents), "text")
     fields = "place long, variant int, hash long, start int, end int, said_before boolean"
