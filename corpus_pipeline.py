@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from filinglake.functions.columns import unused_name
 from filinglake.llm import jobs
 from filinglake.llm.decontamination import drop_contaminated
+from filinglake.llm.inputs import read_benchmark, read_documents
 from filinglake.llm.jaccard import drop_near_duplicates
 from filinglake.llm.language import drop_rejected
 from filinglake.llm.packing import pack_documents
@@ -30,7 +31,7 @@ def keep_one_per_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that repeat a passage of the folder's benchmark."""
-    return drop_contaminated(docs, jobs.read_benchmark(spark, sf_dir))
+    return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +61,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each result is written to the shared folder and read back."""
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
