@@ -1,13 +1,16 @@
 """Cutting a corpus into shards of nearly equal bytes, by splitters from a size-weighted sample of its keys.
 
 The key space is first cut into many more ranges than there are shards. Their sizes are then measured exactly, any
-that is overfull is sampled and cut again, and each shard takes a run of consecutive ranges. Rows are numbered range
-by range, so no task sorts a whole shard. Everything here is a Spark expression.
+that is overfull is sampled and cut again, and each shard takes a run of consecutive ranges, less the bulky rows and
+groups that it is dealt first. Rows are numbered range by range, so no task sorts a whole shard. The executors run only
+Spark expressions.
 """
 
 import json
 import math
+from bisect import bisect_left
 from dataclasses import dataclass
+from itertools import accumulate, groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,7 +62,7 @@ def assign_shards(
     """Add ``shard``, from 0, and ``slot``, the row's place in its shard, gapless from 0.
 
     Rows are ordered by a hash of ``group``, by default the text, and then by id. So equal texts are neighbours, and
-    stay in one shard unless they alone overfill a range. ``size`` must be positive and defaults to
+    stay together unless no shard has room for them. ``size`` must be positive and defaults to
     :func:`text_size`. A shard differs from the mean by at most 1.6% of it, or by the largest row if that is more.
 
     Null texts form a group, and null ids come first in theirs. Rows equal in both group and id count as one large
@@ -70,7 +73,11 @@ def assign_shards(
     size = text_size(documents["text"]) if size is None else size
     points = materialize(documents.select(point.alias("point"), size.alias("size")))
     splitters, ranges = _choose_splitters(points, sharding.shards)
-    shards, offsets = _deal_ranges(ranges, len(splitters), sharding.shards)
+    shard_of = _deal_ranges(ranges, splitters, sharding.shards)
+    shards, offsets, filled = [0] * len(splitters), [0] * len(splitters), [0] * sharding.shards
+    for each in ranges:
+        shard = shards[each.number] = shard_of[each]
+        offsets[each.number], filled[shard] = filled[shard], filled[shard] + each.rows
 
     at, number = unused_name(documents, "point"), unused_name(documents, "range")
     within = F.row_number().over(Window.partitionBy(number).orderBy(at)) - 1
@@ -145,15 +152,35 @@ def _sample_splitters(
     return found
 
 
-def _deal_ranges(ranges: list[Range], count: int, shards: int) -> tuple[list[int], list[int]]:
-    """By range: the shard in which its middle byte falls, and that shard's rows before it."""
-    total, passed = sum(each.size for each in ranges), 0
-    shard_of, offset_of, filled = [0] * count, [0] * count, [0] * shards
-    for each in ranges:
-        shard = (2 * passed + each.size) * shards // (2 * total)
-        shard_of[each.number], offset_of[each.number] = shard, filled[shard]
-        passed, filled[shard] = passed + each.size, filled[shard] + each.rows
-    return shard_of, offset_of
+def _deal_ranges(ranges: list[Range], splitters: list[Point], shards: int) -> dict[Range, int]:
+    """The shard of each range. The ranges of one group go together where they fit.
+
+    A bulky row or group would upset the balance wherever a boundary met it, so each goes to the lightest shard first.
+    The rest fill the remaining room in order of key.
+    """
+    mean = _size(ranges) / shards
+    bulky = OVERFULL * mean / RANGES_PER_SHARD
+    groups = [list(group) for _, group in groupby(ranges, lambda each: splitters[each.number][0])]
+    shard_of, loads = {}, [0] * shards
+    for unit in sorted([*groups, *([each] for each in ranges)], key=_size, reverse=True):
+        if _size(unit) <= bulky:
+            break
+        lightest = loads.index(min(loads))
+        if unit[0] not in shard_of and (len(unit) == 1 or loads[lightest] + _size(unit) <= mean):
+            shard_of |= dict.fromkeys(unit, lightest)
+            loads[lightest] += _size(unit)
+
+    units = [unit for group in groups for unit in ([group] if _size(group) <= bulky else ([each] for each in group))]
+    rest = [unit for unit in units if unit[0] not in shard_of]
+    rooms, passed, total = list(accumulate(max(mean - load, 0) for load in loads)), 0, sum(map(_size, rest))
+    for unit in rest:
+        shard_of |= dict.fromkeys(unit, bisect_left(rooms, (passed + _size(unit) / 2) / total * rooms[-1]))
+        passed += _size(unit)
+    return shard_of
+
+
+def _size(ranges: list[Range]) -> int:
+    return sum(each.size for each in ranges)
 
 
 def _range_of(point: Column, splitters: list[Point]) -> Column:

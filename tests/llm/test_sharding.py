@@ -67,5 +67,6 @@ def test_job_is_balanced_and_runs_no_python(spark, sample_dir, sample_documents)
     expected = [(row["doc_id"], size_of(row["text"]), zlib.crc32(row["text"].encode())) for row in sample_documents]
     assert sorted(row[:3] for row in rows) == sorted(expected)
     assert_balanced([(row.shard, row.size) for row in rows], 16)
+    assert len({(row.text_crc32, row.shard) for row in rows}) == len({row.text_crc32 for row in rows})
     assert_gapless(rows)
     assert "Python" not in report._jdf.queryExecution().executedPlan().toString()
