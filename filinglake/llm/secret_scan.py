@@ -83,7 +83,7 @@ def common_identifiers(documents: DataFrame, most: int = 2048, min_documents: in
 def find_secrets(documents: DataFrame, identifiers: Sequence[str] = (), min_novelty: float = 0.9) -> DataFrame:
     """Add ``secrets`` to every row: its findings by start, then by kind in the order below. Nothing is shuffled.
 
-    - ``assign``: a password, secret, token or API key being given a value of six or more characters, name included;
+    - ``assign``: a value of six or more characters that is given to a password, secret, token or API key;
     - ``access``: a cloud access key id; ``hex``: 24 or more lower-case hexadecimal digits;
     - ``novel``: any other string in a sensitive place whose novelty is ``min_novelty`` or more. Random characters
       have a novelty of 1 or more. ``identifiers`` extend the built-in dictionary; see :func:`common_identifiers`.
@@ -145,7 +145,7 @@ class SecretScanner:
 
 
 def _match_fixed_patterns(text: str) -> Iterator[Finding]:
-    yield from (Finding("assign", *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= MIN_ASSIGNED)
+    yield from (Finding("assign", *m.span(1)) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= MIN_ASSIGNED)
     yield from (Finding("access", *m.span()) for m in ACCESS_KEY.finditer(text))
     yield from (Finding("hex", *m.span()) for m in HEX_STRING.finditer(text))
 
