@@ -1,6 +1,7 @@
 """Making the library importable in Python tasks, wherever the executors run."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Iterator
 from importlib.resources import files
@@ -13,19 +14,24 @@ from filinglake.scratch import new_folder
 
 ARCHIVE_NAME = "filinglake-tasks.zip"
 
+_shipping = threading.Lock()
+
 
 def ship_library(spark: SparkSession) -> None:
     """Send the library's source to the executors through the shared folder, once per application."""
-    context = spark.sparkContext
-    if any(path.endswith(ARCHIVE_NAME) for path in context.listFiles):
-        return
+    with _shipping:
+        if not any(path.endswith(ARCHIVE_NAME) for path in spark.sparkContext.listFiles):
+            path = f"{new_folder(spark, 'code')}/{ARCHIVE_NAME}"
+            write_bytes(spark, path, _zip_library())
+            spark.sparkContext.addPyFile(path)
+
+
+def _zip_library() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, source in _sources(files(__package__), __package__):
             archive.writestr(name, source)
-    path = f"{new_folder(spark, 'code')}/{ARCHIVE_NAME}"
-    write_bytes(spark, path, content.getvalue())
-    context.addPyFile(path)
+    return content.getvalue()
 
 
 def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
