@@ -184,8 +184,9 @@ def test_labelled_revenue_tables_are_found(spark, sample_dir):
     verdicts = {(fetch_id, place): kind for _, fetch_id, place, kind in labels}
     labelled = {(fetch_id, kind) for (fetch_id, _), kind in verdicts.items() if kind in ("segment", "geographic")}
     found = set(tuples(read_irregular_tables(archive.table("filing_documents")), "fetch_id", "kind"))
-    # A few percent of all verdicts are wrong, and most tables are no revenue tables.
-    assert len(labelled & found) >= 0.85 * len(labelled) > 50
+    reviewed = {fetch_id for fetch_id, _ in verdicts}
+    assert len(labelled & found) >= 0.95 * len(labelled) > 50
+    assert len(labelled & found) >= 0.9 * sum(fetch_id in reviewed for fetch_id, _ in found)
 
 
 def test_recovered_lines_mostly_add_up_to_their_printed_totals(spark, sample_dir):
