@@ -16,6 +16,10 @@ from filinglake.shipping import ship_library
 PORTION_BYTES = 2 << 20
 PORTION_ROWS = 8192
 
+# A batch is copied several times outside the JVM's heap, so Spark's default of 64 MB costs a task hundreds.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 << 20
+
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
@@ -35,7 +39,7 @@ def text_function(
 
     ``function`` gets a portion of the texts and the same rows of any further columns, and returns the fields.
     """
-    ship_library(spark)
+    _prepare(spark)
     schema = arrow_schema(fields)
 
     def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
@@ -52,7 +56,7 @@ def map_batches(
     rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:
     """Turn each partition's batches into any number of rows with ``fields``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = arrow_schema(fields)
     return rows.mapInArrow(lambda batches: (as_batch(columns, schema) for columns in function(batches)), fields)
 
@@ -61,7 +65,7 @@ def map_groups(
     rows: DataFrame, key: str, function: Callable[[Iterable[pa.RecordBatch]], Columns], fields: str
 ) -> DataFrame:
     """Turn the batches of each ``key``, which arrive one by one, into any number of rows with ``fields``."""
-    ship_library(rows.sparkSession)
+    _prepare(rows.sparkSession)
     schema = arrow_schema(fields)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,3 +87,10 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 def as_columns(rows: Sequence[Mapping]) -> Columns:
     """One or more rows with the same keys, column by column."""
     return {name: [row[name] for row in rows] for name in rows[0]}
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ship the library, and keep the session's batches small unless its owner has chosen their size."""
+    ship_library(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)

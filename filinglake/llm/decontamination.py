@@ -31,7 +31,10 @@ FINDINGS = (
 
 @dataclass(frozen=True)
 class Search:
-    """``window`` words in a row make a match. A task holds ``shard_bytes`` of the corpus, ``block_bytes`` of items."""
+    """``window`` words in a row make a match.
+
+    A task holds ``block_bytes`` of items, and ``shard_bytes`` of the corpus or one Arrow batch if that is less.
+    """
 
     window: int = 10
     shard_bytes: int = 4 << 20

@@ -11,7 +11,7 @@ from filinglake.llm.ragged import bounds_of, expand_ranges
 from filinglake.llm.words import split_words
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 300_000
 
 LATIN_LETTERS = "".join(letter for letter in map(chr, range(0x100)) if letter.isalpha())
 CLOSING_MARKS = ".,;:!?#$%&*"
