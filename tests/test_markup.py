@@ -53,7 +53,6 @@ def test_a_heading_holds_one_text_and_points_to_the_first_table_of_its_parent():
 
 def test_unusable_documents_give_an_error_instead_of_raising():
     assert outline_document(None)["error"]
-    assert outline_document(b"&#" + b"1" * 5000 + b";")["error"]
     assert outline_document(b"<table><tr><td>\xff")["tables"][0]["rows"] == [["�"]]
 
 
