@@ -1,6 +1,8 @@
 """Handing texts to Python tasks in portions of bounded size."""
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from itertools import pairwise
 
 import numpy as np
@@ -42,14 +44,18 @@ def text_function(
     _prepare(spark)
     schema = arrow_schema(fields)
 
-    def apply(texts: pa.Array, *others: pa.Array) -> pa.Array:
-        results = [
-            as_batch(function(portion, *(other[rows] for other in others)), schema).to_struct_array()
-            for rows, portion in portions(texts, max_bytes)
-        ]
-        return pa.concat_arrays(results) if results else pa.array([], pa.struct(schema))
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            texts, *others = batch.flatten()
+            results = [
+                as_batch(function(portion, *(other[rows] for other in others)), schema).to_struct_array()
+                for rows, portion in portions(texts, max_bytes)
+            ]
+            yield pa.concat_arrays(results) if results else pa.array([], pa.struct(schema))
+        _release_memory()
 
-    return F.arrow_udf(apply, StructType.fromDDL(fields))
+    on_structs = F.arrow_udf(apply, StructType.fromDDL(fields))
+    return lambda *columns: on_structs(F.struct(*columns))
 
 
 def map_batches(
@@ -58,7 +64,12 @@ def map_batches(
     """Turn each partition's batches into any number of rows with ``fields``."""
     _prepare(rows.sparkSession)
     schema = arrow_schema(fields)
-    return rows.mapInArrow(lambda batches: (as_batch(columns, schema) for columns in function(batches)), fields)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (as_batch(columns, schema) for columns in function(batches))
+        _release_memory()
+
+    return rows.mapInArrow(apply, fields)
 
 
 def map_groups(
@@ -94,3 +105,10 @@ def _prepare(spark: SparkSession) -> None:
     ship_library(spark)
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _release_memory() -> None:
+    """Hand a finished task's memory back to the system. Its process lives on, and would otherwise keep it."""
+    pa.default_memory_pool().release_unused()
+    with suppress(OSError):
+        ctypes.CDLL("libc.so.6").malloc_trim(0)

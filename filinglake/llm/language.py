@@ -23,6 +23,8 @@ LONGEST_NGRAM = 4
 FEATURE_BITS = 17
 FEATURES = 1 << FEATURE_BITS
 HASH_MULTIPLIER = np.uint32(0x9E3779B1)
+# Counting n-grams takes about a hundred bytes per character, so texts are taken in small portions.
+PORTION_BYTES = 1 << 18
 
 # Every n-gram counts as being in this share of the documents at least, so that no stray word outweighs a text.
 MIN_DOCUMENT_SHARE = 0.02
@@ -119,7 +121,8 @@ def _prediction(documents: DataFrame, model: LanguageModel, min_closeness: float
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
     fields = "lang string, score double, rejected boolean"
-    return text_function(spark, lambda texts: shared.value.predict(texts, min_closeness), fields)(documents["text"])
+    predict = text_function(spark, lambda texts: shared.value.predict(texts, min_closeness), fields, PORTION_BYTES)
+    return predict(documents["text"])
 
 
 @cache
@@ -185,14 +188,14 @@ def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     documents = np.zeros(FEATURES + 1, np.int64)
     for batch in batches:
         documents[-1] += len(batch)
-        for _, texts in portions(batch["text"]):
+        for _, texts in portions(batch["text"], PORTION_BYTES):
             documents[:-1] += np.bincount(count_ngrams(texts)[1], minlength=FEATURES)
     yield {"feature": np.flatnonzero(documents), "documents": documents[documents > 0]}
 
 
 def _fit_language(sample: pa.Table, idf: np.ndarray, most_centroids: int) -> Columns:
     """Spherical k-means on one language's sample, starting from equal parts by length."""
-    measured = [_vectors(texts, idf) for _, texts in portions(sample["text"].combine_chunks().sort())]
+    measured = [_vectors(texts, idf) for _, texts in portions(sample["text"].combine_chunks().sort(), PORTION_BYTES)]
     letters = np.concatenate([lengths for lengths, _ in measured])
     vectors = [vector for _, portion in measured for vector in portion]
     count = max(1, min(most_centroids, len(vectors) // MIN_TEXTS_PER_CENTROID))

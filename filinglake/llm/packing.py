@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from filinglake.llm.batches import Columns, as_columns, map_batches, portions
 from filinglake.llm.bin_completion import pack_sizes
-from filinglake.llm.tokens import ID_TYPE, TextEncoder, encoder_for
+from filinglake.llm.tokens import ID_TYPE, TextEncoder
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
@@ -52,7 +52,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, pack
     runs; by default it is ``word_bpe_49k.json`` in the folder that the variable ``TOKENIZER_DIR`` names.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = documents.sparkSession.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(path.read_text(encoding="utf-8")))
     pools = max(1, math.ceil(documents.count() / packing.pool_documents))
     dealt = (
         documents.select(F.col("doc_id").cast("long"), "text")
@@ -62,7 +62,7 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, pack
     )
 
     def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
-        for pool, pieces in groupby(_cut(batches, encoder_for(definition.value), packing), itemgetter("pool")):
+        for pool, pieces in groupby(_cut(batches, encoder.value, packing), itemgetter("pool")):
             yield from _lay_out(_fill_sequences(pieces, packing), first_id=pool << 32)
 
     return map_batches(dealt, pack_pools, PIECES)

@@ -120,20 +120,27 @@ def _as_blocks(tokens: np.ndarray, owners: np.ndarray, buckets: int) -> Columns:
 
 
 def _count_private(batches: Iterable[pa.RecordBatch]) -> Columns:
-    blocks = pa.Table.from_batches(batches)
-    tokens, owners, runs = (
-        np.frombuffer(b"".join(blocks[name].to_pylist()), kind)
-        for name, kind in (("tokens", np.uint32), ("owners", np.int64), ("runs", np.uint32))
-    )
-    codes, first_runs, numbers = np.unique(owners, return_index=True, return_inverse=True)
+    codes, entries = _read_blocks(batches)
+    entries.view("<u8").ravel().sort()
+    owner, token = entries.T
+    private = np.bincount(owner[stands_alone(token)], minlength=len(codes))
+    return {"code": codes[private > 0], "private": private[private > 0]}
+
+
+def _read_blocks(batches: Iterable[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct owners in a bucket, and for each entry the place of its owner among them and its token."""
+    kinds = {"tokens": np.uint32, "owners": np.int64, "runs": np.uint32}
+    joined = {name: bytearray() for name in kinds}
+    for batch in batches:
+        for name in kinds:
+            joined[name] += b"".join(batch[name].to_pylist())
+    tokens, owners, runs = (np.frombuffer(joined[name], kind) for name, kind in kinds.items())
+    codes, first_runs, places = np.unique(owners, return_index=True, return_inverse=True)
     # Copies of a set come from several portions. One of them is enough.
     counted = owners == NOBODY
     counted[first_runs] = True
 
-    entries = np.empty((len(tokens), 2), "<u4")
-    entries[:, 0], entries[:, 1] = np.repeat(numbers.astype(np.uint32), runs), tokens
-    packed = entries.view("<u8").ravel()[np.repeat(counted, runs)]
-    packed.sort()
-    owner, token = packed.view("<u4").reshape(-1, 2).T
-    private = np.bincount(owner[stands_alone(token)], minlength=len(codes))
-    return {"code": codes[private > 0], "private": private[private > 0]}
+    entries = np.empty((runs[counted].sum(), 2), "<u4")
+    entries[:, 0] = np.repeat(places[counted].astype(np.uint32), runs[counted])
+    entries[:, 1] = tokens[np.repeat(counted, runs)]
+    return codes, entries

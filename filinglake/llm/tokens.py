@@ -2,7 +2,6 @@
 
 import re
 import struct
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -30,6 +29,7 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        self.definition = definition
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -41,6 +41,10 @@ class TextEncoder:
         if any(self._encode_word(word.encode()) != self._encode_whole(word) for word in PLAIN_PROBE.split()):
             self.spelling, self.known = None, {}
 
+    def __reduce__(self):
+        """Only the definition is broadcast. The tasks of one job in one process then share the remembered words."""
+        return type(self), (self.definition,)
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit numbers."""
         if not self.by_word:
@@ -88,11 +92,5 @@ class TextEncoder:
         }
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> TextEncoder:
-    """The process's encoder for the content of a tokenizer file, so that its tasks share the remembered words."""
-    return TextEncoder(definition)
-
-
 def _as_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
