@@ -17,6 +17,7 @@ from filinglake.llm.pii_patterns import (
     ANY_ENTITY,
     ANY_ENTITY_OR_NAME_WORD,
     ANY_PERSON,
+    ANY_SIGN,
     NAME_WORD,
     PATTERNS,
     TITLES,
@@ -43,7 +44,7 @@ def replace_personal_data(documents: DataFrame, key: str | None = None, name: st
     part, and repeated rows stay repeated.
     """
     documents = documents.drop(name)
-    has_entity = F.coalesce(documents["text"].rlike(ANY_ENTITY), F.lit(False))
+    has_entity = F.coalesce(documents["text"].rlike(ANY_SIGN) & documents["text"].rlike(ANY_ENTITY), F.lit(False))
     affected = materialize(
         documents.where(has_entity).select(
             F.monotonically_increasing_id().alias("number"),

@@ -31,7 +31,8 @@ OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 HEXTET = "[0-9A-Fa-f]{1,4}+"
 
 _GIVEN = "|".join(ALL_GIVEN_NAMES)
-_TITLE = rf"(?:{'|'.join(ABBREVIATED_TITLES)})\.?|{'|'.join(TITLES)}"
+_ABBREVIATED = "|".join(ABBREVIATED_TITLES)
+_TITLE = rf"(?:{_ABBREVIATED})\.?|{'|'.join(TITLES)}"
 
 # Where several kinds match at one place, the first listed counts. All repeats are bounded, so scanning is linear.
 PATTERNS = {
@@ -54,3 +55,5 @@ PATTERNS = {
 ANY_ENTITY = f"{WORD_START}(?:{'|'.join(PATTERNS.values())}){WORD_END}"
 ANY_PERSON = f"{WORD_START}(?:{PATTERNS['person']}){WORD_END}"
 ANY_ENTITY_OR_NAME_WORD = f"{WORD_START}(?:{'|'.join(PATTERNS.values())}|{NAME_WORD}){WORD_END}"
+# Every entity holds a digit, an at sign, a colon, or a capital after a word or title. This is far quicker to look for.
+ANY_SIGN = rf"[0-9@:\p{{Lu}}](?:(?<=[0-9@:])|(?<=\p{{Ll}} \p{{Lu}})|(?<=(?:{_ABBREVIATED})\. \p{{Lu}}))"
