@@ -8,8 +8,9 @@ history, with one row per change:
 - ``day``: the UTC date from which the change holds;
 - ``action``: ``block``, ``allow`` (an exception to a wider pattern) or ``remove``.
 
-Everything here is a Spark expression. A history has at most one row per list, pattern and day when it is sorted, and
-the captures of a host that is everywhere are split by adaptive execution.
+Everything here is a Spark expression. Changes and captures are both reduced to one row per list, pattern and day
+before they are sorted, so the calendar bounds the as-of join of even a host that is everywhere. Its captures then
+meet one verdict each, however long its history is, and adaptive execution splits them.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -59,9 +60,9 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, name: str = "listi
     Among the entries valid on the UTC day of the fetch, the one with the most host labels decides, then the one with
     the longest path, then a block before an exception, then the last list by name. Scheme, user, port, query,
     fragment, case and percent-encoding play no part. Nothing decides a null or hostless address or a null time.
-    Repeated rows stay, and get the same answer.
+    Repeated rows stay, and get the same answer. As in :func:`validity_intervals`, an interval ends any earlier one
+    of its list and pattern.
     """
-    listing = F.struct("list_name", "pattern", "action", "valid_from", "valid_to")
     labels, segments = _split_url(F.col("pattern"))
     rules = materialize(intervals.withColumns({"labels": F.size(labels), "segments": F.size(segments)}))
     most_labels, most_segments = rules.agg(F.max("labels"), F.max("segments")).fillna(0).first()
@@ -70,11 +71,11 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, name: str = "listi
     key = unused_name(captures, "capture")
     asked = captures.select("url", day.alias("day")).dropna()
     asked = asked.withColumn("pattern", F.explode(_covering_patterns(F.col("url"), most_labels, most_segments)))
+    listed = materialize(lookup(asked, rules.select("pattern").distinct(), "pattern"))
     decided = (
-        asked.join(rules, "pattern")
-        .where("valid_from <= day AND (valid_to IS NULL OR day < valid_to)")
+        lookup(listed, _rules_as_of(listed.select("pattern", "day").distinct(), rules), ["pattern", "day"])
         .groupBy(F.struct("url", "day").alias(key))
-        .agg(F.max_by(listing, F.struct("labels", "segments", "action", "list_name")).alias(name))
+        .agg(F.max("rule")["listing"].alias(name))
     )
     keyed = captures.drop(name).withColumn(key, F.struct("url", day.alias("day")))
     return lookup(keyed, decided, key, "left").drop(key)
@@ -91,6 +92,25 @@ def is_blocked(listing: Column) -> Column:
     return listing["action"].eqNullSafe("block")
 
 
+def _rules_as_of(days: DataFrame, rules: DataFrame) -> DataFrame:
+    """The strongest ``rule`` in force for each ``pattern`` and ``day`` that has any; rules compare by strength.
+
+    The days asked about are merged into each list's timeline, and take the last interval that has begun by then.
+    """
+    listing = F.struct("list_name", "pattern", "action", "valid_from", "valid_to").alias("listing")
+    rule = F.struct("labels", "segments", "action", listing)
+    starts = rules.select("list_name", "pattern", F.col("valid_from").alias("day"), rule.alias("begins"))
+    questions = days.join(rules.select("list_name", "pattern").distinct(), "pattern")
+    until_that_day = Window.partitionBy("list_name", "pattern").orderBy("day")
+    return (
+        starts.unionByName(questions, allowMissingColumns=True)
+        .withColumn("rule", F.last("begins", ignorenulls=True).over(until_that_day))
+        .where("begins IS NULL AND rule IS NOT NULL AND coalesce(day < rule.listing.valid_to, true)")
+        .groupBy("pattern", "day")
+        .agg(F.max("rule").alias("rule"))
+    )
+
+
 def _split_url(url: Column) -> tuple[Column, Column]:
     """The labels of the host and the segments of the path, in normal form."""
     host, path = (F.regexp_extract(F.lower(url), HOST_AND_PATH, part) for part in (1, 2))

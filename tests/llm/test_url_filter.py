@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 from datetime import UTC, date, datetime, timedelta
 
@@ -104,6 +105,19 @@ def test_join_equals_replaying_the_history(history, captures):
     assert len(judged) == 400 and all((row.listing and " ".join(row.listing[:3])) == row.expected for row in judged)
 
 
+def test_a_busy_host_is_not_paired_with_its_whole_history(spark, history, capsys):
+    changes = [(None, "busy.example", day(number), ("block", "allow", "remove")[number % 3]) for number in range(3000)]
+    fetched = spark.range(60_000).selectExpr(
+        "concat('http://busy.example/', id) AS url",
+        f"timestamp_seconds({int(instant(0).timestamp())} + id % 3000 * 86400) AS fetched_at",
+        "array('block', 'allow', NULL)[int(id % 3)] AS expected",
+    )
+    judged = judge_captures(fetched, validity_intervals(history(changes)))
+    assert judged.selectExpr("count(*)", "count_if(listing.action <=> expected)").first() == (60_000, 60_000)
+    judged.explain("formatted")
+    assert set(re.findall("Join condition: (.*)", capsys.readouterr().out)) == {"None"}
+
+
 def test_empty_tables(history, captures):
     one = captures([("http://a.example", instant(0), None)])
     assert [row.listing for row in judge_captures(one, validity_intervals(history([]))).collect()] == [None]
