@@ -21,6 +21,7 @@ from filinglake.llm.batches import Columns, text_function
 from filinglake.llm.ragged import as_lists, covered, expand_ranges, owners_of, starts_run
 from filinglake.llm.suffix_arrays import bisect_slots, build_suffix_array
 from filinglake.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
+from filinglake.scaling.joins import lookup, union_all
 from filinglake.scratch import materialize
 
 FINDINGS = (
@@ -55,14 +56,21 @@ def find_contamination(
       without a match. Ties go to the earliest place in the document, then the first id, then the earliest there.
 
     Null and empty texts have no words and match nothing, on either side. Each row is judged alone and whole,
-    whatever its id. A benchmark larger than ``search.block_bytes`` takes one pass over the corpus per block.
+    whatever its id. A benchmark larger than ``search.block_bytes`` takes one pass over the corpus per block; only
+    the matches of the further blocks are stored, and they are joined back once.
     """
     blocks = _blocks(benchmark, search.block_bytes)
     marked = documents.withColumn(name, _search_block(documents, next(blocks), search))
-    for block in blocks:
-        marked = materialize(marked)
-        marked = marked.withColumn(name, _merge(marked[name], _search_block(marked, block, search)))
-    return marked
+    further = [materialize(_matched_texts(documents, block, search)) for block in blocks]
+    if not further:
+        return marked
+    digest, more = unused_name(marked, "digest"), unused_name(marked, "more")
+    by_text = union_all(further).groupBy("digest").agg(F.collect_list("found")).toDF(digest, more)
+    return (
+        lookup(marked.withColumn(digest, _text_digest()), by_text, digest, "left")
+        .withColumn(name, F.coalesce(F.aggregate(more, F.col(name), _merge), F.col(name)))
+        .drop(digest, more)
+    )
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, search: Search = Search()) -> DataFrame:
@@ -110,6 +118,16 @@ def _search_block(documents: DataFrame, items: Items, search: Search) -> Column:
     return find(documents["text"])
 
 
+def _matched_texts(documents: DataFrame, items: Items, search: Search) -> DataFrame:
+    """The ``digest`` of each distinct text that matches an item of the block, and what was ``found`` in it."""
+    found = documents.select(_text_digest().alias("digest"), _search_block(documents, items, search).alias("found"))
+    return found.where(F.size("found.hit_words") > 0).dropDuplicates(["digest"])
+
+
+def _text_digest() -> Column:
+    return F.sha2("text", 256)
+
+
 def _merge(one: Column, other: Column) -> Column:
     def rank(match: Column) -> Column:
         return match.withField("words", -match["words"])

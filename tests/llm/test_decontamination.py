@@ -75,15 +75,29 @@ def test_odd_rows_in_any_shards_and_blocks(frame, benchmark_of, search):
         " ".join(long.split()[9:19]),
         (None, other.replace(" ", ",\n")),
         (3, "word"),
+        *[(4, f"{other} {long}")] * 2,
     ]
-    documents = with_columns(frame(ODD_TEXTS + planted), "item_id", "n_words")
+    names = ("item_id", "n_words", "digest", "more", "found")
+    documents = with_columns(frame(ODD_TEXTS + planted), *names)
     rows = find_contamination(documents, benchmark_of(items), search).collect()
-    assert len(rows) == len(ODD_TEXTS + planted) and kept_their_values(rows, "item_id", "n_words")
+    assert len(rows) == len(ODD_TEXTS + planted) and kept_their_values(rows, *names)
     for row in rows:
         assert row.contamination[:3] == brute_force(row.text, windows_of(items, 10))
         assert row.contamination.longest == longest_match(row.text, [(i or "", text) for i, text in items], 10)
 
 
+def test_a_benchmark_of_several_blocks_stores_no_copy_of_the_corpus(frame, benchmark_of):
+    rng = random.Random(5)
+    items = [(str(number), prose(rng, 12)) for number in range(12)]
+    documents = frame([" ".join(text for _, text in items), *(prose(rng, 50) for _ in range(20))])
+    found = find_contamination(documents, benchmark_of(items), Search(block_bytes=300))
+    assert found.columns == ["doc_id", "text", "contamination"]
+    matched = {row.doc_id: row.contamination.item_ids for row in found.collect()}
+    assert matched == {0: sorted(dict(items))} | dict.fromkeys(range(1, 21), [])
+    stored = [pq.read_table(path) for path in found.inputFiles()]
+    assert 0 < sum(map(len, stored)) < 4 and not any("text" in table.column_names for table in stored)
+
+
 def test_only_affected_rows_are_dropped(frame, benchmark_of):
     item = prose(random.Random(3), 12)
     long = prose(random.Random(4), 150_000)
