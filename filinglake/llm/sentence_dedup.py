@@ -55,7 +55,7 @@ def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataF
     stays as it is. Any longer copy of an earlier text becomes empty.
     """
     keyed = documents.select(*_document_key(documents), "text")
-    fields = "place long, variant int, hash long, start int, end int, said_before boolean"
+    fields = "place long, variant long, hash long, start int, end int, said_before boolean"
     occurrences = materialize(map_batches(keyed, partial(_hash_spans, spans=spans), fields))
     firsts = occurrences.groupBy("hash").agg(F.min("place").alias("first"), F.count("*").alias("times"))
     name = unused_name(documents, "cuts")
@@ -83,7 +83,7 @@ def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataF
 def _document_key(documents: DataFrame) -> tuple[Column, Column]:
     """The row's place in the corpus, and what tells different texts under one id apart."""
     place = F.coalesce(documents["doc_id"].cast("long"), F.lit(LAST_PLACE))
-    return place.alias("place"), F.hash(documents["text"]).alias("variant")
+    return place.alias("place"), F.xxhash64(documents["text"]).alias("variant")
 
 
 def sliding_spans(text: str, spans: Spans) -> Iterator[tuple[bytes, int, int]]:

@@ -76,6 +76,19 @@ def test_odd_rows(frame):
     assert remove_repeated_spans(frame([])).isEmpty()
 
 
+def test_texts_without_an_id_do_not_get_each_others_cuts(spark, frame):
+    rng = random.Random(19)
+    passage, fresh = (". ".join(prose(rng, 10) for _ in range(4)) + ". " for _ in range(2))
+    # Among this many endings, some make a repeating and a fresh text alike in a 32-bit hash.
+    one, other = (
+        spark.range(200_000).selectExpr(f"concat('{text}', md5(string(id))) AS text").selectExpr("*", "hash(text) AS h")
+        for text in (passage, fresh)
+    )
+    _, repeating, innocent = one.join(other, "h").first()
+    actual = remove_repeated_spans(frame([(0, passage), (None, repeating), (None, innocent)])).collect()
+    assert {row.text for row in actual} == {passage, repeating.removeprefix(passage), innocent}
+
+
 def test_job_equals_brute_force(spark, sample_dir, sample_documents):
     expected = brute_force([(row["doc_id"], row["text"]) for row in sample_documents], Spans())
     rows = repeated_span_removal(spark, sample_dir).collect()
