@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.columns import sql_name
 from filinglake.llm.batches import Columns, as_columns, map_batches, map_groups
+from filinglake.llm.cliques import find_cliques
 from filinglake.llm.shingles import count_private_tokens, profile, shingle_sets
 from filinglake.llm.token_groups import GROUP, Link, TokenGroup, links_between, links_within
 from filinglake.scaling.components import connected_components
@@ -55,8 +56,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity(), co
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked for, ``n_links``.
 
     ``component_id`` is the smallest id reachable by links, and ``n_links`` the number of other rows linked directly.
-    Counting links takes a comparison of every two groups of a family of near copies. Without it, groups already
-    known to be connected are not compared, and the work follows the family's size.
+    Near copies that lie close around one centre are counted without being compared with each other; the looser ones
+    are compared with their whole family. Without counting, no groups known to be connected are compared.
 
     Shingles are those of :func:`shingle_sets`, compared by 64-bit hash. A null or wordless text links with nothing.
     So does a row without an id, whose component is null. Rows that share an id are in the same component.
@@ -137,11 +138,16 @@ def _form_families(sets: DataFrame) -> DataFrame:
 
 def _find_links(documents: DataFrame, members: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     known = empty(documents.sparkSession, LINKS)
-    if not count_links:
-        large = materialize(_assign_groups(members, similarity).where("parts > 1"))
-        if not large.isEmpty():
-            known = _link_to_first_groups(_build_groups(documents, large, similarity), similarity)
-            members = _regroup_by_component(members, known)
+    large = materialize(_assign_groups(members, similarity).where("parts > 1"))
+    if not large.isEmpty():
+        groups = _build_groups(documents, large, similarity)
+        if count_links:
+            cliques = materialize(find_cliques(groups, _first_groups(groups), similarity.threshold_pct))
+            known = cliques.select(*LINK_COLUMNS)
+            members = _regroup(members.join(cliques.select("set_id", "clique"), "set_id", "left"), "clique")
+        else:
+            known = _link_to_first_groups(groups, similarity)
+            members = _regroup(members.join(_roots(known), "doc_id", "left"), "root")
 
     groups = _build_groups(documents, materialize(_assign_groups(members, similarity)), similarity)
     inner = _open(groups.where("label = group_id").select("members"), links_within, similarity)
@@ -225,23 +231,32 @@ def _open(groups: DataFrame, compare: Callable[..., Iterable[Link]], similarity:
     return map_batches(groups, run, LINKS)
 
 
+def _first_groups(groups: DataFrame) -> DataFrame:
+    """One group of each family."""
+    first_ids = groups.groupBy("family").agg(F.min("group_id").alias("group_id"))
+    return materialize(groups.join(first_ids.select("group_id"), "group_id"))
+
+
 def _link_to_first_groups(groups: DataFrame, similarity: Similarity) -> DataFrame:
     """Connect most near copies cheaply: within each group, with the first of its family, and among those firsts."""
-    first_ids = groups.groupBy("family").agg(F.min("group_id").alias("group_id"))
-    firsts = materialize(groups.join(first_ids.select("group_id"), "group_id"))
+    firsts = _first_groups(groups)
     spokes = lookup(groups, firsts.selectExpr("family", "group_id AS first_id", "members AS first"), "family")
     pairs = spokes.where("group_id != first_id").select("members", "first").union(_candidate_pairs(firsts, similarity))
     inner = _open(groups.select("members"), links_within, similarity)
     return materialize(inner.union(_open(pairs, links_between, similarity)))
 
 
-def _regroup_by_component(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Make each component found so far a family of its own, marked as connected."""
+def _roots(links: DataFrame) -> DataFrame:
+    """Every linked document, with the smallest one that it reaches."""
     followers = connected_components(links.select("doc_id", "root")).toDF("doc_id", "root")
-    roots = followers.union(followers.select("root", "root").distinct())
-    return members.join(roots, "doc_id", "left").withColumns(
-        {"family": F.expr("IF(root IS NULL, family, xxhash64(root))"), "connected": F.col("root").isNotNull()}
-    )
+    return followers.union(followers.select("root", "root").distinct())
+
+
+def _regroup(members: DataFrame, by: str) -> DataFrame:
+    """Make the sets that have the same value in the column ``by`` a family of their own, marked as connected."""
+    connected = F.col(by).isNotNull()
+    family = F.when(connected, F.xxhash64(by)).otherwise(F.col("family"))
+    return members.withColumns({"family": family, "connected": connected})
 
 
 def _bridges_by_repeated_ids(rows: DataFrame, sets: DataFrame) -> DataFrame:

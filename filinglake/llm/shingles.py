@@ -44,6 +44,12 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     return [tokens[starts_run(tokens)] for tokens in ascending]
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """The bands of a set, each made of two min-hashes."""
+    smallest = np.outer(MULTIPLIERS, tokens.view(np.uint64)).min(axis=1, initial=np.iinfo(np.uint64).max)
+    return (smallest[0::2] * MULTIPLIERS[0] + smallest[1::2]).view(np.int64)
+
+
 def profile(documents: DataFrame, width: int) -> Column:
     """A struct that describes each text's set.
 
@@ -74,7 +80,7 @@ def _profile(texts: list[bytes], width: int) -> Columns:
         "n_shingles": [len(tokens) for tokens in sets],
         "fingerprint": [xxhash.xxh3_128_digest(tokens) for tokens in sets],
         "code": [_code(tokens) for tokens in sets],
-        "sketch": [_sketch(tokens) for tokens in sets],
+        "sketch": [sketch(tokens) for tokens in sets],
     }
 
 
@@ -82,11 +88,6 @@ def _code(tokens: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(tokens) - (1 << 63)
 
 
-def _sketch(tokens: np.ndarray) -> np.ndarray:
-    smallest = np.outer(MULTIPLIERS, tokens.view(np.uint64)).min(axis=1, initial=np.iinfo(np.uint64).max)
-    return (smallest[0::2] * MULTIPLIERS[0] + smallest[1::2]).view(np.int64)
-
-
 def _scatter(batches: Iterable[pa.RecordBatch], width: int, buckets: int) -> Iterator[Columns]:
     for batch in batches:
         for _, texts in portions(batch["text"]):

@@ -70,6 +70,20 @@ class TokenGroup:
         rarest = expand_ranges(self.bounds[:-1], np.diff(self.bounds) - needed + 1)
         return self.tokens[np.unique(self.entries[order[rarest]])]
 
+    def centre(self) -> np.ndarray:
+        """The tokens that more than half of the members have."""
+        return self.tokens[2 * np.bincount(self.entries, minlength=len(self.tokens)) > len(self.sizes)]
+
+    def close_to(self, centre: np.ndarray, threshold_pct: int) -> np.ndarray:
+        """Which members are so near the set ``centre`` that any two such sets, of whatever group, link.
+
+        Two sets share at least the centre less what each lacks of it, and their union is at most the centre and what
+        each adds to it. So each may use up half of the margin that the threshold leaves.
+        """
+        held = sum_each(np.isin(self.tokens, centre, assume_unique=True)[self.entries], self.bounds)
+        loss = 100 * (len(centre) - held) + threshold_pct * (self.sizes - held)
+        return 2 * loss <= (100 - threshold_pct) * len(centre)
+
     def incidence(self) -> Iterator[np.ndarray]:
         """The matrix of members by tokens, some columns at a time."""
         owners = owners_of(self.bounds)

@@ -1,11 +1,16 @@
 import random
 from collections import Counter, defaultdict
+from itertools import combinations, compress
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from filinglake.llm import jaccard
 from filinglake.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
 from filinglake.llm.jobs import near_duplicate_classes
+from filinglake.llm.token_groups import TokenGroup
 from tests.llm.corpora import ODD_TEXTS, ascii_lower, edited, kept_their_values, prose, split, with_columns
 
 
@@ -65,9 +70,16 @@ def test_components_are_the_same_without_counting_links(frame):
     assert Counter(map(tuple, actual)) == Counter(row[:3] for row in brute_force(rows))
 
 
-def test_a_connected_family_is_not_compared_group_by_group(frame, monkeypatch):
-    rng, pairs, find_pairs = random.Random(12), [], jaccard._candidate_pairs
-    monkeypatch.setattr(jaccard, "_candidate_pairs", lambda *args: pairs.append(find_pairs(*args)) or pairs[-1])
+@pytest.fixture
+def pairs(monkeypatch):
+    """Gathers the tables of the pairs of groups that a join opens."""
+    found, find_pairs = [], jaccard._candidate_pairs
+    monkeypatch.setattr(jaccard, "_candidate_pairs", lambda *args: found.append(find_pairs(*args)) or found[-1])
+    return found
+
+
+def test_a_connected_family_is_not_compared_group_by_group(frame, pairs):
+    rng = random.Random(12)
     original = prose(rng, 200)
     documents = frame([edited(rng, original, 1) for _ in range(800)])
     rows = jaccard_join(documents, Similarity(group_sets=8), count_links=False).collect()
@@ -75,6 +87,25 @@ def test_a_connected_family_is_not_compared_group_by_group(frame, monkeypatch):
     assert sum(found.count() for found in pairs) < 500
 
 
+def test_close_copies_are_counted_without_being_compared(frame, pairs):
+    rng = random.Random(13)
+    original = prose(rng, 100)
+    texts = [edited(rng, original, 1) for _ in range(400)] + [edited(rng, original, 2), original, original]
+    rows = [*enumerate(texts), (5, texts[400])]
+    actual = jaccard_join(frame(rows), Similarity(group_sets=4)).collect()
+    assert Counter(map(tuple, actual)) == brute_force(rows)
+    # The family's hundred groups make about 5,000 pairs.
+    assert sum(found.count() for found in pairs) < 500
+
+
+@given(st.lists(st.sets(st.integers(0, 29), max_size=8), min_size=2, max_size=8), st.integers(1, 100))
+def test_any_two_sets_close_to_a_centre_link(differences, threshold_pct):
+    sets, numbers = [set(range(20)) ^ difference for difference in differences], range(len(differences))
+    group = TokenGroup.of(numbers, numbers, numbers, [np.array(sorted(tokens)) for tokens in sets])
+    for one, other in combinations(compress(sets, group.close_to(np.arange(20), threshold_pct)), 2):
+        assert 100 * len(one & other) >= threshold_pct * len(one | other)
+
+
 def test_one_row_of_each_class_stays_and_the_threshold_is_inclusive(frame):
     words = [f"w{n}" for n in range(44)]
     others = [f"v{n}" for n in range(45)]
