@@ -58,6 +58,19 @@ def text_function(
     return lambda *columns: on_structs(F.struct(*columns))
 
 
+def arrow_function(
+    spark: SparkSession, function: Callable[[pa.Array], pa.Array], returns: str, max_rows: int = PORTION_ROWS
+) -> Callable[[Column | str], Column]:
+    """A column function of the type ``returns``. ``function`` gets one to ``max_rows`` values at a time."""
+    _prepare(spark)
+
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield from (function(batch[start : start + max_rows]) for start in range(0, len(batch), max_rows))
+
+    return F.arrow_udf(apply, returns)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterable[Columns]], fields: str
 ) -> DataFrame:

@@ -11,3 +11,8 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """``benchmark.parquet``: the ``item_id`` and ``text`` of the items that a model will be evaluated on."""
     return spark.read.parquet(f"{folder}/benchmark.parquet")
+
+
+def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """``embeddings.parquet``: an integer ``vec_id`` and its ``embedding``, an array of numbers."""
+    return spark.read.parquet(f"{folder}/embeddings.parquet")

@@ -6,16 +6,21 @@ The folder's tables are described in ``inputs``. Reports carry checksums in plac
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filinglake.llm.clustering import Clustering, cluster_embeddings
 from filinglake.llm.decontamination import Search, find_contamination
-from filinglake.llm.inputs import read_benchmark, read_documents
+from filinglake.llm.inputs import read_benchmark, read_documents, read_embeddings
 from filinglake.llm.jaccard import Similarity, jaccard_join
 from filinglake.llm.language import LanguageModel, identify_languages, train_language_model
+from filinglake.llm.license_texts import BASE_PHRASES
+from filinglake.llm.licenses import scan_licenses, template_table
 from filinglake.llm.packing import Packing, pack_documents
+from filinglake.llm.periodic_runs import RUN_FIELDS, Periodicity, collapse_runs
 from filinglake.llm.pii import replace_personal_data
 from filinglake.llm.repetition import RepetitionRules, measure_repetition
 from filinglake.llm.secret_scan import common_identifiers, find_secrets
 from filinglake.llm.sentence_dedup import remove_repeated_spans
 from filinglake.llm.sharding import Sharding, assign_shards, text_size
+from filinglake.scaling.joins import union_all
 
 # Session setting for the key of the surrogates. Spark hides a setting with "secret" in its name from its logs.
 SURROGATE_KEY_SETTING = "spark.filinglake.surrogates.secret"
@@ -138,6 +143,83 @@ def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_clusters(
+    spark: SparkSession,
+    folder: str,
+    *,
+    clusters: int = Clustering.clusters,
+    rounds: int = Clustering.rounds,
+    dimensions: int = Clustering.dimensions,
+    scale: float = Clustering.scale,
+    bits: int = Clustering.bits,
+) -> DataFrame:
+    """Group the embeddings around centroids, and tell how far each is from its own and how tight the clusters are."""
+    clustering = Clustering(clusters, rounds, dimensions, scale, bits=bits)
+    found = cluster_embeddings(read_embeddings(spark, folder), clustering)
+    checksum = F.sha2(F.array_join(found.centroid().cast("array<string>"), ","), 256).alias("centroid_sha256")
+    return found.with_inertia().select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", checksum, "contenders"
+    )
+
+
+def license_scan(spark: SparkSession, folder: str, *, more_templates: str | None = None) -> DataFrame:
+    """Label each document with the licenses whose text, notice or name it holds.
+
+    The ``base`` columns count only the commonest names, and ``score`` is that of the best match, or 0.
+    ``more_templates`` is a Parquet table of ``label`` and ``text``, and optionally the other fields of a template.
+    """
+    templates = template_table(spark)
+    if more_templates:
+        templates = union_all([templates, spark.read.parquet(more_templates)])
+    base = F.filter("matches", lambda match: match["template"].isin([phrase.name for phrase in BASE_PHRASES]))
+
+    def labels(matches: str) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(f"{matches}.label")), ",")
+
+    scanned = scan_licenses(read_documents(spark, folder), templates).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").alias("first_word"),
+        F.array_max("base.start").alias("last_word"),
+        labels("base").alias("base_labels"),
+        labels("matches").alias("labels"),
+        F.coalesce(F.array_max("matches.score"), F.lit(0.0)).alias("score"),
+        F.expr("array_join(transform(matches, m -> concat_ws(':', m.label, m.start, m.end)), ',') AS spans"),
+    )
+
+
+def periodic_run_report(
+    spark: SparkSession,
+    folder: str,
+    *,
+    min_words: int = Periodicity.min_words,
+    min_repetitions: int = Periodicity.min_repetitions,
+) -> DataFrame:
+    """Count the places where each document loops, and locate the one with the most repetitions."""
+    return describe_runs(read_documents(spark, folder), Periodicity(min_words, min_repetitions))
+
+
+def describe_runs(documents: DataFrame, periodicity: Periodicity = Periodicity()) -> DataFrame:
+    """Per document: its number of runs, the first with the most repetitions, and checksums of all and of the rest."""
+
+    def more_repetitive(best: Column, run: Column) -> Column:
+        return F.when(run["length"] * best["period"] > best["length"] * run["period"], run).otherwise(best)
+
+    lines = F.transform("runs", lambda run: F.format_string("%s,%s,%s\n", *(run[field] for field in RUN_FIELDS)))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s{2,}|[\t-\r]", " "))
+    collapsed = collapse_runs(documents.select("doc_id", "text"), periodicity)
+    return collapsed.withColumn("best", F.aggregate("runs", F.get("runs", 0), more_repetitive)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period AS exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2(words, 256).alias("collapsed_sha256"),
+    )
+
+
 def ids_checksum() -> Column:
     """The CRC-32 of a packed piece's ids."""
     return F.crc32("ids").alias("ids_crc32")

@@ -16,6 +16,8 @@ def wordless(spark, tmp_path_factory):
     spark.createDataFrame(rows, schema).write.parquet(f"{path}/documents.parquet")
     items = spark.createDataFrame([(None, None), (1, "a")], "item_id long, text string")
     items.write.parquet(f"{path}/benchmark.parquet")
+    vectors = spark.createDataFrame([(row[0], [0.0] * 64) for row in rows], "vec_id int, embedding array<float>")
+    vectors.write.parquet(f"{path}/embeddings.parquet")
     return str(path)
 
 
@@ -23,5 +25,5 @@ def wordless(spark, tmp_path_factory):
 def test_each_command_reports_every_wordless_row(spark, wordless, tmp_path, monkeypatch, job):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
     cli.main([job, wordless, "--result", f"{tmp_path}/result"], JOBS)
-    ids = [row.doc_id for row in spark.read.parquet(f"{tmp_path}/result").collect()]
+    ids = [row[0] for row in spark.read.parquet(f"{tmp_path}/result").collect()]
     assert sorted(ids, key=str) == [1, 2, 3, None]
