@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.scaling.bloom import bloom_semi_join
 from filinglake.session import fixed_partitions
 
 # Session setting for the most rows of ids or tickers that a job may broadcast.
@@ -69,12 +70,17 @@ def fan_out(rows: DataFrame, recipients: DataFrame, on: Sequence[str], spread_by
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop rows whose ``key`` is not in ``wanted``, but only if that takes no shuffle.
+    """Drop rows whose ``key`` is not in ``wanted``, as far as that takes no shuffle.
 
     It is purely a saving: the caller must cope with rows that were not dropped.
     """
     keys = wanted.select(key).distinct()
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else sieve(rows, keys, key)
+
+
+def sieve(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """:func:`prefilter` for too many ``keys`` to broadcast: a Bloom filter holds up to 128 in each row of the limit."""
+    return bloom_semi_join(rows, keys, key, _broadcast_limit(rows))
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

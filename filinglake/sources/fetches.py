@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.scaling.joins import fits_broadcast
+from filinglake.scaling.joins import fits_broadcast, sieve
+from filinglake.scratch import materialize
 
 COMPANY_KEY = ("cik",)
 DOCUMENT_KEY = ("cik", "accession_folder", "document_name")
@@ -38,8 +39,8 @@ def parse_fetches(
 ) -> DataFrame:
     """Apply ``parse`` to the successful fetches, or to those that the distinct rows of ``wanted`` list.
 
-    Few enough ids are broadcast, which saves parsing the other bodies. Beyond that bound every body
-    is parsed in place and the results are joined, which is cheaper than shuffling the bodies; so ``parse``
+    Few enough ids are broadcast, which saves parsing the other bodies. Beyond that bound a Bloom filter of the ids
+    spares nearly all of them, and a join of the results removes the rest. No body is shuffled either way; so ``parse``
     should keep ``fetch_id`` and no more of a body than is needed. The ``carry`` columns of ``wanted`` are added
     to the results, and a fetch that is listed with several values of them is still parsed once.
     """
@@ -48,7 +49,8 @@ def parse_fetches(
         return parse(bodies)
     ids = wanted.select("fetch_id", *carry)
     if not fits_broadcast(ids):
+        ids = materialize(ids)
         # An inner join, because the optimizer would move a semi-join back below the parser.
-        return parse(bodies).join(ids, "fetch_id")
+        return parse(sieve(bodies, ids, "fetch_id")).join(ids, "fetch_id")
     parsed = parse(bodies.join(F.broadcast(ids), "fetch_id", "left_semi"))
     return parsed.join(F.broadcast(ids), "fetch_id") if carry else parsed
