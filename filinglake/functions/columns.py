@@ -1,5 +1,7 @@
 """What the column functions share."""
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def evaluate_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def constant(value: object, data_type: str) -> Column:
+    """Nested lists and dicts as one constant of a plan. A literal would take a call to the JVM for each element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def sql_text(text: str) -> str:
     """``text`` as a SQL string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,17 +1,22 @@
 """Jobs that load files into tables."""
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake import files
+from filinglake.layout import Layout, deal_to_ranges
 from filinglake.operators.disclosures import unpivot_revenue_years
-from filinglake.operators.registry import unnest_registry
+from filinglake.operators.registry import resolve_tickers, unnest_registry, unresolved_tickers
 from filinglake.scaling.joins import union_all
-from filinglake.scratch import cached, empty
+from filinglake.scratch import cached, empty, materialize
 from filinglake.sinks.csv import read_csv
-from filinglake.sinks.store import publish
+from filinglake.sinks.store import Commit, publish
+from filinglake.sources.archive import ALL_SCHEMAS, Archive
 from filinglake.sources.dictionary import MetricDictionary
-from filinglake.sources.landing import Landing
+from filinglake.sources.landing import CURRENT_REGISTRY, MANIFEST, Landing, read_manifest
 from filinglake.sources.payloads import REGISTRY, parse_bodies
 
 # For each JSON table, the least schema that shows how many entries a file has, and that number.
@@ -26,34 +31,95 @@ ENTRY_COUNTS = {
                transform(map_values(payload.facts.`us-gaap`), tag -> map_values(tag.units)))))))""",
     ),
 }
+# The tables that are worth laying out by company, each with its row id and its body, if any.
+COMPANY_TABLES = {
+    "submissions": ("fetch_id", "body"),
+    "company_facts": ("fetch_id", "body"),
+    "filing_documents": ("fetch_id", "html"),
+    "report_exhibits": ("exhibit_id", "html"),
+    "fact_feed": ("record_id", None),
+}
+BYTES_BESIDE_BODY = 128
 
 
-def landed_files_load(spark: SparkSession, landing_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def landed_files_load(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    use_manifest: bool = True,
+    layout: Layout = Layout(),
+    output_dir: str | None = None,
+) -> DataFrame:
     """Load a landing folder of per-company JSON files and filing documents into raw tables, and list the files.
 
-    The output is an archive on which the other jobs can run, with the standard metric dictionary and today's
-    registry if that has landed. Unreadable and misnamed files are also listed in ``quarantine``. Empty files are
-    loaded like any other, but left out of the returned list.
+    If the folder has a ``manifest``, the files that it names are loaded and no folder is listed; see
+    ``landing_audit``. The output is an archive on which the other jobs can run, laid out by ranges of companies, with
+    the standard metric dictionary and today's registry if that has landed. Unreadable, misnamed and missing files
+    are listed in ``quarantine``. Empty files are loaded like any other, but left out of the returned list.
     """
-    landing = Landing.of(spark, landing_dir, ["company_tickers.json", "submissions", "companyfacts", "documents"])
-    scans = {
-        "submissions": landing.scan_submissions(),
-        "company_facts": landing.scan_company_facts(),
-        "filing_documents": landing.scan_filing_documents(),
-    }
-    registry = parse_bodies(landing.scan_current_registry(), REGISTRY)
-    with publish(spark, output_dir, "landed_files_load") as output, cached(registry):
-        output.write("company_tickers.parquet", _as_company_tickers(registry))
-        output.write("metric_tags.parquet", MetricDictionary.of().to_table(spark))
-        described = [_describe_files(table, output.write(f"{table}.parquet", scan)) for table, scan in scans.items()]
-        inventory = output.write("inventory", union_all(described))
-        quarantined = [
-            inventory.where("NOT readable OR characters IS NULL").selectExpr("path", "cik", "'unreadable' AS reason"),
-            registry.where("payload IS NULL").selectExpr("path", "'unreadable' AS reason"),
-            landing.misnamed().selectExpr("path", "'misnamed' AS reason"),
-        ]
-        output.write("quarantine", union_all(quarantined))
-    return inventory.where("characters > 0")
+    by_manifest = use_manifest and files.exists(spark, f"{landing_dir}/{MANIFEST}")
+    landing = Landing.from_manifest(spark, landing_dir) if by_manifest else Landing.of(spark, landing_dir)
+    with publish(spark, output_dir, "landed_files_load") as output:
+        return _write_archive(replace(landing, layout=layout), _parse_registry(landing), output)
+
+
+def requested_files_load(
+    spark: SparkSession, landing_dir: str, *, tickers: Sequence[str] = (), output_dir: str | None = None
+) -> DataFrame:
+    """Load only the landed files of some tickers into a small archive, and list them.
+
+    It reads the registry and those companies' own files, and lists no folder of payloads, so its cost does not
+    depend on what else has landed. The output is that of ``landed_files_load``, and ``unknown_tickers``.
+    """
+    requests = spark.createDataFrame([(ticker,) for ticker in tickers], "ticker string")
+    return load_requested_files(requests, landing_dir, output_dir)
+
+
+def load_requested_files(requests: DataFrame, landing_dir: str, output_dir: str | None = None) -> DataFrame:
+    """``requested_files_load`` for a table of any number of requests, each with a ``ticker``."""
+    spark = requests.sparkSession
+    registry = _parse_registry(Landing.of(spark, landing_dir, [CURRENT_REGISTRY]))
+    asked = requests.where("ticker IS NOT NULL").groupBy("ticker").agg(F.count("*").alias("requests"))
+    resolved = materialize(resolve_tickers(asked, _as_company_tickers(registry)))
+    with publish(spark, output_dir, "requested_files_load") as output:
+        output.write("unknown_tickers", unresolved_tickers(resolved))
+        return _write_archive(Landing.of_companies(resolved, landing_dir), registry, output)
+
+
+def landing_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Compare a landing folder with its manifest, to find the files that a load by manifest would miss.
+
+    Each ``path`` is ``listed`` and there, ``missing`` from the folder, or ``unlisted`` in the manifest.
+    """
+    found = Landing.of(spark, landing_dir).listed
+    has_manifest = files.exists(spark, f"{landing_dir}/{MANIFEST}")
+    named = read_manifest(spark, landing_dir) if has_manifest else empty(spark, "path string")
+    status = "CASE WHEN size IS NULL THEN 'missing' WHEN mentions IS NULL THEN 'unlisted' ELSE 'listed' END AS status"
+    compared = found.join(named.groupBy("path").agg(F.count("*").alias("mentions")), "path", "full")
+    return compared.selectExpr("path", "size", "coalesce(mentions, 0) AS mentions", status)
+
+
+def archive_clustering(
+    spark: SparkSession, data_dir: str, *, layout: Layout = Layout(), output_dir: str | None = None
+) -> DataFrame:
+    """Copy an archive with its large tables laid out by company, so that reports on a few tickers read little.
+
+    This is the one job that shuffles bodies, once. It returns each company's ``row_count`` and ``body_bytes`` in each
+    of those tables, as read back from the copy.
+    """
+    archive = Archive(spark, data_dir)
+    tables = {name: archive.table(name) for name in ALL_SCHEMAS if archive.has(name)}
+    sizes = _body_sizes(spark, tables).withColumn("size", F.col("body_bytes") + BYTES_BESIDE_BODY)
+    ranges, written = layout.divide(sizes), {}
+    with publish(spark, output_dir, "archive_clustering") as output:
+        for name, rows in tables.items():
+            if name in COMPANY_TABLES:
+                dealt = deal_to_ranges(rows, ranges[name], COMPANY_TABLES[name][0])
+                written[name] = layout.write(dealt, ranges[name], output.path(f"{name}.parquet"))
+            else:
+                output.write(f"{name}.parquet", rows)
+    totals = (F.count("*").alias("row_count"), F.sum("body_bytes").alias("body_bytes"))
+    return _body_sizes(spark, written).groupBy("table_name", "cik").agg(*totals)
 
 
 def registry_load(spark: SparkSession, landing_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -85,6 +151,43 @@ def disclosures_reload(spark: SparkSession, exports_dir: str) -> DataFrame:
     )
 
 
+def _parse_registry(landing: Landing) -> DataFrame:
+    return materialize(parse_bodies(landing.scan_current_registry(), REGISTRY))
+
+
+def _write_archive(landing: Landing, registry: DataFrame, output: Commit) -> DataFrame:
+    """Write the raw tables, ``inventory`` and ``quarantine``, and return the inventory's non-empty files."""
+    output.write("company_tickers.parquet", _as_company_tickers(registry))
+    output.write("metric_tags.parquet", MetricDictionary.of().to_table(output.spark))
+    scans = {
+        "submissions": landing.scan_submissions(),
+        "company_facts": landing.scan_company_facts(),
+        "filing_documents": landing.scan_filing_documents(),
+    }
+    described = [
+        _describe_files(table, landing.layout.write(scan, landing.ranges[table], output.path(f"{table}.parquet")))
+        for table, scan in scans.items()
+    ]
+    inventory = output.write("inventory", union_all(described))
+    quarantined = [
+        inventory.where("NOT readable OR characters IS NULL").selectExpr("path", "cik", "'unreadable' AS reason"),
+        registry.where("payload IS NULL").selectExpr("path", "'unreadable' AS reason"),
+        landing.left_out(),
+    ]
+    output.write("quarantine", union_all(quarantined))
+    return inventory.where("characters > 0")
+
+
+def _body_sizes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
+    """One row for each row of those ``tables`` that are laid out by company."""
+    sizes = [empty(spark, "table_name string, cik bigint, body_bytes bigint")]
+    for name, (_, body) in COMPANY_TABLES.items():
+        if name in tables:
+            size = f"coalesce(octet_length({body}), 0L)" if body else "0L"
+            sizes.append(tables[name].selectExpr(f"'{name}' AS table_name", "cik", f"{size} AS body_bytes"))
+    return union_all(sizes)
+
+
 def _as_company_tickers(registry: DataFrame) -> DataFrame:
     entries = unnest_registry(registry)
     return entries.selectExpr("bigint(source_pos) AS entry_no", "cik", "ticker", "company_name AS title")

@@ -25,6 +25,8 @@ from filinglake.sinks.store import publish
 from filinglake.sources.archive import Archive
 
 REPORT_KEY = ("cik", "years_back")
+# Requests for more companies than this touch most of any archive, so naming them in its scans would save nothing.
+MAX_NAMED_COMPANIES = 10_000
 
 
 def ticker_filing_index(
@@ -123,7 +125,7 @@ def process_tickers(
 def _resolve_requests(archive: Archive, tickers: Sequence[str] | None, years_back: int) -> tuple[Archive, DataFrame]:
     """The archive to read, and the distinct pairs of ``ticker`` and ``years_back`` with their company.
 
-    A list of tickers names a bounded number of companies, so their ids are pushed into the archive's scans.
+    Unless the companies are very many, the archive is narrowed to them, so that its scans skip all others.
     """
     if tickers is None:
         asked = archive.table("report_requests").where("ticker IS NOT NULL").fillna({"years_back": years_back})
@@ -132,5 +134,5 @@ def _resolve_requests(archive: Archive, tickers: Sequence[str] | None, years_bac
         asked = archive.spark.createDataFrame(pairs, "ticker string, years_back int")
     distinct = asked.groupBy("ticker", "years_back").agg(F.count("*").alias("requests"))
     requests = materialize(resolve_tickers(distinct, archive.table("company_tickers")))
-    ciks = None if tickers is None else [row.cik for row in requests.select("cik").dropna().collect()]
-    return archive.only(ciks), requests
+    ciks = [row.cik for row in requests.select("cik").dropna().distinct().take(MAX_NAMED_COMPANIES + 1)]
+    return archive.only(ciks if len(ciks) <= MAX_NAMED_COMPANIES else None), requests

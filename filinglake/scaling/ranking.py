@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from filinglake.scratch import materialize
 
 
-def rank_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
+def rank_values(rows: DataFrame, group: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """Each distinct ``value`` of each group with its ``ties``, the rows ``below`` it and the group's ``total``.
 
     Ties are counted before the shuffle and the distinct values are cut into ranges of even size, so
     neither a huge group nor a very common value lands in one task. A value's rank is its rank within
-    its range plus the sizes of the ranges before it.
+    its range plus the sizes of the ranges before it. With a ``weight`` column, all three are sums of weights, and the
+    value's number of rows is added as ``count``.
     """
-    counted = rows.groupBy(*group, value).agg(F.count("*").alias("ties"))
+    measures = [F.count("*").alias("count"), F.sum(weight).alias("ties")] if weight else [F.count("*").alias("ties")]
+    counted = rows.groupBy(*group, value).agg(*measures)
     sliced = materialize(counted.repartitionByRange(*group, value).withColumn("slice", F.spark_partition_id()))
 
     slices = Window.partitionBy(*group)
@@ -34,7 +36,7 @@ def rank_values(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     return (
         sliced.withColumn("running", F.sum("ties").over(so_far))
         .join(offsets, [*group, "slice"])
-        .selectExpr(*group, value, "ties", "before + running - ties AS below", "total")
+        .selectExpr(*counted.columns, "before + running - ties AS below", "total")
     )
 
 

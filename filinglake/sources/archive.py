@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake import files
+from filinglake.layout import has_ranges, names_holding
 from filinglake.scratch import empty
 from filinglake.sources.dictionary import MetricDictionary
 
@@ -40,16 +41,22 @@ OPTIONAL_SCHEMAS = {
         " lines array<struct<kind: string, name: string, year: int, value: decimal(28,6)>>"
     ),
     "name_synonyms": "name_key string, meaning string",
+    "report_exhibits": "exhibit_id bigint, cik bigint, accession_folder string, html string",
 }
+ALL_SCHEMAS = SCHEMAS | OPTIONAL_SCHEMAS
 
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder in which each raw table is a Parquet file or dataset called ``NAME.parquet``."""
+    """A folder in which each raw table is a Parquet file or dataset called ``NAME.parquet``.
+
+    Of a table that is laid out as ``filinglake.layout`` describes, only the ranges with one of ``ciks`` are opened.
+    """
 
     spark: SparkSession
     folder: str
     company_filter: Column | None = None
+    ciks: Sequence[int] | None = None
 
     def narrowed(self, company_filter: Column) -> Self:
         """The archive with a condition on ``cik`` pushed into the scan of every table that has that column."""
@@ -57,19 +64,34 @@ class Archive:
 
     def only(self, ciks: Sequence[int | str] | None) -> Self:
         """The archive narrowed to some company ids, padded or not; all of it if ``ciks`` is None."""
-        return self if ciks is None else self.narrowed(F.col("cik").isin([int(cik) for cik in ciks]))
+        if ciks is None:
+            return self
+        ids = sorted({int(cik) for cik in ciks})
+        listed = ", ".join(f"{cik}L" for cik in ids) or "NULL"
+        return replace(self, company_filter=F.expr(f"cik IN ({listed})"), ciks=ids)
+
+    def path(self, name: str) -> str:
+        """Where a table is."""
+        return f"{self.folder}/{name}.parquet"
+
+    def has(self, name: str) -> bool:
+        """Whether the archive has that table."""
+        return files.exists(self.spark, self.path(name))
 
     def table(self, name: str) -> DataFrame:
-        """One of the tables in :data:`SCHEMAS`, read with its declared schema."""
-        table = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """One of the archive's tables, read with its declared schema."""
+        schema, paths = ALL_SCHEMAS[name], [self.path(name)]
+        names = files.list_names(self.spark, paths[0])
+        if (ranged := has_ranges(names)) and self.ciks is not None:
+            paths = [f"{paths[0]}/{held}" for held in names_holding(names, self.ciks)]
+        if not paths:
+            return empty(self.spark, schema)
+        table = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=ranged)
         return table if self.company_filter is None or "cik" not in table.columns else table.where(self.company_filter)
 
     def optional_table(self, name: str) -> DataFrame:
-        """One of the tables in :data:`OPTIONAL_SCHEMAS`, for all companies."""
-        path, schema = f"{self.folder}/{name}.parquet", OPTIONAL_SCHEMAS[name]
-        if not files.exists(self.spark, path):
-            return empty(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(path)
+        """One of the tables in :data:`OPTIONAL_SCHEMAS`; empty if the archive lacks it."""
+        return self.table(name) if self.has(name) else empty(self.spark, OPTIONAL_SCHEMAS[name])
 
     @cached_property
     def dictionary(self) -> MetricDictionary:

@@ -5,13 +5,16 @@
     submissions/CIK0000001234.json
     companyfacts/CIK0000001234.json
     documents/1234/900000001221000024/report.htm
+    manifest/worker-3.txt                                       optional: the finished files, one path per line
 
-The executors list the files and read each one whole, as UTF-8, whatever its name or size. A file's company is
-taken from its path.
+The executors find the files and read each one whole, as UTF-8, whatever its name or size. A file's company is
+taken from its path. The short rows that describe the files are dealt to tasks by ranges of companies before any file
+is read, so the bodies can be written in the order of ``filinglake.layout`` without ever being shuffled.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,32 +22,76 @@ from pyspark.sql import functions as F
 
 from filinglake import task_files
 from filinglake.functions.dates import parse_date
+from filinglake.functions.identifiers import normalize_cik
+from filinglake.layout import RANGE_COLUMN, CompanyRange, Layout, deal_to_ranges
+from filinglake.scaling.joins import union_all
+
+CURRENT_REGISTRY = "company_tickers.json"
+MANIFEST = "manifest"
 
-PAYLOAD_PATH = r"\A[a-z]+/CIK(-?[0-9]+)\.json\z"
 DOCUMENT_PATH = r"(?s)\Adocuments/(-?[0-9]+)/([^/]+)/(.+)\z"
 REGISTRY_PATH = r"\Aregistry/([^/]+)/(-?[0-9]+)\.json\z"
-COMPANY_PATHS = {"submissions": PAYLOAD_PATH, "companyfacts": PAYLOAD_PATH, "documents": DOCUMENT_PATH}
+# For each raw table, the folder that its files land in, and their paths with the company as the first group.
+COMPANY_FILES = {
+    "submissions": ("submissions", r"\Asubmissions/CIK(-?[0-9]+)\.json\z"),
+    "company_facts": ("companyfacts", r"\Acompanyfacts/CIK(-?[0-9]+)\.json\z"),
+    "filing_documents": ("documents", DOCUMENT_PATH),
+}
+LOADED_NAMES = (CURRENT_REGISTRY, *(folder for folder, _ in COMPANY_FILES.values()))
 
 
 @dataclass(frozen=True)
 class Landing:
-    """A landing folder with the ``listed`` files that it held at one time."""
+    """A landing folder with the ``listed`` files that it held at one time. One that is missing has no size."""
 
     folder: str
     listed: DataFrame
+    layout: Layout = Layout()
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str, names: Sequence[str] = LOADED_NAMES) -> Self:
+        """Walk the files and folders with the given ``names`` at the top of ``folder``."""
+        paths = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("path"))
+        return cls(folder, task_files.list_files(paths, folder).where("size IS NOT NULL"))
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str, names: Sequence[str]) -> Self:
-        """List the files and folders with the given ``names`` at the top of ``folder``."""
-        return cls(folder, task_files.list_files(spark, folder, names))
+    def from_manifest(cls, spark: SparkSession, folder: str) -> Self:
+        """Take the files that the manifest names, without listing any folder of payloads.
+
+        Spark splits the manifest like any text, so on every kind of storage each task sees only its own share.
+        """
+        return cls(folder, task_files.list_files(read_manifest(spark, folder), folder))
+
+    @classmethod
+    def of_companies(cls, companies: DataFrame, folder: str) -> Self:
+        """Look up the payloads of each ``cik`` by name, and walk only those companies' documents."""
+        payloads = (
+            F.format_string(f"{name}/CIK%s.json", written)
+            for name in ("submissions", "companyfacts")
+            for written in (normalize_cik("cik"), F.col("cik"))
+        )
+        own = F.array(*payloads, F.format_string("documents/%s", "cik"))
+        paths = companies.where("cik IS NOT NULL").select(F.explode(own).alias("path"))
+        return cls(folder, task_files.list_files(paths, folder).where("size IS NOT NULL"))
+
+    @cached_property
+    def ranges(self) -> dict[str, list[CompanyRange]]:
+        """The ranges of companies that each raw table's files are read in."""
+        sizes = (
+            self._company_files(table).select(F.lit(table).alias("table_name"), "cik", task_files.reading_cost())
+            for table in COMPANY_FILES
+        )
+        return self.layout.divide(union_all(sizes))
 
     def scan_current_registry(self) -> DataFrame:
         """The ``path`` and ``body`` of today's registry, if it has landed."""
-        return self._read(self.listed.where("path = 'company_tickers.json'")).select("path", "body")
+        landed = self._present.where(F.col("path") == CURRENT_REGISTRY).repartition(1)
+        return task_files.read_texts(landed, self.folder).select("path", "body")
 
     def scan_company_registry(self) -> DataFrame:
         """The earlier registries, shaped like the ``registry_files`` table. A misnamed file has null ids."""
-        return self._read(self._below("registry")).select(
+        landed = task_files.spread_files(self._present.where(F.col("path").startswith("registry/")))
+        return task_files.read_texts(landed, self.folder).select(
             _path_part(REGISTRY_PATH, 2).try_cast("bigint").alias("file_id"),
             parse_date(_path_part(REGISTRY_PATH, 1)).alias("snapshot_date"),
             "body",
@@ -57,38 +104,52 @@ class Landing:
 
     def scan_company_facts(self) -> DataFrame:
         """The reported figures, shaped like the ``company_facts`` table."""
-        return self._as_fetches("companyfacts")
+        return self._as_fetches("company_facts")
 
     def scan_filing_documents(self) -> DataFrame:
         """The documents, shaped like the ``filing_documents`` table."""
         named = {"accession_folder": _path_part(DOCUMENT_PATH, 2), "document_name": _path_part(DOCUMENT_PATH, 3)}
-        return self._as_fetches("documents").withColumns(named).withColumnRenamed("body", "html")
+        return self._as_fetches("filing_documents").withColumns(named).withColumnRenamed("body", "html")
+
+    def left_out(self) -> DataFrame:
+        """The ``path`` of each file that the scans skip, and the ``reason``: it is missing, or names no company."""
+        nameless = (
+            F.col("path").startswith(f"{folder}/") & _company(pattern).isNull()
+            for folder, pattern in COMPANY_FILES.values()
+        )
+        reason = F.when(F.col("size").isNull(), "missing").when(F.greatest(*nameless), "misnamed")
+        return self.listed.select("path", reason.alias("reason")).where("reason IS NOT NULL")
+
+    @property
+    def _present(self) -> DataFrame:
+        return self.listed.where("size IS NOT NULL")
 
-    def misnamed(self) -> DataFrame:
-        """The payloads and documents that the scans leave out, because their ``path`` names no company."""
-        nameless = (F.col("path").startswith(f"{name}/") & _company(name).isNull() for name in COMPANY_PATHS)
-        return self.listed.where(F.greatest(*nameless))
+    def _company_files(self, table: str) -> DataFrame:
+        return self._present.withColumn("cik", _company(COMPANY_FILES[table][1])).where("cik IS NOT NULL")
 
-    def _as_fetches(self, name: str) -> DataFrame:
+    def _as_fetches(self, table: str) -> DataFrame:
         """The id is a hash, so that a file keeps it when loaded again and separate loads can be combined."""
-        return self._read(self._below(name).where(_company(name).isNotNull())).select(
+        dealt = deal_to_ranges(self._company_files(table), self.ranges[table], "path")
+        return task_files.read_texts(dealt, self.folder).select(
             F.xxhash64("path", "modified_at").alias("fetch_id"),
-            _company(name).alias("cik"),
+            "cik",
             F.col("modified_at").alias("fetched_at"),
             F.lit(200).alias("http_status"),
             "body",
             "path",
+            RANGE_COLUMN,
         )
 
-    def _below(self, name: str) -> DataFrame:
-        return self.listed.where(F.col("path").startswith(f"{name}/"))
 
-    def _read(self, listed: DataFrame) -> DataFrame:
-        return task_files.read_texts(listed, self.folder)
+def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` on each line of the manifest that concerns a load, repeats included."""
+    lines = spark.read.text(f"{folder}/{MANIFEST}", recursiveFileLookup=True)
+    paths = lines.select(F.regexp_replace("value", r"\A\./", "").alias("path"))
+    return paths.where(F.substring_index("path", "/", 1).isin(*LOADED_NAMES))
 
 
-def _company(name: str) -> Column:
-    return _path_part(COMPANY_PATHS[name], 1).try_cast("bigint")
+def _company(pattern: str) -> Column:
+    return _path_part(pattern, 1).try_cast("bigint")
 
 
 def _path_part(pattern: str, group: int) -> Column:

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from filinglake import files
+from filinglake.layout import has_ranges
 from filinglake.session import session_settings
 from filinglake.sinks.store import Store
 from filinglake.sources.archive import SCHEMAS, Archive
@@ -42,8 +44,9 @@ class StreamRun:
     def read(self, table: str) -> DataFrame:
         """A raw table as a stream, with its declared schema."""
         reader = self.archive.spark.readStream.schema(SCHEMAS[table]).options(**SOURCE_OPTIONS)
+        ranged = has_ranges(files.list_names(self.archive.spark, self.archive.path(table)))
         # As a pattern, the path may name a single file as well as a folder.
-        return reader.parquet(f"{self.archive.folder}/{{{table}}}.parquet")
+        return reader.parquet(f"{self.archive.folder}/{{{table}}}.parquet", recursiveFileLookup=ranged)
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame], None]) -> None:
         """Pass each batch of new or changed rows to ``handle``, which after a failure may see it twice."""

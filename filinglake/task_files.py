@@ -6,16 +6,18 @@ Arrow's file systems, so the storage must be one that Arrow opens: a shared moun
 """
 
 import math
+import os
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -25,7 +27,11 @@ from filinglake.scratch import materialize
 from filinglake.session import fixed_partitions
 from filinglake.shipping import ship_library
 
-ENTRY = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")})
+ENTRY = pa.schema(
+    {"path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC"), "is_folder": pa.bool_()}
+)
+ENTRIES_PER_BATCH = 4096
+NO_FILE = fs.FileInfo("", fs.FileType.NotFound)
 
 BYTES_PER_TASK = 128 << 20
 BYTES_PER_BATCH = 16 << 20
@@ -33,26 +39,48 @@ BYTES_PER_BATCH = 16 << 20
 BYTES_PER_OPENING = 64 << 10
 
 
-def list_files(spark: SparkSession, folder: str, names: Sequence[str]) -> DataFrame:
-    """The relative ``path``, ``size`` and ``modified_at`` of each file at or below those ``names`` that exist.
+def list_files(paths: DataFrame, folder: str) -> DataFrame:
+    """The relative ``path``, ``size`` and ``modified_at`` of each file at or below any ``path`` of ``paths``, once.
 
-    The tree is walked one level at a time, and each level's folders are shared among the tasks.
+    A path that does not exist, or leads out of ``folder``, gets a row without a size. The tree is walked one level at
+    a time, and each level's folders are shared among the tasks. On a mount, even a huge flat folder only streams its
+    names through a task, and all tasks share the work of looking the files up. Other storage returns a folder's
+    listing in one piece, so there ``paths`` should name the files of huge folders themselves.
     """
-    uri, schema, levels = _arrow_uri(spark, folder), from_arrow_schema(ENTRY), []
-    paths, inside = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(names))).alias("path")), False
-    while not paths.isEmpty():
-        levels.append(materialize(paths.mapInArrow(partial(_list_entries, uri=uri, inside=inside), schema)))
-        paths, inside = levels[-1].where("size IS NULL").repartition(fixed_partitions(spark), "path"), True
-    return union_all(levels).where("size IS NOT NULL")
+    spark, schema = paths.sparkSession, from_arrow_schema(ENTRY)
+    uri, tasks = _arrow_uri(spark, folder), fixed_partitions(spark)
+
+    def shared(entries: DataFrame, function: Callable) -> DataFrame:
+        distinct = entries.select("path").repartition(tasks, "path").distinct()
+        return materialize(distinct.mapInArrow(partial(function, uri=uri), schema))
+
+    levels = [shared(paths, look_up_paths)]
+    while not levels[-1].where("is_folder").isEmpty():
+        levels.append(shared(levels[-1].where("is_folder"), list_folders))
+    named, *walked = (level.where("NOT is_folder") for level in levels)
+    if not walked:
+        return named.drop("is_folder")
+    found = union_all(walked)
+    looked_up = shared(found.where("size IS NULL"), look_up_paths)
+    return union_all([named, found.where("size IS NOT NULL"), looked_up]).dropDuplicates(["path"]).drop("is_folder")
+
+
+def reading_cost() -> Column:
+    """A listed file's ``size``, plus what opening it is worth."""
+    return (F.col("size") + BYTES_PER_OPENING).alias("size")
+
+
+def spread_files(listed: DataFrame) -> DataFrame:
+    """Deal files from :func:`list_files` to as many tasks as their bytes call for."""
+    count, total = listed.agg(F.count("*"), F.sum(reading_cost())).fillna(0).first()
+    tasks = max(1, min(count, listed.sparkSession.sparkContext.defaultParallelism), math.ceil(total / BYTES_PER_TASK))
+    return listed.repartition(tasks, "path")
 
 
 def read_texts(listed: DataFrame, folder: str) -> DataFrame:
-    """Add the ``body`` of each file from :func:`list_files`, as UTF-8. It is null if the file is gone or forbidden."""
-    spark = listed.sparkSession
-    count, total = listed.agg(F.count("*"), F.sum(F.col("size") + BYTES_PER_OPENING)).fillna(0).first()
-    tasks = max(1, min(count, spark.sparkContext.defaultParallelism), math.ceil(total / BYTES_PER_TASK))
+    """Add each file's ``body`` as UTF-8, in the task that has its row. It is null if the file is gone or forbidden."""
     schema = listed.withColumn("body", F.lit(None).cast("binary")).schema
-    read = listed.repartition(tasks, "path").mapInArrow(partial(_read_files, uri=_arrow_uri(spark, folder)), schema)
+    read = listed.mapInArrow(partial(_read_files, uri=_arrow_uri(listed.sparkSession, folder)), schema)
     return read.withColumn("body", F.col("body").cast("string"))
 
 
@@ -68,25 +96,50 @@ def write_texts(pieces: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+def look_up_paths(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """Within a task: the entry of each ``path``. One that nothing below ``uri`` has, or can have, gets no size."""
+    file_system, root = fs.FileSystem.from_uri(uri)
+
+    def look_up(path: str) -> dict:
+        possible = "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/"))
+        return {"path": path, **_entry(file_system.get_file_info(f"{root}/{path}") if possible else NO_FILE)}
+
+    return _in_batches(map(look_up, _paths(batches)))
+
+
+def list_folders(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
+    """Within a task: the entries inside each folder ``path``, in small batches. On a mount they have no size yet."""
+    file_system, root = fs.FileSystem.from_uri(uri)
+
+    def inside(path: str) -> Iterator[dict]:
+        if isinstance(file_system, fs.LocalFileSystem):
+            with suppress(FileNotFoundError), os.scandir(f"{root}/{path}".encode()) as found:
+                for entry in found:
+                    yield {"path": f"{path}/{entry.name.decode(errors='replace')}", "is_folder": entry.is_dir()}
+        else:
+            for info in file_system.get_file_info(fs.FileSelector(f"{root}/{path}", allow_not_found=True)):
+                yield {"path": f"{path}/{info.base_name}", **_entry(info)}
+
+    return _in_batches(entry for path in _paths(batches) for entry in inside(path))
+
+
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     """How tasks name ``folder``. Whoever asks is about to run some, so this also ships them the library."""
     ship_library(spark)
     return quote(files.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
 
-def _list_entries(batches: Iterable[pa.RecordBatch], uri: str, inside: bool) -> Iterator[pa.RecordBatch]:
-    """The given paths themselves, or what is ``inside`` them. A folder has no size."""
-    file_system, root = fs.FileSystem.from_uri(uri)
-    for batch in batches:
-        for path in batch["path"].to_pylist():
-            location = f"{root}/{path}"
-            found = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True) if inside else [location])
-            entries = [
-                {"path": entry.path[len(root) + 1 :], "size": entry.size, "modified_at": entry.mtime}
-                for entry in found
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_pylist(entries, ENTRY)
+def _entry(info: fs.FileInfo) -> dict:
+    return {"size": info.size, "modified_at": info.mtime, "is_folder": info.type == fs.FileType.Directory}
+
+
+def _paths(batches: Iterable[pa.RecordBatch]) -> Iterator[str]:
+    return (path for batch in batches for path in batch["path"].to_pylist())
+
+
+def _in_batches(entries: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(entries, ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, ENTRY)
 
 
 def _read_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

@@ -9,7 +9,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from filinglake.sources.archive import SCHEMAS
+from filinglake.sources.archive import ALL_SCHEMAS, SCHEMAS
 from filinglake.sources.dictionary import STANDARD_METRICS, MetricDictionary
 
 ARROW_TYPES = {
@@ -19,25 +19,30 @@ ARROW_TYPES = {
     "date": pa.date32(),
     "timestamp": pa.timestamp("us", "UTC"),
     "decimal(28,6)": pa.decimal128(28, 6),
+    "array": pa.list_(pa.struct({"kind": "string", "name": "string", "year": "int32", "value": pa.decimal128(28, 6)})),
 }
 
 ids = count(1)
 
 
 def write_archive(folder, **tables):
-    """Write every raw table, empty unless given, with the standard dictionary."""
+    """Write every raw table, empty unless given, with the standard dictionary; optional ones only if given."""
     tables.setdefault("metric_tags", [entry._asdict() for entry in MetricDictionary.of().entries])
-    for name in SCHEMAS:
+    for name in SCHEMAS | tables:
         add_rows(folder, name, tables.get(name, []))
     return str(folder)
 
 
+def arrow_schema(table):
+    columns = ALL_SCHEMAS[table].partition("<")[0].split(", ")
+    return pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, columns))
+
+
 def add_rows(folder, table, rows):
     """Add one file of rows to a table of an archive."""
-    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[table].split(", ")))
     dataset = Path(folder, f"{table}.parquet")
     dataset.mkdir(exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(rows, schema), dataset / f"part-{next(ids)}.parquet")
+    pq.write_table(pa.Table.from_pylist(rows, arrow_schema(table)), dataset / f"part-{next(ids)}.parquet")
 
 
 def instant(text):
@@ -68,6 +73,10 @@ def document(cik, accession, html, at="2024-12-01", status=200, name="k.htm"):
     }
 
 
+def exhibit(cik, accession, html):
+    return {"exhibit_id": next(ids), "cik": cik, "accession_folder": accession.replace("-", ""), "html": html}
+
+
 def filing(form, filed, accession, period=None, name="k.htm"):
     return {
         "form": form,

@@ -57,6 +57,9 @@ TITLES = [
     "Taxes",
     "Segment\ndata",
 ]
+LINE_NAMES = ["Tools", "Tool", "Toolkit", "Cafe", "Café", "Boats", "Ships", "Shops", "Land", " total", "-", None]
+SPANS = ["2", "2", "'3'", '"02"', '" 2"', "0", "1000", "1001", '"100%"', "''"]
+PIECES = ["", "", "Tools", "FY<br>2023", "12023", "2022<sup>(1)</sup>", "7", "($000s)", "Billions; millions", "&nbsp;"]
 
 
 def odd_tables(seed):
@@ -70,6 +73,10 @@ def odd_tables(seed):
         "filing_documents": draw.fetches(1200, draw.document),
         "fact_feed": draw.feed(24_000),
         "table_labels": [draw.label(label_id) for label_id in range(200)],
+        "filing_series": [draw.notice(entry_id) for entry_id in range(20)],
+        "archived_reports": [draw.archived_report(report_id) for report_id in range(600)],
+        "name_synonyms": [{"name_key": key, "meaning": "Boats"} for key in ("boats", "ships", "x")],
+        "report_exhibits": [draw.exhibit(exhibit_id) for exhibit_id in range(400)],
     }
 
 
@@ -129,6 +136,52 @@ class Draw(Random):
         kind = self.choice(["segment", "geographic", "other", None])
         return {"label_id": label_id, "fetch_id": self.randrange(200), "table_pos": self.randrange(4), "kind": kind}
 
+    def notice(self, entry_id):
+        folder = self.choice(ACCESSIONS).replace("-", "")
+        return {"entry_id": entry_id, "cik": HOT_CIK, "accession_folder": folder, "series_id": self.series()}
+
+    def series(self):
+        return self.choice([None, 1, 2])
+
+    def archived_report(self, report_id):
+        cik, year = self.cik(), self.randrange(2014, 2021)
+        years = range(year - self.randrange(2), year + 1)
+        items = [
+            {"kind": "segment", "name": name, "year": shown, "value": Decimal(self.choice(AMOUNTS[:11]))}
+            for name in self.choices(LINE_NAMES, k=self.randrange(5))
+            for shown in years
+        ]
+        lines = [self.mostly({name: self.mostly(value, chance=0.02) for name, value in item.items()}) for item in items]
+        return {
+            "report_id": report_id,
+            "cik": cik,
+            "series_id": self.series() if cik == HOT_CIK else None,
+            "filing_date": date(year + 1, 3, 5),
+            "lines": self.mostly(lines),
+        }
+
+    def exhibit(self, exhibit_id):
+        text = self.choice([self.spanned_table, self.spanned_table, self.typed_table])
+        html = self.mostly("".join(text() for _ in range(self.randrange(4))))
+        folder = self.choice(ACCESSIONS).replace("-", "")
+        return {"exhibit_id": exhibit_id, "cik": self.cik(), "accession_folder": folder, "html": html}
+
+    def spanned_table(self):
+        def cell():
+            names = self.sample(["rowspan", "COLSPAN", "data-rowspan", "title"], self.randrange(3))
+            attributes = "".join(f" {name}={self.choice(SPANS)}" for name in names)
+            content = self.spanned_table() if self.random() < 0.03 else self.choice(PIECES)
+            return f"<td{attributes}>{content}{self.mostly('</td>', ['', '<sup>', '</tr>', '<!-- -->!</td>'])}"
+
+        rows = ("".join(cell() for _ in range(self.randrange(5))) for _ in range(self.randrange(6)))
+        body = "".join(f"<tr>{row}{self.mostly('</tr>', [''])}" for row in rows)
+        return f"<h3>{self.choice(TITLES)}</h3>{self.choice(PIECES)}<table>{body}</table>"
+
+    def typed_table(self):
+        parts = [*TITLES[:4], *PIECES[2:5], "2021", "in thousands", " ", "  ", "  ", "    ", "\t", "\xa0"]
+        lines = ("".join(self.choices(parts, k=self.randrange(6))) for _ in range(self.randrange(9)))
+        return self.choice(["\n", "\r\n"]).join(lines)
+
     def submissions(self):
         flaws = self.choice([0, 0, 0.15])
         values = {
