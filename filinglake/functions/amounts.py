@@ -1,14 +1,18 @@
 """Reading and writing amounts as accountants print them."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filinglake.functions.columns import AMOUNT, Expression, column
+from filinglake.functions.columns import AMOUNT, Expression, column, constant
 
 FOOTNOTE_MARK = r"(?<=[0-9.)])\s*(\([0-9a-z]{1,2}\)|\[[0-9a-z]{1,2}\]|[*†‡]+)\z"
 CURRENCY_OR_BLANK = r"[\p{Sc}\s\p{Z}]"
 MINUS_OR_BRACKET = r"[-(−–]"
 DOTTED_THOUSANDS = r"\A[0-9]{1,3}(\.[0-9]{3}){2,}\z"
+# What captions call a table's unit, in lower case, and the multiplier that each stands for.
+UNIT_MARKS = {"billions": 1_000_000_000, "millions": 1_000_000, "thousands": 1_000, "$000": 1_000, "000s": 1_000}
 
 
 def parse_accounting_amount(cell: Expression) -> Column:
@@ -43,6 +47,16 @@ def printed_scale(text: Expression) -> Column:
     return F.when(text.rlike("(?i)in millions"), 1_000_000).when(text.rlike("(?i)in thousands"), 1_000).otherwise(1)
 
 
+def unit_mark(text: Expression) -> Column:
+    """The first of :data:`UNIT_MARKS` in ``text``, as in ``($ Millions)`` or ``($000s)``; null without one."""
+    return F.regexp_substr(F.lower(column(text)), F.lit("|".join(map(re.escape, UNIT_MARKS))))
+
+
+def unit_scale(mark: Expression) -> Column:
+    """The multiplier of a :func:`unit_mark`; 1 without one."""
+    return F.coalesce(constant(UNIT_MARKS, "map<string, int>")[column(mark)], F.lit(1))
+
+
 def format_money(amount: Expression) -> Column:
     """Whole dollars with thousands separators, like ``$-1,234``. Halves go to the even neighbour."""
     return F.concat(F.lit("$"), F.format_number(column(amount), 0))

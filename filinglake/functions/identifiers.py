@@ -32,6 +32,11 @@ def filing_url(cik: Expression, accession_number: Expression, document: Expressi
     return F.concat(F.lit(DOCUMENTS_URL), company, slash, accession_folder(accession_number), slash, column(document))
 
 
+def folder_in_url(url: Expression) -> Column:
+    """The accession folder that a :func:`filing_url` names."""
+    return F.split_part(F.substr(column(url), F.lit(len(DOCUMENTS_URL) + 1)), F.lit("/"), F.lit(2))
+
+
 def payload_address(base: str, cik: Expression) -> Column:
     """The address of a company's JSON payload below ``base``."""
     return F.concat(F.lit(f"{base}CIK"), normalize_cik(cik), F.lit(".json"))

@@ -26,6 +26,11 @@ def loose_name_key(name: Expression) -> Column:
     return F.translate(name_key(F.regexp_replace(column(name), r"(?i)\b(and|the)\b", "")), ACCENTED, UNACCENTED)
 
 
+def without_footnote(name: Expression) -> Column:
+    """The name without a closing mark such as ``(a)`` or ``*``."""
+    return F.regexp_replace(column(name), r"\s*(\([0-9a-z]\)|\*+)\z", "")
+
+
 def starts_with_total(name: Expression) -> Column:
     """Whether the name begins with the letters ``total``, in any case."""
     return column(name).rlike(r"(?i)\Atotal")

@@ -1,7 +1,8 @@
 """A forgiving second reading of revenue tables, for reports that the standard rules misread.
 
 It starts from tables as a browser shows them, and accepts reworded titles, year labels like ``FY2023``,
-labels that span several cells, currency signs in cells of their own, and footnote marks.
+cells that span several columns or rows, currency signs in cells of their own, footnote marks, and units written like
+``(in billions)``, ``($ millions)`` or ``($000s)``.
 """
 
 from collections.abc import Callable
@@ -9,10 +10,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinglake.functions.amounts import parse_money, printed_scale
+from filinglake.functions.amounts import parse_money, unit_mark, unit_scale
 from filinglake.functions.columns import TOTAL, evaluate_once
-from filinglake.functions.names import is_total_line, name_key
-from filinglake.sources.loose_markup import YEAR_LABEL, split_tables, table_grid, table_text
+from filinglake.functions.names import is_total_line, name_key, without_footnote
+from filinglake.sources.loose_markup import SPANS_ROWS, YEAR_LABEL, split_tables, table_grid, table_text
 
 # Wording that gives a table's kind.
 KIND_WORDING = {
@@ -26,17 +27,22 @@ OTHER_MEASURES = (
     r"|income|liabilities|loss|margins?|profits?|property|staff|taxes|unearned)\b"
 )
 # Wording of a caption that leaves open what the table is about.
-MERE_CAPTION = r"(?i)\A\(.*\)\z|:\z|\bin (thousands|millions)\b|\b(years?|months) ended\b|\bunaudited\b"
+MERE_CAPTION = r"(?i)\A\(.*\)\z|:\z|\b(thousands|[mb]illions)\b|\$000|\b(years?|months) ended\b|\bunaudited\b"
+# The end of a caption like "(in millions; staff in thousands)", which is about something else than the amounts.
+UNIT_EXCEPTION = r"(?i)(?<=thousands|[mb]illions)(;|,? except\b).*"
+WORD = r"\p{L}{2}"
 
 # The irregularities that ``layout`` reports, each with the condition that shows it.
 LAYOUTS = {
     "plain_text": "plain_text",
     "spanned_header": "size(array_compact(slot_years)) > size(array_compact(labels))",
+    "spanned_rows": f"markup RLIKE r'{SPANS_ROWS}'",
     "labelled_years": "array_contains(zip_with(header, labels, (text, year) -> text != string(year)), true)",
     "currency_cells": "array_contains(flatten(rows), '$')",
     "unclosed_cells": "NOT plain_text AND markup NOT RLIKE '(?i)</t[dh]'",
 }
 TABLE_COLUMNS = ("fetch_id", "table_no", "kind", "titled", "says_revenue", "scale", "layout")
+HEADER_COLUMNS = ("header_row", "slot_years", "grouped")
 
 
 def read_irregular_tables(documents: DataFrame) -> DataFrame:
@@ -115,33 +121,35 @@ def _keep_breakdowns(tables: DataFrame) -> DataFrame:
     """
 
     def names_topic(title: Column) -> Column:
-        return _kind_of(title).isNotNull() | ~(title.rlike(MERE_CAPTION) | title.rlike(REVENUE))
+        return kind_of(title).isNotNull() | ~(title.rlike(MERE_CAPTION) | title.rlike(REVENUE))
 
     titles = F.when(F.size("titles") > 0, F.concat("titles", "earlier_titles")).otherwise(F.col("titles"))
     topic = F.array_position(F.array_append(F.transform(titles, names_topic), True), True).cast("int")
     return (
         tables.withColumn("context", evaluate_once(F.slice(titles, 1, topic)))
-        .withColumn("says_revenue", _nearest(F.col("context"), _is_revenue))
+        .withColumn("says_revenue", first_said(F.col("context"), is_revenue))
         .where("says_revenue IS NOT FALSE")
-        .withColumn("kind", evaluate_once(_nearest(F.col("context"), _kind_of)))
+        .withColumn("kind", evaluate_once(first_said(F.col("context"), kind_of)))
         .withColumn("titled", F.col("kind").isNotNull())
-        .withColumn("kind", evaluate_once(F.coalesce("kind", _nearest(F.array(table_text("markup")), _kind_of))))
+        .withColumn("kind", evaluate_once(F.coalesce("kind", first_said(F.array(table_text("markup")), kind_of))))
         .where("kind IS NOT NULL")
     )
 
 
-def _nearest(texts: Column, read: Callable[[Column], Column]) -> Column:
+def first_said(texts: Column, read: Callable[[Column], Column]) -> Column:
     """What the first of ``texts`` that says anything says."""
     return F.get(F.array_compact(F.transform(texts, read)), 0)
 
 
-def _kind_of(wording: Column) -> Column:
+def kind_of(wording: Column) -> Column:
+    """The kind of breakdown that ``wording`` announces, if any."""
     return F.coalesce(*(F.when(wording.rlike(pattern), kind) for kind, pattern in KIND_WORDING.items()))
 
 
-def _is_revenue(wording: Column) -> Column:
+def is_revenue(wording: Column) -> Column:
     """True if revenue is among the measures named, false if only others are, and null if none is."""
-    return F.when(wording.rlike(REVENUE), True).when(wording.rlike(OTHER_MEASURES), False)
+    names_another = F.regexp_replace(wording, UNIT_EXCEPTION, "").rlike(OTHER_MEASURES)
+    return F.when(wording.rlike(REVENUE), True).when(names_another, False)
 
 
 def _carried_forward(flags: Column) -> Column:
@@ -169,13 +177,17 @@ def _find_headers(tables: DataFrame) -> DataFrame:
     slot_years = """aggregate(sequence(0, size(header) - 1), CAST(array() AS array<int>), (covered, slot) ->
                         array_append(covered, IF(header[slot] IS NULL, get(covered, slot - 1), labels[slot])))"""
     # The row above the years may name a measure for each group of columns.
-    by_column = _carried_forward(F.transform(F.expr("coalesce(get(rows, header_row - 1), array())"), _is_revenue))
+    by_column = _carried_forward(F.transform(F.expr("coalesce(get(rows, header_row - 1), array())"), is_revenue))
     revenue_years = F.zip_with(F.expr(slot_years), by_column, lambda year, flag: F.when(~flag.eqNullSafe(False), year))
+    # Where the first column holds the labels of groups of rows, the lines are named in the second.
+    grouped = f"""get(labels, 1) IS NULL AND exists(slice(rows, header_row + 2, size(rows)),
+                      slots -> (get(slots, 0) = '' AND get(slots, 1) RLIKE r'{WORD}') IS TRUE)"""
     return (
         tables.withColumn("rows", evaluate_once(table_grid("markup")))
         .select("*", F.inline(F.slice(headers, 1, 1)))
         .withColumn("slot_years", F.slice(revenue_years, 1, F.size("header")))
-        .withColumn("scale", printed_scale("concat_ws('|', context, flatten(rows))"))
+        .withColumn("grouped", F.expr(grouped))
+        .withColumn("scale", unit_scale(unit_mark("concat_ws('|', flatten(rows), context)")))
         .withColumn("layout", F.concat_ws(",", *(F.when(F.expr(shown), name) for name, shown in LAYOUTS.items())))
     )
 
@@ -186,24 +198,28 @@ def _read_lines(tables: DataFrame) -> DataFrame:
     aligned = r"IF(size(slots) > size(slot_years), filter(slots, s -> (s RLIKE r'\A[\p{Sc})]\z') IS NOT TRUE), slots)"
     amounts = F.transform(F.expr("filter(slots, (text, slot) -> get(slot_years, slot) = year)"), parse_money)
 
+    def names_second(slots: Column) -> Column:
+        return F.col("grouped") & F.coalesce(F.get(slots, 1).rlike(WORD), F.lit(False))
+
     def section(slots: Column, row_pos: Column) -> Column:
-        """A row without amounts that names a measure heads the rows below it."""
+        """A group's label, or a row without amounts, that names a measure heads the rows from there on."""
         has_amounts = (row_pos > F.col("header_row")) & F.array_join(F.slice(slots, 2, F.size(slots)), "").rlike(r"\S")
-        is_revenue = F.when(~has_amounts, _is_revenue(F.get(slots, 0)))
-        return F.when(is_revenue.isNotNull(), F.struct(row_pos.alias("start"), is_revenue.alias("is_revenue")))
+        measure = F.when(~has_amounts | names_second(slots), is_revenue(F.get(slots, 0)))
+        return F.when(measure.isNotNull(), F.struct(row_pos.alias("start"), measure.alias("is_revenue")))
 
     return (
         tables.withColumn("sections", F.array_compact(F.transform("rows", section)))
-        .selectExpr(*TABLE_COLUMNS, "header_row", "slot_years", "sections", "posexplode(rows) AS (row_pos, slots)")
-        .where("try_element_at(filter(sections, section -> section.start < row_pos), -1).is_revenue IS NOT FALSE")
-        .where(r"row_pos > header_row AND get(slots, 0) RLIKE r'\p{L}'")
+        .selectExpr(*TABLE_COLUMNS, *HEADER_COLUMNS, "sections", "posexplode(rows) AS (row_pos, slots)")
+        .where("try_element_at(filter(sections, section -> section.start <= row_pos), -1).is_revenue IS NOT FALSE")
+        .withColumn("name", F.get("slots", names_second(F.col("slots")).cast("int")))
+        .where(r"row_pos > header_row AND name RLIKE r'\p{L}'")
         .withColumn("slots", F.expr(aligned))
         .withColumn("year", F.expr("explode(array_distinct(array_compact(slot_years)))"))
         .select(
             *TABLE_COLUMNS,
             "row_pos",
             "year",
-            F.expr(r"regexp_replace(slots[0], r'\s*(\([0-9a-z]\)|\*+)\z', '') AS name"),
+            without_footnote("name").alias("name"),
             F.explode(F.slice(F.array_compact(amounts), 1, 1)).alias("value"),
         )
     )

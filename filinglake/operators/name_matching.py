@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.columns import TOTAL
-from filinglake.functions.identifiers import DOCUMENTS_URL
+from filinglake.functions.identifiers import folder_in_url
 from filinglake.functions.names import is_total_line, loose_name_key, name_key
 from filinglake.scaling.components import connected_components
 from filinglake.scaling.joins import broadcast_if_small, lookup, union_all
@@ -36,7 +36,7 @@ LIKE_SIZE = 1.5
 def with_series_ids(lines: DataFrame, notices: DataFrame) -> DataFrame:
     """Add the ``series_id`` of each line's filing, from its latest notice; null for a company without series."""
     latest = notices.groupBy("cik", "accession_folder").agg(F.max_by("series_id", "entry_id").alias("series_id"))
-    folder = F.split_part(F.substr("filing_url", F.lit(len(DOCUMENTS_URL) + 1)), F.lit("/"), F.lit(2))
+    folder = folder_in_url("filing_url")
     return lines.withColumn("accession_folder", folder).join(latest, ["cik", "accession_folder"], "left")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from filinglake.defaults import TABLE_KEYWORDS
 from filinglake.functions.amounts import parse_accounting_amount
@@ -13,10 +14,14 @@ from filinglake.operators.html_tables import (
     locate_tables,
     table_cells,
 )
+from filinglake.operators.page_tables import describe_tables
 from filinglake.sinks.store import publish
 from filinglake.sources.archive import Archive
-from filinglake.sources.fetches import parse_fetches
+from filinglake.sources.fetches import parse_fetches, succeeded
 from filinglake.sources.markup import scan_documents
+from filinglake.sources.page_tables import PLACE, read_page_tables
+
+PAGE_TABLE_KEY = ("source", "text_id", "table_pos")
 
 
 def document_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +75,31 @@ def revenue_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("fetch_id", "kind", "row_pos", "year", "name", "value")
 
 
+def report_table_grids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the tables of all documents and exhibits as they appear on the page, merged cells and plain text too.
+
+    One row per cell with any text. ``source`` names the table that the text is in, and ``text_id`` is its id there.
+    """
+    cells = _page_tables(spark, data_dir).select(*PAGE_TABLE_KEY, F.inline("cells"))
+    return cells.select(*PAGE_TABLE_KEY, *PLACE, "cell_text")
+
+
+def report_table_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the title, the row of years and the money unit of every table in the documents and exhibits."""
+    described = describe_tables(_page_tables(spark, data_dir))
+    return described.select(*PAGE_TABLE_KEY, "title", "header_row", "unit_mark", "scale")
+
+
+def _page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    archive = Archive(spark, data_dir)
+    documents, exhibits = succeeded(archive.table("filing_documents")), archive.optional_table("report_exhibits")
+    return read_page_tables(
+        documents.selectExpr("'filing_documents' AS source", "fetch_id AS text_id", "html").union(
+            exhibits.selectExpr("'report_exhibits'", "exhibit_id", "html")
+        )
+    )
+
+
 def _scanned(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = Archive(spark, data_dir).table("filing_documents")
     return parse_fetches(documents.select("fetch_id", "http_status", "html"), scan_documents)

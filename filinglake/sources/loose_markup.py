@@ -1,6 +1,6 @@
 """Reading tables the way a browser shows them, rather than the way their tags nest.
 
-A new cell ends the one before, ``colspan`` counts, a table used only as a frame is looked through,
+A new cell ends the one before, ``colspan`` and ``rowspan`` count, a table used only as a frame is looked through,
 superscripts are not part of a number, and tables typed in plain text count too. With no nesting to
 track this needs no Python: it is regular expressions and array functions within each document's row.
 """
@@ -16,13 +16,15 @@ from filinglake.sources.markup import ATTRIBUTES
 
 # "2023", "FY2023", "Fiscal 2023" or "Year ended June 30, 2023"; the group is the year.
 YEAR_LABEL = r"(?i:(?:FY|fiscal(?: year)?|(?:years? ended )?[a-z]{3,9}\.? [0-9]{1,2},) ?)?((?:19|20)[0-9]{2})"
-# The HTML standard's own limit.
-MAX_COLSPAN = 1000
+# The HTML standard's own limit for columns.
+MAX_SPAN = 1000
 
 TAG = rf"</?[a-zA-Z!]{ATTRIBUTES}>?"
 BLOCK_TAG = rf"(?i)</?(?:h[1-6]|p|div|tr|li)\b{ATTRIBUTES}>"
 CELL_START = r"(?i)<t[dh]\b"
-COLSPAN = r"""(?i)\A[^<]*?\bcolspan\s*=\s*["']?([0-9]{1,9})"""
+SPAN_VALUE = r"""\s*=\s*["']?([0-9]{1,9}+)(?!%)"""
+SPANS_ROWS = r"(?i)\browspan\b"
+SLOTS = "array<struct<text: string, rows_left: int>>"
 # Comments, scripts and styles, which if unclosed run to the end; superscripts, which end with their cell or block.
 NOT_CONTENT = (
     r"(?is)<(?:!--.*?(?:-->|\z)"
@@ -80,15 +82,51 @@ def table_text(markup: str) -> Column:
 
 
 def table_grid(markup: str) -> Column:
-    """The table in column ``markup`` as rows of slots: a cell's text, then nulls for the rest of its span."""
+    """The table in column ``markup`` as rows of slots: a cell's text, then nulls for the rest of its columns.
+
+    In the further rows that a cell spans, its text is empty.
+    """
 
     def slots(cell: Column) -> Column:
-        span = F.least(F.concat(F.lit("0"), F.regexp_extract(cell, COLSPAN, 1)).cast("int"), F.lit(MAX_COLSPAN))
-        text = _visible_text(F.concat(F.lit("<td"), cell))
-        return F.concat(F.array(text), F.array_repeat(F.lit(None).cast("string"), span - 1))
+        def span(name: str) -> Column:
+            digits = F.regexp_extract(cell, rf"(?i)\A[^<]*?\b{name}{SPAN_VALUE}", 1)
+            return F.least(F.concat(F.lit("0"), digits).cast("int"), F.lit(MAX_SPAN))
+
+        def slot(text: Column) -> Column:
+            return F.struct(text.alias("text"), span("rowspan").alias("rows_left"))
+
+        rest = F.array_repeat(slot(F.lit(None).cast("string")), span("colspan") - 1)
+        return F.concat(F.array(slot(_visible_text(F.concat(F.lit("<td"), cell)))), rest)
+
+    def add_row(grid: Column, cells: Column) -> Column:
+        return F.array_append(grid, _around_hanging(F.element_at(grid, -1), cells))
+
+    rows = F.transform(_after_each(markup, r"(?i)<tr\b"), lambda row: F.transform(_after_each(row, CELL_START), slots))
+    no_rows = F.array(F.array()).cast(f"array<{SLOTS}>")
+    spanned = F.aggregate(rows, no_rows, add_row, lambda grid: F.slice(grid, 2, F.size(grid)))
+    grid = F.when(F.col(markup).rlike(SPANS_ROWS), spanned).otherwise(F.transform(rows, F.flatten))
+    return F.transform(grid, lambda row: row["text"])
+
+
+def _around_hanging(above: Column, cells: Column) -> Column:
+    """A row's slots: those of its ``cells``, set around the slots that reach down from the row ``above``."""
+
+    def beyond(slots: Column) -> Column:
+        return F.slice(above, F.size(slots) + 1, F.size(above))
+
+    def carried(slot: Column) -> Column:
+        text = F.when(slot["text"].isNotNull() | (slot["rows_left"] <= 1), "")
+        return F.struct(text.alias("text"), (slot["rows_left"] - 1).alias("rows_left"))
+
+    def add_cell(slots: Column, cell: Column) -> Column:
+        is_free = F.array_append(F.transform(beyond(slots), lambda slot: slot["rows_left"] <= 1), True)
+        hanging = F.slice(beyond(slots), 1, F.array_position(is_free, True).cast("int") - 1)
+        return F.concat(slots, F.transform(hanging, carried), cell)
+
+    def finish(slots: Column) -> Column:
+        return F.concat(slots, F.transform(beyond(slots), carried))
 
-    rows = _after_each(markup, r"(?i)<tr\b")
-    return F.transform(rows, lambda row: F.flatten(F.transform(_after_each(row, CELL_START), slots)))
+    return F.aggregate(cells, F.array().cast(SLOTS), add_cell, finish)
 
 
 def _mark_up_typed_tables(stretch: Column) -> Column:
@@ -119,6 +157,6 @@ def _after_each(markup: Column | str, pattern: str) -> Column:
 
 def _visible_text(markup: Column) -> Column:
     """The text without tags and with single blanks. A library that ships with Spark decodes the entities, if it can."""
-    text = F.regexp_replace(markup, TAG, "")
+    text = F.regexp_replace(F.regexp_replace(markup, r"(?i)<br\b", " <br"), TAG, "")
     decoded = F.try_reflect(F.lit("org.apache.commons.text.StringEscapeUtils"), F.lit("unescapeHtml4"), text)
     return F.trim(F.regexp_replace(F.coalesce(F.when(markup.contains("&"), decoded), text), r"[\s\p{Z}]+", " "))

@@ -97,7 +97,8 @@ def outline_document(content: bytes | None) -> dict:
     return outline.finish()
 
 
-def _decode_entities(text: str) -> str:
+def decode_entities(text: str) -> str:
+    """``text`` with its character references replaced."""
     try:
         return unescape(text)
     except ValueError:
@@ -123,7 +124,7 @@ class _Outline:
     def add_text(self, text):
         self.nodes += 1
         self.last_text_node, self.last_text_depth = self.nodes, len(self.stack)
-        self.texts.append(text := _decode_entities(text))
+        self.texts.append(text := decode_entities(text))
         if not text.isspace():
             self.lead = text
 

@@ -9,8 +9,10 @@ import pyarrow as pa
 
 from filinglake.defaults import TABLE_KEYWORDS
 from filinglake.plans.sql import statement
-from filinglake.sources.archive import SCHEMAS
+from filinglake.sources.archive import ALL_SCHEMAS
+from tests.archives import arrow_schema
 from tests.html_tree import Document
+from tests.page_tree import describe_table, page_tables
 
 SCANNED_SCHEMAS = {
     "html_table_cells": {
@@ -34,6 +36,21 @@ SCANNED_SCHEMAS = {
         "nested_tables": "int32",
         "heading": "string",
     },
+    "report_table_grids": {
+        "source": "string",
+        "text_id": "int64",
+        **dict.fromkeys(("table_pos", "row_pos", "col_pos", "row_span", "col_span"), "int32"),
+        "cell_text": "string",
+    },
+    "report_table_units": {
+        "source": "string",
+        "text_id": "int64",
+        "table_pos": "int32",
+        "title": "string",
+        "header_row": "int32",
+        "unit_mark": "string",
+        "scale": "int32",
+    },
 }
 
 
@@ -42,10 +59,13 @@ class Expected:
 
     def __init__(self, folder):
         self.connection = duckdb.connect()
-        for table in SCHEMAS:
+        for table in ALL_SCHEMAS:
             path = Path(folder, f"{table}.parquet")
-            self.connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
-        for name, rows in self._scan_documents().items():
+            if path.exists():
+                self.connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+            else:
+                self.connection.register(table, arrow_schema(table).empty_table())
+        for name, rows in (self._scan_documents() | self._lay_out_tables()).items():
             schema = SCANNED_SCHEMAS[name]
             self.connection.register(
                 name, pa.Table.from_pylist([dict(zip(schema, row)) for row in rows], pa.schema(schema))
@@ -74,6 +94,18 @@ class Expected:
                     locations.append((fetch_id, kind, *found))
         return {"html_table_cells": cells, "revenue_table_locations": locations, "document_tables": tables}
 
+    def _lay_out_tables(self):
+        cells, units = [], []
+        texts = self.connection.execute(
+            """SELECT 'filing_documents', fetch_id, html FROM filing_documents WHERE http_status = 200
+               UNION ALL SELECT 'report_exhibits', exhibit_id, html FROM report_exhibits"""
+        ).fetchall()
+        for source, text_id, html in texts:
+            for position, (pieces, own) in enumerate(page_tables(html or "")):
+                cells += [(source, text_id, position, *cell) for cell in own]
+                units += [(source, text_id, position, *describe_table(pieces, own))] * bool(own)
+        return {"report_table_grids": cells, "report_table_units": units}
+
 
 @cache
 def expected_in(folder):

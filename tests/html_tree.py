@@ -13,6 +13,14 @@ class Element:
     name: str
     parent: "Element | None" = None
     children: list = field(default_factory=list)
+    attributes: dict = field(default_factory=dict)
+
+    def nearest(self, *names):
+        """This element or its nearest ancestor with one of the names."""
+        element = self
+        while element and element.name not in names:
+            element = element.parent
+        return element
 
     def descendants(self):
         pending = self.children[::-1]
@@ -48,7 +56,7 @@ class Document(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         self.in_text = False
-        element = Element(tag, self.current)
+        element = Element(tag, self.current, attributes=dict(reversed(attrs)))
         self.current.children.append(element)
         if tag not in VOID:
             self.current = element
