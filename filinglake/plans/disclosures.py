@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.defaults import AS_OF, REVENUE_TOLERANCE_PCT, YEARS_BACK
+from filinglake.functions.identifiers import folder_in_url
 from filinglake.operators.disclosures import (
     check_disclosed_revenue,
     disclosed_years,
@@ -15,7 +16,9 @@ from filinglake.operators.disclosures import (
     sum_disclosures,
 )
 from filinglake.operators.irregular_tables import choose_tables, keep_misread_tables, read_irregular_tables
+from filinglake.operators.name_links import continuous_series, link_names, report_figures
 from filinglake.operators.name_matching import match_names, with_archived_lines, with_series_ids
+from filinglake.operators.page_tables import choose_exhibit_tables, read_revenue_lines
 from filinglake.operators.revenue_mix import (
     find_recasts,
     find_segment_changes,
@@ -23,9 +26,11 @@ from filinglake.operators.revenue_mix import (
     measure_regional_exposure,
 )
 from filinglake.plans.extraction import Extraction
+from filinglake.scaling.joins import prefilter
 from filinglake.scratch import cached, materialize
 from filinglake.sinks.store import publish
 from filinglake.sources.archive import Archive
+from filinglake.sources.page_tables import read_page_tables
 
 
 def annual_report_documents(
@@ -141,14 +146,63 @@ def irregular_table_revenue(
 ) -> DataFrame:
     """Recover the revenue tables that the standard rules misread or miss.
 
-    Covers spanned headers, separate currency cells, labelled years, footnote marks, unclosed cells, reworded
-    titles and plain-text tables. Each line says what the standard rules made of it.
+    Covers cells that span columns or rows, separate currency cells, labelled years, footnote marks, unclosed cells,
+    reworded titles, other ways to write the unit, and plain-text tables. Each line says what the standard rules made
+    of it.
     """
     extraction = Extraction(Archive(spark, data_dir), as_of, years_back)
     return keep_misread_tables(_forgiving_reading(extraction), extraction.disclosures())
 
 
+def exhibit_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ciks: Sequence[int] | None = None,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Extract segment and geographic revenue, in dollars, from the exhibits attached to recent annual reports.
+
+    Many reports have these tables only there. A later exhibit corrects an earlier one. Writes ``revenue``.
+    ``ciks`` limits the job to some companies.
+    """
+    archive = Archive(spark, data_dir).only(ciks)
+    reports = Extraction(archive, as_of, years_back).annual_reports.listed
+    reports = reports.withColumn("accession_folder", folder_in_url("filing_url"))
+    exhibits = prefilter(archive.optional_table("report_exhibits"), reports, "accession_folder")
+    lines = read_revenue_lines(read_page_tables(exhibits), ["exhibit_id", "cik", "accession_folder"])
+    with publish(spark, output_dir, "exhibit_revenue") as output:
+        return output.write("revenue", choose_exhibit_tables(reports, lines))
+
+
 def segment_name_matching(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Follow each segment and region through renamings, spellings and synonyms, back through the archived reports.
+
+    Each series of a trust is followed by itself. Writes ``figures``, every report's values with the ``canonical_key``
+    of their line, and ``series``, the yearly revenue per canonical key from the latest report that has the year.
+    """
+    archive = Archive(spark, data_dir)
+    disclosures = Extraction(archive, as_of, years_back).disclosures()
+    figures = report_figures(
+        with_series_ids(disclosures, archive.optional_table("filing_series")),
+        archive.optional_table("archived_reports"),
+    )
+    with publish(spark, output_dir, "segment_name_matching") as output:
+        linked = output.write("figures", link_names(figures, archive.optional_table("name_synonyms")))
+        output.write("series", continuous_series(linked))
+    return linked
+
+
+def revenue_series(
     spark: SparkSession,
     data_dir: str,
     *,
@@ -156,8 +210,9 @@ def segment_name_matching(
     years_back: int = YEARS_BACK,
     with_archived: bool = False,
 ) -> DataFrame:
-    """Follow each segment and region through renamings, spellings and synonyms, giving continuous revenue series.
+    """Build continuous series of segment and regional revenue in dollars, tolerating recasts and irregular tables.
 
+    It links more names than ``segment_name_matching``, on weaker signs, and says for each which sign it went by.
     Where the archive has ``filing_series``, each series of a trust is followed by itself, and ``name_synonyms``
     extends the built-in synonyms. ``with_archived`` carries the series back through the ``archived_reports``.
     """

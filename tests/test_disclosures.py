@@ -224,7 +224,7 @@ def test_names_are_followed_through_renamings(spark, reports):
         ),
         segments("|2022", "Leasing|32", "Cafe and Bar|12", "Ocean|22", "Total|66"),
     )
-    series = jobs.segment_name_matching(spark, folder)
+    series = jobs.revenue_series(spark, folder)
     assert tuples(series, "series_name", "year", "printed_name", "matched_by", "revenue") == [
         ("Cafe and Bar", 2020, "Café & Bar", "respelling", 10),
         ("Cafe and Bar", 2021, "CAFE AND BAR", "respelling", 11),
@@ -247,7 +247,7 @@ def test_names_are_followed_through_renamings(spark, reports):
     ("job", "key"),
     [
         (jobs.irregular_table_revenue, ["filing_url", "kind", "row_pos", "year"]),
-        (jobs.segment_name_matching, ["cik", "series_id", "kind", "series_key", "year"]),
+        (jobs.revenue_series, ["cik", "series_id", "kind", "series_key", "year"]),
     ],
 )
 def test_broken_documents_give_one_row_per_key(spark, odd_dir, job, key):
