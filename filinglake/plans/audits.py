@@ -1,16 +1,45 @@
-"""Jobs that screen and profile the fact feed."""
+"""Jobs that screen and profile the fact feed, and compare it with the other sources."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filinglake.defaults import AS_OF, YEARS_BACK
+from filinglake.functions.dates import within_lookback
 from filinglake.operators.anomalies import rank_anomalies
+from filinglake.operators.completeness import audit_reports, count_mentions
+from filinglake.operators.feed import valid_records
 from filinglake.operators.forensics import find_restatements, find_scale_errors, measure_leading_digits
 from filinglake.operators.profiling import estimate_metric_quantiles, estimate_tag_usage
+from filinglake.plans.extraction import Extraction
 from filinglake.plans.statements import statement_panel
+from filinglake.sinks.store import publish
 from filinglake.sources.archive import Archive
 
 
+def filing_source_audit(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    ciks: Sequence[int] | None = None,
+    as_of: date = AS_OF,
+    years_back: int = YEARS_BACK,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Trace every recent report through filing lists, facts, the feed and documents; tell stale downloads from gaps.
+
+    Writes ``audit``. ``ciks`` limits the job to some companies.
+    """
+    archive = Archive(spark, data_dir).only(ciks)
+    extraction = Extraction(archive, as_of, years_back)
+    records = valid_records(archive.table("fact_feed")).where(within_lookback("filed", as_of, years_back))
+    reports = count_mentions(extraction.filings(), extraction.facts(), records)
+    audit = audit_reports(reports, *map(archive.table, ("submissions", "company_facts", "filing_documents")))
+    with publish(spark, output_dir, "filing_source_audit") as output:
+        return output.write("audit", audit)
+
+
 def restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the annual figures that later filings changed, and whether an amendment reported the new value."""
     archive = Archive(spark, data_dir)
