@@ -4,7 +4,8 @@ Each function takes the stored rows and a load and returns just the rows to upse
 any order. The stored side is first narrowed to what the load can touch.
 
 A table's ``SPREAD`` decides which of its rows are stored together. It keeps the rows of one merge in one part, and is
-finer than the company, so that a huge company is in many parts.
+finer than the company, so that a huge company is in many parts. Its ``PERIOD`` keeps what is filed at one time apart
+from the rest, so that a load of recent filings reads few parts.
 """
 
 from pyspark.sql import DataFrame
@@ -26,6 +27,8 @@ FILING_STORE = (
 
 FACT_KEY = ("cik", "accn", "taxonomy", "tag", "unit", "start_date", "end_date")
 FACT_SPREAD = ("cik", "accn")
+MONTH_ENDED = "year(end_date) % 100 * 100 + month(end_date)"
+FACT_PERIOD = f"coalesce(try_cast(left(split_part(accn, '-', 2), 2) AS int), 0) * 10000 + {MONTH_ENDED}"
 FACT_STORE = (
     "cik bigint, accn string, taxonomy string, tag string, unit string, start_date date, end_date date,"
     " val decimal(28,6), filed date, action string, base_val decimal(28,6), record_id bigint"
@@ -34,6 +37,7 @@ FACT_STORE = (
 FIGURE = ("cik", "tag", "unit", "start_date", "end_date")
 HISTORY_KEY = (*FIGURE, "filed")
 HISTORY_SPREAD = ("cik", "end_date")
+HISTORY_PERIOD = MONTH_ENDED
 HISTORY_STORE = (
     "cik bigint, tag string, unit string, start_date date, end_date date, filed date, record_id bigint,"
     " val decimal(28,6), version int, valid_to date"

@@ -57,7 +57,9 @@ class FactStore:
     """Every reported fact of every taxonomy: started from the payloads, then corrected and extended by the feed."""
 
     def __init__(self, store: Store):
-        self._table = KeyedTable(store, "facts", merges.FACT_STORE, merges.FACT_KEY, merges.FACT_SPREAD)
+        self._table = KeyedTable(
+            store, "facts", merges.FACT_STORE, merges.FACT_KEY, merges.FACT_SPREAD, merges.FACT_PERIOD
+        )
 
     def start(self, archive: Archive) -> None:
         """Load the base from the companies' current payloads, unless the store already has one."""
@@ -77,7 +79,9 @@ class ValueHistoryStore:
     """For each standard figure, the days between which each of its values was the published one."""
 
     def __init__(self, store: Store, dictionary: MetricDictionary):
-        self._table = KeyedTable(store, "history", merges.HISTORY_STORE, merges.HISTORY_KEY, merges.HISTORY_SPREAD)
+        self._table = KeyedTable(
+            store, "history", merges.HISTORY_STORE, merges.HISTORY_KEY, merges.HISTORY_SPREAD, merges.HISTORY_PERIOD
+        )
         self._dictionary = dictionary
 
     def apply(self, feed: DataFrame) -> None:

@@ -9,16 +9,21 @@ When a part has too many layers, its newest are merged; an older layer joins in
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from filinglake.functions.columns import constant
+from filinglake.scratch import cached
 from filinglake.sinks.store import Commit, Store, read_folders
 
 ROWS_PER_TASK = 1_000_000
+PARTS_PER_PERIOD = 1_000_000
 
 # By part, as text: for each layer from the oldest, the name of its commit and its number of rows.
 Layers = dict[str, list[tuple[str, int]]]
@@ -46,8 +51,9 @@ class LayeredTable(ABC):
         """Write ``rows`` within an open commit."""
         layout = self._layout(commit.notes)
         placed = rows.withColumns({"layer": F.lit(commit.number), "part": self._part(layout)})
-        ordered = placed.hint("rebalance", "part").sortWithinPartitions("part", *self._order())
-        for part, count in commit.write(self.dataset, ordered, ["part"]).groupBy("part").count().collect():
+        with _gathered_by_part(placed) as gathered:
+            written = commit.write(self.dataset, gathered.sortWithinPartitions("part", *self._order()), ["part"])
+        for part, count in written.groupBy("part").count().collect():
             layout["layers"].setdefault(str(part), []).append((commit.name, count))
 
     def compact(self) -> None:
@@ -96,10 +102,14 @@ class KeyedTable(LayeredTable):
 
     Its parts are hash buckets of ``spread``: expressions over the key, by default all of it. Whenever the table has
     grown to twice ``bucket_rows`` per bucket it is dealt into more, which over its life costs about one more write.
+
+    Loads arrive by time, and so touch every hash bucket. If the key fixes a ``period``, a small natural number, then a
+    table that outgrows its first bucket is divided by that, and only each period by hash.
     """
 
     key: Sequence[str]
     spread: Sequence[str] = ()
+    period: str | None = None
     bucket_rows: int = 2_000_000
 
     def upsert(self, rows: DataFrame) -> None:
@@ -109,14 +119,21 @@ class KeyedTable(LayeredTable):
     def compact(self) -> None:
         """Deal an outgrown table into more buckets, or else merge the newest layers of crowded ones."""
         layout = self._layout(self.store.notes())
-        rows = sum(max(count for _, count in own) for own in layout["layers"].values() if own)
-        if rows > 2 * layout["buckets"] * self.bucket_rows:
-            self._rewrite(layout["layers"], buckets=2 * rows // self.bucket_rows)
-        else:
+        by_period = Counter()
+        for part, own in layout["layers"].items():
+            by_period[int(part) // PARTS_PER_PERIOD] += max((count for _, count in own), default=0)
+        rows = max(by_period.values(), default=0)
+        if rows <= 2 * layout["buckets"] * self.bucket_rows:
             super().compact()
+        elif self.period and "by_period" not in layout:
+            self._rewrite(layout["layers"], by_period=True)
+            self.compact()
+        else:
+            self._rewrite(layout["layers"], buckets=min(2 * rows // self.bucket_rows, PARTS_PER_PERIOD))
 
     def _part(self, layout: dict) -> Column:
-        return F.pmod(F.xxhash64(*map(F.expr, self.spread or self.key)), F.lit(layout["buckets"]))
+        bucket = F.pmod(F.xxhash64(*map(F.expr, self.spread or self.key)), F.lit(layout["buckets"]))
+        return bucket + F.expr(f"coalesce({self.period}, 0L) * {PARTS_PER_PERIOD}") if "by_period" in layout else bucket
 
     def _order(self) -> Iterable[str]:
         return self.key
@@ -172,6 +189,19 @@ def load(changes: Mapping[LayeredTable, DataFrame], **datasets: DataFrame) -> No
         table.compact()
 
 
+@contextmanager
+def _gathered_by_part(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows with each ``part`` in one task, or a large part in several, so that a load writes few files."""
+    if rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true":
+        yield rows.hint("rebalance", "part")
+        return
+    # A stateful stream runs without adaptive execution and ignores that hint, so the parts are measured here.
+    with cached(rows):
+        tasks = {part: 1 + count // ROWS_PER_TASK for part, count in rows.groupBy("part").count().collect()}
+        own_tasks = constant(tasks, "map<string, bigint>")[F.col("part").cast("string")]
+        yield rows.repartition(max(1, sum(tasks.values())), "part", F.pmod(F.xxhash64(*rows.columns), own_tasks))
+
+
 def _worth_merging(layers: list[tuple[str, int]]) -> list[tuple[str, int]]:
     """The newer half of the layers, and every older one that is at most twice as large as all after it."""
     first = min(len(layers) // 2, len(layers) - 2)

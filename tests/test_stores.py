@@ -4,8 +4,10 @@ from types import SimpleNamespace
 import pytest
 
 from filinglake import files
-from filinglake.plans import incremental
+from filinglake.operators.feed import valid_records
+from filinglake.plans import incremental, streams
 from filinglake.scratch import shared_root
+from filinglake.sinks import tables
 from filinglake.sinks.store import Store
 from filinglake.sinks.tables import DailyLog, KeyedTable, load
 from filinglake.sources.archive import Archive
@@ -88,6 +90,33 @@ def test_a_merge_reads_only_the_parts_of_one_company_that_it_touches(spark, stor
     assert tuples(corrected, "val", "valid_to") == [(1, day("2024-03-01")), (2, None)]
 
 
+@pytest.mark.parametrize("name", ["FACT", "HISTORY"])
+def test_the_last_week_of_the_feed_reads_a_small_share_of_a_large_store(spark, store, sample_dir, name):
+    key, spread, period = (getattr(incremental.merges, f"{name}_{what}") for what in ("KEY", "SPREAD", "PERIOD"))
+    feed = valid_records(Archive(spark, sample_dir).table("fact_feed"))
+    rows = feed.select(*key).distinct()
+    table = KeyedTable(store, "rows", rows.schema, key, spread, period, bucket_rows=1500)
+    table.upsert(rows)
+
+    last_day = feed.where("filed < '2025-01-01'").selectExpr("max(filed)").first()[0]
+    week = feed.where(f"datediff(DATE'{last_day}', filed) BETWEEN 0 AND 6").select(*key).distinct()
+    nearby = table.read(near=week)
+    assert 0 < week.count() == week.intersect(nearby).count()
+    assert nearby.count() < 0.25 * rows.count() and table.read().count() == rows.count()
+
+
+def test_a_stateful_stream_writes_one_file_per_small_part(spark, odd_dir, tmp_path):
+    streams.stream_balance_check(spark, odd_dir, state_partitions=4, output_dir=str(tmp_path))
+    assert len(list(tmp_path.glob("stream_balance_check/*/verdicts/part=*/*.parquet"))) == 1
+
+
+def test_a_large_part_is_written_by_several_tasks(spark, store, monkeypatch):
+    monkeypatch.setattr(tables, "ROWS_PER_TASK", 100)
+    table = KeyedTable(store, "rows", "id bigint", ["id"])
+    table.upsert(spark.range(750, numPartitions=16))
+    assert 1 < len(table.read().inputFiles()) <= 8 and table.read().count() == 750
+
+
 def test_a_log_takes_no_more_storage_calls_as_it_grows(spark, store, monkeypatch):
     log, calls, locate = DailyLog(store, "rows", "day date, number int", "day", max_layers=3), [], files._locate
 
