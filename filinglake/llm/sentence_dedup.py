@@ -32,14 +32,15 @@ LAST_PLACE = (1 << 63) - 1
 
 @dataclass(frozen=True)
 class Spans:
-    """A span is the shortest run of ``sentences`` sentences and ``min_bytes``, or else of ``enough_bytes``.
+    """Every run of ``sentences`` sentences is a span, whatever its length.
 
-    Lengths are those of the normalised text. The minimum keeps runs like "Yes. No. Thanks." from matching by chance.
+    Two limits on the normalised text can be added. ``min_bytes`` lengthens a shorter run by further sentences, so that
+    "Yes. No. Thanks." does not match by chance, and with ``enough_bytes`` fewer sentences of that length suffice.
     """
 
     sentences: int = 3
-    min_bytes: int = 100
-    enough_bytes: int = 150
+    min_bytes: int = 0
+    enough_bytes: int | None = None
 
 
 def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataFrame:
@@ -52,7 +53,8 @@ def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataF
 
     ``text`` is what remains. The added struct ``removed`` has the removed ``spans`` in code points of the original,
     end exclusive, and their ``sentences`` and ``chars``. A null text stays null, and a text too short for a span
-    stays as it is. Any longer copy of an earlier text becomes empty.
+    stays as it is. Any longer copy of an earlier text becomes empty. Very long texts are processed whole, and an empty
+    table stays empty.
     """
     keyed = documents.select(*_document_key(documents), "text")
     fields = "place long, variant long, hash long, start int, end int, said_before boolean"
@@ -93,12 +95,12 @@ def sliding_spans(text: str, spans: Spans) -> Iterator[tuple[bytes, int, int]]:
     normalised = [" ".join(sentence.lower().split()).encode() + b" " for sentence in sentences]
     content, offsets = b"".join(normalised), list(accumulate(map(len, normalised), initial=0))
 
-    runs = set()
+    runs, enough_bytes = set(), spans.enough_bytes or len(content) + 1
     for at, offset in enumerate(offsets):
         regular = max(at + spans.sentences, bisect_left(offsets, offset + spans.min_bytes))
-        runs.add((at, min(regular, bisect_left(offsets, offset + spans.enough_bytes))))
+        runs.add((at, min(regular, bisect_left(offsets, offset + enough_bytes))))
         regular = min(at - spans.sentences, bisect_right(offsets, offset - spans.min_bytes) - 1)
-        runs.add((max(regular, bisect_right(offsets, offset - spans.enough_bytes) - 1), at))
+        runs.add((max(regular, bisect_right(offsets, offset - enough_bytes) - 1), at))
     for first, stop in sorted(runs):
         if first >= 0 and stop <= len(sentences):
             yield content[offsets[first] : offsets[stop]], places[first], places[stop]

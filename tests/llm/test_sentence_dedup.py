@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -16,7 +17,7 @@ def brute_force(rows, spans):
 
     def suffices(run):
         size = sum(len(sentence.encode()) + 1 for sentence in run)
-        return size >= spans.enough_bytes or (len(run) >= spans.sentences and size >= spans.min_bytes)
+        return size >= (spans.enough_bytes or math.inf) or (len(run) >= spans.sentences and size >= spans.min_bytes)
 
     seen, results = set(), {}
     for doc_id, text in sorted(rows):
@@ -47,7 +48,7 @@ def test_sentences_tile_the_text(text):
     assert "".join(SENTENCE.findall(text)) == text.lstrip() and all(SENTENCE.findall(text))
 
 
-@pytest.mark.parametrize("spans", [Spans(), Spans(2, 0, 10**9)])
+@pytest.mark.parametrize("spans", [Spans(), Spans(3, 100, 150), Spans(2, 0, 10**9)])
 def test_removal_equals_brute_force(frame, spans):
     rng = random.Random(17)
     stock = [prose(rng, rng.choice([1, 3, 8, 14, 30])) + " é" for _ in range(7)]
@@ -89,7 +90,21 @@ def test_texts_without_an_id_do_not_get_each_others_cuts(spark, frame):
     assert {row.text for row in actual} == {passage, repeating.removeprefix(passage), innocent}
 
 
-def test_job_equals_brute_force(spark, sample_dir, sample_documents):
-    expected = brute_force([(row["doc_id"], row["text"]) for row in sample_documents], Spans())
+def test_short_runs_count_and_two_long_sentences_do_not(frame):
+    short = "Buy our pills now. Click the link below. Unsubscribe at any time. Thank you."
+    long = f"{prose(random.Random(20), 80)}. {prose(random.Random(21), 80)}."
+    actual = remove_repeated_spans(frame([short, short, long, long])).collect()
+    assert [row.text for row in sorted(actual)] == [short, "", long, long]
+
+
+def test_job_equals_remembering_every_three_sentences(spark, sample_dir, sample_documents):
+    seen, expected = set(), {}
+    for doc_id, text in sorted((row["doc_id"], row["text"]) for row in sample_documents):
+        sentences = re.findall(r"\S.*?(?:(?<=[.!?])\s+|\n\s*|\Z)", text)
+        plain, gone = [" ".join(sentence.lower().split()) for sentence in sentences], set()
+        for first, run in enumerate(zip(plain, plain[1:], plain[2:])):
+            gone |= {first, first + 1, first + 2} if run in seen else set()
+            seen.add(run)
+        expected[doc_id] = "".join(s for place, s in enumerate(sentences) if place not in gone), len(gone)
     rows = repeated_span_removal(spark, sample_dir).collect()
     assert {row.doc_id: (row.text, row.removed_sentences) for row in rows} == expected
