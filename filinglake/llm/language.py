@@ -9,6 +9,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 
 from filinglake.llm.batches import Columns, map_batches, map_groups, portions, text_function
 from filinglake.llm.ragged import bounds_of, starts_run
+from filinglake.scaling.joins import broadcast_if_small
+from filinglake.scratch import materialize
 
 UNDETERMINED = "und"
 LONGEST_NGRAM = 4
@@ -30,45 +33,68 @@ PORTION_BYTES = 1 << 18
 MIN_DOCUMENT_SHARE = 0.02
 MIN_TEXTS_PER_CENTROID = 20
 CLUSTERING_PASSES = 6
+LANGUAGES_PER_BLOCK = 8
+# A text with a lower cosine is rejected even by a language that had too few texts to learn a typical one from.
+MIN_COSINE = 0.02
 
 Vector = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on a model: it learns the ``languages`` most common labels, with up to ``centroids`` each.
+    """A model learns every label, with up to ``centroids`` each.
 
     A language's centroids are fitted on about ``sample_documents`` or ``sample_bytes`` of it at most.
     """
 
-    languages: int = 200
     centroids: int = 4
     sample_documents: int = 2000
     sample_bytes: int = 8 << 20
 
 
+@dataclass(frozen=True)
+class CentroidBlock:
+    """A few centroids, as the columns of ``weights``. Feature ``f`` is in row ``rows[f]``; unused ones share one."""
+
+    rows: np.ndarray
+    weights: np.ndarray
+
+    @classmethod
+    def of(cls, languages: list[Vector]) -> Self:
+        """From each language's features and their weights in its centroids."""
+        used = np.unique(np.concatenate([features for features, _ in languages]))
+        rows = np.full(FEATURES, len(used), np.int32)
+        rows[used] = np.arange(len(used))
+        columns = bounds_of([own.shape[1] for _, own in languages])
+        weights = np.zeros((len(used) + 1, columns[-1]), np.float32)
+        for (features, own), (first, stop) in zip(languages, pairwise(columns)):
+            weights[rows[features], first:stop] = own
+        return cls(rows, weights)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """Column ``i`` of ``centroids`` belongs to ``languages[i]``.
+    """Centroid ``i``, counting through all ``blocks``, belongs to ``languages[i]``.
 
     ``typical`` gives for each language some numbers of letters, and the median cosine of its texts of that length.
     """
 
     idf: np.ndarray
-    centroids: np.ndarray
+    blocks: list[CentroidBlock]
     languages: list[str]
     typical: dict[str, tuple[list[float], list[float]]]
 
     def predict(self, texts: list[bytes], min_closeness: float) -> Columns:
         """The fields of :func:`identify_languages` for a portion of texts."""
         rows = []
-        for letters, vector in zip(*_vectors(texts, self.idf)):
+        for letters, (features, weights) in zip(*_vectors(texts, self.idf)):
             if not letters or not self.languages:
                 rows.append((UNDETERMINED, 0.0, not letters))
                 continue
-            cosines = _cosines(vector, self.centroids)
+            cosines = np.concatenate([_cosines((own.rows.take(features), weights), own.weights) for own in self.blocks])
             language, score = self.languages[cosines.argmax()], min(float(cosines.max()), 1.0)
-            rows.append((language, score, score < min_closeness * np.interp(letters, *self.typical[language])))
+            needed = max(min_closeness * np.interp(letters, *self.typical[language]), MIN_COSINE)
+            rows.append((language, score, score < needed))
         return dict(zip(("lang", "score", "rejected"), zip(*rows)))
 
 
@@ -76,38 +102,42 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     """Learn from ``text`` and ``lang``, leaving out rows without a language or without a letter.
 
     Document frequencies count all other rows. The centroids are fitted on a sample of each language, drawn by the
-    hash of the text, so copies count once there. The model has 0.5 MB per centroid, whatever the corpus's size.
+    hash of the text, so copies count once there. The model stores only the features that occur: at most 0.5 MB per
+    centroid, whatever the corpus's size. An empty table gives a model without languages.
     """
     labelled = labelled.select(F.col("lang").cast("string"), "text")
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     draw = F.xxhash64("text").bitwiseAND((1 << 52) - 1) / (1 << 52)
     share = F.least(training.sample_documents / F.count("*"), training.sample_bytes / F.sum(F.octet_length("text")))
-    sizes = labelled.groupBy("lang").agg(F.count("*").alias("rows"), F.greatest(share, F.min(draw)).alias("share"))
-    sizes = sizes.orderBy(F.desc("rows"), "lang").limit(training.languages).collect()
-    if not sizes:
-        return LanguageModel(np.ones(FEATURES, np.float32), np.empty((FEATURES, 0), np.float32), [], {})
+    shares = materialize(labelled.groupBy("lang").agg(F.greatest(share, F.min(draw)).alias("share")))
+    if shares.isEmpty():
+        return LanguageModel(np.ones(FEATURES, np.float32), [], [], {})
 
     idf = _inverse_document_frequencies(labelled)
-    shares = F.create_map(*(F.lit(value) for size in sizes for value in (size.lang, size.share)))
     fitted = map_groups(
-        labelled.where(draw <= shares[F.col("lang")]).distinct(),
+        labelled.join(broadcast_if_small(shares), "lang").where(draw <= F.col("share")).drop("share").distinct(),
         "lang",
         lambda batches: _fit_language(pa.Table.from_batches(batches), idf, training.centroids),
-        "lang string, centroids binary, letters array<double>, cosines array<double>",
+        "lang string, features binary, centroids binary, letters array<double>, cosines array<double>",
     )
-    fitted = sorted(fitted.collect())
-    centroids = [np.frombuffer(row.centroids, np.float32).reshape(FEATURES, -1) for row in fitted]
-    languages = [row.lang for row, own in zip(fitted, centroids) for _ in own.T]
-    return LanguageModel(idf, np.hstack(centroids), languages, {row.lang: (row.letters, row.cosines) for row in fitted})
+    sparse, languages, typical = [], [], {}
+    for row in sorted(fitted.collect()):
+        features = np.frombuffer(row.features, np.int32)
+        sparse.append((features, np.frombuffer(row.centroids, np.float32).reshape(len(features), -1)))
+        languages += [row.lang] * sparse[-1][1].shape[1]
+        typical[row.lang] = row.letters, row.cosines
+    firsts = range(0, len(sparse), LANGUAGES_PER_BLOCK)
+    blocks = [CentroidBlock.of(sparse[first : first + LANGUAGES_PER_BLOCK]) for first in firsts]
+    return LanguageModel(idf, blocks, languages, typical)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, min_closeness: float = 0.5) -> DataFrame:
     """Add the struct ``language`` to every row, from its whole text alone and without a shuffle.
 
     ``lang`` is the language of the nearest centroid, the first by name on a tie, and ``score`` the cosine to it.
-    ``rejected`` says that the score is below ``min_closeness`` times the typical one. A null text, or one without
-    a letter, is ``und`` with score 0 and rejected. A model without languages calls every other text ``und`` too,
-    but has no ground to reject it.
+    ``rejected`` says that the score is next to nothing, or below ``min_closeness`` times the typical one. A null text,
+    or one without a letter, is ``und`` with score 0 and rejected. A model without languages calls every other text
+    ``und`` too, but has no ground to reject it. Repeated rows stay repeated, and an empty table stays empty.
     """
     return documents.withColumn("language", _prediction(documents, model, min_closeness))
 
@@ -210,9 +240,11 @@ def _fit_language(sample: pa.Table, idf: np.ndarray, most_centroids: int) -> Col
     cosines = np.array([_cosine_as_stranger(vector, own, sums, norms) for vector, own in zip(vectors, clusters)])
     octaves = np.log2(letters).astype(int)
     bands = [octaves == octave for octave in np.unique(octaves)]
+    used = np.flatnonzero(sums.any(axis=1))
     return {
         "lang": sample["lang"][:1].to_pylist(),
-        "centroids": [(sums / norms).tobytes()],
+        "features": [used.astype(np.int32).tobytes()],
+        "centroids": [(sums[used] / norms).tobytes()],
         "letters": [[0.0, *(float(np.median(letters[band])) for band in bands)]],
         "cosines": [[0.0, *(float(np.median(cosines[band])) for band in bands)]],
     }

@@ -1,3 +1,4 @@
+import math
 import random
 import zlib
 from collections import Counter
@@ -82,6 +83,39 @@ def test_little_or_nothing_to_learn_from(spark):
     assert tied.predict([b"kaki"], 0.5) == {"lang": ("a",), "score": (pytest.approx(1),), "rejected": (False,)}
 
 
+def test_every_label_is_learned_and_a_text_like_none_is_rejected(spark):
+    texts = {f"l{number:03d}": chr(0x4E00 + 2 * number) + chr(0x4E01 + 2 * number) for number in range(202)}
+    many = train_language_model(labelled(spark, list(texts.items())))
+    predicted = many.predict([text.encode() for text in [*texts.values(), "ж"]], 0.5)
+    assert predicted["lang"][:-1] == tuple(texts) and predicted["rejected"] == (False,) * 202 + (True,)
+    assert sum(block.weights.nbytes for block in many.blocks) < 1 << 20
+
+
+def test_scores_equal_plain_tf_idf_cosines(spark):
+    def ngrams(text):
+        padded = [f" {word} " for word in text.split()]
+        found = (word[at : at + n] for word in padded for n in range(1, 5) for at in range(len(word) - n + 1))
+        return Counter(ngram for ngram in found if ngram != " ")
+
+    def unit(weights):
+        return Counter({ngram: weight / math.hypot(*weights.values()) for ngram, weight in weights.items()})
+
+    def vector(text):
+        idf = {ngram: 1 + math.log(len(rows) / max(frequencies[ngram], 1)) for ngram in ngrams(text)}
+        return unit({ngram: (1 + math.log(count)) * idf[ngram] for ngram, count in ngrams(text).items()})
+
+    rng = random.Random(17)
+    rows = [(name, invented(rng, name, 12)) for name in ("ka", "ol") for _ in range(15)]
+    frequencies = Counter(ngram for _, text in rows for ngram in ngrams(text))
+    trained = train_language_model(labelled(spark, rows))
+    for name in ("ka", "ol") * 5:
+        text = invented(rng, name, 20)
+        centroid = unit(sum((vector(own) for label, own in rows if label == name), Counter()))
+        cosine = sum(weight * centroid[ngram] for ngram, weight in vector(text).items())
+        predicted = trained.predict([text.encode()], 0.5)
+        assert (predicted["lang"][0], predicted["score"][0]) == (name, pytest.approx(cosine, abs=0.01))
+
+
 def test_job_is_accurate_on_held_out_documents(spark, sample_dir, sample_documents):
     truth = {row["doc_id"]: row["lang"] for row in sample_documents}
     rows = language_identification(spark, sample_dir).collect()
