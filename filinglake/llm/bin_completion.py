@@ -5,8 +5,9 @@ that no other way dominates. A branch is cut once it has wasted too much room to
 which starts out as that of best-fit decreasing.
 """
 
+import math
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from itertools import islice
 
 Bin = tuple[int, ...]
@@ -15,12 +16,13 @@ Bin = tuple[int, ...]
 LOOKAHEAD = 32
 
 
-def pack_sizes(sizes: Sequence[int], capacity: int, max_steps: int) -> list[Bin]:
+def pack_sizes(sizes: Sequence[int], capacity: int, max_steps: int | None) -> list[Bin]:
     """Bins of sizes, each size from 1 to ``capacity``: never more than best-fit decreasing takes.
 
     They are the fewest possible unless that is still undecided after ``max_steps`` completions have been tried.
+    With None the search goes on until it is decided, which can take exponential time.
     """
-    return _Search(sizes, capacity, max_steps).run()
+    return _Search(sizes, capacity, math.inf if max_steps is None else max_steps).run()
 
 
 def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
@@ -40,23 +42,26 @@ def best_fit(sizes: Iterable[int], capacity: int) -> list[Bin]:
     return [tuple(chosen) for room in sorted(by_room) for chosen in by_room[room]]
 
 
-def fewest_bins_bound(sizes: Iterable[int], capacity: int) -> int:
-    """A lower bound: the total size, plus the room beside sizes of over half a bin that nothing can fill."""
-    descending = sorted(sizes, reverse=True)
-    small = [size for size in descending if 2 * size <= capacity]
+def fewest_bins_bound(sizes: Iterable[int] | Mapping[int, int], capacity: int) -> int:
+    """A lower bound: the total size, plus the room beside sizes of over half a bin that nothing can fill.
+
+    ``sizes`` may also map each size to how often it occurs.
+    """
+    descending = sorted(Counter(sizes).items(), reverse=True)
+    small = [(size, copies) for size, copies in descending if 2 * size <= capacity]
     waste = filler = 0
-    for size in descending[: len(descending) - len(small)]:
-        while small and small[-1] <= capacity - size:
-            filler += small.pop()
-        used = min(filler, capacity - size)
-        waste, filler = waste + capacity - size - used, filler - used
-    return -(-(sum(descending) + waste) // capacity)
+    for size, copies in descending[: len(descending) - len(small)]:
+        while small and small[-1][0] <= capacity - size:
+            filler += math.prod(small.pop())
+        used = min(filler, copies * (capacity - size))
+        waste, filler = waste + copies * (capacity - size) - used, filler - used
+    return -(-(sum(map(math.prod, descending)) + waste) // capacity)
 
 
 class _Search:
     """The state of one search. Sets of sizes and of sums are the bits of an integer."""
 
-    def __init__(self, sizes: Sequence[int], capacity: int, max_steps: int):
+    def __init__(self, sizes: Sequence[int], capacity: int, max_steps: float):
         self.capacity, self.steps_left = capacity, max_steps
         self.stock = Counter(sizes)
         self.in_stock = sum(1 << size for size in self.stock)

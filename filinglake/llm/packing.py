@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.llm.batches import Columns, as_columns, map_batches, portions
-from filinglake.llm.bin_completion import pack_sizes
+from filinglake.llm.bin_completion import fewest_bins_bound, pack_sizes
 from filinglake.llm.tokens import ID_TYPE, TextEncoder
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -31,13 +31,14 @@ PIECES_PER_BATCH = 1024
 class Packing:
     """Sequences hold ``capacity`` ids, and ``end_id`` closes each document.
 
-    A pool has about ``pool_documents`` documents, and its search tries at most ``max_steps`` completions.
+    A pool has about ``pool_documents`` documents. Its search tries at most ``max_steps`` completions, or with None as
+    many as it takes to prove the pool's packing optimal. :func:`packing_gap` tells what the two limits can have cost.
     """
 
     capacity: int = 2048
     end_id: int = 0
     pool_documents: int = 8192
-    max_steps: int = 30_000
+    max_steps: int | None = 30_000
 
 
 def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, packing: Packing = Packing()) -> DataFrame:
@@ -47,9 +48,10 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, pack
     ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``ids`` (little-endian unsigned 32-bit
     numbers), ``sequence_id`` (not consecutive) and ``offset`` (in the sequence, gapless from 0).
 
-    A null or empty text is the end id alone. Every row is packed, also where its id is null or repeated. The
-    result does not depend on the input's order or partitioning. ``tokenizer_file`` is read where the application
-    runs; by default it is ``word_bpe_49k.json`` in the folder that the variable ``TOKENIZER_DIR`` names.
+    A null or empty text is the end id alone, a very long one is packed whole, and an empty table gives no pieces.
+    Every row is packed, also where its id is null or repeated. The result does not depend on the input's order or
+    partitioning. ``tokenizer_file`` is read where the application runs; by default it is ``word_bpe_49k.json`` in the
+    folder that the variable ``TOKENIZER_DIR`` names.
     """
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     encoder = documents.sparkSession.sparkContext.broadcast(TextEncoder(path.read_text(encoding="utf-8")))
@@ -68,6 +70,13 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, pack
     return map_batches(dealt, pack_pools, PIECES)
 
 
+def packing_gap(pieces: DataFrame, capacity: int = Packing.capacity) -> tuple[int, int]:
+    """A number of sequences that no packing of all the ``pieces`` can beat, and how many more than that they take."""
+    by_length = pieces.groupBy("length").agg(F.count("*"), F.count_if(F.col("offset") == 0)).collect()
+    bound = fewest_bins_bound({length: copies for length, copies, _ in by_length}, capacity)
+    return bound, sum(sequences for _, _, sequences in by_length) - bound
+
+
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """One row per sequence: its ``ids``, unpadded, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")

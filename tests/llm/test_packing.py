@@ -58,7 +58,7 @@ def fewest_bins(sizes, capacity, rooms=()):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.one_of(st.integers(1, 30), st.integers(6, 15)), max_size=9))
 def test_search_finds_the_fewest_bins(sizes):
-    bins = pack_sizes(sizes, 30, max_steps=10**6)
+    bins = pack_sizes(sizes, 30, max_steps=None)
     assert sorted(size for filled in bins for size in filled) == sorted(sizes)
     assert all(sum(filled) <= 30 for filled in bins)
     assert fewest_bins_bound(sizes, 30) <= len(bins) == fewest_bins(sorted(sizes, reverse=True), 30)
@@ -105,3 +105,13 @@ def test_job_packs_at_least_as_tightly_as_best_fit(spark, sample_dir, sample_doc
     assert sorted(piece[:5] for piece in pieces) == sorted((*piece[:4], zlib.crc32(piece[4])) for piece in expected)
     lengths = sequence_lengths(pieces)
     assert max(lengths) <= 2048 and len(lengths) <= len(best_fit([piece.length for piece in pieces], 2048))
+    bound = fewest_bins_bound([piece.length for piece in pieces], 2048)
+    assert {(piece.lower_bound, piece.gap) for piece in pieces} == {(bound, len(lengths) - bound)}
+
+
+def test_the_job_reports_a_gap_that_an_exhaustive_search_closes(spark, frame, tmp_path):
+    texts = [" ".join(["a"] * (size - 1)) for size in (8, 8, 6, 6, 6, 6)]
+    frame(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    for exhaustive, gap in [(False, 1), (True, 0)]:
+        pieces = sequence_packing(spark, str(tmp_path), capacity=20, max_steps=0, exhaustive=exhaustive).collect()
+        assert {(piece.lower_bound, piece.gap) for piece in pieces} == {(2, gap)}
