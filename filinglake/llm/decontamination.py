@@ -1,17 +1,18 @@
 """Finding benchmark passages in training documents, with suffix arrays of the training text.
 
 The corpus stays where it is. Each task cuts its documents into shards, builds a suffix array over each shard's
-words, and binary-searches the suffixes of all benchmark items in it, word by word, for as long as they match.
-Words are compared exactly, not by hash.
+words, and binary-searches the suffixes of all benchmark items in it until they are long enough to be a match. How
+far the matches go on is then read from the common prefixes of the sorted suffixes, so a copied item costs about its
+length, not the square of it. Words are compared exactly, not by hash.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from filinglake.functions.columns import unused_name
 from filinglake.llm.batches import Columns, text_function
 from filinglake.llm.ragged import as_lists, covered, expand_ranges, owners_of, starts_run
-from filinglake.llm.suffix_arrays import bisect_slots, build_suffix_array
+from filinglake.llm.suffix_arrays import bisect_slots, build_suffix_array, common_prefix_lengths
 from filinglake.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from filinglake.scaling.joins import lookup, union_all
 from filinglake.scratch import materialize
@@ -56,8 +57,8 @@ def find_contamination(
       without a match. Ties go to the earliest place in the document, then the first id, then the earliest there.
 
     Null and empty texts have no words and match nothing, on either side. Each row is judged alone and whole,
-    whatever its id. A benchmark larger than ``search.block_bytes`` takes one pass over the corpus per block; only
-    the matches of the further blocks are stored, and they are joined back once.
+    whatever its id or length, and an empty table stays empty. A benchmark larger than ``search.block_bytes`` takes one
+    pass over the corpus per block; only the matches of the further blocks are stored, and they are joined back once.
     """
     blocks = _blocks(benchmark, search.block_bytes)
     marked = documents.withColumn(name, _search_block(documents, next(blocks), search))
@@ -144,28 +145,29 @@ def search_shard(texts: list[bytes], items: Items, window: int) -> Columns:
     """The findings for one shard of texts."""
     words = _split(texts)
     symbols, bounds = words.terminated()
-    document_at = owners_of(bounds)
-    item_at = owners_of(items.words.bounds)
+    item_symbols = pc.index_in(items.words.vocabulary, words.vocabulary).fill_null(-1).to_numpy()[items.words.ids]
+    document_at, item_at = owners_of(bounds), owners_of(items.words.bounds)
 
-    # For each word of the shard: the longest match that starts there, and the item word at which it starts.
+    # For each word of the shard: the longest window that starts there, and the first item word at which that starts.
     lengths, sources = np.zeros(len(symbols), np.int64), np.zeros(len(symbols), np.int64)
-    item_ids = [set() for _ in texts]
-    for length, is_first, suffixes, positions in _matches(symbols, words.vocabulary, items.words, window):
-        lengths[positions], sources[positions] = length, suffixes[0]
-        if is_first:
-            matched = {items.ids[item] for item in item_at[suffixes].tolist()}
-            for document in set(document_at[positions].tolist()):
-                item_ids[document] |= matched
+    item_ids, is_matched = [set() for _ in texts], np.zeros(len(items.ids), bool)
+    for length, suffixes, positions in _windows(symbols, item_symbols, items.words, window):
+        lengths[positions], sources[positions], is_matched[item_at[suffixes]] = length, suffixes[0], True
+        matched = {items.ids[item] for item in item_at[suffixes].tolist()}
+        for document in set(document_at[positions].tolist()):
+            item_ids[document] |= matched
 
     longest = [None] * len(texts)
-    starts = np.flatnonzero(lengths)
+    hits, starts = np.flatnonzero(covered(lengths)), np.flatnonzero(lengths)
+    passages = _SharedPassages(symbols, hits, item_symbols, np.flatnonzero(is_matched[item_at]), item_at)
+    lengths[hits] = np.where(lengths[hits] == window, passages.longest_from_each_hit(), lengths[hits])
     starts = starts[np.lexsort((-lengths[starts], document_at[starts]))]
     for start in starts[starts_run(document_at[starts])]:
-        document, item = document_at[start], item_at[sources[start]]
-        item_start = sources[start] - items.words.bounds[item]
-        longest[document] = (lengths[start], start - bounds[document], items.ids[item], item_start)
+        length, document = lengths[start], document_at[start]
+        source = passages.first_source(symbols[start : start + length]) if length > window else sources[start]
+        item = item_at[source]
+        longest[document] = (length, start - bounds[document], items.ids[item], source - items.words.bounds[item])
 
-    hits = np.flatnonzero(covered(lengths))
     return {
         "n_words": words.counts,
         "hit_words": as_lists(hits - bounds[document_at[hits]], document_at[hits], len(texts)),
@@ -174,34 +176,68 @@ def search_shard(texts: list[bytes], items: Items, window: int) -> Columns:
     }
 
 
-def _matches(
-    symbols: np.ndarray, vocabulary: pa.Array, items: Words, window: int
-) -> Iterator[tuple[int, bool, np.ndarray, np.ndarray]]:
-    """The passages of the items that occur in the shard and somewhere end there, shortest first.
+def _windows(
+    symbols: np.ndarray, item_symbols: np.ndarray, items: Words, window: int
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The windows of the items that occur in the shard, shortest first; that of a short item is all of it.
 
-    Each is given once: its length, whether it is the shortest for one of the item suffixes that begin with it, those
-    suffixes, and its positions in the shard. All suffixes long enough to match are searched at the same time.
+    Each is given once: its length, the item suffixes that begin with it, and its positions in the shard. All suffixes
+    long enough to match are searched at the same time.
     """
     order = build_suffix_array(symbols)
-    item_words = pc.index_in(items.vocabulary, vocabulary).fill_null(-1).to_numpy()[items.ids]
     per_item = np.maximum(items.counts - window + 1, np.minimum(items.counts, 1))
     suffixes = expand_ranges(items.bounds[:-1], per_item)
-    available = np.repeat(items.bounds[1:], per_item) - suffixes
+    needed = np.repeat(np.minimum(items.counts, window), per_item)
     low, high = np.zeros(len(suffixes), np.int64), np.full(len(suffixes), len(order))
-    unreported = np.ones(len(suffixes), bool)
-
-    depth = 0
-    while len(suffixes):
-        wanted = np.where(depth < available, item_words.take(suffixes + depth, mode="clip"), -1)
-        next_low = bisect_slots(symbols, order, low, high, depth, wanted)
-        next_high = bisect_slots(symbols, order, next_low, high, depth, wanted + 1)
-
-        ending = np.flatnonzero((depth >= np.minimum(available, window)) & (next_high - next_low < high - low))
-        ending = ending[np.argsort(low[ending], kind="stable")]
-        for alike in np.split(ending, np.flatnonzero(starts_run(low[ending])))[1:]:
-            yield depth, unreported[alike].any(), suffixes[alike], order[low[alike[0]] : high[alike[0]]]
-        unreported[ending] = False
-
-        going = next_low < next_high
-        suffixes, available, unreported = suffixes[going], available[going], unreported[going]
-        low, high, depth = next_low[going], next_high[going], depth + 1
+
+    for depth in range(window):
+        wanted = item_symbols[suffixes + depth]
+        low = bisect_slots(symbols, order, low, high, depth, wanted)
+        high = bisect_slots(symbols, order, low, high, depth, wanted + 1)
+
+        found = np.flatnonzero((low < high) & (needed == depth + 1))
+        found = found[np.argsort(low[found], kind="stable")]
+        for alike in np.split(found, np.flatnonzero(starts_run(low[found])))[1:]:
+            yield depth + 1, suffixes[alike], order[low[alike[0]] : high[alike[0]]]
+
+        going = (low < high) & (needed > depth + 1)
+        suffixes, needed, low, high = suffixes[going], needed[going], low[going], high[going]
+
+
+class _SharedPassages:
+    """One suffix array over the shard's words inside any match, the ``hits``, followed by the matched items."""
+
+    def __init__(
+        self, symbols: np.ndarray, hits: np.ndarray, item_symbols: np.ndarray, sources: np.ndarray, item_at: np.ndarray
+    ):
+        # Each stretch of hits and each item gets a mark before it that the other side lacks.
+        self.hit_places = np.arange(len(hits)) + np.cumsum(starts_run(hits - np.arange(len(hits))))
+        self.items_from = self.hit_places.max(initial=0) + 2
+        self.item_places = self.items_from + np.arange(len(sources)) + np.cumsum(starts_run(item_at[sources]))
+        self.symbols = np.full(self.item_places.max(initial=self.items_from) + 2, -1)
+        self.symbols[: self.items_from], self.symbols[-1] = -2, -3
+        self.symbols[self.hit_places], self.symbols[self.item_places] = symbols[hits], item_symbols[sources]
+        self.sources, self.order = sources, build_suffix_array(self.symbols)
+        self.item_order = self.order[self.order >= self.items_from]
+
+    def longest_from_each_hit(self) -> np.ndarray:
+        """The most words that an item shares with the text from each hit on; the nearest item suffix shares most."""
+        shared, is_item = common_prefix_lengths(self.symbols, self.order), self.order >= self.items_from
+
+        def since_last_item(shared: np.ndarray, is_item: np.ndarray) -> np.ndarray:
+            restarts = (np.cumsum(is_item) - is_item) * len(shared)
+            return np.minimum.accumulate(shared - restarts) + restarts
+
+        from_below = since_last_item(np.roll(shared, -1)[::-1], is_item[::-1])[::-1]
+        by_place = np.empty_like(shared)
+        by_place[self.order] = np.maximum(since_last_item(shared, is_item), from_below)
+        return by_place[self.hit_places]
+
+    def first_source(self, passage: np.ndarray) -> int:
+        """The first item word at which ``passage`` starts."""
+
+        def beginning(place: int) -> list[int]:
+            return self.symbols[place : place + len(passage)].tolist()
+
+        low, high = (search(self.item_order, passage.tolist(), key=beginning) for search in (bisect_left, bisect_right))
+        return self.sources[np.searchsorted(self.item_places, self.item_order[low:high].min())]

@@ -1,6 +1,7 @@
 import hashlib
 import random
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -108,6 +109,13 @@ def test_only_affected_rows_are_dropped(frame, benchmark_of):
     assert drop_contaminated(frame([]), benchmark_of([("1", item)])).isEmpty()
 
 
+@pytest.mark.parametrize("vocabulary", [1, 5000])
+def test_a_very_long_copied_item_takes_no_quadratic_time(vocabulary):
+    item, started = prose(random.Random(6), 80_000, vocabulary), time.process_time()
+    found = search_shard([f"before {item} after".encode()], Items.of([("1", f"title {item}".encode())]), 10)
+    assert found["longest"] == [(80_000, 1, "1", 1)] and time.process_time() - started < 15
+
+
 def test_job_equals_brute_force(spark, sample_dir, sample_documents):
     items = pq.read_table(f"{sample_dir}/benchmark.parquet").to_pylist()
     windows = windows_of([(str(item["item_id"]), item["text"]) for item in items], 10)
