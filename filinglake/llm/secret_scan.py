@@ -15,14 +15,16 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.llm.batches import text_function
 
 KINDS = ("assign", "access", "hex", "novel")
 
-ASSIGNMENT = re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""")
+ASSIGNED_TO = r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?"""
+ASSIGNED_CHARACTER = "[A-Za-z0-9+/_.=-]"
+ASSIGNMENT = re.compile(f"{ASSIGNED_TO}({ASSIGNED_CHARACTER}+)", re.ASCII)
 MIN_ASSIGNED = 6
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX_STRING = re.compile(r"[0-9a-f]{24,}")
@@ -61,15 +63,16 @@ COMPOUND_IDENTIFIER = r"\b[a-z]{2,16}+(?:_[a-z]{2,16}+|[A-Z][a-z]{2,16}+){1,4}\b
 
 CONTEXT_CHARS = 1024
 COMPRESSION_LEVEL = 19
+MASK = "<secret>"
 
 
 class Finding(NamedTuple):
-    """A span in code points, end exclusive. Only the kind ``novel`` has a ``novelty``."""
+    """A span in code points, end exclusive, and its :meth:`SecretScanner.novelty`."""
 
     kind: str
     start: int
     end: int
-    novelty: float | None = None
+    novelty: float
 
 
 def common_identifiers(documents: DataFrame, most: int = 2048, min_documents: int = 3) -> list[str]:
@@ -88,8 +91,9 @@ def find_secrets(documents: DataFrame, identifiers: Sequence[str] = (), min_nove
     - ``novel``: any other string in a sensitive place whose novelty is ``min_novelty`` or more. Random characters
       have a novelty of 1 or more. ``identifiers`` extend the built-in dictionary; see :func:`common_identifiers`.
 
-    Findings of one kind do not overlap. Each row is scanned alone and whole, whatever its id. A null or empty text
-    has no findings.
+    Every finding has its ``novelty``, which tells a real key from a placeholder that a pattern matched. Findings of one
+    kind do not overlap. Each row is scanned alone and whole, whatever its id or length. A null or empty text has no
+    findings, and an empty table stays empty.
     """
     identifiers = list(identifiers)
 
@@ -103,6 +107,44 @@ def find_secrets(documents: DataFrame, identifiers: Sequence[str] = (), min_nove
     return documents.withColumn("secrets", text_function(documents.sparkSession, scan, fields)("text")["found"])
 
 
+def mask_findings(text: Column, secrets: Column) -> Column:
+    """``text`` with one mask for each of the ``secrets`` of :func:`find_secrets`, or for several that overlap."""
+
+    def add(so_far: Column, secret: Column) -> Column:
+        before = F.substr(text, (so_far["end"] + 1).cast("int"), (secret["start"] - so_far["end"]).cast("int"))
+        pieces = F.when(secret["start"] >= so_far["end"], F.array_append(so_far["pieces"], before))
+        return state(pieces.otherwise(so_far["pieces"]), F.greatest(so_far["end"], secret["end"]))
+
+    def state(pieces: Column, end: Column) -> Column:
+        return F.struct(pieces, end).cast("struct<pieces: array<string>, end: long>")
+
+    def finish(so_far: Column) -> Column:
+        return F.array_join(F.array_append(so_far["pieces"], F.substr(text, (so_far["end"] + 1).cast("int"))), MASK)
+
+    return F.when(F.size(secrets) > 0, F.aggregate(secrets, state(F.array(), F.lit(0)), add, finish)).otherwise(text)
+
+
+def mask_evident_secrets(text: Column) -> Column:
+    """``text`` with a mask for each credential that takes no compressor to recognise, as a plain Spark expression.
+
+    Those are the matches of the three fixed patterns, tokens with a service's prefix, private keys, bearer tokens and
+    passwords in addresses. A null text stays null.
+    """
+    with_digit = r"(?=[\w+/.~-]{0,40}\d)"
+    evident = (
+        rf"({ASSIGNED_TO}){ASSIGNED_CHARACTER}{{{MIN_ASSIGNED},}}+",
+        rf"(\b(?:Bearer|Basic) ++){with_digit}[\w+/.~-]{{12,}}+=*+",
+        r"(://[^\s/:@]{0,64}+:)[^\s/@]{8,}+(?=@)",
+        r"(PRIVATE KEY-----\s++)[A-Za-z0-9+/=\s]{31,}[A-Za-z0-9+/=]",
+        rf"\b(?:{TOKEN_PREFIXES}){with_digit}[\w.-]{{16,}}+",
+        ACCESS_KEY.pattern,
+        HEX_STRING.pattern,
+    )
+    # Each of those holds one of these, which are far quicker to look for.
+    may_hold_one = text.rlike("[0-9:=]|AKIA|[a-f]{24}")
+    return F.when(may_hold_one, F.regexp_replace(text, "|".join(evident), f"$1$2$3$4{MASK}")).otherwise(text)
+
+
 class SecretScanner:
     """Scans texts with one primed compressor."""
 
@@ -117,7 +159,7 @@ class SecretScanner:
 
     def scan(self, text: str) -> list[Finding]:
         """All findings in one text."""
-        findings = list(_match_fixed_patterns(text))
+        findings = [Finding(kind, *span, self.novelty(text, *span)) for kind, span in _match_fixed_patterns(text)]
         reported = bytearray(len(text))
         for finding in findings:
             reported[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
@@ -144,10 +186,10 @@ class SecretScanner:
         return 8 * (including - without) / (len(candidate.encode()) * math.log2(_alphabet_size(candidate)))
 
 
-def _match_fixed_patterns(text: str) -> Iterator[Finding]:
-    yield from (Finding("assign", *m.span(1)) for m in ASSIGNMENT.finditer(text) if len(m[1]) >= MIN_ASSIGNED)
-    yield from (Finding("access", *m.span()) for m in ACCESS_KEY.finditer(text))
-    yield from (Finding("hex", *m.span()) for m in HEX_STRING.finditer(text))
+def _match_fixed_patterns(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
+    yield from (("assign", match.span(1)) for match in ASSIGNMENT.finditer(text) if len(match[1]) >= MIN_ASSIGNED)
+    yield from (("access", match.span()) for match in ACCESS_KEY.finditer(text))
+    yield from (("hex", match.span()) for match in HEX_STRING.finditer(text))
 
 
 def _alphabet_size(candidate: str) -> int:

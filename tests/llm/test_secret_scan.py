@@ -1,16 +1,25 @@
 # Every credential in this file is made up for the tests.
 import base64
 import hashlib
+import math
 import random
 import re
 import string
 
 import pytest
+import zstandard
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from filinglake.llm.jobs import secret_scan
-from filinglake.llm.secret_scan import SecretScanner, common_identifiers, find_secrets
+from filinglake.llm.secret_scan import (
+    SecretScanner,
+    common_identifiers,
+    find_secrets,
+    mask_evident_secrets,
+    mask_findings,
+)
 from tests.llm.corpora import ODD_TEXTS, kept_their_values, with_columns
 
 SCANNER = SecretScanner([], 0.9)
@@ -108,3 +117,46 @@ def test_job_reports_the_fixed_patterns_and_leaves_prose_alone(spark, sample_dir
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert rows[document["doc_id"]] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_novelty_is_the_marginal_compressed_size_of_every_finding():
+    def compressed(text):
+        dictionary = zstandard.ZstdCompressionDict(SCANNER.dictionary.as_bytes(), zstandard.DICT_TYPE_RAWCONTENT)
+        dictionary.precompute_compress(level=19)
+        return len(zstandard.ZstdCompressor(19, dictionary, write_content_size=False).compress(text.encode()))
+
+    rng, (before, after) = random.Random(7), CODE.format('password = "{}"').split("{}")
+    values = [(random_key(rng, 30), 64, True), (random_key(rng, 20, "0123456789abcdef"), 16, True)]
+    for value, alphabet, is_real in [*values, ("your_password_here", 64, False)]:
+        added = compressed(f"{after}\n{before}{value}") - compressed(f"{after}\n{before}")
+        (found,) = SCANNER.scan(before + value + after)
+        assert (found.kind, found.novelty) == ("assign", pytest.approx(8 * added / len(value) / math.log2(alphabet)))
+        assert (found.novelty >= 0.9) == is_real
+
+
+def test_job_finds_keys_planted_in_the_sample_and_passes_over_placeholders(spark, frame, sample_documents, tmp_path):
+    rng, placeholders = random.Random(8), ["your_signing_key_here", "xxxxxxxxxxxxxxxxxxxxxxxx", "example_service_token"]
+    texts = []
+    for number, document in enumerate(sample_documents):
+        value = random_key(rng, rng.choice([20, 32, 40])) if number % 2 else rng.choice(placeholders)
+        at = rng.randrange(len(document["text"]))
+        texts.append(f"{document['text'][:at]}\n{rng.choice(PLACES).format(value)}\n{document['text'][at:]}")
+    frame(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    reported = [row.doc_id % 2 for row in secret_scan(spark, str(tmp_path)).where("n_novel > 0").collect()]
+    assert sum(reported) >= 0.9 * len(texts) / 2 and sum(reported) >= 0.9 * len(reported)
+
+
+def test_masks_cover_the_findings_and_nothing_else(frame):
+    key = "q8ZkT3vLw9XbN2mRc7YdH5pJ4sGf"
+    evident = {
+        f"é token={'ab12' * 8}, 😀 AKIA{'Z' * 16}; {'f' * 24}": "é token=<secret>, 😀 <secret>; <secret>",
+        "Password: 'hunter22' passwd=short": "Password: '<secret>' passwd=short",
+        f"use ghp_{key} for this": "use <secret> for this",
+        **{place.format(key): place.format("<secret>") for place in PLACES[2:4]},
+        **{text: text for text in ODD_TEXTS},
+    }
+    novel, text = PLACES[0].format(key), F.col("text")
+    found = find_secrets(frame([*evident, novel]))
+    masked = found.select("text", mask_findings(text, F.col("secrets")), mask_evident_secrets(text)).collect()
+    expected = [(before, after, after) for before, after in evident.items()]
+    assert masked == [*expected, (novel, PLACES[0].format("<secret>"), novel)]
