@@ -7,20 +7,20 @@ surrogate is drawn, and adaptive execution splits its key when the surrogates ar
 import hashlib
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.columns import sql_name
+from filinglake.llm.person_names import label_names
 from filinglake.llm.pii_patterns import (
-    ABBREVIATED_TITLES,
-    ALL_GIVEN_NAMES,
     ANY_ENTITY,
     ANY_ENTITY_OR_NAME_WORD,
     ANY_PERSON,
     ANY_SIGN,
-    NAME_WORD,
+    CUE_CHARS,
+    ENDS_IN_CUE,
     PATTERNS,
-    TITLES,
+    STARTS_WITH_CUE,
 )
 from filinglake.llm.surrogates import SEPARATED_KINDS, dress, surrogate_table
 from filinglake.scaling.joins import lookup
@@ -30,40 +30,47 @@ PIECES = "array<struct<place: int, part: int, piece: string, kind: string>>"
 COUNTRY_CODE = r"^(?:\+?1(?=(?:\D*\d){10}$)|\+\d{1,3}(?=\D)|\+\d\d)"
 
 
-def replace_personal_data(documents: DataFrame, key: str | None = None, name: str = "replaced") -> DataFrame:
+def replace_personal_data(
+    documents: DataFrame, key: str | None = None, name: str = "replaced", given_names: DataFrame | None = None
+) -> DataFrame:
     """Every row with surrogates in its ``text``, and the kinds that were replaced, in order, as the column ``name``.
 
-    Found are e-mail addresses, phone, card, bank account and social security numbers, IP addresses, and names that
-    begin with a title or a listed given name. Once a text names someone, the parts of that name are replaced in it
-    where they stand alone too. Surrogates keep the script, a name's gender, separators, capitals, country codes and
-    valid check digits. An entity has the same surrogate throughout the input, however it is written, and different
-    entities have different ones; see :func:`surrogate_table`.
+    Found are e-mail addresses, phone, card, bank account and social security numbers, IP addresses, and the names
+    that :func:`label_names` recognises, with the help of ``given_names`` if any. Surrogates keep the script, a name's
+    gender, separators, capitals, country codes and valid check digits. An entity has the same surrogate throughout the
+    input, however it is written, and different entities have different ones; see :func:`surrogate_table`.
 
     Whoever knows ``key`` can test a guess at an original. Without one, a key is derived from the affected texts: the
-    run can be repeated, but only by someone who has the originals. Null and empty texts stay as they are, ids play no
-    part, and repeated rows stay repeated.
+    run can be repeated, but only by someone who has the originals. Null and empty texts stay as they are, very long
+    ones are searched whole, ids play no part, repeated rows stay repeated, and an empty table stays empty.
     """
     documents = documents.drop(name)
-    has_entity = F.coalesce(documents["text"].rlike(ANY_SIGN) & documents["text"].rlike(ANY_ENTITY), F.lit(False))
+    text = documents["text"]
+    has_entity = F.coalesce(text.rlike(ANY_SIGN) & text.rlike(ANY_ENTITY), F.lit(False))
+    row = F.struct(*map(sql_name, documents.columns)).withField("text", F.lit("")).alias("row")
+    suspects = documents.where(has_entity).select(row, "text", text.rlike(ANY_PERSON).alias("may_name_someone"))
     affected = materialize(
-        documents.where(has_entity).select(
+        suspects.select(
             F.monotonically_increasing_id().alias("number"),
-            documents["text"].rlike(ANY_PERSON).alias("names_someone"),
-            F.struct(*map(sql_name, documents.columns)).alias("row"),
+            "row",
+            _by_pattern(lambda text, pattern: F.regexp_extract_all(text, pattern, 0)).alias("matches"),
+            _by_pattern(F.split).alias("gaps"),
         )
     )
-    mentions = materialize(_find_mentions(affected))
+    mentions = materialize(_find_mentions(affected, given_names))
     surrogates = surrogate_table(mentions, _working_key(affected, key))
     kind, written, value, surrogate = map(F.col, ("kind", "written", "value", "surrogate"))
     piece = F.when(kind.isNull(), written).otherwise(dress(kind, written, value, surrogate))
+    # What is to stay bypasses the join, where its null keys would all meet in one task.
+    replaced = lookup(mentions.where(kind.isNotNull()), surrogates, ["kind", "value"])
     pieces = (
-        lookup(mentions, surrogates, ["kind", "value"], "left")
+        replaced.unionByName(mentions.where(kind.isNull()), allowMissingColumns=True)
         .groupBy("number")
         .agg(F.collect_list(F.struct("place", "part", piece.alias("piece"), "kind")).alias("pieces"))
     )
 
     # The text between the matches sorts before the parts of the match that follows it.
-    gaps = F.transform(_by_pattern(F.split), lambda gap, place: F.struct(place, F.lit(-1), gap, F.lit(None)))
+    gaps = F.transform("gaps", lambda gap, place: F.struct(place, F.lit(-1), gap, F.lit(None)))
     ordered = F.sort_array(F.concat(gaps.cast(PIECES), "pieces")).alias("pieces")
     rewritten = affected.join(pieces, "number").select("row", ordered)
     row = F.col("row").withField("text", F.array_join("pieces.piece", ""))
@@ -73,38 +80,38 @@ def replace_personal_data(documents: DataFrame, key: str | None = None, name: st
 
 
 def _by_pattern(function: Callable[[Column, Column], Column]) -> Column:
-    """Apply a function of text and pattern. Capitalised words are of interest only in a text that names someone."""
-    with_words, without = (function(F.col("row.text"), F.lit(p)) for p in (ANY_ENTITY_OR_NAME_WORD, ANY_ENTITY))
-    return F.when(F.col("names_someone"), with_words).otherwise(without)
+    """Apply a function of text and pattern. Capitalised words are of interest only in a text that may name someone."""
+    with_words, without = (function(F.col("text"), F.lit(p)) for p in (ANY_ENTITY_OR_NAME_WORD, ANY_ENTITY))
+    return F.when(F.col("may_name_someone"), with_words).otherwise(without)
 
 
-def _find_mentions(affected: DataFrame) -> DataFrame:
+def _find_mentions(affected: DataFrame, given_names: DataFrame | None) -> DataFrame:
     """One row per match, or per part of a matched name. Its ``kind`` and ``value`` are null if it is to stay."""
-    matches = _by_pattern(lambda text, pattern: F.regexp_extract_all(text, pattern, 0))
-    found = affected.select("number", F.posexplode(matches).alias("place", "match"))
+
+    def in_context(match: Column, place: Column) -> Column:
+        before = F.right(F.concat_ws("", F.get("matches", place - 1), F.get("gaps", place)), F.lit(CUE_CHARS))
+        cued = before.rlike(ENDS_IN_CUE) | F.left(F.get("gaps", place + 1), F.lit(CUE_CHARS)).rlike(STARTS_WITH_CUE)
+        return F.struct(place.alias("place"), match.alias("match"), (match.contains(" ") & cued).alias("cued"))
+
+    found = affected.select("number", F.inline(F.transform("matches", in_context)))
     match, written = F.col("match"), F.col("written")
     shapes = (F.when(match.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items())
-    parts = F.when(F.col("shape") == "person", F.regexp_extract_all(match, F.lit(r"[ .-]+|[^ .-]+"), 0))
+    parts = F.when(F.col("shape") == "person", F.regexp_extract_all(match, F.lit(r"[ ,.-]+|[^ ,.-]+"), 0))
     found = found.withColumn("shape", F.coalesce(*shapes, F.lit("word"))).select(
-        "number", "place", "shape", F.posexplode(parts.otherwise(F.array(match))).alias("part", "written")
+        "number", "place", "shape", "cued", F.posexplode(parts.otherwise(F.array(match))).alias("part", "written")
     )
 
-    in_a_name = F.bool_or(F.col("shape") == "person").over(Window.partitionBy("number", "written"))
-    kind = (
-        F.when(~F.col("shape").isin("person", "word"), F.col("shape"))
-        .when(~in_a_name | written.isin(ABBREVIATED_TITLES + TITLES) | ~written.rlike(f"^{NAME_WORD}$"), None)
-        .when(written.isin(ALL_GIVEN_NAMES), "given")
-        .otherwise("surname")
-    )
+    kind = F.when(F.col("shape").isin("person", "word"), F.col("kind")).otherwise(F.col("shape"))
     national = F.when(F.col("kind") == "phone", F.regexp_replace(written, COUNTRY_CODE, "")).otherwise(written)
     value = F.when(F.col("kind").isin(*SEPARATED_KINDS), F.regexp_replace(national, r"\P{Alnum}", ""))
     value = value.when(F.col("kind").isNotNull(), written)
-    return found.withColumn("kind", kind).withColumn("value", F.lower(value)).drop("shape")
+    labelled = label_names(found, given_names).withColumn("kind", kind)
+    return labelled.select("number", "place", "part", "written", "kind", "gender", F.lower(value).alias("value"))
 
 
 def _working_key(affected: DataFrame, key: str | None) -> str:
     """A digest of the key, so that the key itself shows in no plan or log."""
     if key is None:
-        digests = (F.sum(F.xxhash64(F.lit(part), "row.text").cast("decimal(38,0)")) for part in range(2))
+        digests = (F.sum(F.xxhash64(F.lit(part), "matches", "gaps").cast("decimal(38,0)")) for part in range(2))
         key = ":".join(map(str, affected.agg(*digests).first()))
     return hashlib.sha256(key.encode()).hexdigest()

@@ -20,6 +20,33 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 # Forms of address that announce a name. The abbreviations may have a full stop.
 ABBREVIATED_TITLES = "Dr Dra Mlle Mme Mr Mrs Ms Mx Prof Sr Sra Srta".split()
 TITLES = "Frau Herr Herrn Madame Miss Monsieur Señor Señora Господин Госпожа".split()
+# Those of them that show a gender.
+GENDERED_TITLES = {
+    "female": "Dra Frau Madame Miss Mlle Mme Mrs Ms Señora Sra Srta Госпожа".split(),
+    "male": "Herr Herrn Monsieur Mr Señor Sr Господин".split(),
+}
+# Small words inside names, which are kept.
+PARTICLES = "al bin da de del den der di dos du la le ten van von".split()
+
+# Words just before and just after capitalised words that show them to be a person's name.
+CUES_BEFORE = """
+    asked author by called cc colleague contact customer dear emailed from hello hi invited met name named patient
+    regards said says signed sincerely thank thanked thanks told with""".split()
+CUES_AFTER = """
+    added aged agreed answered argued asked believes called died explained married met noted replied said says signed
+    spoke thinks told writes wrote""".split()
+# Capitalised words that often come before a name without being part of it.
+OPENERS = """
+    After Also And As Ask At Before Best But By Call Cheers Contact Customer Dear For From Hello Hi However If In Later
+    Meanwhile Now On Patient Please Regards Signed Sincerely So Thank Thanks That The Then This To Today When While With
+    Yesterday""".split()
+# Capitalised words that make a name that of a place, an organisation or a thing.
+NOT_PERSONS = """
+    Act Airport America Association Avenue Award Bank Bridge Center Centre Church City College Commons Company
+    Corporation Council County Court Department East Foundation Group Hospital Hotel Inc Institute International Island
+    Kingdom Lake Library License Ltd Market Museum National New North Office Press Prize Republic River Road School
+    Service Services Society South Square States Station Street Systems Times Union United Universe University
+    Version World""".split()
 
 # Endings of surnames that show the bearer's gender.
 GENDERED_ENDINGS = "cka cki dóttir ová ska ski sson ев ева ин ина ов ова ская ский ας άς ης ής ος ός ου ού".split()
@@ -33,27 +60,42 @@ HEXTET = "[0-9A-Fa-f]{1,4}+"
 _GIVEN = "|".join(ALL_GIVEN_NAMES)
 _ABBREVIATED = "|".join(ABBREVIATED_TITLES)
 _TITLE = rf"(?:{_ABBREVIATED})\.?|{'|'.join(TITLES)}"
+_NO_OPENER = f"(?!(?:{'|'.join(OPENERS)}){WORD_END})"
+# A word of a name is no title, and not the start of an address.
+_WORD = rf"(?!(?:{_TITLE}){WORD_END}){NAME_WORD}(?:-{NAME_WORD})?+(?![\p{{L}}\p{{N}}_.%+-]{{0,64}}+@)"
+_NEXT_WORD = rf"(?: \p{{Lu}}\.){{0,2}}+(?: (?:{'|'.join(PARTICLES)})(?= )){{0,2}}+ {_WORD}"
 
-# Where several kinds match at one place, the first listed counts. All repeats are bounded, so scanning is linear.
+# Where several kinds match at one place, the first listed counts. No pattern looks further than a bounded number of
+# words, so scanning is linear. A "person" only has the shape of a name; whether it is one is decided later.
 PATTERNS = {
-    "email": r"[\p{L}\p{N}_][\p{L}\p{N}_.%+-]{0,127}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+",
+    "email": (
+        r"(?!\+)[\p{L}\p{N}]*+(?:[_.%+'’-]{1,8}+[\p{L}\p{N}]*+){0,32}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+"
+    ),
     "iban": r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?(?=[A-Z]{0,3}\d)[A-Z0-9]{4}){2,6}(?: ?\d{1,3})?",
     "card": r"(?<!\d[.,])(?:\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}|\d{15,16})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "ipv4": rf"(?<!\d\.){OCTET}(?:\.{OCTET}){{3}}(?!\.\d)",
     "ipv6": rf"[23fF][0-9A-Fa-f]{{3}}(?:(?::{HEXTET}){{7}}|(?::{HEXTET}){{0,5}}:(?::{HEXTET}){{1,6}})",
     "phone": (
-        r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
+        r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
         r"|\+\d(?:[ .-]?\(?\d\)?){6,13}\d"
         r"|0\d(?:[ .]\d\d){4}"
+        r"|0\d{2,4} \d{3,4} \d{3,4}"
     ),
     "person": (
-        rf"(?=\p{{Lu}}\p{{Ll}}{{1,15}}+\.? \p{{Lu}})(?:(?:(?:{_TITLE}) ){{1,3}}(?:{NAME_WORD} )?|(?:{_GIVEN}) )"
-        rf"(?:(?:{_GIVEN}|\p{{Lu}}\.) ){{0,2}}{NAME_WORD}(?:-{NAME_WORD})?"
+        rf"(?=\p{{Lu}})(?:(?:(?:{_TITLE}) ){{1,3}}{_WORD}(?:{_NEXT_WORD}){{0,3}}"
+        rf"|{_NO_OPENER}{_WORD}(?:(?:{_NEXT_WORD}){{1,3}}|, (?:{_GIVEN})(?=\h*+(?:[\r\n;)]|$)))"
+        rf"|(?:{_GIVEN.upper()}) \p{{Lu}}{{2,40}}+)"
     ),
 }
 ANY_ENTITY = f"{WORD_START}(?:{'|'.join(PATTERNS.values())}){WORD_END}"
 ANY_PERSON = f"{WORD_START}(?:{PATTERNS['person']}){WORD_END}"
 ANY_ENTITY_OR_NAME_WORD = f"{WORD_START}(?:{'|'.join(PATTERNS.values())}|{NAME_WORD}){WORD_END}"
 # Every entity holds a digit, an at sign, a colon, or a capital after a word or title. This is far quicker to look for.
-ANY_SIGN = rf"[0-9@:\p{{Lu}}](?:(?<=[0-9@:])|(?<=\p{{Ll}} \p{{Lu}})|(?<=(?:{_ABBREVIATED})\. \p{{Lu}}))"
+ANY_SIGN = (
+    rf"[0-9@:\p{{Lu}}](?:(?<=[0-9@:])|(?<=[\p{{L}},] \p{{Lu}})|(?<=(?:{_ABBREVIATED}|\p{{Ll}} \p{{Lu}})\. \p{{Lu}}))"
+)
+
+CUE_CHARS = 24
+ENDS_IN_CUE = rf"(?i)\b(?:{'|'.join(CUES_BEFORE)})(?: is)?[,:]?\s+\z"
+STARTS_WITH_CUE = rf"\A(?:,? (?:who |has |had )?(?:{'|'.join(CUES_AFTER)}|was born)\b| ?[(<]\z)"

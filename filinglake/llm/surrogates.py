@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.llm.pii_patterns import GENDERED_ENDINGS, GIVEN_NAMES
+from filinglake.scaling.joins import lookup, union_all
 from filinglake.scratch import materialize
 
 # The consonants and the vowels that invented words are made of, by script.
@@ -20,6 +21,8 @@ SOUNDS = {
     "Cyrillic": ("бвгдзклмнпрстфхш", "аеиоу"),
     "Greek": ("βγδθκλμνπρτφχ", "αεηιοω"),
 }
+# The female and the male ending of an invented given name, by script.
+GIVEN_ENDINGS = {"Latin": ("a", "o"), "Cyrillic": ("а", "ий"), "Greek": ("α", "ος")}
 # For other scripts, the first and last of a run of letters to choose from.
 LETTER_RANGES = {
     "Arabic": "بغ",
@@ -36,31 +39,70 @@ SEPARATED_KINDS = ("card", "iban", "phone", "ssn")
 
 # After this many collisions in a row the format is crowded, and the next candidates get a character more.
 ATTEMPTS_PER_LENGTH = 6
-MIN_SURNAME_STEM = 5
+MIN_NAME_STEM = 5
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
-    """One ``surrogate`` for each distinct ``kind`` and ``value`` of ``entities``.
+    """One ``surrogate`` for each distinct ``kind`` and ``value`` of ``entities``, which may have a ``gender``.
 
-    No two values of a kind share a surrogate, and no surrogate is a real value of the input. A candidate that
-    collides is drawn again; of several values that drew the same free one, the smallest keeps it. Given names are
-    too few for that. They are permuted within their list instead, and never stay as they are.
+    No two values of a kind share a surrogate, and no surrogate is a real value of the input. The built-in given names
+    are too few for that: they are permuted within their list instead, and never stay as they are. Any other given name
+    becomes an invented one, with the ending of the gender that most of its mentions have. Addresses of one domain
+    keep one domain, and a mailbox that is made of several name words is made of their surrogates.
     """
-    values = materialize(entities.select("kind", "value").dropna().distinct())
-    settled = values.where("kind = 'given'").withColumn("surrogate", _given_name_swaps(key)[F.col("value")])
-    pending = values.where("kind != 'given'")
-    taken = pending.selectExpr("kind", "string(NULL) AS value", "value AS surrogate")
+    leaning = F.sum(F.expr("int(gender = 'female') - int(gender = 'male')")).alias("leaning")
+    values = materialize(entities.dropna(subset=["kind", "value"]).groupBy("kind", "value").agg(leaning))
+    is_address, value = F.col("kind") == "email", F.col("value")
+    addresses = values.where(is_address).withColumn("domain", F.substring_index(value, "@", -1))
+    domains = addresses.selectExpr("'domain' AS kind", "domain AS value", "0L AS leaning").distinct()
+
+    swaps = _given_name_swaps(key)
+    is_swapped = (F.col("kind") == "given") & F.map_contains_key(swaps, value)
+    swapped = values.where(is_swapped).select("kind", "value", swaps[value].alias("surrogate"))
+    drawn = _draw(*map(F.col, ("kind", "value", "leaning", "seed", "slack")))
+    # An invented given name that happens to be a built-in one could be another name's surrogate.
+    candidate = F.when(F.col("kind") == "given", F.when(F.map_contains_key(swaps, drawn), value))
+    others = _settle(values.where(~is_address & ~is_swapped).union(domains), F.coalesce(candidate, drawn), key)
+    settled = swapped.union(others)
+
+    mailbox = F.concat(F.repeat(F.lit("0"), "slack"), F.substring_index(value, "@", 1))
+    mailbox = F.coalesce(F.when(F.col("attempt") == 0, F.col("named")), _scramble(mailbox, F.col("seed")))
+    return settled.union(_settle(_with_parts(addresses, settled), F.concat_ws("@", mailbox, "new_domain"), key))
+
+
+def _settle(pending: DataFrame, candidate: Column, key: str) -> DataFrame:
+    """Give each value a ``candidate``, an expression over its columns and its ``attempt``, ``seed`` and ``slack``.
+
+    A candidate that collides is drawn again; of several values that drew the same free one, the smallest keeps it.
+    """
+    columns, settled = pending.columns, []
+    taken = pending.selectExpr("kind", "value AS surrogate")
     first_claim = F.row_number().over(Window.partitionBy("kind", "surrogate").orderBy(F.asc_nulls_first("value"))) == 1
-    candidate = _draw(F.col("kind"), F.col("value"), F.col("seed"), F.col("slack"))
     for attempt in itertools.count():
         seed = F.sha2(F.concat_ws(":", F.lit(key), "kind", "value", F.lit(attempt)), 256)
-        drawn = pending.withColumns({"seed": seed, "slack": F.lit(attempt // ATTEMPTS_PER_LENGTH)})
-        claims = drawn.select("kind", "value", candidate.alias("surrogate")).union(taken)
+        draw = {"attempt": F.lit(attempt), "seed": seed, "slack": F.lit(attempt // ATTEMPTS_PER_LENGTH)}
+        claims = union_all([pending.withColumns(draw).select(*columns, candidate.alias("surrogate")), taken])
         claims = materialize(claims.withColumn("won", first_claim).where("value IS NOT NULL"))
-        winners, pending = claims.where("won").drop("won"), claims.where("NOT won").select("kind", "value")
-        settled, taken = settled.union(winners), taken.union(winners.withColumn("value", F.lit(None)))
+        settled.append(claims.where("won").select("kind", "value", "surrogate"))
+        pending, taken = claims.where("NOT won").select(*columns), taken.union(settled[-1].drop("value"))
         if pending.isEmpty():
-            return settled
+            return union_all(settled)
+
+
+def _with_parts(addresses: DataFrame, settled: DataFrame) -> DataFrame:
+    """Each address with its ``new_domain``, and if all words of its mailbox are names, the mailbox ``named`` anew."""
+    names = settled.where("kind IN ('given', 'surname')").groupBy(F.col("value").alias("word"))
+    pieces = F.split(F.substring_index("value", "@", 1), "(?=[._-])")
+    words = addresses.select("value", F.posexplode(pieces).alias("at", "piece"))
+    words = words.withColumn("word", F.regexp_replace("piece", "^[._-]", ""))
+    renamed = "array_join(sort_array(collect_list(struct(at, replace(piece, word, name) AS piece))).piece, '')"
+    mailboxes = (
+        lookup(words, names.agg(F.min_by("surrogate", "kind").alias("name")), "word", "left")
+        .groupBy("value")
+        .agg(F.expr(f"IF(count(name) = count(*) AND count(*) > 1, {renamed}, NULL) AS named"))
+    )
+    domains = settled.where("kind = 'domain'").selectExpr("value AS domain", "surrogate AS new_domain")
+    return materialize(lookup(addresses.join(mailboxes, "value"), domains, "domain"))
 
 
 def dress(kind: Column, written: Column, value: Column, surrogate: Column) -> Column:
@@ -77,7 +119,13 @@ def dress(kind: Column, written: Column, value: Column, surrogate: Column) -> Co
         return F.when(original != F.lower(original), F.upper(character)).otherwise(character)
 
     separated = F.concat(F.array_join(F.transform(characters, fill), ""), F.substr(surrogate, F.length(value) + 1))
-    return F.when(kind.isin(*SEPARATED_KINDS), F.upper(separated)).otherwise(_each(surrogate, capitalise))
+    before, after = (F.regexp_replace(text, r"[\p{L}\p{N}]", "a") for text in (value, surrogate))
+    return (
+        F.when(kind.isin(*SEPARATED_KINDS), F.upper(separated))
+        .when(written == F.upper(written), F.upper(surrogate))
+        .when((kind == "email") & (before != after), surrogate)
+        .otherwise(_each(surrogate, capitalise))
+    )
 
 
 def _given_name_swaps(key: str) -> Column:
@@ -89,14 +137,14 @@ def _given_name_swaps(key: str) -> Column:
     return F.str_to_map(F.lit(",".join(f"{name}:{other}" for name, other in swaps.items())))
 
 
-def _draw(kind: Column, value: Column, seed: Column, slack: Column) -> Column:
+def _draw(kind: Column, value: Column, leaning: Column, seed: Column, slack: Column) -> Column:
     """A candidate for ``value``. With ``slack`` it is drawn from a larger space than the value's own format."""
     extra = _scramble(F.repeat(F.lit("0"), slack), F.reverse(seed))
-    address = F.regexp_extract(value, r"^(.*)\.", 1)
+    host = F.regexp_extract(value, r"^(.*)\.", 1)
     number = F.concat(F.left(value, F.lit(1)), _scramble(F.substr(value, F.lit(2)), seed))
     return (
-        F.when(kind == "email", F.concat(extra, _scramble(address, seed), F.substr(value, F.length(address) + 1)))
-        .when(kind == "surname", _surname(value, seed, slack))
+        F.when(kind == "domain", F.concat(extra, _scramble(host, seed), F.substr(value, F.length(host) + 1)))
+        .when(kind.isin("given", "surname"), _name(kind, value, leaning, seed, slack))
         .when(kind == "ipv4", _ip_address(value, seed, slack))
         .when(kind == "ipv6", F.concat(_long_ip_address(value, seed), extra))
         .when(kind == "iban", F.concat(_account(value, seed), extra))
@@ -133,14 +181,22 @@ def _scramble(text: Column, seed: Column) -> Column:
     return _each(text, replace)
 
 
-def _surname(value: Column, seed: Column, slack: Column) -> Column:
-    """Consonants and vowels in turn, in the name's script and about its length, with its gendered ending."""
-    ending = F.regexp_extract(value, f"(?<=..)({'|'.join(GENDERED_ENDINGS)})$", 1)
-    length = F.greatest(F.length(value) - F.length(ending), F.lit(MIN_SURNAME_STEM)) + slack
-    sounds = F.coalesce(
-        *(F.when(value.rlike(rf"^\p{{Is{script}}}"), F.lit(list(pair))) for script, pair in SOUNDS.items()),
-        F.lit(list(SOUNDS["Latin"])),
-    )
+def _name(kind: Column, value: Column, leaning: Column, seed: Column, slack: Column) -> Column:
+    """Consonants and vowels in turn, in the name's script and about its length, with a gendered ending.
+
+    A surname keeps its own. A given name's is female if ``leaning`` is positive, or if it is unknown and the name has
+    the female ending itself.
+    """
+
+    def in_script(pairs: dict[str, tuple[str, str]]) -> Column:
+        own = (F.when(value.rlike(rf"^\p{{Is{script}}}"), F.lit(list(pair))) for script, pair in pairs.items())
+        return F.coalesce(*own, F.lit(list(pairs["Latin"])))
+
+    sounds, endings = in_script(SOUNDS), in_script(GIVEN_ENDINGS)
+    by_gender = F.when(leaning < 0, endings[1]).when((leaning > 0) | value.endswith(endings[0]), endings[0])
+    kept = F.regexp_extract(value, f"(?<=..)({'|'.join(GENDERED_ENDINGS)})$", 1)
+    ending = F.when(kind == "given", by_gender.otherwise("")).otherwise(kept)
+    length = F.greatest(F.length(value) - F.length(ending), F.lit(MIN_NAME_STEM)) + slack
     stem = F.transform(F.sequence(F.lit(1), length), lambda place: _pick(sounds[(length - place) % 2], seed, place))
     return F.concat(F.array_join(stem, ""), ending)
 

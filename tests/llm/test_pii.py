@@ -2,6 +2,7 @@
 import re
 from collections import Counter
 from itertools import product
+from random import Random
 
 import pytest
 
@@ -29,11 +30,23 @@ KINDS = {
     "Dr. Quellhorst": ["surname"],
     "Ольга Смирнова, Иван Смирнов": ["given", "surname"] * 2,
     "Ελένη Παπαδοπούλου": ["given", "surname"],
+    "Kevin Brown called Nancy Wilson.": ["given", "surname"] * 2,
+    "Mrs. Nancy Wilson": ["given", "surname"],
+    "Mr. Kevin Brown": ["given", "surname"],
+    "JOHN SMITH": ["given", "surname"],
+    "Smith, John": ["surname", "given"],
+    "Maria van der Berg": ["given", "surname"],
+    "John Smith (John.Smith@acme.example)": ["given", "surname", "email"],
+    "o'brien@acme.example": ["email"],
+    f"{'x' * 200}@acme.example": ["email"],
+    "555 123 4567": ["phone"],
+    "020 7946 0958": ["phone"],
 }
 HARMLESS = [
     "Version 1.2.3.4.5 of 2024-01-15 costs 1,234.50 at 12:30:45.",
     "Pi is 3.1415926535897932",
     "The General Public License, 300.1.1.1, a@b",
+    "Miss Universe lives on Paul Street, far from New York. Annual Report",
 ]
 
 
@@ -95,6 +108,50 @@ def test_names_keep_gender_script_and_references(new):
     assert re.fullmatch("(.+) [Α-Ω][α-ω]+ου", new["Ελένη Παπαδοπούλου"])[1] in GIVEN_NAMES["greek", "female"]
 
 
+def test_unlisted_names_take_their_gender_from_a_title_anywhere_in_the_corpus(new):
+    she, he = new["Mrs. Nancy Wilson"].removeprefix("Mrs. "), new["Mr. Kevin Brown"].removeprefix("Mr. ")
+    assert new["Kevin Brown called Nancy Wilson."] == f"{he} called {she}."
+    assert re.fullmatch("[A-Z][a-z]+a [A-Z][a-z]+", she) and re.fullmatch("[A-Z][a-z]+o [A-Z][a-z]+", he)
+
+
+def test_one_person_is_the_same_in_every_spelling_and_in_an_address(new):
+    match = re.fullmatch(r"(\w+) (\w+) \((.+)@([a-z]{4}\.example)\)", new["John Smith (John.Smith@acme.example)"])
+    given, surname, mailbox, domain = match.groups()
+    assert mailbox == f"{given}.{surname}".lower() and new["o'brien@acme.example"].endswith(f"@{domain}")
+    assert (new["JOHN SMITH"], new["Smith, John"]) == (f"{given} {surname}".upper(), f"{surname}, {given}")
+    assert " van der " in new["Maria van der Berg"] and domain != "acme.example"
+
+
+def test_invented_names_are_found_by_context_and_all_of_them_with_a_table(spark, frame):
+    def invented():
+        return "".join(rng.choice("bdkmrtwxy") + rng.choice("aeiou") for _ in range(4)).title()
+
+    rng = Random(9)
+    cued = [
+        "Dear {}, we got your letter.",
+        "{} said that it was late.",
+        "The piece was written by {} last year.",
+        "Please contact {} today.",
+        "We spoke with {} on Monday.",
+        "Name: {}",
+        "Ms. {} has left.",
+        "Regards,\n{}",
+        "Yesterday {}, who died young, was honoured.",
+    ]
+    # Only a table can find the first, so without one the recall is 0.9. The others are no people: the precision is 1.
+    bare, things = "The prize went to {}.", ["We sell {} in bulk.", "A letter from {} Street.", "Made by {} Systems."]
+    templates = [*cued, bare, *things] * 30
+    names = [(invented(), invented()) for _ in templates]
+    documents = frame([template.format(" ".join(name)) for template, name in zip(templates, names)])
+    people = [(given, "female") for template, (given, _) in zip(templates, names) if template not in things]
+    for table, expected in [(None, cued), (spark.createDataFrame(people, "name string, gender string"), [*cued, bare])]:
+        for row in replace_personal_data(documents, "a key", given_names=table).collect():
+            template, name = templates[row.doc_id], names[row.doc_id]
+            shape = re.escape(template).replace(r"\{\}", "([A-Z][a-z]+) ([A-Z][a-z]+)")
+            changed = [before != after for before, after in zip(name, re.fullmatch(shape, row.text).groups())]
+            assert changed == [template in expected] * 2
+
+
 def test_the_key_decides(spark, new):
     text = "123-45-6789"
     assert rewrite(spark, [text], "a key")[text].text == new[text] != rewrite(spark, [text], "another key")[text].text
