@@ -16,3 +16,13 @@ def read_benchmark(spark: SparkSession, folder: str) -> DataFrame:
 def read_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """``embeddings.parquet``: an integer ``vec_id`` and its ``embedding``, an array of numbers."""
     return spark.read.parquet(f"{folder}/embeddings.parquet")
+
+
+def read_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """``captures.parquet``: the ``page_id`` and ``url`` of each crawled page, and when it was ``fetched_at``."""
+    return spark.read.parquet(f"{folder}/captures.parquet")
+
+
+def read_list_history(spark: SparkSession, folder: str) -> DataFrame:
+    """``list_history.parquet``: the dated changes to block lists that ``url_filter`` describes."""
+    return spark.read.parquet(f"{folder}/list_history.parquet")

@@ -59,9 +59,10 @@ def judge_captures(captures: DataFrame, intervals: DataFrame, name: str = "listi
 
     Among the entries valid on the UTC day of the fetch, the one with the most host labels decides, then the one with
     the longest path, then a block before an exception, then the last list by name. Scheme, user, port, query,
-    fragment, case and percent-encoding play no part. Nothing decides a null or hostless address or a null time.
-    Repeated rows stay, and get the same answer. As in :func:`validity_intervals`, an interval ends any earlier one
-    of its list and pattern.
+    fragment, case and percent-encoding play no part, ``..`` is resolved, and an international host equals its
+    Punycode. Nothing decides a null or hostless address or a null time. Repeated rows stay, and get the same answer;
+    an empty table stays empty. As in :func:`validity_intervals`, an interval ends any earlier one of its list and
+    pattern.
     """
     labels, segments = _split_url(F.col("pattern"))
     rules = materialize(intervals.withColumns({"labels": F.size(labels), "segments": F.size(segments)}))
@@ -115,8 +116,16 @@ def _split_url(url: Column) -> tuple[Column, Column]:
     """The labels of the host and the segments of the path, in normal form."""
     host, path = (F.regexp_extract(F.lower(url), HOST_AND_PATH, part) for part in (1, 2))
     decoded = F.coalesce(F.lower(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2b")))), path)
-    labels = F.filter(F.split(host, r"\."), lambda label: ~label.isin("", "*"))
-    segments = F.filter(F.split(decoded, "/"), lambda segment: ~segment.isin("", "."))
+    punycode = F.when(host.rlike(r"\P{ASCII}"), F.try_reflect(F.lit("java.net.IDN"), F.lit("toASCII"), host))
+    labels = F.filter(F.split(F.coalesce(punycode, host), r"\."), lambda label: ~label.isin("", "*"))
+
+    def descend(so_far: Column, segment: Column) -> Column:
+        parent = F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(so_far, segment))
+
+    steps = F.filter(F.split(decoded, "/"), lambda segment: ~segment.isin("", "."))
+    resolved = F.aggregate(steps, F.array().cast("array<string>"), descend)
+    segments = F.when(decoded.contains(".."), resolved).otherwise(steps)
     return labels, F.transform(segments, lambda segment: F.lower(F.regexp_replace(F.url_encode(segment), r"\+", "%20")))
 
 

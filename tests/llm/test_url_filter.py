@@ -5,6 +5,7 @@ from datetime import UTC, date, datetime, timedelta
 
 import pytest
 
+from filinglake.llm.jobs import url_filter
 from filinglake.llm.url_filter import drop_blocked, judge_captures, validity_intervals
 from tests.llm.corpora import kept_their_values, with_columns
 
@@ -122,3 +123,26 @@ def test_empty_tables(history, captures):
     one = captures([("http://a.example", instant(0), None)])
     assert [row.listing for row in judge_captures(one, validity_intervals(history([]))).collect()] == [None]
     assert judge_captures(captures([]), validity_intervals(history([("l", "a.example", day(0), "block")]))).isEmpty()
+
+
+def test_the_job_resolves_dot_segments_and_international_hosts(spark, tmp_path):
+    entries = dict.fromkeys(["a.example/bad", "b.example", "xn--bcher-kva.example"], "block")
+    entries["b.example/ok"] = "allow"
+    blocked = {
+        "http://a.example/x/../bad": True,
+        "http://a.example/../../x/%2E%2e/bad/y": True,
+        "http://a.example/bad/..": False,
+        "http://a.example/..bad": False,
+        "http://b.example/ok/../evil": True,
+        "http://b.example/evil/../ok/a..b": False,
+        "http://www.BÜCHER.example/": True,
+        f"http://{'ü' * 80}..example/": False,
+    }
+    changes = [("list", pattern, day(1), action) for pattern, action in entries.items()]
+    history = spark.createDataFrame(changes, "list_name string, pattern string, day date, action string")
+    history.write.parquet(f"{tmp_path}/list_history.parquet")
+    pages = [(number, url, instant(number)) for url in blocked for number in (0, 2, 9)]
+    captures = spark.createDataFrame(pages, "page_id long, url string, fetched_at timestamp")
+    captures.write.parquet(f"{tmp_path}/captures.parquet")
+    rows = url_filter(spark, str(tmp_path), max_age_days=5).collect()
+    assert len(rows) == len(pages) and all(row.blocked == (row.page_id == 2 and blocked[row.url]) for row in rows)
