@@ -60,7 +60,8 @@ def jaccard_join(documents: DataFrame, similarity: Similarity = Similarity(), co
     are compared with their whole family. Without counting, no groups known to be connected are compared.
 
     Shingles are those of :func:`shingle_sets`, compared by 64-bit hash. A null or wordless text links with nothing.
-    So does a row without an id, whose component is null. Rows that share an id are in the same component.
+    So does a row without an id, whose component is null. Rows that share an id are in the same component. Very long
+    texts are compared whole, and an empty table gives no rows.
     """
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     described = documents.select("doc_id", _row_key(), profile(documents, similarity.width).alias("set"))

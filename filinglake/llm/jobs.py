@@ -8,28 +8,42 @@ from pyspark.sql import functions as F
 
 from filinglake.llm.clustering import Clustering, cluster_embeddings
 from filinglake.llm.decontamination import Search, find_contamination
-from filinglake.llm.inputs import read_benchmark, read_documents, read_embeddings
+from filinglake.llm.inputs import read_benchmark, read_captures, read_documents, read_embeddings, read_list_history
 from filinglake.llm.jaccard import Similarity, jaccard_join
 from filinglake.llm.language import LanguageModel, identify_languages, train_language_model
 from filinglake.llm.license_texts import BASE_PHRASES
 from filinglake.llm.licenses import scan_licenses, template_table
-from filinglake.llm.packing import Packing, pack_documents
+from filinglake.llm.packing import Packing, pack_documents, packing_gap
 from filinglake.llm.periodic_runs import RUN_FIELDS, Periodicity, collapse_runs
 from filinglake.llm.pii import replace_personal_data
 from filinglake.llm.repetition import RepetitionRules, measure_repetition
 from filinglake.llm.secret_scan import common_identifiers, find_secrets
-from filinglake.llm.sentence_dedup import remove_repeated_spans
+from filinglake.llm.sentence_dedup import Spans, remove_repeated_spans
 from filinglake.llm.sharding import Sharding, assign_shards, text_size
+from filinglake.llm.url_filter import is_blocked, judge_captures, validity_intervals
 from filinglake.scaling.joins import union_all
+from filinglake.scratch import materialize
 
 # Session setting for the key of the surrogates. Spark hides a setting with "secret" in its name from its logs.
 SURROGATE_KEY_SETTING = "spark.filinglake.surrogates.secret"
 
 
+def url_filter(spark: SparkSession, folder: str, *, max_age_days: int | None = None) -> DataFrame:
+    """Tell for each capture whether a block list had it on the day of its fetch, and which entry decided that."""
+    return describe_listings(read_captures(spark, folder), read_list_history(spark, folder), max_age_days)
+
+
+def describe_listings(captures: DataFrame, history: DataFrame, max_age_days: int | None = None) -> DataFrame:
+    """Each capture, whether it was ``blocked``, and the interval of ``history`` that decided it."""
+    judged = judge_captures(captures.select("page_id", "url", "fetched_at"), validity_intervals(history, max_age_days))
+    return judged.select("page_id", "url", "fetched_at", is_blocked(F.col("listing")).alias("blocked"), "listing.*")
+
+
 def secret_scan(spark: SparkSession, folder: str, *, min_novelty: float = 0.9) -> DataFrame:
     """Locate the credentials in each document, without repeating them.
 
     ``spans`` lists all findings as ``kind:start:end``; ``base_sha256`` is the checksum of those of the fixed patterns.
+    ``novelties`` tells for each finding how badly it compresses, and ``n_incompressible`` counts the likely real keys.
     """
     documents = read_documents(spark, folder)
     found = find_secrets(documents, common_identifiers(documents), min_novelty)
@@ -46,15 +60,31 @@ def secret_scan(spark: SparkSession, folder: str, *, min_novelty: float = 0.9) -
         F.sha2(listed(F.filter("secrets", lambda span: span["kind"] != "novel")), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
         count("novel"),
+        F.expr("array_join(transform(secrets, found -> string(round(found.novelty, 2))), ',') AS novelties"),
+        F.size(F.filter("secrets", lambda span: span["novelty"] >= min_novelty)).cast("long").alias("n_incompressible"),
     )
 
 
 def sequence_packing(
-    spark: SparkSession, folder: str, *, tokenizer_file: str | None = None, capacity: int = Packing.capacity
+    spark: SparkSession,
+    folder: str,
+    *,
+    tokenizer_file: str | None = None,
+    capacity: int = Packing.capacity,
+    pool_documents: int = Packing.pool_documents,
+    max_steps: int = Packing.max_steps,
+    exhaustive: bool = False,
 ) -> DataFrame:
-    """Pack the tokenized documents into few training sequences, and tell where each piece went."""
-    pieces = pack_documents(read_documents(spark, folder), tokenizer_file, Packing(capacity))
-    return pieces.select("doc_id", "piece", "start", "length", ids_checksum(), "sequence_id", "offset")
+    """Pack the tokenized documents into few training sequences, and tell where each piece went.
+
+    No packing has fewer sequences than ``lower_bound``, and this one has ``gap`` more. ``exhaustive`` lifts the limit
+    on each pool's search.
+    """
+    packing = Packing(capacity, pool_documents=pool_documents, max_steps=None if exhaustive else max_steps)
+    pieces = pack_documents(read_documents(spark, folder), tokenizer_file, packing)
+    placed = materialize(pieces.select("doc_id", "piece", "start", "length", ids_checksum(), "sequence_id", "offset"))
+    bound, gap = packing_gap(placed, capacity)
+    return placed.selectExpr("*", f"{bound}L AS lower_bound", f"{gap}L AS gap")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str, *, window: int = Search.window) -> DataFrame:
@@ -85,9 +115,12 @@ def repetition_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(
-    spark: SparkSession, folder: str, *, threshold_pct: int = Similarity.threshold_pct, count_links: bool = True
+    spark: SparkSession, folder: str, *, threshold_pct: int = Similarity.threshold_pct, count_links: bool = False
 ) -> DataFrame:
-    """Give each document the class of those it is linked with by shingle similarity, and its number of links."""
+    """Give each document the class of those it is linked with by shingle similarity.
+
+    ``count_links`` adds its number of links. Unlike finding the classes, that is quadratic in a family of loose copies.
+    """
     return jaccard_join(read_documents(spark, folder), Similarity(threshold_pct=threshold_pct), count_links)
 
 
@@ -121,9 +154,17 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_span_removal(
+    spark: SparkSession,
+    folder: str,
+    *,
+    sentences: int = Spans.sentences,
+    min_bytes: int = Spans.min_bytes,
+    enough_bytes: int | None = Spans.enough_bytes,
+) -> DataFrame:
     """Remove from each document the runs of sentences that the corpus has said before."""
-    return remove_repeated_spans(read_documents(spark, folder).select("doc_id", "text")).selectExpr(
+    documents = read_documents(spark, folder).select("doc_id", "text")
+    return remove_repeated_spans(documents, Spans(sentences, min_bytes, enough_bytes)).selectExpr(
         "doc_id",
         "text",
         "removed.sentences AS removed_sentences",
@@ -132,10 +173,14 @@ def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def personal_data_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Replace the personal data in each document with surrogates that agree across the corpus."""
+def personal_data_surrogates(spark: SparkSession, folder: str, *, given_names: str | None = None) -> DataFrame:
+    """Replace the personal data in each document with surrogates that agree across the corpus.
+
+    ``given_names`` is a Parquet table with the ``name`` and ``gender`` of more given names than the built-in ones.
+    """
     documents = read_documents(spark, folder).select("doc_id", "text")
-    return replace_personal_data(documents, spark.conf.get(SURROGATE_KEY_SETTING, None)).selectExpr(
+    known = spark.read.parquet(given_names) if given_names else None
+    return replace_personal_data(documents, spark.conf.get(SURROGATE_KEY_SETTING, None), given_names=known).selectExpr(
         "doc_id",
         "text",
         "bigint(size(replaced)) AS n_replaced",

@@ -62,8 +62,8 @@ def measure_repetition(documents: DataFrame, rules: RepetitionRules = Repetition
     - ``spans``: the union of the repeats of ``rules.passage_words`` or more, in words from 0, end exclusive;
     - ``n_covered_words``: the words in those spans; ``longest_repeat``: in words, overlaps allowed.
 
-    Each row is measured alone and whole, so ids, repeated rows and partitioning play no part. A null or
-    empty text measures 0 throughout.
+    Each row is measured alone and whole, however long, so ids, repeated rows and partitioning play no part. A null or
+    empty text measures 0 throughout, and an empty table stays empty.
     """
     return documents.withColumn("repetition", _measures(documents, rules))
 

@@ -66,7 +66,8 @@ def assign_shards(
     :func:`text_size`. A shard differs from the mean by at most 1.6% of it, or by the largest row if that is more.
 
     Null texts form a group, and null ids come first in theirs. Rows equal in both group and id count as one large
-    row, and take consecutive slots in any order. With fewer rows than shards, some shards stay empty.
+    row, and take consecutive slots in any order. With fewer rows than shards, some shards stay empty. A very long text
+    is never split, and an empty table stays empty.
     """
     key = F.xxhash64(F.lit(sharding.seed), documents["text"] if group is None else group)
     point = F.struct(key.alias("key"), F.coalesce(documents["doc_id"].cast("long"), F.lit(LOWEST)).alias("id"))

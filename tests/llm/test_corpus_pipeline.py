@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from filinglake.scratch import materialize
-from tests.llm.corpora import edited, kept_their_values, with_columns
+from tests.llm.corpora import ODD_TEXTS, edited, kept_their_values, with_columns
 from tests.llm.test_language import invented
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -14,8 +14,8 @@ SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 def folder(spark, tmp_path_factory):
     rng, path = random.Random(20), tmp_path_factory.mktemp("corpus")
     clean, item = [invented(rng, "ka", 150) for _ in range(30)], invented(rng, "ka", 20)
-    # The address is made up for the test.
-    planted = [f"{invented(rng, 'ka', 150)} ann@mail.example.com", invented(rng, "ka", 3000)]
+    # The address and the password are made up for the test.
+    planted = [f"{invented(rng, 'ka', 150)} ann@mail.example.com password=hunter22", invented(rng, "ka", 3000)]
     planted += [None, "123", invented(rng, "unknown", 150)]
     planted += [clean[0], edited(rng, clean[1], 1), f"{clean[2][:300]} {item}"]
     rows = [(n, text, "ka" if n < 30 else None, None, text and len(text)) for n, text in enumerate(clean + planted)]
@@ -34,6 +34,7 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
         assert docs.dtypes == before and kept_their_values(rows, *names)
         assert sorted(row.doc_id for row in rows) == sorted(ids)
     assert all(row.n_chars == len(row.text) and "ann@mail" not in row.text for row in rows)
+    assert [row.doc_id for row in rows if row.text.endswith("password=<secret>")] == [30]
 
     pieces = corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()
     assert sorted(piece.doc_id for piece in pieces if piece.piece == 0) == list(range(32))
@@ -43,3 +44,17 @@ def test_each_stage_removes_what_it_is_for(spark, folder):
 @pytest.mark.parametrize("stage", dict(corpus_pipeline.STAGES).values())
 def test_an_empty_table_stays_empty(spark, folder, stage):
     assert stage(spark, spark.createDataFrame([], SCHEMA), folder).isEmpty()
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_null_empty_repeated_and_very_long_texts(spark, folder, name, stage):
+    rng = random.Random(21)
+    texts = [*ODD_TEXTS[:3], invented(rng, "ka", 120_000), *(invented(rng, "ka", 150) for _ in range(5))]
+    rows = [(number, text, "ka", None, None) for number, text in enumerate(texts)]
+    rows.append(rows[-1])
+    result = stage(spark, spark.createDataFrame(rows, SCHEMA), folder).collect()
+    if name == "packing":
+        assert sorted(piece.doc_id for piece in result if piece.piece == 0) == [row[0] for row in rows]
+        assert sum(piece.length for piece in result if piece.doc_id == 3) > 120_000
+    else:
+        assert sorted(result) == {"language_id": rows[3:], "near_duplicates": rows[:-1]}.get(name, rows)

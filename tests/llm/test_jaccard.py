@@ -87,6 +87,18 @@ def test_a_connected_family_is_not_compared_group_by_group(frame, pairs):
     assert sum(found.count() for found in pairs) < 500
 
 
+def test_four_times_the_loose_copies_open_at_most_five_times_the_pairs(frame, pairs):
+    rng, opened = random.Random(14), []
+    original = prose(rng, 200)
+    for copies in (1000, 4000):
+        documents = frame([edited(rng, original, 3) for _ in range(copies)])
+        rows = jaccard_join(documents, Similarity(group_sets=32), count_links=False).collect()
+        assert {row.component_id for row in rows} == {0}
+        opened.append(copies // 32 + sum(found.count() for found in pairs))
+        pairs.clear()
+    assert opened[1] <= 5 * opened[0]
+
+
 def test_close_copies_are_counted_without_being_compared(frame, pairs):
     rng = random.Random(13)
     original = prose(rng, 100)
@@ -122,4 +134,5 @@ def test_empty_table(frame):
 
 def test_job_equals_brute_force(spark, sample_dir, sample_documents):
     expected = brute_force([(row["doc_id"], row["text"]) for row in sample_documents])
-    assert Counter(map(tuple, near_duplicate_classes(spark, sample_dir).collect())) == expected
+    assert Counter(map(tuple, near_duplicate_classes(spark, sample_dir, count_links=True).collect())) == expected
+    assert sorted(near_duplicate_classes(spark, sample_dir).collect()) == sorted(row[:3] for row in expected.elements())

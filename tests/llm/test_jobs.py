@@ -18,6 +18,13 @@ def wordless(spark, tmp_path_factory):
     items.write.parquet(f"{path}/benchmark.parquet")
     vectors = spark.createDataFrame([(row[0], [0.0] * 64) for row in rows], "vec_id int, embedding array<float>")
     vectors.write.parquet(f"{path}/embeddings.parquet")
+    captures = [(row[0], row[1], None) for row in rows]
+    tables = {
+        "captures": spark.createDataFrame(captures, "page_id int, url string, fetched_at timestamp"),
+        "list_history": spark.createDataFrame([], "list_name string, pattern string, day date, action string"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{path}/{name}.parquet")
     return str(path)
 
 

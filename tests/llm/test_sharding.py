@@ -1,9 +1,11 @@
 import random
 import zlib
+from bisect import bisect_right
 from collections import Counter, defaultdict
 
 import pytest
 
+from filinglake.llm import sharding
 from filinglake.llm.jobs import shard_assignment
 from filinglake.llm.sharding import Sharding, assign_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, kept_their_values, prose, with_columns
@@ -50,6 +52,25 @@ def test_odd_rows(frame, shards):
     assert_gapless(rows)
 
 
+def test_ranges_and_slots_equal_a_plain_sort(frame, monkeypatch):
+    chosen, choose, rng = [], sharding._choose_splitters, random.Random(14)
+    monkeypatch.setattr(sharding, "_choose_splitters", lambda *given: chosen.append(choose(*given)) or chosen[0])
+    sharded = assign_shards(frame([prose(rng, rng.randrange(30)) for _ in range(4000)]), Sharding(3))
+    rows = sorted(sharded.selectExpr("xxhash64(0, text)", "doc_id", "text", "shard", "slot").collect())
+    ((splitters, ranges),) = chosen
+
+    members, filled = defaultdict(list), Counter()
+    for row in rows:
+        members[bisect_right(splitters, row[:2]) - 1].append(row)
+        assert row.slot == filled[row.shard]
+        filled[row.shard] += 1
+    sizes = {number: sum(size_of(row.text) for row in own) for number, own in members.items()}
+    assert ranges == [(number, sizes[number], len(own), len(own) > 1) for number, own in members.items()]
+    overfull = sharding.OVERFULL * sum(sizes.values()) / (3 * sharding.RANGES_PER_SHARD)
+    for number, own in members.items():
+        assert len({row.shard for row in own}) == 1 and (sizes[number] <= overfull or len(own) == 1)
+
+
 def test_empty_table(frame):
     assert assign_shards(frame([])).isEmpty()
 
