@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage is a function of the session, the documents that the stage before it kept, and the input folder. All but
-the last return the columns that they were given. For nulls, ties and repeated rows, see the operator that each
-calls; an empty table stays empty.
+the last return the columns that they were given. Every stage takes very long texts whole, and leaves an empty table
+empty. The first drops null and empty texts; the next three would keep them, and the last would pack their end mark.
+The second keeps one of several repeated rows; the others treat each by itself. For ties, see each stage's operator.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from filinglake.llm.jaccard import drop_near_duplicates
 from filinglake.llm.language import drop_rejected
 from filinglake.llm.packing import pack_documents
 from filinglake.llm.pii import replace_personal_data
+from filinglake.llm.secret_scan import MASK, mask_evident_secrets
 from filinglake.scratch import materialize
 
 
@@ -35,12 +37,13 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with surrogates, and bring ``n_chars`` up to date where a text changed."""
-    name = unused_name(docs, "replaced")
+    """Replace personal data with surrogates, mask credentials, and bring a changed text's ``n_chars`` up to date."""
+    name, text = unused_name(docs, "replaced"), F.col("text")
     rewritten = replace_personal_data(docs, spark.conf.get(jobs.SURROGATE_KEY_SETTING, None), name)
+    rewritten = rewritten.withColumn("text", mask_evident_secrets(text))
     if "n_chars" in docs.columns:
-        length = F.when(F.size(name) > 0, F.length("text")).otherwise(F.col("n_chars"))
-        rewritten = rewritten.withColumn("n_chars", length)
+        changed = (F.size(name) > 0) | text.contains(MASK)
+        rewritten = rewritten.withColumn("n_chars", F.when(changed, F.length(text)).otherwise(F.col("n_chars")))
     return rewritten.drop(name)
 
 
