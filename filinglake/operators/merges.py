@@ -17,9 +17,14 @@ from filinglake.operators.feed import valid_records
 from filinglake.scaling.joins import prefilter, union_all
 from filinglake.sources.fetches import succeeded
 
+# The two digits of the year in an accession number, with or without hyphens; 0 if it has another form.
+ACCESSION_YEAR = "coalesce(try_cast(substr(replace({}, '-'), 11, 2) AS int), 0)"
+MONTH_ENDED = "year(end_date) % 100 * 100 + month(end_date)"
+
 FILING_KEY = ("cik", "accession_number")
 # An accession number begins with the filer's id and the year.
 FILING_SPREAD = ("cik", "substring_index(accession_number, '-', 2)")
+FILING_PERIOD = ACCESSION_YEAR.format("accession_number")
 FILING_STORE = (
     "cik bigint, accession_number string, form string, filing_date date, primary_document string,"
     " first_seen_at timestamp, last_seen_at timestamp, fetches bigint, last_fetch_id bigint"
@@ -27,8 +32,7 @@ FILING_STORE = (
 
 FACT_KEY = ("cik", "accn", "taxonomy", "tag", "unit", "start_date", "end_date")
 FACT_SPREAD = ("cik", "accn")
-MONTH_ENDED = "year(end_date) % 100 * 100 + month(end_date)"
-FACT_PERIOD = f"coalesce(try_cast(left(split_part(accn, '-', 2), 2) AS int), 0) * 10000 + {MONTH_ENDED}"
+FACT_PERIOD = f"{ACCESSION_YEAR.format('accn')} * 10000 + {MONTH_ENDED}"
 FACT_STORE = (
     "cik bigint, accn string, taxonomy string, tag string, unit string, start_date date, end_date date,"
     " val decimal(28,6), filed date, action string, base_val decimal(28,6), record_id bigint"

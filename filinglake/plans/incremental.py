@@ -34,7 +34,9 @@ class FilingIndexStore:
     """Every periodic report ever listed, including those that have dropped off the recent lists."""
 
     def __init__(self, store: Store):
-        self._table = KeyedTable(store, "filings", merges.FILING_STORE, merges.FILING_KEY, merges.FILING_SPREAD)
+        self._table = KeyedTable(
+            store, "filings", merges.FILING_STORE, merges.FILING_KEY, merges.FILING_SPREAD, merges.FILING_PERIOD
+        )
         self._applied = KeyedTable(store, "applied_fetches", "fetch_id bigint, cik bigint", ["fetch_id"])
 
     def apply(self, submissions: DataFrame) -> None:

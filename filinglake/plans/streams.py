@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglake.defaults import BALANCE_TOLERANCE_PCT
 from filinglake.functions.dates import utc_date
 from filinglake.operators.feed import classify_records
+from filinglake.operators.merges import ACCESSION_YEAR
 from filinglake.scaling.joins import union_all
 from filinglake.scratch import cached, materialize
 from filinglake.sinks.store import Store
@@ -35,7 +36,8 @@ def stream_latest_annual_facts(
     """Keep a live table of the latest filed annual value per company, year and metric."""
     run = _open(spark, data_dir, output_dir, "stream_latest_annual_facts", state_partitions)
     latest = live_tables.latest_annual_facts(run.read("fact_feed"), run.archive.dictionary)
-    table = KeyedTable(run.store, "latest", latest.schema, live_tables.ANNUAL_FACT_KEY, ["cik", "fiscal_year"])
+    spread, period = ["cik", "fiscal_year"], "fiscal_year"
+    table = KeyedTable(run.store, "latest", latest.schema, live_tables.ANNUAL_FACT_KEY, spread, period)
     run.for_each_batch(latest, table.upsert)
     return table.read()
 
@@ -51,7 +53,8 @@ def stream_balance_check(
     """Check each balance sheet as soon as its three totals have arrived, and again after corrections."""
     run = _open(spark, data_dir, output_dir, "stream_balance_check", state_partitions)
     verdicts = live_tables.balance_verdicts(run.read("fact_feed"), run.archive.dictionary, tolerance_pct)
-    table = KeyedTable(run.store, "verdicts", verdicts.schema, live_tables.SHEET_KEY, ["cik", "accn"])
+    spread, period = ["cik", "accn"], ACCESSION_YEAR.format("accn")
+    table = KeyedTable(run.store, "verdicts", verdicts.schema, live_tables.SHEET_KEY, spread, period)
     run.for_each_batch(verdicts, table.upsert)
     return table.read()
 
@@ -82,7 +85,8 @@ def stream_revenue_extraction(
 ) -> DataFrame:
     """Extract revenue from documents as they land, replacing earlier results when one is downloaded again."""
     run = _open(spark, data_dir, output_dir, "stream_revenue_extraction", state_partitions)
-    table = KeyedTable(run.store, "revenue", live_tables.REVENUE_LINES, live_tables.TABLE_KEY)
+    period = ACCESSION_YEAR.format("accession_folder")
+    table = KeyedTable(run.store, "revenue", live_tables.REVENUE_LINES, live_tables.TABLE_KEY, period=period)
 
     def store_lines(changed_tables: DataFrame) -> None:
         with cached(changed_tables):
@@ -98,7 +102,8 @@ def stream_document_matching(
 ) -> DataFrame:
     """Match annual filings on the feed with their downloaded documents, flagging those that come late or never."""
     run = _open(spark, data_dir, output_dir, "stream_document_matching")
-    table = KeyedTable(run.store, "matches", batch_merges.MATCHES, batch_merges.MATCH_KEY, batch_merges.MATCH_SPREAD)
+    spread, period = batch_merges.MATCH_SPREAD, ACCESSION_YEAR.format("accession_folder")
+    table = KeyedTable(run.store, "matches", batch_merges.MATCHES, batch_merges.MATCH_KEY, spread, period)
     arrivals = batch_merges.filing_arrivals(run.read("fact_feed"), run.read("filing_documents"))
     run.for_each_batch(arrivals, lambda batch: batch_merges.match_arrivals(table, batch, max_wait_hours))
     return table.read().where("accn IS NOT NULL").drop("accession_folder")

@@ -103,8 +103,8 @@ class KeyedTable(LayeredTable):
     Its parts are hash buckets of ``spread``: expressions over the key, by default all of it. Whenever the table has
     grown to twice ``bucket_rows`` per bucket it is dealt into more, which over its life costs about one more write.
 
-    Loads arrive by time, and so touch every hash bucket. If the key fixes a ``period``, a small natural number, then a
-    table that outgrows its first bucket is divided by that, and only each period by hash.
+    Loads arrive by time, and so touch every hash bucket. If the key fixes a ``period``, an integer of few values, then
+    a table that outgrows its first bucket is divided by that, and only each period by hash.
     """
 
     key: Sequence[str]

@@ -7,6 +7,7 @@ from filinglake import files
 from filinglake.operators.feed import valid_records
 from filinglake.plans import incremental, streams
 from filinglake.scratch import shared_root
+from filinglake.session import session_settings
 from filinglake.sinks import tables
 from filinglake.sinks.store import Store
 from filinglake.sinks.tables import DailyLog, KeyedTable, load
@@ -105,8 +106,16 @@ def test_the_last_week_of_the_feed_reads_a_small_share_of_a_large_store(spark, s
     assert nearby.count() < 0.25 * rows.count() and table.read().count() == rows.count()
 
 
+def test_stores_divided_by_period_merge_loads_like_undivided_ones(spark, tmp_path, sample_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "KeyedTable", lambda *arguments: KeyedTable(*arguments, bucket_rows=100))
+    index = incremental.filing_index_upsert(spark, sample_dir, output_dir=str(tmp_path))
+    assert Store(spark, f"{tmp_path}/filing_index_upsert").notes()["filings"]["by_period"]
+    assert_same_rows(index.toArrow(), expected_in(sample_dir).result("filing_index_upsert"))
+
+
 def test_a_stateful_stream_writes_one_file_per_small_part(spark, odd_dir, tmp_path):
-    streams.stream_balance_check(spark, odd_dir, state_partitions=4, output_dir=str(tmp_path))
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "true"}):
+        streams.stream_balance_check(spark, odd_dir, state_partitions=4, output_dir=str(tmp_path))
     assert len(list(tmp_path.glob("stream_balance_check/*/verdicts/part=*/*.parquet"))) == 1
 
 
