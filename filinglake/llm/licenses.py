@@ -9,14 +9,13 @@ The corpus is read once and no text is shuffled, only hits. All groups and windo
 notice that is everywhere makes no hot key.
 """
 
-import json
 import string
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filinglake.functions.columns import evaluate_once
+from filinglake.functions.columns import constant, evaluate_once
 from filinglake.llm.license_texts import STANDARD_TEMPLATES, Template
 from filinglake.scaling.joins import fits_broadcast
 from filinglake.scratch import materialize
@@ -30,8 +29,8 @@ OTHER_WORD = "?"
 
 def template_table(spark: SparkSession, templates: Iterable[Template] = STANDARD_TEMPLATES) -> DataFrame:
     """Templates as the table that :func:`scan_licenses` takes."""
-    listed = F.lit(json.dumps([template._asdict() for template in templates]))
-    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(listed, f"array<{TEMPLATE}>")))
+    listed = constant([template._asdict() for template in templates], f"array<{TEMPLATE}>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
 def scan_licenses(documents: DataFrame, templates: DataFrame, gram_words: int = 3) -> DataFrame:

@@ -10,7 +10,6 @@ otherwise be most of their uncertainty. Approximations and vectors are columns o
 vector takes no join, and only approximations travel to Python.
 """
 
-import json
 from collections.abc import Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
@@ -21,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.functions.columns import constant
 from filinglake.llm.batches import arrow_function
 from filinglake.llm.ragged import as_lists
 from filinglake.scratch import materialize
@@ -139,4 +139,4 @@ class VaFile:
 
 def as_literal(numbers: np.ndarray) -> Column:
     """An array of integers, of any depth, as one constant of a plan."""
-    return F.from_json(F.lit(json.dumps(numbers.tolist())), "array<" * numbers.ndim + "long" + ">" * numbers.ndim)
+    return constant(numbers.tolist(), "array<" * numbers.ndim + "long" + ">" * numbers.ndim)
