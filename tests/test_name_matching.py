@@ -32,7 +32,8 @@ def report(cik, year, lines, kind="segment", folder=None, scale=1):
 def match(spark):
     def run(rows, **optional):
         series, archived, glossary = (
-            spark.createDataFrame(optional.get(name, []), schema) for name, schema in OPTIONAL_SCHEMAS.items()
+            spark.createDataFrame(optional.get(name, []), OPTIONAL_SCHEMAS[name])
+            for name in ("filing_series", "archived_reports", "name_synonyms")
         )
         lines = with_series_ids(spark.createDataFrame(rows, LINES), series)
         return match_names(with_archived_lines(lines, archived) if optional else lines, glossary)
