@@ -14,6 +14,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +61,9 @@ def find_contamination(
     whatever its id or length, and an empty table stays empty. A benchmark larger than ``search.block_bytes`` takes one
     pass over the corpus per block; only the matches of the further blocks are stored, and they are joined back once.
     """
-    blocks = _blocks(benchmark, search.block_bytes)
+    blocks = map(documents.sparkSession.sparkContext.broadcast, _blocks(benchmark, search.block_bytes))
     marked = documents.withColumn(name, _search_block(documents, next(blocks), search))
-    further = [materialize(_matched_texts(documents, block, search)) for block in blocks]
+    further = [_matched_texts(documents, block, search) for block in blocks]
     if not further:
         return marked
     digest, more = unused_name(marked, "digest"), unused_name(marked, "more")
@@ -110,19 +111,19 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Items]:
         yield Items.of([(item_id, bytes(text)) for item_id, text in rows])
 
 
-def _search_block(documents: DataFrame, items: Items, search: Search) -> Column:
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(items)
-    find = text_function(
-        spark, lambda texts: search_shard(texts, shared.value, search.window), FINDINGS, search.shard_bytes
-    )
-    return find(documents["text"])
+def _search_block(documents: DataFrame, items: Broadcast[Items], search: Search) -> Column:
+    def find(texts: list[bytes]) -> Columns:
+        return search_shard(texts, items.value, search.window)
+
+    return text_function(documents.sparkSession, find, FINDINGS, search.shard_bytes)(documents["text"])
 
 
-def _matched_texts(documents: DataFrame, items: Items, search: Search) -> DataFrame:
-    """The ``digest`` of each distinct text that matches an item of the block, and what was ``found`` in it."""
+def _matched_texts(documents: DataFrame, items: Broadcast[Items], search: Search) -> DataFrame:
+    """Store the ``digest`` of each distinct text that matches the block and what was ``found``; then release it."""
     found = documents.select(_text_digest().alias("digest"), _search_block(documents, items, search).alias("found"))
-    return found.where(F.size("found.hit_words") > 0).dropDuplicates(["digest"])
+    stored = materialize(found.where(F.size("found.hit_words") > 0).dropDuplicates(["digest"]))
+    items.unpersist()
+    return stored
 
 
 def _text_digest() -> Column:

@@ -5,7 +5,7 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filinglake.llm.decontamination import Items, Search, drop_contaminated, find_contamination, search_shard
@@ -54,6 +54,7 @@ def benchmark_of(spark):
 texts = st.lists(st.lists(st.sampled_from(["a ", "A, ", "b-", "é "]), max_size=12).map("".join), max_size=4)
 
 
+@settings(deadline=None, max_examples=500)
 @given(texts.filter(len), texts)
 def test_matches_equal_brute_force(documents, item_texts):
     items = [(str(8 + number % 3), text) for number, text in enumerate(item_texts)]
