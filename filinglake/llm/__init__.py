@@ -3,4 +3,7 @@
 They take a DataFrame of documents with an integer ``doc_id`` and a ``text``; other columns are ignored or
 passed through. An operator that adds a column replaces one of the same name. ``jobs`` applies each operator
 to a folder of tables. Nothing else in the library depends on this package.
+
+Results are lazy, so an operator that runs Python cannot put a setting back afterwards. Unless the session's owner has
+chosen ``spark.sql.execution.arrow.maxBytesPerBatch``, the first such operator sets it to 4 MB for the whole session.
 """

@@ -90,11 +90,11 @@ def test_a_connected_family_is_not_compared_group_by_group(frame, pairs):
 def test_four_times_the_loose_copies_open_at_most_five_times_the_pairs(frame, pairs):
     rng, opened = random.Random(14), []
     original = prose(rng, 200)
-    for copies in (1000, 4000):
+    for copies in (4000, 16_000):
         documents = frame([edited(rng, original, 3) for _ in range(copies)])
-        rows = jaccard_join(documents, Similarity(group_sets=32), count_links=False).collect()
+        rows = jaccard_join(documents, count_links=False).collect()
         assert {row.component_id for row in rows} == {0}
-        opened.append(copies // 32 + sum(found.count() for found in pairs))
+        opened.append(copies // Similarity.group_sets + sum(found.count() for found in pairs))
         pairs.clear()
     assert opened[1] <= 5 * opened[0]
 
