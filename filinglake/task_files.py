@@ -5,6 +5,7 @@ or an underscore, and fail on a colon. These functions take any name and any num
 Arrow's file systems, so the storage must be one that Arrow opens: a shared mount, HDFS, S3, GCS or Azure.
 """
 
+import errno
 import math
 import os
 import uuid
@@ -100,11 +101,18 @@ def look_up_paths(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Re
     """Within a task: the entry of each ``path``. One that nothing below ``uri`` has, or can have, gets no size."""
     file_system, root = fs.FileSystem.from_uri(uri)
 
-    def look_up(path: str) -> dict:
-        possible = "\0" not in path and {"", ".", ".."}.isdisjoint(path.split("/"))
-        return {"path": path, **_entry(file_system.get_file_info(f"{root}/{path}") if possible else NO_FILE)}
-
-    return _in_batches(map(look_up, _paths(batches)))
+    def look_up(path: str) -> fs.FileInfo:
+        if "\0" in path or not {"", ".", ".."}.isdisjoint(path.split("/")):
+            return NO_FILE
+        try:
+            return file_system.get_file_info(f"{root}/{path}")
+        except OSError as error:
+            # Any other failure may pass, so the task is left to be tried again.
+            if error.errno not in (errno.EACCES, errno.ENAMETOOLONG):
+                raise
+            return NO_FILE
+
+    return _in_batches({"path": path, **_entry(look_up(path))} for path in _paths(batches))
 
 
 def list_folders(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:

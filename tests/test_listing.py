@@ -113,7 +113,7 @@ def test_a_manifest_loads_odd_and_empty_files_and_reports_the_missing(spark, tmp
         "documents/1/_2/.a b:é.htm": "one",
         "documents/3/4/k.htm": "two",
     }
-    absent = ["companyfacts/CIK9.json", "documents/1/../../../secret.txt"]
+    absent = ["companyfacts/CIK9.json", "documents/1/../../../secret.txt", f"documents/1/{'x' * 300}"]
     lines = [*files, *absent, "./submissions/CIK1.json", "documents/3", "", "elsewhere/file"]
     unfinished = {"submissions/CIK5.json": "{", "../secret.txt": "outside"}
     folder = land(tmp_path / "landing", files | unfinished | {"manifest/2024/a.txt": "\r\n".join(lines)})
