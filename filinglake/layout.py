@@ -1,6 +1,7 @@
 """Raw tables laid out by ranges of company ids, so that reading a few companies costs what they hold::
 
     submissions.parquet/ciks=1750_320193/part-....parquet
+    submissions.parquet/load=5f0c1a9e/ciks=2488_19617/part-....parquet      a later load, with ranges of its own
 
 A folder's name gives its first and last id, so a reader opens only the folders that can hold its companies. Inside,
 rows are sorted by ``cik`` in small row groups and pages, which Parquet's statistics then skip. Ranges are cut by
@@ -25,6 +26,7 @@ from filinglake.scaling.ranking import rank_values
 
 RANGE_COLUMN = "ciks"
 RANGE_FOLDER = re.compile(rf"{RANGE_COLUMN}=(-?[0-9]+)_(-?[0-9]+)")
+LOAD_PREFIX = "load="
 # A table has at most twice this many ranges. Those of a larger table have several files each.
 MAX_RANGES = 8192
 # Parquet's own limit on the rows of a page.
@@ -97,7 +99,7 @@ def deal_to_ranges(rows: DataFrame, ranges: Sequence[CompanyRange], spread_by: s
 
 def has_ranges(names: Sequence[str]) -> bool:
     """Whether a table with these top-level ``names`` is laid out by ranges."""
-    return any(map(RANGE_FOLDER.fullmatch, names))
+    return any(RANGE_FOLDER.fullmatch(name) or name.startswith(LOAD_PREFIX) for name in names)
 
 
 def names_holding(names: Sequence[str], ciks: Sequence[int]) -> list[str]:

@@ -12,10 +12,12 @@ from filinglake.operators.disclosures import unpivot_revenue_years
 from filinglake.operators.registry import resolve_tickers, unnest_registry, unresolved_tickers
 from filinglake.scaling.joins import union_all
 from filinglake.scratch import cached, empty, materialize
+from filinglake.sinks.archive import ArchiveWriter
 from filinglake.sinks.csv import read_csv
-from filinglake.sinks.store import Commit, publish
+from filinglake.sinks.store import Commit, Store, publish
 from filinglake.sources.archive import ALL_SCHEMAS, Archive
 from filinglake.sources.dictionary import MetricDictionary
+from filinglake.sources.fetches import COMPANY_KEY, DOCUMENT_KEY, judge_arrivals
 from filinglake.sources.landing import CURRENT_REGISTRY, MANIFEST, Landing, read_manifest
 from filinglake.sources.payloads import REGISTRY, parse_bodies
 
@@ -40,6 +42,8 @@ COMPANY_TABLES = {
     "fact_feed": ("record_id", None),
 }
 BYTES_BESIDE_BODY = 128
+# The tables that landed files go into, each with what one file stands for.
+FETCH_KEYS = {"submissions": COMPANY_KEY, "company_facts": COMPANY_KEY, "filing_documents": DOCUMENT_KEY}
 
 
 def landed_files_load(
@@ -47,20 +51,64 @@ def landed_files_load(
     landing_dir: str,
     *,
     use_manifest: bool = True,
+    registered_only: bool = False,
     layout: Layout = Layout(),
     output_dir: str | None = None,
 ) -> DataFrame:
     """Load a landing folder of per-company JSON files and filing documents into raw tables, and list the files.
 
     If the folder has a ``manifest``, the files that it names are loaded and no folder is listed; see
-    ``landing_audit``. The output is an archive on which the other jobs can run, laid out by ranges of companies, with
-    the standard metric dictionary and today's registry if that has landed. Unreadable, misnamed and missing files
-    are listed in ``quarantine``. Empty files are loaded like any other, but left out of the returned list.
+    ``landing_audit``. ``registered_only`` needs no manifest for that: all tasks share the work of looking up the
+    payloads of the registry's companies by name, and other companies are left out.
+
+    The output is an archive on which the other jobs can run, laid out by ranges of companies, with the standard
+    metric dictionary and today's registry if that has landed. Unreadable, misnamed and missing files are listed in
+    ``quarantine``. Empty files are loaded like any other, but left out of the returned list.
     """
-    by_manifest = use_manifest and files.exists(spark, f"{landing_dir}/{MANIFEST}")
-    landing = Landing.from_manifest(spark, landing_dir) if by_manifest else Landing.of(spark, landing_dir)
+    landing, registry = _find_files(spark, landing_dir, use_manifest, registered_only)
     with publish(spark, output_dir, "landed_files_load") as output:
-        return _write_archive(replace(landing, layout=layout), _parse_registry(landing), output)
+        return _write_archive(replace(landing, layout=layout), registry, output)
+
+
+def landed_files_refresh(
+    spark: SparkSession,
+    landing_dir: str,
+    *,
+    archive_dir: str | None = None,
+    use_manifest: bool = True,
+    registered_only: bool = False,
+    layout: Layout = Layout(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Add the files that have landed or changed since the last load to an archive, and list what each changed.
+
+    Files are found as in ``landed_files_load``. Apart from the registry, one is opened only if the archive lacks its
+    path and time of modification. Earlier downloads stay as history, also when their files are gone, and reports on a
+    few tickers still open only those companies' ranges. A readable registry supersedes the archive's.
+
+    The archive is ``archive_dir``, or ``archive`` in the job's output folder; a first run creates it. Each run
+    publishes its ``inventory`` and ``quarantine``. What it was interrupted in or could not open, the next run loads.
+    """
+    store = Store.for_job(spark, output_dir, "landed_files_refresh")
+    target = ArchiveWriter(Archive(spark, archive_dir or f"{store.folder}/archive"), layout)
+    landing, registry = _find_files(spark, landing_dir, use_manifest, registered_only)
+    new = replace(landing, layout=layout).without(union_all(map(target.stored, FETCH_KEYS)))
+
+    described = []
+    for table, scan in _scan_tables(new).items():
+        added, key = target.append(table, scan.dropna(), new.ranges[table]), FETCH_KEYS[table]
+        changes = judge_arrivals(added.select("path", "fetch_id", *key), target.stored(table), key)
+        described.append(_describe_files(table, added).join(changes.select("path", "change"), "path"))
+    if not target.archive.has("company_tickers") or not registry.where("payload IS NOT NULL").isEmpty():
+        target.replace("company_tickers", _as_company_tickers(registry))
+    if target.stored("metric_tags").isEmpty():
+        target.replace("metric_tags", MetricDictionary.of().to_table(spark))
+
+    with store.commit() as output:
+        inventory = output.write("inventory", union_all(described))
+        unopened = new.company_paths().join(inventory, "path", "left_anti").withColumn("reason", F.lit("missing"))
+        output.write("quarantine", union_all([_quarantine(new, registry, inventory), unopened]))
+    return inventory.where("characters > 0")
 
 
 def requested_files_load(
@@ -151,6 +199,18 @@ def disclosures_reload(spark: SparkSession, exports_dir: str) -> DataFrame:
     )
 
 
+def _find_files(
+    spark: SparkSession, landing_dir: str, use_manifest: bool, registered_only: bool
+) -> tuple[Landing, DataFrame]:
+    """The files to load, and the parsed registry."""
+    if registered_only:
+        registry = _parse_registry(Landing.of(spark, landing_dir, [CURRENT_REGISTRY]))
+        return Landing.of_companies(_as_company_tickers(registry), landing_dir), registry
+    by_manifest = use_manifest and files.exists(spark, f"{landing_dir}/{MANIFEST}")
+    landing = Landing.from_manifest(spark, landing_dir) if by_manifest else Landing.of(spark, landing_dir)
+    return landing, _parse_registry(landing)
+
+
 def _parse_registry(landing: Landing) -> DataFrame:
     return materialize(parse_bodies(landing.scan_current_registry(), REGISTRY))
 
@@ -159,23 +219,30 @@ def _write_archive(landing: Landing, registry: DataFrame, output: Commit) -> Dat
     """Write the raw tables, ``inventory`` and ``quarantine``, and return the inventory's non-empty files."""
     output.write("company_tickers.parquet", _as_company_tickers(registry))
     output.write("metric_tags.parquet", MetricDictionary.of().to_table(output.spark))
-    scans = {
-        "submissions": landing.scan_submissions(),
-        "company_facts": landing.scan_company_facts(),
-        "filing_documents": landing.scan_filing_documents(),
-    }
     described = [
         _describe_files(table, landing.layout.write(scan, landing.ranges[table], output.path(f"{table}.parquet")))
-        for table, scan in scans.items()
+        for table, scan in _scan_tables(landing).items()
     ]
     inventory = output.write("inventory", union_all(described))
+    output.write("quarantine", _quarantine(landing, registry, inventory))
+    return inventory.where("characters > 0")
+
+
+def _scan_tables(landing: Landing) -> dict[str, DataFrame]:
+    return {
+        "submissions": landing.scan_submissions(),
+        "company_facts": landing.scan_company_facts(),
+        "filing_documents": landing.scan_filing_documents(),
+    }
+
+
+def _quarantine(landing: Landing, registry: DataFrame, inventory: DataFrame) -> DataFrame:
     quarantined = [
         inventory.where("NOT readable OR characters IS NULL").selectExpr("path", "cik", "'unreadable' AS reason"),
         registry.where("payload IS NULL").selectExpr("path", "'unreadable' AS reason"),
         landing.left_out(),
     ]
-    output.write("quarantine", union_all(quarantined))
-    return inventory.where("characters > 0")
+    return union_all(quarantined)
 
 
 def _body_sizes(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,6 @@
 """The raw tables: everything that was downloaded or delivered, exactly as it came."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake import files
-from filinglake.layout import has_ranges, names_holding
+from filinglake.layout import LOAD_PREFIX, has_ranges, names_holding
 from filinglake.scratch import empty
 from filinglake.sources.dictionary import MetricDictionary
 
@@ -45,12 +45,15 @@ OPTIONAL_SCHEMAS = {
 }
 ALL_SCHEMAS = SCHEMAS | OPTIONAL_SCHEMAS
 
+VERSION_PREFIX = "version="
+
 
 @dataclass(frozen=True)
 class Archive:
     """A folder in which each raw table is a Parquet file or dataset called ``NAME.parquet``.
 
     Of a table that is laid out as ``filinglake.layout`` describes, only the ranges with one of ``ciks`` are opened.
+    Of one that has folders called ``version=N``, only the last finished one counts.
     """
 
     spark: SparkSession
@@ -83,7 +86,9 @@ class Archive:
         schema, paths = ALL_SCHEMAS[name], [self.path(name)]
         names = files.list_names(self.spark, paths[0])
         if (ranged := has_ranges(names)) and self.ciks is not None:
-            paths = [f"{paths[0]}/{held}" for held in names_holding(names, self.ciks)]
+            paths = list(self._ranges_held(paths[0], names))
+        elif any(own.startswith(VERSION_PREFIX) for own in names):
+            paths = self._last_version(paths[0], names)
         if not paths:
             return empty(self.spark, schema)
         table = self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=ranged)
@@ -97,3 +102,19 @@ class Archive:
     def dictionary(self) -> MetricDictionary:
         """The archive's metric dictionary."""
         return MetricDictionary.from_table(self.table("metric_tags"))
+
+    def _ranges_held(self, folder: str, names: Sequence[str]) -> Iterator[str]:
+        for name in names_holding(names, self.ciks):
+            path = f"{folder}/{name}"
+            if name.startswith(LOAD_PREFIX):
+                yield from self._ranges_held(path, files.list_names(self.spark, path))
+            else:
+                yield path
+
+    def _last_version(self, folder: str, names: Sequence[str]) -> list[str]:
+        """The files of the last version that has any, or else those that the table began with."""
+        versions = [f"{folder}/{name}" for name in reversed(names) if name.startswith(VERSION_PREFIX)]
+        for version in [*versions, folder]:
+            if found := [name for name in files.list_names(self.spark, version) if name.endswith(".parquet")]:
+                return [f"{version}/{name}" for name in found]
+        return []

@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.scaling.joins import fits_broadcast, sieve
+from filinglake.scaling.joins import fits_broadcast, prefilter, sieve
 from filinglake.scratch import materialize
 
 COMPANY_KEY = ("cik",)
 DOCUMENT_KEY = ("cik", "accession_folder", "document_name")
+CURRENT_FETCH_ID = "max_by(fetch_id, struct(fetched_at, fetch_id))"
 
 Parser = Callable[[DataFrame], DataFrame]
 
@@ -31,7 +32,18 @@ def never_fetched(fetches: DataFrame) -> DataFrame:
 
 def current_fetches(fetches: DataFrame, key: Sequence[str] = COMPANY_KEY) -> DataFrame:
     """``key`` and the ``fetch_id`` of its latest successful fetch, whether or not that is readable."""
-    return succeeded(fetches).groupBy(*key).agg(F.expr("max_by(fetch_id, struct(fetched_at, fetch_id)) AS fetch_id"))
+    return succeeded(fetches).groupBy(*key).agg(F.expr(f"{CURRENT_FETCH_ID} AS fetch_id"))
+
+
+def judge_arrivals(arrived: DataFrame, fetches: DataFrame, key: Sequence[str] = COMPANY_KEY) -> DataFrame:
+    """Add the ``change`` that each of ``arrived``, which are among ``fetches``, has made to its ``key``.
+
+    It is ``added`` as the key's only successful fetch, has ``replaced`` another as the current one, or is ``stale``.
+    """
+    touched = succeeded(prefilter(fetches, arrived, "cik")).groupBy(*key)
+    standing = touched.agg(F.expr(f"{CURRENT_FETCH_ID} AS current_id"), F.count("*").alias("fetches"))
+    change = "CASE WHEN fetch_id != current_id THEN 'stale' WHEN fetches > 1 THEN 'replaced' ELSE 'added' END"
+    return arrived.join(standing, list(key)).select(*arrived.columns, F.expr(change).alias("change"))
 
 
 def parse_fetches(

@@ -13,7 +13,7 @@ is read, so the bodies can be written in the order of ``filinglake.layout`` with
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Self
 
@@ -25,6 +25,7 @@ from filinglake.functions.dates import parse_date
 from filinglake.functions.identifiers import normalize_cik
 from filinglake.layout import RANGE_COLUMN, CompanyRange, Layout, deal_to_ranges
 from filinglake.scaling.joins import union_all
+from filinglake.scratch import materialize
 
 CURRENT_REGISTRY = "company_tickers.json"
 MANIFEST = "manifest"
@@ -74,6 +75,11 @@ class Landing:
         paths = companies.where("cik IS NOT NULL").select(F.explode(own).alias("path"))
         return cls(folder, task_files.list_files(paths, folder).where("size IS NOT NULL"))
 
+    def without(self, fetches: DataFrame) -> Self:
+        """Leave out the files that have not changed since they were loaded as one of ``fetches``. None is opened."""
+        loaded = fetches.select("fetch_id")
+        return replace(self, listed=materialize(self.listed.join(loaded, _fetch_id() == loaded.fetch_id, "left_anti")))
+
     @cached_property
     def ranges(self) -> dict[str, list[CompanyRange]]:
         """The ranges of companies that each raw table's files are read in."""
@@ -111,6 +117,10 @@ class Landing:
         named = {"accession_folder": _path_part(DOCUMENT_PATH, 2), "document_name": _path_part(DOCUMENT_PATH, 3)}
         return self._as_fetches("filing_documents").withColumns(named).withColumnRenamed("body", "html")
 
+    def company_paths(self) -> DataFrame:
+        """The ``path`` of each file that the scans of payloads and documents open."""
+        return union_all(self._company_files(table).select("path") for table in COMPANY_FILES)
+
     def left_out(self) -> DataFrame:
         """The ``path`` of each file that the scans skip, and the ``reason``: it is missing, or names no company."""
         nameless = (
@@ -128,10 +138,9 @@ class Landing:
         return self._present.withColumn("cik", _company(COMPANY_FILES[table][1])).where("cik IS NOT NULL")
 
     def _as_fetches(self, table: str) -> DataFrame:
-        """The id is a hash, so that a file keeps it when loaded again and separate loads can be combined."""
         dealt = deal_to_ranges(self._company_files(table), self.ranges[table], "path")
         return task_files.read_texts(dealt, self.folder).select(
-            F.xxhash64("path", "modified_at").alias("fetch_id"),
+            _fetch_id().alias("fetch_id"),
             "cik",
             F.col("modified_at").alias("fetched_at"),
             F.lit(200).alias("http_status"),
@@ -148,6 +157,11 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return paths.where(F.substring_index("path", "/", 1).isin(*LOADED_NAMES))
 
 
+def _fetch_id() -> Column:
+    """The id is a hash, so that a file keeps it when loaded again and separate loads can be combined."""
+    return F.xxhash64("path", "modified_at")
+
+
 def _company(pattern: str) -> Column:
     return _path_part(pattern, 1).try_cast("bigint")
 

@@ -146,3 +146,17 @@ def test_chosen_tickers_are_loaded_without_listing_the_payload_folders(spark, tm
     assert tuples(inventory, "path") == [(path,) for path in own]
     output = Store(spark, f"{tmp_path}/requested_files_load").latest()
     assert tuples(output.read("unknown_tickers"), "ticker") == [("Z",)] and output.read("quarantine").isEmpty()
+
+
+def test_the_registry_shares_a_flat_folder_among_tasks_without_a_manifest(spark, tmp_path, folders_listed, stages):
+    registry = json.dumps({cik: {"cik_str": cik // 2, "ticker": f"T{cik}"} for cik in range(2 * FILES + 10)})
+    own = [f"{name}/CIK{cik:010d}.json" for name in ("companyfacts", "submissions") for cik in range(FILES)]
+    files = dict.fromkeys(own, "{}") | {own[0]: "", own[1]: "{", "submissions/CIK0000999999.json": "{}"}
+    folder = land(tmp_path / "landing", files | {"company_tickers.json": registry})
+    folders_listed()
+    with session_settings(spark, EIGHT_TASKS):
+        inventory = landed_files_load(spark, folder, registered_only=True, output_dir=str(tmp_path))
+    assert tuples(inventory, "path") == [(path,) for path in own[1:]]
+    assert max(rows_per_task(stages[-1].where("size IS NOT NULL"))) < FILES / 3
+    quarantine = Store(spark, f"{tmp_path}/landed_files_load").latest().read("quarantine")
+    assert tuples(quarantine, "path", "reason") == [(path, "unreadable") for path in own[:2]]
