@@ -13,7 +13,7 @@ from filinglake.llm.jaccard import Similarity, jaccard_join
 from filinglake.llm.language import LanguageModel, identify_languages, train_language_model
 from filinglake.llm.license_texts import BASE_PHRASES
 from filinglake.llm.licenses import scan_licenses, template_table
-from filinglake.llm.packing import Packing, pack_documents, packing_gap
+from filinglake.llm.packing import Packing, pack_documents, packing_gap, repack_underfull
 from filinglake.llm.periodic_runs import RUN_FIELDS, Periodicity, collapse_runs
 from filinglake.llm.pii import replace_personal_data
 from filinglake.llm.repetition import RepetitionRules, measure_repetition
@@ -77,12 +77,13 @@ def sequence_packing(
 ) -> DataFrame:
     """Pack the tokenized documents into few training sequences, and tell where each piece went.
 
-    No packing has fewer sequences than ``lower_bound``, and this one has ``gap`` more. ``exhaustive`` lifts the limit
-    on each pool's search.
+    What the pools leave underfull is packed again across them. No packing has fewer sequences than ``lower_bound``,
+    and this one has ``gap`` more. ``exhaustive`` lifts the limit on each pool's search.
     """
     packing = Packing(capacity, pool_documents=pool_documents, max_steps=None if exhaustive else max_steps)
     pieces = pack_documents(read_documents(spark, folder), tokenizer_file, packing)
-    placed = materialize(pieces.select("doc_id", "piece", "start", "length", ids_checksum(), "sequence_id", "offset"))
+    digests = pieces.select("doc_id", "piece", "start", "length", ids_checksum(), "sequence_id", "offset", "room")
+    placed = repack_underfull(materialize(digests), packing).drop("room")
     bound, gap = packing_gap(placed, capacity)
     return placed.selectExpr("*", f"{bound}L AS lower_bound", f"{gap}L AS gap")
 

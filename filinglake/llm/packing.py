@@ -2,7 +2,7 @@
 
 Documents are dealt by hash into pools, so that each pool has the corpus's own mix of lengths however the input is
 sorted or skewed. One task tokenizes a pool and packs it by bin completion. Working pool by pool costs about half a
-sequence per pool, against the thousands that a pool fills.
+sequence per pool, against the thousands that a pool fills; :func:`repack_underfull` wins that back.
 """
 
 import math
@@ -10,6 +10,7 @@ import os
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import count, groupby
 from operator import itemgetter
 from pathlib import Path
@@ -18,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.batches import Columns, as_columns, map_batches, portions
+from filinglake.llm.batches import Columns, as_columns, map_batches, map_groups, portions
 from filinglake.llm.bin_completion import fewest_bins_bound, pack_sizes
 from filinglake.llm.tokens import ID_TYPE, TextEncoder
+from filinglake.scaling.joins import union_all
+from filinglake.scratch import materialize
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
-PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long"
+PIECES = "doc_id long, piece int, start long, length long, ids binary, sequence_id long, offset long, room long"
 PIECES_PER_BATCH = 1024
 
 
@@ -46,7 +49,8 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, pack
 
     A document longer than a sequence is cut into full pieces and a rest; no other is cut. Columns: ``doc_id``,
     ``piece`` (from 0), ``start`` (the document's ids before it), ``length``, ``ids`` (little-endian unsigned 32-bit
-    numbers), ``sequence_id`` (not consecutive) and ``offset`` (in the sequence, gapless from 0).
+    numbers), ``sequence_id`` (not consecutive), ``offset`` (in the sequence, gapless from 0) and ``room`` (the ids
+    that the sequence lacks).
 
     A null or empty text is the end id alone, a very long one is packed whole, and an empty table gives no pieces.
     Every row is packed, also where its id is null or repeated. The result does not depend on the input's order or
@@ -65,11 +69,32 @@ def pack_documents(documents: DataFrame, tokenizer_file: str | None = None, pack
 
     def pack_pools(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
         for pool, pieces in groupby(_cut(batches, encoder.value, packing), itemgetter("pool")):
-            yield from _lay_out(_fill_sequences(pieces, packing), first_id=pool << 32)
+            yield from _lay_out(_fill_sequences(pieces, packing), count(pool << 32), packing.capacity)
 
     return map_batches(dealt, pack_pools, PIECES)
 
 
+def repack_underfull(pieces: DataFrame, packing: Packing = Packing()) -> DataFrame:
+    """The stored result of :func:`pack_documents`, with the sequences that have room packed again across pools.
+
+    Full sequences are not moved. The others are dealt whole into new pools, each of which keeps its layout unless
+    the search finds one at least as short, so there are never more sequences than before. That is repeated for as
+    long as it halves the pools. Only ``sequence_id``, ``offset`` and ``room`` change, and besides them only ``length``
+    is needed. Every row stays, and an empty table stays empty.
+    """
+    settled, earlier_pools, repack = [], math.inf, partial(_repack, packing=packing)
+    while True:
+        loose = pieces.where("room > 0")
+        waiting, room = loose.selectExpr("count(*)", "coalesce(sum(IF(offset = 0, room, 0)), 0)").first()
+        pools = math.ceil(waiting / packing.pool_documents)
+        if room < packing.capacity or 2 * pools > earlier_pools:
+            return union_all([*settled, pieces])
+        settled.append(pieces.where("room = 0"))
+        dealt = loose.selectExpr(f"pmod(xxhash64(sequence_id, {pools}), {pools}) AS pool", "struct(*) AS piece")
+        pieces = materialize(map_groups(dealt, "pool", repack, dealt.drop("pool").schema.toDDL()).select("piece.*"))
+        earlier_pools = pools
+
+
 def packing_gap(pieces: DataFrame, capacity: int = Packing.capacity) -> tuple[int, int]:
     """A number of sequences that no packing of all the ``pieces`` can beat, and how many more than that they take."""
     by_length = pieces.groupBy("length").agg(F.count("*"), F.count_if(F.col("offset") == 0)).collect()
@@ -125,13 +150,27 @@ def _pack_pieces(pieces: list[dict], packing: Packing) -> Iterator[list[dict]]:
         yield [by_length[length].pop() for length in lengths]
 
 
-def _lay_out(sequences: Iterable[list[dict]], first_id: int) -> Iterator[Columns]:
+def _repack(batches: Iterable[pa.RecordBatch], packing: Packing) -> Columns:
+    """The new sequences take over the ids of the old ones, which no other pool has."""
+    pieces = sorted(pa.Table.from_batches(batches)["piece"].to_pylist(), key=itemgetter("sequence_id", "offset"))
+    ids = [piece["sequence_id"] for piece in pieces if piece["offset"] == 0]
+    sequences = list(_pack_pieces(pieces, packing))
+    if len(sequences) <= len(ids):
+        pieces = [piece for own in zip(sequences, ids) for piece in _place(*own, packing.capacity)]
+    return {"piece": pieces}
+
+
+def _place(sequence: list[dict], sequence_id: int, capacity: int) -> Iterator[dict]:
+    offset, room = 0, capacity - sum(piece["length"] for piece in sequence)
+    for piece in sequence:
+        yield {**piece, "sequence_id": sequence_id, "offset": offset, "room": room}
+        offset += piece["length"]
+
+
+def _lay_out(sequences: Iterable[list[dict]], ids: Iterable[int], capacity: int) -> Iterator[Columns]:
     rows = []
-    for sequence_id, sequence in zip(count(first_id), sequences):
-        offset = 0
-        for piece in sequence:
-            rows.append({**piece, "sequence_id": sequence_id, "offset": offset})
-            offset += piece["length"]
+    for sequence, sequence_id in zip(sequences, ids):
+        rows += _place(sequence, sequence_id, capacity)
         if len(rows) >= PIECES_PER_BATCH:
             yield as_columns(rows)
             rows = []

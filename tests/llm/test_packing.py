@@ -14,8 +14,9 @@ from tokenizers import Tokenizer
 
 from filinglake.llm.bin_completion import best_fit, fewest_bins_bound, pack_sizes
 from filinglake.llm.jobs import sequence_packing
-from filinglake.llm.packing import DEFAULT_TOKENIZER, Packing, assemble_sequences, pack_documents
+from filinglake.llm.packing import DEFAULT_TOKENIZER, Packing, assemble_sequences, pack_documents, repack_underfull
 from filinglake.llm.tokens import TextEncoder
+from filinglake.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, prose, with_columns
 
 
@@ -99,6 +100,28 @@ def test_odd_rows_come_back_whole_however_they_are_partitioned(frame):
     assert pack_documents(frame([])).isEmpty()
 
 
+def test_repacking_wins_back_what_the_pools_waste_and_moves_no_full_sequence(frame):
+    rng, packing = random.Random(9), Packing(capacity=64, pool_documents=40)
+    rows = [*enumerate(" ".join(["a"] * rng.randrange(40)) for _ in range(1200)), (None, None), (3, ""), (3, "")]
+    pooled = materialize(with_columns(pack_documents(frame(rows), packing=packing), "pool"))
+    before, after = pooled.collect(), repack_underfull(pooled, packing).collect()
+    assert sorted((piece[:5] for piece in after), key=str) == sorted(expected_pieces(rows, 64), key=str)
+    assert {piece for piece in before if not piece.room} <= set(after)
+    assert sorted(64 - piece.room for piece in after if not piece.offset) == sorted(sequence_lengths(after))
+    bound = fewest_bins_bound([piece.length for piece in before], 64)
+    assert len(sequence_lengths(before)) >= bound + 10 and len(sequence_lengths(after)) <= bound + 3
+    assert max(sequence_lengths(after)) == 64
+    assert set(repack_underfull(pooled.repartition(5), packing).collect()) == set(after)
+    assert repack_underfull(pooled.limit(0), packing).isEmpty()
+
+
+def test_repacking_keeps_a_layout_that_its_search_cannot_match(frame):
+    texts = [" ".join(["a"] * (size - 1)) for size in (8, 6, 6) * 30]
+    best = materialize(pack_documents(frame(texts), packing=Packing(capacity=21)))
+    assert len(sequence_lengths(best.collect())) == 30 < len(best_fit((8, 6, 6) * 30, 21))
+    assert set(repack_underfull(best, Packing(capacity=21, max_steps=0)).collect()) == set(best.collect())
+
+
 def test_job_packs_at_least_as_tightly_as_best_fit(spark, sample_dir, sample_documents):
     pieces = sequence_packing(spark, sample_dir).collect()
     expected = expected_pieces([(row["doc_id"], row["text"]) for row in sample_documents], 2048)
