@@ -75,8 +75,20 @@ def cluster_embeddings(embeddings: DataFrame, clustering: Clustering = Clusterin
         return Clusters(centroids.reshape(0, clustering.dimensions), empty(embeddings.sparkSession, MEMBERS))
     for _ in range(clustering.rounds):
         centroids = _move_to_means(file.assign(centroids), centroids)
-    members = file.assign(centroids).select("vec_id", "cluster", "distance", "contenders")
-    return Clusters(centroids, materialize(members))
+    return _settle(file, centroids)
+
+
+def assign_embeddings(embeddings: DataFrame, centroids: np.ndarray, clustering: Clustering = Clustering()) -> Clusters:
+    """Put further embeddings into the clusters of an earlier run's ``centroids``, which do not move.
+
+    So a later load gets the same cluster numbers as the corpus it joins. Rows are treated as in
+    :func:`cluster_embeddings`, and without centroids none gets a cluster.
+    """
+    file = VaFile.build(_integer_vectors(embeddings, clustering), clustering.bits)
+    if not len(centroids) or file.rows.isEmpty():
+        return Clusters(centroids, empty(embeddings.sparkSession, MEMBERS))
+    file.grid.require_near(centroids)
+    return _settle(file, centroids)
 
 
 def _integer_vectors(embeddings: DataFrame, clustering: Clustering) -> DataFrame:
@@ -88,6 +100,11 @@ def _integer_vectors(embeddings: DataFrame, clustering: Clustering) -> DataFrame
     return usable.select(F.col("vec_id").cast("long"), vector.alias("vector"))
 
 
+def _settle(file: VaFile, centroids: np.ndarray) -> Clusters:
+    members = file.assign(centroids).select("vec_id", "cluster", "distance", "contenders")
+    return Clusters(centroids, materialize(members))
+
+
 def _move_to_means(assigned: DataFrame, centroids: np.ndarray) -> np.ndarray:
     values = assigned.select("cluster", F.posexplode("vector").alias("dimension", "value"))
     sums = values.groupBy("cluster", "dimension").agg(F.sum("value"), F.count("*")).toArrow()

@@ -10,7 +10,7 @@ otherwise be most of their uncertainty. Approximations and vectors are columns o
 vector takes no join, and only approximations travel to Python.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from statistics import NormalDist
 from typing import Self
@@ -48,8 +48,7 @@ class Grid:
             raise ValueError("A cell number has 1 to 8 bits.")
         values = vectors.select(F.posexplode("vector").alias("dimension", "value"))
         moments = values.groupBy("dimension").agg(*(f("value") for f in (F.min, F.max, F.avg, F.stddev_pop))).collect()
-        if sum((highest - lowest) ** 2 for _, lowest, highest, _, _ in moments) >= MAX_SQUARED_DIAMETER:
-            raise ValueError("The vectors are too far apart for their squared distances to fit in 64 bits.")
+        _require_small(highest - lowest for _, lowest, highest, _, _ in moments)
 
         quantiles = np.array([NormalDist(sigma=2**0.5).inv_cdf(cell / 2**bits) for cell in range(1, 2**bits)])
         # Cells narrower than one integer would be wasted.
@@ -62,6 +61,11 @@ class Grid:
             edges.append([first, *np.clip(np.ceil(inner), first, last), last])
         return cls(bits, np.array(origin, np.int64), np.array(edges, np.int64))
 
+    def require_near(self, centroids: np.ndarray) -> None:
+        """Refuse centroids that lie so far outside the grid that a squared distance could overflow."""
+        corners = np.vstack([centroids, self.origin + self.edges[:, 0], self.origin + self.edges[:, -1] - 1])
+        _require_small(max(values) - min(values) for values in corners.T.tolist())
+
     def approximate(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per vector: its cell numbers packed into bytes, and its squared distance from the origin."""
         offsets = vectors - self.origin
@@ -140,3 +144,8 @@ class VaFile:
 def as_literal(numbers: np.ndarray) -> Column:
     """An array of integers, of any depth, as one constant of a plan."""
     return constant(numbers.tolist(), "array<" * numbers.ndim + "long" + ">" * numbers.ndim)
+
+
+def _require_small(extents: Iterable[int]) -> None:
+    if sum(extent**2 for extent in extents) >= MAX_SQUARED_DIAMETER:
+        raise ValueError("The vectors are too far apart for their squared distances to fit in 64 bits.")

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from filinglake.llm import jobs
-from filinglake.llm.clustering import Clustering, cluster_embeddings
+from filinglake.llm.clustering import Clustering, assign_embeddings, cluster_embeddings
 from filinglake.llm.va_file import Grid, VaFile
 from tests.archives import tuples
 from tests.llm.corpora import with_columns
@@ -101,6 +101,21 @@ def test_distances_that_would_overflow_are_refused(spark):
         cluster_embeddings(embeddings, Clustering(dimensions=1))
 
 
+def test_later_embeddings_join_the_nearest_of_given_centroids_even_outside_their_own_range(spark):
+    noise, clustering = np.random.default_rng(3), Clustering(dimensions=6, scale=1.0)
+    centroids, vectors = noise.integers(-90, 90, (7, 6)), noise.integers(-40, 40, (300, 6))
+    centroids[5] = centroids[2]
+    pairs = [*enumerate(vectors.astype(float).tolist()), (300, None), (301, [math.nan] * 6)]
+    embeddings = with_columns(spark.createDataFrame(pairs, "vec_id long, embedding array<double>"), "cluster")
+    distances = np.square(vectors[:, None] - centroids).sum(axis=2)
+    members = assign_embeddings(embeddings, centroids, clustering).members.drop("contenders")
+    assert tuples(members) == list(zip(range(300), distances.argmin(axis=1), distances.min(axis=1)))
+    assert assign_embeddings(embeddings.limit(0), centroids, clustering).members.isEmpty()
+    assert assign_embeddings(embeddings, centroids[:0], clustering).members.isEmpty()
+    with pytest.raises(ValueError, match="64 bits"):
+        assign_embeddings(embeddings, centroids << 32, clustering)
+
+
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet")
     centroids, members = lloyd(list(zip(table["vec_id"].to_pylist(), table["embedding"].to_pylist())), Clustering())
