@@ -10,14 +10,14 @@ notice that is everywhere makes no hot key.
 """
 
 import string
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.columns import constant, evaluate_once
 from filinglake.llm.license_texts import STANDARD_TEMPLATES, Template
-from filinglake.scaling.joins import fits_broadcast
+from filinglake.scaling.joins import broadcast_if_small, fits_broadcast
 from filinglake.scratch import materialize
 
 TEMPLATE = "struct<name: string, label: string, text: string, required: string, min_score: double>"
@@ -73,6 +73,20 @@ def scan_licenses(documents: DataFrame, templates: DataFrame, gram_words: int =
     return scanned.join(listed, "row", "left").withColumn("matches", F.coalesce("matches", F.array())).drop("row")
 
 
+def drop_restricted(documents: DataFrame, templates: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The rows in whose text :func:`scan_licenses` finds none of the ``labels``, unchanged.
+
+    A permissive license beside a listed one does not save a row. Rows are told apart by a 64-bit hash of their text,
+    so ids play no part, repeated rows stay or go together, and null and empty texts stay. Texts are shuffled only if
+    too many are restricted for their hashes to be broadcast.
+    """
+    text_hash = F.xxhash64(documents["text"])
+    scanned = scan_licenses(documents.select(text_hash.alias("doc_id"), "text"), templates)
+    listed = scanned.where(F.arrays_overlap("matches.label", constant(list(labels), "array<string>")))
+    restricted = broadcast_if_small(materialize(listed.select("doc_id").distinct()))
+    return documents.join(restricted, text_hash == restricted["doc_id"], "left_anti")
+
+
 def _words(text: str) -> Column:
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lower, F.lit(WORD), 0)

@@ -7,11 +7,11 @@ import pytest
 
 from filinglake.llm import jobs, license_texts, licenses
 from filinglake.llm.license_texts import STANDARD_TEMPLATES, Template
-from filinglake.llm.licenses import scan_licenses, template_table
+from filinglake.llm.licenses import drop_restricted, scan_licenses, template_table
 from filinglake.scaling.joins import BROADCAST_ROWS_SETTING
 from filinglake.scratch import materialize
 from filinglake.session import session_settings
-from tests.llm.corpora import ODD_TEXTS, ascii_lower, prose, with_columns
+from tests.llm.corpora import ODD_TEXTS, ascii_lower, kept_their_values, prose, with_columns
 
 BASE = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 
@@ -130,6 +130,17 @@ def test_odd_rows_and_columns(spark, frame, tmp_path):
     assert scan_licenses(frame([]), template_table(spark)).collect() == []
 
 
+def test_rows_under_a_listed_license_go_whatever_their_id(spark, frame):
+    header = license_texts.GNU_HEADER.format(title="GNU General Public License", version=3)
+    kept = [*enumerate(ODD_TEXTS), (None, "plain"), (50, "Under the MIT license."), (50, "Under the MIT license.")]
+    gone = [(None, "CC BY-NC"), (50, f"Under the MIT license. {header.replace('program', 'tool')}"), (1, "CC BY-NC")]
+    documents = with_columns(frame(kept + gone), "matches", "label")
+    rows = drop_restricted(documents, template_table(spark), ["cc-by-nc", "gpl-3"]).collect()
+    assert sorted((row[:2] for row in rows), key=str) == sorted(kept, key=str)
+    assert kept_their_values(rows, "matches", "label")
+    assert drop_restricted(frame([]), template_table(spark), []).isEmpty()
+
+
 def test_the_job_takes_more_templates(spark, frame, tmp_path):
     terms = "this text may be read aloud to cats on any day but never to dogs"
     frame([terms.replace("cats", "two cats")]).write.parquet(f"{tmp_path}/documents.parquet")
