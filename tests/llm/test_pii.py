@@ -1,10 +1,12 @@
 # Every name, address and number in this file is made up for the tests.
 import re
 from collections import Counter
-from itertools import product
+from hashlib import sha256
+from itertools import count, product
 from random import Random
 
 import pytest
+from xxhash import xxh64_digest, xxh64_intdigest
 
 from filinglake.llm.jobs import personal_data_surrogates
 from filinglake.llm.pii import replace_personal_data
@@ -58,6 +60,37 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
+def passes_luhn(number):
+    return sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(number[::-1])) % 10 == 0
+
+
+def drawn_by_hand(kind, value, seed, slack):
+    def below(limit, place):
+        digest = xxh64_digest(place.to_bytes(4, "little"), xxh64_intdigest(seed.encode(), 42))
+        return int.from_bytes(digest, signed=True) % limit
+
+    if kind == "ipv4":
+        ranges = [range(256 * slack) or range(10 ** (len(o) - 1), min(10 ** len(o), 255)) for o in value.split(".")]
+        return ".".join(str(own[below(len(own), place)]) for place, own in enumerate(ranges))
+    number = value[0] + "".join(str(below(10, place)) for place in range(len(value) - 1))
+    if kind == "card" and passes_luhn(value):
+        return next(filter(passes_luhn, (number[:-1] + digit for digit in "0123456789")))
+    return number
+
+
+def settled_by_hand(entities, key):
+    """Each pair of kind and value in turn takes what it draws if that is free, until all have a surrogate."""
+    key, taken, settled = sha256(key.encode()).hexdigest(), set(entities), {}
+    for attempt in count():
+        for kind, value in sorted(entities - settled.keys()):
+            seed = sha256(f"{key}:{kind}:{value}:{attempt}".encode()).hexdigest()
+            if (kind, candidate := drawn_by_hand(kind, value, seed, attempt // 6)) not in taken:
+                taken.add((kind, candidate))
+                settled[kind, value] = candidate
+        if len(settled) == len(entities):
+            return settled, attempt
+
+
 def rewrite(spark, texts, key):
     documents = spark.createDataFrame([(text, text) for text in texts], "original string, text string")
     return {row.original: row for row in replace_personal_data(documents, key).collect()}
@@ -163,6 +196,23 @@ def test_surrogates_stay_distinct_in_a_crowded_format(spark):
     assert len(surrogates) == len(addresses) and not surrogates & set(addresses)
 
 
+def test_numbers_get_the_surrogates_of_a_plain_python_version_with_collisions(spark):
+    rng, forms = Random(10), [("ssn", "###-##-####"), ("phone", "(###) ###-####"), ("ipv4", "1.#.#.#")]
+    forms += [("card", "#### #### #### ####")]
+    mentions = [(kind, form, "".join(rng.choices("123456789", k=form.count("#")))) for kind, form in forms * 250]
+
+    def entity(kind, form, own):
+        return kind, form.replace("#", "{}").format(*own) if kind == "ipv4" else own
+
+    def sentence(kind, form, value):
+        return f"It is {value if kind == 'ipv4' else form.replace('#', '{}').format(*value)} again;"
+
+    settled, redraws = settled_by_hand({entity(*mention) for mention in mentions}, "a key")
+    pairs = [[sentence(*own[:2], value) for value in (entity(*own)[1], settled[entity(*own)])] for own in mentions]
+    expected = dict(map("\n".join, zip(pair, *rng.choices(pairs, k=2))) for pair in pairs)
+    assert redraws > 0 and {text: row.text for text, row in rewrite(spark, expected, "a key").items()} == expected
+
+
 def test_odd_rows(frame):
     long = "😀 word. " * 50_000
     rows = [*enumerate(ODD_TEXTS), *[(None, "at 192.0.2.1.")] * 2, (3, long + "192.0.2.1")]
