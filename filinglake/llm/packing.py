@@ -2,7 +2,7 @@
 
 Documents are dealt by hash into pools, so that each pool has the corpus's own mix of lengths however the input is
 sorted or skewed. One task tokenizes a pool and packs it by bin completion. Working pool by pool costs about half a
-sequence per pool, against the thousands that a pool fills; :func:`repack_underfull` wins that back.
+sequence per pool, against the thousands that a pool fills; :func:`repack_underfull` wins most of that back.
 """
 
 import math
