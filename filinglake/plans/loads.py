@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from filinglake import files
 from filinglake.layout import Layout, deal_to_ranges
+from filinglake.operators.backlog import count_waiting_files
 from filinglake.operators.disclosures import unpivot_revenue_years
 from filinglake.operators.registry import resolve_tickers, unnest_registry, unresolved_tickers
 from filinglake.scaling.joins import union_all
@@ -18,8 +19,9 @@ from filinglake.sinks.store import Commit, Store, publish
 from filinglake.sources.archive import ALL_SCHEMAS, Archive
 from filinglake.sources.dictionary import MetricDictionary
 from filinglake.sources.fetches import COMPANY_KEY, DOCUMENT_KEY, judge_arrivals
-from filinglake.sources.landing import CURRENT_REGISTRY, MANIFEST, Landing, read_manifest
+from filinglake.sources.landing import CURRENT_REGISTRY, MANIFEST, Landing, company_files, name_documents, read_manifest
 from filinglake.sources.payloads import REGISTRY, parse_bodies
+from filinglake.sources.storage_report import LEAST_REPORT, reported_files
 
 # For each JSON table, the least schema that shows how many entries a file has, and that number.
 ENTRY_COUNTS = {
@@ -52,6 +54,8 @@ def landed_files_load(
     *,
     use_manifest: bool = True,
     registered_only: bool = False,
+    storage_report: str | None = None,
+    key_prefix: str = "",
     layout: Layout = Layout(),
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -61,11 +65,14 @@ def landed_files_load(
     ``landing_audit``. ``registered_only`` needs no manifest for that: all tasks share the work of looking up the
     payloads of the registry's companies by name, and other companies are left out.
 
+    ``storage_report`` takes the place of both: it is the Parquet report of an object store on its own objects, in which
+    the landing folder is called ``key_prefix``. Files that have landed since the report wait for the next one.
+
     The output is an archive on which the other jobs can run, laid out by ranges of companies, with the standard
     metric dictionary and today's registry if that has landed. Unreadable, misnamed and missing files are listed in
     ``quarantine``. Empty files are loaded like any other, but left out of the returned list.
     """
-    landing, registry = _find_files(spark, landing_dir, use_manifest, registered_only)
+    landing, registry = _find_files(spark, landing_dir, use_manifest, registered_only, storage_report, key_prefix)
     with publish(spark, output_dir, "landed_files_load") as output:
         return _write_archive(replace(landing, layout=layout), registry, output)
 
@@ -77,6 +84,8 @@ def landed_files_refresh(
     archive_dir: str | None = None,
     use_manifest: bool = True,
     registered_only: bool = False,
+    storage_report: str | None = None,
+    key_prefix: str = "",
     layout: Layout = Layout(),
     output_dir: str | None = None,
 ) -> DataFrame:
@@ -91,7 +100,7 @@ def landed_files_refresh(
     """
     store = Store.for_job(spark, output_dir, "landed_files_refresh")
     target = ArchiveWriter(Archive(spark, archive_dir or f"{store.folder}/archive"), layout)
-    landing, registry = _find_files(spark, landing_dir, use_manifest, registered_only)
+    landing, registry = _find_files(spark, landing_dir, use_manifest, registered_only, storage_report, key_prefix)
     new = replace(landing, layout=layout).without(union_all(map(target.stored, FETCH_KEYS)))
 
     described = []
@@ -147,6 +156,39 @@ def landing_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return compared.selectExpr("path", "size", "coalesce(mentions, 0) AS mentions", status)
 
 
+def landing_backlog(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    storage_report: str | None = None,
+    key_prefix: str = "",
+    ciks: Sequence[int] | None = None,
+) -> DataFrame:
+    """Tell for each company how many landed files the archive still lacks, and so whether its reports are current.
+
+    The files are those in ``storage_report``, as in ``landed_files_load``. By default that is the archive's table of
+    this name, and without one no file is known. Neither the landing folder nor any body is read.
+    """
+    archive = Archive(spark, data_dir).only(ciks)
+    if storage_report or archive.has("storage_report"):
+        report = spark.read.parquet(storage_report or archive.path("storage_report"))
+    else:
+        report = empty(spark, LEAST_REPORT)
+    return measure_backlog(archive, report, key_prefix)
+
+
+def measure_backlog(archive: Archive, report: DataFrame, key_prefix: str = "") -> DataFrame:
+    """``landing_backlog`` for a storage report that is given as a table."""
+    listed, counted = materialize(reported_files(report, key_prefix).where("size IS NOT NULL")), []
+    for table, key in FETCH_KEYS.items():
+        landed = name_documents(company_files(listed, table))
+        if archive.company_filter is not None:
+            landed = landed.where(archive.company_filter)
+        waiting = count_waiting_files(landed, archive.table(table), key)
+        counted.append(waiting.select(F.lit(table).alias("table_name"), "*"))
+    return union_all(counted)
+
+
 def archive_clustering(
     spark: SparkSession, data_dir: str, *, layout: Layout = Layout(), output_dir: str | None = None
 ) -> DataFrame:
@@ -200,11 +242,20 @@ def disclosures_reload(spark: SparkSession, exports_dir: str) -> DataFrame:
 
 
 def _find_files(
-    spark: SparkSession, landing_dir: str, use_manifest: bool, registered_only: bool
+    spark: SparkSession,
+    landing_dir: str,
+    use_manifest: bool,
+    registered_only: bool,
+    storage_report: str | None,
+    key_prefix: str,
 ) -> tuple[Landing, DataFrame]:
     """The files to load, and the parsed registry."""
-    if registered_only:
+    if storage_report and registered_only:
+        raise ValueError("Files are found either in a storage report or by the registry, not both.")
+    if storage_report or registered_only:
         registry = _parse_registry(Landing.of(spark, landing_dir, [CURRENT_REGISTRY]))
+        if storage_report:
+            return Landing.from_storage_report(spark.read.parquet(storage_report), landing_dir, key_prefix), registry
         return Landing.of_companies(_as_company_tickers(registry), landing_dir), registry
     by_manifest = use_manifest and files.exists(spark, f"{landing_dir}/{MANIFEST}")
     landing = Landing.from_manifest(spark, landing_dir) if by_manifest else Landing.of(spark, landing_dir)

@@ -26,6 +26,7 @@ from filinglake.functions.identifiers import normalize_cik
 from filinglake.layout import RANGE_COLUMN, CompanyRange, Layout, deal_to_ranges
 from filinglake.scaling.joins import union_all
 from filinglake.scratch import materialize
+from filinglake.sources.storage_report import reported_files
 
 CURRENT_REGISTRY = "company_tickers.json"
 MANIFEST = "manifest"
@@ -63,6 +64,20 @@ class Landing:
         """
         return cls(folder, task_files.list_files(read_manifest(spark, folder), folder))
 
+    @classmethod
+    def from_storage_report(cls, report: DataFrame, folder: str, key_prefix: str = "") -> Self:
+        """Take the files from the storage's own report, in which ``folder`` is called ``key_prefix``.
+
+        Only the files that it leaves without a size are looked up.
+        """
+        listed = materialize(reported_files(report, key_prefix).where(_concerns_a_load()))
+        unknown = listed.where("size IS NULL")
+        if not unknown.isEmpty():
+            known = listed.where("size IS NOT NULL")
+            looked_up = task_files.list_files(unknown, folder).join(known, "path", "left_anti")
+            listed = union_all([known, materialize(looked_up)])
+        return cls(folder, listed)
+
     @classmethod
     def of_companies(cls, companies: DataFrame, folder: str) -> Self:
         """Look up the payloads of each ``cik`` by name, and walk only those companies' documents."""
@@ -114,8 +129,7 @@ class Landing:
 
     def scan_filing_documents(self) -> DataFrame:
         """The documents, shaped like the ``filing_documents`` table."""
-        named = {"accession_folder": _path_part(DOCUMENT_PATH, 2), "document_name": _path_part(DOCUMENT_PATH, 3)}
-        return self._as_fetches("filing_documents").withColumns(named).withColumnRenamed("body", "html")
+        return name_documents(self._as_fetches("filing_documents")).withColumnRenamed("body", "html")
 
     def company_paths(self) -> DataFrame:
         """The ``path`` of each file that the scans of payloads and documents open."""
@@ -135,7 +149,7 @@ class Landing:
         return self.listed.where("size IS NOT NULL")
 
     def _company_files(self, table: str) -> DataFrame:
-        return self._present.withColumn("cik", _company(COMPANY_FILES[table][1])).where("cik IS NOT NULL")
+        return company_files(self._present, table)
 
     def _as_fetches(self, table: str) -> DataFrame:
         dealt = deal_to_ranges(self._company_files(table), self.ranges[table], "path")
@@ -154,7 +168,22 @@ def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path`` on each line of the manifest that concerns a load, repeats included."""
     lines = spark.read.text(f"{folder}/{MANIFEST}", recursiveFileLookup=True)
     paths = lines.select(F.regexp_replace("value", r"\A\./", "").alias("path"))
-    return paths.where(F.substring_index("path", "/", 1).isin(*LOADED_NAMES))
+    return paths.where(_concerns_a_load())
+
+
+def company_files(listed: DataFrame, table: str) -> DataFrame:
+    """Those of the ``listed`` files that belong in a raw table, with the ``cik`` that their path gives."""
+    return listed.withColumn("cik", _company(COMPANY_FILES[table][1])).where("cik IS NOT NULL")
+
+
+def name_documents(listed: DataFrame) -> DataFrame:
+    """Add the ``accession_folder`` and ``document_name`` that each path gives; they are empty for a payload."""
+    named = {"accession_folder": _path_part(DOCUMENT_PATH, 2), "document_name": _path_part(DOCUMENT_PATH, 3)}
+    return listed.withColumns(named)
+
+
+def _concerns_a_load() -> Column:
+    return F.substring_index("path", "/", 1).isin(*LOADED_NAMES)
 
 
 def _fetch_id() -> Column:
