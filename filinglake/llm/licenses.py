@@ -141,14 +141,26 @@ def _vote(hits: DataFrame) -> DataFrame:
 
 
 def _merge_diagonals(diagonals: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """The ``hits`` of each band, by place: every diagonal joins the one with the most votes within the drift."""
+    """The ``hits`` of each band, by place: every diagonal joins the one with the most votes within the drift.
+
+    A phrase of the template that happens to stand near a copy must not stretch it. So a band begins and ends at the
+    hits that cost the fewest edits: the template's words left out, and the steps from their diagonal to the peak.
+    """
     # Dividing by the drift gives all templates the same frame.
     in_reach = Window.partitionBy("row", "template").orderBy(F.expr("diagonal / (drift + 0.5D)")).rangeBetween(-1, 1)
+    steps, first, last = F.abs(F.col("diagonal") - F.col("peak")), F.array_min("hits"), F.array_max("hits")
+    ends = F.least("begins", "ends"), F.greatest("begins", "ends")
     return (
         diagonals.join(catalogue.select("template", "drift"), "template")
         .withColumn("peak", F.max(F.struct(F.size("hits"), "diagonal")).over(in_reach)["diagonal"])
         .groupBy("row", "template", "peak")
-        .agg(F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"))
+        .agg(
+            F.sort_array(F.flatten(F.collect_list("hits"))).alias("hits"),
+            F.min(F.struct(first["source"] + steps, first["place"].alias("place")))["place"].alias("begins"),
+            F.max(F.struct(last["source"] - steps, last["place"].alias("place")))["place"].alias("ends"),
+        )
+        .select("row", "template", evaluate_once(F.filter("hits", lambda hit: hit["place"].between(*ends))))
+        .toDF("row", "template", "hits")
     )
 
 

@@ -86,6 +86,14 @@ def test_damaged_copies_get_the_span_and_score_of_a_brute_force_alignment(scan):
         assert [(match.start, match.end, match.score) for match in matches] == [aligned] * (aligned[2] >= 0.8)
 
 
+def test_stray_phrases_beside_a_copy_neither_widen_nor_hide_it(scan):
+    rng, template = Random(5), words_of(license_texts.MIT_GRANT)
+    cases = [(gap, copy) for gap in range(5, 25) for copy in (template, template[3:-3])]
+    texts = [[*template[:3], prose(rng, gap), *copy, prose(rng, gap), *template[-3:]] for gap, copy in cases]
+    found = [[(own.start, own.end, own.score) for own in matches] for matches in scan(map(" ".join, texts))]
+    assert found == [[(3 + gap, 3 + gap + len(copy), len(copy) / len(template))] for gap, copy in cases]
+
+
 def test_notices_as_people_write_them(scan):
     renamed = license_texts.BSD_THIRD_CLAUSE.replace("the copyright holder", "Acme Widgets of Springfield, Inc.")
     header = license_texts.GNU_HEADER.format(title="GNU General Public License", version="{}")
