@@ -15,13 +15,15 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from filinglake.functions.columns import constant, evaluate_once
+from filinglake.functions.columns import constant, evaluate_once, sql_name
 from filinglake.llm.license_texts import STANDARD_TEMPLATES, Template
-from filinglake.scaling.joins import broadcast_if_small, fits_broadcast
+from filinglake.scaling.joins import broadcast_if_small, fits_broadcast, lookup
 from filinglake.scratch import materialize
 
 TEMPLATE = "struct<name: string, label: string, text: string, required: string, min_score: double>"
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# What lies between the same words in a text that still has its capitals.
+SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 # Words are spelled as one character each, from this code point on, so that string functions can align them.
 FIRST_LETTER = 0x10000
 OTHER_WORD = "?"
@@ -87,6 +89,59 @@ def drop_restricted(documents: DataFrame, templates: DataFrame, labels: Sequence
     return documents.join(restricted, text_hash == restricted["doc_id"], "left_anti")
 
 
+def strip_notices(documents: DataFrame, templates: DataFrame, min_words: int = 20, name: str = "licenses") -> DataFrame:
+    """Every row without the matches of ``min_words`` or more in its ``text``, and the labels of all as ``name``.
+
+    So a model does not learn the boilerplate by heart, and the terms are still on record. Shorter matches are usually
+    part of a sentence, and stay. A word goes with the punctuation and white space after it; nothing else changes.
+    Overlapping matches go together. The labels are distinct and sorted.
+
+    Rows are told apart as in :func:`drop_restricted`. Null and empty texts stay as they are, very long ones are treated
+    whole, repeated rows stay repeated, and an empty table stays empty. As long as their hashes can be broadcast, only
+    the texts with a match are shuffled.
+    """
+    documents = documents.drop(name)
+    whole = F.struct(*map(sql_name, documents.columns)).alias("row")
+    rows = documents.select(F.xxhash64("text").alias("doc_id"), whole)
+    scanned = scan_licenses(rows.select("doc_id", "row.text"), templates)
+    cuts = materialize(_kept_stretches(scanned, min_words))
+    matched = broadcast_if_small(cuts.select("doc_id"))
+
+    words = F.regexp_extract_all("row.text", F.lit(f"[^{SEPARATORS}]+[{SEPARATORS}]*"), 0)
+    kept = F.transform("kept", lambda own: F.array_join(F.slice("words", own["start"] + 1, own["length"]), ""))
+    text = F.concat(F.regexp_extract("row.text", rf"\A[{SEPARATORS}]*", 0), F.array_join(kept, ""))
+    stripped = (
+        lookup(rows.join(matched, "doc_id", "left_semi"), cuts, "doc_id")
+        .withColumn("words", evaluate_once(words))
+        .select(F.col("row").withField("text", text).alias("row"), "labels")
+    )
+    untouched = rows.join(matched, "doc_id", "left_anti").select("row", F.array().cast("array<string>").alias("labels"))
+    return untouched.union(stripped).select("row.*", F.col("labels").alias(name))
+
+
+def _kept_stretches(scanned: DataFrame, min_words: int) -> DataFrame:
+    """Per ``doc_id`` with a match: its ``labels``, and the stretches of words that are ``kept``, in order."""
+
+    def stretch(start: Column, end: Column) -> Column:
+        start = F.coalesce(start, F.lit(0))
+        return F.struct(start.cast("int").alias("start"), F.greatest(end - start, F.lit(0)).cast("int").alias("length"))
+
+    # Copies of a text have the same matches, so they are down to one copy's before the window.
+    matches = scanned.select("doc_id", "n_words", F.inline("matches")).distinct()
+    is_cut = F.col("end") - F.col("start") >= min_words
+    cut_up_to = F.max(F.when(is_cut, F.col("end")))
+    earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
+    rest = stretch(cut_up_to, F.max("n_words"))
+    return (
+        matches.withColumn("before", F.when(is_cut, stretch(cut_up_to.over(earlier), F.col("start"))))
+        .groupBy("doc_id")
+        .agg(
+            F.sort_array(F.collect_set("label")).alias("labels"),
+            F.concat(F.sort_array(F.collect_list("before")), F.array(rest)).alias("kept"),
+        )
+    )
+
+
 def _words(text: str) -> Column:
     lower = F.translate(F.coalesce(text, F.lit("")), string.ascii_uppercase, string.ascii_lowercase)
     return F.regexp_extract_all(lower, F.lit(WORD), 0)

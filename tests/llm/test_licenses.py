@@ -7,7 +7,7 @@ import pytest
 
 from filinglake.llm import jobs, license_texts, licenses
 from filinglake.llm.license_texts import STANDARD_TEMPLATES, Template
-from filinglake.llm.licenses import drop_restricted, scan_licenses, template_table
+from filinglake.llm.licenses import drop_restricted, scan_licenses, strip_notices, template_table
 from filinglake.scaling.joins import BROADCAST_ROWS_SETTING
 from filinglake.scratch import materialize
 from filinglake.session import session_settings
@@ -183,3 +183,42 @@ def test_the_job_equals_brute_force_on_the_sample_and_adds_labels(spark, sample_
         labels = sorted(label for phrase, label in (BASE | further).items() if places_of(phrase, words))
         assert row.labels == ",".join(labels) and (0.6 <= row.score <= 1 if labels else row.score == 0)
     assert any("gpl-3" in row.labels for row in found.values())
+
+
+def test_notices_are_cut_out_and_their_labels_kept(spark):
+    mit, isc = license_texts.MIT_GRANT.strip(), license_texts.ISC_GRANT.strip()
+    long_text = prose(Random(0), 30_000)
+    cases = {
+        f"/* {mit.upper()}\n\nÉté 😀, int Main();": ("/* Été 😀, int Main();", ["mit"]),
+        f"One. {isc} Two! {mit} {isc}\n": ("One. Two! ", ["isc", "mit"]),
+        mit.replace("merge, publish", "merge, print, publish"): ("", ["mit"]),
+        "It is under the MIT license, I think.": ("It is under the MIT license, I think.", ["mit"]),
+        f"{long_text} {isc} end": (f"{long_text} end", ["isc"]),
+        **{text: (text, []) for text in ODD_TEXTS},
+    }
+    twice = [(None, text, text) for text in cases] * 2
+    documents = spark.createDataFrame(twice, "doc_id long, text string, was string")
+    clashing = ("row", "words", "kept", "labels")
+    rows = strip_notices(with_columns(documents, *clashing, "licenses"), template_table(spark)).collect()
+    assert len(rows) == 2 * len(cases) and kept_their_values(rows, *clashing)
+    for row in rows:
+        assert (row.doc_id, row.text, row.licenses) == (None, *cases[row.was])
+    assert strip_notices(documents.limit(0), template_table(spark)).collect() == []
+
+
+def test_stripping_equals_brute_force_where_matches_overlap_and_nest(spark, capsys):
+    rng, phrases = Random(1), {"a b a b": "long", "b a b a b a": "longer", "a a b": "short"}
+    texts = ["".join(rng.choice("aAbB") + rng.choice([" ", ",\n"]) for _ in range(size)) for size in range(120)]
+    templates = template_table(spark, [Template(text, label, text, min_score=1.0) for text, label in phrases.items()])
+    stripped = strip_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), templates, 4)
+    rows = stripped.collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        found = {phrase: places_of(phrase, words_of(texts[row.doc_id])) for phrase in phrases}
+        spans = [range(start, start + len(phrase.split())) for phrase in phrases for start in found[phrase]]
+        cut = {place for span in spans if len(span) >= 4 for place in span}
+        words = re.findall(r"\w\W+", texts[row.doc_id])
+        assert row.text == "".join(word for place, word in enumerate(words) if place not in cut)
+        assert row.licenses == sorted(label for phrase, label in phrases.items() if found[phrase])
+    stripped.explain()
+    assert not re.search("Cartesian|Python|Arrow|Pandas", capsys.readouterr().out)
