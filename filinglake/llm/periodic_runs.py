@@ -8,23 +8,26 @@ every run. A text of n words costs n log² n whatever it holds, and nothing is s
 """
 
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 from functools import partial
 from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.columns import unused_name
-from filinglake.llm.batches import Columns, text_function
+from filinglake.functions.columns import evaluate_once, unused_name
+from filinglake.llm.batches import Columns, arrow_function, text_function
 from filinglake.llm.convolution import find_recurrences
 from filinglake.llm.ragged import as_lists, covered, starts_run
 from filinglake.llm.words import split_words
 
 RUN_FIELDS = ("start", "length", "period")
 FINDINGS = "text string, runs array<struct<start: long, length: long, period: long>>"
+TALLY = "unit string, period long, runs long, words long, longest long"
+TALLY_TYPE = pa.struct({"unit": pa.string(), **dict.fromkeys(("period", "runs", "words", "longest"), pa.int64())})
 SPACED_WORD = re.compile(rb"\s*\S+")
 # The transforms of a portion this small stay in the processor's cache.
 PORTION_BYTES = 1 << 17
@@ -64,6 +67,51 @@ def collapse_runs(documents: DataFrame, periodicity: Periodicity = Periodicity()
     return found.withColumns({"text": F.coalesce(found[name]["text"], "text"), "runs": found[name]["runs"]}).drop(name)
 
 
+def common_loops(documents: DataFrame, periodicity: Periodicity = Periodicity()) -> DataFrame:
+    """What the corpus's runs repeat: each ``unit`` with its ``period``, to trace loops back to their cause.
+
+    A loop can be entered at any word, so a unit is written from where it sorts first. It has the number of ``rows``
+    and of ``runs`` that repeat it, the ``words`` in those runs, the length of the ``longest`` and the smallest
+    ``doc_id``. Rows are searched as in :func:`collapse_runs`, and repeated ones all count. Only units are shuffled,
+    after each task has added up its own, so a loop that is everywhere makes no hot key.
+    """
+    spark = documents.sparkSession
+    search = text_function(spark, partial(_collapse, periodicity=periodicity), FINDINGS, PORTION_BYTES)
+    tally = arrow_function(spark, _tally_units, f"array<struct<{TALLY}>>")
+
+    def with_unit(run: Column) -> Column:
+        return run.withField("unit", F.slice("words", run["start"].cast("int") + 1, run["period"].cast("int")))
+
+    return (
+        documents.select("doc_id", "text", evaluate_once(search("text")["runs"]).alias("runs"))
+        .where(F.size("runs") > 0)
+        .withColumn("words", evaluate_once(F.regexp_extract_all("text", F.lit(r"\S+"), 0)))
+        .select("doc_id", F.inline(tally(F.transform("runs", with_unit))))
+        .groupBy("unit", "period")
+        .agg(
+            F.count("*").alias("rows"),
+            *(F.sum(name).alias(name) for name in ("runs", "words")),
+            F.max("longest").alias("longest"),
+            F.min("doc_id").alias("doc_id"),
+        )
+    )
+
+
+def least_rotation(words: list[str]) -> list[str]:
+    """The rotation that sorts first, in linear time. Of two rival starts, the loser skips all that they share."""
+    doubled, best, rival, shared = words + words, 0, 1, 0
+    while rival < len(words) and shared < len(words):
+        own, other = doubled[best + shared], doubled[rival + shared]
+        if own == other:
+            shared += 1
+        elif own < other:
+            rival, shared = rival + shared + 1, 0
+        else:
+            best = max(best + shared + 1, rival)
+            rival, shared = best + 1, 0
+    return doubled[best : best + len(words)]
+
+
 def find_runs(symbols: np.ndarray, bounds: np.ndarray, periodicity: Periodicity) -> np.ndarray:
     """Rows of start, length and period for the runs of several texts, each of which ends in a unique symbol."""
     words_in_text = np.repeat(np.diff(bounds) - 1, np.diff(bounds))
@@ -115,3 +163,14 @@ def _collapse(texts: list[bytes], periodicity: Periodicity) -> Columns:
 
     runs = pa.StructArray.from_arrays([starts - bounds[owners], lengths, periods], RUN_FIELDS)
     return {"text": remains, "runs": as_lists(runs, owners, len(texts))}
+
+
+def _tally_units(runs_by_text: pa.ListArray) -> pa.ListArray:
+    """Each text's runs, added up by unit."""
+    tallies = []
+    for runs in runs_by_text.to_pylist():
+        lengths = defaultdict(list)
+        for run in runs:
+            lengths[" ".join(least_rotation(run["unit"])), run["period"]].append(run["length"])
+        tallies.append([(*unit, len(own), sum(own), max(own)) for unit, own in lengths.items()])
+    return pa.array(tallies, pa.list_(TALLY_TYPE))

@@ -1,5 +1,6 @@
 import hashlib
 import time
+from collections import defaultdict
 from fractions import Fraction
 from itertools import product
 from random import Random
@@ -9,7 +10,7 @@ import pytest
 
 from filinglake.llm import jobs
 from filinglake.llm.convolution import PRIMITIVE_ROOTS, find_recurrences, squared_differences, transform
-from filinglake.llm.periodic_runs import Periodicity, collapse_runs, find_runs
+from filinglake.llm.periodic_runs import Periodicity, collapse_runs, common_loops, find_runs, least_rotation
 from filinglake.llm.words import split_words
 from tests.llm.corpora import ODD_TEXTS, kept_their_values, prose, split, with_columns
 
@@ -147,3 +148,33 @@ def test_the_reported_run_is_the_first_with_the_greatest_exact_exponent(frame):
 def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir, sample_documents):
     expected = [expected_report(row["doc_id"], split(row["text"])) for row in sample_documents]
     assert sorted(jobs.periodic_run_report(spark, sample_dir).collect()) == sorted(expected)
+
+
+def first_of_all_rotations(words):
+    return min(words[shift:] + words[:shift] for shift in range(len(words)))
+
+
+def test_the_least_rotation_of_every_short_unit():
+    for size in range(1, 9):
+        for words in map(list, product("abc", repeat=size)):
+            assert least_rotation(words) == first_of_all_rotations(words)
+
+
+def test_common_loops_equal_brute_force_wherever_a_loop_is_entered(spark):
+    rng = Random(2)
+    texts = [" ".join(rng.choices("ab", k=60)) for _ in range(60)] + ODD_TEXTS
+    texts += ["buy é 😀\n" * 5, "😀 buy é " * 4 + "and" + " é 😀 buy" * 6, prose(rng, 5000).join(["\t", " "]) * 4]
+    pairs, found = [*enumerate(texts), (None, texts[-2]), (None, texts[-2])], defaultdict(list)
+    for row, (doc_id, text) in enumerate(pairs):
+        for start, length, period in runs_by_brute_force(split(text)):
+            unit = " ".join(first_of_all_rotations(split(text)[start : start + period]))
+            found[unit, period].append((row, length, doc_id))
+    expected = []
+    for unit, runs in found.items():
+        rows, lengths, ids = zip(*runs)
+        expected.append((*unit, len(set(rows)), len(runs), sum(lengths), max(lengths), min(set(ids) - {None})))
+
+    documents = with_columns(spark.createDataFrame(pairs, "doc_id long, text string"), "runs", "words", "unit")
+    assert sorted(map(tuple, common_loops(documents).collect())) == sorted(expected)
+    assert ("buy é 😀", 3, 4, 7, 105, 18, len(texts) - 3) in expected
+    assert common_loops(documents.limit(0)).collect() == []
