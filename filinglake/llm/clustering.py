@@ -5,10 +5,10 @@ Vectors are assigned through ``va_file`` and summed where they lie. A round shuf
 and dimension, however many vectors a cluster has, and only the centroids reach the application.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.llm.va_file import VaFile, as_literal
@@ -91,6 +91,22 @@ def assign_embeddings(embeddings: DataFrame, centroids: np.ndarray, clustering:
     return _settle(file, centroids)
 
 
+def write_centroids(clusters: Clusters, clustering: Clustering, path: str) -> None:
+    """Write a new Parquet table with each ``cluster``, its ``centroid``, and the ``scale`` of its components."""
+    centroids = F.posexplode(as_literal(clusters.centroids)).alias("cluster", "centroid")
+    one_row = clusters.members.sparkSession.range(1, numPartitions=1)
+    one_row.select(centroids, F.lit(float(clustering.scale)).alias("scale")).write.parquet(path)
+
+
+def read_centroids(spark: SparkSession, path: str, clustering: Clustering) -> tuple[np.ndarray, Clustering]:
+    """The centroids that :func:`write_centroids` wrote, and ``clustering`` with their scale and dimensions."""
+    rows = sorted(spark.read.parquet(path).select("cluster", "centroid", "scale").collect())
+    if not rows:
+        return np.empty((0, clustering.dimensions), np.int64), clustering
+    centroids = np.array([row.centroid for row in rows], np.int64)
+    return centroids, replace(clustering, clusters=len(rows), dimensions=centroids.shape[1], scale=rows[0].scale)
+
+
 def _integer_vectors(embeddings: DataFrame, clustering: Clustering) -> DataFrame:
     components = F.col("embedding").cast("array<double>")
     # NaN counts as greater than infinity, and a null component makes the condition null.

@@ -6,7 +6,7 @@ The folder's tables are described in ``inputs``. Reports carry checksums in plac
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake.llm.clustering import Clustering, cluster_embeddings
+from filinglake.llm.clustering import Clustering, assign_embeddings, cluster_embeddings, read_centroids, write_centroids
 from filinglake.llm.decontamination import Search, find_contamination
 from filinglake.llm.inputs import read_benchmark, read_captures, read_documents, read_embeddings, read_list_history
 from filinglake.llm.jaccard import Similarity, jaccard_join
@@ -198,10 +198,22 @@ def embedding_clusters(
     dimensions: int = Clustering.dimensions,
     scale: float = Clustering.scale,
     bits: int = Clustering.bits,
+    save_centroids: str | None = None,
+    use_centroids: str | None = None,
 ) -> DataFrame:
-    """Group the embeddings around centroids, and tell how far each is from its own and how tight the clusters are."""
-    clustering = Clustering(clusters, rounds, dimensions, scale, bits=bits)
-    found = cluster_embeddings(read_embeddings(spark, folder), clustering)
+    """Group the embeddings around centroids, and tell how far each is from its own and how tight the clusters are.
+
+    ``save_centroids`` is a new folder for the final centroids. A later load that names it in ``use_centroids`` is put
+    into those same clusters, at their scale, and moves none of them.
+    """
+    clustering, embeddings = Clustering(clusters, rounds, dimensions, scale, bits=bits), read_embeddings(spark, folder)
+    if use_centroids:
+        centroids, clustering = read_centroids(spark, use_centroids, clustering)
+        found = assign_embeddings(embeddings, centroids, clustering)
+    else:
+        found = cluster_embeddings(embeddings, clustering)
+    if save_centroids:
+        write_centroids(found, clustering, save_centroids)
     checksum = F.sha2(F.array_join(found.centroid().cast("array<string>"), ","), 256).alias("centroid_sha256")
     return found.with_inertia().select(
         "vec_id", "cluster", "distance", "cluster_inertia", "inertia", checksum, "contenders"

@@ -125,3 +125,12 @@ def test_the_job_equals_brute_force_on_the_sample(spark, sample_dir):
         (vec_id, cluster, distance, inertia[cluster], sum(inertia), checksums[cluster])
         for vec_id, cluster, distance in members
     ]
+
+
+def test_saved_centroids_give_a_later_run_the_same_clusters_at_their_own_scale(spark, sample_dir, tmp_path):
+    saved, none = str(tmp_path / "saved"), str(tmp_path / "none")
+    first = tuples(jobs.embedding_clusters(spark, sample_dir, clusters=5, rounds=1, scale=100, save_centroids=saved))
+    assert len({row[1] for row in first}) == 5
+    assert tuples(jobs.embedding_clusters(spark, sample_dir, use_centroids=saved)) == first
+    assert jobs.embedding_clusters(spark, sample_dir, dimensions=999, save_centroids=none).isEmpty()
+    assert jobs.embedding_clusters(spark, sample_dir, use_centroids=none).isEmpty()
