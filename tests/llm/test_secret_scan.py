@@ -40,9 +40,9 @@ PLACES = [
 ]
 
 
-def fixed_patterns(text):
+def fixed_patterns(text, group=2):
     assignment = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-    spans = [("assign", *m.span(2)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [("assign", *m.span(group)) for m in re.finditer(assignment, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     return sorted(spans, key=lambda span: span[1])
@@ -113,12 +113,27 @@ def test_odd_rows(frame):
 def test_job_reports_the_fixed_patterns_and_leaves_prose_alone(spark, sample_dir, sample_documents):
     rows = {row.doc_id: row[1:6] for row in secret_scan(spark, sample_dir).collect()}
     for document in sample_documents:
-        spans = fixed_patterns(document["text"])
+        spans = fixed_patterns(document["text"], group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex"))
         assert rows[document["doc_id"]] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
 
 
+def test_job_lists_whole_matches_by_their_start(spark, frame, tmp_path):
+    expected = {
+        "😀 Password: 'hunter22'": "assign:2:21",
+        f"token={'ab12' * 6}": "assign:0:30,hex:6:30",
+        f"{'0' * 23}api_key=abcdef": "hex:0:24,assign:23:37",
+        f"AKIA{'Z' * 11}TOKEN = abcdef passwd=short": "access:0:20,assign:15:29",
+        None: "",
+    }
+    frame(list(expected)).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sorted(secret_scan(spark, str(tmp_path)).collect())
+    assert [(row.spans, row.base_sha256) for row in rows] == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in expected.values()
+    ]
+
+
 def test_novelty_is_the_marginal_compressed_size_of_every_finding():
     def compressed(text):
         dictionary = zstandard.ZstdCompressionDict(SCANNER.dictionary.as_bytes(), zstandard.DICT_TYPE_RAWCONTENT)
