@@ -168,10 +168,14 @@ def repeated_span_removal(
     sentences: int = Spans.sentences,
     min_bytes: int = Spans.min_bytes,
     enough_bytes: int | None = Spans.enough_bytes,
+    passage_words: int | None = 50,
 ) -> DataFrame:
-    """Remove from each document the runs of sentences that the corpus has said before."""
+    """Remove from each document the runs of sentences that the corpus has said before.
+
+    A repeated passage of ``passage_words`` words or more is found however few sentences it has; 0 turns that off.
+    """
     documents = read_documents(spark, folder).select("doc_id", "text")
-    return remove_repeated_spans(documents, Spans(sentences, min_bytes, enough_bytes)).selectExpr(
+    return remove_repeated_spans(documents, Spans(sentences, min_bytes, enough_bytes, passage_words)).selectExpr(
         "doc_id",
         "text",
         "removed.sentences AS removed_sentences",

@@ -10,7 +10,9 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
+from zlib import crc32
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,7 @@ SENTENCE = re.compile(
     [.!?。！？]*+ ["'”’)\]]*+ \s*+""",
     re.VERBOSE,
 )
+WORD = re.compile(r"\S+\s*")
 LAST_PLACE = (1 << 63) - 1
 
 
@@ -36,11 +39,24 @@ class Spans:
 
     Two limits on the normalised text can be added. ``min_bytes`` lengthens a shorter run by further sentences, so that
     "Yes. No. Thanks." does not match by chance, and with ``enough_bytes`` fewer sentences of that length suffice.
+
+    A passage of long sentences, or one that begins and ends inside sentences, may hold no such run. With
+    ``passage_words``, every stretch of that many words that holds none gets a span of its own: a piece of three
+    fifths of its length, which starts at whichever possible word has the least CRC-32, the first of equals. This is
+    winnowing (Schleimer, Wilkerson and Aiken, 2003): all copies of a stretch choose the same piece, and overlapping
+    stretches mostly do. Fewer whole sentences are a span too if they have ``passage_words``. So a
+    repeat of that length is always found, and one shorter than a piece only by its sentences.
     """
 
     sentences: int = 3
     min_bytes: int = 0
     enough_bytes: int | None = None
+    passage_words: int | None = None
+
+    @property
+    def piece_words(self) -> int:
+        """The length of the piece that stands for a stretch of ``passage_words``."""
+        return self.passage_words - 2 * self.passage_words // 5
 
 
 def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataFrame:
@@ -54,7 +70,7 @@ def remove_repeated_spans(documents: DataFrame, spans: Spans = Spans()) -> DataF
     ``text`` is what remains. The added struct ``removed`` has the removed ``spans`` in code points of the original,
     end exclusive, and their ``sentences`` and ``chars``. A null text stays null, and a text too short for a span
     stays as it is. Any longer copy of an earlier text becomes empty. Very long texts are processed whole, and an empty
-    table stays empty.
+    table stays empty. Where ``passage_words`` cuts only part of a sentence, that part counts as a sentence.
     """
     keyed = documents.select(*_document_key(documents), "text")
     fields = "place long, variant long, hash long, start int, end int, said_before boolean"
@@ -101,9 +117,35 @@ def sliding_spans(text: str, spans: Spans) -> Iterator[tuple[bytes, int, int]]:
         runs.add((at, min(regular, bisect_left(offsets, offset + enough_bytes))))
         regular = min(at - spans.sentences, bisect_right(offsets, offset - spans.min_bytes) - 1)
         runs.add((max(regular, bisect_right(offsets, offset - enough_bytes) - 1), at))
-    for first, stop in sorted(runs):
-        if first >= 0 and stop <= len(sentences):
-            yield content[offsets[first] : offsets[stop]], places[first], places[stop]
+    found = {
+        (places[first], places[stop], offsets[first], offsets[stop])
+        for first, stop in runs
+        if first >= 0 and stop <= len(sentences)
+    }
+    if spans.passage_words and (passages := _passage_runs(normalised, spans)):
+        words = (word for sentence in sentences for word in WORD.findall(sentence))
+        places = list(accumulate(map(len, words), initial=places[0]))
+        offsets = [0, *(np.flatnonzero(np.frombuffer(content, np.uint8) == ord(" ")) + 1).tolist()]
+        found.update((places[first], places[stop], offsets[first], offsets[stop]) for first, stop in passages)
+    for start, end, first_byte, stop_byte in sorted(found):
+        yield content[first_byte:stop_byte], start, end
+
+
+def _passage_runs(normalised: list[bytes], spans: Spans) -> list[tuple[int, int]]:
+    """The spans that ``passage_words`` adds, as numbers of words, end exclusive."""
+    edges = list(accumulate((sentence.count(b" ") for sentence in normalised), initial=0))
+    passage, piece = spans.passage_words, spans.piece_words
+    runs = [run for few in range(1, spans.sentences) for run in zip(edges, edges[few:]) if run[1] - run[0] >= passage]
+
+    # Only the sentence ends between a stretch's words are the same in every copy of it.
+    starts = np.arange(edges[-1] - passage + 1)
+    inner_ends = np.searchsorted(edges, starts + passage) - np.searchsorted(edges, starts, side="right")
+    starts = starts[inner_ends <= spans.sentences]
+    if len(starts):
+        ranks = np.fromiter(map(crc32, b"".join(normalised).split()), np.uint32)
+        choices = np.lib.stride_tricks.sliding_window_view(ranks, passage - piece + 1)[starts].argmin(axis=1)
+        runs += [(first, first + piece) for first in set((starts + choices).tolist())]
+    return runs
 
 
 def _hash_spans(batches: Iterable[pa.RecordBatch], spans: Spans) -> Iterator[Columns]:

@@ -2,6 +2,8 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import accumulate, groupby
+from zlib import crc32
 
 import pytest
 from hypothesis import given
@@ -101,10 +103,38 @@ def test_job_equals_remembering_every_three_sentences(spark, sample_dir, sample_
     seen, expected = set(), {}
     for doc_id, text in sorted((row["doc_id"], row["text"]) for row in sample_documents):
         sentences = re.findall(r"\S.*?(?:(?<=[.!?])\s+|\n\s*|\Z)", text)
-        plain, gone = [" ".join(sentence.lower().split()) for sentence in sentences], set()
-        for first, run in enumerate(zip(plain, plain[1:], plain[2:])):
-            gone |= {first, first + 1, first + 2} if run in seen else set()
+        words, plain, gone = re.findall(r"\S+\s*", text), text.lower().split(), set()
+        owners = [number for number, sentence in enumerate(sentences) for _ in sentence.split()]
+        edges = list(accumulate((len(sentence.split()) for sentence in sentences), initial=0))
+        runs = set(zip(edges, edges[3:]))
+        runs |= {(first, stop) for few in (1, 2) for first, stop in zip(edges, edges[few:]) if stop - first >= 50}
+        for start in range(len(words) - 49):
+            if owners[start + 49] - owners[start] <= 3:
+                first = min(range(start, start + 21), key=lambda place: crc32(plain[place].encode()))
+                runs.add((first, first + 30))
+        for first, stop in sorted(runs):
+            run = tuple(plain[first:stop])
+            gone |= set(range(first, stop)) if run in seen else set()
             seen.add(run)
-        expected[doc_id] = "".join(s for place, s in enumerate(sentences) if place not in gone), len(gone)
+        parts = sum(is_gone for (_, is_gone), _ in groupby((own, place in gone) for place, own in enumerate(owners)))
+        expected[doc_id] = "".join(word for place, word in enumerate(words) if place not in gone), parts
     rows = repeated_span_removal(spark, sample_dir).collect()
     assert {row.doc_id: (row.text, row.removed_sentences) for row in rows} == expected
+
+
+def test_job_finds_every_passage_of_fifty_words_however_it_is_punctuated(spark, frame, tmp_path):
+    rng = random.Random(22)
+    shapes = [[50], [25, 25], [1, 48, 1], [5, 20, 20, 5], [1, 16, 16, 16, 1], [200]] * 5
+    passages = [". ".join(prose(rng, words) for words in shape) for shape in shapes]
+    short = prose(rng, 29)
+    firsts, copies, harmless = (
+        [f"{prose(rng, rng.randrange(1, 40))} {passage} {prose(rng, rng.randrange(1, 40))}." for passage in planted]
+        for planted in (passages, passages, [short] * 5)
+    )
+    frame([*firsts, *harmless, *copies, firsts[1]]).write.parquet(f"{tmp_path}/documents.parquet")
+    *rows, whole_copy = sorted(repeated_span_removal(spark, str(tmp_path)).collect())
+    assert [row.text for row in rows[: -len(copies)]] == firsts + harmless and whole_copy.text == ""
+    for row, text, passage in zip(rows[-len(copies) :], copies, passages):
+        cut = [text[start:end] for start, end in row.removed_spans]
+        assert row.removed_sentences > 0 and all(part in f"{passage} " for part in cut)
+        assert len("".join(cut).split()) >= max(30, len(passage.split()) - 40)
