@@ -13,15 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from filinglake.session import keep_batches_small
 from filinglake.shipping import ship_library
 
 PORTION_BYTES = 2 << 20
 PORTION_ROWS = 8192
 
-# A batch is copied several times outside the JVM's heap, so Spark's default of 64 MB costs a task hundreds.
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 4 << 20
-
 Columns = Mapping[str, Sequence | np.ndarray | pa.Array]
 
 
@@ -116,8 +113,7 @@ def as_columns(rows: Sequence[Mapping]) -> Columns:
 def _prepare(spark: SparkSession) -> None:
     """Ship the library, and keep the session's batches small unless its owner has chosen their size."""
     ship_library(spark)
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    keep_batches_small(spark)
 
 
 def _release_memory() -> None:

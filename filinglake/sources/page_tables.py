@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from filinglake.functions.columns import evaluate_once
+from filinglake.session import keep_batches_small
 from filinglake.shipping import ship_library
 from filinglake.sources.markup import CELL_TAGS, DOCUMENTS_PER_CHUNK, TOKEN, VOID_TAGS, decode_entities
 
@@ -38,6 +39,7 @@ def read_page_tables(documents: DataFrame) -> DataFrame:
     have a gap of two blanks, and a piece is a line. In markup a line break is a blank and superscripts are dropped.
     """
     ship_library(documents.sparkSession)
+    keep_batches_small(documents.sparkSession)
     carried = [name for name in documents.columns if name != "html"]
     is_markup = F.col("html").contains("</")
     marked_up = F.arrow_udf(_scan_batches, from_arrow_type(TABLES))(F.when(is_markup, F.col("html").cast("binary")))
