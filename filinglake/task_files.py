@@ -12,11 +12,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from filinglake import files
 from filinglake.scaling.joins import union_all
 from filinglake.scratch import materialize
-from filinglake.session import fixed_partitions
+from filinglake.session import BATCH_BYTES, fixed_partitions, keep_batches_small
 from filinglake.shipping import ship_library
 
 ENTRY = pa.schema(
@@ -35,7 +37,6 @@ ENTRIES_PER_BATCH = 4096
 NO_FILE = fs.FileInfo("", fs.FileType.NotFound)
 
 BYTES_PER_TASK = 128 << 20
-BYTES_PER_BATCH = 16 << 20
 # Opening a file takes about as long as reading this much.
 BYTES_PER_OPENING = 64 << 10
 
@@ -132,8 +133,9 @@ def list_folders(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    """How tasks name ``folder``. Whoever asks is about to run some, so this also ships them the library."""
+    """How tasks name ``folder``. Whoever asks is about to run some, so this also prepares the session for them."""
     ship_library(spark)
+    keep_batches_small(spark)
     return quote(files.qualified(spark, folder), safe=":/@").replace("s3a://", "s3://", 1)
 
 
@@ -165,14 +167,14 @@ def _read_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
         for stop, path in enumerate(batch["path"].to_pylist(), start=1):
             bodies.append(read(path))
             size += len(bodies[-1] or b"")
-            if size >= BYTES_PER_BATCH or stop == len(batch):
+            if size >= BATCH_BYTES or stop == len(batch):
                 yield batch[stop - len(bodies) : stop].append_column("body", pa.array(bodies, pa.binary()))
                 bodies, size = [], 0
 
 
 def _write_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
-    pieces = (piece for batch in batches for piece in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
+    pieces = (piece for batch in batches for piece in _joined_pieces(batch))
     for path, own in groupby(pieces, itemgetter(0)):
         target, draft = f"{root}/{path}", f"{root}/_draft-{uuid.uuid4().hex}"
         file_system.create_dir(target.rpartition("/")[0])
@@ -180,4 +182,12 @@ def _write_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Rec
             for _, text in own:
                 stream.write(text)
         file_system.move(draft, target)
-        yield pa.record_batch({"path": [path]})
+    yield from ()
+
+
+def _joined_pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each run of rows with one ``path``, with their texts as one slice of the batch's own memory."""
+    runs, texts = pc.run_end_encode(batch["path"]), batch["text"].cast(pa.large_binary())
+    _, offsets, content = texts.buffers()
+    edges = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)[[0, *runs.run_ends.to_pylist()]]
+    return zip(runs.values.to_pylist(), (content[start:end] for start, end in pairwise(edges.tolist())))

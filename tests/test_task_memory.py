@@ -1,5 +1,8 @@
 """What one task holds at a time does not grow with the table."""
 
+import pyarrow as pa
+
+from filinglake import task_files
 from filinglake.sources import markup
 
 MEGABYTE = 1 << 20
@@ -26,3 +29,16 @@ def refusing_large_batches(function):
 def test_documents_are_scanned_a_few_megabytes_at_a_time(spark, monkeypatch):
     monkeypatch.setattr(markup, "_scan_batches", refusing_large_batches(markup._scan_batches))
     assert markup.scan_documents(many_megabytes(spark, "html")).where("error IS NULL").count() == 400
+
+
+def test_files_are_written_and_read_a_few_megabytes_at_a_time(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_files, "_write_files", refusing_large_batches(task_files._write_files))
+    path = "IF(id < 100, 'long', string(id)) AS path"
+    pieces = many_megabytes(spark, "text").selectExpr(path, "id AS place", "IF(id = 399, '', text) AS text")
+    task_files.write_texts(pieces, str(tmp_path))
+
+    texts = [b"%d" % number + b"x" * 100_000 for number in range(399)] + [b""]
+    expected = {"long": b"".join(texts[:100])} | {str(number): texts[number] for number in range(100, 400)}
+    batches = list(task_files._read_files([pa.record_batch({"path": list(expected)})], tmp_path.as_uri()))
+    assert [body for batch in batches for body in batch["body"].to_pylist()] == list(expected.values())
+    assert all(len(batch) == 1 or batch.nbytes < 5 * MEGABYTE for batch in batches)
