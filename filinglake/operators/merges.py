@@ -15,6 +15,7 @@ from filinglake.functions.dates import parse_dates
 from filinglake.operators.facts import unnest_all_records
 from filinglake.operators.feed import valid_records
 from filinglake.scaling.joins import prefilter, union_all
+from filinglake.scaling.sizing import deal_by_key
 from filinglake.sources.fetches import succeeded
 
 # The two digits of the year in an accession number, with or without hyphens; 0 if it has another form.
@@ -93,29 +94,36 @@ def merge_filings(stored: DataFrame, filings: DataFrame, companies: DataFrame) -
     )
 
 
-def base_facts(company_facts: DataFrame) -> DataFrame:
-    """The first contents of the fact store, from fully parsed payloads. Of equal records the last listed wins."""
+def base_facts(company_facts: DataFrame, record_count: int) -> DataFrame:
+    """The first contents of the fact store, from fully parsed payloads. Of equal records the last listed wins.
+
+    ``record_count``, about how many records the payloads list, only decides how many tasks share them.
+    """
     dates = parse_dates(start_date="start", end_date="`end`", filed="filed")
-    return (
+    records = (
         unnest_all_records(company_facts)
         .select("cik", "accn", "taxonomy", "tag", "unit", "record_pos", "val", dates)
         .dropna(subset=["accn", "val", "end_date", "filed"])
+    )
+    return (
+        deal_by_key(records, FACT_KEY, record_count)
         .groupBy(*FACT_KEY)
         .agg(F.expr("max_by(val, record_pos) AS val"), F.expr("max_by(filed, record_pos) AS filed"))
         .selectExpr("*", "'kept' AS action", "val AS base_val", "bigint(NULL) AS record_id")
     )
 
 
-def merge_facts(stored: DataFrame, feed: DataFrame) -> DataFrame:
+def merge_facts(stored: DataFrame, feed: DataFrame, stored_count: int) -> DataFrame:
     """The facts for which the feed has a later record than the store, with the ``action`` against the base.
 
     The store remembers its base value and the last record applied, so a repeated load changes nothing.
+    ``stored_count``, about how many rows are ``stored``, only decides how many tasks share them.
     """
     incoming = valid_records(feed).select(*FACT_KEY, "val", "filed", "record_id")
     known = prefilter(stored, feed, "accn").selectExpr(*FACT_KEY, "base_val", "record_id AS applied_id")
     action = "CASE WHEN base_val IS NULL THEN 'inserted' WHEN base_val = val THEN 'confirmed' ELSE 'updated' END"
     return (
-        union_all([incoming, known])
+        deal_by_key(union_all([incoming, known]), FACT_KEY, feed.count() + stored_count)
         .groupBy(*FACT_KEY)
         .agg(
             F.expr("max_by(val, record_id) AS val"),

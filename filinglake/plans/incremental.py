@@ -29,6 +29,9 @@ from filinglake.sources.dictionary import MetricDictionary
 from filinglake.sources.fetches import parse_fetches, succeeded
 from filinglake.sources.payloads import parse_all_facts, parse_metric_facts, parse_submissions
 
+# About the length of a record in a payload that has only the fields that the fact store requires.
+LEAST_RECORD_BYTES = 80
+
 
 class FilingIndexStore:
     """Every periodic report ever listed, including those that have dropped off the recent lists."""
@@ -66,11 +69,14 @@ class FactStore:
     def start(self, archive: Archive) -> None:
         """Load the base from the companies' current payloads, unless the store already has one."""
         if not self._table.store.commits():
-            self._table.upsert(merges.base_facts(Extraction(archive).payloads("company_facts", parse_all_facts)))
+            (size,) = succeeded(archive.table("company_facts")).selectExpr("sum(octet_length(body))").first()
+            payloads = Extraction(archive).payloads("company_facts", parse_all_facts)
+            self._table.upsert(merges.base_facts(payloads, (size or 0) // LEAST_RECORD_BYTES))
 
     def apply(self, feed: DataFrame) -> None:
         """Merge a load of the feed; its invalid records go to ``quarantine`` in the same commit."""
-        load({self._table: merges.merge_facts(self._table.read(near=feed), feed)}, quarantine=invalid_records(feed))
+        stored, count = self._table.read_counted(near=feed)
+        load({self._table: merges.merge_facts(stored, feed, count)}, quarantine=invalid_records(feed))
 
     def read(self) -> DataFrame:
         """The facts, each with the ``action`` that the feed took on it."""

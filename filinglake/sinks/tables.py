@@ -14,16 +14,19 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from filinglake.functions.columns import constant
+from filinglake.functions.columns import constant, unused_name
+from filinglake.scaling.sizing import deal_by_key
 from filinglake.scratch import cached
 from filinglake.sinks.store import Commit, Store, read_folders
 
 ROWS_PER_TASK = 1_000_000
 PARTS_PER_PERIOD = 1_000_000
+# Later layers of up to so many rows are small enough for Spark to broadcast, which spares the oldest a shuffle.
+FEW_LATER_ROWS = 100_000
 
 # By part, as text: for each layer from the oldest, the name of its commit and its number of rows.
 Layers = dict[str, list[tuple[str, int]]]
@@ -40,12 +43,16 @@ class LayeredTable(ABC):
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The table as of the last finished commit, or only the parts in which the rows ``near`` would lie."""
+        return self.read_counted(near)[0]
+
+    def read_counted(self, near: DataFrame | None = None) -> tuple[DataFrame, int]:
+        """Those parts, and how many rows their layers hold, replaced ones included. That takes no scan."""
         layout = self._layout(self.store.notes())
         layers = layout["layers"]
         if near is not None and len(layers) > 1:
             touched = {str(part) for (part,) in near.select(self._part(layout)).distinct().collect()}
             layers = {part: own for part, own in layers.items() if part in touched}
-        return self._combine(layers)
+        return self._combine(layers), _count_rows(layers)
 
     def add_layer(self, commit: Commit, rows: DataFrame) -> None:
         """Write ``rows`` within an open commit."""
@@ -68,8 +75,7 @@ class LayeredTable(ABC):
             for part, merged in layers.items():
                 del layout["layers"][part][-len(merged) :]
             layout.update(changes)
-            rows = sum(count for merged in layers.values() for _, count in merged)
-            self.add_layer(commit, self._combine(layers).coalesce(1 + rows // ROWS_PER_TASK))
+            self.add_layer(commit, self._combine(layers).coalesce(1 + _count_rows(layers) // ROWS_PER_TASK))
 
     def _layout(self, notes: dict) -> dict:
         return notes.setdefault(self.dataset, {"buckets": 1, "layers": {}})
@@ -143,6 +149,10 @@ class KeyedTable(LayeredTable):
         depth = max(map(len, layers.values()), default=0)
         if depth <= 1:
             return base
+        if _count_rows(layers, slice(1, None)) > FEW_LATER_ROWS:
+            dealt, age = deal_by_key(self._scan(layers), self.key, _count_rows(layers)), unused_name(base, "age")
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc("layer"))
+            return dealt.withColumn(age, F.row_number().over(newest_first)).where(F.col(age) == 1).drop(age, "layer")
         later = self._scan(layers, slice(1, None))
         same_key = F.expr(" AND ".join(f"base.{name} <=> later.{name}" for name in self.key))
         unreplaced = base.alias("base").join(later.alias("later"), same_key, "left_anti")
@@ -202,6 +212,10 @@ def _gathered_by_part(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.repartition(max(1, sum(tasks.values())), "part", F.pmod(F.xxhash64(*rows.columns), own_tasks))
 
 
+def _count_rows(layers: Layers, which: slice = slice(None)) -> int:
+    return sum(count for own in layers.values() for _, count in own[which])
+
+
 def _worth_merging(layers: list[tuple[str, int]]) -> list[tuple[str, int]]:
     """The newer half of the layers, and every older one that is at most twice as large as all after it."""
     first = min(len(layers) // 2, len(layers) - 2)

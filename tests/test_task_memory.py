@@ -1,9 +1,14 @@
 """What one task holds at a time does not grow with the table."""
 
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from filinglake import task_files
+from filinglake.plans import incremental
+from filinglake.scaling import sizing
+from filinglake.sinks import tables
 from filinglake.sources import markup
+from tests.expected import assert_same_rows, expected_in
 
 MEGABYTE = 1 << 20
 
@@ -42,3 +47,16 @@ def test_files_are_written_and_read_a_few_megabytes_at_a_time(spark, tmp_path, m
     batches = list(task_files._read_files([pa.record_batch({"path": list(expected)})], tmp_path.as_uri()))
     assert [body for batch in batches for body in batch["body"].to_pylist()] == list(expected.values())
     assert all(len(batch) == 1 or batch.nbytes < 5 * MEGABYTE for batch in batches)
+
+
+def test_the_fact_store_takes_more_tasks_for_more_rows(spark, sample_dir, monkeypatch):
+    layers, add_layer = [], tables.KeyedTable.add_layer
+    monkeypatch.setattr(tables.KeyedTable, "add_layer", lambda *given: layers.append(given[-1]) or add_layer(*given))
+    monkeypatch.setattr(sizing, "MOST_ROWS_PER_TASK", 5000)
+    monkeypatch.setattr(tables, "FEW_LATER_ROWS", 1000)
+    merged = incremental.fact_store_merge(spark, sample_dir)
+    assert_same_rows(merged.toArrow(), expected_in(sample_dir).result("fact_store_merge"))
+    base, changes = layers
+    for rows in (base, changes, merged):
+        per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert max(per_task) <= 5000 and sum(per_task) > 10_000
