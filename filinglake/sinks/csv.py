@@ -67,20 +67,28 @@ def export_per_company(rows: DataFrame, recipients: DataFrame, path: str, column
     Rows for several look-back periods go one level deeper, below ``years_back=N``. The ``cik`` column,
     if exported, has ten digits. The header is written as a row of its own, so a recipient without rows still
     gets a file.
+
+    The tasks put the files in their place themselves. Spark's own writer spends milliseconds on each file and then
+    moves every folder from the driver, one by one, so it is used only for storage that nothing else opens.
     """
-    key = company_key(rows)
+    spark, key = rows.sparkSession, company_key(rows)
     folders = [*key[1:], "company"]
-    addressed = recipients.select(*key, export_prefix("ticker", "cik").alias("company"))
-    headers = addressed.select(*folders, F.lit(0).alias("seq"), *(F.lit(name).alias(name) for name in columns))
+    addressed = recipients.select(*key, export_prefix("ticker", "cik").alias("company"), _file_name(key).alias("path"))
+    headers = addressed.select(*folders, "path", F.lit(0).alias("seq"), *(F.lit(name).alias(name) for name in columns))
     cells = (
         fan_out(rows, addressed, key, "seq")
         .withColumn("cik", normalize_cik("cik"))
-        .select(*folders, "seq", *(F.col(name).cast("string") for name in columns))
+        .select(*folders, "path", "seq", *(F.col(name).cast("string") for name in columns))
     )
-    # Creating many small files is slow, so the tasks must not be coalesced by their size.
-    tasks = fixed_partitions(rows.sparkSession)
-    ordered = headers.union(cells).repartition(tasks, *folders).sortWithinPartitions(*folders, "seq")
-    ordered.drop("seq").write.options(**WRITE_OPTIONS).partitionBy(*folders).csv(path, header=False)
+    records = headers.union(cells)
+    if task_files.can_open(spark, path):
+        text = F.concat(F.to_csv(F.struct(*columns), WRITE_OPTIONS), F.lit("\n")).alias("text")
+        task_files.write_texts(records.select("path", F.col("seq").alias("place"), text), path, recipients.count())
+        files.touch(spark, f"{path}/_SUCCESS")
+    else:
+        # Creating many small files is slow, so the tasks must not be coalesced by their size.
+        ordered = records.repartition(fixed_partitions(spark), *folders).sortWithinPartitions(*folders, "seq")
+        ordered.drop("path", "seq").write.options(**WRITE_OPTIONS).partitionBy(*folders).csv(path, header=False)
 
 
 def export_company_tables(tables: Mapping[str, DataFrame], recipients: DataFrame, folder: str) -> None:
@@ -115,11 +123,10 @@ def export_revenue_tables(lines: DataFrame, recipients: DataFrame, folder: str)
             "place": F.struct(-F.unix_date("filing_date"), "filing_url", "row_pos"),
         }
     )
-    company = _folder_name(export_prefix("ticker", "cik"))
-    levels = [*(F.concat(F.lit(f"{level}="), level) for level in key[1:]), F.concat(F.lit("company="), company)]
-    addressed = recipients.select(*key, F.concat_ws("/", *levels, F.lit("part-00000.csv")).alias("file"))
+    addressed = recipients.select(*key, _file_name(key).alias("file"))
     copies = fan_out(union_all([headers, rows]), addressed, key, "place")
-    task_files.write_texts(copies.selectExpr("kind || '/' || file AS path", "place", "text || '\\n' AS text"), folder)
+    pieces = copies.selectExpr("kind || '/' || file AS path", "place", "text || '\\n' AS text")
+    task_files.write_texts(pieces, folder, 2 * recipients.count())
 
 
 def audit_company_tables(recipients: DataFrame, folder: str) -> DataFrame:
@@ -152,6 +159,13 @@ def audit_company_tables(recipients: DataFrame, folder: str) -> DataFrame:
     )
 
 
+def _file_name(key: Sequence[str]) -> Column:
+    """Where a recipient's file lies within a dataset, given the :func:`company_key`."""
+    company = _folder_name(export_prefix("ticker", "cik"))
+    levels = [*(F.concat(F.lit(f"{level}="), level) for level in key[1:]), F.concat(F.lit("company="), company)]
+    return F.concat_ws("/", *levels, F.lit("part-00000.csv"))
+
+
 def _folder_name(value: Column) -> Column:
     def escape(character: Column) -> Column:
         code = F.format_string("%%%02X", F.ascii(character))

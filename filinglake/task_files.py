@@ -41,6 +41,20 @@ BYTES_PER_TASK = 128 << 20
 BYTES_PER_OPENING = 64 << 10
 
 
+def can_open(spark: SparkSession, folder: str) -> bool:
+    """Whether ``folder`` is on storage that these functions reach."""
+    try:
+        fs.FileSystem.from_uri(_arrow_uri(spark, folder))
+    except (OSError, pa.ArrowException):
+        return False
+    return True
+
+
+def tasks_for(spark: SparkSession, file_count: int) -> int:
+    """How many tasks should share so many small files."""
+    return max(fixed_partitions(spark), math.ceil(file_count * BYTES_PER_OPENING / BYTES_PER_TASK))
+
+
 def list_files(paths: DataFrame, folder: str) -> DataFrame:
     """The relative ``path``, ``size`` and ``modified_at`` of each file at or below any ``path`` of ``paths``, once.
 
@@ -86,13 +100,14 @@ def read_texts(listed: DataFrame, folder: str) -> DataFrame:
     return read.withColumn("body", F.col("body").cast("string"))
 
 
-def write_texts(pieces: DataFrame, folder: str) -> None:
+def write_texts(pieces: DataFrame, folder: str, file_count: int = 0) -> None:
     """Write one file per relative ``path``, of its pieces of ``text`` in order of ``place``.
 
     A file takes its name only when it is complete, so a task that is lost or run twice leaves it intact.
+    Given a ``file_count``, the number of tasks grows with it.
     """
     spark = pieces.sparkSession
-    ordered = pieces.repartition(fixed_partitions(spark), "path").sortWithinPartitions("path", "place")
+    ordered = pieces.repartition(tasks_for(spark, file_count), "path").sortWithinPartitions("path", "place")
     write = partial(_write_files, uri=_arrow_uri(spark, folder))
     written = ordered.selectExpr("path", "binary(text) AS text").mapInArrow(write, "path string")
     written.write.format("noop").mode("append").save()
