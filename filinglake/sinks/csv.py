@@ -132,13 +132,21 @@ def export_revenue_tables(lines: DataFrame, recipients: DataFrame, folder: str)
 def audit_company_tables(recipients: DataFrame, folder: str) -> DataFrame:
     """Read the exports back: per ticker and dataset, the ``row_count`` and the facts' ``value_sum``.
 
-    The ``row_count`` is null if the file is not there.
+    The ``row_count`` is null if the file is not there. Where the storage allows it, the tasks open the files by name,
+    so that no folder is listed and the driver never holds the list of files.
     """
     spark = recipients.sparkSession
+    named = recipients.select(export_prefix("ticker", "cik").alias("company"), _file_name(["cik"]).alias("path"))
+    named = named.repartition(task_files.tasks_for(spark, recipients.count()), "company").distinct()
+
+    def read_cells(path: str, columns: Sequence[str]) -> DataFrame:
+        if task_files.can_open(spark, path):
+            return task_files.read_records(named, path, columns)
+        return read_csv(spark, path, dict.fromkeys([*columns, "company"], "string"), header=False)
 
     def read_back(dataset: str, columns: Mapping[str, str]) -> DataFrame:
         # The header is read as a row, so that an empty dataset differs from a lost one.
-        texts = read_csv(spark, f"{folder}/{dataset}", dict.fromkeys([*columns, "company"], "string"), header=False)
+        texts = read_cells(f"{folder}/{dataset}", list(columns))
         is_data = F.concat_ws(",", *columns) != ",".join(columns)
         typed = (F.when(is_data, F.col(name).cast(data_type)).alias(name) for name, data_type in columns.items())
         return texts.select("company", F.lit(dataset).alias("dataset"), is_data.alias("is_data"), *typed)

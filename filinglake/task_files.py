@@ -9,7 +9,7 @@ import errno
 import math
 import os
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from functools import partial
 from itertools import groupby, islice, pairwise
@@ -19,7 +19,7 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
+from pyarrow import csv, fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -100,6 +100,16 @@ def read_texts(listed: DataFrame, folder: str) -> DataFrame:
     return read.withColumn("body", F.col("body").cast("string"))
 
 
+def read_records(listed: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Repeat each row for every record of its CSV file, header included, and add the cells as text ``columns``.
+
+    An empty cell is null unless it is quoted. A file that is gone gives no row; a record of another width is an error.
+    """
+    schema = listed.withColumns(dict.fromkeys(columns, F.lit(None).cast("string"))).schema
+    read = partial(_read_records, uri=_arrow_uri(listed.sparkSession, folder), columns=list(columns))
+    return listed.mapInArrow(read, schema)
+
+
 def write_texts(pieces: DataFrame, folder: str, file_count: int = 0) -> None:
     """Write one file per relative ``path``, of its pieces of ``text`` in order of ``place``.
 
@@ -187,6 +197,27 @@ def _read_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.Reco
                 bodies, size = [], 0
 
 
+def _read_records(batches: Iterable[pa.RecordBatch], uri: str, columns: list[str]) -> Iterator[pa.RecordBatch]:
+    multiline = csv.ParseOptions(newlines_in_values=True)
+    as_text = csv.ConvertOptions(
+        check_utf8=False,
+        column_types=dict.fromkeys(columns, pa.string()),
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
+    )
+
+    def parse(body: bytes) -> pa.Table:
+        whole = csv.ReadOptions(use_threads=False, block_size=len(body) + 1, column_names=columns)
+        return csv.read_csv(pa.BufferReader(body), whole, multiline, as_text)
+
+    for batch in _read_files(batches, uri):
+        if parsed := {row: parse(body) for row, body in enumerate(batch["body"].to_pylist()) if body}:
+            carried = batch.drop_columns("body").take(np.repeat(list(parsed), list(map(len, parsed.values()))))
+            cells = [column.combine_chunks() for column in pa.concat_tables(parsed.values()).columns]
+            yield pa.record_batch(carried.columns + cells, names=carried.schema.names + columns)
+
+
 def _write_files(batches: Iterable[pa.RecordBatch], uri: str) -> Iterator[pa.RecordBatch]:
     file_system, root = fs.FileSystem.from_uri(uri)
     pieces = (piece for batch in batches for piece in _joined_pieces(batch))

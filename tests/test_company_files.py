@@ -1,7 +1,11 @@
 from pathlib import Path
 
+import pytest
+from pyspark.sql import functions as F
+
 from filinglake import task_files
-from filinglake.sinks.csv import export_per_company
+from filinglake.sinks.csv import EXPORT_COLUMNS, audit_company_tables, export_per_company
+from tests.archives import tuples
 
 TEXTS = [None, "", " a ", "a,b", '"', 'a""b', "a\nb", "a\r\nb", "a\rb", "\\", '\\"', "#a", "007", "控股", "a\uffffb"]
 TICKERS = [("A/WS", 1), ("B.%2F É:", 1), ("EMPTY", 2)]
@@ -21,3 +25,24 @@ def test_tasks_write_one_file_per_company_with_the_bytes_of_sparks_writer(spark,
     monkeypatch.setattr(task_files, "_arrow_uri", lambda *_: "viewfs://elsewhere/")
     export_per_company(rows, recipients, f"{tmp_path}/committed", ["first", "cik", "last"])
     assert contents(tmp_path / "direct") == contents(tmp_path / "committed")
+
+
+@pytest.mark.parametrize("by_name", [True, False])
+def test_the_audit_reads_any_text_and_notices_a_lost_file(spark, tmp_path, monkeypatch, by_name):
+    if not by_name:
+        monkeypatch.setattr(task_files, "_arrow_uri", lambda *_: "viewfs://elsewhere/")
+    texts = spark.createDataFrame([(1, *cell) for cell in enumerate(TEXTS, start=1)], "cik long, seq int, text string")
+    recipients = spark.createDataFrame([*TICKERS, ("LOST", 1)], ["ticker", "cik"])
+    for dataset, columns in EXPORT_COLUMNS.items():
+        cells = {name: F.col("text") if kind == "string" else F.lit(None) for name, kind in columns.items()}
+        rows = texts.withColumns(cells | {"cik": F.col("cik"), "value": F.lit(2)})
+        export_per_company(rows, recipients.where("ticker != 'LOST'"), f"{tmp_path}/{dataset}", list(columns))
+
+    audit = audit_company_tables(recipients, str(tmp_path))
+    counts = {"A/WS": len(TEXTS), "B.%2F É:": len(TEXTS), "EMPTY": 0, "LOST": None}
+    assert tuples(audit.drop("padded_cik")) == [
+        (ticker, dataset, count, 2 * count if count and dataset == "financial" else None)
+        for ticker, count in counts.items()
+        for dataset in EXPORT_COLUMNS
+    ]
+    assert len(audit.inputFiles()) == (0 if by_name else 9)
