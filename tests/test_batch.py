@@ -232,3 +232,11 @@ def test_any_text_survives_csv(spark, tmp_path):
     rows = spark.createDataFrame([(text, number) for number, text in enumerate(texts)], "text string, number int")
     write_csv(rows, f"{tmp_path}/texts")
     assert tuples(read_csv(spark, f"{tmp_path}/texts", dict(rows.dtypes))) == tuples(rows)
+
+
+def test_a_saved_report_is_one_file_per_dataset(spark, folder, tmp_path):
+    company_report(spark, folder, tickers=["A/WS"], years_back=3, output_dir=str(tmp_path))
+    saved = Path(Store(spark, f"{tmp_path}/company_report").latest().folder)
+    assert sorted(str(path.relative_to(saved)) for path in saved.glob("*/*/*/*")) == [
+        f"{dataset}/years_back=3/company=A%2FWS_0000000001/part-00000.csv" for dataset in EXPORT_COLUMNS
+    ]
