@@ -169,33 +169,53 @@ def count_ngrams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     """
     decoded = [text.decode(errors="replace").lower() + " " for text in texts]
     lengths = [len(text) for text in decoded]
-    codes = _letters_only()[np.frombuffer("".join([" ", *decoded]).encode("utf-32-le"), "<u4")]
+    codes = _letters_only().take(np.frombuffer("".join([" ", *decoded]).encode("utf-32-le"), "<u4"))
     is_letter = codes != 0
     owners = np.repeat(np.arange(len(texts), dtype=np.uint32) << np.uint32(FEATURE_BITS), lengths)
 
-    def keys(hashes: np.ndarray, owners: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-        return (owners | hashes >> np.uint32(32 - FEATURE_BITS))[wanted]
+    ascending = _sorted_ngrams(codes, is_letter, owners)
+    firsts = np.flatnonzero(starts_run(ascending))
+    distinct, counts = ascending.take(firsts), np.diff(firsts, append=len(ascending))
+    bounds = np.searchsorted(distinct, np.arange(len(texts) + 1, dtype=np.uint32) << np.uint32(FEATURE_BITS))
+    letters = np.array([np.count_nonzero(is_letter[start:stop]) for start, stop in pairwise(bounds_of(lengths))])
+    return letters, distinct & np.uint32(FEATURES - 1), counts, bounds
+
+
+def _sorted_ngrams(codes: np.ndarray, is_letter: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Every n-gram as its text's number followed by its feature, in ascending order.
+
+    Picking out the n-grams that lie within a word is slower than sorting them. So the others are set to zero, which
+    sorts them to the front, and are cut off there.
+    """
+    keys = np.zeros((LONGEST_NGRAM, len(owners)), np.uint32)
+
+    def store(size: int, hashes: np.ndarray, wanted: np.ndarray) -> int:
+        own = keys[size - 1, : len(hashes)]
+        np.right_shift(hashes, np.uint32(32 - FEATURE_BITS), out=own)
+        own |= owners[len(owners) - len(hashes) :]
+        own *= wanted
+        return np.count_nonzero(wanted)
 
     hashes = codes * HASH_MULTIPLIER
-    found = [keys(hashes[1:], owners, is_letter[1:])]
+    found = store(1, hashes[1:], is_letter[1:])
     within_word = is_letter[:-1] | is_letter[1:]
     for size in range(2, LONGEST_NGRAM + 1):
-        hashes = ((hashes ^ hashes >> np.uint32(15))[:-1] + codes[size - 1 :] + np.uint32(size)) * HASH_MULTIPLIER
-        found.append(keys(hashes, owners[size - 2 :], within_word))
+        hashes ^= hashes >> np.uint32(15)
+        hashes = hashes[:-1]
+        hashes += codes[size - 1 :] + np.uint32(size)
+        hashes *= HASH_MULTIPLIER
+        found += store(size, hashes, within_word)
         within_word = within_word[:-1] & is_letter[size - 1 : -1]
 
-    ascending = np.sort(np.concatenate(found))
-    firsts = np.flatnonzero(starts_run(ascending))
-    distinct, counts = ascending[firsts], np.diff(firsts, append=len(ascending))
-    bounds = np.searchsorted(distinct, np.arange(len(texts) + 1, dtype=np.uint32) << np.uint32(FEATURE_BITS))
-    letters = np.array([np.count_nonzero(is_letter[start:stop]) for start, stop in pairwise(bounds_of(lengths))])
-    return letters, distinct & np.uint32(FEATURES - 1), counts, bounds
+    ascending = keys.ravel()
+    ascending.sort()
+    return ascending[len(ascending) - found :]
 
 
 def _vectors(texts: list[bytes], idf: np.ndarray) -> tuple[np.ndarray, list[Vector]]:
     """The letters per text, and each text's features with their weights, of length 1 together."""
     letters, features, counts, bounds = count_ngrams(texts)
-    weights = (1 + np.log(counts, dtype=np.float32)) * idf[features]
+    weights = (1 + np.log(counts, dtype=np.float32)) * idf.take(features)
     spans = [slice(start, stop) for start, stop in pairwise(bounds)]
     return letters, [(features[span], weights[span] / np.sqrt(np.square(weights[span]).sum())) for span in spans]
 
@@ -219,7 +239,7 @@ def _count_documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         documents[-1] += len(batch)
         for _, texts in portions(batch["text"], PORTION_BYTES):
-            documents[:-1] += np.bincount(count_ngrams(texts)[1], minlength=FEATURES)
+            np.add.at(documents, count_ngrams(texts)[1], 1)
     yield {"feature": np.flatnonzero(documents), "documents": documents[documents > 0]}
 
 

@@ -38,6 +38,9 @@ FACT_STORE = (
     "cik bigint, accn string, taxonomy string, tag string, unit string, start_date date, end_date date,"
     " val decimal(28,6), filed date, action string, base_val decimal(28,6), record_id bigint"
 )
+# How many times a row counts when tasks are sized. A task that writes its facts itself also has to sort them, and
+# one that merges whole parts holds the stored figures beside the new ones.
+BASE_WEIGHT, WHOLE_MERGE_WEIGHT = 2, 3
 
 FIGURE = ("cik", "tag", "unit", "start_date", "end_date")
 HISTORY_KEY = (*FIGURE, "filed")
@@ -106,33 +109,48 @@ def base_facts(company_facts: DataFrame, record_count: int) -> DataFrame:
         .dropna(subset=["accn", "val", "end_date", "filed"])
     )
     return (
-        deal_by_key(records, FACT_KEY, record_count)
+        deal_by_key(records, FACT_KEY, BASE_WEIGHT * record_count)
         .groupBy(*FACT_KEY)
         .agg(F.expr("max_by(val, record_pos) AS val"), F.expr("max_by(filed, record_pos) AS filed"))
         .selectExpr("*", "'kept' AS action", "val AS base_val", "bigint(NULL) AS record_id")
     )
 
 
-def merge_facts(stored: DataFrame, feed: DataFrame, stored_count: int) -> DataFrame:
+def revisits_most_facts(stored: DataFrame, feed: DataFrame, stored_count: int) -> bool:
+    """Whether merging the feed takes most of the ``stored_count`` rows through its shuffle in any case."""
+    return 2 * prefilter(stored, feed, "accn").count() > stored_count
+
+
+def merge_facts(stored: DataFrame, feed: DataFrame, row_count: int, whole: bool = False) -> DataFrame:
     """The facts for which the feed has a later record than the store, with the ``action`` against the base.
 
-    The store remembers its base value and the last record applied, so a repeated load changes nothing.
-    ``stored_count``, about how many rows are ``stored``, only decides how many tasks share them.
+    The store remembers its base value and the last record applied, so a repeated load changes nothing. With ``whole``,
+    all other ``stored`` facts are returned too, as they are.
+    ``row_count``, about how many rows the two tables have together, only decides how many tasks share them.
     """
-    incoming = valid_records(feed).select(*FACT_KEY, "val", "filed", "record_id")
-    known = prefilter(stored, feed, "accn").selectExpr(*FACT_KEY, "base_val", "record_id AS applied_id")
-    action = "CASE WHEN base_val IS NULL THEN 'inserted' WHEN base_val = val THEN 'confirmed' ELSE 'updated' END"
-    return (
-        deal_by_key(union_all([incoming, known]), FACT_KEY, feed.count() + stored_count)
+    incoming = valid_records(feed).where("record_id IS NOT NULL").select(*FACT_KEY, "val", "filed", "record_id")
+    state = (*FACT_KEY, "base_val", "record_id AS applied_id")
+    known = stored.selectExpr(*state, "val", "filed") if whole else prefilter(stored, feed, "accn").selectExpr(*state)
+    is_later = "record_id IS NOT NULL AND (record_id <= applied_id) IS NOT TRUE"
+    facts = (
+        deal_by_key(union_all([incoming, known]), FACT_KEY, WHOLE_MERGE_WEIGHT * row_count if whole else row_count)
         .groupBy(*FACT_KEY)
         .agg(
-            F.expr("max_by(val, record_id) AS val"),
-            F.expr("max_by(filed, record_id) AS filed"),
+            *(F.expr(f"max_by({name}, record_id) AS {name}") for name in ("val", "filed")),
+            *(F.expr(f"max(IF(record_id IS NULL, {name}, NULL)) AS stored_{name}") for name in ("val", "filed")),
             *(F.max(name).alias(name) for name in ("base_val", "record_id", "applied_id")),
         )
-        .where("record_id IS NOT NULL AND (record_id <= applied_id) IS NOT TRUE")
-        .selectExpr(*FACT_KEY, "val", "filed", f"{action} AS action", "base_val", "record_id")
     )
+    if whole:
+        standing = {"val": "stored_val", "filed": "stored_filed", "record_id": "applied_id"}
+        facts = facts.withColumns({name: F.expr(f"IF({is_later}, {name}, {old})") for name, old in standing.items()})
+    else:
+        facts = facts.where(is_later)
+    action = """CASE WHEN record_id IS NULL THEN 'kept'
+                     WHEN base_val IS NULL THEN 'inserted'
+                     WHEN base_val = val THEN 'confirmed'
+                     ELSE 'updated' END AS action"""
+    return facts.selectExpr(*FACT_KEY, "val", "filed", action, "base_val", "record_id")
 
 
 def merge_history(stored: DataFrame, records: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ The classes are what a scheduler calls with each new load. Loads may come in any
 once, and one that is interrupted leaves the table as it was. The jobs feed them a whole archive.
 """
 
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -23,7 +24,7 @@ from filinglake.plans.extraction import Extraction
 from filinglake.scaling.ranking import even_ranges
 from filinglake.scratch import cached, materialize
 from filinglake.sinks.store import Store, publish
-from filinglake.sinks.tables import KeyedTable, load
+from filinglake.sinks.tables import FEW_LATER_ROWS, KeyedTable, load
 from filinglake.sources.archive import Archive
 from filinglake.sources.dictionary import MetricDictionary
 from filinglake.sources.fetches import parse_fetches, succeeded
@@ -65,18 +66,26 @@ class FactStore:
         self._table = KeyedTable(
             store, "facts", merges.FACT_STORE, merges.FACT_KEY, merges.FACT_SPREAD, merges.FACT_PERIOD
         )
+        self._in_bulk = replace(self._table, dealt=True)
 
     def start(self, archive: Archive) -> None:
         """Load the base from the companies' current payloads, unless the store already has one."""
         if not self._table.store.commits():
             (size,) = succeeded(archive.table("company_facts")).selectExpr("sum(octet_length(body))").first()
             payloads = Extraction(archive).payloads("company_facts", parse_all_facts)
-            self._table.upsert(merges.base_facts(payloads, (size or 0) // LEAST_RECORD_BYTES))
+            self._in_bulk.upsert(merges.base_facts(payloads, (size or 0) // LEAST_RECORD_BYTES))
 
     def apply(self, feed: DataFrame) -> None:
-        """Merge a load of the feed; its invalid records go to ``quarantine`` in the same commit."""
+        """Merge a load of the feed; its invalid records go to ``quarantine`` in the same commit.
+
+        A load usually writes only the facts that it changes. A large one that revisits most of the parts' facts writes
+        those parts anew, since every later read would otherwise have to shuffle both versions to find the newer.
+        """
         stored, count = self._table.read_counted(near=feed)
-        load({self._table: merges.merge_facts(stored, feed, count)}, quarantine=invalid_records(feed))
+        records = feed.count()
+        whole = records > max(FEW_LATER_ROWS, count // 2) and merges.revisits_most_facts(stored, feed, count)
+        merged = merges.merge_facts(stored, feed, count + records, whole)
+        load({self._in_bulk if whole else self._table: merged}, whole=whole, quarantine=invalid_records(feed))
 
     def read(self) -> DataFrame:
         """The facts, each with the ``action`` that the feed took on it."""

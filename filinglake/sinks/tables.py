@@ -11,8 +11,9 @@ When a part has too many layers, its newest are merged; an older layer joins in
 from abc import ABC, abstractmethod
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ FEW_LATER_ROWS = 100_000
 
 # By part, as text: for each layer from the oldest, the name of its commit and its number of rows.
 Layers = dict[str, list[tuple[str, int]]]
+# Days of a log, each with the number of its part.
+Days = Sequence[tuple[date, int]]
 
 
 @dataclass(frozen=True, eq=False)
@@ -58,11 +61,17 @@ class LayeredTable(ABC):
         """Write ``rows`` within an open commit."""
         layout = self._layout(commit.notes)
         placed = rows.withColumns({"layer": F.lit(commit.number), "part": self._part(layout)})
-        with _gathered_by_part(placed) as gathered:
+        with _gathered_by_part(placed) if self._needs_gathering(layout) else nullcontext(placed) as gathered:
             written = commit.write(self.dataset, gathered.sortWithinPartitions("part", *self._order()), ["part"])
         for part, count in written.groupBy("part").count().collect():
             layout["layers"].setdefault(str(part), []).append((commit.name, count))
 
+    def supersede_layers(self, commit: Commit) -> None:
+        """Leave each part that the open commit has written with that layer alone."""
+        for own in self._layout(commit.notes)["layers"].values():
+            if own and own[-1][0] == commit.name:
+                del own[:-1]
+
     def compact(self) -> None:
         """Merge the newest layers of the parts that have too many."""
         layers = self._layout(self.store.notes())["layers"]
@@ -80,6 +89,9 @@ class LayeredTable(ABC):
     def _layout(self, notes: dict) -> dict:
         return notes.setdefault(self.dataset, {"buckets": 1, "layers": {}})
 
+    def _needs_gathering(self, layout: dict) -> bool:
+        return True
+
     def _scan(self, layers: Layers, which: slice = slice(None)) -> DataFrame:
         paths = [
             f"{self.store.folder}/{commit}/{self.dataset}/part={part}"
@@ -111,12 +123,16 @@ class KeyedTable(LayeredTable):
 
     Loads arrive by time, and so touch every hash bucket. If the key fixes a ``period``, an integer of few values, then
     a table that outgrows its first bucket is divided by that, and only each period by hash.
+
+    ``dealt`` says that the rows to write come in tasks of a fitting size. While the table is a single part, those
+    tasks then write the files themselves, without another shuffle.
     """
 
     key: Sequence[str]
     spread: Sequence[str] = ()
     period: str | None = None
     bucket_rows: int = 2_000_000
+    dealt: bool = False
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace ``rows`` in a commit of their own."""
@@ -137,6 +153,9 @@ class KeyedTable(LayeredTable):
         else:
             self._rewrite(layout["layers"], buckets=min(2 * rows // self.bucket_rows, PARTS_PER_PERIOD))
 
+    def _needs_gathering(self, layout: dict) -> bool:
+        return not self.dealt or layout["buckets"] > 1 or "by_period" in layout
+
     def _part(self, layout: dict) -> Column:
         bucket = F.pmod(F.xxhash64(*map(F.expr, self.spread or self.key)), F.lit(layout["buckets"]))
         return bucket + F.expr(f"coalesce({self.period}, 0L) * {PARTS_PER_PERIOD}") if "by_period" in layout else bucket
@@ -170,9 +189,14 @@ class DailyLog(LayeredTable):
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """The log, or its rows on the days of ``near``: other months are not opened, other days' pages not read."""
-        if near is None:
-            return super().read()
-        days = near.select(self.day, self._part({})).distinct().collect()
+        return super().read() if near is None else self.read_days(self.days_of(near))
+
+    def days_of(self, rows: DataFrame) -> Days:
+        """The days on which ``rows`` fall. Finding them takes a pass over the rows, so logs can share them."""
+        return rows.select(self.day, self._part({})).distinct().collect()
+
+    def read_days(self, days: Days) -> DataFrame:
+        """The log's rows on the days that :meth:`days_of` has found."""
         layers = self._layout(self.store.notes())["layers"]
         listed = ", ".join(f"DATE'{day}'" for day, _ in days) or "NULL"
         touched = {str(month): layers.get(str(month), []) for _, month in days}
@@ -188,11 +212,16 @@ class DailyLog(LayeredTable):
         return self._scan(layers).drop("layer")
 
 
-def load(changes: Mapping[LayeredTable, DataFrame], **datasets: DataFrame) -> None:
-    """Add rows to tables of one store, and write further ``datasets``, all in one commit. Then tidy the tables."""
+def load(changes: Mapping[LayeredTable, DataFrame], *, whole: bool = False, **datasets: DataFrame) -> None:
+    """Add rows to tables of one store, and write further ``datasets``, all in one commit. Then tidy the tables.
+
+    With ``whole``, the rows are the whole contents of the parts that they fall in, and replace those parts' layers.
+    """
     with next(iter(changes)).store.commit("load") as commit:
         for table, rows in changes.items():
             table.add_layer(commit, rows)
+            if whole:
+                table.supersede_layers(commit)
         for dataset, rows in datasets.items():
             commit.write(dataset, rows)
     for table in changes:

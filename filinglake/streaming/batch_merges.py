@@ -26,11 +26,14 @@ MATCHES = "cik bigint, accession_folder string, accn string, facts_at timestamp,
 
 
 def ingest_batch(loaded: DailyLog, quarantined: DailyLog, classified: DataFrame) -> None:
-    """Append each of the batch's unseen records to one of the two logs."""
-    seen = union_all(log.read(near=classified) for log in (loaded, quarantined))
+    """Append each of the batch's unseen records to one of the two logs. The batch's files are read once."""
     usable = F.col("outcome").isin("accepted", "unmapped")
-    with cached(classified.distinct().join(seen, "record_id", "left_anti")) as unseen:
-        load({loaded: unseen.where(usable), quarantined: unseen.where(~usable)})
+    with cached(classified.distinct()) as records:
+        days = loaded.days_of(records)
+        seen = union_all(log.read_days(days) for log in (loaded, quarantined))
+        with cached(records.select("record_id").join(seen, "record_id", "left_semi")) as repeated:
+            unseen = records if repeated.isEmpty() else records.join(repeated, "record_id", "left_anti")
+            load({loaded: unseen.where(usable), quarantined: unseen.where(~usable)})
 
 
 def record_arrivals(feed: DataFrame, late_after_days: int) -> DataFrame:

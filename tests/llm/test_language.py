@@ -1,5 +1,6 @@
 import math
 import random
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -47,6 +48,35 @@ def test_ngrams_are_those_of_each_padded_word(texts):
         assert features[own].tolist() == count_ngrams([text.encode()])[1].tolist()
 
 
+def test_features_are_the_hashes_of_the_ngrams_on_odd_texts():
+    def feature(ngram):
+        state = 0
+        for size, letter in enumerate(ngram, start=1):
+            state = ((state ^ state >> 15) + ord(letter) + (size if size > 1 else 0)) * 0x9E3779B1 % 2**32
+        return state >> 15
+
+    # The broken UTF-8 is made up for the test.
+    texts = [b"", b"12 !", b"a", "İß 東京 don't".encode(), b"ab\xff\x00cd", b"a", b""]
+    for portion in [texts, *([text] for text in texts)]:
+        _, features, counts, bounds = count_ngrams(portion)
+        for row, text in enumerate(portion):
+            words = "".join(c if c.isalpha() else " " for c in text.decode(errors="replace").lower()).split()
+            padded = [f"\0{word}\0" for word in words]
+            ngrams = [word[at : at + n] for word in padded for n in range(1, 5) for at in range(len(word) - n + 1)]
+            own = slice(bounds[row], bounds[row + 1])
+            assert dict(zip(features[own], counts[own])) == Counter(feature(n) for n in ngrams if n != "\0")
+
+
+def test_ngrams_are_sorted_without_being_copied():
+    text = b"abcdefghi " * 20_000
+    count_ngrams([b"a"])
+    tracemalloc.start()
+    count_ngrams([text])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 45 * len(text)
+
+
 def test_known_languages_are_told_apart_and_others_rejected(frame, model):
     rng = random.Random(15)
     names = [name for name in SYLLABLES for _ in range(20)]

@@ -4,12 +4,18 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from filinglake import files
+from filinglake.functions.dates import utc_date
+from filinglake.operators.feed import classify_records
 from filinglake.plans import streams
 from filinglake.scaling.joins import BROADCAST_ROWS_SETTING
 from filinglake.session import session_settings
 from filinglake.sinks.store import Store
+from filinglake.sinks.tables import DailyLog
+from filinglake.sources.archive import Archive
+from filinglake.streaming.batch_merges import ingest_batch
 from tests.archives import add_rows, document, record, tuples
 from tests.expected import assert_same_rows, expected_in
 from tests.odd_archive import odd_tables
@@ -98,6 +104,31 @@ def test_bad_records_are_stored_apart(spark, archive, tmp_path):
     assert tuples(stored.read("quarantined"), "val", "outcome") == [(3, "missing_field"), (4, "future_period")]
 
 
+def test_a_batch_is_read_once_and_adds_only_unseen_records(spark, archive, tmp_path):
+    first, second, no_id = record("cash", 1), record("cash", 2, unit=None), record("cash", 3, record_id=None)
+    changed = second | {"unit": "USD"}
+    folder, reads = archive(fact_feed=[first, first, second, no_id]), spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        reads.add(1)
+        return value
+
+    def ingest(feed):
+        classified = classify_records(feed, Archive(spark, folder).dictionary)
+        batch = classified.withColumn("received_day", F.udf(counted, "date")(utc_date("received_at")))
+        logs = [DailyLog(store, name, batch.schema, "received_day") for name in ("loaded", "quarantined")]
+        ingest_batch(*logs, batch)
+        return [tuples(log.read(), "val") for log in logs]
+
+    store = Store(spark, str(tmp_path))
+    assert ingest(Archive(spark, folder).table("fact_feed")) == [[(1,), (3,)], [(2,)]]
+    assert reads.value == 4
+    later = Archive(spark, archive(fact_feed=[first, changed, no_id, record("cash", 4)])).table("fact_feed")
+    assert ingest(later) == [[(1,), (3,), (3,), (4,)], [(2,)]]
+    assert reads.value == 8
+    assert ingest(later.limit(0)) == [[(1,), (3,), (3,), (4,)], [(2,)]]
+
+
 def test_a_stream_copies_nothing_and_sizes_its_state_as_asked(spark, archive, tmp_path):
     folder = archive(fact_feed=[record("cash", 1)])
     for _ in range(2):
